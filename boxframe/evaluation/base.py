@@ -15,12 +15,12 @@ from boxframe.operators.matching import (
     DEFAULT_IOU,
     PREDICTION_COLUMNS,
     TRUTH_COLUMNS,
-    find_crowds,
     match_by_confidence,
     match_in_input_order,
 )
 from boxframe.operators.overlap import Crowds
 from boxframe.schemas import require_columns
+from boxframe.session import hold
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,7 @@ class Evaluation:
 
     @cached_property
     def crowds(self) -> Crowds:
-        return find_crowds(self.predictions, self.truth)
+        return Crowds.find(self.predictions, self.truth)
 
     def matches(self, keep: Sequence[str] = (), keep_truth: Sequence[str] = (), by_class: bool = True) -> DataFrame:
         """Every prediction with its outcome when the most confident go first."""
@@ -65,6 +65,11 @@ class Evaluation:
         """`n_truth`, the number of truth boxes, for each group."""
         return self.truth.groupBy(*by).agg(F.count("*").alias("n_truth"))
 
+    @cached_property
+    def support(self) -> DataFrame:
+        """`n_truth` for each category, held for use as a lookup table."""
+        return hold(self.count_truth("category"))
+
     def per_run(self, rows: DataFrame) -> DataFrame:
         """The rows once for every `run_name`."""
         if self.only_run is not None:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from boxframe.operators.joins import join_lookup
 from boxframe.operators.ranking import SLICE, cut_into_slices
+from boxframe.session import materialize
 
 _SLICES_PER_MERGE = 64
 _LOOKUP_BINS = 256
@@ -41,7 +42,8 @@ def apply_calibration(predictions: DataFrame, steps: DataFrame) -> DataFrame:
         "calibrated",
         F.when(F.row_number().over(rising) > 1, F.col("from_conf")).otherwise(float("-inf")).alias("low"),
         F.lead("from_conf", 1, float("inf")).over(rising).alias("high"),
-    ).withColumn("bin", F.explode(F.sequence(_bin("low"), _bin("high"))))
+    )
+    ranges = materialize(ranges.withColumn("bin", F.explode(F.sequence(_bin("low"), _bin("high")))))
     candidates = join_lookup(predictions.withColumn("bin", _bin("pred_conf")), ranges, ["run_name", "bin"])
     in_range = candidates.where("low IS NULL OR (pred_conf >= low AND pred_conf < high)")
     return in_range.select(*predictions.columns, "calibrated")

@@ -16,7 +16,7 @@ from boxframe.functions.numbers import ratio
 from boxframe.operators.joins import add_up, join_lookup
 from boxframe.operators.matching import match_at_thresholds
 from boxframe.operators.ranking import OrderedScan
-from boxframe.session import materialize
+from boxframe.session import hold, materialize
 
 # The overlap thresholds 0.50, 0.55, ..., 0.95 that COCO averages over.
 COCO_THRESHOLDS = tuple(pct / 100 for pct in range(50, 100, 5))
@@ -33,7 +33,7 @@ def precision_recall_points(evaluation: Evaluation) -> DataFrame:
         .max_from_here(envelope=F.expr("cum_tp / position"))
         .rows
     )
-    return join_lookup(points, evaluation.count_truth("category"), ["category"]).select(
+    return join_lookup(points, evaluation.support, ["category"]).select(
         "pred_id",
         *_CURVE,
         "position",
@@ -52,14 +52,13 @@ def average_precision(evaluation: Evaluation, iou_thresholds: Sequence[float] =
     ranked = _by_confidence(matches.drop("image_id"), _CURVE).sum_so_far(position=F.lit(1), **hit_flags).rows
 
     per_threshold = ", ".join(f"{float(t)}D, hits[{n}], cum_tp_{n}" for n, t in enumerate(iou_thresholds))
-    truth_counts = evaluation.count_truth("category")
     hits = (
-        join_lookup(ranked, truth_counts, ["category"], "inner")
+        join_lookup(ranked, evaluation.support, ["category"], "inner")
         .selectExpr("*", f"stack({len(iou_thresholds)}, {per_threshold}) AS (iou_threshold, tp, cum_tp)")
         .where("tp")
     )
     group = [*_CURVE, "iou_threshold"]
-    blank = truth_counts.withColumn("iou_threshold", F.explode(F.lit([float(t) for t in iou_thresholds])))
+    blank = evaluation.support.withColumn("iou_threshold", F.explode(F.lit([float(t) for t in iou_thresholds])))
     return add_up(group, evaluation.per_run(blank), _area_under(hits, group, {"ap": "cum_tp / position"}))
 
 
@@ -91,7 +90,7 @@ def average_precision_per_size(evaluation: Evaluation) -> DataFrame:
     ordered = _by_confidence(matches, group)
     ranked = ordered.sum_so_far(position=F.lit(1), cum_tp=F.expr("int(tp)")).rows
 
-    truth_counts = sized.count_truth("category", "size")
+    truth_counts = hold(sized.count_truth("category", "size"))
     hits = join_lookup(ranked.where("tp"), truth_counts, ["category", "size"], "inner")
     return add_up(
         group,
@@ -112,14 +111,13 @@ def estimate_average_precision(evaluation: Evaluation, max_error: float = 0.02,
     bins = materialize(
         binned.withColumns({"cum_tp": F.sum("tp").over(so_far), "position": F.sum(F.expr("tp + fp")).over(so_far)})
     )
-    truth_counts = evaluation.count_truth("category")
     brackets = {"low": "cum_tp / position", "high": "cum_tp / (position - fp)"}
-    estimates = materialize(
+    estimates = hold(
         add_up(
             _CURVE,
-            evaluation.per_run(truth_counts),
+            evaluation.per_run(evaluation.support),
             bins.selectExpr(*_CURVE, "tp + fp AS n_pred"),
-            _area_under(bins.where("tp > 0").join(truth_counts, "category"), _CURVE, brackets),
+            _area_under(bins.where("tp > 0").join(evaluation.support, "category"), _CURVE, brackets),
         ).where("n_truth > 0")
     )
 
@@ -140,7 +138,7 @@ def best_thresholds(evaluation: Evaluation) -> DataFrame:
     candidates = ordered.sum_so_far(n_kept=F.expr("tp + fp"), cum_tp=F.col("tp")).rows
     best = "max(struct(2 * cum_tp / (n_kept + n_truth) AS f1, pred_conf AS threshold, n_kept, cum_tp AS tp))"
     return (
-        join_lookup(candidates, evaluation.count_truth("category"), ["category"], "inner")
+        join_lookup(candidates, evaluation.support, ["category"], "inner")
         .groupBy(*_CURVE, "n_truth")
         .agg(F.expr(best).alias("best"))
         .select(*_CURVE, "n_truth", "best.*")

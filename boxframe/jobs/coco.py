@@ -145,7 +145,7 @@ def _read_entries(parts: DataFrame) -> DataFrame:
 
     images = records("file_name", "file_name STRING, id BIGINT").withColumnRenamed("id", "image_id")
     entries = records("id", "id BIGINT, image_id BIGINT, category_id BIGINT, bbox ARRAY<DOUBLE>")
-    return join_lookup(entries, images, ["file_path", "image_id"]).select(
+    return join_lookup(entries, materialize(images), ["file_path", "image_id"]).select(
         F.col("id").alias("annotation_id"),
         parent_folder("file_path").alias("split"),
         "file_name",

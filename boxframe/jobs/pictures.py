@@ -109,7 +109,7 @@ def draw_rectangles(
     address = qualify(spark, output)
     wanted = images.select("image_id", image_file().alias("file_path"))
     files = materialize(pictures.select("file_path", "content").join(wanted, "file_path"))
-    sizes = catalog_pictures(files).select("image_id", "width", "height").dropna()
+    sizes = materialize(catalog_pictures(files).select("image_id", "width", "height").dropna())
     stencils = build_stencils(join_lookup(rectangles, sizes, ["image_id"], "inner"))
 
     def draw(file: dict, pixels: Pixels | None) -> Iterator[tuple]:

@@ -17,7 +17,7 @@ class Limit(NamedTuple):
         return int(df.sparkSession.conf.get(self.setting, str(self.default)))
 
 
-# An image with more boxes than this on one side of a comparison is spread over a grid.
+# An image is spread over a grid once it is more work than comparing this many boxes with as many others.
 CROWD_ROWS = Limit("spark.boxframe.crowdRows", 1_000)
 
 # Ordered scans cut their input into slices of at least this many rows.

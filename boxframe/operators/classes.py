@@ -7,7 +7,7 @@ from boxframe.operators.annotations import in_split
 from boxframe.operators.joins import join_lookup
 from boxframe.operators.ranking import OrderedScan
 from boxframe.schemas import UNKNOWN_CLASS, require_columns
-from boxframe.session import materialize
+from boxframe.session import hold, list_if_few, small_table
 
 
 def build_class_map(annotations: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def build_class_map(annotations: DataFrame) -> DataFrame:
         .groupBy("category")
         .agg(F.expr("count_if(split = 'train') AS n_train"), F.expr("count_if(split = 'val') AS n_val"))
     )
-    by_name = OrderedScan.of(materialize(counts), group_by=[], order_by=["category"])
+    by_name = OrderedScan.of(hold(counts), group_by=[], order_by=["category"])
     return by_name.sum_so_far(n_classes=F.expr("int(n_train > 0)")).rows.selectExpr(
         "category", "if(n_train > 0, int(n_classes - 1), NULL) AS category_idx", "n_train", "n_val"
     )
@@ -29,7 +29,12 @@ def build_class_map(annotations: DataFrame) -> DataFrame:
 
 def train_class_ids(annotations: DataFrame) -> DataFrame:
     """The train categories, each with its `category_idx`."""
-    return build_class_map(in_split(annotations, "train")).select("category", "category_idx")
+    train = in_split(annotations, "train")
+    names = list_if_few(train.select("category").dropna().distinct())
+    if names is None:
+        return build_class_map(train).select("category", "category_idx")
+    numbered = [(name, n) for n, (name,) in enumerate(names)]
+    return small_table(train.sparkSession, numbered, "category STRING, category_idx INT")
 
 
 def encode_classes(rows: DataFrame, class_ids: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from boxframe.functions.numbers import count_with_percentage, ratio, rounded_per
 from boxframe.operators.joins import add_up
 from boxframe.operators.ranking import with_position
 from boxframe.schemas import require_columns
-from boxframe.session import materialize
+from boxframe.session import hold, materialize
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -61,10 +61,9 @@ def attribute_distributions(df: DataFrame, attributes: Sequence[str], distinct:
 def rank_values(df: DataFrame, column: str = "category") -> DataFrame:
     """The values of a column by falling count, with their share of all rows, null rows included."""
     require_columns(df, [column])
-    counts = materialize(df.groupBy(column).agg(F.count("*").alias("n")))
-    n_rows = counts.agg(F.sum("n")).scalar()
-    named = counts.dropna(subset=column).withColumn("rarity", -F.col("n"))
-    return with_position(named, [], ["rarity", column]).withColumn("n_rows", n_rows).select(
+    counts = hold(df.groupBy(column).agg(F.count("*").alias("n"), (-F.count(column)).alias("rarity")))
+    ranked = with_position(counts, [], ["rarity", column]).dropna(subset=column)
+    return ranked.withColumn("n_rows", counts.agg(F.sum("n")).scalar()).select(
         F.col("position").cast("int"),
         column,
         F.col("n").alias("number_of_samples"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from boxframe.operators.joins import join_lookup, union_all
 from boxframe.operators.ranking import top_rows, top_rows_per_group
 from boxframe.schemas import CONDITIONS, FLAT_COLUMNS, OBJECT_ATTRIBUTES, require_columns
+from boxframe.session import hold
 
 DOCUMENT_COLUMNS = ("name", "split", "timestamp_ms", "attributes", "labels")
 
@@ -47,7 +48,7 @@ def flatten_documents(documents: DataFrame, keep: Sequence[str] = ("doc_id",)) -
 def first_documents(documents: DataFrame, n: int) -> DataFrame:
     """The `n` documents with the lowest `doc_id` in each split. Only the ids of the others are read."""
     ids = top_rows_per_group(documents.select("split", "doc_id").distinct(), n, ["split"], ["doc_id"])
-    return distinct_documents(join_lookup(documents, ids.select("doc_id"), ["doc_id"], "left_semi"))
+    return distinct_documents(join_lookup(documents, hold(ids.select("doc_id")), ["doc_id"], "left_semi"))
 
 
 def latest_documents(documents: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxframe.limits import BROADCAST_ROWS, LISTED_KEYS
-from boxframe.session import materialize, shuffle_partitions
+from boxframe.limits import BROADCAST_ROWS
+from boxframe.session import list_if_few, shuffle_partitions
 
 # A key is salted from this share of the rows on, so there are at most 200 such keys.
 HOT_KEY_SHARE = 0.005
@@ -31,11 +31,10 @@ def add_up(keys: Sequence[str], *tallies: DataFrame) -> DataFrame:
 def join_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, whose keys may be skewed, to a `table` with few rows per key.
 
-    The table is computed once and counted. A small one is broadcast; otherwise hot keys are salted.
-    `how` is 'inner', 'left', 'left_semi' or 'left_anti'.
+    The table is counted first, so hold or materialize one that is costly. A small table is broadcast;
+    otherwise the hot keys are salted. `how` is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
-    table = materialize(table)
-    if table.count() <= BROADCAST_ROWS.of(table):
+    if table.isLocal() or table.count() <= BROADCAST_ROWS.of(table):
         return rows.join(F.broadcast(table), list(on), how)
     return join_salted(rows, table, on, how)
 
@@ -54,11 +53,9 @@ def join_salted(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
 def repeat_for_each(rows: DataFrame, source: DataFrame, column: str) -> DataFrame:
     """Each row once for every distinct value of `source[column]`, for reports that list zeros too."""
     values = source.select(column).distinct()
-    limit = LISTED_KEYS.of(rows)
-    listed = [value for (value,) in values.sort(column).take(limit + 1)]
-    if len(listed) <= limit:
-        value_type = values.schema[column].dataType.simpleString()
-        return rows.withColumn(column, F.explode(F.lit(listed).cast(f"array<{value_type}>")))
+    if (listed := list_if_few(values)) is not None:
+        constants = F.lit([value for (value,) in listed]).cast(f"array<{dict(values.dtypes)[column]}>")
+        return rows.withColumn(column, F.explode(constants))
     own_lane, all_lanes = _lanes(rows)
     copied = values.withColumn("lane", F.explode(all_lanes))
     return rows.withColumn("lane", own_lane).join(copied, "lane").drop("lane")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from boxframe.limits import CROWD_ROWS
 from boxframe.operators.crowd_matching import match_by_proposals
-from boxframe.operators.overlap import OTHER_CORNERS, Crowds, as_others, join_directly, join_on_grid
+from boxframe.operators.overlap import OTHER_CORNERS, Crowds, as_others, join_by_picture, join_on_grid
 from boxframe.operators.ranking import top_rows_per_group
 from boxframe.schemas import CORNERS, require_columns
 
@@ -64,7 +64,7 @@ def match_in_input_order(
     rivals = [*on, "run_name", "annotation_id"]
 
     def ordinary(few: DataFrame, boxes: DataFrame) -> DataFrame:
-        picks = join_directly(few, boxes, on, iou_threshold, "left").groupBy(*identity).agg(best_box)
+        picks = join_by_picture(few, boxes, on, iou_threshold, "left").groupBy(*identity).agg(best_box)
         is_first = F.row_number().over(Window.partitionBy(*rivals).orderBy("pred_id")) == 1
         return picks.withColumn("annotation_id", F.when(is_first, F.col("annotation_id")))
 
@@ -105,11 +105,6 @@ def match_at_thresholds(predictions: DataFrame, truth: DataFrame, iou_thresholds
     return picked.selectExpr("* EXCEPT (picks)", f"array({flags}) AS hits")
 
 
-def find_crowds(predictions: DataFrame, truth: DataFrame) -> Crowds:
-    """The crowded images of an evaluation. Pass them to the matchers when several use the same tables."""
-    return Crowds.find(predictions, truth, per=["run_name"])
-
-
 def _pick_boxes(
     predictions: DataFrame,
     truth: DataFrame,
@@ -144,28 +139,36 @@ def _pick_boxes(
         )
 
     def ordinary(few: DataFrame, boxes: DataFrame) -> DataFrame:
-        return in_one_task(join_directly(few, boxes, on, min(thresholds), "left"))
+        return in_one_task(join_by_picture(few, boxes, on, min(thresholds), "left"))
 
     def crowded(many: DataFrame, boxes: DataFrame) -> DataFrame:
-        if crowds.two_sided:
-            picked = match_by_proposals(many, boxes, on, thresholds, box_columns)
-        else:
+        if _has_a_small_side(many, crowds):
             picked = in_one_task(_decisive_pairs(join_on_grid(many, boxes, on, min(thresholds)), crowds))
+        else:
+            picked = match_by_proposals(many, boxes, on, thresholds, box_columns)
         picks = picked.select(*PREDICTION_KEY, "picks")
         return many.select(*contest, *own_columns).join(picks, list(PREDICTION_KEY), "left")
 
     return crowds.route(predictions, truth, ordinary, crowded).select(*_ALWAYS_KEPT, *keep, "picks")
 
 
+def _has_a_small_side(predictions: DataFrame, crowds: Crowds) -> bool:
+    """Whether every crowded image has either few truth boxes or, in each run, few predictions."""
+    limit = CROWD_ROWS.of(predictions)
+    if crowds.most_matches <= limit:
+        return True
+    return predictions.groupBy("image_id", "run_name").count().where(f"count > {limit}").isEmpty()
+
+
 def _decisive_pairs(pairs: DataFrame, crowds: Crowds) -> DataFrame:
-    """Of images that are crowded on one side only, the pairs that can be accepted. The result is the same.
+    """Of images with a small side, just the pairs that can be accepted. The matching stays the same.
 
-    Such an image has at most n matches in a run, n being the size of its small side. So a prediction finds
-    a free box among its n best, and a box is taken before more than n predictions have had their turn at it.
+    If the small side has n rows, a run has n matches at most. So a prediction that finds a free box finds it
+    among its n best, and a box that is taken goes to one of the n strongest predictions that overlap it.
     """
     n = CROWD_ROWS.of(pairs)
     pairs = top_rows_per_group(pairs, n, PREDICTION_KEY, [F.desc("iou"), "annotation_id"])
-    if crowds.among_boxes:
+    if crowds.most_boxes > n:
         box_key = ["run_name", "image_id", "annotation_id"]
         pairs = top_rows_per_group(pairs, n, box_key, [F.desc("pred_conf"), "pred_id"])
     return pairs
@@ -186,4 +189,4 @@ def _prepare(
     require_columns(truth, [*TRUTH_COLUMNS, *keep_truth], "truth")
     predictions = predictions.select(*dict.fromkeys([*PREDICTION_COLUMNS, *keep]))
     truth = as_others(truth.select("annotation_id", *on, *CORNERS, *keep_truth))
-    return predictions, truth, find_crowds(predictions, truth) if crowds is None else crowds
+    return predictions, truth, Crowds.find(predictions, truth) if crowds is None else crowds

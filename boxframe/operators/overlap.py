@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxframe.functions.geometry import Box, iou, may_intersect
-from boxframe.limits import CROWD_ROWS, LISTED_KEYS
+from boxframe.limits import CROWD_ROWS
 from boxframe.operators.joins import join_lookup, union_all
 from boxframe.schemas import CORNERS
-from boxframe.session import materialize
+from boxframe.session import list_if_few, materialize, shuffle_partitions
 
 OTHER_CORNERS = ("other_x1", "other_y1", "other_x2", "other_y2")
 
@@ -30,6 +30,9 @@ _FIRST_LEVEL, _LAST_LEVEL = 4, 11
 # Cell numbers wrap around, which bounds how many cells one box looks into, whatever its coordinates.
 _CELLS_PER_AXIS = 64
 
+# Handling a row costs about as much as comparing it with this many boxes.
+_ROW_COST = 8
+
 PairPlan = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -40,32 +43,39 @@ def as_others(boxes: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Crowds:
-    """The pictures that hold too many boxes for one task: a list if they are few, else a table."""
+    """The pictures with too many pairs of boxes for one task: a list if they are few, else a table."""
 
     key: str
     pictures: list | DataFrame
-    among_boxes: bool
-    """Whether `boxes` is crowded in some picture, rather than only `others`."""
-    two_sided: bool
-    """Whether some picture may be crowded on both sides at once."""
+    most_boxes: int = 0
+    """The most rows of `boxes` in any of them."""
+    most_matches: int = 0
+    """The most rows that any of them has on both sides, which bounds a one-to-one matching."""
+
+    @classmethod
+    def find(cls, boxes: DataFrame, others: DataFrame, key: str = "image_id") -> Crowds:
+        """The crowded pictures when `boxes` are compared with `others`. Only the key column is read."""
+        sides = boxes.selectExpr(key, "1 AS n_boxes", "0 AS n_others").union(others.selectExpr(key, "0", "1"))
+        return cls._among(sides.groupBy(key).sum("n_boxes", "n_others").toDF(key, "n_boxes", "n_others"), key)
+
+    @classmethod
+    def find_within(cls, boxes: DataFrame, group: Sequence[str], key: str = "image_id") -> Crowds:
+        """The crowded pictures when the boxes of each `group` are compared with each other."""
+        return cls._among(boxes.groupBy(*group).count().selectExpr(key, "count AS n_boxes", "count AS n_others"), key)
 
     @classmethod
-    def find(
-        cls, boxes: DataFrame, others: DataFrame | None = None, key: str = "image_id", per: Sequence[str] = ()
-    ) -> Crowds:
-        """Count both sides by `key`, and `boxes` separately for each value of `per`, such as the run."""
-        sides = boxes.select(key, *per, F.lit(True).alias("among_boxes"))
-        if others is not None:
-            sides = union_all(sides, others.select(key, F.lit(False).alias("among_boxes")))
-        crowded = sides.groupBy(*sides.columns).count().where(f"count > {CROWD_ROWS.of(boxes)}")
-
-        limit = LISTED_KEYS.of(boxes)
-        found = crowded.sort(F.desc("among_boxes")).take(limit + 1)
-        in_boxes = {row[key] for row in found if row.among_boxes}
-        in_others = {row[key] for row in found if not row.among_boxes}
-        if len(found) > limit:
-            return cls(key, materialize(crowded.select(key).distinct()), bool(in_boxes), bool(in_boxes))
-        return cls(key, sorted(in_boxes | in_others), bool(in_boxes), bool(in_boxes & in_others))
+    def _among(cls, counts: DataFrame, key: str) -> Crowds:
+        work = f"(n_boxes + {_ROW_COST}D) * (n_others + {_ROW_COST}D)"
+        crowded = counts.where(f"{work} > {(CROWD_ROWS.of(counts) + _ROW_COST) ** 2}")
+        crowded = crowded.selectExpr(key, "n_boxes", "least(n_boxes, n_others) AS n_matches")
+        listed = list_if_few(crowded)
+        if listed == []:
+            return cls(key, [])
+        if listed:
+            pictures, n_boxes, n_matches = zip(*listed)
+            return cls(key, sorted(set(pictures)), max(n_boxes), max(n_matches))
+        crowded = materialize(crowded)
+        return cls(key, materialize(crowded.select(key).distinct()), *crowded.groupBy().max("n_boxes", "n_matches").first())
 
     def __bool__(self) -> bool:
         return self.pictures != []
@@ -86,10 +96,17 @@ class Crowds:
         return ordinary(few_boxes, few_others).unionByName(crowded(many_boxes, many_others))
 
 
-def join_directly(
+def join_by_picture(
     boxes: DataFrame, others: DataFrame, on: Sequence[str], min_iou: float = 0.0, how: str = "inner"
 ) -> DataFrame:
-    """The pairs with equal `on` whose `iou` is above 0 and at least `min_iou`. For groups of bounded size."""
+    """The pairs with equal `on` whose `iou` is above 0 and at least `min_iou`. For groups of bounded size.
+
+    The result is partitioned by `on`, so grouping it by these columns and further ones takes no shuffle.
+    """
+    return _join(boxes.repartition(shuffle_partitions(boxes.sparkSession), *on), others, on, min_iou, how)
+
+
+def _join(boxes: DataFrame, others: DataFrame, on: Sequence[str], min_iou: float, how: str) -> DataFrame:
     box, other = Box.of(), Box.of("other_")
     overlap = iou(box, other)
     renamed = {name: f"other_{name}" for name in on}
@@ -100,7 +117,7 @@ def join_directly(
 
 
 def join_on_grid(boxes: DataFrame, others: DataFrame, on: Sequence[str], min_iou: float = 0.0) -> DataFrame:
-    """The same pairs as `join_directly`, for groups of any size.
+    """The same pairs as `join_by_picture`, for groups of any size.
 
     Each of `others` lies in one cell, chosen by its size and centre, so it is never copied and no pair is
     found twice. Each of `boxes` looks into the cells in which a partner's centre can lie.
@@ -127,7 +144,7 @@ def join_on_grid(boxes: DataFrame, others: DataFrame, on: Sequence[str], min_iou
     probes = probes.withColumns({cell: F.expr(f"pmod({cell}, {_CELLS_PER_AXIS})") for cell in ("cell_x", "cell_y")})
 
     cell = ["level", "cell_x", "cell_y"]
-    return join_directly(probes, placed, [*on, *cell], min_iou).drop(*cell)
+    return _join(probes, placed, [*on, *cell], min_iou, "inner").drop(*cell)
 
 
 def _level(side: str) -> str:
@@ -144,7 +161,7 @@ def overlapping_pairs(boxes: DataFrame, others: DataFrame, on: Sequence[str], cr
     return crowds.route(
         boxes,
         others,
-        ordinary=lambda few, partners: join_directly(few, partners, on),
+        ordinary=lambda few, partners: join_by_picture(few, partners, on),
         crowded=lambda many, partners: join_on_grid(many, partners, on),
     )
 
@@ -163,7 +180,7 @@ def best_overlaps(
     ]
 
     def ordinary(few: DataFrame, few_others: DataFrame) -> DataFrame:
-        return join_directly(few, few_others, on, how="left").groupBy(*identity).agg(*highest)
+        return join_by_picture(few, few_others, on, how="left").groupBy(*identity).agg(*highest)
 
     def crowded(many: DataFrame, many_others: DataFrame) -> DataFrame:
         pairs = join_on_grid(many, many_others.distinct(), on)

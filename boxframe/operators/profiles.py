@@ -79,7 +79,7 @@ def overlap_profile(objects: DataFrame, picture: str = "doc_id", position: str =
     boxes = labelled_boxes(objects).select(picture, position, "split", "category", *CORNERS)
     shapes = boxes.groupBy(picture, *CORNERS).agg(F.min(position).alias("first"), F.max(position).alias("last"))
     is_another_box = (F.col(position) != F.col("first")) | (F.col(position) != F.col("last"))
-    crowds = Crowds.find(boxes, key=picture)
+    crowds = Crowds.find_within(boxes, [picture], picture)
     return (
         best_overlaps(boxes, as_others(shapes), [picture], crowds, overlap=is_another_box)
         .groupBy("split", "category", F.expr("int(least(floor(10 * overlap), 9)) AS bin"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from boxframe.operators.joins import join_lookup
 from boxframe.operators.ranking import SLICE, cut_into_slices
+from boxframe.session import hold
 
 
 def describe_exactly(
@@ -41,7 +42,8 @@ def describe_exactly(
         .drop("size")
     )
 
-    counted = join_lookup(sliced, wanted_slices, slice_key, "inner").groupBy(*wanted_slices.columns, "value").count()
+    wanted = join_lookup(sliced, hold(wanted_slices), slice_key, "inner")
+    counted = wanted.groupBy(*wanted_slices.columns, "value").count()
     in_slice = Window.partitionBy(*slice_key).orderBy("value")
     located = counted.withColumn("last", F.col("start") + F.sum("count").over(in_slice) - 1)
 

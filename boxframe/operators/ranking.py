@@ -31,7 +31,7 @@ def cut_into_slices(df: DataFrame, order_by: Sequence[str]) -> tuple[DataFrame,
     The cuts come from a bounded sample and are written into the plan as constants, so a retried task puts
     each row in the same slice. They decide only how evenly the work is spread.
     """
-    n_rows = df.count()
+    n_rows = 0 if df.isLocal() else df.count()
     most = min(_SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession), _MAX_SLICES)
     depth = max(min(n_rows // SLICE_ROWS.of(df), most), 1).bit_length() - 1
     if depth == 0:

@@ -13,6 +13,7 @@ from boxframe.operators.annotations import where_equal
 from boxframe.operators.joins import join_lookup
 from boxframe.operators.ranking import top_rows
 from boxframe.schemas import CORNERS
+from boxframe.session import hold
 
 DEFAULT_SEED = 42
 
@@ -41,7 +42,7 @@ def draw_matching_rows(
 def draw_images(annotations: DataFrame, n: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
     """All rows of `n` images, with the image's `sample_no`. A crowded image is no likelier than another."""
     drawn = draw_rows(annotations.select("image_id").distinct(), n, "image_id", seed)
-    return join_lookup(annotations, drawn, ["image_id"], "inner")
+    return join_lookup(annotations, hold(drawn), ["image_id"], "inner")
 
 
 def nest_drawn_images(rows: DataFrame) -> DataFrame:

@@ -1,83 +1,93 @@
 """Typical box shapes, found by k-means on width and height."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from boxframe.functions.geometry import Box
 from boxframe.operators.annotations import labelled_boxes
 from boxframe.operators.ranking import with_position
-from boxframe.session import materialize, small_table
+from boxframe.session import small_table
 
 Centre = tuple[float, float]
 
-# A centre moves this many times the way to its points' mean. Any factor below 2 lowers the error, and one
-# near 2 needs about half as many passes over the data as a plain step.
-_STEP = 1.8
+# The histogram of shapes has this many cells per doubling of a side, for sides from 1 to 2**16 pixels.
+_CELLS_PER_DOUBLING = 24
+_MAX_DOUBLINGS = 16
+_HISTOGRAM_ITERATIONS = 100
 
 
-def cluster_shapes(annotations: DataFrame, k: int = 9, tolerance: float = 0.015) -> DataFrame:
+def cluster_shapes(annotations: DataFrame, k: int = 9, tolerance: float = 0.01) -> DataFrame:
     """Up to `k` centres by rising area, each with its `n_boxes` and their summed squared distance `sse`.
 
-    The search starts from `k` equally full bands of area and only ever lowers their error, so it needs no
-    seed. It ends when every centre is within `tolerance` of its points' mean. Each pass is one aggregation
-    that returns `k` rows.
+    The search starts from `k` equally full bands of area and never ends above their error, so it needs no
+    seed. The many early iterations run on a bounded histogram. Exact passes over all boxes follow, usually
+    one, until every centre is within `tolerance` of its points' mean.
     """
     box = Box.of()
-    boxes = labelled_boxes(annotations).where(box.is_proper)
-    points = materialize(
-        boxes.select(box.width.alias("width"), box.height.alias("height"), box.area.alias("area"), "annotation_id")
-    )
-    centres = _area_band_means(points, k)
-    clusters: list[Row] = []
-    while centres:
-        centres = sorted(set(centres), key=lambda centre: (centre[0] * centre[1], centre[0]))
-        clusters = _assign(points, centres)
-        if len(clusters) < k and any(cluster.sse > 0 for cluster in clusters):
-            centres = [centres[cluster.no] for cluster in clusters] + [_farthest_point(points, centres)]
-        elif all(_has_settled(centres[cluster.no], cluster, tolerance) for cluster in clusters):
-            break
-        else:
-            centres = [_moved(centres[cluster.no], cluster) for cluster in clusters]
-
-    rows = [(n, *centres[cluster.no], cluster.n_boxes, cluster.sse) for n, cluster in enumerate(clusters)]
+    sizes = box.width.alias("width"), box.height.alias("height"), box.area.alias("area")
+    points = labelled_boxes(annotations).where(box.is_proper).select("annotation_id", *sizes)
+
+    rows = []
+    if bands := _area_bands(points, k):
+        start = [(band.width, band.height) for band in bands]
+        centres, clusters = _settle(points, _improve_on_histogram(points, start), k, tolerance)
+        if _error(clusters) > _error(bands):
+            centres, clusters = _settle(points, start, k, tolerance)
+        rows = [(n, *centres[cluster.no], cluster.n_boxes, cluster.sse) for n, cluster in enumerate(clusters)]
     schema = "cluster_no INT, width DOUBLE, height DOUBLE, n_boxes BIGINT, sse DOUBLE"
     return small_table(annotations.sparkSession, rows, schema)
 
 
 def _means() -> list[Column]:
     """Means in single precision, which hides the order of summation; exact where all values are equal."""
-    return [F.expr(f"if(min({c}) = max({c}), min({c}), double(float(avg({c})))) AS {c}") for c in ("width", "height")]
+    mean = "if(min({0}) = max({0}), min({0}), double(float(avg({0})))) AS {0}"
+    return [F.expr(mean.format(side)) for side in ("width", "height")]
 
 
-def _area_band_means(points: DataFrame, k: int) -> list[Centre]:
+def _error(groups: list[Row]) -> float:
+    return sum(group.sse for group in groups)
+
+
+def _area_bands(points: DataFrame, k: int) -> list[Row]:
     size, n_larger = divmod(points.count(), k)
-    band = f"greatest((position - 1) div {size + 1}, (position - 1 - {n_larger}) div {max(size, 1)})"
-    bands = with_position(points, [], ["area", "annotation_id"]).groupBy(F.expr(band)).agg(*_means())
-    return [(row.width, row.height) for row in bands.collect()]
+    band = F.expr(f"greatest((position - 1) div {size + 1}, (position - 1 - {n_larger}) div {max(size, 1)})")
+    error = F.expr("count(*) * (var_pop(width) + var_pop(height)) AS sse")
+    return sorted(with_position(points, [], ["area", "annotation_id"]).groupBy(band).agg(error, *_means()).collect())
+
+
+def _improve_on_histogram(points: DataFrame, start: list[Centre]) -> list[Centre]:
+    cell = f"floor({_CELLS_PER_DOUBLING} * least(greatest(log2({{0}}), 0), {_MAX_DOUBLINGS})) AS {{0}}_cell"
+    histogram = points.groupBy(*(F.expr(cell.format(side)) for side in ("width", "height")))
+    cells = histogram.agg(F.count("*").alias("n"), *_means()).toArrow().to_pandas().sort_values(["width", "height"])
+    shapes, weights, centres = cells[["width", "height"]].to_numpy(), cells["n"].to_numpy(), np.array(start)
+    for _ in range(_HISTOGRAM_ITERATIONS):
+        nearest = ((centres**2).sum(axis=1) - 2 * shapes @ centres.T).argmin(axis=1)
+        mass, *sums = (np.bincount(nearest, weights * values, len(centres)) for values in (1, *shapes.T))
+        centres[mass > 0] = np.transpose(sums)[mass > 0] / mass[mass > 0, None]
+    return [tuple(centre) for centre in centres.tolist()]
+
+
+def _settle(points: DataFrame, centres: list[Centre], k: int, tolerance: float) -> tuple[list[Centre], list[Row]]:
+    """Lloyd's algorithm. Each pass is one aggregation to `k` rows; a centre without points is placed anew."""
+    while True:
+        centres = sorted(set(centres), key=lambda centre: (centre[0] * centre[1], centre[0]))
+        assigned = _assign(points, centres)
+        totals = F.count("*").alias("n_boxes"), F.sum("distance").alias("sse")
+        clusters = sorted(assigned.groupBy("no").agg(*totals, *_means()).collect())
+        used, means = [centres[c.no] for c in clusters], [(c.width, c.height) for c in clusters]
+        if len(clusters) < k and _error(clusters) > 0:
+            farthest = assigned.sort(F.desc("distance"), "width", "height").first()
+            centres = [*used, (farthest.width, farthest.height)]
+        elif np.allclose(used, means, rtol=tolerance, atol=0):
+            return centres, clusters
+        else:
+            centres = means
 
 
-def _with_distances(points: DataFrame, centres: list[Centre]) -> DataFrame:
+def _assign(points: DataFrame, centres: list[Centre]) -> DataFrame:
     """Add the number `no` of the nearest centre and the squared `distance` to it."""
     squares = ", ".join(f"power(width - {w!r}D, 2) + power(height - {h!r}D, 2)" for w, h in centres)
     return points.selectExpr("width", "height", f"array({squares}) AS squares").selectExpr(
         "*", "array_min(squares) AS distance", "array_position(squares, array_min(squares)) - 1 AS no"
     )
-
-
-def _assign(points: DataFrame, centres: list[Centre]) -> list[Row]:
-    totals = [F.count("*").alias("n_boxes"), F.sum("distance").alias("sse")]
-    return sorted(_with_distances(points, centres).groupBy("no").agg(*totals, *_means()).collect())
-
-
-def _farthest_point(points: DataFrame, centres: list[Centre]) -> Centre:
-    farthest = _with_distances(points, centres).sort(F.desc("distance"), "width", "height").first()
-    return farthest.width, farthest.height
-
-
-def _has_settled(centre: Centre, cluster: Row, tolerance: float) -> bool:
-    return all(abs(at - mean) <= tolerance * mean for at, mean in zip(centre, (cluster.width, cluster.height)))
-
-
-def _moved(centre: Centre, cluster: Row) -> Centre:
-    width, height = centre
-    return width + _STEP * (cluster.width - width), height + _STEP * (cluster.height - height)

@@ -30,7 +30,7 @@ def suppress_overlaps(predictions: DataFrame, max_iou: float = DEFAULT_SUPPRESSI
         raise ValueError(f"max_iou must be at least 0 and below 1, not {max_iou}")
     require_columns(predictions, ["pred_id", *_GROUP, "pred_conf", *CORNERS], "predictions")
     ranked = predictions.selectExpr(*_GROUP, "struct(-pred_conf AS weakness, pred_id) AS turn", *CORNERS)
-    crowds = Crowds.find(ranked, per=["run_name", "category_id"])
+    crowds = Crowds.find_within(ranked, _GROUP)
     if crowds:
         ordinary, crowded = crowds.split(ranked)
         kept = _suppress_in_one_task(ordinary, max_iou).unionByName(_suppress_in_passes(crowded, max_iou))

@@ -8,10 +8,12 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from boxframe.limits import LISTED_KEYS
+
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -63,15 +65,28 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def list_if_few(df: DataFrame) -> list[Row] | None:
+    """The rows in sorted order if they are few enough to be written into a plan, else None."""
+    limit = LISTED_KEYS.of(df)
+    rows = df.sort(*df.columns).take(limit + 1)
+    return rows if len(rows) <= limit else None
+
+
+def hold(summary: DataFrame) -> DataFrame:
+    """Like `materialize` for a result that is probably tiny, which is then kept as constants instead."""
+    rows = list_if_few(summary)
+    return materialize(summary) if rows is None else small_table(summary.sparkSession, rows, summary.schema)
+
+
 def arrow_table(rows: Sequence[Sequence], schema: pa.Schema) -> pa.Table:
     """Tuples as an Arrow table."""
     columns = zip(*rows) if rows else [()] * len(schema)
     return pa.table([pa.array(values, field.type) for values, field in zip(columns, schema)], schema=schema)
 
 
-def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows, such as fitted parameters, as a DataFrame that needs no Python worker to be read."""
-    columns = StructType.fromDDL(schema)
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(arrow_table(rows, to_arrow_schema(columns)), columns)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boxframe.operators.joins import union_all
 from boxframe.operators.rowwise import map_rows
 from boxframe.session import materialize, shuffle_partitions, small_table
-from boxframe.sources.tables import spread_over_cores
+from boxframe.sources.tables import read_parquet, spread_over_cores
 from boxframe.storage import PARTIAL_SUFFIX, Folder, qualify
 
 
@@ -59,7 +59,7 @@ def read_binary_files(spark: SparkSession, location: str, subfolder: str = "") -
     if not folder.exists(subfolder):
         raise FileNotFoundError(f"No such file or folder: {posixpath.join(location, subfolder)}")
     if location.rstrip("/").endswith(".parquet"):
-        return spread_over_cores(spark.read.parquet(location))
+        return spread_over_cores(read_parquet(spark, location))
     if folder.is_file():
         address, name = posixpath.split(address)
         files = small_table(spark, [(name, None)], "file_path STRING, n_bytes BIGINT")

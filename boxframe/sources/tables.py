@@ -1,6 +1,10 @@
 """Parquet tables in a data folder."""
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from boxframe.storage import Folder, qualify
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -9,7 +13,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    return read_parquet(spark, table_path(data_dir, name))
+
+
+def read_parquet(spark: SparkSession, location: str) -> DataFrame:
+    """Scan a Parquet file or folder. A single file's schema is taken from its footer, which saves a Spark job."""
+    source = Folder(qualify(spark, location))
+    if not source.is_file():
+        return spark.read.parquet(location)
+    with source.open() as file:
+        return spark.read.schema(from_arrow_schema(pq.read_schema(file))).parquet(location)
 
 
 def spread_over_cores(scan: DataFrame) -> DataFrame:

@@ -55,8 +55,11 @@ class Folder:
         """The files and folders directly inside a subfolder; none if it doesn't exist."""
         return self._fs.get_file_info(fs.FileSelector(self._locate(path), allow_not_found=True))
 
+    def open(self, path: str = "") -> pa.NativeFile:
+        return self._fs.open_input_file(self._locate(path))
+
     def read(self, path: str, offset: int = 0, n_bytes: int | None = None) -> bytes:
-        with self._fs.open_input_file(self._locate(path)) as file:
+        with self.open(path) as file:
             file.seek(offset)
             return file.read(n_bytes)
 
