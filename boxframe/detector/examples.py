@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boxframe.detector.regions import DEFAULT_IMAGE_SIZE, find_regions
 from boxframe.functions.geometry import Frame
-from boxframe.functions.paths import file_name, parent_folder, stem
+from boxframe.functions.paths import file_name, label_folder, parent_folder, stem
 from boxframe.operators.matching import match_by_confidence
 from boxframe.schemas import CORNERS
 from boxframe.session import materialize, small_table
@@ -30,7 +30,7 @@ def build_examples(
     `regions` holds the descriptors one after another, `class_ids` each region's class or `BACKGROUND_ID`,
     and `n_truth` counts the labelled boxes. A picture has no more regions than pixels at `image_size`.
     """
-    layout = [(split, folder, folder.replace("images", "labels")) for split, folder in image_folders.items()]
+    layout = [(split, folder, label_folder(folder)) for split, folder in image_folders.items()]
     folders = small_table(pictures.sparkSession, layout, "split STRING, images STRING, labels STRING")
     label_path = F.concat("labels", F.lit("/"), stem(file_name("file_path")), F.lit(".txt"))
     labelled = (

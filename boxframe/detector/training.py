@@ -47,6 +47,9 @@ class TrainingSettings:
     seed: int = DEFAULT_SEED
 
 
+TRIAL_SETTINGS = TrainingSettings(epochs=5)
+
+
 def train(
     data: TrainingData, output: str, settings: TrainingSettings = TrainingSettings(), recipe: Recipe = Recipe()
 ) -> DataFrame:
@@ -66,7 +69,7 @@ def train(
         epoch = len(history)
         (scores,), (weights,) = _epoch(dealt, model, model.weights[None], [recipe], epoch, settings)
         history.append(scores)
-        if _best(history) == epoch:
+        if _best_epoch(history) == epoch:
             folder.write(BEST_MODEL, model.to_json().encode())
         next_model = replace(model, weights=weights)
         if epoch % settings.save_period == 0 or _is_finished(history, settings):
@@ -74,14 +77,17 @@ def train(
             folder.write(CHECKPOINT, json.dumps({"history": history, "next_model": next_model.to_json()}).encode())
         model = next_model
 
-    rows = [(epoch, *scores, epoch == _best(history)) for epoch, scores in enumerate(history)]
+    rows = [(epoch, *scores, epoch == _best_epoch(history)) for epoch, scores in enumerate(history)]
     return store(small_table(spark, rows, f"epoch INT, {_SCORES_SCHEMA}, is_best BOOLEAN"), f"{output}/history")
 
 
 def tune(
-    data: TrainingData, output: str, n_trials: int = 300, settings: TrainingSettings = TrainingSettings(epochs=5)
+    data: TrainingData, output: str, n_trials: int = 300, settings: TrainingSettings = TRIAL_SETTINGS
 ) -> DataFrame:
-    """Try random recipes and return the table `<output>/trials`. All trials share each pass over the data."""
+    """Try random recipes and return the table `<output>/trials`. All trials share each pass over the data.
+
+    The best trial has the highest F1 on val, and among those the lowest loss.
+    """
     spark = data.pictures.sparkSession
     dealt, model = _prepare(data, output, settings)
     low, high = LEARNING_RATES
@@ -93,7 +99,7 @@ def tune(
         weights = next_weights
         scores, next_weights = _epoch(dealt, model, weights, recipes, epoch, settings)
 
-    best = _best(scores)
+    best = max(range(n_trials), key=lambda trial: (scores[trial].f1, -scores[trial].val_loss))
     Folder(qualify(spark, output)).write(BEST_MODEL, replace(model, weights=weights[best]).to_json().encode())
     rows = [(trial, *recipes[trial], *scores[trial], trial == best) for trial in range(n_trials)]
     schema = f"trial INT, learning_rate DOUBLE, mosaic DOUBLE, mixup DOUBLE, {_SCORES_SCHEMA}, is_best BOOLEAN"
@@ -132,11 +138,11 @@ def _epoch(
     return run_epoch(dealt, model.class_ids, weights, slowed, settings.batch_size, [settings.seed, epochs_done])
 
 
-def _best(scores: list[Scores]) -> int:
-    """The position of the first highest F1."""
-    return max(range(len(scores)), key=lambda position: scores[position].f1)
+def _best_epoch(history: list[Scores]) -> int:
+    """The first epoch with the highest F1."""
+    return max(range(len(history)), key=lambda epoch: history[epoch].f1)
 
 
 def _is_finished(history: list[Scores], settings: TrainingSettings) -> bool:
     last = len(history) - 1
-    return bool(history) and (last >= settings.epochs or last - _best(history) >= settings.patience)
+    return bool(history) and (last >= settings.epochs or last - _best_epoch(history) >= settings.patience)

@@ -47,11 +47,11 @@ def precision_recall_points(evaluation: Evaluation) -> DataFrame:
 
 def average_precision(evaluation: Evaluation, iou_thresholds: Sequence[float] = COCO_THRESHOLDS) -> DataFrame:
     """`ap` per run, category with truth, and `iou_threshold`. All thresholds share one join and one sort."""
-    matches = match_at_thresholds(evaluation.predictions, evaluation.truth, iou_thresholds)
-    hit_flags = {f"cum_tp_{n}": F.expr(f"int(hits[{n}])") for n in range(len(iou_thresholds))}
+    matches = match_at_thresholds(evaluation.predictions, evaluation.truth, iou_thresholds, evaluation.crowds)
+    hit_flags = {f"cum_tp_{n}": F.expr(f"int(tp_{n})") for n in range(len(iou_thresholds))}
     ranked = _by_confidence(matches.drop("image_id"), _CURVE).sum_so_far(position=F.lit(1), **hit_flags).rows
 
-    per_threshold = ", ".join(f"{float(t)}D, hits[{n}], cum_tp_{n}" for n, t in enumerate(iou_thresholds))
+    per_threshold = ", ".join(f"{float(t)}D, tp_{n}, cum_tp_{n}" for n, t in enumerate(iou_thresholds))
     hits = (
         join_lookup(ranked, evaluation.support, ["category"], "inner")
         .selectExpr("*", f"stack({len(iou_thresholds)}, {per_threshold}) AS (iou_threshold, tp, cum_tp)")

@@ -6,17 +6,14 @@ from pyspark.sql import functions as F
 from boxframe.evaluation.base import Evaluation
 from boxframe.functions.geometry import Box
 from boxframe.operators.joins import add_up, join_lookup
-from boxframe.operators.matching import PREDICTION_KEY
 from boxframe.operators.overlap import Crowds, as_others, best_overlaps
 from boxframe.operators.ranking import top_rows_per_group
-from boxframe.schemas import CORNERS
+from boxframe.schemas import CORNERS, PREDICTION_KEY, TRUTH_KEY
 from boxframe.session import materialize
 
 # From this IoU on, a false alarm is taken to be aimed at an object rather than at the background.
 NEAR_IOU = 0.1
 
-TRUTH_KEY = ["run_name", "image_id", "annotation_id"]
-
 
 def largest_misses(evaluation: Evaluation, k: int = 20) -> DataFrame:
     """Per run and category the `k` largest boxes not taken, with the `best_iou` of any prediction on them."""
@@ -93,7 +90,7 @@ def agreement_between_matchers(evaluation: Evaluation) -> DataFrame:
     return (
         evaluation.matches()
         .where("category IS NOT NULL")
-        .join(in_input_order.where("input_box IS NOT NULL"), list(PREDICTION_KEY), "left")
+        .join(in_input_order.where("input_box IS NOT NULL"), PREDICTION_KEY, "left")
         .groupBy("run_name", "category")
         .agg(
             F.count("*").alias("n_pred"),

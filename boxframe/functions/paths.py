@@ -30,6 +30,11 @@ def image_file(image_path: Text = "image_path", image_id: Text = "image_id") ->
     return F.concat(image_path, F.lit("/"), image_id)
 
 
+def label_folder(image_folder: str) -> str:
+    """The folder with the label files of a folder of pictures."""
+    return image_folder.replace("images", "labels")
+
+
 def label_file(image_path: Text = "image_path", image_id: Text = "image_id") -> Column:
     """Where a picture's label file belongs: every 'images' becomes 'labels', every '.jpg' '.txt'."""
     return image_file(_replace(image_path, "images", "labels"), _replace(image_id, ".jpg", ".txt"))

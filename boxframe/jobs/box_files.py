@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from boxframe.functions.geometry import DEFAULT_FRAME, Box, CenterBox, Frame
 from boxframe.functions.paths import stem
-from boxframe.jobs.training_set import read_written_lines
 from boxframe.operators.suppression import DEFAULT_CONFIDENCE, confident
 from boxframe.schemas import CORNERS, require_columns
-from boxframe.sinks.files import joined_lines, piece_of, spaced, write_pieces
+from boxframe.sinks.files import joined_lines, piece_of, read_written_lines, spaced, write_pieces
 from boxframe.sinks.tables import Screened, ScreenedTable, store_per_run
 from boxframe.sources.box_files import LABEL_LINE, PREDICTION_LINE, parse_box_files
 

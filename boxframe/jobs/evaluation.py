@@ -8,7 +8,7 @@ from boxframe.evaluation.calibration import apply_calibration, fit_calibration,
 from boxframe.evaluation.curves import average_precision, summarise_average_precision
 from boxframe.evaluation.scores import class_report, counts_per_image, input_order_scores
 from boxframe.functions.geometry import DEFAULT_FRAME, Frame
-from boxframe.functions.paths import file_name, parent_folder, stem
+from boxframe.functions.paths import file_name, label_folder, parent_folder, stem
 from boxframe.jobs.box_files import ingest_prediction_folder, store_lines
 from boxframe.operators.annotations import in_split
 from boxframe.operators.joins import union_all
@@ -67,7 +67,7 @@ def score_against_label_folder(
         return parsed.withColumns({"image_id": name, "source": F.lit(source), "reason": reason})
 
     lines = union_all(
-        lines_in(label_files, image_folder.replace("images", "labels"), LABEL_LINE, "truth"),
+        lines_in(label_files, label_folder(image_folder), LABEL_LINE, "truth"),
         lines_in(prediction_files, "", PREDICTION_LINE, "prediction"),
     ).select("file_path", "line_no", "source", "image_id", "category", *CORNERS, "pred_conf", "line", "reason")
     boxes = store_lines(lines, f"{output}/lines").accepted

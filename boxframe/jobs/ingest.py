@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from boxframe.operators.annotations import in_split
 from boxframe.operators.documents import merge_documents
 from boxframe.operators.joins import union_all
+from boxframe.operators.ranking import with_position
 from boxframe.settings import DatasetSettings
 from boxframe.sinks.tables import Screened, ScreenedTable, StoredTable
 from boxframe.sources.folders import read_text_files
 from boxframe.sources.label_json import parse_label_exports
+from boxframe.storage import Folder, qualify
 
 
 def read_label_exports(spark: SparkSession, settings: DatasetSettings) -> DataFrame:
@@ -32,6 +34,10 @@ def ingest_labels(spark: SparkSession, settings: DatasetSettings, output: str, f
 
     A complete table from an earlier run is reused unless forced. A half-written one is never seen.
     """
+    if settings.root:
+        root = Folder(qualify(spark, settings.root))
+        if missing := [folder for folder in settings.image_folders.values() if not root.exists(folder)]:
+            raise FileNotFoundError(f"No such image folder under {settings.root}: {', '.join(missing)}")
     table = ScreenedTable(spark, f"{output}/annotations")
     if table.exists() and not force:
         return table.read()
@@ -43,6 +49,11 @@ def ingest_labels(spark: SparkSession, settings: DatasetSettings, output: str, f
     return table.replace(parse_label_exports(read_label_exports(spark, settings)).withColumns(picture), ["split"])
 
 
+def number_annotations(flat: DataFrame) -> DataFrame:
+    """Give ingested rows the `annotation_id`, rising in input order, that order-sensitive operators need."""
+    return with_position(flat, [], ["file_path", "doc_no", "object_no"], "annotation_id")
+
+
 def merge_deliveries(annotations: DataFrame, documents: DataFrame, output: str) -> DataFrame:
     """Upsert delivered documents into the table in `output`, which starts out as a copy of `annotations`.
 

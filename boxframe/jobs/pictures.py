@@ -13,7 +13,7 @@ from boxframe.operators.file_checks import audit_labels, with_true_size
 from boxframe.operators.joins import join_lookup
 from boxframe.operators.overlays import build_stencils, overlay_rectangles, paint
 from boxframe.operators.sampling import DEFAULT_SEED, draw_images
-from boxframe.session import materialize, shuffle_partitions
+from boxframe.session import materialize, spread_by
 from boxframe.sinks.tables import store
 from boxframe.sources.pictures import Decoder, Pixels, catalog_pictures, map_pictures
 from boxframe.storage import Folder, qualify
@@ -105,8 +105,7 @@ def draw_rectangles(
     Returns the table `<output>/report`: per image the `status` ('drawn', 'missing' or 'unreadable'), the
     saved file and its size, and the number of rectangles of each colour.
     """
-    spark = pictures.sparkSession
-    address = qualify(spark, output)
+    address = qualify(pictures.sparkSession, output)
     wanted = images.select("image_id", image_file().alias("file_path"))
     files = materialize(pictures.select("file_path", "content").join(wanted, "file_path"))
     sizes = materialize(catalog_pictures(files).select("image_id", "width", "height").dropna())
@@ -120,7 +119,7 @@ def draw_rectangles(
         Folder(address).write(saved_as, encode_png(paint(pixels, file["stencil"])))
         yield file["image_id"], "drawn", saved_as, pixels.shape[1], pixels.shape[0]
 
-    to_draw = files.repartition(shuffle_partitions(spark), "image_id").join(stencils, "image_id", "left")
+    to_draw = spread_by(files, "image_id").join(stencils, "image_id", "left")
     drawn = map_pictures(to_draw, draw, "image_id STRING, status STRING, saved_as STRING, width INT, height INT", decoder)
     counts = rectangles.groupBy("image_id").agg(
         F.expr("count_if(color = 'green') AS n_green"), F.expr("count_if(color = 'red') AS n_red")

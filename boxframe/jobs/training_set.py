@@ -15,10 +15,10 @@ from boxframe.operators.joins import join_lookup
 from boxframe.schemas import SPLITS, require_columns
 from boxframe.session import materialize
 from boxframe.settings import DatasetSettings
-from boxframe.sinks.files import joined_lines, piece_of, read_back, spaced, write_pieces
+from boxframe.sinks.files import joined_lines, piece_of, read_written_lines, spaced, write_pieces
 from boxframe.sinks.manifest import Manifest
 from boxframe.sinks.tables import Screened, ScreenedTable, store
-from boxframe.sources.box_files import LABEL_LINE, LineFormat, parse_lines
+from boxframe.sources.box_files import LABEL_LINE
 from boxframe.sources.folders import list_files
 
 
@@ -34,8 +34,9 @@ def prepare_training_folder(
 ) -> DataFrame:
     """From raw label files to a training folder; returns the label lines as read back from their files.
 
-    Under `output` go the tables `annotations` and `boxes` (with geometry and class ids), the manifest, and
-    the label files in `files`. The label files are always rewritten; `force` also renews the rest.
+    Under `output` go the tables `annotations` and `boxes` (with geometry and class ids) and the manifest.
+    The label files go beside the pictures under the dataset's root, or under `<output>/files` if it has
+    none. They are always rewritten; `force` renews the rest too.
     """
     flat = ingest_labels(spark, settings, output, force).accepted
     class_ids = train_class_ids(flat)
@@ -44,8 +45,9 @@ def prepare_training_folder(
         Manifest.describe(settings.train_images, settings.val_images, class_ids).write(spark, output)
 
     order = {"turn": F.coalesce("object_no", F.lit(0)), "piece": F.struct("file_path", "doc_no")}
-    export = _export_labels(boxes.withColumns(order), f"{output}/files", present=None)
-    return read_written_lines(export.extents, f"{output}/files", LABEL_LINE)
+    root = settings.root or f"{output}/files"
+    export = _export_labels(boxes.withColumns(order), root, present=None)
+    return read_written_lines(export.extents, root, LABEL_LINE)
 
 
 def export_labels(
@@ -95,14 +97,6 @@ def _export_labels(boxes: DataFrame, root: str, present: DataFrame | None) -> La
     return LabelExport(report, extents)
 
 
-def read_written_lines(extents: DataFrame, root: str, line_format: LineFormat) -> DataFrame:
-    """Parse box files that were just written. Reading a line that doesn't parse raises an error."""
-    lines = parse_lines(read_back(extents, root), line_format)
-    complaint = F.expr("raise_error(concat('The file ', file_path, ' reads back with the bad line: ', line))")
-    line_no = F.when(F.col("reason").isNull(), F.expr("int(first_line + line_no)")).otherwise(complaint)
-    return lines.select("file_path", line_no.alias("line_no"), "category_id", *line_format.numbers)
-
-
 def write_manifest(annotations: DataFrame, output: str, force: bool = False) -> Manifest:
     """Write the manifest for an annotation table unless `output` has one, and return it as read back."""
     spark = annotations.sparkSession

@@ -8,41 +8,46 @@ as many passes are needed as the longest chain of predictions that displace one
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxframe.operators.joins import join_lookup
 from boxframe.operators.overlap import OTHER_CORNERS, join_on_grid
 from boxframe.operators.ranking import with_position
+from boxframe.schemas import PREDICTION_KEY
 from boxframe.session import materialize
 
-_PREDICTION = ["run_name", "image_id", "pred_id"]
-_QUEUE = ["run_name", "image_id", "threshold", "stack"]
+_QUEUE = ["run_name", "image_id", "threshold_no", "stack"]
 
 
 def match_by_proposals(
-    predictions: DataFrame,
-    truth: DataFrame,
-    on: Sequence[str],
-    thresholds: Sequence[float],
-    box_columns: Sequence[str],
+    predictions: DataFrame, truth: DataFrame, on: Sequence[str], thresholds: Sequence[float]
 ) -> DataFrame:
-    """The predictions that took a box, with `picks`: per threshold the box's `box_columns`, or null."""
-    all_thresholds = F.lit([float(threshold) for threshold in thresholds])
+    """The predictions that took a box, with its id at each threshold in `held_0`, `held_1` and so on.
+
+    `iou` and the columns of `truth` describe the box of the first threshold.
+    """
     copies = _stack_copies(predictions, truth, on, min(thresholds))
     stacks = copies.where("copy_no = 1").select(*on, *OTHER_CORNERS, "stack", "n_copies")
     options = (
         join_on_grid(predictions, stacks, on, min(thresholds))
-        .withColumn("threshold", F.explode(all_thresholds))
+        .select("*", F.posexplode(F.lit([float(t) for t in thresholds])).alias("threshold_no", "threshold"))
         .where("iou >= threshold")
         .selectExpr(*_QUEUE, "struct(-pred_conf AS weakness, pred_id) AS turn", "iou", "n_copies")
     )
+
+    def at_threshold(n: int, column: str) -> Column:
+        return F.expr(f"first({column}) FILTER (WHERE threshold_no = {n})")
+
+    box_columns = ["iou", *truth.drop(*on, *OTHER_CORNERS).columns]
     return (
         _settle(options)
         .join(copies, ["image_id", "stack", "copy_no"])
         .groupBy("run_name", "image_id", F.col("turn.pred_id").alias("pred_id"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("threshold", F.struct(*box_columns)))).alias("taken"))
-        .withColumn("picks", F.transform(all_thresholds, lambda threshold: F.col("taken")[threshold]))
+        .agg(
+            *(at_threshold(0, name).alias(name) for name in box_columns),
+            *(at_threshold(n, "annotation_id").alias(f"held_{n}") for n in range(len(thresholds))),
+        )
     )
 
 
@@ -56,12 +61,12 @@ def _stack_copies(predictions: DataFrame, truth: DataFrame, on: Sequence[str], m
     shapes = materialize(truth.groupBy(*shape).agg(F.min("annotation_id").alias("stack"), F.count("*").alias("n")))
     tied = (
         join_on_grid(predictions, shapes, on, min_iou)
-        .withColumn("n_equal", F.count("*").over(Window.partitionBy(*_PREDICTION, "iou")))
+        .withColumn("n_equal", F.count("*").over(Window.partitionBy(*PREDICTION_KEY, "iou")))
         .where("n_equal > 1 AND n > 1")
         .select("image_id", "stack")
         .distinct()
     )
-    repeated = shapes.where("n > 1").join(tied, ["image_id", "stack"], "left_anti")
+    repeated = materialize(shapes.where("n > 1").join(tied, ["image_id", "stack"], "left_anti"))
     stacked = join_lookup(truth, repeated, shape).selectExpr(
         *truth.columns, "coalesce(stack, annotation_id) AS stack", "coalesce(n, 1) AS n_copies"
     )
@@ -73,7 +78,7 @@ def _settle(options: DataFrame) -> DataFrame:
     while True:
         options = materialize(options)
         best = F.expr("min_by(struct(stack, n_copies, iou), struct(-iou, stack)) AS best")
-        proposals = options.groupBy("run_name", "image_id", "threshold", "turn").agg(best)
+        proposals = options.groupBy("run_name", "image_id", "threshold_no", "turn").agg(best)
         proposals = materialize(proposals.selectExpr("* EXCEPT (best)", "best.*"))
         queued = materialize(with_position(proposals, _QUEUE, ["turn"], "copy_no"))
         if queued.where("copy_no > n_copies").isEmpty():

@@ -10,6 +10,7 @@ from boxframe.operators.classes import decode_classes
 from boxframe.operators.joins import add_up, join_lookup
 from boxframe.operators.ranking import with_position
 from boxframe.schemas import CORNERS
+from boxframe.session import spread_by
 from boxframe.sources.box_files import LABEL_LINE, good_lines, lines_of, parse_lines
 
 
@@ -60,16 +61,12 @@ def audit_labels(
     An image is 'image_missing', 'label_missing' or 'empty' in a single row; a line is 'ok' or 'bad_line'.
     """
     readable = catalog.where("width IS NOT NULL").selectExpr("file_path AS picture")
-    files = (
-        images_of(annotations)
-        .join(readable, image_file() == F.col("picture"), "left")
-        .join(label_files.select("file_path", "body"), label_file() == F.col("file_path"), "left")
-        .selectExpr(
-            "image_id",
-            "CASE WHEN picture IS NULL THEN 'image_missing' WHEN body IS NULL THEN 'label_missing'"
-            " WHEN body = '' THEN 'empty' END AS file_fault",
-            "if(picture IS NULL, NULL, body) AS body",
-        )
+    images = images_of(annotations).join(readable, image_file() == F.col("picture"), "left")
+    files = _with_label_file(images, label_files, "left").selectExpr(
+        "image_id",
+        "CASE WHEN picture IS NULL THEN 'image_missing' WHEN body IS NULL THEN 'label_missing'"
+        " WHEN body = '' THEN 'empty' END AS file_fault",
+        "if(picture IS NULL, NULL, body) AS body",
     )
     lines = decode_classes(parse_lines(files, LABEL_LINE, keep_empty_files=True), class_names)
     decoded = {"category": F.col("category"), **CenterBox.of().as_drawn(frame).whole_pixels()._asdict()}
@@ -94,8 +91,7 @@ def find_stale_labels(
     expected = labelled_boxes(annotations).join(class_names, "category")
     expected = expected.selectExpr("image_id", "annotation_id", "category_id AS expected_id", *CORNERS)
     found = (
-        images_of(annotations)
-        .join(label_files.select("file_path", "body"), label_file() == F.col("file_path"))
+        _with_label_file(images_of(annotations), label_files, "inner")
         .select("image_id", "file_path", F.size(lines_of()).alias("n_lines"), good_lines(LABEL_LINE).alias("lines"))
         .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (i, line)")
         .selectExpr("image_id", "file_path AS label_path", "n_lines", "bigint(i + 1) AS position", "line.*")
@@ -120,5 +116,10 @@ def find_stale_labels(
     )
 
 
+def _with_label_file(images: DataFrame, label_files: DataFrame, how: str) -> DataFrame:
+    located = spread_by(images.withColumn("file_path", label_file()), "file_path")
+    return located.join(label_files.select("file_path", "body"), "file_path", how)
+
+
 def _largest_shift(frame: Frame) -> Column:
     return F.greatest(*(F.abs(drawn - stated) for drawn, stated in zip(CenterBox.of().as_drawn(frame), Box.of())))

@@ -3,6 +3,8 @@
 Predictions need `pred_id`, `run_name`, `image_id`, `category`, `pred_conf` and the corners; truth needs
 `annotation_id`, `image_id`, `category` and the corners. The ids may be of any type that sorts, and have to
 be unique only within an image. Runs never compete with each other.
+
+Finding the crowded images takes a scan, so callers that match the same tables twice can pass `crowds`.
 """
 
 from collections.abc import Sequence
@@ -14,34 +16,30 @@ from boxframe.limits import CROWD_ROWS
 from boxframe.operators.crowd_matching import match_by_proposals
 from boxframe.operators.overlap import OTHER_CORNERS, Crowds, as_others, join_by_picture, join_on_grid
 from boxframe.operators.ranking import top_rows_per_group
-from boxframe.schemas import CORNERS, require_columns
+from boxframe.schemas import CORNERS, PREDICTION_KEY, TRUTH_KEY, require_columns
 
 DEFAULT_IOU = 0.5
 
 _ALWAYS_KEPT = ("pred_id", "run_name", "image_id", "category", "pred_conf")
 PREDICTION_COLUMNS = (*_ALWAYS_KEPT, *CORNERS)
 TRUTH_COLUMNS = ("annotation_id", "image_id", "category", *CORNERS)
-PREDICTION_KEY = ("run_name", "image_id", "pred_id")
 
-# `entries` holds the candidate pairs of one image, run and class, strongest prediction first and its best
+# `entries` lists the candidate pairs of one image, run and class: strongest prediction first, and its best
 # box first. Accepting each pair whose prediction and box are both still free is the greedy matching.
 _ACCEPTED_PAIRS = """
-    transform(thresholds, threshold -> aggregate(
-        filter(entries, entry -> entry.iou >= threshold),
-        slice(entries, 1, 0),
+    aggregate(
+        entries,
+        struct(slice(entries, 1, 0).pred_id AS predictions, slice(entries, 1, 0).annotation_id AS boxes),
         (won, entry) -> if(
-            try_element_at(won, -1).pred_id = entry.pred_id
-                OR array_contains(won.annotation_id, entry.annotation_id),
-            won,
-            array_append(won, entry))))
-"""
-_PICKS_PER_PREDICTION = """
-    inline(transform(
-        filter(entries, (entry, i) -> i = 0 OR entries[i - 1].pred_id != entry.pred_id),
-        entry -> named_struct(
-            'prediction', entry,
-            'picks', transform(accepted, won -> get(won, int(array_position(won.pred_id, entry.pred_id)) - 1)))))
+            entry.iou >= {threshold}D
+                AND NOT try_element_at(won.predictions, -1) <=> entry.pred_id
+                AND NOT array_contains(won.boxes, entry.annotation_id),
+            struct(
+                array_append(won.predictions, entry.pred_id) AS predictions,
+                array_append(won.boxes, entry.annotation_id) AS boxes),
+            won))
 """
+_BOX_OF_PREDICTION = "get({won}.boxes, int(array_position({won}.predictions, entry.pred_id)) - 1)"
 
 
 def match_in_input_order(
@@ -55,28 +53,28 @@ def match_in_input_order(
 
     Each prediction picks the box of its class that it overlaps most, taken or not (ties: lowest id), and
     the lowest `pred_id` among those that pick a box wins it. There is no second choice, so no pick depends
-    on another and two aggregations do the work of a loop.
+    on another and nothing has to be done in sequence.
     """
     on = ["image_id", "category"]
     predictions, truth, crowds = _prepare(predictions, truth, [iou_threshold], on, keep, (), crowds)
-    identity = [*_ALWAYS_KEPT, *keep]
-    best_box = F.expr("min_by(annotation_id, struct(-iou, annotation_id)) AS annotation_id")
-    rivals = [*on, "run_name", "annotation_id"]
+    own_columns, rivals = [*_ALWAYS_KEPT, *keep], [*on, "run_name", "annotation_id"]
+
+    def picks(pairs: DataFrame) -> DataFrame:
+        return top_rows_per_group(pairs, 1, [*on, "run_name", "pred_id"], [F.desc("iou"), "annotation_id"])
 
     def ordinary(few: DataFrame, boxes: DataFrame) -> DataFrame:
-        picks = join_by_picture(few, boxes, on, iou_threshold, "left").groupBy(*identity).agg(best_box)
         is_first = F.row_number().over(Window.partitionBy(*rivals).orderBy("pred_id")) == 1
-        return picks.withColumn("annotation_id", F.when(is_first, F.col("annotation_id")))
+        won = F.when(is_first, F.col("annotation_id")).alias("annotation_id")
+        return picks(join_by_picture(few, boxes, on, iou_threshold, "left")).select(*own_columns, won)
 
     def crowded(many: DataFrame, boxes: DataFrame) -> DataFrame:
         first_copies = boxes.groupBy(*on, *OTHER_CORNERS).agg(F.min("annotation_id").alias("annotation_id"))
-        pairs = join_on_grid(many, first_copies, on, iou_threshold)
-        picks = pairs.groupBy(*on, "run_name", "pred_id").agg(best_box)
-        winners = picks.groupBy(*rivals).agg(F.min("pred_id").alias("pred_id"))
-        return many.select(*identity).join(winners.drop("category"), list(PREDICTION_KEY), "left")
+        claims = picks(join_on_grid(many, first_copies, on, iou_threshold))
+        winners = claims.groupBy(*TRUTH_KEY).agg(F.min("pred_id").alias("pred_id"))
+        return many.select(*own_columns).join(winners, PREDICTION_KEY, "left")
 
     matched = crowds.route(predictions, truth, ordinary, crowded)
-    return matched.selectExpr(*identity, "annotation_id IS NOT NULL AS tp", "annotation_id")
+    return matched.selectExpr(*own_columns, "annotation_id IS NOT NULL AS tp", "annotation_id")
 
 
 def match_by_confidence(
@@ -93,19 +91,22 @@ def match_by_confidence(
     By falling confidence, then `pred_id`, each prediction takes the free box that it overlaps most (ties:
     lowest id). `keep` and `keep_truth` name further columns of the prediction and of the box to return.
     """
-    picked = _pick_boxes(predictions, truth, [iou_threshold], by_class, keep, keep_truth, crowds)
-    taken = [f"picks[0].{name} AS {name}" for name in ("annotation_id", "iou", *keep_truth)]
-    return picked.selectExpr("* EXCEPT (picks)", "picks[0] IS NOT NULL AS tp", *taken)
+    pairs = _take_turns(predictions, truth, [iou_threshold], by_class, keep, keep_truth, crowds)
+    outcomes = pairs.where("held_0 = annotation_id OR (held_0 IS NULL AND is_first)")
+    of_box = [f"nvl2(held_0, {name}, NULL) AS {name}" for name in ("annotation_id", "iou", *keep_truth)]
+    return outcomes.selectExpr(*_ALWAYS_KEPT, *keep, "held_0 IS NOT NULL AS tp", *of_box)
 
 
-def match_at_thresholds(predictions: DataFrame, truth: DataFrame, iou_thresholds: Sequence[float]) -> DataFrame:
-    """`match_by_confidence` at several thresholds from one join; the array `hits` has a flag for each."""
-    picked = _pick_boxes(predictions, truth, iou_thresholds, True, (), (), None)
-    flags = ", ".join(f"picks[{n}] IS NOT NULL" for n in range(len(iou_thresholds)))
-    return picked.selectExpr("* EXCEPT (picks)", f"array({flags}) AS hits")
+def match_at_thresholds(
+    predictions: DataFrame, truth: DataFrame, iou_thresholds: Sequence[float], crowds: Crowds | None = None
+) -> DataFrame:
+    """`match_by_confidence` at several thresholds from one join, with the flags `tp_0`, `tp_1` and so on."""
+    pairs = _take_turns(predictions, truth, iou_thresholds, True, (), (), crowds)
+    flags = [f"held_{n} IS NOT NULL AS tp_{n}" for n in range(len(iou_thresholds))]
+    return pairs.where("is_first").selectExpr(*_ALWAYS_KEPT, *flags)
 
 
-def _pick_boxes(
+def _take_turns(
     predictions: DataFrame,
     truth: DataFrame,
     thresholds: Sequence[float],
@@ -114,42 +115,44 @@ def _pick_boxes(
     keep_truth: Sequence[str],
     crowds: Crowds | None,
 ) -> DataFrame:
-    """Each prediction with `picks`, which holds per threshold the box it took, or null."""
+    """Candidate pairs, at least one row per prediction, with the box `held_<n>` that it took at each threshold.
+
+    Exactly one row of each prediction has `is_first`.
+    """
     on = ["image_id", "category"] if by_class else ["image_id"]
     predictions, truth, crowds = _prepare(predictions, truth, thresholds, on, keep, keep_truth, crowds)
-    contest = [*on, "run_name"]
-    own_columns = [name for name in (*_ALWAYS_KEPT, *keep) if name not in contest]
-    box_columns = ["annotation_id", "iou", *keep_truth]
-
-    def in_one_task(pairs: DataFrame) -> DataFrame:
-        order = ["-pred_conf AS weakness", "pred_id", "-iou AS misfit"]
-        entry = ", ".join(dict.fromkeys([*order, *box_columns, *own_columns]))
-        box = ", ".join(f"'{name}', pick.{name}" for name in box_columns)
-        return (
-            pairs.groupBy(*contest)
-            .agg(F.expr(f"sort_array(collect_list(struct({entry}))) AS entries"))
-            .withColumn("thresholds", F.lit([float(threshold) for threshold in thresholds]))
-            .selectExpr("*", f"{_ACCEPTED_PAIRS} AS accepted")
-            .selectExpr(*contest, _PICKS_PER_PREDICTION)
-            .selectExpr(
-                *contest,
-                *(f"prediction.{name}" for name in own_columns),
-                f"transform(picks, pick -> if(pick IS NULL, NULL, named_struct({box}))) AS picks",
-            )
-        )
+    own_columns, box_columns = [*_ALWAYS_KEPT, *keep], ["annotation_id", "iou", *keep_truth]
 
     def ordinary(few: DataFrame, boxes: DataFrame) -> DataFrame:
-        return in_one_task(join_by_picture(few, boxes, on, min(thresholds), "left"))
+        pairs = join_by_picture(few, boxes, on, min(thresholds), "left")
+        return _fold(pairs.select(*own_columns, *box_columns), [*on, "run_name"], thresholds)
 
     def crowded(many: DataFrame, boxes: DataFrame) -> DataFrame:
         if _has_a_small_side(many, crowds):
-            picked = in_one_task(_decisive_pairs(join_on_grid(many, boxes, on, min(thresholds)), crowds))
+            pairs = join_on_grid(many, boxes, on, min(thresholds)).select(*_ALWAYS_KEPT, *box_columns)
+            settled = _fold(_decisive_pairs(pairs, thresholds, crowds), [*on, "run_name"], thresholds)
         else:
-            picked = match_by_proposals(many, boxes, on, thresholds, box_columns)
-        picks = picked.select(*PREDICTION_KEY, "picks")
-        return many.select(*contest, *own_columns).join(picks, list(PREDICTION_KEY), "left")
+            settled = match_by_proposals(many, boxes, on, thresholds).withColumn("is_first", F.lit(True))
+        settled = settled.drop("category", "pred_conf")
+        return many.select(*own_columns).join(settled, PREDICTION_KEY, "left").fillna(True, "is_first")
+
+    return crowds.route(predictions, truth, ordinary, crowded)
+
 
-    return crowds.route(predictions, truth, ordinary, crowded).select(*_ALWAYS_KEPT, *keep, "picks")
+def _fold(pairs: DataFrame, contest: Sequence[str], thresholds: Sequence[float]) -> DataFrame:
+    """Walk through the pairs of each contest in one task. Their number must be bounded."""
+    order = ["-pred_conf AS weakness", "pred_id", "-iou AS misfit", "annotation_id"]
+    carried = [name for name in pairs.columns if name not in contest]
+    accepted = [f"{_ACCEPTED_PAIRS.format(threshold=float(t))} AS won_{n}" for n, t in enumerate(thresholds)]
+    held = [f"{_BOX_OF_PREDICTION.format(won=f'won_{n}')} AS held_{n}" for n in range(len(thresholds))]
+    is_first = "NOT get(entries, i - 1).pred_id <=> entry.pred_id AS is_first"
+    return (
+        pairs.groupBy(*contest)
+        .agg(F.expr(f"sort_array(collect_list(struct({', '.join(dict.fromkeys(order + carried))}))) entries"))
+        .selectExpr("*", *accepted)
+        .selectExpr("*", "posexplode(entries) AS (i, entry)")
+        .selectExpr(*contest, *(f"entry.{name}" for name in carried), *held, is_first)
+    )
 
 
 def _has_a_small_side(predictions: DataFrame, crowds: Crowds) -> bool:
@@ -160,18 +163,19 @@ def _has_a_small_side(predictions: DataFrame, crowds: Crowds) -> bool:
     return predictions.groupBy("image_id", "run_name").count().where(f"count > {limit}").isEmpty()
 
 
-def _decisive_pairs(pairs: DataFrame, crowds: Crowds) -> DataFrame:
+def _decisive_pairs(pairs: DataFrame, thresholds: Sequence[float], crowds: Crowds) -> DataFrame:
     """Of images with a small side, just the pairs that can be accepted. The matching stays the same.
 
     If the small side has n rows, a run has n matches at most. So a prediction that finds a free box finds it
-    among its n best, and a box that is taken goes to one of the n strongest predictions that overlap it.
+    among its n best, and a box that is taken goes to one of the n strongest predictions that reach the
+    threshold with it.
     """
-    n = CROWD_ROWS.of(pairs)
-    pairs = top_rows_per_group(pairs, n, PREDICTION_KEY, [F.desc("iou"), "annotation_id"])
-    if crowds.most_boxes > n:
-        box_key = ["run_name", "image_id", "annotation_id"]
-        pairs = top_rows_per_group(pairs, n, box_key, [F.desc("pred_conf"), "pred_id"])
-    return pairs
+    limit = CROWD_ROWS.of(pairs)
+    pairs = top_rows_per_group(pairs, limit, PREDICTION_KEY, [F.desc("iou"), "annotation_id"])
+    if crowds.most_boxes > limit:
+        graded = pairs.withColumn("grade", F.expr(" + ".join(f"int(iou >= {float(t)}D)" for t in thresholds)))
+        pairs = top_rows_per_group(graded, limit, [*TRUTH_KEY, "grade"], [F.desc("pred_conf"), "pred_id"])
+    return pairs.drop("position", "grade")
 
 
 def _prepare(

@@ -19,7 +19,7 @@ from boxframe.functions.geometry import Box, iou, may_intersect
 from boxframe.limits import CROWD_ROWS
 from boxframe.operators.joins import join_lookup, union_all
 from boxframe.schemas import CORNERS
-from boxframe.session import list_if_few, materialize, shuffle_partitions
+from boxframe.session import list_if_few, materialize, spread_by
 
 OTHER_CORNERS = ("other_x1", "other_y1", "other_x2", "other_y2")
 
@@ -103,7 +103,7 @@ def join_by_picture(
 
     The result is partitioned by `on`, so grouping it by these columns and further ones takes no shuffle.
     """
-    return _join(boxes.repartition(shuffle_partitions(boxes.sparkSession), *on), others, on, min_iou, how)
+    return _join(spread_by(boxes, *on), others, on, min_iou, how)
 
 
 def _join(boxes: DataFrame, others: DataFrame, on: Sequence[str], min_iou: float, how: str) -> DataFrame:

@@ -19,7 +19,8 @@ def describe_exactly(
     `percentile` holds all of a group's values in one task. Here a first pass counts the values in each slice
     of the sort order, and only the slices that contain a wanted position are shuffled and sorted.
     """
-    values = df.select(*group_by, F.col(column).cast("double").alias("value")).dropna()
+    values = df.select(*group_by, F.col(column).cast("double").alias("value"))
+    values = values.where(" AND ".join(f"{name} IS NOT NULL" for name in values.columns))
     sliced, _ = cut_into_slices(values, [*group_by, "value"])
     slice_key, summary = [*group_by, SLICE], ["n", "mean", "min", "max"]
     positions = {name: f"({float(q)}D * (n - 1))" for name, q in quantiles.items()}

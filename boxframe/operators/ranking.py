@@ -38,16 +38,17 @@ def cut_into_slices(df: DataFrame, order_by: Sequence[str]) -> tuple[DataFrame,
         return df.withColumn(SLICE, F.lit(0)), 1
 
     n_slices, n_samples = 1 << depth, _SAMPLES_PER_SLICE << depth
-    keyed = df.withColumns({"sort_key": F.struct(*order_by), SLICE: F.lit(0)})
+    key_type = df.select(*order_by).schema.toNullable()
+    keyed = df.withColumns({"sort_key": F.struct(*order_by).cast(key_type), SLICE: F.lit(0)})
     sample = keyed.select("sort_key").sample(min(n_samples / n_rows, 1.0), seed=0)
     keys = [key for (key,) in sample.sort("sort_key").limit(2 * n_samples).select(F.to_json("sort_key")).collect()]
-    cuts_type = ArrayType(keyed.schema["sort_key"].dataType)
 
-    # A binary search in generated code: each step halves every slice found so far at its middle key.
+    # A binary search in generated code: each step halves every slice found so far at its middle key. The
+    # result must not be nullable, or an inferred null check would inline all steps into one huge expression.
     for level in range(depth):
         middles = [keys[len(keys) * (2 * n + 1) >> (level + 1)] for n in range(1 << level)]
-        middle = F.get(F.from_json(F.lit(f"[{','.join(middles)}]"), cuts_type), SLICE)
-        keyed = keyed.withColumn(SLICE, F.col(SLICE) * 2 + (F.col("sort_key") >= middle).cast("int"))
+        middle = F.get(F.from_json(F.lit(f"[{','.join(middles)}]"), ArrayType(key_type)), SLICE)
+        keyed = keyed.withColumn(SLICE, F.col(SLICE) * 2 + F.when(F.col("sort_key") >= middle, 1).otherwise(0))
     return keyed.drop("sort_key"), n_slices
 
 

@@ -9,6 +9,10 @@ CORNERS = ("bbox_x1", "bbox_y1", "bbox_x2", "bbox_y2")
 CONDITIONS = ("weather", "timeofday", "scene")
 OBJECT_ATTRIBUTES = ("traffic_light_color", "occluded", "truncated")
 
+# What identifies a prediction, and a truth box as one run sees it.
+PREDICTION_KEY = ["run_name", "image_id", "pred_id"]
+TRUTH_KEY = ["run_name", "image_id", "annotation_id"]
+
 # The name of a class id that the class list lacks.
 UNKNOWN_CLASS = "Unknown"
 

@@ -40,6 +40,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_by(df: DataFrame, *columns: str) -> DataFrame:
+    """Partition by the columns, without letting Spark merge partitions that are few bytes but much work."""
+    return df.repartition(shuffle_partitions(df.sparkSession), *columns)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 

@@ -19,12 +19,16 @@ _PLACEHOLDER = re.compile(r"\$\{(\w+):([^}]*)\}")
 
 @dataclass(frozen=True)
 class DatasetSettings:
-    """A label location is a JSON file, a folder of them, or a `.parquet` file table with a `split` column."""
+    """A label location is a JSON file, a folder of them, or a `.parquet` file table with a `split` column.
+
+    The image folders are relative to `root`. A dataset whose pictures are packed in a table has no root.
+    """
 
     train_label: str
     val_label: str
     train_images: str
     val_images: str
+    root: str | None = None
     frame: Frame = DEFAULT_FRAME
 
     def __post_init__(self) -> None:
@@ -32,16 +36,20 @@ class DatasetSettings:
         if missing:
             raise ValueError(f"Missing required settings: {', '.join(missing)}")
 
+    @property
+    def image_folders(self) -> dict[str, str]:
+        return {"train": self.train_images, "val": self.val_images}
+
     @classmethod
     def from_mapping(cls, entries: Mapping[str, object]) -> DatasetSettings:
-        """Read the required locations, and optionally `img_width` and `img_height`, filling in placeholders."""
+        """Read the required locations, and `root`, `img_width` and `img_height` if given."""
         filled = {
             key: _PLACEHOLDER.sub(lambda found: os.environ.get(*found.groups()), str(value))
             for key, value in entries.items()
             if value is not None
         }
         frame = Frame(*(int(filled.get(f"img_{side}", size)) for side, size in DEFAULT_FRAME._asdict().items()))
-        return cls(*(filled.get(name, "") for name in REQUIRED), frame)
+        return cls(*(filled.get(name, "") for name in REQUIRED), filled.get("root"), frame)
 
     @classmethod
     def from_file(cls, path: str) -> DatasetSettings:

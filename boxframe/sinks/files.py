@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from boxframe.limits import EXTENT_BYTES
 from boxframe.operators.rowwise import map_rows
-from boxframe.session import materialize, shuffle_partitions
+from boxframe.session import materialize, spread_by
+from boxframe.sources.box_files import LineFormat, parse_lines
 from boxframe.sources.folders import read_extents
 from boxframe.storage import Folder, qualify
 
@@ -43,8 +44,7 @@ def write_pieces(pieces: DataFrame, root: str, order_by: Sequence[str]) -> DataF
 
     Returns the *extents* of the files for `read_back`: runs of whole lines, with the number of the first.
     """
-    spark = pieces.sparkSession
-    address, extent_bytes = qualify(spark, root), EXTENT_BYTES.of(pieces)
+    address, extent_bytes = qualify(pieces.sparkSession, root), EXTENT_BYTES.of(pieces)
 
     def write(rows: Iterator[tuple]) -> Iterator[tuple]:
         folder = Folder(address)
@@ -59,7 +59,7 @@ def write_pieces(pieces: DataFrame, root: str, order_by: Sequence[str]) -> DataF
                     end, n_lines = end + len(text), n_lines + text.count(b"\n")
             yield path, start, end - start, first_line
 
-    ordered = pieces.repartition(shuffle_partitions(spark), "file_path").sortWithinPartitions("file_path", *order_by)
+    ordered = spread_by(pieces, "file_path").sortWithinPartitions("file_path", *order_by)
     encoded = ordered.selectExpr("file_path", "binary(text) AS text", "binary(separator) AS separator")
     return materialize(map_rows(encoded, write, "file_path STRING, offset BIGINT, n_bytes BIGINT, first_line BIGINT"))
 
@@ -69,6 +69,14 @@ def read_back(extents: DataFrame, root: str) -> DataFrame:
     return read_extents(extents, root).selectExpr("file_path", "first_line", "string(content) AS body")
 
 
+def read_written_lines(extents: DataFrame, root: str, line_format: LineFormat) -> DataFrame:
+    """Parse box files that were just written. Reading a line that doesn't parse raises an error."""
+    lines = parse_lines(read_back(extents, root), line_format)
+    complaint = F.expr("raise_error(concat('The file ', file_path, ' reads back with the bad line: ', line))")
+    line_no = F.when(F.col("reason").isNull(), F.expr("int(first_line + line_no)")).otherwise(complaint)
+    return lines.select("file_path", line_no.alias("line_no"), "category_id", *line_format.numbers)
+
+
 def _with_separators(pieces: Iterator[tuple]) -> Iterator[bytes]:
     _, text, separator = next(pieces)
     for _, next_text, next_separator in pieces:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boxframe.operators.joins import union_all
 from boxframe.operators.rowwise import map_rows
-from boxframe.session import materialize, shuffle_partitions, small_table
+from boxframe.session import materialize, small_table, spread_by
 from boxframe.sources.tables import read_parquet, spread_over_cores
 from boxframe.storage import PARTIAL_SUFFIX, Folder, qualify
 
@@ -35,7 +35,7 @@ def list_files(spark: SparkSession, root: str, subfolder: str = "") -> DataFrame
     folders = small_table(spark, [(subfolder,)], "file_path STRING")
     while not folders.isEmpty():
         levels.append(materialize(map_rows(folders, list_folders, "file_path STRING, n_bytes BIGINT, is_folder BOOLEAN")))
-        folders = levels[-1].where("is_folder").select("file_path").repartition(shuffle_partitions(spark), "file_path")
+        folders = spread_by(levels[-1].where("is_folder").select("file_path"), "file_path")
     return union_all(*levels).where("NOT is_folder").drop("is_folder")
 
 
@@ -48,7 +48,7 @@ def read_extents(extents: DataFrame, root: str) -> DataFrame:
         folder = Folder(address)
         return ((*row, folder.read(row[path], row[offset], row[n_bytes])) for row in rows)
 
-    dealt = extents.repartition(shuffle_partitions(extents.sparkSession), "file_path", "offset")
+    dealt = spread_by(extents, "file_path", "offset")
     return map_rows(dealt, read, ", ".join(f"{name} {kind}" for name, kind in [*extents.dtypes, ("content", "binary")]))
 
 

@@ -58,7 +58,7 @@ class Folder:
     def open(self, path: str = "") -> pa.NativeFile:
         return self._fs.open_input_file(self._locate(path))
 
-    def read(self, path: str, offset: int = 0, n_bytes: int | None = None) -> bytes:
+    def read(self, path: str = "", offset: int = 0, n_bytes: int | None = None) -> bytes:
         with self.open(path) as file:
             file.seek(offset)
             return file.read(n_bytes)

@@ -6,6 +6,7 @@ import pytest
 from boxframe import limits
 from boxframe.session import build_session
 from tests.support import settings
+from tests.tiny_dataset import odd_tables, write_tables
 
 # Limits so low that a few dozen rows take the plans meant for billions.
 LOW_LIMITS = {
@@ -33,6 +34,12 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_rows(spark, tmp_path_factory) -> Path:
+    """A data folder with the made-up tables of `tiny_dataset`."""
+    return write_tables(spark, tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
+
+
 @pytest.fixture
 def low_limits(spark):
     with settings(spark, LOW_LIMITS):

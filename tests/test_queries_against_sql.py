@@ -6,7 +6,6 @@ import pytest
 
 from boxframe.plans.catalog import all_queries
 from tests.support import assert_same_rows, run_sql
-from tests.tiny_dataset import odd_tables, write_tables
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -24,16 +23,28 @@ def check(spark, name, data_dir) -> int:
     return len(expected)
 
 
-@pytest.fixture(scope="module")
-def odd_rows(spark, tmp_path_factory):
-    return write_tables(spark, tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
-
-
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_the_road_dataset(spark, data_root, name):
     assert check(spark, name, data_root / "sf0.01") > 0
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows_with_the_plans_for_large_data(spark, odd_rows, low_limits, name):
+def test_on_odd_rows(spark, odd_rows, name):
+    assert check(spark, name, odd_rows) > 0
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "category_summary",
+        "collate_batches",
+        "export_coco_annotations",
+        "export_prediction_files",
+        "merge_label_deliveries",
+        "profile_box_overlap",
+        "stale_label_files",
+        "validate_runs",
+    ],
+)
+def test_with_the_plans_for_large_data(spark, odd_rows, low_limits, name):
     assert check(spark, name, odd_rows) > 0

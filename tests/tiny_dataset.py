@@ -86,6 +86,19 @@ def grey_jpeg(width: int, height: int, preview: bytes = b"") -> bytes:
     return b"\xff\xd8" + b"".join(header) + bytes(-(-n_blocks // 4)) + b"\xff\xd9"
 
 
+def scene(seed: int) -> tuple[np.ndarray, list[tuple]]:
+    """A 96 by 54 picture of three rectangles whose tone gives away their class, and their classes and corners."""
+    rng = random.Random(seed)
+    ground = rng.randrange(60, 120)
+    pixels, objects = np.full((54, 96, 1), ground, np.uint8), []
+    for left in (2, 34, 66):
+        class_id, x, y = rng.randrange(len(CLASSES)), left + rng.randrange(6), rng.randrange(2, 20)
+        x2, y2 = x + rng.randrange(6, 22), y + rng.randrange(6, 22)
+        pixels[y:y2, x:x2] = ground + (-40, 32, 80)[class_id]
+        objects.append((class_id, x, y, x2, y2))
+    return pixels, objects
+
+
 def random_box(rng: random.Random) -> tuple:
     """Corners on a coarse lattice, which makes copies, ties and overlaps of exactly one half common."""
     x, y = rng.choice([-20, 0, 0, 20, 40]), rng.choice([0, 0, 20])
