@@ -41,7 +41,8 @@ def detect_objects(
             yield file["file_path"], None, None, None
             return
         candidates = np.reshape(detector(pixels), (-1, 6))
-        yield file["file_path"], pixels.shape[1], pixels.shape[0], candidates[candidates[:, 5] >= min_confidence].tolist()
+        height, width, _ = pixels.shape
+        yield file["file_path"], width, height, candidates[candidates[:, 5] >= min_confidence].tolist()
 
     schema = "file_path STRING, img_width INT, img_height INT, candidates ARRAY<ARRAY<DOUBLE>>"
     visited = map_pictures(pictures.select("file_path", "content"), detect, schema, decoder)

@@ -65,7 +65,8 @@ def region_features(regions: np.ndarray) -> np.ndarray:
     """The model's inputs: size, height in the picture and fill, and the contrast spread over soft bins."""
     x1, y1, x2, y2, contrast, fill = regions.T
     log_width, log_height = np.log(x2 - x1) + 3, np.log(y2 - y1) + 3
-    shape = [np.ones_like(fill), log_width, log_height, log_width**2 / 2, log_height**2 / 2, y1 + y2 - 1, 4 * (1 - fill)]
+    size = [log_width, log_height, log_width**2 / 2, log_height**2 / 2]
+    shape = [np.ones_like(fill), *size, y1 + y2 - 1, 4 * (1 - fill)]
     bins = np.maximum(1 - np.abs(contrast.clip(-128, 128)[:, None] - _CONTRAST_KNOTS) / _CONTRAST_STEP, 0)
     return np.column_stack([*shape, 4 * bins]).astype(np.float32)
 
@@ -99,7 +100,7 @@ class RegionDetector:
         return cls.from_json(resources.files("boxframe.detector").joinpath("road_scenes.json").read_bytes())
 
     def to_json(self) -> str:
-        return json.dumps({"class_ids": self.class_ids, "image_size": self.image_size, "weights": self.weights.tolist()})
+        return json.dumps({**vars(self), "weights": self.weights.tolist()})
 
     def __call__(self, pixels: np.ndarray) -> np.ndarray:
         """One row per region: its likeliest class, its corners in pixels and the probability of that class."""

@@ -1,4 +1,4 @@
-"""What every measure starts from: predictions, the val rows they are judged by, and an overlap threshold."""
+"""What every measure starts from: predictions, the val rows they are measured against, and an overlap threshold."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ class Evaluation:
 
     predictions: DataFrame
     rows: DataFrame
-    """The annotation rows to judge by, unlabelled images included."""
+    """The annotation rows to measure against, unlabelled images included."""
     iou_threshold: float = DEFAULT_IOU
     only_run: str | None = None
     """The run's name if there is just one, so that it is reported even when it predicted nothing."""

@@ -41,8 +41,8 @@ def input_order_scores(
         per_image.join(visited, "image_id").selectExpr(*group, "count AS n_visited"),
         evaluation.per_run(evaluation.rows.groupBy("category").agg(F.count("*").alias("n_rows"))),
     )
-    judged = "n_rows" if count_skipped_images else "n_visited"
-    counts = counts.selectExpr(*group, "tp", "fp", f"{judged} - tp AS fn", f"n_rows - {judged} AS n_skipped")
+    in_scope = "n_rows" if count_skipped_images else "n_visited"
+    counts = counts.selectExpr(*group, "tp", "fp", f"{in_scope} - tp AS fn", f"n_rows - {in_scope} AS n_skipped")
     return counts.select("*", *precision_recall_f1())
 
 

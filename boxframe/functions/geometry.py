@@ -1,4 +1,4 @@
-"""Box arithmetic as column expressions. Nothing here clips, rounds or reorders corners."""
+"""Box arithmetic as column expressions. Corners are never clipped, rounded or reordered."""
 
 from __future__ import annotations
 

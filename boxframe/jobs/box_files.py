@@ -63,7 +63,8 @@ def export_prediction_text(
     """Write the confident predictions to `<root>/<run>/labels/<picture name without extension>.txt`."""
     require_columns(predictions, _EXPORTED_COLUMNS, "predictions")
     file_path = F.concat("run_name", F.lit("/labels/"), stem("image_id"), F.lit(".txt"))
-    return write_prediction_files(confident(predictions, min_confidence).withColumn("file_path", file_path), root, frame)
+    kept = confident(predictions, min_confidence)
+    return write_prediction_files(kept.withColumn("file_path", file_path), root, frame)
 
 
 def export_prediction_records(predictions: DataFrame, output: str) -> DataFrame:

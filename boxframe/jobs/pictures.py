@@ -34,7 +34,7 @@ def audit_training_folder(
     output: str,
     frame: Frame = DEFAULT_FRAME,
 ) -> DataFrame:
-    """Decode every image's label file, and list missing pictures, missing files and bad lines in `<output>/problems`."""
+    """Decode every image's label file, and list what is missing or bad in `<output>/problems`."""
     audit = materialize(audit_labels(annotations, catalog_pictures(pictures), label_files, class_names, frame))
     problems = audit.where("status IN ('image_missing', 'label_missing', 'bad_line')")
     store(problems.select("image_id", "line_no", "status"), f"{output}/problems")
@@ -120,7 +120,8 @@ def draw_rectangles(
         yield file["image_id"], "drawn", saved_as, pixels.shape[1], pixels.shape[0]
 
     to_draw = spread_by(files, "image_id").join(stencils, "image_id", "left")
-    drawn = map_pictures(to_draw, draw, "image_id STRING, status STRING, saved_as STRING, width INT, height INT", decoder)
+    schema = "image_id STRING, status STRING, saved_as STRING, width INT, height INT"
+    drawn = map_pictures(to_draw, draw, schema, decoder)
     counts = rectangles.groupBy("image_id").agg(
         F.expr("count_if(color = 'green') AS n_green"), F.expr("count_if(color = 'red') AS n_red")
     )

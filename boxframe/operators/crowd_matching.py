@@ -6,6 +6,7 @@ predictions alike, the end state is exactly the greedy matching. Each pass is an
 as many passes are needed as the longest chain of predictions that displace one another.
 """
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,12 +14,16 @@ from pyspark.sql import functions as F
 
 from boxframe.operators.joins import join_lookup
 from boxframe.operators.overlap import OTHER_CORNERS, join_on_grid
-from boxframe.operators.ranking import with_position
+from boxframe.operators.ranking import top_rows_per_group, with_position
 from boxframe.schemas import PREDICTION_KEY
 from boxframe.session import materialize
 
+_SUITOR = ["run_name", "image_id", "threshold_no", "turn"]
 _QUEUE = ["run_name", "image_id", "threshold_no", "stack"]
 
+_FEW_COPIES = 3
+_PASSES_PER_CHECKPOINT = 4
+
 
 def match_by_proposals(
     predictions: DataFrame, truth: DataFrame, on: Sequence[str], thresholds: Sequence[float]
@@ -27,7 +32,7 @@ def match_by_proposals(
 
     `iou` and the columns of `truth` describe the box of the first threshold.
     """
-    copies = _stack_copies(predictions, truth, on, min(thresholds))
+    copies, has_large_stacks = _stack_copies(predictions, truth, on, min(thresholds))
     stacks = copies.where("copy_no = 1").select(*on, *OTHER_CORNERS, "stack", "n_copies")
     options = (
         join_on_grid(predictions, stacks, on, min(thresholds))
@@ -41,7 +46,7 @@ def match_by_proposals(
 
     box_columns = ["iou", *truth.drop(*on, *OTHER_CORNERS).columns]
     return (
-        _settle(options)
+        _settle(options, has_large_stacks)
         .join(copies, ["image_id", "stack", "copy_no"])
         .groupBy("run_name", "image_id", F.col("turn.pred_id").alias("pred_id"))
         .agg(
@@ -51,38 +56,50 @@ def match_by_proposals(
     )
 
 
-def _stack_copies(predictions: DataFrame, truth: DataFrame, on: Sequence[str], min_iou: float) -> DataFrame:
-    """Gather identical boxes in a `stack` of `n_copies`, so that a prediction pairs with them only once.
+def _stack_copies(
+    predictions: DataFrame, truth: DataFrame, on: Sequence[str], min_iou: float
+) -> tuple[DataFrame, bool]:
+    """Gather many identical boxes in a `stack` of `n_copies`, so that a prediction pairs with them only once.
 
     The copies are handed out in the order of `copy_no`. Where a prediction overlaps two different boxes
-    equally, the ids of the single copies break the tie, so those stay apart.
+    equally, the ids of the single copies break the tie, so those stay apart. Any other box is a stack of one.
+    Also tells whether there may be a larger stack.
     """
     shape = [*on, *OTHER_CORNERS]
-    shapes = materialize(truth.groupBy(*shape).agg(F.min("annotation_id").alias("stack"), F.count("*").alias("n")))
+    shapes = truth.groupBy(*shape).agg(F.min("annotation_id").alias("stack"), F.count("*").alias("n"))
+    is_repeated = F.col("n") > _FEW_COPIES
+    if shapes.where(is_repeated).isEmpty():
+        return truth.selectExpr("*", "annotation_id AS stack", "1 AS n_copies", "1 AS copy_no"), False
+
     tied = (
         join_on_grid(predictions, shapes, on, min_iou)
         .withColumn("n_equal", F.count("*").over(Window.partitionBy(*PREDICTION_KEY, "iou")))
-        .where("n_equal > 1 AND n > 1")
+        .where(is_repeated & (F.col("n_equal") > 1))
         .select("image_id", "stack")
         .distinct()
     )
-    repeated = materialize(shapes.where("n > 1").join(tied, ["image_id", "stack"], "left_anti"))
+    repeated = materialize(shapes.where(is_repeated).join(tied, ["image_id", "stack"], "left_anti"))
     stacked = join_lookup(truth, repeated, shape).selectExpr(
         *truth.columns, "coalesce(stack, annotation_id) AS stack", "coalesce(n, 1) AS n_copies"
     )
-    return materialize(with_position(stacked, ["image_id", "stack"], ["annotation_id"], "copy_no"))
+    return materialize(with_position(stacked, ["image_id", "stack"], ["annotation_id"], "copy_no")), True
 
 
-def _settle(options: DataFrame) -> DataFrame:
+def _settle(options: DataFrame, has_large_stacks: bool) -> DataFrame:
     """The accepted proposals, each with the `copy_no` that it gets from its stack."""
-    while True:
-        options = materialize(options)
-        best = F.expr("min_by(struct(stack, n_copies, iou), struct(-iou, stack)) AS best")
-        proposals = options.groupBy("run_name", "image_id", "threshold_no", "turn").agg(best)
-        proposals = materialize(proposals.selectExpr("* EXCEPT (best)", "best.*"))
-        queued = materialize(with_position(proposals, _QUEUE, ["turn"], "copy_no"))
-        if queued.where("copy_no > n_copies").isEmpty():
-            return queued
-        last_served = queued.where("copy_no = n_copies").selectExpr(*_QUEUE, "turn AS last_turn")
-        options = join_lookup(options, last_served, _QUEUE)
+    for pass_no in itertools.count():
+        if pass_no % _PASSES_PER_CHECKPOINT == 0:
+            options = all_options = materialize(options)
+        proposals = top_rows_per_group(options, 1, _SUITOR, [F.desc("iou"), "stack"], "copy_no")
+        if has_large_stacks:
+            queues = with_position(materialize(proposals), _QUEUE, ["turn"], "copy_no")
+        else:
+            queues = top_rows_per_group(proposals, 2, _QUEUE, ["turn"], "copy_no")
+        queues = materialize(queues)
+        if queues.where("copy_no > n_copies").isEmpty():
+            return queues
+
+        # A stack that is full stays full, and only with stronger predictions, so the latest limits are enough.
+        last_served = queues.where("copy_no = n_copies").selectExpr(*_QUEUE, "turn AS last_turn")
+        options = join_lookup(all_options, last_served, _QUEUE)
         options = options.where("last_turn IS NULL OR turn <= last_turn").drop("last_turn")

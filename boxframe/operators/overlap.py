@@ -75,7 +75,8 @@ class Crowds:
             pictures, n_boxes, n_matches = zip(*listed)
             return cls(key, sorted(set(pictures)), max(n_boxes), max(n_matches))
         crowded = materialize(crowded)
-        return cls(key, materialize(crowded.select(key).distinct()), *crowded.groupBy().max("n_boxes", "n_matches").first())
+        most_boxes, most_matches = crowded.groupBy().max("n_boxes", "n_matches").first()
+        return cls(key, materialize(crowded.select(key).distinct()), most_boxes, most_matches)
 
     def __bool__(self) -> bool:
         return self.pictures != []
@@ -93,6 +94,8 @@ class Crowds:
         if not self:
             return ordinary(boxes, others)
         (few_boxes, many_boxes), (few_others, many_others) = self.split(boxes), self.split(others)
+        if self.most_boxes > CROWD_ROWS.of(boxes):
+            many_boxes = spread_by(many_boxes)
         return ordinary(few_boxes, few_others).unionByName(crowded(many_boxes, many_others))
 
 

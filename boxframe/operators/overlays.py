@@ -37,15 +37,18 @@ def build_stencils(rectangles: DataFrame) -> DataFrame:
     The outlines are rasterised into 64-pixel words that are OR-ed together before and after the shuffle. So
     a stencil is bounded by the size of the picture, however many rectangles there are.
     """
-    words = (
+    layer = F.array_position(F.lit(list(COLORS)), F.col("color")).alias("layer")
+    return (
         rectangles.selectExpr("image_id", "color", "width", "height", _EDGES)
-        .withColumns({"first": F.expr("greatest(first, 0)"), "last": F.expr("least(last, if(upright = 1, height, width) - 1)")})
+        .withColumn("first", F.expr("greatest(first, 0)"))
+        .withColumn("last", F.expr("least(last, if(upright = 1, height, width) - 1)"))
         .where("first <= last AND line >= 0 AND line < if(upright = 1, width, height)")
         .withColumn("word", F.expr("explode(sequence(first div 64, last div 64))"))
-        .groupBy("image_id", F.array_position(F.lit(list(COLORS)), F.col("color")).alias("layer"), "upright", "line", "word")
+        .groupBy("image_id", layer, "upright", "line", "word")
         .agg(F.bit_or(F.expr(_BITS_OF_EDGE)).alias("bits"))
+        .groupBy("image_id")
+        .agg(F.expr("sort_array(collect_list(array(layer, upright, line, word, bits))) AS stencil"))
     )
-    return words.groupBy("image_id").agg(F.expr("sort_array(collect_list(array(layer, upright, line, word, bits))) AS stencil"))
 
 
 def paint(pixels: np.ndarray, stencil: list[list[int]] | None, thickness: int = 2) -> np.ndarray:

@@ -294,7 +294,8 @@ detections AS (
 runs AS (SELECT 'folder' AS run_name),
 tallies AS (
     SELECT 'folder' AS run_name, category, count(*) FILTER (hit) AS tp, count(*) FILTER (NOT hit) AS fp, n - tp AS fn
-    FROM (SELECT category, count(*) AS n FROM truth GROUP BY category, category_id ORDER BY n DESC, category_id LIMIT 10)
+    FROM (
+        SELECT category, count(*) AS n FROM truth GROUP BY category, category_id ORDER BY n DESC, category_id LIMIT 10)
     LEFT JOIN matched USING (category) GROUP BY category, n),
 {_REPORT}
 SELECT * EXCLUDE (run_name) FROM report

@@ -123,7 +123,7 @@ def profile_box_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def box_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nine typical box shapes in train, to judge the picture size that a detector needs."""
+    """Nine typical box shapes in train, to choose the picture size that a detector needs."""
     return cluster_shapes(in_split(_annotations(spark, data_dir), "train"), 9)
 
 

@@ -51,7 +51,8 @@ def render_box_overlays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every val picture saved with its truth and the predictions of the first run by name; a row per image."""
     pictures, annotations, predictions = read_tables(spark, data_dir, "image_files", "annotations", "predictions")
     (run_name,) = predictions.agg(F.min("run_name")).first()
-    report = draw_truth_and_predictions(pictures, annotations, predictions, run_name, new_work_folder(spark, "overlays"))
+    output = new_work_folder(spark, "overlays")
+    report = draw_truth_and_predictions(pictures, annotations, predictions, run_name, output)
     return report.withColumn("run_name", F.lit(run_name).cast("string"))
 
 

@@ -28,7 +28,9 @@ def box_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """A training folder made from the raw label exports; one row per label line as read back."""
     lines = prepare_training_folder(spark, dataset_settings(data_dir), new_work_folder(spark, "training-set"))
-    return lines.selectExpr("file_path AS label_path", "line_no", "int(category_id) AS category_idx", "cx", "cy", "w", "h")
+    return lines.selectExpr(
+        "file_path AS label_path", "line_no", "int(category_id) AS category_idx", "cx", "cy", "w", "h"
+    )
 
 
 def resume_label_export(spark: SparkSession, data_dir: str) -> DataFrame:

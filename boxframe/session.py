@@ -41,7 +41,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def spread_by(df: DataFrame, *columns: str) -> DataFrame:
-    """Partition by the columns, without letting Spark merge partitions that are few bytes but much work."""
+    """Partition by the columns, or evenly, and keep Spark from merging partitions of few bytes but much work."""
     return df.repartition(shuffle_partitions(df.sparkSession), *columns)
 
 

@@ -17,12 +17,14 @@ from boxframe.session import materialize, small_table, spread_by
 from boxframe.sources.tables import read_parquet, spread_over_cores
 from boxframe.storage import PARTIAL_SUFFIX, Folder, qualify
 
+_LISTING = "file_path STRING, n_bytes BIGINT"
+
 
 def list_files(spark: SparkSession, root: str, subfolder: str = "") -> DataFrame:
     """The `file_path`, relative to `root`, and `n_bytes` of every file at any depth of a subfolder."""
     address = qualify(spark, root)
     if not Folder(address).exists(subfolder):
-        return small_table(spark, [], "file_path STRING, n_bytes BIGINT")
+        return small_table(spark, [], _LISTING)
 
     def list_folders(paths: Iterator[tuple]) -> Iterator[tuple]:
         folder = Folder(address)
@@ -34,7 +36,7 @@ def list_files(spark: SparkSession, root: str, subfolder: str = "") -> DataFrame
     levels = []
     folders = small_table(spark, [(subfolder,)], "file_path STRING")
     while not folders.isEmpty():
-        levels.append(materialize(map_rows(folders, list_folders, "file_path STRING, n_bytes BIGINT, is_folder BOOLEAN")))
+        levels.append(materialize(map_rows(folders, list_folders, f"{_LISTING}, is_folder BOOLEAN")))
         folders = spread_by(levels[-1].where("is_folder").select("file_path"), "file_path")
     return union_all(*levels).where("NOT is_folder").drop("is_folder")
 
@@ -62,7 +64,7 @@ def read_binary_files(spark: SparkSession, location: str, subfolder: str = "") -
         return spread_over_cores(read_parquet(spark, location))
     if folder.is_file():
         address, name = posixpath.split(address)
-        files = small_table(spark, [(name, None)], "file_path STRING, n_bytes BIGINT")
+        files = small_table(spark, [(name, None)], _LISTING)
     else:
         files = list_files(spark, address, subfolder)
     return read_extents(files.selectExpr("*", "0L AS offset"), address).select("file_path", "content")

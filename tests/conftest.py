@@ -5,8 +5,9 @@ import pytest
 
 from boxframe import limits
 from boxframe.session import build_session
+from tests.odd_dataset import odd_tables
 from tests.support import settings
-from tests.tiny_dataset import odd_tables, write_tables
+from tests.tiny_dataset import write_tables
 
 # Limits so low that a few dozen rows take the plans meant for billions.
 LOW_LIMITS = {
@@ -36,7 +37,7 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def odd_rows(spark, tmp_path_factory) -> Path:
-    """A data folder with the made-up tables of `tiny_dataset`."""
+    """A data folder with the made-up tables of `odd_dataset`."""
     return write_tables(spark, tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
 
 

@@ -17,7 +17,8 @@ def test_from_raw_labels_to_scores(spark, tmp_path):
         for seed in seeds:
             pixels, objects = scene(seed)
             write_files(tmp_path, {f"images/{split}/_{seed}.jpg": encode_png(pixels)})
-            documents.append(exported_document(f"_{seed}.jpg", [exported_object(CLASSES[c], box) for c, *box in objects]))
+            labels = [exported_object(CLASSES[class_id], box) for class_id, *box in objects]
+            documents.append(exported_document(f"_{seed}.jpg", labels))
         write_files(tmp_path, {f"{split}.json": json.dumps(documents)})
     entries = {
         "root": str(tmp_path),
@@ -38,7 +39,8 @@ def test_from_raw_labels_to_scores(spark, tmp_path):
     main(["predict", *common, "--pictures", f"{tmp_path}/images/val", "--model", f"{output}/training/best.json"])
     main(["evaluate", *common, "--predictions", f"{output}/predictions/labels"])
 
-    assert rows_of(StoredTable(spark, f"{output}/report/category_summary").read(), "category") == [(c,) for c in CLASSES]
+    summary = StoredTable(spark, f"{output}/report/category_summary").read()
+    assert rows_of(summary, "category") == [(c,) for c in CLASSES]
     assert len(list((tmp_path / "labels" / "train").iterdir())) == 30
     metrics = StoredTable(spark, f"{output}/evaluation/metrics").read()
     assert rows_of(metrics.where("f1 > 0.9"), "category") == [(c,) for c in CLASSES]

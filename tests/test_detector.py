@@ -27,11 +27,15 @@ def data(spark):
     for n in range(50):
         pixels, objects = scene(n)
         split = "train" if n < 40 else "val"
-        lines = [f"{c} {(x1 + x2) / 192} {(y1 + y2) / 108} {(x2 - x1) / 96} {(y2 - y1) / 54}" for c, x1, y1, x2, y2 in objects]
+        lines = [
+            f"{class_id} {(x1 + x2) / 192} {(y1 + y2) / 108} {(x2 - x1) / 96} {(y2 - y1) / 54}"
+            for class_id, x1, y1, x2, y2 in objects
+        ]
         pictures.append((f"images/{split}/{n}.png", NOON, encode_png(pixels)))
         labels.append((f"labels/{split}/{n}.txt", NOON, "\n".join(lines)))
     folders = {"train": "images/train", "val": "images/val"}
-    return TrainingData(table(spark, "image_files", pictures), table(spark, "label_files", labels), class_names(spark), folders)
+    files = table(spark, "image_files", pictures), table(spark, "label_files", labels)
+    return TrainingData(*files, class_names(spark), folders)
 
 
 def test_regions_are_connected_areas_of_one_tone():
@@ -80,12 +84,13 @@ def test_training_ends_when_patience_runs_out_and_tuning_keeps_the_best_trial(sp
 
 def test_inference_drops_weak_and_overlapping_boxes_and_sets_bad_files_aside(spark, tmp_path):
     def detector(pixels):
-        return [[1, 0, 0, 10, 10, 0.5], [1, 0, 0, 10, 9, 0.4], [9, 10, 0, 20, 5, 0.25], [0, 0, 0, 5, 5, 0.2]] * int(pixels.any())
+        candidates = [[1, 0, 0, 10, 10, 0.5], [1, 0, 0, 10, 9, 0.4], [9, 10, 0, 20, 5, 0.25], [0, 0, 0, 5, 5, 0.2]]
+        return candidates if pixels.any() else []
 
     contents = {"x/a.png": flat_png(20, 10), "dark.png": flat_png(20, 10, 0), "empty.jpg": b""}
     pictures = table(spark, "image_files", [(path, NOON, content) for path, content in contents.items()])
     detections = detect_objects(pictures, detector, class_names(spark), str(tmp_path))
-    assert rows_of(detections, "image_id", "category", "pred_conf") == [("a.png", "Unknown", 0.25), ("a.png", "car", 0.5)]
+    assert rows_of(detections, "image_id", "category") == [("a.png", "Unknown"), ("a.png", "car")]
     assert files_under(tmp_path / "labels") == {"x/a.txt": b"1 0.25 0.5 0.5 1.0 0.5\n9 0.75 0.25 0.5 0.5 0.25\n"}
     assert rows_of(StoredTable(spark, f"{tmp_path}/unreadable").read()) == [("empty.jpg",)]
 

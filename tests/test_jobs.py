@@ -74,7 +74,7 @@ def test_a_label_export_writes_only_what_is_missing(spark, tmp_path):
     root = str(write_files(tmp_path, before))
 
     def actions(**options):
-        return [row[1:] for row in rows_of(export_labels(annotations, root, **options).report, "image_id", "action", "n_lines")]
+        return [row[2:] for row in rows_of(export_labels(annotations, root, **options).report)]
 
     assert actions() == [("written", 2), ("kept", 0), ("no_lines", 0)] and files_under(tmp_path) == after
     assert actions() == [("kept", 0), ("kept", 0), ("no_lines", 0)] and files_under(tmp_path) == after
@@ -152,4 +152,5 @@ def test_a_folder_evaluation_stores_every_outcome(spark, tmp_path):
         ("truth", 1, "fn", None),
     ]
     assert rows_of(stored["image_counts"]) == [("a", 1, 1, 1), ("bare", 0, 0, 0)]
-    assert rows_of(ScreenedTable(spark, f"{output}/lines").read().quarantined, "line_no", "reason") == [(2, "unknown_class")]
+    quarantined = ScreenedTable(spark, f"{output}/lines").read().quarantined
+    assert rows_of(quarantined, "line_no", "reason") == [(2, "unknown_class")]

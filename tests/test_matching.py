@@ -95,6 +95,14 @@ def test_many_copies_on_both_sides_are_matched_without_pairing_them_all(spark):
     assert rows_of(kept, "pred_id", "n_suppressed") == [(0, 59_999)]
 
 
+def test_copies_of_boxes_that_tie_are_still_taken_in_order_of_their_ids(spark, small_tasks):
+    shapes = [(0, 0, 10, 12), (0, 0, 12, 10), (0, 0, 12, 10), (0, 0, 10, 12), (0, 0, 10, 14)]
+    truth = table(spark, "annotations", [annotation(n, shape) for n, shape in enumerate(shapes * 4)])
+    boxes = [(0, 0, 10, 10)] * 4 + [(0, 0, 10, 15)] * 5
+    predictions = table(spark, "predictions", [prediction(n, box) for n, box in enumerate(boxes)])
+    assert picks(match_by_confidence(predictions, truth)) == brute_force.match(predictions.collect(), truth.collect())
+
+
 @pytest.mark.parametrize("min_iou", [0, 0.1, 0.5, 0.9])
 def test_the_grid_finds_every_overlapping_pair_once(spark, min_iou):
     rng = random.Random(5)
@@ -107,7 +115,8 @@ def test_the_grid_finds_every_overlapping_pair_once(spark, min_iou):
     truth = table(spark, "annotations", [annotation(n, any_box()) for n in range(150)])
     boxes = truth.collect()
     overlaps = {(p.pred_id, t.annotation_id): brute_force.overlap(p, t) for p in predictions.collect() for t in boxes}
-    pairs = join_on_grid(predictions, as_others(truth.select("annotation_id", "image_id", *CORNERS)), ["image_id"], min_iou)
+    others = as_others(truth.select("annotation_id", "image_id", *CORNERS))
+    pairs = join_on_grid(predictions, others, ["image_id"], min_iou)
     expected = sorted(pair for pair, overlap in overlaps.items() if overlap > 0 and overlap >= min_iou)
     assert expected and rows_of(pairs, "pred_id", "annotation_id") == expected
 

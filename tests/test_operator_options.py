@@ -35,7 +35,7 @@ def test_only_train_and_val_are_splits(annotations):
 
 def test_a_distribution_can_keep_nulls(annotations):
     shares = distribution(annotations, ["weather"], keep_nulls=True)
-    assert rows_of(shares, "weather", "display") == [(None, "1 (25.00%)"), ("clear", "2 (50.00%)"), ("rainy", "1 (25.00%)")]
+    assert rows_of(shares, "weather", "n", "percentage") == [(None, 1, 25), ("clear", 2, 50), ("rainy", 1, 25)]
 
 
 def test_the_wide_matrix_divides_by_all_rows_of_a_class(annotations):

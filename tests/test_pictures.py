@@ -66,7 +66,8 @@ def test_overlays_equal_drawing_each_rectangle_in_turn(spark, tmp_path):
     rng = random.Random(2)
     boxes = [tuple(rng.uniform(-30, 180) for _ in range(4)) for _ in range(30)] + [(0, 0, 149, 99), (-1e12, 5, 1e12, 5)]
     truth = [annotation(n, box) for n, box in enumerate(boxes[10:] * 2)]
-    truth += [annotation(100, boxes[0], "lost.jpg"), annotation(101, boxes[0], "cut.jpg"), annotation(102, [None] * 4, "bare.jpg")]
+    truth += [annotation(100, boxes[0], "lost.jpg"), annotation(101, boxes[0], "cut.jpg")]
+    truth += [annotation(102, [None] * 4, "bare.jpg")]
     predicted = [prediction(n, box) for n, box in enumerate(boxes[:10])] + [prediction(99, (1, 1, 9, 9), run="other")]
     contents = {"a.jpg": grey_jpeg(150, 100), "bare.jpg": flat_png(4, 4), "cut.jpg": grey_jpeg(9, 9)[:-2]}
     pictures = picture_files(spark, {f"{IMAGE_FOLDERS['val']}/{name}": content for name, content in contents.items()})

@@ -64,9 +64,13 @@ def test_a_path_cannot_leave_the_output_folder(tmp_path):
 
 
 def test_csv_gives_back_every_character_and_digit(spark, tmp_path):
-    texts = [" a ", "\t", 'say "x", y', '"', '""', "a\nb", "a\r\nb", "\r", "\\", '\\"', "#", "é😀", "null", "na", "\x00", None]
+    texts = [" a ", "\t", 'say "x", y', '"', '""', "a\nb", "a\r\nb", "\r"]
+    texts += ["\\", '\\"', "#", "é😀", "null", "na", "\x00", None]
     corners = (0.1 + 0.2, -1e-300, 1.7976931348623157e308, None)
-    rows = [annotation(n, corners, text or "NA", text, ("train", "val")[n % 2], text, (None, True)) for n, text in enumerate(texts)]
+    rows = [
+        annotation(n, corners, text or "NA", text, ("train", "val")[n % 2], text, (None, True))
+        for n, text in enumerate(texts)
+    ]
     cached = CsvCache(spark, str(tmp_path / "missing" / "parents")).load_or_write(table(spark, "annotations", rows))
     assert rows_of(cached) == rows
     assert {path.parent.name for path in tmp_path.rglob("*.csv")} == {"split=train", "split=val"}

@@ -37,7 +37,8 @@ def run_with_stops(spark, tmp_path):
 def test_each_document_is_flattened_exactly_once(spark, run_with_stops):
     output = run_with_stops("label_docs", [FIRST, SECOND], labels.keep_flat_labels)
     flat = labels.read_flat_labels(spark, output)
-    assert rows_of(flat, "doc_id", "object_no", "category") == [(1, 0, "car"), (1, 1, "car"), (2, None, None), (3, 0, "bus")]
+    expected = [(1, 0, "car"), (1, 1, "car"), (2, None, None), (3, 0, "bus")]
+    assert rows_of(flat, "doc_id", "object_no", "category") == expected
 
 
 def test_an_older_version_never_replaces_a_newer_one(spark, run_with_stops):
@@ -67,7 +68,8 @@ def test_no_prediction_file_is_scored_twice(spark, run_with_stops):
         return files.keep_prediction_scores(feed, truth, class_names(spark), output)
 
     output = run_with_stops("prediction_files", deliveries, job)
-    assert rows_of(files.read_file_scores(spark, output)) == [("a.txt", "a.jpg", 1, 1, 0, 1), ("b.txt", "b.jpg", 0, 0, 1, 0)]
+    per_file = rows_of(files.read_file_scores(spark, output))
+    assert per_file == [("a.txt", "a.jpg", 1, 1, 0, 1), ("b.txt", "b.jpg", 0, 0, 1, 0)]
     assert rows_of(files.read_class_totals(spark, output)) == [("car", 1, 1, 1)]
 
 

@@ -1,6 +1,5 @@
-"""A small dataset full of odd rows. Everything here, the damaged files included, is made up for the tests."""
+"""Builders for the rows, files and pictures that the tests make up."""
 
-import json
 import random
 import struct
 from datetime import datetime, timedelta, timezone
@@ -31,8 +30,6 @@ SCHEMAS = {
 
 CLASSES = ["bus", "car", "rider"]
 NOON = datetime(2024, 3, 1, 12, tzinfo=timezone.utc)
-NAMES = ["a.jpg", "a.JPG", "b.jpg.jpg", "c, d (1).jpg", "_DSC1.jpg", "é:*.jpg", "plain", "NA"]
-TEXTS = ["clear", "Clear", " clear", "NA", "None", "", None, 'ramp, "north"', "two\r\nlines", "Straße", "night"]
 
 
 def table(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
@@ -44,7 +41,8 @@ def class_names(spark: SparkSession) -> DataFrame:
 
 
 def annotation(annotation_id, box, image="a.jpg", category="car", split="val", text="clear", flags=(False, False)):
-    return (annotation_id, image, text, text, text, 0, category, text, *flags, *box, split, IMAGE_FOLDERS[split], 1280, 720)
+    picture = (split, IMAGE_FOLDERS[split], 1280, 720)
+    return (annotation_id, image, text, text, text, 0, category, text, *flags, *box, *picture)
 
 
 def prediction(pred_id, box, conf=0.9, image="a.jpg", category="car", run="first"):
@@ -52,7 +50,7 @@ def prediction(pred_id, box, conf=0.9, image="a.jpg", category="car", run="first
 
 
 def document(doc_id, name, categories, hours=0, split="train"):
-    labels = categories and [(category, ("NA", False, True), (n, 0, n + 10, 10)) for n, category in enumerate(categories)]
+    labels = categories and [(kind, ("NA", False, True), (n, 0, n + 10, 10)) for n, kind in enumerate(categories)]
     return (doc_id, name, split, NOON + timedelta(hours=hours), 0, ("clear", "night", None), labels)
 
 
@@ -111,111 +109,3 @@ def write_tables(spark: SparkSession, folder: Path, tables: dict[str, list[tuple
         rows = tables.get(name, list(enumerate(CLASSES)) if name == "class_names" else [])
         pq.write_table(table(spark, name, rows).toArrow(), folder / f"{name}.parquet")
     return folder
-
-
-def odd_tables(seed: int) -> dict[str, list[tuple]]:
-    rng = random.Random(seed)
-
-    def name() -> str:
-        return "capture.jpg" if rng.random() < 0.35 else rng.choice(NAMES)
-
-    def category() -> str | None:
-        return rng.choice([*CLASSES, "car", "car", "car", "car", "Car", "vélo", "", "background", None])
-
-    def split() -> str:
-        return rng.choice(["train", "val", "val"])
-
-    def maybe(value, chance: float = 0.08):
-        return None if rng.random() < chance else value
-
-    def flag() -> bool | None:
-        return maybe(rng.random() < 0.5)
-
-    def thinned(value):
-        """JSON with some fields absent and some null."""
-        if isinstance(value, dict):
-            return {key: maybe(thinned(inner), 0.03) for key, inner in value.items() if rng.random() > 0.03}
-        return [maybe(thinned(inner), 0.03) for inner in value] if isinstance(value, list) else value
-
-    def json_bodies(make) -> list[str]:
-        sound = [json.dumps(thinned(make()), indent=rng.choice([None, 1])) for _ in range(8)]
-        return [*sound, sound[0][:-1], sound[1] + " x", "", "[]", "{}", "null", "<html>upload failed</html>"]
-
-    def box_file(n_extra: int) -> str:
-        lines = []
-        for _ in range(rng.choice([0, 3, 8, 12])):
-            x1, y1, x2, y2 = random_box(rng)
-            numbers = [(x1 + x2) / 2560, (y1 + y2) / 1440, (x2 - x1) / 1280, (y2 - y1) / 720]
-            tokens = [rng.choice(["0", "1", "1", "1", "+1", "2", "7", "-1", "1.9"]), *map(str, numbers)]
-            tokens += rng.choices(["0.5", ".75", "1e-05", "1."], k=n_extra)
-            line = rng.choice([" ", "\t", "  "]).join(tokens)
-            lines.append(rng.choice([line] * 12 + [f" {line}\t", f"{line} 3", line.replace(".", ","), "", "1 nan 1 1 1"]))
-        ending = rng.choice(["\n", "\r\n"])
-        return ending.join(lines) + rng.choice(["", ending] if lines else [""])
-
-    def export() -> list:
-        sizes = rng.choices([None, 0, 2, 5], k=5)
-        objects = [n if n is None else [exported_object(category(), random_box(rng)) for _ in range(n)] for n in sizes]
-        return [exported_document(name(), labels) for labels in objects]
-
-    def coco() -> dict:
-        return {
-            "images": [{"id": rng.randrange(5), "file_name": name(), "width": 64, "height": n % 2} for n in range(5)],
-            "annotations": [
-                {"image_id": rng.randrange(5), "category_id": rng.randrange(4), "bbox": box[: rng.choice([3, 4, 4, 4])]}
-                for box in (list(random_box(rng)) for _ in range(8))
-            ],
-            "categories": [{"id": rng.randrange(4), "name": category()} for _ in range(4)],
-        }
-
-    def typed_labels() -> list | None:
-        objects = [
-            maybe((category(), maybe((rng.choice(TEXTS), flag(), flag())), maybe(tuple(maybe(c, 0.02) for c in random_box(rng)))))
-            for _ in range(rng.choice([0, 1, 4, 12]))
-        ]
-        return maybe(objects, 0.15)
-
-    annotations = [
-        annotation(n, [maybe(c, 0.02) for c in random_box(rng)], name(), category(), split(), rng.choice(TEXTS), (flag(), flag()))
-        for n in rng.sample(range(-5_000, 30_000), 160)
-    ]
-    annotations += [
-        annotation(40_000, [None] * 4, "unlabelled.jpg", None),
-        annotation(40_001, (0, 0, 2000, 50), "only val.jpg", "trailer"),
-        annotation(40_002, (0, 0, 128, 72), "fresh.jpg", "bus"),
-    ]
-    predictions = [
-        prediction(n, random_box(rng), rng.choice([0, 0.1, 0.25, 0.5, 0.5, 0.55, 0.7, 1]), name(),
-                   rng.choice([*CLASSES, "car", "car", "car", None]), rng.choice(["first", "Second", "été 2%"]))
-        for n in rng.sample(range(30_000), 200)
-    ]
-    predictions.append(prediction(40_000, (0, 0, 5, 5), 0.1, "unknown.jpg", run="weak"))
-    documents = [
-        (n, rng.choice([name(), f"new{n % 7}.jpg"]).replace("plain", "other"), split(), NOON + timedelta(hours=rng.choice([-13, 0, 11, 12, 40])),
-         n, maybe(tuple(rng.choices(TEXTS, k=3))), typed_labels())
-        for n in range(50)
-    ]
-
-    label_folders = [folder.replace("images", "labels") for folder in IMAGE_FOLDERS.values()]
-    text_names = [image.replace(".jpg", ".txt") for image in [*NAMES, "capture.jpg"]] + ["plain.txt", "b.jpg.txt", "a.TXT"]
-    label_files = {f"{folder}/{text}": box_file(0) for folder in label_folders for text in text_names if rng.random() < 0.85}
-    label_files[f"{label_folders[1]}/fresh.txt"] = "0 0.05 0.05 0.1 0.1\n"
-    jpeg = grey_jpeg(160, 120, preview=grey_jpeg(8, 8))
-    contents = [jpeg, jpeg, grey_jpeg(1280, 720), flat_png(150, 100), jpeg[:-9], jpeg[:40], flat_png(9, 9)[:20], b""]
-    picture_folders = [*IMAGE_FOLDERS.values(), f"{IMAGE_FOLDERS['val']}/unsorted", "data/roadset/images_old"]
-    pictures = {
-        f"{folder}/{image}": rng.choice(contents)
-        for folder in picture_folders
-        for image in [*NAMES, "capture.jpg"]
-        if rng.random() < 0.85
-    }
-    return {
-        "annotations": annotations,
-        "predictions": predictions,
-        "label_json": [(f"exports/{n}.json", split(), NOON, body) for n, body in enumerate(json_bodies(export))],
-        "label_docs": rng.sample(documents + documents[:15], 65),
-        "coco_files": [(f"coco/{n}.json", split(), body) for n, body in enumerate(json_bodies(coco))],
-        "label_files": [(path, NOON, body) for path, body in label_files.items()],
-        "prediction_files": [(text, NOON, box_file(1)) for text in text_names],
-        "image_files": [(path, NOON, content) for path, content in pictures.items()],
-    }
