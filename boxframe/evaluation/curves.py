@@ -37,7 +37,7 @@ def precision_recall_points(evaluation: Evaluation) -> DataFrame:
         "pred_id",
         *_CURVE,
         "position",
-        "pred_conf",
+        F.expr("-weakness AS pred_conf"),
         "cum_tp",
         ratio("cum_tp", "position").alias("precision"),
         ratio("cum_tp", "n_truth").alias("recall"),
@@ -149,7 +149,7 @@ def best_thresholds(evaluation: Evaluation) -> DataFrame:
 
 
 def _by_confidence(matches: DataFrame, group: Sequence[str]) -> OrderedScan:
-    held = materialize(matches).withColumn("weakness", -F.col("pred_conf"))
+    held = materialize(matches.selectExpr("* EXCEPT (pred_conf)", "-pred_conf AS weakness"))
     return OrderedScan.of(held, group, ["weakness", "pred_id"])
 
 

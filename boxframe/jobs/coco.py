@@ -137,11 +137,10 @@ def _document_pieces(images: DataFrame, entries: DataFrame, class_names: DataFra
 
 
 def _read_entries(parts: DataFrame) -> DataFrame:
-    lines = parts.select("file_path", F.explode(lines_of()).alias("line"))
-
-    def records(first_field: str, schema: str) -> DataFrame:
-        chosen = lines.where(F.col("line").startswith(f'{{"{first_field}":'))
-        return chosen.select("file_path", F.inline(F.array(F.from_json("line", schema))))
+    def records(first_field: str, fields: str) -> DataFrame:
+        lines = F.filter(lines_of(), lambda line: line.startswith(f'{{"{first_field}":'))
+        listed = F.concat(F.lit("["), F.rtrim(F.array_join(lines, ""), F.lit(",")), F.lit("]"))
+        return parts.select("file_path", F.inline(F.from_json(listed, f"ARRAY<STRUCT<{fields}>>")))
 
     images = records("file_name", "file_name STRING, id BIGINT").withColumnRenamed("id", "image_id")
     entries = records("id", "id BIGINT, image_id BIGINT, category_id BIGINT, bbox ARRAY<DOUBLE>")

@@ -9,7 +9,7 @@ from boxframe.operators.joins import union_all
 from boxframe.operators.ranking import with_position
 from boxframe.settings import DatasetSettings
 from boxframe.sinks.tables import Screened, ScreenedTable, StoredTable
-from boxframe.sources.folders import read_text_files
+from boxframe.sources.json_arrays import read_json_arrays
 from boxframe.sources.label_json import parse_label_exports
 from boxframe.storage import Folder, qualify
 
@@ -17,7 +17,7 @@ from boxframe.storage import Folder, qualify
 def read_label_exports(spark: SparkSession, settings: DatasetSettings) -> DataFrame:
     """The label files of both splits as one file table. Fails if a location doesn't exist."""
     locations = {"train": settings.train_label, "val": settings.val_label}
-    tables = {location: read_text_files(spark, location) for location in set(locations.values())}
+    tables = {location: read_json_arrays(spark, location) for location in set(locations.values())}
     if len(tables) == 1 and "split" in tables[settings.train_label].columns:
         return tables[settings.train_label]
 
@@ -46,7 +46,8 @@ def ingest_labels(spark: SparkSession, settings: DatasetSettings, output: str, f
         "img_width": F.lit(settings.frame.width),
         "img_height": F.lit(settings.frame.height),
     }
-    return table.replace(parse_label_exports(read_label_exports(spark, settings)).withColumns(picture), ["split"])
+    rows = parse_label_exports(read_label_exports(spark, settings), settings.max_documents)
+    return table.replace(rows.withColumns(picture), ["split"])
 
 
 def number_annotations(flat: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ class Limit(NamedTuple):
 CROWD_ROWS = Limit("spark.boxframe.crowdRows", 1_000)
 
 # Ordered scans cut their input into slices of at least this many rows.
-SLICE_ROWS = Limit("spark.boxframe.sliceRows", 20_000)
+SLICE_ROWS = Limit("spark.boxframe.sliceRows", 100_000)
 
 # A lookup table with more rows than this is not broadcast.
 BROADCAST_ROWS = Limit("spark.boxframe.broadcastRows", 100_000)
@@ -32,5 +32,8 @@ LISTED_KEYS = Limit("spark.boxframe.listedKeys", 256)
 # A long file is read back in extents of about this many bytes.
 EXTENT_BYTES = Limit("spark.boxframe.extentBytes", 1 << 20)
 
+# A label export that is longer than this is parsed in parts of about this many bytes.
+JSON_PART_BYTES = Limit("spark.boxframe.jsonPartBytes", 8 << 20)
+
 # Spark's image source lists every file it reads, so it is given about this many at a time.
 PICTURES_PER_WAVE = Limit("spark.boxframe.picturesPerWave", 1_000_000)

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from boxframe.functions.geometry import DEFAULT_FRAME, Box, Frame
 from boxframe.operators.annotations import labelled_boxes
+from boxframe.operators.joins import join_lookup
 from boxframe.operators.overlap import Crowds, as_others, best_overlaps
 from boxframe.operators.quantiles import describe_exactly
 from boxframe.operators.ranking import top_rows
 from boxframe.schemas import CORNERS, require_columns
+from boxframe.session import hold
 
 AREA_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
@@ -88,12 +90,18 @@ def overlap_profile(objects: DataFrame, picture: str = "doc_id", position: str =
 
 
 def extreme_area_rows(annotations: DataFrame, by: str = "category") -> DataFrame:
-    """The whole rows of the smallest and the largest box for each value of `by` (ties: lowest id)."""
+    """The whole rows of the smallest and the largest box for each value of `by` (ties: lowest id).
+
+    The extreme areas are found first, from the corners alone, so only the rows that have one are compared whole.
+    """
     require_columns(annotations, ["annotation_id", by, *CORNERS], "annotations")
-    boxes = annotations.select(Box.of().area.alias("bbox_area"), "*").dropna(subset=[by, "bbox_area"])
+    boxes = annotations.select(Box.of().area.alias("bbox_area"), "*")
+    extremes = hold(boxes.groupBy(by).agg(F.min("bbox_area").alias("least"), F.max("bbox_area").alias("most")))
     row = F.struct(*boxes.columns)
     return (
-        boxes.groupBy(by)
+        join_lookup(boxes, extremes, [by], "inner")
+        .where("bbox_area IN (least, most)")
+        .groupBy(by)
         .agg(
             F.min_by(row, F.expr("struct(bbox_area, annotation_id)")).alias("min"),
             F.min_by(row, F.expr("struct(-bbox_area, annotation_id)")).alias("max"),

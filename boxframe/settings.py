@@ -30,6 +30,8 @@ class DatasetSettings:
     val_images: str
     root: str | None = None
     frame: Frame = DEFAULT_FRAME
+    max_documents: int | None = None
+    """If set, only the first documents of each split are used."""
 
     def __post_init__(self) -> None:
         missing = [name for name in REQUIRED if not getattr(self, name)]
@@ -42,14 +44,15 @@ class DatasetSettings:
 
     @classmethod
     def from_mapping(cls, entries: Mapping[str, object]) -> DatasetSettings:
-        """Read the required locations, and `root`, `img_width` and `img_height` if given."""
+        """Read the required locations, and `root`, `img_width`, `img_height` and `max_documents` if given."""
         filled = {
             key: _PLACEHOLDER.sub(lambda found: os.environ.get(*found.groups()), str(value))
             for key, value in entries.items()
             if value is not None
         }
         frame = Frame(*(int(filled.get(f"img_{side}", size)) for side, size in DEFAULT_FRAME._asdict().items()))
-        return cls(*(filled.get(name, "") for name in REQUIRED), filled.get("root"), frame)
+        max_documents = int(filled.get("max_documents", 0)) or None
+        return cls(*(filled.get(name, "") for name in REQUIRED), filled.get("root"), frame, max_documents)
 
     @classmethod
     def from_file(cls, path: str) -> DatasetSettings:

@@ -28,7 +28,8 @@ class LineFormat(NamedTuple):
     def tokens(self, line: Column) -> Column:
         """The tokens of a line that has this layout, else null."""
         pattern = rf"\A{_GAP}*+{self.class_pattern}(?:{_GAP}++{_NUMBER}){{{len(self.numbers)}}}{_GAP}*+\z"
-        return F.when(line.rlike(pattern), F.split(F.btrim(line, F.lit(" \t")), f"{_GAP}+"))
+        spaced = F.replace(line, F.lit("\t"), F.lit(" "))
+        return F.when(line.rlike(pattern), F.array_remove(F.split(spaced, " "), ""))
 
     def values(self, tokens: Column) -> dict[str, Column]:
         """The class, cut toward zero, and the numbers."""
@@ -48,9 +49,9 @@ PREDICTION_LINE = LineFormat(_NUMBER, ("cx", "cy", "w", "h", "pred_conf"))
 
 def lines_of(body: str = "body") -> Column:
     """The lines of a text. They end in LF or CRLF, the last may lack its end, and empty text has none."""
-    ended = F.replace(body, F.lit("\r\n"), F.lit("\n"))
-    parts = F.split(F.regexp_replace(ended, r"\n\z", ""), "\n")
-    return F.when(F.col(body) == "", F.array()).otherwise(parts)
+    last_end = rf"int(endswith({body}, '\n')) + int(endswith({body}, '\r\n'))"
+    lines = rf"split(replace(left({body}, length({body}) - ({last_end})), '\r\n', '\n'), '\n')"
+    return F.expr(f"if({body} = '', array(), {lines})")
 
 
 def parse_lines(files: DataFrame, line_format: LineFormat, keep_empty_files: bool = False) -> DataFrame:

@@ -54,20 +54,30 @@ def read_extents(extents: DataFrame, root: str) -> DataFrame:
     return map_rows(dealt, read, ", ".join(f"{name} {kind}" for name, kind in [*extents.dtypes, ("content", "binary")]))
 
 
-def read_binary_files(spark: SparkSession, location: str, subfolder: str = "") -> DataFrame:
-    """The file table, with `content`, of a folder, of a single file, or packed in a `.parquet` location."""
+def is_packed(location: str) -> bool:
+    """Whether a location holds a file table in Parquet, rather than the files themselves."""
+    return location.rstrip("/").endswith(".parquet")
+
+
+def locate_files(spark: SparkSession, location: str, subfolder: str = "") -> tuple[str, DataFrame]:
+    """The root and the listing of a folder or of a single file, which must exist."""
     address = qualify(spark, location)
     folder = Folder(address)
     if not folder.exists(subfolder):
         raise FileNotFoundError(f"No such file or folder: {posixpath.join(location, subfolder)}")
-    if location.rstrip("/").endswith(".parquet"):
+    if not folder.is_file():
+        return address, list_files(spark, address, subfolder)
+    root, name = posixpath.split(address)
+    with folder.open() as file:
+        return root, small_table(spark, [(name, file.size())], _LISTING)
+
+
+def read_binary_files(spark: SparkSession, location: str, subfolder: str = "") -> DataFrame:
+    """The file table, with `content`, of a folder, of a single file, or packed in a `.parquet` location."""
+    if is_packed(location):
         return spread_over_cores(read_parquet(spark, location))
-    if folder.is_file():
-        address, name = posixpath.split(address)
-        files = small_table(spark, [(name, None)], _LISTING)
-    else:
-        files = list_files(spark, address, subfolder)
-    return read_extents(files.selectExpr("*", "0L AS offset"), address).select("file_path", "content")
+    root, files = locate_files(spark, location, subfolder)
+    return read_extents(files.selectExpr("*", "0L AS offset"), root).select("file_path", "content")
 
 
 def read_text_files(spark: SparkSession, location: str, subfolder: str = "") -> DataFrame:

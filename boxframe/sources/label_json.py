@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from boxframe.functions.strict_json import parse_strictly
 from boxframe.operators.documents import FLAT_FIELDS, explode_labels
+from boxframe.operators.ranking import top_rows_per_group
 from boxframe.schemas import require_columns
 
 _LABELS_TYPE = """ARRAY<STRUCT<
@@ -34,25 +35,26 @@ _OBJECT_FAULT = """CASE
 END"""
 
 
-def parse_label_exports(files: DataFrame) -> DataFrame:
-    """The flat rows of a file table with `split`, located by `file_path`, `doc_no` and `object_no`.
+def parse_label_exports(files: DataFrame, max_documents: int | None = None) -> DataFrame:
+    """The flat rows of `read_json_arrays` with a `split`, located by `file_path`, `doc_no` and `object_no`.
 
     A file, document or object that is rejected gives one row with the `reason`; sound rows have none.
-    Every body is parsed once, and nothing is shuffled.
+    Every body is parsed once, and nothing is shuffled. `max_documents` keeps only the first documents of
+    each split, for a quick look.
     """
-    require_columns(files, ["file_path", "split", "body"], "label files")
+    require_columns(files, ["file_path", "first_item", "split", "body"], "label files")
     body = F.col("body")
     at_once = parse_strictly(body, f"ARRAY<{DOCUMENT_TYPE}>")
     # If one document has a value of the wrong type, the others are still worth keeping.
     one_by_one = F.transform(parse_strictly(body, "ARRAY<STRING>"), lambda text: parse_strictly(text, DOCUMENT_TYPE))
     documents = (
-        files.select("file_path", "split", F.coalesce(at_once, one_by_one).alias("documents"))
+        files.select("file_path", "first_item", "split", F.coalesce(at_once, one_by_one).alias("documents"))
         .selectExpr("*", "documents IS NULL AS is_unreadable")
         .selectExpr("* EXCEPT (documents)", "posexplode_outer(documents) AS (doc_no, document)")
         .where("is_unreadable OR doc_no IS NOT NULL")
         .selectExpr(
             "file_path",
-            "doc_no",
+            "int(first_item + doc_no) AS doc_no",
             "split",
             "document.name",
             "document.timestamp AS timestamp_ms",
@@ -62,6 +64,9 @@ def parse_label_exports(files: DataFrame) -> DataFrame:
         )
         .withColumn("labels", F.expr("if(reason IS NULL, labels, NULL)"))
     )
+    if max_documents is not None:
+        in_input_order = [F.col("doc_no").isNull(), "file_path", "doc_no"]
+        documents = top_rows_per_group(documents, max_documents, ["split"], in_input_order)
     return explode_labels(documents).selectExpr(
         "file_path", "doc_no", "object_no", *FLAT_FIELDS, f"coalesce(reason, {_OBJECT_FAULT}) AS reason"
     )

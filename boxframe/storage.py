@@ -20,7 +20,7 @@ PARTIAL_SUFFIX = ".boxframe-partial"
 def qualify(spark: SparkSession, path: str) -> str:
     """The full address that Spark means by `path`, so that tasks resolve it to the same place."""
     if _SCHEME.match(path):
-        return path
+        return re.sub("^file:/+", "file:/", path)
     default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS")
     if default.startswith("file:"):
         return f"file:{os.path.abspath(path)}"
@@ -34,7 +34,7 @@ class Folder:
 
     def __init__(self, address: str):
         if address.startswith("file:"):
-            self._fs, root = fs.LocalFileSystem(), re.sub("^file:/+", "/", address)
+            self._fs, root = fs.LocalFileSystem(), address.removeprefix("file:")
         else:
             self._fs, root = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", address))
         self._root = posixpath.normpath(root)

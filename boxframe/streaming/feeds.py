@@ -4,9 +4,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from boxframe.session import new_work_folder
+from boxframe.session import new_work_folder, shuffle_partitions
+from boxframe.storage import qualify
 
 LABEL_DOCUMENT_SCHEMA = """
     doc_id BIGINT, name STRING, split STRING, labelled_at TIMESTAMP, timestamp_ms BIGINT,
@@ -19,7 +21,6 @@ LABEL_DOCUMENT_SCHEMA = """
 PREDICTION_FILE_SCHEMA = "file_name STRING, modified_at TIMESTAMP, body STRING"
 PICTURE_FILE_SCHEMA = "file_path STRING, modified_at TIMESTAMP, content BINARY"
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -28,6 +29,19 @@ def watch_folder(spark: SparkSession, folder: str, schema: str, files_per_batch:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def watch_files(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
+    """The pictures or prediction files that arrive under a folder, as a stream of `content` and as `body`.
+
+    This is Spark's own file source, which passes over names that start with '_' or '.'.
+    """
+    options = {"recursiveFileLookup": "true", "maxFilesPerTrigger": files_per_batch}
+    schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+    arrived = spark.readStream.load(folder, "binaryFile", schema, **options)
+    relative = F.substr("path", F.lit(len(qualify(spark, folder).rstrip("/")) + 2))
+    body = F.col("content").cast("string")
+    return arrived.select(relative.alias("file_path"), relative.alias("file_name"), "content", body.alias("body"))
+
+
 def replay_table(spark: SparkSession, location: str, schema: str, n_batches: int = 3) -> DataFrame:
     """An archived Parquet table as a stream of about `n_batches` batches, to backfill a streaming job.
 
@@ -48,7 +62,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, output: str, interval:
     function returns when it has.
     """
     writer = writer.option("checkpointLocation", f"{output}/progress")
-    with _state_on_disk(spark):
+    with _state_defaults(spark):
         query = (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
     if not interval:
         query.awaitTermination()
@@ -56,13 +70,18 @@ def start(spark: SparkSession, writer: DataStreamWriter, output: str, interval:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Use RocksDB unless the session has chosen a state store: a key per document outgrows any heap."""
-    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Where the session leaves it open, keep state in RocksDB, since a key per document outgrows any heap."""
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(shuffle_partitions(spark)),
+    }
+    left_open = [setting for setting in defaults if spark.conf.get(setting, None) is None]
+    for setting in left_open:
+        spark.conf.set(setting, defaults[setting])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for setting in left_open:
+            spark.conf.unset(setting)

@@ -9,8 +9,8 @@ from boxframe.functions.geometry import DEFAULT_FRAME, Frame
 from boxframe.functions.paths import image_of_box_file, is_box_file
 from boxframe.operators.annotations import truth_boxes
 from boxframe.operators.joins import add_up, join_lookup
-from boxframe.operators.matching import DEFAULT_IOU, TRUTH_COLUMNS, match_by_confidence
-from boxframe.session import materialize
+from boxframe.operators.matching import DEFAULT_IOU, PREDICTION_COLUMNS, TRUTH_COLUMNS, match_by_confidence
+from boxframe.session import materialize, side_by_side, spread_by
 from boxframe.sinks.tables import StoredTable
 from boxframe.sources.box_files import PREDICTION_LINE, parse_box_files
 from boxframe.sources.pictures import catalog_pictures
@@ -43,14 +43,19 @@ def keep_prediction_scores(
 
     def score(batch: DataFrame, batch_id: int) -> None:
         per_file, per_class = (StoredTable(batch.sparkSession, f"{output}/{name}") for name in ("files", "classes"))
-        if per_class.has_batch(batch_id):
-            return
         counts = materialize(_count_per_file_and_class(batch, annotations, class_names, frame, iou_threshold))
-        if not per_file.has_batch(batch_id):
-            per_file.append(add_up(["file_name", "image_id"], counts.drop("category")), batch_id)
-        earlier = [per_class.read()] if per_class.exists() else []
-        new = counts.where("tp + fp + fn > 0").select("category", "tp", "fp", "fn")
-        per_class.replace(add_up(["category"], new, *earlier), batch_id=batch_id)
+
+        def add_files() -> None:
+            if not per_file.has_batch(batch_id):
+                per_file.append(add_up(["file_name", "image_id"], counts.drop("category")), batch_id)
+
+        def add_to_classes() -> None:
+            if not per_class.has_batch(batch_id):
+                earlier = [per_class.read()] if per_class.exists() else []
+                new = counts.where("tp + fp + fn > 0").select("category", "tp", "fp", "fn")
+                per_class.replace(add_up(["category"], new, *earlier), batch_id=batch_id)
+
+        side_by_side(batch.sparkSession, add_files, add_to_classes)
 
     return start(feed.sparkSession, feed.writeStream.foreachBatch(score), output, interval)
 
@@ -71,9 +76,14 @@ def _count_per_file_and_class(
     """Each file is matched as a run of its own, so its score doesn't depend on what arrives with it."""
     files = batch.where(is_box_file("file_name")).selectExpr("file_name AS file_path", "body")
     runs = files.select(F.col("file_path").alias("run_name"), image_of_box_file("file_path").alias("image_id"))
-    lines = parse_box_files(files, PREDICTION_LINE, class_names, frame, unlisted=None).drop("line")
-    lines = materialize(lines.withColumnsRenamed({"file_path": "run_name", "line_no": "pred_id"}))
-    truth = join_lookup(truth_boxes(annotations).select(*TRUTH_COLUMNS), runs, ["image_id"], "left_semi")
+    lines = parse_box_files(spread_by(files, "file_path"), PREDICTION_LINE, class_names, frame, unlisted=None)
+    lines = lines.withColumnsRenamed({"file_path": "run_name", "line_no": "pred_id"})
+    all_truth = truth_boxes(annotations).select(*TRUTH_COLUMNS)
+    lines, truth = side_by_side(
+        batch.sparkSession,
+        lambda: materialize(lines.select(*PREDICTION_COLUMNS, "reason")),
+        lambda: materialize(join_lookup(all_truth, runs, ["image_id"], "left_semi")),
+    )
 
     group = ["run_name", "image_id", "category"]
     counts = add_up(

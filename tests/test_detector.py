@@ -8,34 +8,43 @@ import pytest
 from boxframe.detector import training
 from boxframe.detector.inference import OnnxDetector, detect_objects, with_mirror_image
 from boxframe.detector.regions import find_regions
-from boxframe.detector.training import TrainingData, TrainingSettings, load_best, train, tune
+from boxframe.detector.training import TrainingData, TrainingSettings, load_best, train
 from boxframe.evaluation.base import Evaluation
+from boxframe.functions.paths import label_folder
 from boxframe.functions.picture_bytes import encode_png
-from boxframe.plans.pictures import predict_images
+from boxframe.plans.pictures import predict_images, train_detector, tune_detector
+from boxframe.plans.road_dataset import IMAGE_FOLDERS, read_tables
 from boxframe.sinks.tables import StoredTable
 from boxframe.sources.tables import read_table
 from tests.support import files_under, rows_of
-from tests.tiny_dataset import NOON, class_names, flat_png, scene, table
+from tests.tiny_dataset import NOON, class_names, flat_png, scene, table, write_tables
 
 QUICK = TrainingSettings(epochs=6, image_size=96, batch_size=4, patience=10, save_period=2)
 
 
 @pytest.fixture(scope="module")
-def data(spark):
-    # The first picture is made up to be unreadable.
-    pictures, labels = [("images/train/bad.jpg", NOON, b"")], [("labels/train/bad.txt", NOON, "1 .5 .5 .1 .1")]
+def data_dir(spark, tmp_path_factory):
+    """Forty train and ten val scenes, and made-up odd ones: an unreadable picture and an unlabelled one."""
+    train_folder = IMAGE_FOLDERS["train"]
+    pictures = {f"{train_folder}/bad.jpg": b"", f"{train_folder}/unlabelled.jpg": encode_png(scene(99)[0])}
+    labels = {f"{label_folder(train_folder)}/bad.txt": "1 .5 .5 .1 .1"}
     for n in range(50):
         pixels, objects = scene(n)
-        split = "train" if n < 40 else "val"
+        folder = IMAGE_FOLDERS["train" if n < 40 else "val"]
         lines = [
             f"{class_id} {(x1 + x2) / 192} {(y1 + y2) / 108} {(x2 - x1) / 96} {(y2 - y1) / 54}"
             for class_id, x1, y1, x2, y2 in objects
         ]
-        pictures.append((f"images/{split}/{n}.png", NOON, encode_png(pixels)))
-        labels.append((f"labels/{split}/{n}.txt", NOON, "\n".join(lines)))
-    folders = {"train": "images/train", "val": "images/val"}
-    files = table(spark, "image_files", pictures), table(spark, "label_files", labels)
-    return TrainingData(*files, class_names(spark), folders)
+        pictures[f"{folder}/{n}.png"] = encode_png(pixels)
+        labels[f"{label_folder(folder)}/{n}.txt"] = "\n".join([*lines, "", "77 .5 .5 .1 .1"])
+    files = {"image_files": pictures, "label_files": labels}
+    tables = {name: [(path, NOON, content) for path, content in rows.items()] for name, rows in files.items()}
+    return str(write_tables(spark, tmp_path_factory.mktemp("scenes"), tables))
+
+
+@pytest.fixture(scope="module")
+def data(spark, data_dir):
+    return TrainingData(*read_tables(spark, data_dir, "image_files", "label_files", "class_names"), IMAGE_FOLDERS)
 
 
 def test_regions_are_connected_areas_of_one_tone():
@@ -70,12 +79,15 @@ def test_training_learns_and_a_stopped_run_ends_like_an_unbroken_one(spark, data
     assert epochs_run == [0, 1, 2, 3, 4, 3, 4, 5, 6]
 
 
-def test_training_ends_when_patience_runs_out_and_tuning_keeps_the_best_trial(spark, data, tmp_path):
-    history = train(data, str(tmp_path), TrainingSettings(image_size=96, batch_size=4, patience=2))
-    assert history.count() - 1 == history.where("is_best").first().epoch + 2
+def test_training_ends_when_patience_runs_out(spark, data_dir):
+    history = train_detector(spark, data_dir).sort("epoch").collect()
+    (best,) = (row for row in history if row.is_best)
+    assert best.f1 > 0.9 and history[-1].epoch == best.epoch + 10
+
 
-    trials = tune(data, str(tmp_path), 40, TrainingSettings(epochs=3, image_size=96, batch_size=4)).toPandas()
-    assert len(trials) == 40 and trials.learning_rate.between(1e-5, 0.1).all()
+def test_tuning_keeps_the_best_trial(spark, data_dir):
+    trials = tune_detector(spark, data_dir).toPandas()
+    assert len(trials) == 300 and trials.learning_rate.between(1e-5, 0.1).all()
     assert trials[["mosaic", "mixup"]].stack().between(0, 1).all()
     (best,) = trials[trials.is_best].itertuples()
     assert best.f1 == trials.f1.max() > 0.9

@@ -94,11 +94,16 @@ def test_miss_factors_sit_at_the_minimum_of_the_penalised_loss(spark, odd_rows,
         assert log_loss == pytest.approx(-np.log(np.where(y, p, 1 - p)).mean())
 
 
-def test_estimated_image_counts_are_within_five_percent(spark, data_root):
+@pytest.fixture(params=["odd rows", "road dataset"])
+def data_dir(request, odd_rows, data_root):
+    return odd_rows if request.param == "odd rows" else data_root / "sf0.1"
+
+
+def test_estimated_image_counts_are_within_five_percent(spark, data_dir):
     sql = """SELECT coalesce(split, 'all'), category, count(*), count(DISTINCT image_id) FROM annotations
              WHERE category IS NOT NULL GROUP BY category, ROLLUP (split)"""
-    exact = {row[:3]: row[3] for row in run_sql(sql, data_root / "sf0.1")[1]}
-    found = {row[:3]: row[3] for row in exploration.approx_image_counts(spark, str(data_root / "sf0.1")).collect()}
+    exact = {row[:3]: row[3] for row in run_sql(sql, data_dir)[1]}
+    found = {row[:3]: row[3] for row in exploration.approx_image_counts(spark, str(data_dir)).collect()}
     assert found == pytest.approx(exact, rel=0.05, abs=2)
 
 
@@ -108,12 +113,12 @@ def proper_sizes(data_dir, condition: str = "true") -> list[tuple]:
     return run_sql(sql, data_dir)[1]
 
 
-def test_estimated_quantiles_are_within_one_percent_of_their_rank(spark, data_root):
+def test_estimated_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
     measured = defaultdict(list)
-    for category, w, h in proper_sizes(data_root / "sf0.1"):
+    for category, w, h in proper_sizes(data_dir):
         for measure, value in {"width": w, "height": h, "area": w * h, "aspect": w / h}.items():
             measured[category, measure].append(value)
-    found = exploration.approx_box_size_quantiles(spark, str(data_root / "sf0.1")).collect()
+    found = exploration.approx_box_size_quantiles(spark, str(data_dir)).collect()
     assert len(found) == 5 * len(measured)
     for category, measure, pct, n, estimate in found:
         values = np.array(measured[category, measure])
@@ -135,9 +140,9 @@ def assert_good_clusters(clusters, points: np.ndarray) -> None:
     assert errors.sum() <= sum(((band - band.mean(axis=0)) ** 2).sum() for band in bands) + 1e-9
 
 
-def test_shape_clusters_on_the_road_dataset(spark, data_root):
-    points = np.array([row[1:] for row in proper_sizes(data_root / "sf0.01", "split = 'train'")])
-    assert_good_clusters(exploration.box_shape_clusters(spark, str(data_root / "sf0.01")), points)
+def test_shape_clusters_of_train(spark, data_dir):
+    points = np.array([row[1:] for row in proper_sizes(data_dir, "split = 'train'")])
+    assert_good_clusters(exploration.box_shape_clusters(spark, str(data_dir)), points)
 
 
 @pytest.mark.parametrize(

@@ -92,9 +92,8 @@ def test_overlays_equal_drawing_each_rectangle_in_turn(spark, tmp_path):
     assert (decode_png((tmp_path / "pictures" / "a.jpg.png").read_bytes()) == expected).all()
 
 
-def test_sampled_pictures_show_the_good_lines_of_their_label_files(spark, data_root):
-    folder = data_root / "sf0.001"
-    n_lines = dict(run_sql(f"SELECT image_id, count(x1) FROM ({AUDIT_LABEL_FILES}) GROUP BY ALL", folder)[1])
-    report = render_label_samples(spark, str(folder)).collect()
+def test_sampled_pictures_show_the_good_lines_of_their_label_files(spark, odd_rows):
+    n_lines = dict(run_sql(f"SELECT image_id, count(x1) FROM ({AUDIT_LABEL_FILES}) GROUP BY ALL", odd_rows)[1])
+    report = render_label_samples(spark, str(odd_rows)).collect()
     assert len(report) == 10 and any(image.n_green for image in report)
     assert all(image.n_green == n_lines[image.image_id] for image in report)

@@ -8,12 +8,16 @@ from boxframe.operators.sampling import draw_images, draw_matching_rows, draw_ro
 from boxframe.plans import exploration, training_data
 from boxframe.schemas import CORNERS
 from boxframe.sources.tables import read_table
+from tests.odd_dataset import odd_tables
 from tests.support import rows_of
+from tests.tiny_dataset import annotation, write_tables
 
 
 @pytest.fixture(scope="module")
-def data_dir(data_root):
-    return str(data_root / "sf0.001")
+def data_dir(spark, tmp_path_factory):
+    night_cars = [annotation(50_000 + n, (0, 0, 9, 9), f"{n}.jpg", text="night", flags=(True, None)) for n in range(30)]
+    rows = odd_tables(seed=2)["annotations"] + night_cars
+    return str(write_tables(spark, tmp_path_factory.mktemp("sampling"), {"annotations": rows}))
 
 
 @pytest.fixture(scope="module")

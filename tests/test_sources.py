@@ -5,21 +5,23 @@ import json
 import pytest
 
 from boxframe.functions.geometry import Frame
+from boxframe.limits import JSON_PART_BYTES
 from boxframe.operators.documents import flatten_documents
 from boxframe.session import small_table
 from boxframe.settings import DatasetSettings
 from boxframe.sources.box_files import LABEL_LINE, PREDICTION_LINE, parse_lines
 from boxframe.sources.coco import parse_coco_documents
 from boxframe.sources.folders import read_text_files
+from boxframe.sources.json_arrays import read_json_arrays
 from boxframe.sources.label_json import parse_label_exports
 from boxframe.sources.tables import read_table
-from tests.support import rows_of, write_files
+from tests.support import rows_of, settings, write_files
 from tests.tiny_dataset import SCHEMAS, document, exported_document, exported_object, table
 
 
 def bodies(spark, *texts):
-    rows = [(str(n), "val", text) for n, text in enumerate(texts)]
-    return small_table(spark, rows, "file_path STRING, split STRING, body STRING")
+    rows = [(str(n), 0, "val", text) for n, text in enumerate(texts)]
+    return small_table(spark, rows, "file_path STRING, first_item INT, split STRING, body STRING")
 
 
 def test_a_folder_is_read_whole_whatever_its_files_are_called(spark, tmp_path):
@@ -69,6 +71,30 @@ def test_label_exports_say_why_something_is_rejected(spark):
     ]
 
 
+def test_only_the_first_documents_can_be_asked_for(spark):
+    exports = [[exported_document(name, labels) for name, labels in zip("abc", [[], None, None])]] * 2
+    parsed = parse_label_exports(bodies(spark, "", *map(json.dumps, exports)), max_documents=2)
+    assert rows_of(parsed, "file_path", "image_id") == [("1", "b")]
+
+
+@pytest.mark.parametrize("part_bytes", [7, 100])
+def test_a_long_array_is_cut_between_its_items_and_a_broken_one_is_rejected_whole(spark, tmp_path, part_bytes):
+    items = [{"n": n, "text": text, "inner": [[n], {}]} for n in range(8) for text in ('"},{"', "\\" * n, "é],[")]
+    text = json.dumps(items, ensure_ascii=False)
+    sound = {"compact": text, "indented": json.dumps(items, indent=1), "single": json.dumps([items]), "short": "[1]"}
+    damaged = [text[:-1], text[:-1] + ",]", text + "[]", text.replace("7", "7x", 1), json.dumps({"a": 1, "b": items})]
+    write_files(tmp_path, {**sound, **{f"broken{n}": body for n, body in enumerate(damaged)}})
+    with settings(spark, {JSON_PART_BYTES.setting: part_bytes}):
+        parts = read_json_arrays(spark, str(tmp_path)).collect()
+
+    assert sum(part.file_path == "compact" for part in parts) > 8
+    assert [part.body for part in parts if part.file_path not in sound] == [""] * len(damaged)
+    for name, body in sound.items():
+        own = [part for part in parts if part.file_path == name]
+        found = [entry for part in own for entry in enumerate(json.loads(part.body), part.first_item)]
+        assert sorted(found, key=lambda entry: entry[0]) == list(enumerate(json.loads(body)))
+
+
 def test_the_first_listing_of_a_coco_id_counts_and_null_matches_nothing(spark):
     box = [1, 2, 3, 4]
     coco = {

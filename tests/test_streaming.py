@@ -7,8 +7,8 @@ import pytest
 
 from boxframe.sinks.tables import StoredTable
 from boxframe.streaming import files, labels
-from boxframe.streaming.feeds import watch_folder
-from tests.support import rows_of, settings
+from boxframe.streaming.feeds import watch_files, watch_folder
+from tests.support import rows_of, settings, write_files
 from tests.tiny_dataset import NOON, SCHEMAS, annotation, class_names, document, flat_png, table
 
 FIRST = [document(1, "a", ["car", "car"], hours=20), document(2, "b", None)]
@@ -78,3 +78,10 @@ def test_every_upload_is_catalogued_once_even_if_unreadable(spark, run_with_stop
     output = run_with_stops("image_files", deliveries, files.keep_picture_catalog)
     catalog = files.read_picture_catalog(spark, output)
     assert rows_of(catalog, "image_id", "image_format", "width") == [("a.jpg", "png", 3), ("b.jpg", None, None)]
+
+
+def test_real_files_can_be_watched(spark, tmp_path):
+    inbox = write_files(tmp_path / "in box", {"x/a+b 100%.jpg": flat_png(3, 2)})
+    files.keep_picture_catalog(watch_files(spark, str(inbox)), f"{tmp_path}/out")
+    catalog = files.read_picture_catalog(spark, f"{tmp_path}/out")
+    assert rows_of(catalog, "file_path", "width") == [("x/a+b 100%.jpg", 3)]
