@@ -18,7 +18,7 @@ from boxframe.operators.matching import (
     match_by_confidence,
     match_in_input_order,
 )
-from boxframe.operators.overlap import Crowds
+from boxframe.operators.overlap import Census
 from boxframe.schemas import require_columns
 from boxframe.session import hold
 
@@ -48,18 +48,18 @@ class Evaluation:
         return labelled_boxes(self.rows)
 
     @cached_property
-    def crowds(self) -> Crowds:
-        return Crowds.find(self.predictions, self.truth)
+    def census(self) -> Census:
+        return Census.of(self.predictions, self.truth)
 
     def matches(self, keep: Sequence[str] = (), keep_truth: Sequence[str] = (), by_class: bool = True) -> DataFrame:
         """Every prediction with its outcome when the most confident go first."""
         return match_by_confidence(
-            self.predictions, self.truth, self.iou_threshold, by_class, keep, keep_truth, self.crowds
+            self.predictions, self.truth, self.iou_threshold, by_class, keep, keep_truth, self.census
         )
 
     def matches_in_input_order(self, keep: Sequence[str] = ()) -> DataFrame:
         """Every prediction with its outcome when they go in input order and get no second choice."""
-        return match_in_input_order(self.predictions, self.truth, self.iou_threshold, keep, self.crowds)
+        return match_in_input_order(self.predictions, self.truth, self.iou_threshold, keep, self.census)
 
     def count_truth(self, *by: Column | str) -> DataFrame:
         """`n_truth`, the number of truth boxes, for each group."""
@@ -72,9 +72,10 @@ class Evaluation:
 
     def per_run(self, rows: DataFrame) -> DataFrame:
         """The rows once for every `run_name`."""
-        if self.only_run is not None:
-            return rows.withColumn("run_name", F.lit(self.only_run))
-        return repeat_for_each(rows, self.predictions, "run_name")
+        runs = self.census.runs if self.only_run is None else [self.only_run]
+        if runs is None:
+            return repeat_for_each(rows, self.predictions, "run_name")
+        return rows.withColumn("run_name", F.explode(F.lit(runs).cast("array<string>")))
 
 
 def count_outcomes(matches: DataFrame, *by: Column | str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxframe.operators.sampling import DEFAULT_SEED
-from boxframe.session import materialize
+from boxframe.session import materialize, spread_by
 
 _RESAMPLES_PER_TASK = 250
 
@@ -38,7 +38,7 @@ def f1_intervals(
     n_tasks = -(-n_resamples // _RESAMPLES_PER_TASK)
     tail = (1 - level) / 2
     intervals = (
-        kinds.withColumn("task", F.explode(F.lit(list(range(n_tasks)))))
+        spread_by(kinds.withColumn("task", F.explode(F.lit(list(range(n_tasks))))), "run_name", "task")
         .groupBy("run_name", "task")
         .applyInPandas(resample, "run_name STRING, f1 DOUBLE")
         .groupBy("run_name")

@@ -47,7 +47,7 @@ def precision_recall_points(evaluation: Evaluation) -> DataFrame:
 
 def average_precision(evaluation: Evaluation, iou_thresholds: Sequence[float] = COCO_THRESHOLDS) -> DataFrame:
     """`ap` per run, category with truth, and `iou_threshold`. All thresholds share one join and one sort."""
-    matches = match_at_thresholds(evaluation.predictions, evaluation.truth, iou_thresholds, evaluation.crowds)
+    matches = match_at_thresholds(evaluation.predictions, evaluation.truth, iou_thresholds, evaluation.census)
     hit_flags = {f"cum_tp_{n}": F.expr(f"int(tp_{n})") for n in range(len(iou_thresholds))}
     ranked = _by_confidence(matches.drop("image_id"), _CURVE).sum_so_far(position=F.lit(1), **hit_flags).rows
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from boxframe.evaluation.base import Evaluation
 from boxframe.functions.geometry import Box
 from boxframe.operators.joins import add_up, join_lookup
-from boxframe.operators.overlap import Crowds, as_others, best_overlaps
+from boxframe.operators.overlap import Census, as_others, best_overlaps
 from boxframe.operators.ranking import top_rows_per_group
 from boxframe.schemas import CORNERS, PREDICTION_KEY, TRUTH_KEY
 from boxframe.session import materialize
@@ -24,18 +24,18 @@ def largest_misses(evaluation: Evaluation, k: int = 20) -> DataFrame:
     on = ["run_name", "image_id"]
     nearby = join_lookup(evaluation.predictions.select(*on, *CORNERS), largest.select(*on), on, "left_semi")
     nearby = as_others(materialize(nearby))
-    reviewed = best_overlaps(largest, nearby, on, Crowds.find(largest, nearby), best_iou=F.lit(True))
+    reviewed = best_overlaps(largest, nearby, on, Census.of(largest, nearby), best_iou=F.lit(True))
     return reviewed.select("run_name", "category", "position", "annotation_id", "image_id", "area", "best_iou")
 
 
 def explain_false_alarms(evaluation: Evaluation) -> DataFrame:
     """Each unmatched prediction with its best IoU on its own class and on others, and the `cause` they imply."""
     alarms = evaluation.matches(keep=CORNERS).where("NOT tp").select(*PREDICTION_KEY, "category", *CORNERS)
-    if evaluation.crowds:
+    if evaluation.census.has_crowds:
         alarms = materialize(alarms)
     truth = as_others(evaluation.truth.selectExpr("image_id", "category AS true_category", *CORNERS))
     same_class = F.expr("category <=> true_category")
-    overlaps = best_overlaps(alarms, truth, ["image_id"], evaluation.crowds, same_iou=same_class, other_iou=~same_class)
+    overlaps = best_overlaps(alarms, truth, ["image_id"], evaluation.census, same_iou=same_class, other_iou=~same_class)
     same, other = F.col("same_iou"), F.col("other_iou")
     cause = (
         F.when(same >= evaluation.iou_threshold, "duplicate")

@@ -14,6 +14,7 @@ from boxframe.functions.geometry import Box
 from boxframe.functions.numbers import precision_recall_f1, ratio
 from boxframe.operators.distributions import attribute_values
 from boxframe.operators.joins import add_up
+from boxframe.operators.matching import match_by_confidence
 from boxframe.operators.ranking import with_position
 from boxframe.operators.suppression import DEFAULT_CONFIDENCE, confident
 from boxframe.schemas import CONDITIONS, UNKNOWN_CLASS
@@ -102,12 +103,14 @@ def confusion_counts(evaluation: Evaluation, min_confidence: float = DEFAULT_CON
 
     An invented object has the true class 'background', and a missed one is predicted as 'background'.
     """
-    across_classes = replace(
-        evaluation,
-        predictions=confident(evaluation.predictions, min_confidence),
-        rows=evaluation.rows.withColumn("true_category", F.col("category")),
+    matches = match_by_confidence(
+        confident(evaluation.predictions, min_confidence),
+        evaluation.truth.withColumn("true_category", F.col("category")),
+        evaluation.iou_threshold,
+        by_class=False,
+        keep_truth=["true_category"],
+        census=evaluation.census,
     )
-    matches = across_classes.matches(keep_truth=["true_category"], by_class=False)
     cell = ["run_name", "true_category", "predicted_category"]
 
     # All truth starts out as missed, and each match moves one box from there to the predicted class.

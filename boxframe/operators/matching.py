@@ -4,7 +4,7 @@ Predictions need `pred_id`, `run_name`, `image_id`, `category`, `pred_conf` and
 `annotation_id`, `image_id`, `category` and the corners. The ids may be of any type that sorts, and have to
 be unique only within an image. Runs never compete with each other.
 
-Finding the crowded images takes a scan, so callers that match the same tables twice can pass `crowds`.
+Finding the crowded images takes a scan, so callers that match the same tables twice can pass its `census`.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from boxframe.limits import CROWD_ROWS
 from boxframe.operators.crowd_matching import match_by_proposals
-from boxframe.operators.overlap import OTHER_CORNERS, Crowds, as_others, join_by_picture, join_on_grid
+from boxframe.operators.overlap import OTHER_CORNERS, Census, as_others, join_by_picture, join_on_grid
 from boxframe.operators.ranking import top_rows_per_group
 from boxframe.schemas import CORNERS, PREDICTION_KEY, TRUTH_KEY, require_columns
 
@@ -47,7 +47,7 @@ def match_in_input_order(
     truth: DataFrame,
     iou_threshold: float = DEFAULT_IOU,
     keep: Sequence[str] = (),
-    crowds: Crowds | None = None,
+    census: Census | None = None,
 ) -> DataFrame:
     """One row per prediction with `tp` and the `annotation_id` it won, plus its columns in `keep`.
 
@@ -56,7 +56,7 @@ def match_in_input_order(
     on another and nothing has to be done in sequence.
     """
     on = ["image_id", "category"]
-    predictions, truth, crowds = _prepare(predictions, truth, [iou_threshold], on, keep, (), crowds)
+    predictions, truth, census = _prepare(predictions, truth, [iou_threshold], on, keep, (), census)
     own_columns, rivals = [*_ALWAYS_KEPT, *keep], [*on, "run_name", "annotation_id"]
 
     def picks(pairs: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def match_in_input_order(
         winners = claims.groupBy(*TRUTH_KEY).agg(F.min("pred_id").alias("pred_id"))
         return many.select(*own_columns).join(winners, PREDICTION_KEY, "left")
 
-    matched = crowds.route(predictions, truth, ordinary, crowded)
+    matched = census.route(predictions, truth, ordinary, crowded)
     return matched.selectExpr(*own_columns, "annotation_id IS NOT NULL AS tp", "annotation_id")
 
 
@@ -84,24 +84,24 @@ def match_by_confidence(
     by_class: bool = True,
     keep: Sequence[str] = (),
     keep_truth: Sequence[str] = (),
-    crowds: Crowds | None = None,
+    census: Census | None = None,
 ) -> DataFrame:
     """One row per prediction with `tp` and the `annotation_id` and `iou` of the box it took.
 
     By falling confidence, then `pred_id`, each prediction takes the free box that it overlaps most (ties:
     lowest id). `keep` and `keep_truth` name further columns of the prediction and of the box to return.
     """
-    pairs = _take_turns(predictions, truth, [iou_threshold], by_class, keep, keep_truth, crowds)
+    pairs = _take_turns(predictions, truth, [iou_threshold], by_class, keep, keep_truth, census)
     outcomes = pairs.where("held_0 = annotation_id OR (held_0 IS NULL AND is_first)")
     of_box = [f"nvl2(held_0, {name}, NULL) AS {name}" for name in ("annotation_id", "iou", *keep_truth)]
     return outcomes.selectExpr(*_ALWAYS_KEPT, *keep, "held_0 IS NOT NULL AS tp", *of_box)
 
 
 def match_at_thresholds(
-    predictions: DataFrame, truth: DataFrame, iou_thresholds: Sequence[float], crowds: Crowds | None = None
+    predictions: DataFrame, truth: DataFrame, iou_thresholds: Sequence[float], census: Census | None = None
 ) -> DataFrame:
     """`match_by_confidence` at several thresholds from one join, with the flags `tp_0`, `tp_1` and so on."""
-    pairs = _take_turns(predictions, truth, iou_thresholds, True, (), (), crowds)
+    pairs = _take_turns(predictions, truth, iou_thresholds, True, (), (), census)
     flags = [f"held_{n} IS NOT NULL AS tp_{n}" for n in range(len(iou_thresholds))]
     return pairs.where("is_first").selectExpr(*_ALWAYS_KEPT, *flags)
 
@@ -113,14 +113,14 @@ def _take_turns(
     by_class: bool,
     keep: Sequence[str],
     keep_truth: Sequence[str],
-    crowds: Crowds | None,
+    census: Census | None,
 ) -> DataFrame:
     """Candidate pairs, at least one row per prediction, with the box `held_<n>` that it took at each threshold.
 
     Exactly one row of each prediction has `is_first`.
     """
     on = ["image_id", "category"] if by_class else ["image_id"]
-    predictions, truth, crowds = _prepare(predictions, truth, thresholds, on, keep, keep_truth, crowds)
+    predictions, truth, census = _prepare(predictions, truth, thresholds, on, keep, keep_truth, census)
     own_columns, box_columns = [*_ALWAYS_KEPT, *keep], ["annotation_id", "iou", *keep_truth]
 
     def ordinary(few: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -128,15 +128,15 @@ def _take_turns(
         return _fold(pairs.select(*own_columns, *box_columns), [*on, "run_name"], thresholds)
 
     def crowded(many: DataFrame, boxes: DataFrame) -> DataFrame:
-        if _has_a_small_side(many, crowds):
+        if census.most_matches <= CROWD_ROWS.of(many):
             pairs = join_on_grid(many, boxes, on, min(thresholds)).select(*_ALWAYS_KEPT, *box_columns)
-            settled = _fold(_decisive_pairs(pairs, thresholds, crowds), [*on, "run_name"], thresholds)
+            settled = _fold(_decisive_pairs(pairs, thresholds, census), [*on, "run_name"], thresholds)
         else:
             settled = match_by_proposals(many, boxes, on, thresholds).withColumn("is_first", F.lit(True))
         settled = settled.drop("category", "pred_conf")
         return many.select(*own_columns).join(settled, PREDICTION_KEY, "left").fillna(True, "is_first")
 
-    return crowds.route(predictions, truth, ordinary, crowded)
+    return census.route(predictions, truth, ordinary, crowded)
 
 
 def _fold(pairs: DataFrame, contest: Sequence[str], thresholds: Sequence[float]) -> DataFrame:
@@ -155,15 +155,7 @@ def _fold(pairs: DataFrame, contest: Sequence[str], thresholds: Sequence[float])
     )
 
 
-def _has_a_small_side(predictions: DataFrame, crowds: Crowds) -> bool:
-    """Whether every crowded image has either few truth boxes or, in each run, few predictions."""
-    limit = CROWD_ROWS.of(predictions)
-    if crowds.most_matches <= limit:
-        return True
-    return predictions.groupBy("image_id", "run_name").count().where(f"count > {limit}").isEmpty()
-
-
-def _decisive_pairs(pairs: DataFrame, thresholds: Sequence[float], crowds: Crowds) -> DataFrame:
+def _decisive_pairs(pairs: DataFrame, thresholds: Sequence[float], census: Census) -> DataFrame:
     """Of images with a small side, just the pairs that can be accepted. The matching stays the same.
 
     If the small side has n rows, a run has n matches at most. So a prediction that finds a free box finds it
@@ -172,7 +164,7 @@ def _decisive_pairs(pairs: DataFrame, thresholds: Sequence[float], crowds: Crowd
     """
     limit = CROWD_ROWS.of(pairs)
     pairs = top_rows_per_group(pairs, limit, PREDICTION_KEY, [F.desc("iou"), "annotation_id"])
-    if crowds.most_boxes > limit:
+    if census.most_boxes > limit:
         graded = pairs.withColumn("grade", F.expr(" + ".join(f"int(iou >= {float(t)}D)" for t in thresholds)))
         pairs = top_rows_per_group(graded, limit, [*TRUTH_KEY, "grade"], [F.desc("pred_conf"), "pred_id"])
     return pairs.drop("position", "grade")
@@ -185,12 +177,12 @@ def _prepare(
     on: Sequence[str],
     keep: Sequence[str],
     keep_truth: Sequence[str],
-    crowds: Crowds | None,
-) -> tuple[DataFrame, DataFrame, Crowds]:
+    census: Census | None,
+) -> tuple[DataFrame, DataFrame, Census]:
     if not thresholds or not all(0 < threshold <= 1 for threshold in thresholds):
         raise ValueError(f"IoU thresholds must lie above 0 and at most at 1, not {list(thresholds)}")
     require_columns(predictions, [*PREDICTION_COLUMNS, *keep], "predictions")
     require_columns(truth, [*TRUTH_COLUMNS, *keep_truth], "truth")
     predictions = predictions.select(*dict.fromkeys([*PREDICTION_COLUMNS, *keep]))
     truth = as_others(truth.select("annotation_id", *on, *CORNERS, *keep_truth))
-    return predictions, truth, Crowds.find(predictions, truth) if crowds is None else crowds
+    return predictions, truth, Census.of(predictions, truth) if census is None else census

@@ -2,7 +2,7 @@
 
 Nearly all pictures hold a few dozen boxes, and an equi-join on the picture compares those cheaply. But one
 name can stand for millions of boxes, for instance when cameras save every frame under the same name.
-`Crowds` finds such names first, and `join_on_grid` spreads their boxes over many tasks by size and place.
+`Census` finds such names first, and `join_on_grid` spreads their boxes over many tasks by size and place.
 
 Throughout, `boxes` holds its corners in `bbox_*` and `others` in `other_*` (see `as_others`).
 """
@@ -10,16 +10,16 @@ Throughout, `boxes` holds its corners in `bbox_*` and `others` in `other_*` (see
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from boxframe.functions.geometry import Box, iou, may_intersect
 from boxframe.limits import CROWD_ROWS
-from boxframe.operators.joins import join_lookup, union_all
+from boxframe.operators.joins import add_up, join_lookup, union_all
 from boxframe.schemas import CORNERS
-from boxframe.session import list_if_few, materialize, spread_by
+from boxframe.session import list_if_few, materialize, shuffle_partitions, spread_by
 
 OTHER_CORNERS = ("other_x1", "other_y1", "other_x2", "other_y2")
 
@@ -33,6 +33,9 @@ _CELLS_PER_AXIS = 64
 # Handling a row costs about as much as comparing it with this many boxes.
 _ROW_COST = 8
 
+# The most boxes that one task holds in a hash table.
+_HASHED_ROWS = 500_000
+
 PairPlan = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -42,61 +45,90 @@ def as_others(boxes: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Crowds:
-    """The pictures with too many pairs of boxes for one task: a list if they are few, else a table."""
+class Census:
+    """What one scan of the key columns tells about comparing `boxes` with `others`."""
 
     key: str
-    pictures: list | DataFrame
+    crowded: list | DataFrame
+    """The pictures with too many pairs of boxes for one task: a list if they are few, else a table."""
     most_boxes: int = 0
-    """The most rows of `boxes` in any of them."""
+    """The most `boxes` that one run has in a crowded picture."""
     most_matches: int = 0
-    """The most rows that any of them has on both sides, which bounds a one-to-one matching."""
+    """The most rows that a crowded picture has on both sides, which bounds a one-to-one matching."""
+    n_others: int | None = None
+    """The number of `others`, if the scan has told."""
+    runs: list[str] | None = None
+    """The names of the runs, if the scan has told."""
+
+    @classmethod
+    def of(cls, boxes: DataFrame, others: DataFrame) -> Census:
+        """The census for comparing each run's `boxes` with the `others` of the same `image_id`."""
+        sides = boxes.selectExpr("image_id", "run_name", "1 AS n_boxes", "0 AS n_others")
+        counts = (
+            add_up(["image_id", "run_name"], sides, others.selectExpr("image_id", "1 AS n_others"))
+            .groupingSets([["image_id"], ["run_name"]], "image_id", "run_name")
+            .agg(F.expr("max(n_boxes) AS n_boxes"), F.expr("sum(n_others) AS n_others"))
+        )
+        is_total = F.col("image_id").isNull()
+        listed = list_if_few(counts.where(is_total | _is_crowded(counts)))
+        if listed is None:
+            return cls._from_counts("image_id", counts.where(~is_total))
+        totals = [row for row in listed if row.image_id is None]
+        return replace(
+            cls._from_list("image_id", [row for row in listed if row.image_id is not None]),
+            n_others=sum(row.n_others for row in totals),
+            runs=[row.run_name for row in totals if row.n_boxes],
+        )
 
     @classmethod
-    def find(cls, boxes: DataFrame, others: DataFrame, key: str = "image_id") -> Crowds:
-        """The crowded pictures when `boxes` are compared with `others`. Only the key column is read."""
-        sides = boxes.selectExpr(key, "1 AS n_boxes", "0 AS n_others").union(others.selectExpr(key, "0", "1"))
-        return cls._among(sides.groupBy(key).sum("n_boxes", "n_others").toDF(key, "n_boxes", "n_others"), key)
+    def within(cls, boxes: DataFrame, group: Sequence[str], key: str = "image_id") -> Census:
+        """The census for comparing the boxes of each `group` with each other."""
+        counts = boxes.groupBy(*group).count().selectExpr(key, "count AS n_boxes", "count AS n_others")
+        listed = list_if_few(counts.where(_is_crowded(counts)))
+        return cls._from_counts(key, counts) if listed is None else cls._from_list(key, listed)
 
     @classmethod
-    def find_within(cls, boxes: DataFrame, group: Sequence[str], key: str = "image_id") -> Crowds:
-        """The crowded pictures when the boxes of each `group` are compared with each other."""
-        return cls._among(boxes.groupBy(*group).count().selectExpr(key, "count AS n_boxes", "count AS n_others"), key)
+    def _from_list(cls, key: str, crowded: list[Row]) -> Census:
+        most_boxes = max((row.n_boxes for row in crowded), default=0)
+        most_matches = max((min(row.n_boxes, row.n_others) for row in crowded), default=0)
+        return cls(key, sorted({row[key] for row in crowded}), most_boxes, most_matches)
 
     @classmethod
-    def _among(cls, counts: DataFrame, key: str) -> Crowds:
-        work = f"(n_boxes + {_ROW_COST}D) * (n_others + {_ROW_COST}D)"
-        crowded = counts.where(f"{work} > {(CROWD_ROWS.of(counts) + _ROW_COST) ** 2}")
-        crowded = crowded.selectExpr(key, "n_boxes", "least(n_boxes, n_others) AS n_matches")
-        listed = list_if_few(crowded)
-        if listed == []:
-            return cls(key, [])
-        if listed:
-            pictures, n_boxes, n_matches = zip(*listed)
-            return cls(key, sorted(set(pictures)), max(n_boxes), max(n_matches))
-        crowded = materialize(crowded)
-        most_boxes, most_matches = crowded.groupBy().max("n_boxes", "n_matches").first()
-        return cls(key, materialize(crowded.select(key).distinct()), most_boxes, most_matches)
-
-    def __bool__(self) -> bool:
-        return self.pictures != []
+    def _from_counts(cls, key: str, counts: DataFrame) -> Census:
+        crowded = materialize(counts.where(_is_crowded(counts)))
+        most = crowded.selectExpr("coalesce(max(n_boxes), 0)", "coalesce(max(least(n_boxes, n_others)), 0)")
+        return cls(key, materialize(crowded.select(key).distinct()), *most.first())
+
+    @property
+    def has_crowds(self) -> bool:
+        return self.crowded != []
 
     def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary pictures and the rows of crowded ones."""
-        if isinstance(self.pictures, list):
-            is_crowded = F.col(self.key).isin(self.pictures)
+        if isinstance(self.crowded, list):
+            is_crowded = F.col(self.key).isin(self.crowded)
             return df.where(~is_crowded), df.where(is_crowded)
-        ordinary, crowded = (join_lookup(df, self.pictures, [self.key], how) for how in ("anti", "semi"))
+        ordinary, crowded = (join_lookup(df, self.crowded, [self.key], how) for how in ("left_anti", "left_semi"))
         return ordinary, crowded
 
     def route(self, boxes: DataFrame, others: DataFrame, ordinary: PairPlan, crowded: PairPlan) -> DataFrame:
         """Apply one plan to the ordinary pictures and another to the crowded ones, and unite the results."""
-        if not self:
-            return ordinary(boxes, others)
+        if not self.has_crowds:
+            return ordinary(boxes, self._hashed_if_small(others))
         (few_boxes, many_boxes), (few_others, many_others) = self.split(boxes), self.split(others)
         if self.most_boxes > CROWD_ROWS.of(boxes):
             many_boxes = spread_by(many_boxes)
-        return ordinary(few_boxes, few_others).unionByName(crowded(many_boxes, many_others))
+        return ordinary(few_boxes, self._hashed_if_small(few_others)).unionByName(crowded(many_boxes, many_others))
+
+    def _hashed_if_small(self, others: DataFrame) -> DataFrame:
+        """Without crowds the partitions are even. If each fits in memory, a hash join saves two sorts."""
+        fits = self.n_others is not None and self.n_others <= _HASHED_ROWS * shuffle_partitions(others.sparkSession)
+        return others.hint("shuffle_hash") if fits else others
+
+
+def _is_crowded(counts: DataFrame) -> Column:
+    work = f"(n_boxes + {_ROW_COST}D) * (n_others + {_ROW_COST}D)"
+    return F.expr(f"{work} > {(CROWD_ROWS.of(counts) + _ROW_COST) ** 2}")
 
 
 def join_by_picture(
@@ -159,9 +191,9 @@ def _cell(coordinate: str) -> str:
     return f"if(level = {_LAST_LEVEL}, 0, floor({bounded} / shiftleft(1, level)))"
 
 
-def overlapping_pairs(boxes: DataFrame, others: DataFrame, on: Sequence[str], crowds: Crowds) -> DataFrame:
+def overlapping_pairs(boxes: DataFrame, others: DataFrame, on: Sequence[str], census: Census) -> DataFrame:
     """Every pair with equal `on` and an `iou` above 0."""
-    return crowds.route(
+    return census.route(
         boxes,
         others,
         ordinary=lambda few, partners: join_by_picture(few, partners, on),
@@ -170,7 +202,7 @@ def overlapping_pairs(boxes: DataFrame, others: DataFrame, on: Sequence[str], cr
 
 
 def best_overlaps(
-    boxes: DataFrame, others: DataFrame, on: Sequence[str], crowds: Crowds, **partners: Column
+    boxes: DataFrame, others: DataFrame, on: Sequence[str], census: Census, **partners: Column
 ) -> DataFrame:
     """Add to each box, under each name, its highest IoU with the others that meet the condition, or 0.
 
@@ -189,4 +221,4 @@ def best_overlaps(
         pairs = join_on_grid(many, many_others.distinct(), on)
         return union_all(pairs, many).groupBy(*identity).agg(*highest)
 
-    return crowds.route(boxes, others, ordinary, crowded)
+    return census.route(boxes, others, ordinary, crowded)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from boxframe.functions.geometry import DEFAULT_FRAME, Box, Frame
 from boxframe.operators.annotations import labelled_boxes
 from boxframe.operators.joins import join_lookup
-from boxframe.operators.overlap import Crowds, as_others, best_overlaps
+from boxframe.operators.overlap import Census, as_others, best_overlaps
 from boxframe.operators.quantiles import describe_exactly
 from boxframe.operators.ranking import top_rows
 from boxframe.schemas import CORNERS, require_columns
@@ -81,9 +81,9 @@ def overlap_profile(objects: DataFrame, picture: str = "doc_id", position: str =
     boxes = labelled_boxes(objects).select(picture, position, "split", "category", *CORNERS)
     shapes = boxes.groupBy(picture, *CORNERS).agg(F.min(position).alias("first"), F.max(position).alias("last"))
     is_another_box = (F.col(position) != F.col("first")) | (F.col(position) != F.col("last"))
-    crowds = Crowds.find_within(boxes, [picture], picture)
+    census = Census.within(boxes, [picture], picture)
     return (
-        best_overlaps(boxes, as_others(shapes), [picture], crowds, overlap=is_another_box)
+        best_overlaps(boxes, as_others(shapes), [picture], census, overlap=is_another_box)
         .groupBy("split", "category", F.expr("int(least(floor(10 * overlap), 9)) AS bin"))
         .agg(F.count("*").alias("n"), F.avg("overlap").alias("mean_overlap"))
     )

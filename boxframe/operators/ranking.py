@@ -60,6 +60,8 @@ class OrderedScan:
     n_slices: int
     group_by: Sequence[str]
     order_by: Sequence[str]
+    is_dealt: bool = False
+    """Whether an earlier scan has already dealt the slices out to the partitions."""
 
     @classmethod
     def of(cls, df: DataFrame, group_by: Sequence[str], order_by: Sequence[str]) -> OrderedScan:
@@ -109,8 +111,10 @@ class OrderedScan:
         )
         belongs = (F.col(SLICE) == F.col("carried_into")) & (group == F.col("carried_for"))
         totals = {name: F.coalesce(combine(F.col(name), F.col(f"carried_{name}")), name) for name in values}
-        scanned = self.sliced.withColumns(local).join(F.broadcast(carried), belongs, "left")
-        return replace(self, sliced=scanned.withColumns(totals).drop(*carried.columns))
+        n_partitions = min(self.n_slices, shuffle_partitions(self.sliced.sparkSession))
+        dealt = self.sliced if self.is_dealt else self.sliced.repartitionById(n_partitions, SLICE)
+        scanned = dealt.withColumns(local).join(F.broadcast(carried), belongs, "left")
+        return replace(self, sliced=scanned.withColumns(totals).drop(*carried.columns), is_dealt=True)
 
 
 def with_position(

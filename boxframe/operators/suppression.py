@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from boxframe.functions.geometry import Box, iou, may_intersect
 from boxframe.operators.joins import add_up, join_lookup, union_all
-from boxframe.operators.overlap import Crowds, as_others, join_on_grid
+from boxframe.operators.overlap import Census, as_others, join_on_grid
 from boxframe.schemas import CORNERS, require_columns
 from boxframe.session import materialize
 
@@ -30,9 +30,9 @@ def suppress_overlaps(predictions: DataFrame, max_iou: float = DEFAULT_SUPPRESSI
         raise ValueError(f"max_iou must be at least 0 and below 1, not {max_iou}")
     require_columns(predictions, ["pred_id", *_GROUP, "pred_conf", *CORNERS], "predictions")
     ranked = predictions.selectExpr(*_GROUP, "struct(-pred_conf AS weakness, pred_id) AS turn", *CORNERS)
-    crowds = Crowds.find_within(ranked, _GROUP)
-    if crowds:
-        ordinary, crowded = crowds.split(ranked)
+    census = Census.within(ranked, _GROUP)
+    if census.has_crowds:
+        ordinary, crowded = census.split(ranked)
         kept = _suppress_in_one_task(ordinary, max_iou).unionByName(_suppress_in_passes(crowded, max_iou))
     else:
         kept = _suppress_in_one_task(ranked, max_iou)

@@ -22,7 +22,7 @@ def pair_iou(spark: SparkSession, data_dir: str) -> DataFrame:
     """The IoU of every prediction with each truth box of its image and class that it overlaps."""
     evaluation = evaluation_of(spark, data_dir)
     truth = as_others(evaluation.truth.select(*TRUTH_COLUMNS))
-    pairs = overlapping_pairs(evaluation.predictions, truth, ["image_id", "category"], evaluation.crowds)
+    pairs = overlapping_pairs(evaluation.predictions, truth, ["image_id", "category"], evaluation.census)
     return pairs.select("pred_id", "annotation_id", "run_name", "image_id", "category", "iou")
 
 

@@ -1,6 +1,9 @@
 """Parquet tables in a data folder."""
 
+from contextlib import suppress
+
 import pyarrow.parquet as pq
+from pyspark.errors import PySparkTypeError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -19,10 +22,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_parquet(spark: SparkSession, location: str) -> DataFrame:
     """Scan a Parquet file or folder. A single file's schema is taken from its footer, which saves a Spark job."""
     source = Folder(qualify(spark, location))
-    if not source.is_file():
-        return spark.read.parquet(location)
-    with source.open() as file:
-        return spark.read.schema(from_arrow_schema(pq.read_schema(file))).parquet(location)
+    reader = spark.read
+    if source.is_file():
+        with source.open() as file, suppress(PySparkTypeError):
+            reader = reader.schema(from_arrow_schema(pq.read_schema(file)))
+    return reader.parquet(location)
 
 
 def spread_over_cores(scan: DataFrame) -> DataFrame:

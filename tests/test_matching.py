@@ -6,7 +6,7 @@ import pytest
 
 from boxframe.limits import CROWD_ROWS
 from boxframe.operators.matching import match_at_thresholds, match_by_confidence, match_in_input_order
-from boxframe.operators.overlap import Crowds, as_others, join_on_grid
+from boxframe.operators.overlap import Census, as_others, join_on_grid
 from boxframe.operators.suppression import suppress_overlaps
 from boxframe.schemas import CORNERS
 from tests import brute_force
@@ -123,7 +123,9 @@ def test_the_grid_finds_every_overlapping_pair_once(spark, min_iou):
 
 @pytest.mark.parametrize("scene", ["many boxes"], indirect=True)
 def test_only_the_busy_image_counts_as_crowded(scene):
-    assert Crowds.find(*scene) == Crowds("image_id", ["busy.jpg"], most_boxes=5, most_matches=5)
+    census = Census.of(*scene)
+    assert (census.crowded, census.most_boxes, census.most_matches) == (["busy.jpg"], 5, 5)
+    assert (census.n_others, census.runs) == (108, ["first", "second"])
 
 
 @pytest.mark.parametrize("scene", ["ordinary", "many predictions"], indirect=True)
