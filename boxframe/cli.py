@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boxframe.detector.inference import OnnxDetector, detect_objects, with_mirror_image
 from boxframe.detector.regions import DEFAULT_IMAGE_SIZE, RegionDetector
 from boxframe.detector.training import TRIAL_SETTINGS, TrainingData, TrainingSettings, train, tune
+from boxframe.frames import materialize
 from boxframe.functions.paths import label_folder
 from boxframe.jobs.analysis import analyse_dataset
 from boxframe.jobs.evaluation import score_prediction_folder
@@ -19,7 +20,7 @@ from boxframe.operators.joins import union_all
 from boxframe.operators.matching import DEFAULT_IOU
 from boxframe.operators.suppression import DEFAULT_CONFIDENCE
 from boxframe.plans.catalog import all_queries
-from boxframe.session import build_session, materialize
+from boxframe.session import build_session
 from boxframe.settings import DatasetSettings
 from boxframe.sinks.manifest import Manifest
 from boxframe.sinks.tables import store

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from boxframe.detector.examples import BACKGROUND_ID
 from boxframe.detector.regions import N_DESCRIPTORS, class_probabilities, region_features
+from boxframe.frames import materialize
 from boxframe.operators.rowwise import map_rows
 from boxframe.operators.sampling import random_order
 from boxframe.operators.suppression import DEFAULT_CONFIDENCE
-from boxframe.session import materialize, shuffle_partitions
+from boxframe.session import shuffle_partitions
 
 # Averaging only pays when each task takes a fair number of steps on its own.
 _MIN_PICTURES_PER_TASK = 256

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxframe.detector.regions import DEFAULT_IMAGE_SIZE, find_regions
+from boxframe.frames import materialize, small_table
 from boxframe.functions.geometry import Frame
 from boxframe.functions.paths import file_name, label_folder, parent_folder, stem
 from boxframe.operators.matching import match_by_confidence
 from boxframe.schemas import CORNERS
-from boxframe.session import materialize, small_table
 from boxframe.sources.box_files import LABEL_LINE, parse_box_files
 from boxframe.sources.pictures import Decoder, Pixels, map_pictures
 

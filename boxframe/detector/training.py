@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from boxframe.detector.epochs import Recipe, Scores, deal_examples, run_epoch
 from boxframe.detector.examples import build_examples
 from boxframe.detector.regions import DEFAULT_IMAGE_SIZE, RegionDetector
+from boxframe.frames import small_table
 from boxframe.operators.batching import DEFAULT_BATCH_SIZE
 from boxframe.operators.sampling import DEFAULT_SEED
-from boxframe.session import small_table
 from boxframe.sinks.tables import StoredTable, store
 from boxframe.sources.pictures import Decoder
 from boxframe.storage import Folder, qualify

@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boxframe.frames import hold
 from boxframe.operators.annotations import in_split, labelled_boxes
 from boxframe.operators.joins import repeat_for_each
 from boxframe.operators.matching import (
@@ -20,7 +21,6 @@ from boxframe.operators.matching import (
 )
 from boxframe.operators.overlap import Census
 from boxframe.schemas import require_columns
-from boxframe.session import hold
 
 
 @dataclass(frozen=True)

@@ -7,8 +7,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boxframe.frames import materialize, spread_by
 from boxframe.operators.sampling import DEFAULT_SEED
-from boxframe.session import materialize, spread_by
 
 _RESAMPLES_PER_TASK = 250
 

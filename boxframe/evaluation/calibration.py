@@ -4,9 +4,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from boxframe.frames import materialize
 from boxframe.operators.joins import join_lookup
 from boxframe.operators.ranking import SLICE, cut_into_slices
-from boxframe.session import materialize
 
 _SLICES_PER_MERGE = 64
 _LOOKUP_BINS = 256

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxframe.evaluation.base import Evaluation, count_outcomes
+from boxframe.frames import hold, materialize
 from boxframe.functions.geometry import Box
 from boxframe.functions.numbers import ratio
 from boxframe.operators.joins import add_up, join_lookup
 from boxframe.operators.matching import match_at_thresholds
 from boxframe.operators.ranking import OrderedScan
-from boxframe.session import hold, materialize
 
 # The overlap thresholds 0.50, 0.55, ..., 0.95 that COCO averages over.
 COCO_THRESHOLDS = tuple(pct / 100 for pct in range(50, 100, 5))

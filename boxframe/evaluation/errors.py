@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxframe.evaluation.base import Evaluation
+from boxframe.frames import materialize
 from boxframe.functions.geometry import Box
 from boxframe.operators.joins import add_up, join_lookup
 from boxframe.operators.overlap import Census, as_others, best_overlaps
 from boxframe.operators.ranking import top_rows_per_group
 from boxframe.schemas import CORNERS, PREDICTION_KEY, TRUTH_KEY
-from boxframe.session import materialize
 
 # From this IoU on, a false alarm is taken to be aimed at an object rather than at the background.
 NEAR_IOU = 0.1

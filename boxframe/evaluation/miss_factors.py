@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxframe.evaluation.base import Evaluation
+from boxframe.frames import materialize, small_table
 from boxframe.functions.geometry import SMALL_AREA, Box
 from boxframe.operators.joins import join_lookup
 from boxframe.schemas import TRUTH_KEY
-from boxframe.session import materialize, small_table
 
 # The model's coefficients, each with the feature that it multiplies.
 FEATURES = {

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxframe.evaluation.base import Evaluation, count_outcomes
+from boxframe.frames import materialize, small_table
 from boxframe.functions.geometry import Box
 from boxframe.functions.numbers import precision_recall_f1, ratio
 from boxframe.operators.distributions import attribute_values
@@ -18,7 +19,6 @@ from boxframe.operators.matching import match_by_confidence
 from boxframe.operators.ranking import with_position
 from boxframe.operators.suppression import DEFAULT_CONFIDENCE, confident
 from boxframe.schemas import CONDITIONS, UNKNOWN_CLASS
-from boxframe.session import materialize, small_table
 
 MEASURES = ("precision", "recall", "f1")
 BACKGROUND = "background"
@@ -34,13 +34,13 @@ def input_order_scores(
     """
     matches = evaluation.matches_in_input_order() if matches is None else matches
     group = ["run_name", "category"]
-    per_image = evaluation.rows.groupBy("image_id", "category").count()
+    per_image = evaluation.rows.where("image_id IS NOT NULL").groupBy("image_id", "category").count()
     visited = evaluation.predictions.select("run_name", "image_id").distinct()
     counts = add_up(
         group,
         count_outcomes(matches, *group),
         per_image.join(visited, "image_id").selectExpr(*group, "count AS n_visited"),
-        evaluation.per_run(evaluation.rows.groupBy("category").agg(F.count("*").alias("n_rows"))),
+        evaluation.per_run(per_image.groupBy("category").agg(F.sum("count").alias("n_rows"))),
     )
     in_scope = "n_rows" if count_skipped_images else "n_visited"
     counts = counts.selectExpr(*group, "tp", "fp", f"{in_scope} - tp AS fn", f"n_rows - {in_scope} AS n_skipped")

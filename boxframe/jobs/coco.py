@@ -1,8 +1,9 @@
 """Reading, profiling and writing datasets in COCO format."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boxframe.frames import materialize
 from boxframe.functions.geometry import Box
 from boxframe.functions.paths import parent_folder
 from boxframe.operators.distributions import distribution
@@ -10,7 +11,6 @@ from boxframe.operators.joins import join_lookup, union_all
 from boxframe.operators.profiles import area_profile, center_heatmap, crowding_histogram
 from boxframe.operators.quantiles import describe_exactly
 from boxframe.schemas import CORNERS, require_columns
-from boxframe.session import materialize
 from boxframe.sinks.files import joined_lines, piece_of, read_back, write_pieces
 from boxframe.sinks.tables import Screened, ScreenedTable, VersionedFolder, store, store_report
 from boxframe.sources.box_files import lines_of
@@ -29,9 +29,11 @@ def ingest_coco(files: DataFrame, output: str) -> Screened:
 
 
 def profile_coco(files: DataFrame, output: str) -> dict[str, DataFrame]:
-    """Profile the splits of a COCO dataset, and write the report's tables to `output`."""
-    records = materialize(parse_coco_documents(files))
-    sound = records.where("reason IS NULL")
+    """Profile the splits of a COCO dataset, and write the report's tables to `output`.
+
+    The parsed `records` are stored there too, with the ignored files, listings and entries in their quarantine.
+    """
+    sound = ScreenedTable(files.sparkSession, f"{output}/records").replace(parse_coco_documents(files)).accepted
     boxes = with_named_boxes(sound.where("kind = 'entry'"))
     images = sound.groupBy("split", "file_path", "coco_image_id", "img_width", "img_height").agg(
         F.expr("count_if(kind = 'entry') AS n_boxes")
@@ -42,7 +44,6 @@ def profile_coco(files: DataFrame, output: str) -> dict[str, DataFrame]:
         "boxes_per_image": crowding_histogram(images),
         "box_area": area_profile(boxes),
         "center_heatmap": center_heatmap(boxes),
-        "ignored": records.where("reason IS NOT NULL").select("file_path", "split", "kind", "entry_no", "reason"),
     }
     return store_report(files.sparkSession, output, tables)
 
@@ -107,7 +108,7 @@ def export_coco(
 def _document_pieces(images: DataFrame, entries: DataFrame, class_names: DataFrame) -> DataFrame:
     """The text of the documents, with one image or entry per line, so that they can be read in parts."""
 
-    def listed(rows: DataFrame, section: int, unique_id: str, *fields) -> DataFrame:
+    def listed(rows: DataFrame, section: int, unique_id: str, *fields: Column | str) -> DataFrame:
         return (
             rows.withColumn("line", F.to_json(F.struct(*fields)))
             .groupBy("file_path", piece_of(unique_id).alias("piece"))

@@ -7,6 +7,7 @@ from boxframe.evaluation.base import Evaluation
 from boxframe.evaluation.calibration import apply_calibration, fit_calibration, outcomes_by_confidence
 from boxframe.evaluation.curves import average_precision, summarise_average_precision
 from boxframe.evaluation.scores import class_report, counts_per_image, input_order_scores
+from boxframe.frames import materialize
 from boxframe.functions.geometry import DEFAULT_FRAME, Frame
 from boxframe.functions.paths import file_name, label_folder, parent_folder, stem
 from boxframe.jobs.box_files import ingest_prediction_folder, store_lines
@@ -14,7 +15,6 @@ from boxframe.operators.annotations import in_split
 from boxframe.operators.joins import union_all
 from boxframe.operators.matching import DEFAULT_IOU
 from boxframe.schemas import CORNERS
-from boxframe.session import materialize
 from boxframe.sinks.tables import store, store_per_run, store_report
 from boxframe.sources.box_files import LABEL_LINE, PREDICTION_LINE, LineFormat, parse_box_files
 

@@ -1,10 +1,12 @@
 """Jobs that look at the pictures themselves. A bad file is reported and never stops them."""
 
+import hashlib
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boxframe.frames import materialize, spread_by
 from boxframe.functions.geometry import DEFAULT_FRAME, Frame
 from boxframe.functions.paths import image_file, parent_folder
 from boxframe.functions.picture_bytes import encode_png
@@ -13,11 +15,13 @@ from boxframe.operators.file_checks import audit_labels, with_true_size
 from boxframe.operators.joins import join_lookup
 from boxframe.operators.overlays import build_stencils, overlay_rectangles, paint
 from boxframe.operators.sampling import DEFAULT_SEED, draw_images
-from boxframe.session import materialize, spread_by
 from boxframe.sinks.tables import store
 from boxframe.sources.pictures import Decoder, Pixels, catalog_pictures, map_pictures
 from boxframe.storage import Folder, qualify
 
+# The longest file name, in bytes, that common file systems take.
+_MAX_NAME_BYTES = 255
+
 
 def measure_pictures(annotations: DataFrame, pictures: DataFrame, output: str) -> DataFrame:
     """Give each annotation its picture's true size, and list the unreadable files in `<output>/unreadable`."""
@@ -115,7 +119,7 @@ def draw_rectangles(
         if pixels is None:
             yield file["image_id"], "unreadable", None, None, None
             return
-        saved_as = f"pictures/{file['image_id']}.png"
+        saved_as = f"pictures/{_png_name(file['image_id'])}"
         Folder(address).write(saved_as, encode_png(paint(pixels, file["stencil"])))
         yield file["image_id"], "drawn", saved_as, pixels.shape[1], pixels.shape[0]
 
@@ -127,3 +131,9 @@ def draw_rectangles(
     )
     report = wanted.join(drawn, "image_id", "left").join(counts, "image_id", "left")
     return store(report.fillna({"status": "missing", "n_green": 0, "n_red": 0}), f"{output}/report")
+
+
+def _png_name(image_id: str) -> str:
+    """The name with '.png' added, so that 'a.jpg' and 'a.JPG' stay apart; its hash if that is too long."""
+    name = f"{image_id}.png".encode()
+    return name.decode() if len(name) <= _MAX_NAME_BYTES else f"{hashlib.sha256(name).hexdigest()}.png"

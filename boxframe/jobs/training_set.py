@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxframe.frames import materialize
 from boxframe.functions.geometry import Box, Frame
 from boxframe.functions.paths import label_file
 from boxframe.jobs.ingest import ingest_labels
@@ -13,7 +14,6 @@ from boxframe.operators.batching import as_samples
 from boxframe.operators.classes import encode_classes, train_class_ids
 from boxframe.operators.joins import join_lookup
 from boxframe.schemas import SPLITS, require_columns
-from boxframe.session import materialize
 from boxframe.settings import DatasetSettings
 from boxframe.sinks.files import joined_lines, piece_of, read_written_lines, spaced, write_pieces
 from boxframe.sinks.manifest import Manifest

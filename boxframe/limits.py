@@ -27,13 +27,13 @@ SLICE_ROWS = Limit("spark.boxframe.sliceRows", 100_000)
 BROADCAST_ROWS = Limit("spark.boxframe.broadcastRows", 100_000)
 
 # Up to this many keys (crowded images, run names) are written into a plan; more are joined.
-LISTED_KEYS = Limit("spark.boxframe.listedKeys", 256)
+LISTED_KEYS = Limit("spark.boxframe.listedKeys", 1_000)
 
 # A long file is read back in extents of about this many bytes.
 EXTENT_BYTES = Limit("spark.boxframe.extentBytes", 1 << 20)
 
 # A label export that is longer than this is parsed in parts of about this many bytes.
-JSON_PART_BYTES = Limit("spark.boxframe.jsonPartBytes", 8 << 20)
+JSON_PART_BYTES = Limit("spark.boxframe.jsonPartBytes", 2 << 20)
 
 # Spark's image source lists every file it reads, so it is given about this many at a time.
 PICTURES_PER_WAVE = Limit("spark.boxframe.picturesPerWave", 1_000_000)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxframe.functions.geometry import Box, Frame
@@ -34,9 +34,10 @@ def where_equal(df: DataFrame, conditions: Mapping[str, object]) -> DataFrame:
     return df
 
 
-def images_of(annotations: DataFrame) -> DataFrame:
-    """One row per `image_id`, with the `image_path` of its first row."""
-    return annotations.groupBy("image_id").agg(F.min_by("image_path", "annotation_id").alias("image_path"))
+def images_of(annotations: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per `image_id`, with the `image_path` of its first row and any further aggregates."""
+    first_path = F.min_by("image_path", "annotation_id").alias("image_path")
+    return annotations.groupBy("image_id").agg(first_path, *aggregates)
 
 
 def with_geometry(annotations: DataFrame) -> DataFrame:

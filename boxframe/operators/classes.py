@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boxframe.frames import hold, list_if_few, small_table
 from boxframe.operators.annotations import in_split
 from boxframe.operators.joins import join_lookup
 from boxframe.operators.ranking import OrderedScan
 from boxframe.schemas import UNKNOWN_CLASS, require_columns
-from boxframe.session import hold, list_if_few, small_table
 
 
 def build_class_map(annotations: DataFrame) -> DataFrame:

@@ -12,16 +12,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from boxframe.frames import materialize
 from boxframe.operators.joins import join_lookup
 from boxframe.operators.overlap import OTHER_CORNERS, join_on_grid
 from boxframe.operators.ranking import top_rows_per_group, with_position
 from boxframe.schemas import PREDICTION_KEY
-from boxframe.session import materialize
 
 _SUITOR = ["run_name", "image_id", "threshold_no", "turn"]
 _QUEUE = ["run_name", "image_id", "threshold_no", "stack"]
 
+# Up to this many identical boxes are not worth stacking.
 _FEW_COPIES = 3
+
+# The remaining options are rewritten this often, without those that have been turned away.
 _PASSES_PER_CHECKPOINT = 4
 
 

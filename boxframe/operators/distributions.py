@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from boxframe.frames import hold, materialize
 from boxframe.functions.numbers import count_with_percentage, ratio, rounded_percentage
 from boxframe.operators.joins import add_up
 from boxframe.operators.ranking import with_position
 from boxframe.schemas import require_columns
-from boxframe.session import hold, materialize
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 SKETCH_PRECISION = 14

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boxframe.frames import hold
 from boxframe.operators.joins import join_lookup, union_all
 from boxframe.operators.ranking import top_rows, top_rows_per_group
 from boxframe.schemas import CONDITIONS, FLAT_COLUMNS, OBJECT_ATTRIBUTES, require_columns
-from boxframe.session import hold
 
 DOCUMENT_COLUMNS = ("name", "split", "timestamp_ms", "attributes", "labels")
 

@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boxframe.frames import spread_by
 from boxframe.functions.geometry import DEFAULT_FRAME, Box, CenterBox, Frame
 from boxframe.functions.paths import file_name, image_file, image_of_box_file, is_box_file, label_file
-from boxframe.operators.annotations import images_of, labelled_boxes
+from boxframe.operators.annotations import images_of
 from boxframe.operators.classes import decode_classes
 from boxframe.operators.joins import add_up, join_lookup
 from boxframe.operators.ranking import with_position
 from boxframe.schemas import CORNERS
-from boxframe.session import spread_by
 from boxframe.sources.box_files import LABEL_LINE, good_lines, lines_of, parse_lines
 
 
@@ -88,26 +88,25 @@ def find_stale_labels(
     A file is `stale` if it has a bad line, another number of lines, or a line whose class differs or in
     which a corner is off by more than `tolerance` pixels.
     """
-    expected = labelled_boxes(annotations).join(class_names, "category")
-    expected = expected.selectExpr("image_id", "annotation_id", "category_id AS expected_id", *CORNERS)
+    rows = annotations.join(class_names.selectExpr("category", "category_id AS expected_id"), "category", "left")
+    is_expected = F.col("expected_id").isNotNull() & Box.of().is_complete
+    expected = rows.where(is_expected).select("image_id", "annotation_id", "expected_id", *CORNERS)
+
+    of_file = ["image_id", "file_path", "n_expected", "n_lines"]
     found = (
-        _with_label_file(images_of(annotations), label_files, "inner")
-        .select("image_id", "file_path", F.size(lines_of()).alias("n_lines"), good_lines(LABEL_LINE).alias("lines"))
-        .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (i, line)")
-        .selectExpr("image_id", "file_path AS label_path", "n_lines", "bigint(i + 1) AS position", "line.*")
+        _with_label_file(images_of(rows, F.count_if(is_expected).alias("n_expected")), label_files, "inner")
+        .withColumns({"n_lines": F.size(lines_of()), "lines": good_lines(LABEL_LINE)})
+        .selectExpr(*of_file, "posexplode_outer(lines) AS (i, line)")
+        .selectExpr(*of_file, "bigint(i + 1) AS position", "line.*")
     )
     differs = (F.col("category_id") != F.col("expected_id")) | (_largest_shift(frame) > tolerance)
-    compared = (
+    return (
         found.join(with_position(expected, ["image_id"], ["annotation_id"]), ["image_id", "position"], "left")
-        .groupBy("image_id", "label_path", "n_lines")
+        .groupBy(*of_file)
         .agg(F.count("position").alias("n_found"), F.count_if(differs).alias("n_differing"))
-    )
-    return (
-        compared.join(expected.groupBy("image_id").count(), "image_id", "left")
-        .withColumn("n_expected", F.expr("coalesce(count, 0)"))
         .selectExpr(
             "image_id",
-            "label_path",
+            "file_path AS label_path",
             "n_expected",
             "n_found",
             "n_differing",

@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boxframe.frames import list_if_few
 from boxframe.limits import BROADCAST_ROWS
-from boxframe.session import list_if_few, shuffle_partitions
+from boxframe.session import shuffle_partitions
 
 # A key is salted from this share of the rows on, so there are at most 200 such keys.
 HOT_KEY_SHARE = 0.005

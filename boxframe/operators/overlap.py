@@ -15,11 +15,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from boxframe.frames import list_if_few, materialize, spread_by
 from boxframe.functions.geometry import Box, iou, may_intersect
 from boxframe.limits import CROWD_ROWS
 from boxframe.operators.joins import add_up, join_lookup, union_all
 from boxframe.schemas import CORNERS
-from boxframe.session import list_if_few, materialize, shuffle_partitions, spread_by
+from boxframe.session import shuffle_partitions
 
 OTHER_CORNERS = ("other_x1", "other_y1", "other_x2", "other_y2")
 
@@ -84,8 +85,7 @@ class Census:
     def within(cls, boxes: DataFrame, group: Sequence[str], key: str = "image_id") -> Census:
         """The census for comparing the boxes of each `group` with each other."""
         counts = boxes.groupBy(*group).count().selectExpr(key, "count AS n_boxes", "count AS n_others")
-        listed = list_if_few(counts.where(_is_crowded(counts)))
-        return cls._from_counts(key, counts) if listed is None else cls._from_list(key, listed)
+        return cls._from_counts(key, counts)
 
     @classmethod
     def _from_list(cls, key: str, crowded: list[Row]) -> Census:
@@ -95,7 +95,10 @@ class Census:
 
     @classmethod
     def _from_counts(cls, key: str, counts: DataFrame) -> Census:
-        crowded = materialize(counts.where(_is_crowded(counts)))
+        crowded = counts.where(_is_crowded(counts))
+        if (listed := list_if_few(crowded)) is not None:
+            return cls._from_list(key, listed)
+        crowded = materialize(crowded)
         most = crowded.selectExpr("coalesce(max(n_boxes), 0)", "coalesce(max(least(n_boxes, n_others)), 0)")
         return cls(key, materialize(crowded.select(key).distinct()), *most.first())
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from boxframe.frames import hold
 from boxframe.functions.geometry import DEFAULT_FRAME, Box, Frame
 from boxframe.operators.annotations import labelled_boxes
 from boxframe.operators.joins import join_lookup
@@ -12,7 +13,6 @@ from boxframe.operators.overlap import Census, as_others, best_overlaps
 from boxframe.operators.quantiles import describe_exactly
 from boxframe.operators.ranking import top_rows
 from boxframe.schemas import CORNERS, require_columns
-from boxframe.session import hold
 
 AREA_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 

@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from boxframe.frames import hold
 from boxframe.operators.joins import join_lookup
 from boxframe.operators.ranking import SLICE, cut_into_slices
-from boxframe.session import hold
 
 
 def describe_exactly(

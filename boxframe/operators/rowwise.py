@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from boxframe.session import arrow_table
+from boxframe.frames import arrow_table
 
 _BATCH_ROWS = 4096
 _BATCH_BYTES = 16 << 20

@@ -9,11 +9,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boxframe.frames import hold
 from boxframe.operators.annotations import where_equal
 from boxframe.operators.joins import join_lookup
 from boxframe.operators.ranking import top_rows
 from boxframe.schemas import CORNERS
-from boxframe.session import hold
 
 DEFAULT_SEED = 42
 

@@ -4,10 +4,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from boxframe.frames import small_table
 from boxframe.functions.geometry import Box
 from boxframe.operators.annotations import labelled_boxes
 from boxframe.operators.ranking import with_position
-from boxframe.session import small_table
 
 Centre = tuple[float, float]
 

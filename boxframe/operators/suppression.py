@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boxframe.frames import materialize
 from boxframe.functions.geometry import Box, iou, may_intersect
 from boxframe.operators.joins import add_up, join_lookup, union_all
 from boxframe.operators.overlap import Census, as_others, join_on_grid
 from boxframe.schemas import CORNERS, require_columns
-from boxframe.session import materialize
 
 DEFAULT_CONFIDENCE = 0.25
 DEFAULT_SUPPRESSION_IOU = 0.7

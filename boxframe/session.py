@@ -2,17 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from boxframe.limits import LISTED_KEYS
+from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
@@ -44,11 +39,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def spread_by(df: DataFrame, *columns: str) -> DataFrame:
-    """Partition by the columns, or evenly, and keep Spark from merging partitions of few bytes but much work."""
-    return df.repartition(shuffle_partitions(df.sparkSession), *columns)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 
@@ -68,37 +58,6 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into the shared folder, where it outlives any executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
-
-
-def list_if_few(df: DataFrame) -> list[Row] | None:
-    """The rows in sorted order if they are few enough to be written into a plan, else None."""
-    limit = LISTED_KEYS.of(df)
-    rows = df.sort(*df.columns).take(limit + 1)
-    return rows if len(rows) <= limit else None
-
-
-def hold(summary: DataFrame) -> DataFrame:
-    """Like `materialize` for a result that is probably tiny, which is then kept as constants instead."""
-    rows = list_if_few(summary)
-    return materialize(summary) if rows is None else small_table(summary.sparkSession, rows, summary.schema)
-
-
-def arrow_table(rows: Sequence[Sequence], schema: pa.Schema) -> pa.Table:
-    """Tuples as an Arrow table."""
-    columns = zip(*rows) if rows else [()] * len(schema)
-    return pa.table([pa.array(values, field.type) for values, field in zip(columns, schema)], schema=schema)
-
-
-def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
-    """A few rows, such as fitted parameters, as a DataFrame that needs no Python worker to be read."""
-    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.createDataFrame(arrow_table(rows, to_arrow_schema(columns)), columns)
-
-
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -12,9 +12,9 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boxframe.frames import materialize, spread_by
 from boxframe.limits import EXTENT_BYTES
 from boxframe.operators.rowwise import map_rows
-from boxframe.session import materialize, spread_by
 from boxframe.sources.box_files import LineFormat, parse_lines
 from boxframe.sources.folders import read_extents
 from boxframe.storage import Folder, qualify

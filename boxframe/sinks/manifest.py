@@ -6,8 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boxframe.frames import small_table
 from boxframe.functions.plain_yaml import dump_yaml, load_yaml
-from boxframe.session import small_table
 from boxframe.storage import Folder, qualify
 
 MANIFEST_NAME = "dataset.yaml"

@@ -11,9 +11,9 @@ from collections.abc import Iterator
 from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 
+from boxframe.frames import materialize, small_table, spread_by
 from boxframe.operators.joins import union_all
 from boxframe.operators.rowwise import map_rows
-from boxframe.session import materialize, small_table, spread_by
 from boxframe.sources.tables import read_parquet, spread_over_cores
 from boxframe.storage import PARTIAL_SUFFIX, Folder, qualify
 

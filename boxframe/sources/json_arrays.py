@@ -12,11 +12,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from boxframe.frames import hold, materialize, spread_by
 from boxframe.functions.strict_json import parse_strictly
 from boxframe.limits import JSON_PART_BYTES
 from boxframe.operators.joins import join_lookup, union_all
 from boxframe.operators.rowwise import map_rows
-from boxframe.session import hold, materialize, spread_by
 from boxframe.sources.folders import is_packed, locate_files, read_extents, read_text_files
 from boxframe.storage import Folder
 

@@ -8,13 +8,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boxframe.frames import materialize, small_table
 from boxframe.functions.paths import file_name
 from boxframe.functions.picture_bytes import is_complete, read_header
 from boxframe.limits import PICTURES_PER_WAVE
 from boxframe.operators.joins import union_all
 from boxframe.operators.rowwise import map_rows
 from boxframe.schemas import require_columns
-from boxframe.session import materialize, shared_folder, small_table
+from boxframe.session import shared_folder
 from boxframe.storage import Folder
 
 Pixels = np.ndarray

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boxframe.evaluation.base import count_outcomes
+from boxframe.frames import materialize, spread_by
 from boxframe.functions.geometry import DEFAULT_FRAME, Frame
 from boxframe.functions.paths import image_of_box_file, is_box_file
 from boxframe.operators.annotations import truth_boxes
 from boxframe.operators.joins import add_up, join_lookup
 from boxframe.operators.matching import DEFAULT_IOU, PREDICTION_COLUMNS, TRUTH_COLUMNS, match_by_confidence
-from boxframe.session import materialize, side_by_side, spread_by
+from boxframe.session import side_by_side
 from boxframe.sinks.tables import StoredTable
 from boxframe.sources.box_files import PREDICTION_LINE, parse_box_files
 from boxframe.sources.pictures import catalog_pictures

@@ -7,8 +7,8 @@ for being late. Each `keep_*` function starts a job (see `feeds.start`), and its
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from boxframe.frames import small_table
 from boxframe.operators.documents import daily_category_counts, distinct_documents, flatten_documents, latest_documents
-from boxframe.session import small_table
 from boxframe.sinks.tables import StoredTable
 from boxframe.streaming.feeds import LABEL_DOCUMENT_SCHEMA, start
 

@@ -7,12 +7,12 @@ import numpy as np
 import pytest
 
 from boxframe.evaluation.calibration import apply_calibration
+from boxframe.frames import small_table
 from boxframe.jobs.evaluation import calibrate
 from boxframe.limits import SLICE_ROWS
 from boxframe.operators.shapes import cluster_shapes
 from boxframe.plans import evaluation, exploration
 from boxframe.plans.road_dataset import evaluation_of
-from boxframe.session import small_table
 from boxframe.sinks.tables import StoredTable
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, run_sql, settings

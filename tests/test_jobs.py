@@ -9,14 +9,26 @@ from pyspark.errors import PySparkException
 
 from boxframe.jobs.box_files import export_prediction_text, ingest_prediction_folder
 from boxframe.jobs.coco import export_coco
-from boxframe.jobs.evaluation import score_against_label_folder
+from boxframe.jobs.evaluation import score_against_label_folder, validate
 from boxframe.jobs.ingest import ingest_labels, merge_deliveries, number_annotations
+from boxframe.jobs.pictures import audit_training_folder, measure_pictures
 from boxframe.jobs.training_set import export_labels, store_training_samples, write_manifest
+from boxframe.plans.road_dataset import IMAGE_FOLDERS
 from boxframe.settings import DatasetSettings
 from boxframe.sinks.tables import ScreenedTable, StoredTable, VersionedFolder
 from boxframe.sources.folders import list_files, read_text_files
-from tests.support import files_under, rows_of, write_files
-from tests.tiny_dataset import annotation, class_names, document, exported_document, exported_object, prediction, table
+from tests.support import assert_same_rows, files_under, rows_of, write_files
+from tests.tiny_dataset import (
+    NOON,
+    annotation,
+    class_names,
+    document,
+    exported_document,
+    exported_object,
+    flat_png,
+    prediction,
+    table,
+)
 
 TENTH = (0, 0, 128, 72)
 LABELS = "data/roadset/labels/key_labels"
@@ -154,3 +166,27 @@ def test_a_folder_evaluation_stores_every_outcome(spark, tmp_path):
     assert rows_of(stored["image_counts"]) == [("a", 1, 1, 1), ("bare", 0, 0, 0)]
     quarantined = ScreenedTable(spark, f"{output}/lines").read().quarantined
     assert rows_of(quarantined, "line_no", "reason") == [(2, "unknown_class")]
+
+
+def test_validation_writes_results_per_run_and_threshold(spark, tmp_path):
+    truth = table(spark, "annotations", [annotation(1, (0, 0, 10, 10)), annotation(2, (50, 0, 60, 10))])
+    rows = [prediction(1, (20, 0, 30, 10), 0.9), prediction(2, (0, 0, 10, 7), 0.8), prediction(3, TENTH, run="blind")]
+    metrics = validate(table(spark, "predictions", rows), truth, str(tmp_path)).where("kind = 'all'")
+    # One hit in second place: a precision of 1/2 at the 51 recall levels up to 1/2, for five of ten thresholds.
+    ap = 0.5 * 51 / 101
+    assert_same_rows(metrics.drop("kind", "category"), [("blind", 2, 0.0, 0.0, 0.0), ("first", 2, ap, 0.0, ap / 2)])
+    assert StoredTable(spark, f"{tmp_path}/average_precision").read().count() == 20
+    assert {path.name for path in tmp_path.glob("metrics/*/run_name=*")} == {"run_name=blind", "run_name=first"}
+
+
+def test_an_audit_lists_what_is_missing_or_bad(spark, tmp_path):
+    annotations = table(spark, "annotations", [annotation(n, TENTH, f"{name}.jpg") for n, name in enumerate("abc")])
+    # The third picture and the label line are made up to be unreadable.
+    contents = {"a.jpg": flat_png(4, 2), "b.jpg": flat_png(4, 2), "c.jpg": b"<html>"}
+    pictures = table(spark, "image_files", [(f"{IMAGE_FOLDERS['val']}/{n}", NOON, c) for n, c in contents.items()])
+    labels = table(spark, "label_files", [(f"{LABELS}/val/a.txt", NOON, "car")])
+    audit_training_folder(annotations, pictures, labels, class_names(spark), str(tmp_path))
+    measure_pictures(annotations, pictures, str(tmp_path))
+    problems = rows_of(StoredTable(spark, f"{tmp_path}/problems").read())
+    assert problems == [("a.jpg", 0, "bad_line"), ("b.jpg", None, "label_missing"), ("c.jpg", None, "image_missing")]
+    assert rows_of(StoredTable(spark, f"{tmp_path}/unreadable").read()) == [(f"{IMAGE_FOLDERS['val']}/c.jpg", 6)]

@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from boxframe.frames import small_table
 from boxframe.operators.joins import add_up, join_lookup, repeat_for_each
-from boxframe.session import small_table
 from tests.support import physical_plan, rows_of, settings
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}

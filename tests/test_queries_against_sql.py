@@ -1,5 +1,6 @@
 """Every ready-made query that SQL can state returns what its SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -23,14 +24,18 @@ def check(spark, name, data_dir) -> int:
     return len(expected)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_road_dataset(spark, data_root, name):
-    assert check(spark, name, data_root / "sf0.01") > 0
+@pytest.fixture(scope="module", params=["road dataset", "odd rows"])
+def comparisons(request, spark, data_root, odd_rows):
+    """The finished comparison of each selected query. They run side by side, since one leaves most cores idle."""
+    data_dir = odd_rows if request.param == "odd rows" else data_root / "sf0.01"
+    selected = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, spark, name, data_dir) for name in sorted(selected)}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows(spark, odd_rows, name):
-    assert check(spark, name, odd_rows) > 0
+def test_query_equals_its_sql(comparisons, name):
+    assert comparisons[name].result() > 0
 
 
 @pytest.mark.parametrize(

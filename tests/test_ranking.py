@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from boxframe.frames import materialize, small_table
 from boxframe.limits import SLICE_ROWS
 from boxframe.operators.quantiles import describe_exactly
 from boxframe.operators.ranking import SLICE, OrderedScan, cut_into_slices, top_rows_per_group
-from boxframe.session import materialize, small_table
 from tests.support import assert_same_rows, physical_plan, rows_of, settings
 
 _rng = random.Random(3)

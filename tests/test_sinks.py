@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from boxframe.session import small_table
+from boxframe.frames import small_table
 from boxframe.sinks.csv_cache import CsvCache
 from boxframe.sinks.files import read_back, write_pieces
 from boxframe.sinks.manifest import Manifest

@@ -4,10 +4,10 @@ import json
 
 import pytest
 
+from boxframe.frames import small_table
 from boxframe.functions.geometry import Frame
 from boxframe.limits import JSON_PART_BYTES
 from boxframe.operators.documents import flatten_documents
-from boxframe.session import small_table
 from boxframe.settings import DatasetSettings
 from boxframe.sources.box_files import LABEL_LINE, PREDICTION_LINE, parse_lines
 from boxframe.sources.coco import parse_coco_documents

@@ -9,10 +9,10 @@ import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from boxframe.frames import small_table
 from boxframe.functions.picture_bytes import encode_png
 from boxframe.plans.road_dataset import IMAGE_FOLDERS
 from boxframe.schemas import ANNOTATION_SCHEMA
-from boxframe.session import small_table
 from boxframe.streaming.feeds import LABEL_DOCUMENT_SCHEMA, PICTURE_FILE_SCHEMA, PREDICTION_FILE_SCHEMA
 
 SCHEMAS = {
