@@ -21,3 +21,8 @@ def parse_strictly(text: Column, data_type: str) -> Column:
 
     # Passing through a lambda lets `content` look at the envelope several times for one parse.
     return F.transform(F.array(envelope), content)[0]
+
+
+def parse_each(texts: Column, data_type: str) -> Column:
+    """Parse every text of an array on its own, so that one that doesn't fit spoils no other."""
+    return F.transform(texts, lambda text: parse_strictly(text, data_type))

@@ -24,8 +24,8 @@ from boxframe.session import shuffle_partitions
 
 OTHER_CORNERS = ("other_x1", "other_y1", "other_x2", "other_y2")
 
-# Level n of the grid holds the boxes of up to 2**n pixels in cells of that size. The first level also takes
-# all smaller boxes, and the last level is a single cell for all larger ones.
+# Level n of the grid holds the boxes of up to 2**n pixels, in cells of that size or half of it. The first level
+# also takes all smaller boxes, and the last level is a single cell for all larger ones.
 _FIRST_LEVEL, _LAST_LEVEL = 4, 11
 
 # Cell numbers wrap around, which bounds how many cells one box looks into, whatever its coordinates.
@@ -160,11 +160,17 @@ def join_on_grid(boxes: DataFrame, others: DataFrame, on: Sequence[str], min_iou
     Each of `others` lies in one cell, chosen by its size and centre, so it is never copied and no pair is
     found twice. Each of `boxes` looks into the cells in which a partner's centre can lie.
     """
+    # Strong overlaps confine a partner's centre to the box itself, where smaller cells pay off.
+    cell_size = "shiftleft(1, level - 1)" if min_iou >= 0.5 else "shiftleft(1, level)"
+
+    def cell_at(coordinate: str) -> str:
+        return f"if(level = {_LAST_LEVEL}, 0, floor(least(greatest({coordinate}, -1e15), 1e15) / {cell_size}))"
+
     placed = others.where(Box.of("other_").is_proper).selectExpr(
         "*",
         f"{_level('greatest(other_x2 - other_x1, other_y2 - other_y1)')} AS level",
-        f"pmod({_cell('(other_x1 + other_x2) / 2')}, {_CELLS_PER_AXIS}) AS cell_x",
-        f"pmod({_cell('(other_y1 + other_y2) / 2')}, {_CELLS_PER_AXIS}) AS cell_y",
+        f"pmod({cell_at('(other_x1 + other_x2) / 2')}, {_CELLS_PER_AXIS}) AS cell_x",
+        f"pmod({cell_at('(other_y1 + other_y2) / 2')}, {_CELLS_PER_AXIS}) AS cell_y",
     )
 
     # At an IoU of t, the sides of two boxes differ by a factor of 1/t at most, and each centre lies within
@@ -176,7 +182,7 @@ def join_on_grid(boxes: DataFrame, others: DataFrame, on: Sequence[str], min_iou
 
     probes = boxes.where(Box.of().is_proper).selectExpr("*", f"explode(sequence({lowest}, {highest})) AS level")
     for axis in "xy":
-        first, last = _cell(f"bbox_{axis}1 - {reach}"), _cell(f"bbox_{axis}2 + {reach}")
+        first, last = cell_at(f"bbox_{axis}1 - {reach}"), cell_at(f"bbox_{axis}2 + {reach}")
         cells = f"sequence({first}, least({last}, {first} + {_CELLS_PER_AXIS - 1}))"
         probes = probes.selectExpr("*", f"explode({cells}) AS cell_{axis}")
     probes = probes.withColumns({cell: F.expr(f"pmod({cell}, {_CELLS_PER_AXIS})") for cell in ("cell_x", "cell_y")})
@@ -189,11 +195,6 @@ def _level(side: str) -> str:
     return f"int(least(greatest(ceil(log2({side})), {_FIRST_LEVEL}), {_LAST_LEVEL}))"
 
 
-def _cell(coordinate: str) -> str:
-    bounded = f"least(greatest({coordinate}, -1e15), 1e15)"
-    return f"if(level = {_LAST_LEVEL}, 0, floor({bounded} / shiftleft(1, level)))"
-
-
 def overlapping_pairs(boxes: DataFrame, others: DataFrame, on: Sequence[str], census: Census) -> DataFrame:
     """Every pair with equal `on` and an `iou` above 0."""
     return census.route(

@@ -1,16 +1,18 @@
 """COCO-format documents: lists of images, annotation entries and categories that refer to each other by id."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxframe.functions.geometry import Box
-from boxframe.functions.strict_json import parse_strictly
+from boxframe.functions.strict_json import parse_each, parse_strictly
 from boxframe.schemas import UNKNOWN_CLASS, require_columns
 
-DOCUMENT_TYPE = """STRUCT<
-    images: ARRAY<STRUCT<id: BIGINT, file_name: STRING, width: INT, height: INT>>,
-    annotations: ARRAY<STRUCT<image_id: BIGINT, category_id: BIGINT, bbox: ARRAY<DOUBLE>>>,
-    categories: ARRAY<STRUCT<id: BIGINT, name: STRING>>>"""
+# The lists of a document, each with the type of its items.
+ITEM_TYPES = {
+    "images": "STRUCT<id: BIGINT, file_name: STRING, width: INT, height: INT>",
+    "annotations": "STRUCT<image_id: BIGINT, category_id: BIGINT, bbox: ARRAY<DOUBLE>>",
+    "categories": "STRUCT<id: BIGINT, name: STRING>",
+}
 
 # The images and entries of a document as one list. The few categories are looked up on the spot.
 _RECORDS = """concat(
@@ -42,7 +44,7 @@ def parse_coco_documents(files: DataFrame) -> DataFrame:
     """
     require_columns(files, ["file_path", "split", "body"], "COCO files")
     records = (
-        files.select("file_path", "split", parse_strictly(F.col("body"), DOCUMENT_TYPE).alias("document"))
+        files.select("file_path", "split", _document(F.col("body")).alias("document"))
         .selectExpr("*", "document IS NULL AS is_unreadable", "document.categories.id AS category_ids")
         .selectExpr("file_path", "split", "is_unreadable", f"inline_outer({_RECORDS})")
         .where("is_unreadable OR kind IS NOT NULL")
@@ -65,6 +67,18 @@ def parse_coco_documents(files: DataFrame) -> DataFrame:
     )
 
 
+def _document(body: Column) -> Column:
+    """The parsed body. If an item has a value of the wrong type, that item alone becomes null."""
+
+    def parse(item_types: dict[str, str]) -> Column:
+        lists = ", ".join(f"{name}: ARRAY<{item_type}>" for name, item_type in item_types.items())
+        return parse_strictly(body, f"STRUCT<{lists}>")
+
+    texts = parse(dict.fromkeys(ITEM_TYPES, "STRING"))
+    one_by_one = F.struct(*(parse_each(texts[name], item_type).alias(name) for name, item_type in ITEM_TYPES.items()))
+    return F.coalesce(parse(ITEM_TYPES), F.when(texts.isNotNull(), one_by_one))
+
+
 def with_named_boxes(records: DataFrame) -> DataFrame:
     """Add the `category` and the pixel corners that the rest of the library works with."""
     category = F.coalesce("listed_name", F.lit(UNKNOWN_CLASS)).alias("category")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxframe.functions.strict_json import parse_strictly
+from boxframe.functions.strict_json import parse_each, parse_strictly
 from boxframe.operators.documents import FLAT_FIELDS, explode_labels
 from boxframe.operators.ranking import top_rows_per_group
 from boxframe.schemas import require_columns
@@ -46,7 +46,7 @@ def parse_label_exports(files: DataFrame, max_documents: int | None = None) -> D
     body = F.col("body")
     at_once = parse_strictly(body, f"ARRAY<{DOCUMENT_TYPE}>")
     # If one document has a value of the wrong type, the others are still worth keeping.
-    one_by_one = F.transform(parse_strictly(body, "ARRAY<STRING>"), lambda text: parse_strictly(text, DOCUMENT_TYPE))
+    one_by_one = parse_each(parse_strictly(body, "ARRAY<STRING>"), DOCUMENT_TYPE)
     documents = (
         files.select("file_path", "first_item", "split", F.coalesce(at_once, one_by_one).alias("documents"))
         .selectExpr("*", "documents IS NULL AS is_unreadable")

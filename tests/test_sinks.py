@@ -64,6 +64,7 @@ def test_a_path_cannot_leave_the_output_folder(tmp_path):
 
 
 def test_csv_gives_back_every_character_and_digit(spark, tmp_path):
+    # Made-up texts that CSV writers and readers tend to damage.
     texts = [" a ", "\t", 'say "x", y', '"', '""', "a\nb", "a\r\nb", "\r"]
     texts += ["\\", '\\"', "#", "é😀", "null", "na", "\x00", None]
     corners = (0.1 + 0.2, -1e-300, 1.7976931348623157e308, None)

@@ -105,6 +105,7 @@ def test_the_first_listing_of_a_coco_id_counts_and_null_matches_nothing(spark):
             {"image_id": 1, "bbox": box},
             {"bbox": box},
             {"image_id": 1, "bbox": [*box, 5]},
+            {"image_id": "one", "bbox": box},
         ],
     }
     entries = parse_coco_documents(bodies(spark, json.dumps(coco))).where("kind = 'entry'")
@@ -115,6 +116,7 @@ def test_the_first_listing_of_a_coco_id_counts_and_null_matches_nothing(spark):
     assert rows_of(entries.dropna(subset="reason"), "entry_no", "reason") == [
         (2, "entry_of_unlisted_image"),
         (3, "entry_without_four_numbers"),
+        (4, "entry_of_unlisted_image"),
     ]
 
 

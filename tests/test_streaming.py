@@ -7,7 +7,7 @@ import pytest
 
 from boxframe.sinks.tables import StoredTable
 from boxframe.streaming import files, labels
-from boxframe.streaming.feeds import watch_files, watch_folder
+from boxframe.streaming.feeds import replay_table, watch_files, watch_folder
 from tests.support import rows_of, settings, write_files
 from tests.tiny_dataset import NOON, SCHEMAS, annotation, class_names, document, flat_png, table
 
@@ -85,3 +85,10 @@ def test_real_files_can_be_watched(spark, tmp_path):
     files.keep_picture_catalog(watch_files(spark, str(inbox)), f"{tmp_path}/out")
     catalog = files.read_picture_catalog(spark, f"{tmp_path}/out")
     assert rows_of(catalog, "file_path", "width") == [("x/a+b 100%.jpg", 3)]
+
+
+def test_an_archived_table_is_replayed_whole_in_several_batches(spark, odd_rows, tmp_path):
+    location = f"{odd_rows}/image_files.parquet"
+    query = files.keep_picture_catalog(replay_table(spark, location, SCHEMAS["image_files"]), str(tmp_path))
+    batch_sizes = [progress.numInputRows for progress in query.recentProgress]
+    assert len(batch_sizes) == 3 and sum(batch_sizes) == spark.read.parquet(location).count()
