@@ -53,7 +53,7 @@ def build_stencils(rectangles: DataFrame) -> DataFrame:
 
 def paint(pixels: np.ndarray, stencil: list[list[int]] | None, thickness: int = 2) -> np.ndarray:
     """A colour copy of the pixels with the stencil drawn on it."""
-    canvas = np.broadcast_to(pixels, (*pixels.shape[:2], 3)).copy()
+    canvas = np.dstack([pixels] * (3 // pixels.shape[2]))
     layer, upright, line, word, bits = np.array(stencil or [], np.int64).reshape(-1, 5).T
     entry, bit = np.nonzero(bits[:, None] >> np.arange(64) & 1)
     for number, color in enumerate(COLORS.values(), start=1):

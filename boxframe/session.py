@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,6 +32,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def defaults_for_now(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, within the block, those of the settings that the session has left open."""
+    left_open = [setting for setting in defaults if spark.conf.get(setting, None) is None]
+    for setting in left_open:
+        spark.conf.set(setting, defaults[setting])
+    try:
+        yield
+    finally:
+        for setting in left_open:
+            spark.conf.unset(setting)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session has chosen for a shuffle, or else one per core."""
     for setting in ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.shuffle.partitions"):

@@ -15,7 +15,7 @@ from boxframe.limits import PICTURES_PER_WAVE
 from boxframe.operators.joins import union_all
 from boxframe.operators.rowwise import map_rows
 from boxframe.schemas import require_columns
-from boxframe.session import shared_folder
+from boxframe.session import defaults_for_now, shared_folder
 from boxframe.storage import Folder
 
 Pixels = np.ndarray
@@ -24,6 +24,12 @@ Pixels = np.ndarray
 Decoder = Callable[[bytes], Pixels]
 PictureFunction = Callable[[dict, Pixels | None], Iterable[tuple]]
 
+# Decoded pictures are large, so they go to Python a few at a time.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
+# Evaluating this on an executor stops Java's decoder from copying every picture to a local temporary file.
+_DECODE_IN_MEMORY = "reflect('javax.imageio.ImageIO', 'setUseCache', false) AS in_memory"
+
 
 def catalog_pictures(files: DataFrame) -> DataFrame:
     """Name and length of every file, with format and size if its header is readable. Works on streams too."""
@@ -64,32 +70,39 @@ def map_pictures(files: DataFrame, function: PictureFunction, schema: str, decod
 
 
 def _map_through_image_source(described: DataFrame, function: PictureFunction, schema: str) -> DataFrame:
-    """Unpack each picture with its row beside it, then read them back decoded, a bounded wave at a time."""
+    """Unpack the pictures, then read them back decoded, a bounded wave at a time."""
     spark = described.sparkSession
-    n_waves = described.count() // PICTURES_PER_WAVE.of(described) + 1
-    with Folder(shared_folder(spark)).temporary_subfolder() as name:
+    results = [small_table(spark, [], schema)]
+    with Folder(shared_folder(spark)).temporary_subfolder() as name, defaults_for_now(spark, _SMALL_BATCHES):
         address = f"{shared_folder(spark)}/{name}"
 
-        def unpack(rows: Iterator[tuple]) -> Iterator[tuple]:
-            folder, waves = Folder(address), set()
-            for row, content in rows:
-                key = hashlib.sha256(row.encode()).hexdigest()
-                wave = int(key, 16) % n_waves
-                folder.write(f"{wave}/rows/{key}", row.encode())
-                folder.write(f"{wave}/pictures/{key}", content if is_complete(content) else b"unreadable")
-                waves.add(wave)
-            return ((wave,) for wave in waves)
-
         def visit(images: Iterator[tuple]) -> Iterator[tuple]:
             folder = Folder(address)
-            for origin, height, width, data in images:
+            for origin, height, width, data, _ in images:
                 wave, _, key = origin.split("/")[-3:]
+                # The source gives grey, or blue, green, red and perhaps alpha.
                 pixels = np.frombuffer(data, np.uint8).reshape(height, width, -1)[..., 2::-1] if data else None
                 yield from function(json.loads(folder.read(f"{wave}/rows/{key}")), pixels)
 
-        results = [small_table(spark, [], schema)]
-        for (wave,) in map_rows(described, unpack, "wave INT").distinct().collect():
+        for wave in _unpack(described, address):
             images = spark.read.format("image").load(f"{address}/{wave}/pictures")
-            decoded = images.select("image.origin", "image.height", "image.width", "image.data")
+            decoded = images.selectExpr("image.origin", "image.height", "image.width", "image.data", _DECODE_IN_MEMORY)
             results.append(materialize(map_rows(decoded, visit, schema)))
     return union_all(*results)
+
+
+def _unpack(described: DataFrame, address: str) -> list[int]:
+    """Write each picture and its row under a neutral name, and return the waves that they were divided into."""
+    n_waves = described.count() // PICTURES_PER_WAVE.of(described) + 1
+
+    def write(rows: Iterator[tuple]) -> Iterator[tuple]:
+        folder, waves = Folder(address), set()
+        for row, content in rows:
+            key = hashlib.sha256(row.encode()).hexdigest()
+            wave = int(key, 16) % n_waves
+            folder.write(f"{wave}/rows/{key}", row.encode())
+            folder.write(f"{wave}/pictures/{key}", content if is_complete(content) else b"unreadable")
+            waves.add(wave)
+        return ((wave,) for wave in waves)
+
+    return [wave for (wave,) in map_rows(described, write, "wave INT").distinct().collect()]

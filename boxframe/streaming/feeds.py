@@ -1,13 +1,10 @@
 """Sources for the streaming jobs, and how those jobs are started."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from boxframe.session import new_work_folder, shuffle_partitions
+from boxframe.session import defaults_for_now, new_work_folder, shuffle_partitions
 from boxframe.storage import qualify
 
 LABEL_DOCUMENT_SCHEMA = """
@@ -21,7 +18,13 @@ LABEL_DOCUMENT_SCHEMA = """
 PREDICTION_FILE_SCHEMA = "file_name STRING, modified_at TIMESTAMP, body STRING"
 PICTURE_FILE_SCHEMA = "file_path STRING, modified_at TIMESTAMP, content BINARY"
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# A key per document outgrows any heap, so state goes to RocksDB unless the session has chosen otherwise.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def watch_folder(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
@@ -62,26 +65,8 @@ def start(spark: SparkSession, writer: DataStreamWriter, output: str, interval:
     function returns when it has.
     """
     writer = writer.option("checkpointLocation", f"{output}/progress")
-    with _state_defaults(spark):
+    with defaults_for_now(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}):
         query = (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
     if not interval:
         query.awaitTermination()
     return query
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Where the session leaves it open, keep state in RocksDB, since a key per document outgrows any heap."""
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(shuffle_partitions(spark)),
-    }
-    left_open = [setting for setting in defaults if spark.conf.get(setting, None) is None]
-    for setting in left_open:
-        spark.conf.set(setting, defaults[setting])
-    try:
-        yield
-    finally:
-        for setting in left_open:
-            spark.conf.unset(setting)
