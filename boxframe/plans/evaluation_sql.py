@@ -65,11 +65,11 @@ def _input_order_counts(predictions: str, every_run: str) -> str:
     FROM (
         SELECT run_name, category, CASE WHEN annot_id IS NULL THEN 'fp' ELSE 'tp' END AS outcome FROM won
         UNION ALL
-        SELECT run_name, category, CASE
-            WHEN annotation_id IN (SELECT annot_id FROM won WHERE won.run_name = a.run_name) THEN 'won'
-            WHEN image_id IN (SELECT image_id FROM {predictions} p WHERE p.run_name = a.run_name) THEN 'fn'
-            ELSE 'skipped' END
-        FROM (SELECT *, {every_run} FROM annotations WHERE split = 'val') a)
+        SELECT run_name, category, CASE WHEN is_won THEN 'won' WHEN is_visited THEN 'fn' ELSE 'skipped' END
+        FROM (SELECT *, {every_run} FROM annotations WHERE split = 'val')
+        LEFT JOIN (SELECT run_name, annot_id AS annotation_id, true AS is_won FROM won) USING (run_name, annotation_id)
+        LEFT JOIN (
+            SELECT DISTINCT run_name, image_id, true AS is_visited FROM {predictions}) USING (run_name, image_id))
     GROUP BY run_name, category"""
 
 
