@@ -20,10 +20,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, location: str) -> DataFrame:
-    """Scan a Parquet file or folder. A single file's schema is taken from its footer, which saves a Spark job."""
-    source = Folder(qualify(spark, location))
+    """Scan a Parquet file or folder. A local file's schema is taken from its footer, which saves a Spark job."""
+    address = qualify(spark, location)
     reader = spark.read
-    if source.is_file():
+    if address.startswith("file:") and (source := Folder(address)).is_file():
         with source.open() as file, suppress(PySparkTypeError):
             reader = reader.schema(from_arrow_schema(pq.read_schema(file)))
     return reader.parquet(location)
