@@ -1,0 +1,40 @@
+"""Connected components of a graph that no single task has to hold."""
+
+from itertools import cycle
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from boxframe.frames import materialize
+from boxframe.operators.joins import join_lookup
+
+_EDGES_PER_TASK = 250_000
+
+# How an edge is rewritten, given the `lowest` neighbour of one of its ends.
+_LARGE_STAR = ("low", "high", "coalesce(lowest, low)")
+_SMALL_STAR = ("high", "if(lowest < low, low, high)", "coalesce(lowest, low)")
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """For links given as two id columns: each `node` that reaches a smaller one, with the smallest as `component`.
+
+    Large-star and small-star steps alternate until every component is a star (Kiveris et al., "Connected Components
+    in MapReduce and Beyond", 2014). Neighbours are only ever aggregated, never listed, so a node may have any degree.
+    """
+    ends = [F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")]
+    edges = materialize(links.select(*ends).where("high != low").distinct())
+    n_tasks = 1 + edges.count() // _EDGES_PER_TASK
+    for centre, high, low in cycle([_LARGE_STAR, _SMALL_STAR]):
+        edges = edges.coalesce(n_tasks)
+        unsettled = materialize(_unsettled_nodes(edges).coalesce(n_tasks))
+        if unsettled.isEmpty():
+            return edges.toDF("node", "component")
+        moved = join_lookup(edges, unsettled.toDF(centre, "lowest"), [centre]).selectExpr(high, low)
+        edges = materialize(moved.toDF("high", "low").distinct().coalesce(n_tasks))
+
+
+def _unsettled_nodes(edges: DataFrame) -> DataFrame:
+    """The nodes that are neither a star's centre nor one of its tips, with their lowest neighbour."""
+    both_ways = edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
+    nodes = both_ways.groupBy("node").agg(F.min("neighbour").alias("lowest"), F.count("*").alias("degree"))
+    return nodes.where("lowest < node AND degree > 1").drop("degree")

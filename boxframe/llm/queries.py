@@ -3,13 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxframe.llm import byte_pairs, packing
+from boxframe.frames import materialize
+from boxframe.llm import byte_pairs, packing, quality, search, secret_scans, warc
+from boxframe.llm.minhash import Similarity
+from boxframe.llm.near_duplicates import near_duplicate_groups
+from boxframe.llm.passages import remove_repeated_passages
+from boxframe.llm.secret_examples import starter_findings
 from boxframe.llm.token_counts import with_token_count
 from boxframe.llm.vocabularies import vocabulary_path
+from boxframe.session import new_work_folder
 from boxframe.sources.tables import read_table, spread_over_cores
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
+# The grades are: 0 poor and toxic, 1 poor, 2 well written but toxic, 3 clean.
+CLEAN_GRADE = 3
 
 
 def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +52,52 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def fit_secret_model(docs: DataFrame) -> secret_scans.SecretFilter:
+    """The false-alarm filter for a corpus that has no reviewed findings."""
+    return secret_scans.fit_secret_filter(starter_findings(docs, path="source"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credentials in every document, and its text without them."""
+    docs = spread_over_cores(read_table(spark, data_dir, "documents").select("doc_id", "text", "source"))
+    scanned = secret_scans.scan_secrets(docs, fit_secret_model(docs), path="source")
+    return scanned.select("doc_id", "n_candidates", F.size("secrets").alias("n_secrets"), "secrets", "redacted_text")
+
+
+def fit_grade_model(spark: SparkSession, data_dir: str) -> quality.OrdinalModel:
+    """The quality model of the labelled documents. Those that lack either label are left out."""
+    ratings = read_table(spark, data_dir, "labels").selectExpr("doc_id", "2 * quality + 1 - toxic AS grade")
+    return quality.fit_quality_model(read_texts(spark, data_dir), ratings, n_grades=CLEAN_GRADE + 1)
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's expected grade, the probability that it is clean, and whether to keep it."""
+    return quality.with_quality(read_texts(spark, data_dir), fit_grade_model(spark, data_dir), CLEAN_GRADE).drop("text")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 or more words that an earlier one has, and where those stood."""
+    return remove_repeated_passages(read_texts(spark, data_dir), min_words=50)
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages with each payload stored once, and describe every page from the archives alone."""
+    folder = new_work_folder(spark, "archives")
+    warc.write_archives(spread_over_cores(read_table(spark, data_dir, "pages")), folder, min_revisit_bytes=0)
+    summary = {"payload_bytes": F.length("payload").cast("bigint"), "payload_digest": warc.payload_digest("payload")}
+    records = materialize(warc.read_archives(spark, folder).withColumns(summary).drop("headers", "payload", "url"))
+    return warc.resolve_revisits(records, list(summary)).select("page_id", *summary, "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest inner product after quantizing."""
+    embeddings = spread_over_cores(read_table(spark, data_dir, "embeddings"))
+    vectors = embeddings.select("vec_id", search.quantized("embedding", 64).alias("vector"))
+    return search.top_k_search(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates at a similarity of 0.85, and whether it is the one to keep."""
+    return near_duplicate_groups(read_texts(spark, data_dir), Similarity(percent=85))
