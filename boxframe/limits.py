@@ -35,5 +35,11 @@ EXTENT_BYTES = Limit("spark.boxframe.extentBytes", 1 << 20)
 # A label export that is longer than this is parsed in parts of about this many bytes.
 JSON_PART_BYTES = Limit("spark.boxframe.jsonPartBytes", 2 << 20)
 
-# Spark's image source lists every file it reads, so it is given about this many at a time.
-PICTURES_PER_WAVE = Limit("spark.boxframe.picturesPerWave", 1_000_000)
+# A file of more bytes than this is put together from parts that many tasks have ordered.
+LONG_FILE_BYTES = Limit("spark.boxframe.longFileBytes", 16 << 20)
+
+# One task settles a connected part of a crowded image's overlaps if it has at most this many.
+TANGLE_LINKS = Limit("spark.boxframe.tangleLinks", 1_000_000)
+
+# A stream keeps the truth that it scores against in partitions of about this many rows.
+TRUTH_PART_ROWS = Limit("spark.boxframe.truthPartRows", 500_000)

@@ -1,30 +1,39 @@
 """Confidence-order matching for images with too many predictions and too many truth boxes for one task.
 
-This is deferred acceptance (Gale and Shapley, 1962). Every prediction proposes to its best box; a box holds
-on to its strongest proposer and turns away all weaker predictions for good. Because all boxes rank the
-predictions alike, the end state is exactly the greedy matching. Each pass is an aggregation and a join, and
-as many passes are needed as the longest chain of predictions that displace one another.
+Identical predictions are gathered in a *shape* and identical boxes in a *stack*, and only shapes and stacks are
+linked. The links fall apart into connected parts, and a task walks through each part that is small enough.
+
+A larger tangle is matched by deferred acceptance (Gale and Shapley, 1962). Every prediction proposes to its best
+box; a box holds on to its strongest proposer and turns away all weaker predictions for good. Because all boxes rank
+the predictions alike, the end state is exactly the greedy matching. As links are dropped the tangle falls apart too,
+and its small parts are walked through.
 """
 
-import itertools
-from collections.abc import Sequence
+from collections import Counter, defaultdict, deque
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxframe.frames import materialize
-from boxframe.operators.joins import join_lookup
+from boxframe.frames import materialize, spread_by
+from boxframe.operators.joins import join_lookup, union_all
 from boxframe.operators.overlap import OTHER_CORNERS, join_on_grid
 from boxframe.operators.ranking import top_rows_per_group, with_position
-from boxframe.schemas import PREDICTION_KEY
+from boxframe.operators.rowwise import map_rows
+from boxframe.operators.tangles import split_tangles
+from boxframe.schemas import CORNERS
 
-_SUITOR = ["run_name", "image_id", "threshold_no", "turn"]
-_QUEUE = ["run_name", "image_id", "threshold_no", "stack"]
+_CONTEST = ["run_name", "image_id", "threshold_no"]
+_SUITOR = [*_CONTEST, "turn"]
+_QUEUE = [*_CONTEST, "stack"]
+_ACCEPTED = [*_QUEUE, "turn", "iou", "copy_no"]
 
 # Up to this many identical boxes are not worth stacking.
 _FEW_COPIES = 3
 
-# The remaining options are rewritten this often, without those that have been turned away.
+# After this many passes the remaining options are rewritten, and examined for parts that have become small.
 _PASSES_PER_CHECKPOINT = 4
 
 
@@ -35,13 +44,20 @@ def match_by_proposals(
 
     `iou` and the columns of `truth` describe the box of the first threshold.
     """
-    copies, has_large_stacks = _stack_copies(predictions, truth, on, min(thresholds))
+    alike = ["run_name", *on, *CORNERS]
+    turns = materialize(predictions.selectExpr(*alike, "struct(-pred_conf AS weakness, pred_id) AS turn"))
+    shapes = turns.groupBy(*alike).agg(F.min("turn.pred_id").alias("shape"), F.count("*").alias("n_turns"))
+    copies, has_large_stacks = _stack_copies(shapes, truth, on, min(thresholds))
     stacks = copies.where("copy_no = 1").select(*on, *OTHER_CORNERS, "stack", "n_copies")
-    options = (
-        join_on_grid(predictions, stacks, on, min(thresholds))
+    links = materialize(
+        join_on_grid(shapes, stacks, on, min(thresholds))
         .select("*", F.posexplode(F.lit([float(t) for t in thresholds])).alias("threshold_no", "threshold"))
         .where("iou >= threshold")
-        .selectExpr(*_QUEUE, "struct(-pred_conf AS weakness, pred_id) AS turn", "iou", "n_copies")
+        .select(*_QUEUE, "shape", "n_turns", "iou", "n_copies")
+    )
+    repeated = materialize(shapes.where("n_turns > 1").drop("n_turns"))
+    turns = join_lookup(turns, repeated, alike).selectExpr(
+        "run_name", "image_id", "coalesce(shape, turn.pred_id) AS shape", "turn"
     )
 
     def at_threshold(n: int, column: str) -> Column:
@@ -49,7 +65,7 @@ def match_by_proposals(
 
     box_columns = ["iou", *truth.drop(*on, *OTHER_CORNERS).columns]
     return (
-        _settle(options, has_large_stacks)
+        _settle(links, turns, has_large_stacks)
         .join(copies, ["image_id", "stack", "copy_no"])
         .groupBy("run_name", "image_id", F.col("turn.pred_id").alias("pred_id"))
         .agg(
@@ -59,50 +75,87 @@ def match_by_proposals(
     )
 
 
-def _stack_copies(
-    predictions: DataFrame, truth: DataFrame, on: Sequence[str], min_iou: float
-) -> tuple[DataFrame, bool]:
+def _stack_copies(shapes: DataFrame, truth: DataFrame, on: Sequence[str], min_iou: float) -> tuple[DataFrame, bool]:
     """Gather many identical boxes in a `stack` of `n_copies`, so that a prediction pairs with them only once.
 
     The copies are handed out in the order of `copy_no`. Where a prediction overlaps two different boxes
     equally, the ids of the single copies break the tie, so those stay apart. Any other box is a stack of one.
     Also tells whether there may be a larger stack.
     """
-    shape = [*on, *OTHER_CORNERS]
-    shapes = truth.groupBy(*shape).agg(F.min("annotation_id").alias("stack"), F.count("*").alias("n"))
+    alike = [*on, *OTHER_CORNERS]
+    distinct = truth.groupBy(*alike).agg(F.min("annotation_id").alias("stack"), F.count("*").alias("n"))
     is_repeated = F.col("n") > _FEW_COPIES
-    if shapes.where(is_repeated).isEmpty():
+    if distinct.where(is_repeated).isEmpty():
         return truth.selectExpr("*", "annotation_id AS stack", "1 AS n_copies", "1 AS copy_no"), False
 
     tied = (
-        join_on_grid(predictions, shapes, on, min_iou)
-        .withColumn("n_equal", F.count("*").over(Window.partitionBy(*PREDICTION_KEY, "iou")))
+        join_on_grid(shapes, distinct, on, min_iou)
+        .withColumn("n_equal", F.count("*").over(Window.partitionBy("run_name", "image_id", "shape", "iou")))
         .where(is_repeated & (F.col("n_equal") > 1))
         .select("image_id", "stack")
         .distinct()
     )
-    repeated = materialize(shapes.where(is_repeated).join(tied, ["image_id", "stack"], "left_anti"))
-    stacked = join_lookup(truth, repeated, shape).selectExpr(
+    repeated = materialize(distinct.where(is_repeated).join(tied, ["image_id", "stack"], "left_anti"))
+    stacked = join_lookup(truth, repeated, alike).selectExpr(
         *truth.columns, "coalesce(stack, annotation_id) AS stack", "coalesce(n, 1) AS n_copies"
     )
     return materialize(with_position(stacked, ["image_id", "stack"], ["annotation_id"], "copy_no")), True
 
 
-def _settle(options: DataFrame, has_large_stacks: bool) -> DataFrame:
-    """The accepted proposals, each with the `copy_no` that it gets from its stack."""
-    for pass_no in itertools.count():
-        if pass_no % _PASSES_PER_CHECKPOINT == 0:
-            options = all_options = materialize(options)
-        proposals = top_rows_per_group(options, 1, _SUITOR, [F.desc("iou"), "stack"], "copy_no")
-        if has_large_stacks:
-            queues = with_position(materialize(proposals), _QUEUE, ["turn"], "copy_no")
-        else:
-            queues = top_rows_per_group(proposals, 2, _QUEUE, ["turn"], "copy_no")
-        queues = materialize(queues)
-        if queues.where("copy_no > n_copies").isEmpty():
-            return queues
-
-        # A stack that is full stays full, and only with stronger predictions, so the latest limits are enough.
-        last_served = queues.where("copy_no = n_copies").selectExpr(*_QUEUE, "turn AS last_turn")
-        options = join_lookup(all_options, last_served, _QUEUE)
-        options = options.where("last_turn IS NULL OR turn <= last_turn").drop("last_turn")
+def _settle(links: DataFrame, turns: DataFrame, has_large_stacks: bool) -> DataFrame:
+    """The accepted pairs, each with the `copy_no` that the prediction gets from its stack."""
+    ends, of_shape = [F.struct(F.lit(name), name) for name in ("shape", "stack")], ["run_name", "image_id", "shape"]
+    # A shape's predictions weigh on its part once, so one of its links carries them.
+    carriers = links.where("n_turns > 1").groupBy(*_CONTEST, "shape").agg(F.min("stack").alias("carrier"))
+    weighed = join_lookup(links, materialize(carriers), [*_CONTEST, "shape"])
+    small, tangled = split_tangles(weighed, _CONTEST, ends, weight="if(stack <=> carrier, n_turns, 1)")
+    seats = materialize(small.select(*_CONTEST, "shape", "part").distinct())
+    accepted = [_walk_parts(small, join_lookup(turns, seats, of_shape, "inner"))]
+
+    if tangled is not None:
+        tangled = tangled.join(turns, of_shape).selectExpr(*_QUEUE, "turn.pred_id AS shape", "turn", "iou", "n_copies")
+    while tangled is not None:
+        options = all_options = materialize(tangled)
+        for _ in range(_PASSES_PER_CHECKPOINT):
+            queues = _propose(options, has_large_stacks)
+            if queues.where("copy_no > n_copies").isEmpty():
+                return union_all(*accepted, queues.select(*_ACCEPTED))
+            # A stack that is full stays full, and only with stronger predictions, so the latest limits are enough.
+            last_served = queues.where("copy_no = n_copies").selectExpr(*_QUEUE, "turn AS last_turn")
+            options = join_lookup(all_options, last_served, _QUEUE)
+            options = options.where("last_turn IS NULL OR turn <= last_turn").drop("last_turn")
+        small, tangled = split_tangles(materialize(options), _CONTEST, ends)
+        accepted.append(_walk_parts(small.drop("turn"), small.select(*_SUITOR, "shape", "part").distinct()))
+    return union_all(*accepted)
+
+
+def _propose(options: DataFrame, has_large_stacks: bool) -> DataFrame:
+    """One pass: each prediction's best remaining option, with its place in that stack's queue as `copy_no`."""
+    proposals = top_rows_per_group(options, 1, _SUITOR, [F.desc("iou"), "stack"], "copy_no")
+    if has_large_stacks:
+        return materialize(with_position(materialize(proposals), _QUEUE, ["turn"], "copy_no"))
+    return materialize(top_rows_per_group(proposals, 2, _QUEUE, ["turn"], "copy_no"))
+
+
+def _walk_parts(links: DataFrame, turns: DataFrame) -> DataFrame:
+    """Match each part in one task, which reads its links, best first, and then its predictions in their turns."""
+
+    def walk(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (_, *contest), part in groupby(rows, itemgetter(0, 1, 2, 3)):
+            # Ids may be structs, which arrive as dicts; their text serves as the key.
+            options, n_taken = defaultdict(deque), Counter()
+            for *_, turn, shape, stack, iou, n_copies in part:
+                own = options[repr(shape)]
+                if turn is None:
+                    own.append((repr(stack), n_copies, stack, iou))
+                    continue
+                while own and n_taken[own[0][0]] == own[0][1]:
+                    own.popleft()
+                if own:
+                    key, _, stack, iou = own[0]
+                    n_taken[key] += 1
+                    yield *contest, stack, turn, iou, n_taken[key]
+
+    rows = union_all(links, turns).select("part", *_SUITOR, "shape", "stack", "iou", "n_copies")
+    ordered = spread_by(rows, "part").sortWithinPartitions("part", *_SUITOR, F.desc("iou"), "stack")
+    return map_rows(ordered, walk, rows.selectExpr(*_ACCEPTED[:-1], "0L AS copy_no").schema.toNullable().toDDL())

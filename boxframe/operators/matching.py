@@ -9,9 +9,10 @@ Finding the crowded images takes a scan, so callers that match the same tables t
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from boxframe.frames import materialize
 from boxframe.limits import CROWD_ROWS
 from boxframe.operators.crowd_matching import match_by_proposals
 from boxframe.operators.overlap import OTHER_CORNERS, Census, as_others, join_by_picture, join_on_grid
@@ -20,26 +21,23 @@ from boxframe.schemas import CORNERS, PREDICTION_KEY, TRUTH_KEY, require_columns
 
 DEFAULT_IOU = 0.5
 
+_BY_CLASS = ["image_id", "category"]
 _ALWAYS_KEPT = ("pred_id", "run_name", "image_id", "category", "pred_conf")
 PREDICTION_COLUMNS = (*_ALWAYS_KEPT, *CORNERS)
 TRUTH_COLUMNS = ("annotation_id", "image_id", "category", *CORNERS)
 
-# `entries` lists the candidate pairs of one image, run and class: strongest prediction first, and its best
-# box first. Accepting each pair whose prediction and box are both still free is the greedy matching.
-_ACCEPTED_PAIRS = """
-    aggregate(
-        entries,
-        struct(slice(entries, 1, 0).pred_id AS predictions, slice(entries, 1, 0).annotation_id AS boxes),
-        (won, entry) -> if(
-            entry.iou >= {threshold}D
-                AND NOT try_element_at(won.predictions, -1) <=> entry.pred_id
-                AND NOT array_contains(won.boxes, entry.annotation_id),
-            struct(
-                array_append(won.predictions, entry.pred_id) AS predictions,
-                array_append(won.boxes, entry.annotation_id) AS boxes),
-            won))
+# `entries` lists the candidate pairs of one image, run and class: strongest prediction first, and its best box first.
+# It is cut into `suitors`, one list of pairs per prediction; one that overlaps nothing has a pair without a box.
+_STARTS = "filter(sequence(0, size(entries)), i -> NOT get(entries, i - 1).pred_id <=> get(entries, i).pred_id)"
+_SUITORS = "transform(slice(starts, 2, size(starts)), (stop, i) -> slice(entries, starts[i] + 1, stop - starts[i]))"
+
+# The box that each suitor takes. Where no two have the same first choice, there is nothing to fold.
+_TAKEN_BOXES = """if(
+    is_contested,
+    aggregate(suitors, slice(best, 1, 0).annotation_id, (taken, pairs) -> array_append(
+        taken, get(array_except(filter(pairs, pair -> pair.iou >= {threshold}D).annotation_id, taken), 0))),
+    transform(best, pair -> if(pair.iou >= {threshold}D, pair.annotation_id, NULL)))
 """
-_BOX_OF_PREDICTION = "get({won}.boxes, int(array_position({won}.predictions, entry.pred_id)) - 1)"
 
 
 def match_in_input_order(
@@ -55,23 +53,17 @@ def match_in_input_order(
     the lowest `pred_id` among those that pick a box wins it. There is no second choice, so no pick depends
     on another and nothing has to be done in sequence.
     """
-    on = ["image_id", "category"]
+    on = _BY_CLASS
     predictions, truth, census = _prepare(predictions, truth, [iou_threshold], on, keep, (), census)
-    own_columns, rivals = [*_ALWAYS_KEPT, *keep], [*on, "run_name", "annotation_id"]
-
-    def picks(pairs: DataFrame) -> DataFrame:
-        return top_rows_per_group(pairs, 1, [*on, "run_name", "pred_id"], [F.desc("iou"), "annotation_id"])
+    own_columns = [*_ALWAYS_KEPT, *keep]
 
     def ordinary(few: DataFrame, boxes: DataFrame) -> DataFrame:
-        is_first = F.row_number().over(Window.partitionBy(*rivals).orderBy("pred_id")) == 1
-        won = F.when(is_first, F.col("annotation_id")).alias("annotation_id")
-        return picks(join_by_picture(few, boxes, on, iou_threshold, "left")).select(*own_columns, won)
+        picks = _picks(join_by_picture(few, boxes, on, iou_threshold, "left"))
+        return picks.select(*own_columns, _won_by_first("annotation_id").alias("annotation_id"))
 
     def crowded(many: DataFrame, boxes: DataFrame) -> DataFrame:
-        first_copies = boxes.groupBy(*on, *OTHER_CORNERS).agg(F.min("annotation_id").alias("annotation_id"))
-        claims = picks(join_on_grid(many, first_copies, on, iou_threshold))
-        winners = claims.groupBy(*TRUTH_KEY).agg(F.min("pred_id").alias("pred_id"))
-        return many.select(*own_columns).join(winners, PREDICTION_KEY, "left")
+        many = materialize(many)
+        return many.select(*own_columns).join(_first_in_crowds(many, boxes, iou_threshold), PREDICTION_KEY, "left")
 
     matched = census.route(predictions, truth, ordinary, crowded)
     return matched.selectExpr(*own_columns, "annotation_id IS NOT NULL AS tp", "annotation_id")
@@ -91,19 +83,54 @@ def match_by_confidence(
     By falling confidence, then `pred_id`, each prediction takes the free box that it overlaps most (ties:
     lowest id). `keep` and `keep_truth` name further columns of the prediction and of the box to return.
     """
-    pairs = _take_turns(predictions, truth, [iou_threshold], by_class, keep, keep_truth, census)
-    outcomes = pairs.where("held_0 = annotation_id OR (held_0 IS NULL AND is_first)")
-    of_box = [f"nvl2(held_0, {name}, NULL) AS {name}" for name in ("annotation_id", "iou", *keep_truth)]
-    return outcomes.selectExpr(*_ALWAYS_KEPT, *keep, "held_0 IS NOT NULL AS tp", *of_box)
+    outcomes = _take_turns(predictions, truth, [iou_threshold], by_class, keep, keep_truth, census)
+    return outcomes.selectExpr(*_ALWAYS_KEPT, *keep, "held_0 IS NOT NULL AS tp", "annotation_id", "iou", *keep_truth)
 
 
 def match_at_thresholds(
     predictions: DataFrame, truth: DataFrame, iou_thresholds: Sequence[float], census: Census | None = None
 ) -> DataFrame:
     """`match_by_confidence` at several thresholds from one join, with the flags `tp_0`, `tp_1` and so on."""
-    pairs = _take_turns(predictions, truth, iou_thresholds, True, (), (), census)
+    outcomes = _take_turns(predictions, truth, iou_thresholds, True, (), (), census)
     flags = [f"held_{n} IS NOT NULL AS tp_{n}" for n in range(len(iou_thresholds))]
-    return pairs.where("is_first").selectExpr(*_ALWAYS_KEPT, *flags)
+    return outcomes.selectExpr(*_ALWAYS_KEPT, *flags)
+
+
+def match_both_ways(
+    predictions: DataFrame, truth: DataFrame, iou_threshold: float = DEFAULT_IOU, census: Census | None = None
+) -> DataFrame:
+    """One row per prediction with the ids of its `input_order_box` and its `confidence_box`, from one join."""
+    on, thresholds = _BY_CLASS, [iou_threshold]
+    predictions, truth, census = _prepare(predictions, truth, thresholds, on, (), (), census)
+    columns = [*_ALWAYS_KEPT, "input_order_box", "held_0 AS confidence_box"]
+
+    def ordinary(few: DataFrame, boxes: DataFrame) -> DataFrame:
+        folded = _fold(join_by_picture(few, boxes, on, iou_threshold, "left"), on, thresholds, _ALWAYS_KEPT)
+        return folded.withColumn("input_order_box", _won_by_first("first_choice")).selectExpr(*columns)
+
+    def crowded(many: DataFrame, boxes: DataFrame) -> DataFrame:
+        many, boxes = materialize(many), materialize(boxes)
+        first = _first_in_crowds(many, boxes, iou_threshold).withColumnRenamed("annotation_id", "input_order_box")
+        strongest = _strongest_in_crowds(many, boxes, on, thresholds, (), census)
+        return many.join(first, PREDICTION_KEY, "left").join(strongest, PREDICTION_KEY, "left").selectExpr(*columns)
+
+    return census.route(predictions, truth, ordinary, crowded)
+
+
+def _picks(pairs: DataFrame) -> DataFrame:
+    return top_rows_per_group(pairs, 1, [*_BY_CLASS, "run_name", "pred_id"], [F.desc("iou"), "annotation_id"])
+
+
+def _won_by_first(pick: str) -> Column:
+    rivals = Window.partitionBy(*_BY_CLASS, "run_name", pick).orderBy("pred_id")
+    return F.when(F.row_number().over(rivals) == 1, F.col(pick))
+
+
+def _first_in_crowds(many: DataFrame, boxes: DataFrame, iou_threshold: float) -> DataFrame:
+    """The pairs that input order matches in crowded images."""
+    first_copies = boxes.groupBy(*_BY_CLASS, *OTHER_CORNERS).agg(F.min("annotation_id").alias("annotation_id"))
+    claims = _picks(join_on_grid(many, first_copies, _BY_CLASS, iou_threshold))
+    return claims.groupBy(*TRUTH_KEY).agg(F.min("pred_id").alias("pred_id"))
 
 
 def _take_turns(
@@ -115,43 +142,74 @@ def _take_turns(
     keep_truth: Sequence[str],
     census: Census | None,
 ) -> DataFrame:
-    """Candidate pairs, at least one row per prediction, with the box `held_<n>` that it took at each threshold.
-
-    Exactly one row of each prediction has `is_first`.
-    """
-    on = ["image_id", "category"] if by_class else ["image_id"]
+    """One row per prediction, with the box `held_<n>` that it took at each threshold and the columns of the first."""
+    on = _BY_CLASS if by_class else ["image_id"]
     predictions, truth, census = _prepare(predictions, truth, thresholds, on, keep, keep_truth, census)
-    own_columns, box_columns = [*_ALWAYS_KEPT, *keep], ["annotation_id", "iou", *keep_truth]
+    own_columns = [*_ALWAYS_KEPT, *keep]
 
     def ordinary(few: DataFrame, boxes: DataFrame) -> DataFrame:
         pairs = join_by_picture(few, boxes, on, min(thresholds), "left")
-        return _fold(pairs.select(*own_columns, *box_columns), [*on, "run_name"], thresholds)
+        return _fold(pairs, on, thresholds, own_columns, keep_truth).drop("first_choice")
 
     def crowded(many: DataFrame, boxes: DataFrame) -> DataFrame:
-        if census.most_matches <= CROWD_ROWS.of(many):
-            pairs = join_on_grid(many, boxes, on, min(thresholds)).select(*_ALWAYS_KEPT, *box_columns)
-            settled = _fold(_decisive_pairs(pairs, thresholds, census), [*on, "run_name"], thresholds)
-        else:
-            settled = match_by_proposals(many, boxes, on, thresholds).withColumn("is_first", F.lit(True))
-        settled = settled.drop("category", "pred_conf")
-        return many.select(*own_columns).join(settled, PREDICTION_KEY, "left").fillna(True, "is_first")
+        settled = _strongest_in_crowds(many, boxes, on, thresholds, keep_truth, census)
+        return many.select(*own_columns).join(settled, PREDICTION_KEY, "left")
 
     return census.route(predictions, truth, ordinary, crowded)
 
 
-def _fold(pairs: DataFrame, contest: Sequence[str], thresholds: Sequence[float]) -> DataFrame:
-    """Walk through the pairs of each contest in one task. Their number must be bounded."""
-    order = ["-pred_conf AS weakness", "pred_id", "-iou AS misfit", "annotation_id"]
-    carried = [name for name in pairs.columns if name not in contest]
-    accepted = [f"{_ACCEPTED_PAIRS.format(threshold=float(t))} AS won_{n}" for n, t in enumerate(thresholds)]
-    held = [f"{_BOX_OF_PREDICTION.format(won=f'won_{n}')} AS held_{n}" for n in range(len(thresholds))]
-    is_first = "NOT get(entries, i - 1).pred_id <=> entry.pred_id AS is_first"
+def _strongest_in_crowds(
+    many: DataFrame,
+    boxes: DataFrame,
+    on: Sequence[str],
+    thresholds: Sequence[float],
+    keep_truth: Sequence[str],
+    census: Census,
+) -> DataFrame:
+    """What `_take_turns` adds, for at least those predictions of crowded images that take a box."""
+    if census.most_matches > CROWD_ROWS.of(many):
+        return match_by_proposals(many, boxes, on, thresholds)
+    pairs = join_on_grid(many, boxes, on, min(thresholds)).select(*_ALWAYS_KEPT, "annotation_id", "iou", *keep_truth)
+    settled = _fold(_decisive_pairs(pairs, thresholds, census), on, thresholds, _ALWAYS_KEPT, keep_truth)
+    return settled.drop("category", "pred_conf", "first_choice")
+
+
+def _fold(
+    pairs: DataFrame,
+    on: Sequence[str],
+    thresholds: Sequence[float],
+    own_columns: Sequence[str],
+    keep_truth: Sequence[str] = (),
+) -> DataFrame:
+    """Walk through the predictions of each contest in one task. The number of its pairs must be bounded."""
+    contest = [*on, "run_name"]
+    of_prediction, of_box = [name for name in own_columns if name not in contest], ["iou", *keep_truth]
+    fields = ["-pred_conf AS weakness", "pred_id", "-iou AS misfit", "annotation_id", *of_prediction, *of_box]
+    held = {f"held_{n}": _TAKEN_BOXES.format(threshold=float(t)) for n, t in enumerate(thresholds)}
+    picks = "array_compact(best.annotation_id)"
     return (
         pairs.groupBy(*contest)
-        .agg(F.expr(f"sort_array(collect_list(struct({', '.join(dict.fromkeys(order + carried))}))) entries"))
-        .selectExpr("*", *accepted)
-        .selectExpr("*", "posexplode(entries) AS (i, entry)")
-        .selectExpr(*contest, *(f"entry.{name}" for name in carried), *held, is_first)
+        .agg(F.expr(f"sort_array(collect_list(struct({', '.join(dict.fromkeys(fields))}))) AS entries"))
+        .selectExpr(
+            *contest,
+            f"{_STARTS} AS starts",
+            f"{_SUITORS} AS suitors",
+            "transform(suitors, pairs -> pairs[0]) AS best",
+            f"size(array_distinct({picks})) < size({picks}) AS is_contested",
+            *(f"{boxes} AS {name}" for name, boxes in held.items()),
+        )
+        .selectExpr(*contest, f"inline_outer(arrays_zip(suitors, {', '.join(held)}))")
+        .selectExpr(
+            *contest,
+            *held,
+            *(f"suitors[0].{name} AS {name}" for name in of_prediction),
+            "suitors[0].annotation_id AS first_choice",
+            "held_0 AS annotation_id",
+            *(
+                f"get(suitors, int(array_position(suitors.annotation_id, held_0)) - 1).{name} AS {name}"
+                for name in of_box
+            ),
+        )
     )
 
 

@@ -1,18 +1,25 @@
 """Thinning a detector's output: a confidence floor and non-maximum suppression."""
 
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxframe.frames import materialize
+from boxframe.frames import materialize, spread_by
 from boxframe.functions.geometry import Box, iou, may_intersect
 from boxframe.operators.joins import add_up, join_lookup, union_all
 from boxframe.operators.overlap import Census, as_others, join_on_grid
+from boxframe.operators.rowwise import map_rows
+from boxframe.operators.tangles import split_tangles
 from boxframe.schemas import CORNERS, require_columns
 
 DEFAULT_CONFIDENCE = 0.25
 DEFAULT_SUPPRESSION_IOU = 0.7
 
 _GROUP = ["run_name", "image_id", "category_id"]
+_PASSES_PER_SPLIT = 3
 
 
 def confident(predictions: DataFrame, min_confidence: float = DEFAULT_CONFIDENCE) -> DataFrame:
@@ -100,14 +107,32 @@ def _suppress_in_passes(ranked: DataFrame, max_iou: float) -> DataFrame:
 
 
 def _dropped_nodes(edges: DataFrame) -> DataFrame:
-    """In each pass, the nodes with no stronger undecided neighbour are kept, and drop their neighbours."""
-    node = [*_GROUP, "turn"]
-    dropped = [edges.select(*node).limit(0)]
-    while not edges.isEmpty():
-        from_kept = _without(edges, edges.select(*node).distinct(), "stronger")
-        dropped.append(materialize(from_kept.select(*node).distinct()))
-        edges = materialize(_without(_without(edges, dropped[-1], "turn"), dropped[-1], "stronger"))
-    return union_all(*dropped)
+    """A task walks through each connected part that is small enough. Larger tangles are thinned until they are."""
+    node, dropped = [*_GROUP, "turn"], []
+    while True:
+        small, edges = split_tangles(edges, _GROUP, [F.col("turn"), F.col("stronger")])
+        ordered = spread_by(small.select("part", *node, "stronger"), "part").sortWithinPartitions("part", *node)
+        dropped.append(materialize(map_rows(ordered, _walk_edges, small.select(*node).schema.toNullable().toDDL())))
+        if edges is None:
+            return union_all(*dropped)
+        for _ in range(_PASSES_PER_SPLIT):
+            dropped.append(_drop_next_to_kept(edges))
+            edges = materialize(_without(_without(edges, dropped[-1], "turn"), dropped[-1], "stronger"))
+
+
+def _drop_next_to_kept(edges: DataFrame) -> DataFrame:
+    """One pass: the nodes with no stronger undecided neighbour are kept, and drop their neighbours."""
+    from_kept = _without(edges, materialize(edges.select(*_GROUP, "turn").distinct()), "stronger")
+    return materialize(from_kept.select(*_GROUP, "turn").distinct())
+
+
+def _walk_edges(edges: Iterator[tuple]) -> Iterator[tuple]:
+    for (_, *group), part in groupby(edges, itemgetter(0, 1, 2, 3)):
+        dropped = set()
+        for *_, turn, stronger in part:
+            if dropped.isdisjoint((repr(turn), repr(stronger))):
+                dropped.add(repr(turn))
+                yield *group, turn
 
 
 def _without(rows: DataFrame, nodes: DataFrame, column: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The definitions of matching and its measures as plain loops, to compare the Spark plans with."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Row
@@ -37,9 +38,12 @@ def match_in_order(predictions: Sequence[Row], truth: Sequence[Row]) -> dict[int
 
 
 def _hand_out(queue: list[Row], truth: Sequence[Row], threshold: float, n_choices: int | None) -> dict:
-    taken, result = set(), {}
+    taken, result, of_image = set(), {}, defaultdict(list)
+    for t in truth:
+        of_image[t.image_id].append(t)
     for p in queue:
-        free = [box for box in choices(p, truth, threshold)[:n_choices] if (p.run_name, box) not in taken]
+        wanted = choices(p, of_image[p.image_id], threshold)[:n_choices]
+        free = [box for box in wanted if (p.run_name, box) not in taken]
         result[p.pred_id] = free[0] if free else None
         taken.add((p.run_name, result[p.pred_id]))
     return result
@@ -61,3 +65,12 @@ def suppress(predictions: Sequence[Row], max_iou: float) -> dict[int, int]:
 def average_precision(hits: Sequence[bool], n_truth: int) -> float:
     points = [(sum(hits[:n]), sum(hits[:n]) / n) for n in range(1, len(hits) + 1)]
     return sum(max((p for tp, p in points if 100 * tp >= k * n_truth), default=0) for k in range(101)) / 101
+
+
+def smallest_reachable(nodes, links) -> dict[int, int]:
+    groups = {node: {node} for node in nodes}
+    for a, b in links:
+        if groups[a] is not groups[b]:
+            groups[a] |= groups[b]
+            groups.update(dict.fromkeys(groups[a], groups[a]))
+    return {node: min(group) for node, group in groups.items()}

@@ -16,7 +16,8 @@ LOW_LIMITS = {
     limits.BROADCAST_ROWS.setting: 2,
     limits.LISTED_KEYS.setting: 1,
     limits.EXTENT_BYTES.setting: 50,
-    limits.PICTURES_PER_WAVE.setting: 8,
+    limits.LONG_FILE_BYTES.setting: 200,
+    limits.TRUTH_PART_ROWS.setting: 5,
 }
 
 
@@ -37,6 +38,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -1,10 +1,14 @@
 """Overlap joins, both matchers and suppression against plain loops, on ordinary and on crowded images."""
 
 import random
+from functools import partial
+from itertools import zip_longest
+from unittest.mock import Mock
 
 import pytest
 
-from boxframe.limits import CROWD_ROWS
+from boxframe.limits import CROWD_ROWS, TANGLE_LINKS
+from boxframe.operators import crowd_matching, suppression
 from boxframe.operators.matching import match_at_thresholds, match_by_confidence, match_in_input_order
 from boxframe.operators.overlap import Census, as_others, join_on_grid
 from boxframe.operators.suppression import suppress_overlaps
@@ -76,7 +80,7 @@ def test_confidence_matching_equals_the_loop(scene):
     assert found == [(pred_id, box, box and -box) for pred_id, box in sorted(expected.items())]
 
 
-@pytest.mark.parametrize("scene", ["many boxes", "many predictions"], indirect=True)
+@pytest.mark.parametrize("scene", ["many boxes", "many predictions", "many of both"], indirect=True)
 def test_matching_at_several_thresholds_equals_one_loop_each(scene):
     predictions, truth = scene
     thresholds = [0.3, 0.5, 0.8, 1.0]
@@ -95,6 +99,52 @@ def test_many_copies_on_both_sides_are_matched_without_pairing_them_all(spark):
     assert rows_of(kept, "pred_id", "n_suppressed") == [(0, 59_999)]
 
 
+@pytest.fixture
+def passes(monkeypatch) -> Mock:
+    """Counts the passes over a whole tangle, of matching and of suppression."""
+    counter = Mock(side_effect=lambda step, *arguments: step(*arguments))
+    for module, name in ((crowd_matching, "_propose"), (suppression, "_drop_next_to_kept")):
+        monkeypatch.setattr(module, name, partial(counter, getattr(module, name)))
+    return counter
+
+
+def chain_of(n_boxes: int, y: int = 0) -> list[tuple]:
+    """Boxes that each overlap only their neighbours by more than 0.7."""
+    return [(10 * n, y, 10 * n + 100, y + 10) for n in range(n_boxes)]
+
+
+def test_identical_predictions_on_jittered_boxes_need_no_passes(spark, passes):
+    rng = random.Random(3)
+    boxes = [tuple(corner + rng.uniform(-20, 20) for corner in (0, 0, 100, 100)) for _ in range(1500)]
+    truth = table(spark, "annotations", [annotation(n, box) for n, box in enumerate(boxes)])
+    predictions = table(spark, "predictions", [prediction(n, (0, 0, 100, 100), rng.random()) for n in range(1500)])
+    queue = brute_force.by_confidence(predictions.collect())
+    expected = dict(zip_longest((p.pred_id for p in queue), brute_force.choices(queue[0], truth.collect(), 0.5)))
+    assert picks(match_by_confidence(predictions, truth)) == expected and passes.call_count == 0
+
+
+def test_a_long_chain_is_suppressed_without_passes(spark, passes):
+    predictions = table(spark, "predictions", [prediction(n, box) for n, box in enumerate(chain_of(5000))])
+    assert rows_of(suppress_overlaps(predictions), "pred_id", "n_suppressed") == [(n, 1) for n in range(0, 5000, 2)]
+    assert passes.call_count == 0
+
+
+def test_tangles_too_large_for_a_task_are_thinned_until_they_fit(spark, small_tasks, passes):
+    boxes = chain_of(12) + chain_of(4, y=50)
+    predictions = table(spark, "predictions", [prediction(n, box) for n, box in enumerate(boxes)])
+    with settings(spark, {TANGLE_LINKS.setting: 6}):
+        kept = rows_of(suppress_overlaps(predictions), "pred_id", "n_suppressed")
+    assert kept == sorted(brute_force.suppress(predictions.collect(), 0.7).items()) and passes.call_count == 3
+
+    boxes = [(0, 0, 100, 100 + n) for n in range(7)] + [(500, 0, 600, 100)] * 2
+    truth = table(spark, "annotations", [annotation(n, box) for n, box in enumerate(boxes)])
+    rivals = [(0, 0, 100, 100 - n) for n in range(7)] + boxes[-3:]
+    predictions = table(spark, "predictions", [prediction(n, box) for n, box in enumerate(rivals)])
+    with settings(spark, {TANGLE_LINKS.setting: 45}):
+        found = picks(match_by_confidence(predictions, truth))
+    assert found == brute_force.match(predictions.collect(), truth.collect()) and passes.call_count == 3 + 4
+
+
 def test_copies_of_boxes_that_tie_are_still_taken_in_order_of_their_ids(spark, small_tasks):
     shapes = [(0, 0, 10, 12), (0, 0, 12, 10), (0, 0, 12, 10), (0, 0, 10, 12), (0, 0, 10, 14)]
     truth = table(spark, "annotations", [annotation(n, shape) for n, shape in enumerate(shapes * 4)])
