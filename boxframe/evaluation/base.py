@@ -70,6 +70,11 @@ class Evaluation:
         """`n_truth` for each category, held for use as a lookup table."""
         return hold(self.count_truth("category"))
 
+    @cached_property
+    def runs(self) -> list[str]:
+        """The names of the runs."""
+        return run_names(self.predictions) if self.census.runs is None else self.census.runs
+
     def per_run(self, rows: DataFrame) -> DataFrame:
         """The rows once for every `run_name`."""
         runs = self.census.runs if self.only_run is None else [self.only_run]
@@ -78,6 +83,11 @@ class Evaluation:
         return rows.withColumn("run_name", F.explode(F.lit(runs).cast("array<string>")))
 
 
+def run_names(predictions: DataFrame) -> list[str]:
+    """The model runs of a table, for results that are stored in a folder per run."""
+    return sorted(name for (name,) in predictions.select("run_name").distinct().collect())
+
+
 def count_outcomes(matches: DataFrame, *by: Column | str) -> DataFrame:
     """Hits `tp` and false alarms `fp` for each group of matched predictions."""
     return matches.groupBy(*by).agg(F.expr("count_if(tp) AS tp"), F.expr("count_if(NOT tp) AS fp"))

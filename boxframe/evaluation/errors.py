@@ -7,18 +7,22 @@ from boxframe.evaluation.base import Evaluation
 from boxframe.frames import materialize
 from boxframe.functions.geometry import Box
 from boxframe.operators.joins import add_up, join_lookup
+from boxframe.operators.matching import match_both_ways
 from boxframe.operators.overlap import Census, as_others, best_overlaps
 from boxframe.operators.ranking import top_rows_per_group
-from boxframe.schemas import CORNERS, PREDICTION_KEY, TRUTH_KEY
+from boxframe.schemas import CORNERS, PREDICTION_KEY
 
 # From this IoU on, a false alarm is taken to be aimed at an object rather than at the background.
 NEAR_IOU = 0.1
 
+_BOX = ["image_id", "category", "annotation_id"]
+
 
 def largest_misses(evaluation: Evaluation, k: int = 20) -> DataFrame:
     """Per run and category the `k` largest boxes not taken, with the `best_iou` of any prediction on them."""
     boxes = evaluation.truth.select("annotation_id", "image_id", "category", *CORNERS, Box.of().area.alias("area"))
-    missed = evaluation.per_run(boxes).join(evaluation.matches().where("tp"), TRUTH_KEY, "left_anti")
+    missed = evaluation.per_run(boxes.join(_finders(evaluation), _BOX, "left"))
+    missed = missed.where("array_contains(runs, run_name) IS NOT TRUE").drop("runs")
     largest = materialize(top_rows_per_group(missed, k, ["run_name", "category"], [F.desc("area"), "annotation_id"]))
 
     on = ["run_name", "image_id"]
@@ -52,14 +56,8 @@ def agreement_between_runs(evaluation: Evaluation) -> DataFrame:
 
     Boxes are counted by the set of runs that found them, so pairs of runs are formed once per distinct set.
     """
-    finders = materialize(
-        evaluation.matches()
-        .where("tp")
-        .groupBy("image_id", "category", "annotation_id")
-        .agg(F.sort_array(F.collect_list("run_name")).alias("runs"))
-        .groupBy("category", "runs")
-        .count()
-    ).selectExpr("*", "posexplode(runs) AS (i, run_name)")
+    finders = materialize(_finders(evaluation).groupBy("category", "runs").count())
+    finders = finders.selectExpr("*", "posexplode(runs) AS (i, run_name)")
     found = add_up(
         ["category", "run_name"],
         evaluation.per_run(evaluation.count_truth("category")),
@@ -86,16 +84,19 @@ def agreement_between_runs(evaluation: Evaluation) -> DataFrame:
 
 def agreement_between_matchers(evaluation: Evaluation) -> DataFrame:
     """Per run and category, the hits in input order and by confidence, and the predictions that fare differently."""
-    in_input_order = evaluation.matches_in_input_order().selectExpr(*PREDICTION_KEY, "annotation_id AS input_box")
     return (
-        evaluation.matches()
+        match_both_ways(evaluation.predictions, evaluation.truth, evaluation.iou_threshold, evaluation.census)
         .where("category IS NOT NULL")
-        .join(in_input_order.where("input_box IS NOT NULL"), PREDICTION_KEY, "left")
         .groupBy("run_name", "category")
         .agg(
             F.count("*").alias("n_pred"),
-            F.count("input_box").alias("tp_input"),
-            F.count("annotation_id").alias("tp_confidence"),
-            F.expr("count_if(NOT input_box <=> annotation_id) AS n_changed"),
+            F.count("input_order_box").alias("tp_input"),
+            F.count("confidence_box").alias("tp_confidence"),
+            F.expr("count_if(NOT input_order_box <=> confidence_box) AS n_changed"),
         )
     )
+
+
+def _finders(evaluation: Evaluation) -> DataFrame:
+    """The boxes that any run took, each with the sorted list of those `runs`."""
+    return evaluation.matches().where("tp").groupBy(*_BOX).agg(F.sort_array(F.collect_list("run_name")).alias("runs"))

@@ -66,7 +66,7 @@ def fit_miss_factors(evaluation: Evaluation, tolerance: float = 1e-8) -> DataFra
 def _examples(evaluation: Evaluation) -> DataFrame:
     features = [f"{feature} AS x{n}" for n, feature in enumerate(FEATURES.values())]
     boxes = evaluation.truth.withColumn("area", Box.of().area).selectExpr("image_id", "annotation_id", *features)
-    visited = evaluation.predictions.select("run_name", "image_id").distinct()
+    visited = materialize(evaluation.predictions.select("run_name", "image_id").distinct())
     taken = evaluation.matches().where("tp").select(*TRUTH_KEY, "tp")
     return (
         join_lookup(boxes, visited, ["image_id"], "inner")

@@ -14,7 +14,7 @@ from boxframe.frames import materialize, small_table
 from boxframe.functions.geometry import Box
 from boxframe.functions.numbers import precision_recall_f1, ratio
 from boxframe.operators.distributions import attribute_values
-from boxframe.operators.joins import add_up
+from boxframe.operators.joins import add_up, union_all
 from boxframe.operators.matching import match_by_confidence
 from boxframe.operators.ranking import with_position
 from boxframe.operators.suppression import DEFAULT_CONFIDENCE, confident
@@ -34,14 +34,16 @@ def input_order_scores(
     """
     matches = evaluation.matches_in_input_order() if matches is None else matches
     group = ["run_name", "category"]
-    per_image = evaluation.rows.where("image_id IS NOT NULL").groupBy("image_id", "category").count()
-    visited = evaluation.predictions.select("run_name", "image_id").distinct()
-    counts = add_up(
-        group,
-        count_outcomes(matches, *group),
-        per_image.join(visited, "image_id").selectExpr(*group, "count AS n_visited"),
-        evaluation.per_run(per_image.groupBy("category").agg(F.sum("count").alias("n_rows"))),
+    outcomes = count_outcomes(matches, "image_id", *group).withColumnRenamed("run_name", "own_run")
+    annotated = evaluation.rows.where("image_id IS NOT NULL").groupBy("image_id", "category").count()
+    visitors = F.sort_array(F.collect_set("own_run").over(Window.partitionBy("image_id")))
+    per_image = union_all(outcomes, annotated).withColumn("visitors", F.when(F.isnull("own_run"), visitors))
+    # Rows are counted by the set of runs that visited their image, so only a few totals are repeated for each run.
+    totals = evaluation.per_run(add_up(["own_run", "visitors", "category"], per_image.drop("image_id")))
+    counts = totals.where("own_run IS NULL OR own_run = run_name").selectExpr(
+        *group, "tp", "fp", "count AS n_rows", "if(array_contains(visitors, run_name), count, 0) AS n_visited"
     )
+    counts = add_up(group, counts)
     in_scope = "n_rows" if count_skipped_images else "n_visited"
     counts = counts.selectExpr(*group, "tp", "fp", f"{in_scope} - tp AS fn", f"n_rows - {in_scope} AS n_skipped")
     return counts.select("*", *precision_recall_f1())

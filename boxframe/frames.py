@@ -10,10 +10,27 @@ from pyspark.sql.types import StructType
 from boxframe.limits import LISTED_KEYS
 from boxframe.session import shared_folder, shuffle_partitions
 
+# A shuffle gets a partition for every so many bytes of the files that it is computed from.
+_INPUT_BYTES_PER_PARTITION = 64 << 20
+
 
 def spread_by(df: DataFrame, *columns: str) -> DataFrame:
-    """Partition by the columns, or evenly, and keep Spark from merging partitions of few bytes but much work."""
-    return df.repartition(shuffle_partitions(df.sparkSession), *columns)
+    """Partition by the columns, or evenly, and keep Spark from merging partitions of few bytes but much work.
+
+    The number of partitions grows with the input, and is at least that of the session's shuffles.
+    """
+    return df.repartition(max(shuffle_partitions(df.sparkSession), _input_partitions(df)), *columns)
+
+
+def _input_partitions(df: DataFrame) -> int:
+    """How many partitions the largest table or checkpoint that `df` reads is worth."""
+    sources, most = df._jdf.queryExecution().analyzed().collectLeaves(), 0
+    for source in map(sources.apply, range(sources.size())):
+        if (kind := source.nodeName()) == "LogicalRDD":
+            most = max(most, source.rdd().getNumPartitions())
+        elif kind == "LogicalRelation" and source.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            most = max(most, source.relation().sizeInBytes() // _INPUT_BYTES_PER_PARTITION)
+    return most
 
 
 def materialize(df: DataFrame) -> DataFrame:

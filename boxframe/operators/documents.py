@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxframe.frames import hold
+from boxframe.frames import hold, materialize
 from boxframe.operators.joins import join_lookup, union_all
-from boxframe.operators.ranking import top_rows, top_rows_per_group
+from boxframe.operators.ranking import latest_per_key, top_rows, top_rows_per_group
 from boxframe.schemas import CONDITIONS, FLAT_COLUMNS, OBJECT_ATTRIBUTES, require_columns
 
 DOCUMENT_COLUMNS = ("name", "split", "timestamp_ms", "attributes", "labels")
 
+# Of the documents of one name, the last in this order is current.
+VERSION_ORDER = ("labelled_at", "doc_id")
+
 # The flat columns, from a document and one `label` of its list.
 FLAT_FIELDS = (
     "name AS image_id",
@@ -54,14 +57,13 @@ def first_documents(documents: DataFrame, n: int) -> DataFrame:
 def latest_documents(documents: DataFrame) -> DataFrame:
     """For each name the version that was saved last (ties: highest `doc_id`)."""
     require_columns(documents, ["doc_id", "name", "labelled_at"], "label documents")
-    newest = F.max_by(F.struct(*documents.columns), F.struct("labelled_at", "doc_id"))
-    return documents.groupBy("name").agg(newest.alias("document")).select("document.*")
+    return latest_per_key(documents, "name", VERSION_ORDER)
 
 
 def merge_documents(annotations: DataFrame, documents: DataFrame) -> DataFrame:
     """The annotation table after the latest version of each delivered name has replaced that image's rows."""
     winners = latest_documents(documents)
-    delivered = documents.selectExpr("name AS image_id").distinct()
+    delivered = materialize(documents.selectExpr("name AS image_id").distinct())
     untouched = join_lookup(annotations, delivered, ["image_id"], "left_anti")
     merged = union_all(untouched, flatten_documents(winners))
     return merged.select("annotation_id", "doc_id", "object_no", *FLAT_COLUMNS)

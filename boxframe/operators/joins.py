@@ -40,6 +40,13 @@ def join_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     return join_salted(rows, table, on, how)
 
 
+def where_listed(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """The rows whose `column` is in a one-column table. A few values become a filter that reaches the scan."""
+    if (listed := list_if_few(values)) is not None:
+        return rows.where(F.col(column).isin([value for (value,) in listed if value is not None]))
+    return join_lookup(rows, values.toDF(column), [column], "left_semi")
+
+
 def join_salted(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Deal the rows of frequent keys over all partitions, and send their `table` rows to each."""
     key = F.xxhash64(*on)

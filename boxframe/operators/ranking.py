@@ -141,3 +141,8 @@ def top_rows_per_group(
         in_lane = F.row_number().over(Window.partitionBy(*group_by, lane).orderBy(*order_by))
         df = df.withColumn(name, in_lane).where(F.col(name) <= k)
     return df.withColumn(name, position).where(F.col(name) <= k)
+
+
+def latest_per_key(df: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    """For each key the row that comes last along `order_by`."""
+    return df.groupBy(key).agg(F.max_by(F.struct(*df.columns), F.struct(*order_by)).alias("row")).select("row.*")

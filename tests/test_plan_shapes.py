@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from boxframe import frames
 from boxframe.limits import CROWD_ROWS
 from boxframe.operators.annotations import in_split
+from boxframe.operators.joins import where_listed
 from boxframe.plans.catalog import all_queries
 from boxframe.sinks.tables import store
 from boxframe.sources.tables import read_table
@@ -36,6 +38,38 @@ def test_grids_of_zero_rows_need_no_cross_join(plan_of, name):
     assert not re.search("Cartesian|NestedLoop", plan_of(name))
 
 
+@pytest.mark.parametrize(
+    "name, crowd_rows, n_scans, n_exchanges",
+    [
+        ("category_metrics", 1000, [2, 1], 7),
+        ("category_metrics", 30, [3, 1], 16),
+        ("compare_matchers", 1000, [1, 1], 3),
+        ("compare_matchers", 30, [1, 1], 18),
+    ],
+)
+def test_scores_share_their_scans(spark, plan_of, name, crowd_rows, n_scans, n_exchanges):
+    with settings(spark, {CROWD_ROWS.setting: crowd_rows}):
+        plan = plan_of(name)
+    assert [plan.count(f"/{table}.parquet") for table in ("annotations", "predictions")] == n_scans
+    assert plan.count("Exchange") <= n_exchanges
+
+
+def test_shuffles_grow_with_their_input(spark, data_root, monkeypatch):
+    annotations = read_table(spark, str(data_root / "sf0.01"), "annotations")
+    assert frames.spread_by(annotations, "image_id").rdd.getNumPartitions() == 8
+    assert frames.spread_by(frames.materialize(annotations.repartition(19)), "image_id").rdd.getNumPartitions() == 19
+    monkeypatch.setattr(
+        frames, "_INPUT_BYTES_PER_PARTITION", (data_root / "sf0.01/annotations.parquet").stat().st_size // 30
+    )
+    assert frames.spread_by(in_split(annotations, "val"), "image_id").rdd.getNumPartitions() == 30
+
+
+def test_a_few_wanted_pictures_are_pushed_into_the_scan(spark, data_root):
+    wanted = frames.small_table(spark, [("a.jpg",), (None,), ("b.jpg",)], "name STRING")
+    pictures = where_listed(read_table(spark, str(data_root / "sf0.001"), "image_files"), "file_path", wanted)
+    assert "In(file_path, [a.jpg,b.jpg])" in physical_plan(pictures)
+
+
 def test_distributions_read_two_columns_and_count_before_the_shuffle(plan_of):
     plan = plan_of("category_distribution")
     assert "ReadSchema: struct<category:string,split:string>" in plan and "partial_count" in plan
