@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boxframe.evaluation.base import run_names
+from boxframe.frames import materialize
 from boxframe.functions.geometry import DEFAULT_FRAME, Box, CenterBox, Frame
 from boxframe.functions.paths import stem
 from boxframe.operators.suppression import DEFAULT_CONFIDENCE, confident
 from boxframe.schemas import CORNERS, require_columns
 from boxframe.sinks.files import joined_lines, piece_of, read_written_lines, spaced, write_pieces
-from boxframe.sinks.tables import Screened, ScreenedTable, store_per_run
+from boxframe.sinks.tables import Screened, ScreenedTable, StoredTable, VersionedFolder
 from boxframe.sources.box_files import LABEL_LINE, PREDICTION_LINE, parse_box_files
 
 _EXPORTED_COLUMNS = ("pred_id", "run_name", "image_id", "category_id", *CORNERS, "pred_conf")
@@ -54,23 +56,27 @@ def write_prediction_files(predictions: DataFrame, root: str, frame: Frame = DEF
         .groupBy("file_path", piece_of("pred_id").alias("piece"))
         .agg(joined_lines("line", "pred_id", "").alias("text"), F.lit("").alias("separator"))
     )
-    return read_written_lines(write_pieces(pieces, root, ["piece"]), root, PREDICTION_LINE)
+    return read_written_lines(write_pieces(materialize(pieces), root, ["piece"]), root, PREDICTION_LINE)
 
 
 def export_prediction_text(
     predictions: DataFrame, root: str, min_confidence: float = DEFAULT_CONFIDENCE, frame: Frame = DEFAULT_FRAME
 ) -> DataFrame:
-    """Write the confident predictions to `<root>/<run>/labels/<picture name without extension>.txt`."""
+    """Write the confident predictions to `<run>/labels/<picture name without extension>.txt`.
+
+    They go into a new version of `root`, which becomes the current one for these runs (`VersionedFolder.location_of`).
+    """
     require_columns(predictions, _EXPORTED_COLUMNS, "predictions")
     file_path = F.concat("run_name", F.lit("/labels/"), stem("image_id"), F.lit(".txt"))
     kept = confident(predictions, min_confidence)
-    return write_prediction_files(kept.withColumn("file_path", file_path), root, frame)
+    with VersionedFolder(predictions.sparkSession, root).new_version(runs=run_names(predictions)) as folder:
+        return write_prediction_files(kept.withColumn("file_path", file_path), folder, frame)
 
 
 def export_prediction_records(predictions: DataFrame, output: str) -> DataFrame:
-    """Write all predictions as COCO result records, in JSON lines per run, and return them as read back."""
+    """Replace these runs' COCO result records, in JSON lines per run, and return them as read back."""
     require_columns(predictions, _EXPORTED_COLUMNS, "predictions")
     records = predictions.select(
         "run_name", "image_id", "category_id", Box.of().xywh().alias("bbox"), F.col("pred_conf").alias("score")
     )
-    return store_per_run(records, output, "json")
+    return StoredTable(predictions.sparkSession, output, "json").replace_runs(records, run_names(predictions))

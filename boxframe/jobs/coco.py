@@ -100,8 +100,9 @@ def export_coco(
     entries = join_lookup(rows.where("reason IS NULL"), images, ["split", "image_id"], "inner")
 
     store(rows.where("reason IS NOT NULL").select(*needed, "reason"), f"{output}/left_out")
+    pieces = materialize(_document_pieces(images, entries, class_names))
     with VersionedFolder(annotations.sparkSession, f"{output}/documents").new_version() as folder:
-        extents = write_pieces(_document_pieces(images, entries, class_names), folder, ["section", "piece"])
+        extents = write_pieces(pieces, folder, ["section", "piece"])
     return _read_entries(read_back(extents, folder))
 
 

@@ -1,4 +1,4 @@
-"""Evaluations from files or tables down to stored results. A rerun replaces them."""
+"""Evaluations from files or tables down to stored results. A rerun replaces those of its runs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from boxframe.operators.annotations import in_split
 from boxframe.operators.joins import union_all
 from boxframe.operators.matching import DEFAULT_IOU
 from boxframe.schemas import CORNERS
-from boxframe.sinks.tables import store, store_per_run, store_report
+from boxframe.sinks.tables import StoredTable, store, store_report
 from boxframe.sources.box_files import LABEL_LINE, PREDICTION_LINE, LineFormat, parse_box_files
 
 # The run that a folder of prediction files stands for.
@@ -101,12 +101,16 @@ def _box_outcomes(matches: DataFrame, truth: DataFrame) -> DataFrame:
 
 def validate(predictions: DataFrame, annotations: DataFrame, output: str) -> DataFrame:
     """Average precision of every run on val. Writes `average_precision` and the returned `metrics` per run."""
-    per_threshold = average_precision(Evaluation.on_val(predictions, annotations))
-    stored = store_per_run(per_threshold, f"{output}/average_precision")
-    return store_per_run(summarise_average_precision(stored), f"{output}/metrics")
+    evaluation = Evaluation.on_val(predictions, annotations)
+    stored = _store_runs(evaluation, average_precision(evaluation), f"{output}/average_precision")
+    return _store_runs(evaluation, summarise_average_precision(stored), f"{output}/metrics")
 
 
 def calibrate(evaluation: Evaluation, output: str) -> DataFrame:
     """Learn each run's calibration, store it in `output` for `apply_calibration`, and show it on its examples."""
     outcomes = materialize(outcomes_by_confidence(evaluation.matches()))
-    return apply_calibration(outcomes, store_per_run(fit_calibration(outcomes), output))
+    return apply_calibration(outcomes, _store_runs(evaluation, fit_calibration(outcomes), output))
+
+
+def _store_runs(evaluation: Evaluation, rows: DataFrame, folder: str) -> DataFrame:
+    return StoredTable(rows.sparkSession, folder).replace_runs(rows, evaluation.runs)

@@ -32,22 +32,23 @@ def read_label_exports(spark: SparkSession, settings: DatasetSettings) -> DataFr
 def ingest_labels(spark: SparkSession, settings: DatasetSettings, output: str, force: bool = False) -> Screened:
     """Flatten the label files into `<output>/annotations`, stored by split, and quarantine what is rejected.
 
-    A complete table from an earlier run is reused unless forced. A half-written one is never seen.
+    A complete table from a run with the same settings is reused unless forced. A half-written one is never seen.
     """
     if settings.root:
         root = Folder(qualify(spark, settings.root))
         if missing := [folder for folder in settings.image_folders.values() if not root.exists(folder)]:
             raise FileNotFoundError(f"No such image folder under {settings.root}: {', '.join(missing)}")
     table = ScreenedTable(spark, f"{output}/annotations")
-    if table.exists() and not force:
+    origin = vars(settings) | {"frame": list(settings.frame)}
+    if table.was_made_from(origin) and not force:
         return table.read()
     picture = {
         "image_path": F.when(F.col("split") == "train", settings.train_images).otherwise(settings.val_images),
         "img_width": F.lit(settings.frame.width),
         "img_height": F.lit(settings.frame.height),
     }
-    rows = parse_label_exports(read_label_exports(spark, settings), settings.max_documents)
-    return table.replace(rows.withColumns(picture), ["split"])
+    rows = parse_label_exports(read_label_exports(spark, settings))
+    return table.replace(rows.withColumns(picture), ["split"], origin)
 
 
 def number_annotations(flat: DataFrame) -> DataFrame:

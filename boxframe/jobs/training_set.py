@@ -1,5 +1,6 @@
 """The folder that a detector trains from: a manifest, and a label file for each picture."""
 
+from contextlib import nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,17 +8,17 @@ from pyspark.sql import functions as F
 
 from boxframe.frames import materialize
 from boxframe.functions.geometry import Box, Frame
-from boxframe.functions.paths import label_file
+from boxframe.functions.paths import is_box_file, label_file, label_folder
 from boxframe.jobs.ingest import ingest_labels
 from boxframe.operators.annotations import in_split, with_geometry
 from boxframe.operators.batching import as_samples
 from boxframe.operators.classes import encode_classes, train_class_ids
-from boxframe.operators.joins import join_lookup
+from boxframe.operators.joins import join_lookup, union_all
 from boxframe.schemas import SPLITS, require_columns
 from boxframe.settings import DatasetSettings
 from boxframe.sinks.files import joined_lines, piece_of, read_written_lines, spaced, write_pieces
 from boxframe.sinks.manifest import Manifest
-from boxframe.sinks.tables import Screened, ScreenedTable, store
+from boxframe.sinks.tables import Screened, ScreenedTable, VersionedFolder, store
 from boxframe.sources.box_files import LABEL_LINE
 from boxframe.sources.folders import list_files
 
@@ -35,19 +36,37 @@ def prepare_training_folder(
     """From raw label files to a training folder; returns the label lines as read back from their files.
 
     Under `output` go the tables `annotations` and `boxes` (with geometry and class ids) and the manifest.
-    The label files go beside the pictures under the dataset's root, or under `<output>/files` if it has
-    none. They are always rewritten; `force` renews the rest too.
+    The label files are always rewritten; `force` renews the rest too, as a manifest with other classes requires.
+
+    Without a root, the label files are a new version of `<output>/files`. With one they go beside the pictures, where
+    nothing is ever deleted: if older label files remain, the job lists them in `<output>/leftovers` and fails.
     """
     flat = ingest_labels(spark, settings, output, force).accepted
     class_ids = train_class_ids(flat)
     boxes = store(encode_classes(with_geometry(flat), class_ids), f"{output}/boxes", ["split"])
+    manifest = Manifest.describe(settings.train_images, settings.val_images, class_ids)
     if force or not Manifest.exists(spark, output):
-        Manifest.describe(settings.train_images, settings.val_images, class_ids).write(spark, output)
-
-    order = {"turn": F.coalesce("object_no", F.lit(0)), "piece": F.struct("file_path", "doc_no")}
-    root = settings.root or f"{output}/files"
-    export = _export_labels(boxes.withColumns(order), root, present=None)
-    return read_written_lines(export.extents, root, LABEL_LINE)
+        manifest.write(spark, output)
+    elif Manifest.read(spark, output).names != manifest.names:
+        raise ValueError(f"The manifest in {output} numbers other classes than the labels have; force a new one")
+
+    ordered = boxes.withColumns({"turn": F.coalesce("object_no", F.lit(0)), "piece": F.struct("file_path", "doc_no")})
+    place = nullcontext(settings.root) if settings.root else VersionedFolder(spark, f"{output}/files").new_version()
+    with place as root:
+        extents = _export_labels(ordered, root, present=None).extents
+    if settings.root:
+        _refuse_leftovers(extents, settings, f"{output}/leftovers")
+    return read_written_lines(extents, root, LABEL_LINE)
+
+
+def _refuse_leftovers(written: DataFrame, settings: DatasetSettings, output: str) -> None:
+    """A label file that this export did not write would give a trainer false labels."""
+    folders = {label_folder(folder).rstrip("/") for folder in settings.image_folders.values()}
+    present = union_all(*(list_files(written.sparkSession, settings.root, folder) for folder in folders))
+    paths = written.select(F.regexp_replace("file_path", "/+", "/").alias("file_path"))
+    leftovers = store(present.where(is_box_file("file_path")).join(paths, "file_path", "left_anti"), output)
+    if n_files := leftovers.count():
+        raise FileExistsError(f"Remove the {n_files} outdated label files that the table {output} lists")
 
 
 def export_labels(

@@ -2,19 +2,24 @@
 
 A file has a single writer, however long it is. So that this writer does nothing but copy bytes, lines are
 first formatted, ordered and joined into *pieces* of bounded size all over the cluster, and the pieces are
-streamed into the file. No task ever holds a whole file, neither when writing nor when reading back.
+streamed into the file. The pieces of a long file are first sorted by many tasks and stored as parts, so that its
+writer only joins those. No task ever holds or sorts a whole long file, neither when writing nor when reading back.
 """
 
+import uuid
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxframe.frames import materialize, spread_by
-from boxframe.limits import EXTENT_BYTES
+from boxframe.frames import hold, materialize, spread_by
+from boxframe.limits import EXTENT_BYTES, LONG_FILE_BYTES
+from boxframe.operators.joins import join_lookup
 from boxframe.operators.rowwise import map_rows
+from boxframe.session import shared_folder
 from boxframe.sources.box_files import LineFormat, parse_lines
 from boxframe.sources.folders import read_extents
 from boxframe.storage import Folder, qualify
@@ -40,28 +45,64 @@ def write_pieces(pieces: DataFrame, root: str, order_by: Sequence[str]) -> DataF
     """Write each `file_path` under `root` from the `text` of its pieces, replacing a file of that name.
 
     A piece's `separator` is put between it and the next piece if that has the same one. Pieces must meet
-    at line ends. A file appears only when it is complete, so tasks can be retried.
+    at line ends. A file appears only when it is complete, so tasks can be retried. `pieces` is read
+    more than once.
 
     Returns the *extents* of the files for `read_back`: runs of whole lines, with the number of the first.
     """
-    address, extent_bytes = qualify(pieces.sparkSession, root), EXTENT_BYTES.of(pieces)
-
-    def write(rows: Iterator[tuple]) -> Iterator[tuple]:
-        folder = Folder(address)
-        for path, file_pieces in groupby(rows, itemgetter(0)):
-            start = end = first_line = n_lines = 0
-            with folder.create(path) as stream:
-                for text in _with_separators(file_pieces):
-                    if end - start >= extent_bytes:
-                        yield path, start, end - start, first_line
-                        start, first_line = end, n_lines
-                    stream.write(text)
-                    end, n_lines = end + len(text), n_lines + text.count(b"\n")
-            yield path, start, end - start, first_line
-
-    ordered = spread_by(pieces, "file_path").sortWithinPartitions("file_path", *order_by)
-    encoded = ordered.selectExpr("file_path", "binary(text) AS text", "binary(separator) AS separator")
-    return materialize(map_rows(encoded, write, "file_path STRING, offset BIGINT, n_bytes BIGINT, first_line BIGINT"))
+    spark = pieces.sparkSession
+    order = F.struct(*order_by).alias("place")
+    encoded = pieces.select(
+        "file_path", order, *(F.col(name).cast("binary").alias(name) for name in ("text", "separator"))
+    )
+    with Folder(shared_folder(spark)).temporary_subfolder() as name:
+        options = {"parts": f"{shared_folder(spark)}/{name}", "extent_bytes": EXTENT_BYTES.of(pieces)}
+        ordered = (
+            spread_by(_with_stored_parts(encoded, options), "file_path").sortWithinPartitions("file_path", "place")
+        )
+        write = partial(_write_files, root=qualify(spark, root), **options)
+        return materialize(
+            map_rows(ordered, write, "file_path STRING, offset BIGINT, n_bytes BIGINT, first_line BIGINT")
+        )
+
+
+def _with_stored_parts(pieces: DataFrame, options: dict) -> DataFrame:
+    """The same text, but runs of a long file's pieces are stored, and stand as one piece that names its `part`."""
+    sizes = pieces.groupBy("file_path").agg(F.sum(F.length("text")).alias("n_bytes"))
+    long_files = hold(sizes.where(F.col("n_bytes") > LONG_FILE_BYTES.of(pieces)).select("file_path"))
+    pieces = pieces.withColumn("part", F.lit(None).cast("string"))
+    if long_files.isEmpty():
+        return pieces
+    short, long = (join_lookup(pieces, long_files, ["file_path"], how) for how in ("left_anti", "left_semi"))
+    ordered = long.repartitionByRange("file_path", "place").sortWithinPartitions("file_path", "place")
+    return short.union(
+        materialize(map_rows(ordered, partial(_store_parts, **options), pieces.schema.toNullable().toDDL()))
+    )
+
+
+def _store_parts(pieces: Iterator[tuple], parts: str, extent_bytes: int) -> Iterator[tuple]:
+    for (path, separator), alike in groupby(pieces, itemgetter(0, 3)):
+        for _, place, text, *_ in alike:
+            content, name = bytearray(text), uuid.uuid4().hex
+            while len(content) < extent_bytes and (following := next(alike, None)):
+                content += separator + following[2]
+            Folder(parts).write(name, content)
+            yield path, place, None, separator, name
+
+
+def _write_files(pieces: Iterator[tuple], root: str, parts: str, extent_bytes: int) -> Iterator[tuple]:
+    folder, stored = Folder(root), Folder(parts)
+    for path, own in groupby(pieces, itemgetter(0)):
+        start = end = first_line = n_lines = 0
+        texts = ((stored.read(part) if part else text, separator) for *_, text, separator, part in own)
+        with folder.create(path) as stream:
+            for text in _with_separators(texts):
+                if end - start >= extent_bytes:
+                    yield path, start, end - start, first_line
+                    start, first_line = end, n_lines
+                stream.write(text)
+                end, n_lines = end + len(text), n_lines + text.count(b"\n")
+        yield path, start, end - start, first_line
 
 
 def read_back(extents: DataFrame, root: str) -> DataFrame:
@@ -78,8 +119,8 @@ def read_written_lines(extents: DataFrame, root: str, line_format: LineFormat) -
 
 
 def _with_separators(pieces: Iterator[tuple]) -> Iterator[bytes]:
-    _, text, separator = next(pieces)
-    for _, next_text, next_separator in pieces:
+    text, separator = next(pieces)
+    for next_text, next_separator in pieces:
         yield text + separator if separator == next_separator else text
         text, separator = next_text, next_separator
     yield text

@@ -12,11 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from boxframe.operators.joins import union_all
+from boxframe.operators.ranking import latest_per_key
 from boxframe.session import side_by_side
 from boxframe.storage import Folder, qualify
 
 _POINTER = "_current.json"
 
+# A table that is appended to is compacted when it has more parts than this.
+MAX_PARTS = 32
+
 
 class VersionedFolder:
     """A folder in which each change is written to a new subfolder, and a small file names the current ones.
@@ -38,13 +43,27 @@ class VersionedFolder:
         """The subfolders with the current content, for tools that read the files themselves."""
         return [f"{self._address}/{part}" for part in self._state()["parts"]]
 
+    def location_of(self, run_name: str) -> str:
+        """The subfolder with a run's current content."""
+        return f"{self._address}/{self._state()['runs'][run_name]}"
+
+    def note(self, name: str) -> object:
+        """What the last completed write recorded under a name, if anything."""
+        return self._state().get(name) if self.exists() else None
+
     @contextmanager
-    def new_version(self, adding: bool = False, **notes: object) -> Iterator[str]:
-        """An unused subfolder, which replaces the current ones, or joins them, if the block succeeds."""
+    def new_version(self, adding: bool = False, runs: Sequence[str] | None = None, **notes: object) -> Iterator[str]:
+        """An unused subfolder, which replaces the current ones, or joins them, if the block succeeds.
+
+        If it holds only some `runs`, the other runs keep the subfolders they have.
+        """
         state = self._state() if self.exists() else {"parts": []}
         part = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         yield f"{self._address}/{part}"
         state |= {"parts": [*state["parts"], part] if adding else [part], **notes}
+        if runs is not None:
+            state["runs"] = state.get("runs", {}) | dict.fromkeys(runs, part)
+            state["parts"] = sorted({part, *state["runs"].values()})
         self._folder.write(_POINTER, json.dumps(state, indent=1).encode())
 
     def _state(self) -> dict:
@@ -63,26 +82,50 @@ class StoredTable(VersionedFolder):
         self._format, self._options = file_format, dict(options or {})
 
     def read(self) -> DataFrame:
-        schema = StructType.fromJson(self._state()["schema"])
-        return self._spark.read.load(self.locations(), self._format, schema, **self._options).select(*schema.names)
-
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), batch_id: int | None = None) -> DataFrame:
+        """The current rows: of each run those last written for it, and of each key the latest that was upserted."""
+        state = self._state()
+        schema = StructType.fromJson(state["schema"])
+        if "runs" in state:
+            current = {part: [run for run, own in state["runs"].items() if own == part] for part in state["parts"]}
+            tables = (self._load_runs(f"{self._address}/{part}", schema, runs) for part, runs in current.items())
+            return union_all(*tables)
+        rows = self._load(self.locations(), schema)
+        return latest_per_key(rows, state["key"], state["order_by"]) if "key" in state else rows
+
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: object) -> DataFrame:
         """Make `rows` the content of the table, and return them as stored."""
-        self._write(rows, partition_by, False, batch_id)
+        self._write(rows, partition_by, **notes)
         return self.read()
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add `rows` to a table that is not partitioned."""
-        self._write(rows, (), True, batch_id)
+    def replace_runs(self, rows: DataFrame, runs: Sequence[str]) -> DataFrame:
+        """Make `rows` the content of these runs, and return them as stored. Other runs stay."""
+        return self._load_runs(self._write(rows, ["run_name"], runs=runs), rows.schema, runs)
+
+    def append(self, rows: DataFrame, max_parts: int = MAX_PARTS, **notes: object) -> None:
+        """Add `rows` to a table that is not partitioned, and rewrite it as one part when it has too many."""
+        self._write(rows, adding=True, **notes)
+        if len(self.locations()) > max_parts:
+            self._write(self.read().hint("rebalance"))
+
+    def upsert(self, rows: DataFrame, key: str, order_by: Sequence[str], **options: object) -> None:
+        """Like `append`, but only the latest row of each key counts. The cost doesn't grow with the table."""
+        self.append(latest_per_key(rows, key, order_by), key=key, order_by=order_by, **options)
 
     def has_batch(self, batch_id: int) -> bool:
-        """Whether a write for this batch of a stream, or for a later one, has been completed."""
-        return self.exists() and self._state().get("batch_id", -1) >= batch_id
+        """Whether a write with this `batch_id` of a stream, or with a later one, has been completed."""
+        return (last := self.note("batch_id")) is not None and last >= batch_id
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str], adding: bool, batch_id: int | None) -> None:
-        notes = {} if batch_id is None else {"batch_id": batch_id}
-        with self.new_version(adding, schema=rows.schema.jsonValue(), **notes) as folder:
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = (), **options: object) -> str:
+        with self.new_version(schema=rows.schema.jsonValue(), **options) as folder:
             rows.write.save(folder, self._format, partitionBy=list(partition_by), **self._options)
+        return folder
+
+    def _load(self, locations: str | list[str], schema: StructType) -> DataFrame:
+        return self._spark.read.load(locations, self._format, schema, **self._options).select(*schema.names)
+
+    def _load_runs(self, location: str, schema: StructType, runs: Sequence[str]) -> DataFrame:
+        # Spark reads an empty partition value as null.
+        return self._load(location, schema).fillna("", "run_name").where(F.col("run_name").isin(runs))
 
 
 class Screened(NamedTuple):
@@ -104,10 +147,16 @@ class ScreenedTable:
     def exists(self) -> bool:
         return self._table.exists()
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Screened:
+    def was_made_from(self, origin: Mapping[str, object]) -> bool:
+        """Whether the table is complete and was written with this `origin`, so that it can be reused."""
+        return self._table.note("origin") == origin
+
+    def replace(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), origin: Mapping[str, object] | None = None
+    ) -> Screened:
         """Store `rows`, quarantining those that have a `reason`."""
-        status = F.expr("if(reason IS NULL, 'accepted', 'quarantined')")
-        return self._divide(self._table.replace(rows.withColumn("status", status), ["status", *partition_by]))
+        marked = rows.withColumn("status", F.expr("if(reason IS NULL, 'accepted', 'quarantined')"))
+        return self._divide(self._table.replace(marked, ["status", *partition_by], origin=origin))
 
     def read(self) -> Screened:
         return self._divide(self._table.read())
@@ -123,12 +172,6 @@ def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> Dat
     return StoredTable(rows.sparkSession, folder).replace(rows, partition_by)
 
 
-def store_per_run(rows: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:
-    """Replace a table that has a subfolder for each `run_name`, and return the rows as stored."""
-    stored = StoredTable(rows.sparkSession, folder, file_format).replace(rows, ["run_name"])
-    return stored.fillna("", "run_name")  # Spark reads an empty partition value as null.
-
-
 def store_report(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Replace several tables of a report at the same time, each in a subfolder of its name."""
     writes = [partial(store, rows, f"{folder}/{name}") for name, rows in tables.items()]

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boxframe.frames import materialize, small_table, spread_by
 from boxframe.operators.joins import union_all
 from boxframe.operators.rowwise import map_rows
+from boxframe.sinks.tables import VersionedFolder
 from boxframe.sources.tables import read_parquet, spread_over_cores
 from boxframe.storage import PARTIAL_SUFFIX, Folder, qualify
 
@@ -60,7 +61,15 @@ def is_packed(location: str) -> bool:
 
 
 def locate_files(spark: SparkSession, location: str, subfolder: str = "") -> tuple[str, DataFrame]:
-    """The root and the listing of a folder or of a single file, which must exist."""
+    """The root and the listing of a folder or of a single file, which must exist.
+
+    A folder that the library publishes in versions stands for its current one.
+    """
+    if (versions := VersionedFolder(spark, location)).exists():
+        current, *others = versions.locations()
+        if others:
+            raise ValueError(f"The runs in {location} have different versions; read the one that `location_of` gives")
+        return current, list_files(spark, current, subfolder)
     address = qualify(spark, location)
     folder = Folder(address)
     if not folder.exists(subfolder):

@@ -9,6 +9,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from boxframe.sinks.tables import VersionedFolder
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
@@ -55,6 +57,13 @@ def files_under(folder: Path) -> dict[str, bytes]:
     return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
 
 
+def published_files(spark: SparkSession, folder: Path, run_name: str | None = None) -> dict[str, bytes]:
+    """The files of a versioned folder's current version, or those of one run."""
+    versions = VersionedFolder(spark, str(folder))
+    (location,) = versions.locations() if run_name is None else [f"{versions.location_of(run_name)}/{run_name}"]
+    return files_under(Path(location.removeprefix("file:")))
+
+
 def write_files(folder: Path, files: Mapping[str, str | bytes]) -> Path:
     for name, content in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)

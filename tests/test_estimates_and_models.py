@@ -6,7 +6,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from boxframe.evaluation.bootstrap import f1_intervals
 from boxframe.evaluation.calibration import apply_calibration
+from boxframe.evaluation.scores import counts_per_image
 from boxframe.frames import small_table
 from boxframe.jobs.evaluation import calibrate
 from boxframe.limits import SLICE_ROWS
@@ -46,7 +48,7 @@ def test_estimated_average_precision_holds_its_bound_despite_tied_confidences(sp
 
 def test_intervals_lie_where_plain_resampling_puts_them(spark, odd_rows, runs, truth):
     found = evaluation.metric_confidence_intervals(spark, str(odd_rows))
-    assert rows_of(found) == rows_of(found.repartition(3))
+    assert_same_rows(f1_intervals(counts_per_image(evaluation_of(spark, str(odd_rows))).repartition(3)), rows_of(found))
     assert found.count() == len(runs)
     for row in found.collect():
         images = defaultdict(lambda: np.zeros(2))

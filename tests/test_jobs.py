@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from boxframe.jobs.box_files import export_prediction_text, ingest_prediction_folder
-from boxframe.jobs.coco import export_coco
+from boxframe.jobs.analysis import analyse_dataset
+from boxframe.jobs.box_files import ingest_prediction_folder
+from boxframe.jobs.coco import export_coco, profile_coco
 from boxframe.jobs.evaluation import score_against_label_folder, validate
 from boxframe.jobs.ingest import ingest_labels, merge_deliveries, number_annotations
 from boxframe.jobs.pictures import audit_training_folder, measure_pictures
@@ -130,13 +131,6 @@ def test_coco_documents_are_valid_self_contained_and_replaced_by_a_rerun(spark,
     assert rows_of(left_out, "annotation_id", "reason") == [(1, "class_not_listed")]
 
 
-def test_prediction_files_are_replaced_not_appended_to(spark, tmp_path):
-    rows = [prediction(2, TENTH, 0.25), prediction(1, TENTH, 0.5, "a.JPG", "bus"), prediction(3, TENTH, 0.2, "b.jpg")]
-    for _ in range(2):
-        export_prediction_text(table(spark, "predictions", rows), str(tmp_path))
-    assert files_under(tmp_path) == {"first/labels/a.txt": b"0 0.05 0.05 0.1 0.1 0.5\n1 0.05 0.05 0.1 0.1 0.25\n"}
-
-
 def test_a_bad_prediction_line_is_quarantined_or_fails_the_strict_job(spark, tmp_path):
     # The second line is made up to be bad.
     files = read_text_files(spark, str(write_files(tmp_path / "in", {"a.txt": "1 .5 .5 .1 .2 .9\n1 0,5\n"})))
@@ -190,3 +184,57 @@ def test_an_audit_lists_what_is_missing_or_bad(spark, tmp_path):
     problems = rows_of(StoredTable(spark, f"{tmp_path}/problems").read())
     assert problems == [("a.jpg", 0, "bad_line"), ("b.jpg", None, "label_missing"), ("c.jpg", None, "image_missing")]
     assert rows_of(StoredTable(spark, f"{tmp_path}/unreadable").read()) == [(f"{IMAGE_FOLDERS['val']}/c.jpg", 6)]
+
+
+def test_the_analysis_stores_cooccurrence_occlusion_and_unlabelled_images(spark, tmp_path):
+    def seen(category, occluded):
+        return exported_object(category) | {"attributes": {"occluded": occluded, "truncated": False}}
+
+    rainy = exported_document("b.jpg", [seen("car", False)]) | {"attributes": {"weather": "rainy"}}
+    train = [
+        exported_document("a.jpg", [seen("car", True)] * 3 + [seen("bus", True)]),
+        rainy,
+        exported_document("z.jpg", None),
+    ]
+    write_files(tmp_path, {"train.json": json.dumps(train), "val.json": json.dumps([exported_document("c.jpg", None)])})
+    analyse_dataset(spark, DatasetSettings(f"{tmp_path}/train.json", f"{tmp_path}/val.json", "t", "v"), str(tmp_path))
+
+    def stored(name):
+        return StoredTable(spark, f"{tmp_path}/report/{name}").read()
+
+    by_weather = stored("cooccurrence").where("col2 = 'weather'")
+    assert rows_of(by_weather, "value1", "value2", "n", "row_percentage", "overall_percentage") == [
+        ("bus", "clear", 1, 100, 20),
+        ("bus", "rainy", 0, 0, 0),
+        ("car", "clear", 3, 75, 60),
+        ("car", "rainy", 1, 25, 20),
+    ]
+    occlusion = rows_of(stored("occlusion"), "category", "occluded", "n", "percentage")
+    assert occlusion == [("bus", True, 1, 100), ("car", False, 1, 25), ("car", True, 3, 75)]
+    assert rows_of(stored("unlabelled_images"), "position", "image_id", "n_unlabelled") == [
+        (1, "z.jpg", 2), (2, "c.jpg", 2)
+    ]
+
+
+def test_a_coco_profile_stores_its_four_side_tables(spark, tmp_path):
+    boxes = [(1, [0, 0, 10, 10]), (1, [0, 0, 20, 10]), (1, [100, 50, 30, 20]), (2, [600, 300, 4, 4])]
+    coco = {
+        "images": [{"id": n, "file_name": f"{n}.jpg", "width": 1280, "height": 720} for n in (1, 2)],
+        "annotations": [
+            {"id": n, "image_id": 1, "category_id": kind, "bbox": box} for n, (kind, box) in enumerate(boxes)
+        ],
+        "categories": [{"id": 1, "name": "car"}, {"id": 2, "name": "bus"}],
+    }
+    profile_coco(table(spark, "coco_files", [("a.json", "val", json.dumps(coco))]), str(tmp_path))
+
+    def stored(name, *columns):
+        return rows_of(StoredTable(spark, f"{tmp_path}/{name}").read(), *columns)
+
+    assert stored("class_frequency", "category", "n", "percentage") == [("bus", 1, 25), ("car", 3, 75)]
+    assert stored("boxes_per_image") == [("val", 0, 1, 0.5), ("val", 4, 1, 1)]
+    assert stored("box_area", "category", "mean_area", "p50", "max_area") == [
+        ("bus", 16, 16, 16), ("car", 300, 200, 600)
+    ]
+    assert stored("center_heatmap", "category", "cell_x", "cell_y", "n") == [
+        ("bus", 15, 7, 1), ("car", 0, 0, 2), ("car", 2, 1, 1)
+    ]

@@ -5,10 +5,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from boxframe.frames import small_table
+from boxframe.sinks import files
 from boxframe.sinks.csv_cache import CsvCache
 from boxframe.sinks.files import read_back, write_pieces
 from boxframe.sinks.manifest import Manifest
-from boxframe.sinks.tables import StoredTable, store_per_run
+from boxframe.sinks.tables import StoredTable
 from boxframe.sources.folders import list_files
 from boxframe.storage import Folder
 from tests.support import files_under, rows_of, write_files
@@ -38,7 +39,9 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path):
 
 def test_any_run_name_survives_as_a_folder(spark, tmp_path):
     rows = list(enumerate(["007", "", "a/b=c", "50%", "été", "null", " x "]))
-    assert rows_of(store_per_run(small_table(spark, rows, "n INT, run_name STRING"), str(tmp_path), "json")) == rows
+    stored = StoredTable(spark, str(tmp_path), "json")
+    written = stored.replace_runs(small_table(spark, rows, "n INT, run_name STRING"), [name for _, name in rows])
+    assert rows_of(written) == rows_of(stored.read()) == rows
 
 
 def test_a_long_file_is_written_in_order_and_read_back_in_extents(spark, tmp_path, low_limits):
@@ -50,6 +53,15 @@ def test_a_long_file_is_written_in_order_and_read_back_in_extents(spark, tmp_pat
     assert all(part.body.split("\n")[0] == str(part.first_line) for part in parts)
 
 
+def test_the_writer_of_a_long_file_gets_only_the_names_of_its_parts(spark, tmp_path, low_limits, monkeypatch):
+    shuffled = []
+    monkeypatch.setattr(files, "spread_by", lambda rows, key: shuffled.extend(rows.collect()) or rows.repartition(key))
+    name = "if(id < 3, 'short', 'long') file_path"
+    write_pieces(spark.range(500).selectExpr(name, "id", "string(id) text", "',' separator"), str(tmp_path), ["id"])
+    assert {row.file_path for row in shuffled if row.text is not None} == {"short"} and len(shuffled) < 60
+    assert files_under(tmp_path) == {"short": b"0,1,2", "long": ",".join(map(str, range(3, 500))).encode()}
+
+
 def test_a_half_written_file_is_never_seen(spark, tmp_path):
     folder = Folder(f"file:{tmp_path}")
     with pytest.raises(KeyboardInterrupt), folder.create("a.txt") as stream:

@@ -71,12 +71,6 @@ def test_label_exports_say_why_something_is_rejected(spark):
     ]
 
 
-def test_only_the_first_documents_can_be_asked_for(spark):
-    exports = [[exported_document(name, labels) for name, labels in zip("abc", [[], None, None])]] * 2
-    parsed = parse_label_exports(bodies(spark, "", *map(json.dumps, exports)), max_documents=2)
-    assert rows_of(parsed, "file_path", "image_id") == [("1", "b")]
-
-
 @pytest.mark.parametrize("part_bytes", [7, 100])
 def test_a_long_array_is_cut_between_its_items_and_a_broken_one_is_rejected_whole(spark, tmp_path, part_bytes):
     items = [{"n": n, "text": text, "inner": [[n], {}]} for n in range(8) for text in ('"},{"', "\\" * n, "é],[")]
