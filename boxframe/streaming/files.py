@@ -1,6 +1,6 @@
 """Streaming jobs on pictures and prediction files as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,11 +8,12 @@ from boxframe.evaluation.base import count_outcomes
 from boxframe.frames import materialize, spread_by
 from boxframe.functions.geometry import DEFAULT_FRAME, Frame
 from boxframe.functions.paths import image_of_box_file, is_box_file
+from boxframe.limits import TRUTH_PART_ROWS
 from boxframe.operators.annotations import truth_boxes
 from boxframe.operators.joins import add_up, join_lookup
 from boxframe.operators.matching import DEFAULT_IOU, PREDICTION_COLUMNS, TRUTH_COLUMNS, match_by_confidence
 from boxframe.session import side_by_side
-from boxframe.sinks.tables import StoredTable
+from boxframe.sinks.tables import MAX_PARTS, StoredTable
 from boxframe.sources.box_files import PREDICTION_LINE, parse_box_files
 from boxframe.sources.pictures import catalog_pictures
 from boxframe.streaming.feeds import start
@@ -36,19 +37,27 @@ def keep_prediction_scores(
     interval: str | None = None,
     frame: Frame = DEFAULT_FRAME,
     iou_threshold: float = DEFAULT_IOU,
+    compact_every: int = MAX_PARTS,
 ) -> StreamingQuery:
     """Score each arriving prediction file against val truth, and keep running totals per class.
 
     Both tables remember the last batch they hold, so a batch that is replayed after a stop counts once.
+    The truth is stored at every start, partitioned by a hash of the image, and a batch reads only its partitions.
     """
+    boxes = truth_boxes(annotations).select(*TRUTH_COLUMNS)
+    n_parts = 1 + boxes.count() // TRUTH_PART_ROWS.of(boxes)
+    by_part = boxes.withColumn("part", _part_of_image(n_parts)).hint("rebalance", "part")
+    StoredTable(feed.sparkSession, f"{output}/truth").replace(by_part, ["part"], n_parts=n_parts)
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        per_file, per_class = (StoredTable(batch.sparkSession, f"{output}/{name}") for name in ("files", "classes"))
-        counts = materialize(_count_per_file_and_class(batch, annotations, class_names, frame, iou_threshold))
+        tables = (StoredTable(batch.sparkSession, f"{output}/{name}") for name in ("files", "classes", "truth"))
+        per_file, per_class, truth = tables
+        counts = materialize(_count_per_file_and_class(batch, truth, class_names, frame, iou_threshold))
 
         def add_files() -> None:
             if not per_file.has_batch(batch_id):
-                per_file.append(add_up(["file_name", "image_id"], counts.drop("category")), batch_id)
+                of_files = add_up(["file_name", "image_id"], counts.drop("category"))
+                per_file.append(of_files, compact_every, batch_id=batch_id)
 
         def add_to_classes() -> None:
             if not per_class.has_batch(batch_id):
@@ -71,19 +80,29 @@ def read_class_totals(spark: SparkSession, output: str) -> DataFrame:
     return StoredTable(spark, f"{output}/classes").read()
 
 
+def truth_of_images(truth: StoredTable, images: DataFrame) -> DataFrame:
+    """The stored truth boxes of some images, read from their partitions alone."""
+    parts = images.select(_part_of_image(truth.note("n_parts"))).distinct().collect()
+    nearby = truth.read().where(F.col("part").isin([part for (part,) in parts])).drop("part")
+    return join_lookup(nearby, images.select("image_id"), ["image_id"], "left_semi")
+
+
+def _part_of_image(n_parts: int) -> Column:
+    return F.pmod(F.xxhash64("image_id"), F.lit(n_parts))
+
+
 def _count_per_file_and_class(
-    batch: DataFrame, annotations: DataFrame, class_names: DataFrame, frame: Frame, iou_threshold: float
+    batch: DataFrame, stored_truth: StoredTable, class_names: DataFrame, frame: Frame, iou_threshold: float
 ) -> DataFrame:
     """Each file is matched as a run of its own, so its score doesn't depend on what arrives with it."""
     files = batch.where(is_box_file("file_name")).selectExpr("file_name AS file_path", "body")
     runs = files.select(F.col("file_path").alias("run_name"), image_of_box_file("file_path").alias("image_id"))
     lines = parse_box_files(spread_by(files, "file_path"), PREDICTION_LINE, class_names, frame, unlisted=None)
     lines = lines.withColumnsRenamed({"file_path": "run_name", "line_no": "pred_id"})
-    all_truth = truth_boxes(annotations).select(*TRUTH_COLUMNS)
     lines, truth = side_by_side(
         batch.sparkSession,
         lambda: materialize(lines.select(*PREDICTION_COLUMNS, "reason")),
-        lambda: materialize(join_lookup(all_truth, runs, ["image_id"], "left_semi")),
+        lambda: materialize(truth_of_images(stored_truth, runs)),
     )
 
     group = ["run_name", "image_id", "category"]

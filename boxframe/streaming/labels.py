@@ -8,13 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from boxframe.frames import small_table
-from boxframe.operators.documents import daily_category_counts, distinct_documents, flatten_documents, latest_documents
-from boxframe.sinks.tables import StoredTable
+from boxframe.operators.documents import VERSION_ORDER, daily_category_counts, distinct_documents, flatten_documents
+from boxframe.sinks.tables import MAX_PARTS, StoredTable
 from boxframe.streaming.feeds import LABEL_DOCUMENT_SCHEMA, start
 
-# The table of current documents is compacted when it has gathered this many batches.
-BATCHES_PER_COMPACTION = 32
-
 
 def keep_flat_labels(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Append the flat rows of every new document, exactly once, to a table stored by split."""
@@ -29,11 +26,11 @@ def read_flat_labels(spark: SparkSession, output: str) -> DataFrame:
 
 
 def keep_current_documents(
-    feed: DataFrame, output: str, interval: str | None = None, compact_every: int = BATCHES_PER_COMPACTION
+    feed: DataFrame, output: str, interval: str | None = None, compact_every: int = MAX_PARTS
 ) -> StreamingQuery:
     """Upsert each name's latest document.
 
-    A batch only adds its own latest versions, so its cost doesn't grow with the table. Readers take the
+    A batch only adds its own latest versions, so its cost doesn't grow with the table. The table reads as the
     latest version per name, which also makes the order of arrival irrelevant, and now and then superseded
     versions are compacted away.
     """
@@ -41,15 +38,13 @@ def keep_current_documents(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table = StoredTable(batch.sparkSession, f"{output}/table")
         if not table.has_batch(batch_id):
-            table.append(latest_documents(batch), batch_id)
-        if len(table.locations()) > compact_every:
-            table.replace(latest_documents(table.read()))
+            table.upsert(batch, "name", VERSION_ORDER, max_parts=compact_every, batch_id=batch_id)
 
     return start(feed.sparkSession, feed.writeStream.foreachBatch(upsert), output, interval)
 
 
 def read_current_documents(spark: SparkSession, output: str) -> DataFrame:
-    return latest_documents(StoredTable(spark, f"{output}/table").read())
+    return StoredTable(spark, f"{output}/table").read()
 
 
 def keep_daily_counts(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:

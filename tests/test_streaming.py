@@ -1,6 +1,8 @@
 """The streaming jobs across restarts, with late, repeated and replayed deliveries."""
 
+import re
 from datetime import date
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +10,7 @@ import pytest
 from boxframe.sinks.tables import StoredTable
 from boxframe.streaming import files, labels
 from boxframe.streaming.feeds import replay_table, watch_files, watch_folder
-from tests.support import rows_of, settings, write_files
+from tests.support import physical_plan, rows_of, settings, write_files
 from tests.tiny_dataset import NOON, SCHEMAS, annotation, class_names, document, flat_png, table
 
 FIRST = [document(1, "a", ["car", "car"], hours=20), document(2, "b", None)]
@@ -41,11 +43,10 @@ def test_each_document_is_flattened_exactly_once(spark, run_with_stops):
     assert rows_of(flat, "doc_id", "object_no", "category") == expected
 
 
-def test_an_older_version_never_replaces_a_newer_one(spark, run_with_stops):
-    def job(feed, output):
-        return labels.keep_current_documents(feed, output, compact_every=1)
-
-    output = run_with_stops("label_docs", [FIRST, SECOND], job)
+@pytest.mark.parametrize("options, n_parts", [({}, 2), ({"compact_every": 1}, 1)])
+def test_an_older_version_never_replaces_a_newer_one(spark, run_with_stops, options, n_parts):
+    output = run_with_stops("label_docs", [FIRST, SECOND], partial(labels.keep_current_documents, **options))
+    assert len(StoredTable(spark, f"{output}/table").locations()) == n_parts
     expected = rows_of(table(spark, "label_docs", [FIRST[0], SECOND[2]]))
     assert rows_of(labels.read_current_documents(spark, output)) == expected
     assert rows_of(StoredTable(spark, f"{output}/table").read()) == expected
@@ -65,12 +66,23 @@ def test_no_prediction_file_is_scored_twice(spark, run_with_stops):
     deliveries = [[("a.txt", NOON, 2 * hit + "\n")], [("b.txt", NOON, ""), ("c.bak", NOON, hit)]]
 
     def job(feed, output):
-        return files.keep_prediction_scores(feed, truth, class_names(spark), output)
+        return files.keep_prediction_scores(feed, truth, class_names(spark), output, compact_every=1)
 
     output = run_with_stops("prediction_files", deliveries, job)
     per_file = rows_of(files.read_file_scores(spark, output))
     assert per_file == [("a.txt", "a.jpg", 1, 1, 0, 1), ("b.txt", "b.jpg", 0, 0, 1, 0)]
     assert rows_of(files.read_class_totals(spark, output)) == [("car", 1, 1, 1)]
+    assert len(StoredTable(spark, f"{output}/files").locations()) == 1
+
+
+def test_a_batch_reads_only_its_part_of_the_truth(spark, tmp_path, low_limits):
+    truth = table(spark, "annotations", [annotation(n, (0, 0, 9, 9), f"{n // 2}.jpg") for n in range(60)])
+    feed = watch_folder(spark, str(tmp_path), SCHEMAS["prediction_files"])
+    files.keep_prediction_scores(feed, truth, class_names(spark), f"{tmp_path}/_out")
+    stored = StoredTable(spark, f"{tmp_path}/_out/truth")
+    boxes = files.truth_of_images(stored, truth.where("annotation_id = 14"))
+    assert rows_of(boxes, "annotation_id") == [(14,), (15,)] and stored.read().select("part").distinct().count() > 5
+    assert re.search(r"PartitionFilters: \[[^]]*part#\d+L = \d+", physical_plan(boxes))
 
 
 def test_every_upload_is_catalogued_once_even_if_unreadable(spark, run_with_stops):
