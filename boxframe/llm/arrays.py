@@ -20,7 +20,9 @@ def portions(texts: pa.Array, n_bytes: int = PORTION_BYTES) -> Iterator[slice]:
     return map(slice, bounds, bounds[1:])
 
 
-def text_function(compute: Callable[..., pa.Array], returns: str, n_bytes: int = PORTION_BYTES) -> Callable[..., Column]:
+def text_function(
+    compute: Callable[..., pa.Array], returns: str, n_bytes: int = PORTION_BYTES
+) -> Callable[..., Column]:
     """A column function that gives `compute` portions of a text column and of any further columns."""
 
     def by_portion(*columns: pa.Array) -> pa.Array:

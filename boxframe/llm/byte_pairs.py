@@ -110,7 +110,9 @@ class Codec:
 
     def __init__(self, ranks_file: str, pattern: str = BYTE_LEVEL_PATTERN):
         ranks = read_ranks(ranks_file)
-        self._vocabulary = pa.table({"id": pa.array(ranks.values(), pa.int32()), "hex": [token.hex() for token in ranks]})
+        self._vocabulary = pa.table(
+            {"id": pa.array(ranks.values(), pa.int32()), "hex": [token.hex() for token in ranks]}
+        )
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._pattern = regex.compile(pattern)
         self._database = self._word_numbers = None
@@ -130,7 +132,9 @@ class Codec:
 
     def decode(self, lists: pa.Array) -> pa.Array:
         ids, bounds = lists.flatten(), flat_lists(lists)[1]
-        contents, sizes, n_known = [np.zeros(0, np.uint8)], np.zeros(len(lists), np.int64), np.zeros(len(lists), np.int64)
+        contents, sizes, n_known = [
+            np.zeros(0, np.uint8)
+        ], np.zeros(len(lists), np.int64), np.zeros(len(lists), np.int64)
         for start in range(0, len(ids), _TOKENS_PER_QUERY):
             part = ids[start : start + _TOKENS_PER_QUERY]
             owners = owners_of(bounds.clip(start, start + len(part))).astype(np.int32)

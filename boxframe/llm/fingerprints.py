@@ -8,7 +8,6 @@ holds the text's length on a logarithmic scale and, in two bits per bucket, the
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from boxframe.llm.arrays import flat_bytes, text_function
 from boxframe.llm.words import scramble

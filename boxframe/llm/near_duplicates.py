@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from boxframe.frames import materialize, spread_by
 from boxframe.limits import Limit
 from boxframe.llm.arrays import text_batches, text_function, whole_groups
-from boxframe.llm.components import connected_components
 from boxframe.llm.minhash import N_COORDINATES, SUMMARY, Similarity, TileJoin, summarize
+from boxframe.operators.components import connected_components
 from boxframe.operators.joins import join_lookup
 
 # The documents in a cell, of which a long one counts as several. It never changes a result.
@@ -54,10 +54,16 @@ def _variant() -> Column:
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    texts = docs.select(F.col("doc_id").cast("bigint"), _variant(), "text").toDF("doc_id", "variant", "text").dropna(subset="doc_id")
+    texts = (
+        docs.select(F.col("doc_id").cast("bigint"), _variant(), "text")
+        .toDF("doc_id", "variant", "text")
+        .dropna(subset="doc_id")
+    )
     summary = text_function(partial(summarize, similarity=similarity), SUMMARY)("text")
     summarized = texts.select("doc_id", F.struct("variant", summary.alias("set")).alias("row"))
-    sets = materialize(summarized.groupBy("doc_id").agg(F.max("row").alias("row")).select("doc_id", "row.variant", "row.set.*"))
+    sets = materialize(
+        summarized.groupBy("doc_id").agg(F.max("row").alias("row")).select("doc_id", "row.variant", "row.set.*")
+    )
 
     worded = sets.where("n_shingles > 0")
     copies = _copies(worded)
@@ -94,10 +100,14 @@ def _shared_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
     document = ["doc_id", "variant", "n_shingles"]
     contenders = join_lookup(sets, contender_ids, ["doc_id"], "left_semi")
-    shared = join_lookup(contenders.select(*document, F.explode("signature").alias("key")), census.dropna(), ["key"], "inner")
+    shared = join_lookup(
+        contenders.select(*document, F.explode("signature").alias("key")), census.dropna(), ["key"], "inner"
+    )
     rarest_first = F.sort_array(F.collect_list(F.struct("size", "key", "first")))
     n_unshared = N_COORDINATES - F.count("*").cast("int")
-    ordered = shared.groupBy(*document).agg(F.slice(rarest_first, 1, similarity.prefix_length - n_unshared).alias("lists"))
+    ordered = (
+        shared.groupBy(*document).agg(F.slice(rarest_first, 1, similarity.prefix_length - n_unshared).alias("lists"))
+    )
     return materialize(ordered.selectExpr(*document, "lists.key AS prefix", "array_min(lists.first) AS label"))
 
 
@@ -117,7 +127,9 @@ def _with_cells(prefixes: DataFrame) -> DataFrame:
     sized = join_lookup(placed, materialize(sizes.where("n_cells > 1")), ["neighbourhood"]).fillna(1, "n_cells")
     own, other = (F.xxhash64("neighbourhood", F.pmod(F.xxhash64("doc_id", F.lit(draw)), "n_cells")) for draw in (1, 2))
     visits = F.pmod(F.xxhash64("doc_id"), F.lit(_VISITOR_RATIO)) == 0
-    return sized.select("doc_id", "prefix", F.array_distinct(F.array(own, F.when(visits, other).otherwise(own))).alias("cells"))
+    return sized.select(
+        "doc_id", "prefix", F.array_distinct(F.array(own, F.when(visits, other).otherwise(own))).alias("cells")
+    )
 
 
 def _meetings(contenders: DataFrame, components: DataFrame) -> DataFrame:
@@ -126,16 +138,24 @@ def _meetings(contenders: DataFrame, components: DataFrame) -> DataFrame:
     A cell takes part as two *units*: its `core`, which is its largest component, and the rest, whose `core` is null.
     Units meet if they share a list, unless both are cores of one component.
     """
-    known = contenders.selectExpr("doc_id", "cells[0] AS cell", "prefix").join(components.toDF("doc_id", "component"), "doc_id", "left")
+    known = (
+        contenders.selectExpr("doc_id", "cells[0] AS cell", "prefix")
+        .join(components.toDF("doc_id", "component"), "doc_id", "left")
+    )
     known = known.withColumn("component", F.coalesce("component", "doc_id"))
     largest = F.mode("component", deterministic=True).over(Window.partitionBy("cell"))
     known = known.withColumn("core", F.when(F.col("component") == largest, F.col("component")))
     members = materialize(known.withColumn("unit", F.xxhash64("cell", F.isnull("core"))))
 
     entries = members.select(F.explode("prefix").alias("key"), "cell", "core", "unit")
-    by_core = entries.groupBy("key", "core").agg(F.count("core").alias("n"), F.min("cell").alias("low"), F.max("cell").alias("high"))
+    by_core = (
+        entries.groupBy("key", "core")
+        .agg(F.count("core").alias("n"), F.min("cell").alias("low"), F.max("cell").alias("high"))
+    )
     lists = by_core.groupBy("key").agg(
-        F.expr("max(struct(n, core)).core AS leading"), F.expr("min(low) < max(high) AND (count(*) > 1 OR max(n) = 0) AS is_open")
+        F.expr("max(struct(n, core)).core AS leading"), F.expr(
+            "min(low) < max(high) AND (count(*) > 1 OR max(n) = 0) AS is_open"
+        )
     )
     open_lists = materialize(lists.where("is_open").drop("is_open"))
     in_open_lists = materialize(join_lookup(entries, open_lists, ["key"], "inner").distinct())
@@ -157,4 +177,6 @@ def _links(rows: DataFrame, similarity: Similarity) -> DataFrame:
             links = pa.record_batch([batch["component"], merged], ["component", "merged"])
             yield links.filter(batch["component"].to_numpy() != merged)
 
-    return spread_by(rows, "tile").sortWithinPartitions("tile").mapInArrow(join_tiles, "component bigint, merged bigint")
+    return (
+        spread_by(rows, "tile").sortWithinPartitions("tile").mapInArrow(join_tiles, "component bigint, merged bigint")
+    )

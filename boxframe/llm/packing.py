@@ -67,7 +67,9 @@ def pack_best_fit(pieces: DataFrame, capacity: int, keys: Sequence[str] = ("doc_
     stored = materialize(pieces.select(size.alias("size"), lane.alias("lane"), F.struct("*").alias("row")))
     lanes = materialize(stored.groupBy("size", "lane").count())
     histogram = lanes.where(F.col("size").between(1, capacity)).groupBy("size").sum("count").collect()
-    plan = small_table(spark, best_fit_decreasing(dict(histogram), capacity), " bigint, ".join(Placement._fields) + " bigint")
+    plan = small_table(
+        spark, best_fit_decreasing(dict(histogram), capacity), " bigint, ".join(Placement._fields) + " bigint"
+    )
 
     in_earlier_lanes = F.sum("count").over(Window.partitionBy("size").orderBy("lane")) - F.col("count")
     in_lane = F.row_number().over(Window.partitionBy("size", "lane").orderBy(*(F.col("row")[key] for key in keys)))
@@ -181,7 +183,9 @@ class _Encoder:
         if len(text) > 2 * _SECTION_CHARS or not text.isascii() and _UNSETTLED_CHARACTER.search(text):
             return self._encode_general(text)
         if self._plain is None:
-            self._plain = tiktoken.Encoding("plain", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
+            self._plain = tiktoken.Encoding(
+                "plain", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
+            )
         return self._plain.encode_to_numpy(text, disallowed_special=())
 
     def _encode_general(self, text: str) -> np.ndarray:

@@ -45,16 +45,25 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     )
     old_text = F.col("row")["text"]
     affected_text = F.when(F.expr("repeats IS NOT NULL OR size(crowded) > 0"), old_text)
-    cut = text_function(suffixes.cut, CUT)(affected_text, "repeats.first_window", "repeats.n_windows", "crowded", "originals")
+    cut = text_function(suffixes.cut, CUT)(
+        affected_text, "repeats.first_window", "repeats.n_windows", "crowded", "originals"
+    )
     result = F.col("row").withField("text", F.coalesce("cut.text", old_text))
     for name in ("removed_words", "removed_spans"):
         result = result.withField(name, F.col("cut")[name])
-    return rows.join(findings, DOCUMENT, "left").select("row", cut.alias("cut")).select(result.alias("row")).select("row.*")
+    return (
+        rows.join(findings, DOCUMENT, "left")
+        .select("row", cut.alias("cut"))
+        .select(result.alias("row"))
+        .select("row.*")
+    )
 
 
 def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """The rows with their own columns and their texts cut likewise, except those that lose all their words."""
-    cut = remove_repeated_passages(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("rest")), min_words)
+    cut = remove_repeated_passages(
+        docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("rest")), min_words
+    )
     remaining = cut.where((F.col("removed_words") == 0) | F.col("text").rlike(r"\S"))
     return remaining.select(F.col("rest").withField("text", F.col("text")).alias("row")).select("row.*")
 
@@ -74,7 +83,11 @@ def _map(
 def _matched_suffixes(texts: DataFrame, suffixes: SparseSuffixes) -> DataFrame:
     """Per document, the positions of its `ordinary` and its `crowded` suffixes whose seed stands elsewhere too."""
     order = ["seed", *DOCUMENT, "position"]
-    array = _map(texts, suffixes.retain, "position int, seed bigint").repartitionByRange(*order).sortWithinPartitions(*order)
+    array = (
+        _map(texts, suffixes.retain, "position int, seed bigint")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+    )
     compare = partial(matching_neighbours, max_run=SUFFIXES_PER_SEED.of(texts))
     matched = _map(array, compare, "position int, crowded boolean", recut=iter).groupBy(*DOCUMENT)
     return materialize(
@@ -99,5 +112,7 @@ def _repeated_windows(listed: DataFrame, suffixes: SparseSuffixes) -> DataFrame:
 def _first_extensions(listed: DataFrame, suffixes: SparseSuffixes) -> DataFrame:
     """Per document, the extensions of crowded suffixes that no earlier document has."""
     extensions = _map(listed, suffixes.extensions, "extension bigint")
-    firsts = extensions.groupBy("extension").agg(F.min(F.struct(*DOCUMENT)).alias("first")).select("first.*", "extension")
+    firsts = (
+        extensions.groupBy("extension").agg(F.min(F.struct(*DOCUMENT)).alias("first")).select("first.*", "extension")
+    )
     return firsts.groupBy(*DOCUMENT).agg(F.collect_list("extension").alias("originals"))

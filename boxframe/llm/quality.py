@@ -33,7 +33,9 @@ _PRIOR_WORDS = 100
 
 # Kinds of bytes, whose triples are the shapes. Kind 0 is everything else: small letters and all beyond ASCII.
 _KINDS = [string.punctuation, ".,;:'\"()-", "!?", string.ascii_uppercase, string.digits, " \t", "\r\n"]
-_KIND_OF_BYTE = np.array([max(k * (chr(byte) in kind) for k, kind in enumerate(_KINDS, 1)) for byte in range(256)], "u2")
+_KIND_OF_BYTE = np.array(
+    [max(k * (chr(byte) in kind) for k, kind in enumerate(_KINDS, 1)) for byte in range(256)], "u2"
+)
 _N_SHAPES = 8**3
 _REPEATED_RUNS = (1, 2, 5)
 _N_STYLES = _N_SHAPES + len(_REPEATED_RUNS)
@@ -73,7 +75,9 @@ def fit_quality_model(docs: DataFrame, ratings: DataFrame, n_grades: int, max_ex
     """
     grades = ratings.where(F.col("grade").between(0, n_grades - 1)).groupBy("doc_id").agg(F.min("grade").alias("grade"))
     texts = docs.select("doc_id", "text")
-    chosen = grades.join(texts.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    chosen = (
+        grades.join(texts.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    )
     row = text_function(_feature_lists, "features array<int>, values array<float>")("text")
     featured = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "grade", row.alias("row"))
     examples = featured.groupBy("doc_id", "grade").agg(F.max("row").alias("row")).select("doc_id", "grade", "row.*")
@@ -97,7 +101,11 @@ def with_quality(docs: DataFrame, model: OrdinalModel, min_grade: int, min_proba
 
     rating = text_function(rate, "grade double, tail double")("text")
     return docs.withColumns(
-        {"expected_grade": rating["grade"], "tail_probability": rating["tail"], "keep": rating["tail"] >= min_probability}
+        {
+            "expected_grade": rating["grade"],
+            "tail_probability": rating["tail"],
+            "keep": rating["tail"] >= min_probability,
+        }
     )
 
 
@@ -144,7 +152,9 @@ def _shape_shares(texts: pa.Array) -> np.ndarray:
     data, bounds = flat_bytes(texts)
     kinds = _KIND_OF_BYTE.take(data)
     shapes = kinds[:-2] << 6 | kinds[1:-1] << 3 | kinds[2:]
-    counts = [np.bincount(shapes[start : max(start, end - 2)], minlength=_N_SHAPES) for start, end in zip(bounds, bounds[1:])]
+    counts = [
+        np.bincount(shapes[start : max(start, end - 2)], minlength=_N_SHAPES) for start, end in zip(bounds, bounds[1:])
+    ]
     return np.array(counts) / (np.diff(bounds)[:, None] + _PRIOR_WORDS)
 
 

@@ -52,7 +52,9 @@ def top_k_search(vectors: DataFrame, queries: DataFrame, k: int, skip_own_id: bo
         return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
     cells = [spread_by(side, "shard", "group").groupBy("shard", "group") for side in (sharded, grouped)]
-    best_of_shards = cells[0].cogroup(cells[1]).applyInArrow(search_shard, "query_id bigint, vec_id bigint, score bigint")
+    best_of_shards = (
+        cells[0].cogroup(cells[1]).applyInArrow(search_shard, "query_id bigint, vec_id bigint, score bigint")
+    )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best_of_shards.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

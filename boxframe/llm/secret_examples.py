@@ -31,15 +31,23 @@ _TOKEN_FORMATS = [
     ("eyJ", _URL_SAFE + ".", 140),
 ]
 # Names that introduce credentials, names that introduce public values, and ways to write a name with its value.
-_SECRET_NAMES = "access_key access_token api_key apiKey auth bearer client_secret credential passwd password pwd secret token".split()
-_PUBLIC_NAMES = "build checksum commit digest etag hash id integrity md5 request_id revision sha256 uuid version".split()
+_SECRET_NAMES = """
+    access_key access_token api_key apiKey auth bearer client_secret credential passwd password pwd secret token
+""".split()
+_PUBLIC_NAMES = """
+    build checksum commit digest etag hash id integrity md5 request_id revision sha256 uuid version
+""".split()
 _LAYOUTS = ['{} = "{}"', "{}={}", "{}: {}", '"{}": "{}",', "{} = '{}'", "{} {}"]
-_PLACEHOLDERS = "YOUR_API_KEY_HERE <insert-token-here> changeme ${SECRET_TOKEN} os.environ[NAME] example-password [REDACTED]".split()
+_PLACEHOLDERS = """
+    YOUR_API_KEY_HERE <insert-token-here> changeme ${SECRET_TOKEN} os.environ[NAME] example-password [REDACTED]
+""".split()
 _SETTINGS_PATHS = [".env", "config/settings.py", "deploy/values.yaml", "src/client.js"]
 _PUBLIC_PATHS = ["CHANGELOG.md", "docs/example.md", "package-lock.json", "src/client.js"]
 
 
-def starter_findings(docs: DataFrame, path: str | None = None, n_excerpts: int = 2000, n_planted: int = 8000) -> DataFrame:
+def starter_findings(
+    docs: DataFrame, path: str | None = None, n_excerpts: int = 2000, n_planted: int = 8000
+) -> DataFrame:
     """About `n_planted` findings with value, before, after, path and is_secret, in at most `n_excerpts` excerpts.
 
     The excerpts are chosen by a hash of the text, so the result does not depend on how `docs` is partitioned. Their
@@ -96,11 +104,17 @@ def _credential(rng: random.Random) -> tuple[str, str]:
         return rng.choice([(token, token), _named(rng, _SECRET_NAMES, token)])
     if kind == "url":
         password = _drawn(rng, _ALPHANUMERIC, 8, 12, 16, 24)
-        return password, f"{rng.choice(['https', 'postgres', 'redis'])}://{rng.choice(['admin', 'app', 'root'])}:{password}@host"
+        scheme, user = rng.choice(["https", "postgres", "redis"]), rng.choice(["admin", "app", "root"])
+        return password, f"{scheme}://{user}:{password}@host"
     if kind == "private key":
-        body, label = "\n".join(_drawn(rng, _BASE_64, 64) for _ in range(rng.randint(1, 25))), rng.choice(["", "RSA ", "EC "])
+        body = "\n".join(_drawn(rng, _BASE_64, 64) for _ in range(rng.randint(1, 25)))
+        label = rng.choice(["", "RSA ", "EC "])
         return body, f"-----BEGIN {label}PRIVATE KEY-----\n{body}\n-----END {label}PRIVATE KEY-----"
-    shapes = {"hexadecimal": (_HEX, 24, 32, 40, 64), "random": (_BASE_64, 20, 32, 40), "password": (_ALPHANUMERIC + "!#$%&*", 10, 14, 18)}
+    shapes = {
+        "hexadecimal": (_HEX, 24, 32, 40, 64),
+        "random": (_BASE_64, 20, 32, 40),
+        "password": (_ALPHANUMERIC + "!#$%&*", 10, 14, 18),
+    }
     return _named(rng, _SECRET_NAMES, _drawn(rng, *shapes[kind]))
 
 
@@ -110,13 +124,21 @@ def _look_alike(rng: random.Random, corpus_words: list[str]) -> tuple[str, str]:
     kind = rng.choices(["digest", "uuid", "number", "name", "address", "placeholder"], [4, 1, 2, 4, 2, 3])[0]
     if kind == "placeholder":
         filler = rng.choice("xX*0") * rng.randint(8, 40)
-        return _named(rng, _SECRET_NAMES, rng.choice([*_PLACEHOLDERS, filler, filler, "_".join(parts), ".".join(parts)]))
+        return _named(
+            rng, _SECRET_NAMES, rng.choice([*_PLACEHOLDERS, filler, filler, "_".join(parts), ".".join(parts)])
+        )
     values = {
         "digest": [_drawn(rng, _HEX, 24, 32, 40, 64)],
         "uuid": [str(uuid.UUID(int=rng.getrandbits(128), version=4))],
-        "number": [_drawn(rng, string.digits, 16, 19), rng.choice("-.").join(_drawn(rng, string.digits, 3, 4) for _ in range(4))],
+        "number": [
+            _drawn(rng, string.digits, 16, 19),
+            rng.choice("-.").join(_drawn(rng, string.digits, 3, 4) for _ in range(4)),
+        ],
         "name": [rng.choice(["", "", "_", "-", ".", "/"]).join(parts), "".join(part.title() for part in parts)],
-        "address": [f"{''.join(parts)}.{rng.randint(1, 99)}@mail{rng.randint(0, 9)}.example.org", f"https://example.org/{'/'.join(parts)}"],
+        "address": [
+            f"{''.join(parts)}.{rng.randint(1, 99)}@mail{rng.randint(0, 9)}.example.org",
+            f"https://example.org/{'/'.join(parts)}",
+        ],
     }
     value = rng.choice(values[kind])
     return rng.choice([(value, value), _named(rng, _PUBLIC_NAMES, value)])

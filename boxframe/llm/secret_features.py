@@ -20,7 +20,9 @@ CONTEXT_CHARS = 60
 _CANDIDATE = re.compile(CANDIDATE_PATTERN, re.ASCII)
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _KINDS = "aA0-"
-_KIND_OF_BYTE = bytes(ord("a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "-") for c in map(chr, range(256)))
+_KIND_OF_BYTE = bytes(
+    ord("a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "-") for c in map(chr, range(256))
+)
 _NEIGHBOURS = 3
 _SHORTEST_WORD, _LONGEST_WORD = 3, 12
 _DICTIONARY_WORDS = 20_000
@@ -40,7 +42,9 @@ def find_candidates(text: str, path: str) -> Iterator[tuple[int, Candidate]]:
     """The candidates of a whole text, which do not overlap, each with its start."""
     for match in _CANDIDATE.finditer(text):
         start, end = match.span(match.lastindex)
-        yield start, Candidate(text[start:end], text[max(start - CONTEXT_CHARS, 0) : start], text[end : end + CONTEXT_CHARS], path)
+        yield start, Candidate(
+            text[start:end], text[max(start - CONTEXT_CHARS, 0) : start], text[end : end + CONTEXT_CHARS], path
+        )
 
 
 def _words(text: str) -> list[str]:
@@ -106,5 +110,9 @@ def _log_odds(word_lists: Iterable[list[str]], labels: Sequence[bool]) -> dict[s
         total.update(set(words))
         secret.update(set(words) if is_secret else ())
     base = (sum(labels) + 1) / (len(labels) + 2)
-    shares = {word: (secret[word] + _MIN_SIGHTINGS * base) / (n + _MIN_SIGHTINGS) for word, n in total.items() if n >= _MIN_SIGHTINGS}
+    shares = {
+        word: (secret[word] + _MIN_SIGHTINGS * base) / (n + _MIN_SIGHTINGS)
+        for word, n in total.items()
+        if n >= _MIN_SIGHTINGS
+    }
     return {word: math.log(share / (1 - share) * (1 - base) / base) for word, share in shares.items()}

@@ -19,7 +19,7 @@ from boxframe.session import new_work_folder
 
 REDACTION = "[REDACTED]"
 
-_SCAN = "n_candidates bigint, secrets array<struct<start: bigint, length: bigint, probability: double>>, redacted string"
+_SCAN = "n_candidates long, secrets array<struct<start: long, length: long, probability: double>>, redacted string"
 
 
 @dataclass(frozen=True)
@@ -52,23 +52,31 @@ class SecretFilter:
         return self.forest.probabilities(np.array([self.lexicon.describe(candidate) for candidate in candidates]))
 
 
-def fit_secret_filter(findings: DataFrame, max_findings: int = 20_000, n_trees: int = 30, max_depth: int = 12) -> SecretFilter:
+def fit_secret_filter(
+    findings: DataFrame, max_findings: int = 20_000, n_trees: int = 30, max_depth: int = 12
+) -> SecretFilter:
     """Learn from findings with `value`, `before`, `after`, `path` and the label `is_secret`.
 
     At most `max_findings` distinct ones, chosen by hash, are used. Rows without a value or label are ignored, and other
     nulls are empty. ValueError is raised unless both labels occur.
     """
-    labelled = findings.select(*Candidate._fields, "is_secret").where("value != '' AND is_secret IS NOT NULL").fillna("")
+    labelled = (
+        findings.select(*Candidate._fields, "is_secret").where("value != '' AND is_secret IS NOT NULL").fillna("")
+    )
     sample = labelled.distinct().orderBy(F.xxhash64(*labelled.columns)).limit(max_findings).collect()
     candidates, labels = [Candidate(*row[:-1]) for row in sample], [bool(row[-1]) for row in sample]
     if len(set(labels)) < 2:
         raise ValueError("The findings must include both secrets and false alarms")
     lexicon = Lexicon.learn(candidates, labels)
-    rows = [(list(map(float, lexicon.describe(candidate))), float(label)) for candidate, label in zip(candidates, labels)]
+    rows = [
+        (list(map(float, lexicon.describe(candidate))), float(label)) for candidate, label in zip(candidates, labels)
+    ]
     return SecretFilter(lexicon, _fit_forest(findings.sparkSession, rows, n_trees, max_depth))
 
 
-def scan_secrets(docs: DataFrame, model: SecretFilter, path: str | None = None, min_probability: float = 0.5) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, model: SecretFilter, path: str | None = None, min_probability: float = 0.5
+) -> DataFrame:
     """Add `n_candidates`, `secrets` (start and length in code points from 0, probability) and `redacted_text`.
 
     Whole texts are scanned, and nothing is shuffled. `path` names a column with each document's file or source; null
@@ -77,10 +85,14 @@ def scan_secrets(docs: DataFrame, model: SecretFilter, path: str | None = None,
     """
     scan = _scan(docs, model, path, min_probability)
     redacted = F.coalesce(scan["redacted"], "text")
-    return docs.withColumns({"n_candidates": scan["n_candidates"], "secrets": scan["secrets"], "redacted_text": redacted})
+    return docs.withColumns(
+        {"n_candidates": scan["n_candidates"], "secrets": scan["secrets"], "redacted_text": redacted}
+    )
 
 
-def redact_secrets(docs: DataFrame, model: SecretFilter, path: str | None = None, min_probability: float = 0.5) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, model: SecretFilter, path: str | None = None, min_probability: float = 0.5
+) -> DataFrame:
     """The same rows and columns, with the secrets that `scan_secrets` finds in `text` replaced."""
     return docs.withColumn("text", F.coalesce(_scan(docs, model, path, min_probability)["redacted"], "text"))
 
@@ -113,7 +125,9 @@ def _fit_forest(spark: SparkSession, rows: list[tuple], n_trees: int, max_depth:
     """Fit with MLlib and take the trees out, so that candidates are judged in the task that finds them."""
     # Bootstrap samples are drawn per partition; one partition makes them the same on every cluster.
     examples = small_table(spark, rows, "features array<double>, label double").coalesce(1)
-    learner = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="onethird", maxMemoryInMB=64, seed=0)
+    learner = RandomForestClassifier(
+        numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="onethird", maxMemoryInMB=64, seed=0
+    )
     folder = new_work_folder(spark, "secret-forest")
     learner.fit(examples.withColumn("features", array_to_vector("features"))).save(folder)
     saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")

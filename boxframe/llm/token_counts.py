@@ -21,7 +21,9 @@ from boxframe.llm.vocabularies import byte_of_letter, sections
 
 # The steps before BPE that the word splitter stands for, as a tokenizer file states them.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALIZERS = [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}
+]
 
 _SPACE, _DIGIT, _MARK, _APOSTROPHE, _LETTER, _STMD, _RV, _E, _L = range(9)
 _CONTRACTION_CLASSES = {"'": _APOSTROPHE, "e": _E, "l": _L} | dict.fromkeys("stmd", _STMD) | dict.fromkeys("rv", _RV)
@@ -191,7 +193,8 @@ class TokenCounter:
         spec = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
         suffix = spec["model"].get("end_of_word_suffix")
         split = (spec["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0].get("pattern")
-        if not suffix or split != {"Regex": _WORD_PATTERN} or (spec["normalizer"] or {}).get("normalizers") != _NORMALIZERS:
+        steps = (spec["normalizer"] or {}).get("normalizers")
+        if not suffix or split != {"Regex": _WORD_PATTERN} or steps != _NORMALIZERS:
             raise ValueError(f"{tokenizer_file} is not a lower-casing BPE tokenizer with word ends")
         as_bytes = str.maketrans(byte_of_letter())
 
@@ -211,7 +214,9 @@ class TokenCounter:
         for owner, text in enumerate(texts.to_pylist()):
             stretches = self._special.split(text or "")
             counts[owner] = len(stretches) - 1
-            parts += [_Alphabet.compose(part) + " " for stretch in stretches for part in sections(stretch, PORTION_BYTES)]
+            parts += [
+                _Alphabet.compose(part) + " " for stretch in stretches for part in sections(stretch, PORTION_BYTES)
+            ]
             owners += [owner] * (len(parts) - len(owners))
         for portion in portions(pa.array(parts, pa.large_string()), 2 * PORTION_BYTES):
             np.add.at(counts, owners[portion], self._count_parts(parts[portion]))

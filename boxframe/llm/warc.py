@@ -31,11 +31,15 @@ from boxframe.storage import Folder, qualify
 RANGE_BYTES = Limit("spark.boxframe.archiveRangeBytes", 4 << 20)
 
 _RECORD = "file_path string, offset bigint, headers map<string, string>, payload binary"
-_CANDIDATES = "file_path string, start bigint, end bigint, offsets array<bigint>, successors array<bigint>, exits array<bigint>"
+_CANDIDATES = "file_path string, start long, end long, offsets array<long>, successors array<long>, exits array<long>"
 
 
 def write_archives(
-    pages: DataFrame, folder: str, min_revisit_bytes: int = 0, compressed: bool = True, captured_at: datetime | None = None
+    pages: DataFrame,
+    folder: str,
+    min_revisit_bytes: int = 0,
+    compressed: bool = True,
+    captured_at: datetime | None = None,
 ) -> DataFrame:
     """Write one record per row of page_id, url and html into a new folder, and return file_path and n_records.
 
@@ -88,7 +92,9 @@ def read_archives(spark: SparkSession, location: str) -> DataFrame:
 
     (longest,) = archives.agg(F.coalesce(F.max("n_bytes"), F.lit(1))).first()
     reached = _reached_offsets(archives, candidates, n_hops=(longest - 1) // size)
-    entries = reached.groupBy("file_path", F.expr(f"offset - offset % {size} AS start")).agg(F.min("offset").alias("entry"))
+    entries = (
+        reached.groupBy("file_path", F.expr(f"offset - offset % {size} AS start")).agg(F.min("offset").alias("entry"))
+    )
     entered = spread_by(candidates.drop("exits").join(entries, ["file_path", "start"]), "file_path", "start")
     return map_rows(entered, partial(_read_ranges, root=root), _RECORD).selectExpr(
         "file_path",
@@ -112,7 +118,9 @@ def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)
     revisits = records.where(is_revisit).drop(*inherited, "refers_to")
     wanted = revisits.select(F.col("refers_to_id").alias("record_id")).distinct()
     responses = records.where(~is_revisit).join(wanted, "record_id").dropDuplicates(["record_id"])
-    originals = responses.select(F.col("record_id").alias("refers_to_id"), F.col("page_id").alias("refers_to"), *inherited)
+    originals = responses.select(
+        F.col("record_id").alias("refers_to_id"), F.col("page_id").alias("refers_to"), *inherited
+    )
     others = records.where(~is_revisit).withColumn("refers_to", F.lit(None).cast("bigint"))
     return others.unionByName(join_salted(revisits, originals, ["refers_to_id"]))
 
@@ -132,8 +140,9 @@ def _scan_ranges(ranges: Iterator[tuple], root: str, size: int) -> Iterator[tupl
         with BufferedReader(Folder(root).open(path)) as file:
             file.seek(start)
             for found in re.finditer(re.escape(magic), file.read(size + len(magic) - 1)):
+                offset = start + found.start()
                 with suppress(NotARecord):
-                    links.append((start + found.start(), warc_records.successor_of(file, start + found.start(), compressed)))
+                    links.append((offset, warc_records.successor_of(file, offset, compressed)))
         offsets, successors = np.array([link for link in links if link[1] <= n_bytes], np.int64).reshape(-1, 2).T
         last, _ = _jump(offsets, successors, start)
         yield path, start, min(start + size, n_bytes), offsets.tolist(), successors.tolist(), successors[last].tolist()

@@ -35,14 +35,14 @@ def format_record(
     """A response record or, without a payload, a revisit of the response that the page `original_id` has."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + _BLANK_LINE
     block = http + (payload or b"")
-    revisit = {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": _record_id(original_id, sha1)} if payload is None else {}
+    revisit = {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": _record_id(original_id, sha1)}
     headers = {
-        "WARC-Type": "revisit" if revisit else "response",
+        "WARC-Type": "revisit" if payload is None else "response",
         "WARC-Record-ID": _record_id(page_id, sha1),
         "WARC-Date": date,
         "WARC-Target-URI": _UNFIT_FOR_HEADER.sub(lambda found: quote(found[0]), url or "about:blank"),
         "WARC-Payload-Digest": f"sha1:{base64.b32encode(sha1).decode()}",
-        **revisit,
+        **(revisit if payload is None else {}),
         "Page-ID": page_id,
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),

@@ -38,7 +38,9 @@ def test_a_very_long_text_makes_the_round_trip(monkeypatch):
 
 
 def test_unknown_ids_decode_to_null_and_missing_lists_to_nothing(spark):
-    lists = small_table(spark, list(enumerate([None, [], [64, 99_999], [64, None], [64, 65]])), "doc_id long, ids array<int>")
+    lists = small_table(
+        spark, list(enumerate([None, [], [64, 99_999], [64, None], [64, 65]])), "doc_id long, ids array<int>"
+    )
     assert by_id(byte_pairs.decode(lists.coalesce(1), FILE), "decoded") == {0: b"", 1: b"", 2: None, 3: None, 4: b"ab"}
 
 

@@ -43,7 +43,9 @@ def test_each_stage_acts_on_its_own_cases_and_lets_odd_rows_through(spark, sampl
         None: fifth,
     }
     rows = [(doc_id, text, None, None, None) for doc_id, text in [*texts.items(), (1, first)]]
-    docs = with_extra_columns(small_table(spark, rows, DOCUMENTS), "keep", "variant", "removed_words", "secrets", "offset")
+    docs = with_extra_columns(
+        small_table(spark, rows, DOCUMENTS), "keep", "variant", "removed_words", "secrets", "offset"
+    )
     *cleaned, packed = apply_stages(spark, docs, sample_dir, tmp_path)
     assert all(row[5:] == tuple(docs.columns[5:]) for result in cleaned for row in result)
 

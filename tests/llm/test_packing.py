@@ -19,7 +19,9 @@ LIBRARY = Tokenizer.from_file(FILE)
 def pieces_by_definition(doc_id: int | None, text: str | None, capacity: int) -> list[tuple]:
     ids = np.array(LIBRARY.encode(text or "", add_special_tokens=False).ids + [0], "<u4")
     cuts = sorted({0, *range(len(ids), 0, -capacity)})
-    return [(doc_id, n, start, end - start, ids[start:end].tobytes()) for n, (start, end) in enumerate(zip(cuts, cuts[1:]))]
+    return [
+        (doc_id, n, start, end - start, ids[start:end].tobytes()) for n, (start, end) in enumerate(zip(cuts, cuts[1:]))
+    ]
 
 
 def fills_one_piece_at_a_time(lengths: list[int], capacity: int) -> list[int]:
@@ -67,7 +69,9 @@ def test_a_common_length_repeated_rows_and_unfit_pieces(spark):
     rows = [(n, 0, length) for n, length in enumerate([*lengths, None, 0, 41])] + [(1, 0, 7), (None, 0, 9)]
     pieces = small_table(spark, rows, "doc_id long, piece int, length long")
     packed = pack_best_fit(with_extra_columns(pieces, "size", "rank", "offset"), 40).collect()
-    assert len(packed) == len(rows) and {(row["size"], row["rank"], row["a.b"]) for row in packed} == {("size", "rank", "a.b")}
+    assert len(packed) == len(rows) and {(row["size"], row["rank"], row["a.b"]) for row in packed} == {
+        ("size", "rank", "a.b")
+    }
     assert {row.length for row in packed if row.sequence_id is None} == {None, 0, 41}
     assert_best_fit([row for row in packed if row.sequence_id is not None], 40)
 

@@ -65,7 +65,15 @@ def test_cuts_equal_those_of_looking_up_every_window(spark, min_words, limits):
 
 def test_repeated_rows_null_ids_and_emptied_documents(spark):
     passage = made_up_text(1, 50)
-    rows = [(1, passage), (1, passage), (2, f" {passage}\n"), (3, f"own {passage}"), (None, f"{passage} last"), (4, None), (5, " ")]
+    rows = [
+        (1, passage),
+        (1, passage),
+        (2, f" {passage}\n"),
+        (3, f"own {passage}"),
+        (None, f"{passage} last"),
+        (4, None),
+        (5, " "),
+    ]
     docs = with_extra_columns(documents(spark, rows), "doc", "cut", "rest", "removed_words")
     result = drop_repeated_passages(docs)
     assert result.columns == docs.columns

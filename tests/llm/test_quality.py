@@ -56,7 +56,9 @@ def test_odd_and_very_long_texts_are_scored_whole(spark, model):
 
 def test_without_examples_everything_is_kept(spark, examples):
     untaught = fit_quality_model(documents(spark, []), examples[1], n_grades=3)
-    assert rows_of(with_quality(documents(spark, [(1, "spam")]), untaught, 2), "expected_grade", "keep") == [(2.0, True)]
+    assert rows_of(with_quality(documents(spark, [(1, "spam")]), untaught, 2), "expected_grade", "keep") == [
+        (2.0, True)
+    ]
     assert with_quality(documents(spark, []), untaught, 2).collect() == []
 
 

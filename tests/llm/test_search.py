@@ -27,7 +27,9 @@ def best_by_scoring_all(vectors: dict[int, list[int]], query_ids: list[int], k:
 def test_results_are_exact_with_ties_and_odd_rows(spark, largest):
     rng = random.Random(largest)
     vectors = {i: [rng.randint(-largest, largest) for _ in range(4)] for i in range(-100, 300)}
-    vectors |= {i: [1, 1, -1, 0] for i in range(300, 500)} | {500: [], 510: [0, 0, 0, 0], 520: [2], 530: [1, 0, 0, 0, 9]}
+    vectors |= {i: [1, 1, -1, 0] for i in range(300, 500)} | {
+        500: [], 510: [0, 0, 0, 0], 520: [2], 530: [1, 0, 0, 0, 9]
+    }
     odd = [(None, [9, 9]), (540, None), (550, [1, None]), (7, vectors[7]), (520, [1])]
     table = with_extra_columns(small_table(spark, [*vectors.items(), *odd], VECTORS), "shard", "score")
     with settings(spark, {SHARD_VECTORS.setting: 250, GROUP_QUERIES.setting: 25}):

@@ -14,7 +14,8 @@ PAGES = "page_id long, url string, html string"
 
 
 def resource(content: bytes) -> bytes:
-    return b"WARC/1.0\r\nwarc-type: resource\r\nNote: folded\r\n over\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(content), content)
+    headers = b"WARC/1.0\r\nwarc-type: resource\r\nNote: folded\r\n over\r\nContent-Length: %d" % len(content)
+    return b"%s\r\n\r\n%s\r\n\r\n" % (headers, content)
 
 
 # Pages made up for the test. Some hold whole records, and one address tries to add a header.
@@ -38,7 +39,9 @@ def test_payloads_come_back_through_many_small_ranges(spark, tmp_path, compresse
     with settings(spark, {RANGE_BYTES.setting: 701}):
         records = resolve_revisits(materialize(read_archives(spark, str(tmp_path))))
     originals = {1: 7, 3: 7, None: 7, 2: 4}
-    expected = small_table(spark, [(i, (html or "").encode(), originals.get(i)) for i, _, html in rows], "a long, b binary, c long")
+    expected = small_table(
+        spark, [(i, (html or "").encode(), originals.get(i)) for i, _, html in rows], "a long, b binary, c long"
+    )
     assert rows_of(records, "page_id", "payload", "refers_to") == rows_of(expected)
     stored = b"".join(gzip.decompress(data) if compressed else data for data in files_under(tmp_path).values())
     assert stored.count(b"<p>same</p>") == 2 and b"https://example.org/b%20c%0D%0AContent-Length:%201\r\n" in stored
