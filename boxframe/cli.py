@@ -7,9 +7,11 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxframe.detector.inference import OnnxDetector, detect_objects, with_mirror_image
-from boxframe.detector.regions import DEFAULT_IMAGE_SIZE, RegionDetector
-from boxframe.detector.training import TRIAL_SETTINGS, TrainingData, TrainingSettings, train, tune
+from boxframe.detector.examples import TrainingData
+from boxframe.detector.inference import detect_objects, draw_detections, validate_on_folder
+from boxframe.detector.networks import Detector, load_detector, with_mirror_image
+from boxframe.detector.regions import DEFAULT_IMAGE_SIZE
+from boxframe.detector.training import TRIAL_SETTINGS, TrainingSettings, train, tune
 from boxframe.frames import materialize
 from boxframe.functions.paths import label_folder
 from boxframe.jobs.analysis import analyse_dataset
@@ -20,6 +22,7 @@ from boxframe.operators.joins import union_all
 from boxframe.operators.matching import DEFAULT_IOU
 from boxframe.operators.suppression import DEFAULT_CONFIDENCE
 from boxframe.plans.catalog import all_queries
+from boxframe.schemas import SPLITS
 from boxframe.session import build_session
 from boxframe.settings import DatasetSettings
 from boxframe.sinks.manifest import Manifest
@@ -52,26 +55,32 @@ def _prepare(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train the built-in detector on a prepared dataset, or resume its training."""
-    return train(_training_data(spark, args), f"{args.output}/training", _training_settings(args))
+    return train(_training_data(spark, args), f"{args.output}/training", _training_settings(args), force=args.force)
 
 
 def _tune(spark: SparkSession, args: Namespace) -> DataFrame:
     """Search learning and augmentation rates on a prepared dataset."""
-    trials = tune(_training_data(spark, args), f"{args.output}/tuning", args.trials, _training_settings(args))
-    return trials.sort("f1", ascending=False)
+    data, settings = _training_data(spark, args), _training_settings(args)
+    return tune(data, f"{args.output}/tuning", args.trials, settings, args.force).sort("f1", ascending=False)
 
 
 def _predict(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a trained model (.json) or a network (.onnx) over a folder of pictures."""
-    model = Folder(qualify(spark, args.model)).read()
-    detector = OnnxDetector(model, args.image_size) if args.model.endswith(".onnx") else RegionDetector.from_json(model)
-    return detect_objects(
-        read_binary_files(spark, args.pictures),
-        with_mirror_image(detector) if args.mirror else detector,
-        _class_names(spark, args),
-        f"{args.output}/predictions",
-        args.confidence,
-    )
+    inputs = read_binary_files(spark, args.pictures), _detector(spark, args), _class_names(spark, args)
+    return detect_objects(*inputs, f"{args.output}/predictions", args.confidence)
+
+
+def _render(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Save the pictures of a folder with a model's detections drawn on them."""
+    inputs = read_binary_files(spark, args.pictures), _detector(spark, args), _class_names(spark, args)
+    return draw_detections(*inputs, args.subfolder, f"{args.output}/rendered", args.confidence)
+
+
+def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Measure a model's average precision on the val split of a prepared dataset."""
+    pictures, labels, class_names, folders, _ = _training_data(spark, args, ["val"])
+    output = f"{args.output}/validation"
+    return validate_on_folder(pictures, labels, _detector(spark, args), class_names, folders["val"], output)
 
 
 def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -91,8 +100,13 @@ def _class_names(spark: SparkSession, args: Namespace) -> DataFrame:
     return Manifest.read(spark, args.output).class_names(spark)
 
 
-def _training_data(spark: SparkSession, args: Namespace) -> TrainingData:
-    root, folders = args.config.root, args.config.image_folders
+def _detector(spark: SparkSession, args: Namespace) -> Detector:
+    detector = load_detector(Folder(qualify(spark, args.model)).read(), args.image_size)
+    return with_mirror_image(detector) if args.mirror else detector
+
+
+def _training_data(spark: SparkSession, args: Namespace, splits: Sequence[str] = SPLITS) -> TrainingData:
+    root, folders = args.config.root, {split: args.config.image_folders[split] for split in splits}
     if not root:
         raise ValueError("Missing required settings: root")
     pictures = union_all(*(read_binary_files(spark, root, folder) for folder in folders.values()))
@@ -125,21 +139,25 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("--data", required=True, help="the folder with the tables")
     query.add_argument("--output", help="a folder to store the result in")
 
-    for run in (_ingest, _analyse, _prepare):
-        add_job(run).add_argument("--force", action="store_true", help="don't reuse what earlier runs stored")
+    *_, training, tuning = resumable = [add_job(run) for run in (_ingest, _analyse, _prepare, _train, _tune)]
+    for command in resumable:
+        command.add_argument("--force", action="store_true", help="don't reuse what earlier runs stored")
 
-    training, tuning = add_job(_train), add_job(_tune)
     tuning.add_argument("--trials", type=int, default=300)
     for command, defaults in ((training, TrainingSettings()), (tuning, TRIAL_SETTINGS)):
         for name, default in vars(defaults).items():
-            command.add_argument(f"--{name.replace('_', '-')}", type=int, default=default)
-
-    predict = add_job(_predict)
-    predict.add_argument("--pictures", required=True, help="a folder of pictures, or a packed file table")
-    predict.add_argument("--model", required=True)
-    predict.add_argument("--image-size", type=int, default=DEFAULT_IMAGE_SIZE, help="a network's input size")
-    predict.add_argument("--confidence", type=float, default=DEFAULT_CONFIDENCE)
-    predict.add_argument("--mirror", action="store_true", help="look at the mirrored pictures too")
+            kind = {"action": "store_true"} if default is False else {"type": int, "default": default}
+            command.add_argument(f"--{name.replace('_', '-')}", **kind)
+
+    predict, render, validate = add_job(_predict), add_job(_render), add_job(_validate)
+    for command in (predict, render, validate):
+        command.add_argument("--model", required=True)
+        command.add_argument("--image-size", type=int, default=DEFAULT_IMAGE_SIZE, help="a network's input size")
+        command.add_argument("--mirror", action="store_true", help="look at the mirrored pictures too")
+    for command in (predict, render):
+        command.add_argument("--pictures", required=True, help="a folder of pictures, or a packed file table")
+        command.add_argument("--confidence", type=float, default=DEFAULT_CONFIDENCE)
+    render.add_argument("--subfolder", default="", help="the folder within --pictures whose files are drawn")
 
     evaluate = add_job(_evaluate)
     evaluate.add_argument("--predictions", required=True, help="a folder of prediction files")

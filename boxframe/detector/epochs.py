@@ -1,28 +1,26 @@
 """One epoch of data-parallel training, for any number of models at once.
 
-Every task runs mini-batch Adam over its share of the train pictures, starting from the same weights, and
-Spark averages the results (McDonald et al., 2010). The same pass scores the incoming weights on val.
+The pictures are divided by hash into a set number of shards. Each runs mini-batch Adam from the same weights, and
+Spark averages the results (McDonald et al., 2010). The same pass scores the incoming weights on val. Nothing depends
+on the size of the cluster or on how the input is partitioned.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import TaskContext
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxframe.detector.examples import BACKGROUND_ID
 from boxframe.detector.regions import N_DESCRIPTORS, class_probabilities, region_features
 from boxframe.frames import materialize
-from boxframe.operators.rowwise import map_rows
 from boxframe.operators.sampling import random_order
 from boxframe.operators.suppression import DEFAULT_CONFIDENCE
-from boxframe.session import shuffle_partitions
 
-# Averaging only pays when each task takes a fair number of steps on its own.
-_MIN_PICTURES_PER_TASK = 256
 _SHUFFLE_BUFFER = 4096
 
 
@@ -43,14 +41,14 @@ class Scores(NamedTuple):
     f1: float
 
 
-def deal_examples(examples: DataFrame, seed: int) -> DataFrame:
-    """Divide the examples among the tasks once, in random order, so that epochs shuffle no data."""
+def deal_examples(examples: DataFrame, n_shards: int, seed: int) -> DataFrame:
+    """Divide the examples into shards once, in random order, so that epochs shuffle no data."""
     n_train, n_val = examples.agg(F.expr("count_if(split = 'train')"), F.expr("count_if(split = 'val')")).first()
     if not n_train or not n_val:
         raise ValueError(f"Training needs labelled pictures in both splits; found {n_train} in train, {n_val} in val")
-    n_tasks = max(min(n_train // _MIN_PICTURES_PER_TASK, shuffle_partitions(examples.sparkSession)), 1)
-    dealt = examples.repartition(n_tasks, "file_path").sortWithinPartitions(random_order("file_path", seed))
-    return materialize(dealt.select("split", "regions", "class_ids", "n_truth"))
+    sharded = examples.withColumn("shard", F.pmod(random_order("file_path", seed), F.lit(n_shards)).cast("int"))
+    dealt = sharded.repartitionById(n_shards, "shard").sortWithinPartitions("shard", random_order("file_path", seed))
+    return materialize(dealt.select("shard", "split", "regions", "class_ids", "n_truth"))
 
 
 def run_epoch(
@@ -62,36 +60,53 @@ def run_epoch(
     seed: Sequence[int],
 ) -> tuple[list[Scores], np.ndarray]:
     """The scores of a stack of `weights`, one model per recipe, and the stack after one more epoch."""
-    target_of = {class_id: n for n, class_id in enumerate([*class_ids, BACKGROUND_ID])}
+    outputs = np.array([*class_ids, BACKGROUND_ID])
+    by_id = np.argsort(outputs)
 
-    def work(pictures: Iterator[tuple]) -> Iterator[tuple]:
-        random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, pictures in groupby(_pictures(batches), itemgetter(0)):
+            sums = learn(pictures, np.random.default_rng([*seed, shard]))
+            yield pa.record_batch([np.arange(len(sums)), sums], ["i", "value"])
+
+    def learn(pictures: Iterator[tuple], random: np.random.Generator) -> np.ndarray:
         learner, n_trained = _Learner(weights, recipes, random), 0
         tallies = np.zeros((len(recipes), 5))
         for split, batch in _batches(pictures, batch_size, random):
-            _, regions, ids, n_truth = zip(*batch)
+            _, _, regions, ids, n_truth = zip(*batch)
             picture_of = np.repeat(np.arange(len(batch)), [len(of_picture) for of_picture in ids])
             regions = np.concatenate(regions).reshape(-1, N_DESCRIPTORS)
-            targets = np.array([target_of[class_id] for of_picture in ids for class_id in of_picture])
+            targets = by_id[np.searchsorted(outputs, np.concatenate(ids), sorter=by_id)]
             if split == "train":
                 learner.step(regions, targets, picture_of)
                 n_trained += len(batch)
             else:
                 tallies += _tally(class_probabilities(region_features(regions), weights), targets, sum(n_truth))
-        yield (np.concatenate([[n_trained], tallies.ravel(), n_trained * learner.weights.ravel()]),)
+        return np.concatenate([[n_trained], tallies.ravel(), n_trained * learner.weights.ravel()])
 
-    parts = map_rows(dealt, work, "part ARRAY<DOUBLE>").selectExpr("posexplode(part) AS (i, value)")
-    totals = parts.groupBy("i").agg(F.sum("value").alias("total")).toArrow().sort_by("i")["total"].to_numpy()
+    # Decimals add up to the same total in any order.
+    total = F.expr("double(sum(CAST(value AS DECIMAL(28, 10)))) AS total")
+    summed = dealt.mapInArrow(work, "i BIGINT, value DOUBLE").groupBy("i").agg(total)
+    totals = summed.toArrow().sort_by("i")["total"].to_numpy()
     (n_trained,), tallies, weighted = np.split(totals, [1, 1 + 5 * len(recipes)])
     scores = [_scores(*tally) for tally in tallies.reshape(-1, 5).tolist()]
     return scores, (weighted / n_trained).astype(np.float32).reshape(weights.shape)
 
 
+def _pictures(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of the dealt examples, with their lists as views of the Arrow buffers."""
+
+    def views(lists: pa.ListArray) -> list[np.ndarray]:
+        return np.split(lists.values.to_numpy(), lists.offsets.to_numpy())[1:-1]
+
+    for shard, split, regions, class_ids, n_truth in (batch.columns for batch in batches):
+        yield from zip(shard.to_numpy(), split.to_numpy(False), views(regions), views(class_ids), n_truth.to_numpy())
+
+
 def _batches(pictures: Iterator[tuple], size: int, random: np.random.Generator) -> Iterator[tuple[str, list[tuple]]]:
     while buffered := list(islice(pictures, _SHUFFLE_BUFFER)):
         random.shuffle(buffered)
         for split in ("train", "val"):
-            chosen = [picture for picture in buffered if picture[0] == split]
+            chosen = [picture for picture in buffered if picture[1] == split]
             yield from ((split, chosen[start : start + size]) for start in range(0, len(chosen), size))
 
 

@@ -1,14 +1,16 @@
 """Training examples: each picture's regions, labelled by matching them to the boxes of its label file."""
 
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxframe.detector.regions import DEFAULT_IMAGE_SIZE, find_regions
+from boxframe.detector.regions import find_regions
 from boxframe.frames import materialize, small_table
 from boxframe.functions.geometry import Frame
-from boxframe.functions.paths import file_name, label_folder, parent_folder, stem
+from boxframe.functions.paths import label_folder, parent_folder, text_file_in
+from boxframe.operators.joins import join_lookup, union_all
 from boxframe.operators.matching import match_by_confidence
 from boxframe.schemas import CORNERS
 from boxframe.sources.box_files import LABEL_LINE, parse_box_files
@@ -17,53 +19,80 @@ from boxframe.sources.pictures import Decoder, Pixels, map_pictures
 BACKGROUND_ID = -1
 
 
-def build_examples(
-    pictures: DataFrame,
-    label_files: DataFrame,
-    class_names: DataFrame,
-    image_folders: Mapping[str, str],
-    image_size: int = DEFAULT_IMAGE_SIZE,
-    decoder: Decoder | None = None,
-) -> DataFrame:
-    """One row per picture that lies in a split's image folder, decodes and has a label file.
+class TrainingData(NamedTuple):
+    pictures: DataFrame
+    label_files: DataFrame
+    class_names: DataFrame
+    image_folders: Mapping[str, str]
+    """The folder of each split, as the file tables spell it."""
+    decoder: Decoder | None = None
 
-    `regions` holds the descriptors one after another, `class_ids` each region's class or `BACKGROUND_ID`,
-    and `n_truth` counts the labelled boxes. A picture has no more regions than pixels at `image_size`.
+    def checksum(self) -> str:
+        """Changes with any picture, label file or class, but not with the order of the rows."""
+        hashes = union_all(
+            self.pictures.selectExpr("xxhash64(file_path, content) AS hash"),
+            self.label_files.selectExpr("xxhash64(file_path, body) AS hash"),
+            self.class_names.selectExpr("xxhash64(category_id, category) AS hash"),
+        )
+        return str(hashes.selectExpr("sum(CAST(hash AS DECIMAL(38)))").first()[0])
+
+
+def build_examples(data: TrainingData, image_size: int, min_pixels: int, unlabelled_is_background: bool) -> DataFrame:
+    """One row per file in a split's image folder, and one with a `line_no` per ignored line of a label file in use.
+
+    What is left out has a `reason`. For the others, `regions` holds the descriptors one after another, `class_ids`
+    each region's class or `BACKGROUND_ID`, and `n_truth` counts the labelled boxes. A picture has no more regions than
+    pixels at `image_size`.
     """
-    layout = [(split, folder, label_folder(folder)) for split, folder in image_folders.items()]
-    folders = small_table(pictures.sparkSession, layout, "split STRING, images STRING, labels STRING")
-    label_path = F.concat("labels", F.lit("/"), stem(file_name("file_path")), F.lit(".txt"))
-    labelled = (
-        pictures.join(folders, parent_folder("file_path") == F.col("images"))
-        .select("file_path", "split", label_path.alias("label_path"), "content")
-        .join(label_files.selectExpr("file_path AS label_path"), "label_path", "left_semi")
+    layout = [(split, folder, label_folder(folder)) for split, folder in data.image_folders.items()]
+    folders = small_table(data.pictures.sparkSession, layout, "split STRING, images STRING, labels STRING")
+    listed = materialize(
+        data.pictures.join(F.broadcast(folders), parent_folder("file_path") == F.col("images"))
+        .select("file_path", "split", text_file_in("labels", "file_path").alias("image_id"))
+        .join(data.label_files.selectExpr("file_path AS image_id", "true AS is_wanted"), "image_id", "left")
+        .fillna(unlabelled_is_background, "is_wanted")
     )
+    wanted = listed.where("is_wanted").select("file_path", "image_id")
 
     def propose(file: dict, pixels: Pixels | None) -> Iterator[tuple]:
-        regions = [] if pixels is None else find_regions(pixels, image_size).tolist()
-        return ((file["file_path"], file["label_path"], file["split"], n, region) for n, region in enumerate(regions))
+        if pixels is not None:
+            yield file["file_path"], file["image_id"], find_regions(pixels, image_size, min_pixels).tolist()
 
-    # Each picture is matched as a run of its own against its label file, the most box-like regions first.
-    schema = "run_name STRING, image_id STRING, split STRING, pred_id INT, region ARRAY<DOUBLE>"
-    corners = [f"region[{n}] * {image_size} AS {corner}" for n, corner in enumerate(CORNERS)]
-    regions = map_pictures(labelled, propose, schema, decoder).selectExpr(
-        "*", *corners, "region[5] AS pred_conf", "string(NULL) AS category"
+    files = join_lookup(data.pictures.select("file_path", "content"), wanted, ["file_path"], "inner")
+    decoded = map_pictures(
+        files, propose, "file_path STRING, image_id STRING, found ARRAY<ARRAY<DOUBLE>>", data.decoder
     )
-    truth = materialize(
-        parse_box_files(label_files, LABEL_LINE, class_names, Frame(image_size, image_size), unlisted=None)
+    lines = materialize(
+        parse_box_files(data.label_files, LABEL_LINE, data.class_names, Frame(image_size, image_size), unlisted=None)
+        .withColumn("reason", F.expr("coalesce(reason, if(category IS NULL, 'unknown_class', NULL))"))
         .selectExpr("file_path AS image_id", "line_no AS annotation_id", "category_id", "category", *CORNERS, "reason")
-    ).where("reason IS NULL AND category IS NOT NULL")
-    matched = match_by_confidence(regions, truth, by_class=False, keep=["split", "region"], keep_truth=["category_id"])
-    return (
-        matched.fillna(BACKGROUND_ID, "category_id")
-        .groupBy("image_id", "run_name", "split")
+    )
+    truth = lines.where("reason IS NULL")
+
+    # Each picture is matched as a run of its own against its label file, the most box-like regions first.
+    corners = [f"region[{n}] * {image_size} AS {corner}" for n, corner in enumerate(CORNERS)]
+    regions = decoded.selectExpr("file_path AS run_name", "image_id", "posexplode(found) AS (pred_id, region)")
+    regions = regions.selectExpr("*", *corners, "region[5] AS pred_conf", "string(NULL) AS category")
+    labelled = (
+        match_by_confidence(regions, truth, by_class=False, keep=["region"], keep_truth=["category_id"])
+        .fillna(BACKGROUND_ID, "category_id")
+        .groupBy(F.col("run_name").alias("file_path"))
         .agg(F.sort_array(F.collect_list(F.struct("pred_id", "region", "category_id"))).alias("found"))
-        .join(truth.groupBy("image_id").count(), "image_id", "left")
+    )
+    reason = """CASE WHEN NOT is_wanted THEN 'no_label_file' WHEN is_decoded IS NULL THEN 'undecodable'
+        WHEN found IS NULL THEN 'no_regions' END AS reason"""
+    pictures = (
+        listed.join(truth.groupBy("image_id").count(), "image_id", "left")
+        .join(decoded.selectExpr("file_path", "true AS is_decoded"), "file_path", "left")
+        .join(labelled, "file_path", "left")
         .selectExpr(
-            "run_name AS file_path",
+            "file_path",
             "split",
             "flatten(found.region) AS regions",
             "found.category_id AS class_ids",
             "coalesce(count, 0) AS n_truth",
+            reason,
         )
     )
+    ignored = lines.where("reason IS NOT NULL").join(wanted, "image_id", "left_semi")
+    return union_all(pictures, ignored.selectExpr("image_id AS file_path", "annotation_id AS line_no", "reason"))

@@ -1,24 +1,31 @@
-"""Running a detector over a folder of pictures."""
+"""Running a detector over pictures: to list what it finds, to draw it, or to measure it against label files.
 
-from collections.abc import Callable, Iterator
-from functools import cached_property
+A picture's candidates are thinned in the task that decodes it, so only kept detections are ever shuffled.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxframe.detector.regions import DEFAULT_IMAGE_SIZE
-from boxframe.functions.geometry import Frame
-from boxframe.functions.paths import file_name, parent_folder, stem
+from boxframe.detector.networks import Detector
+from boxframe.evaluation.base import Evaluation
+from boxframe.evaluation.curves import average_precision, summarise_average_precision
+from boxframe.frames import materialize
+from boxframe.functions import drawing
+from boxframe.functions.geometry import Box, CenterBox, Frame
+from boxframe.functions.paths import file_name, label_folder, parent_folder, text_file_in
 from boxframe.jobs.box_files import write_prediction_files
+from boxframe.jobs.rendering import save_picture
 from boxframe.operators.classes import decode_classes
-from boxframe.operators.suppression import DEFAULT_CONFIDENCE, DEFAULT_SUPPRESSION_IOU, suppress_overlaps
-from boxframe.schemas import CORNERS
-from boxframe.sinks.tables import store_report
-from boxframe.sources.pictures import Decoder, Pixels, map_pictures
-
-Detector = Callable[[Pixels], np.ndarray]
-"""Gives one row per candidate: class id, x1, y1, x2 and y2 in pixels, and confidence. Must pickle."""
+from boxframe.operators.joins import union_all
+from boxframe.operators.suppression import DEFAULT_CONFIDENCE, DEFAULT_SUPPRESSION_IOU
+from boxframe.schemas import CORNERS, UNKNOWN_CLASS
+from boxframe.session import side_by_side
+from boxframe.sinks.tables import StoredTable, VersionedFolder, store, store_report
+from boxframe.sources.box_files import LABEL_LINE, parse_lines
+from boxframe.sources.pictures import Decoder, Pixels, in_folder, map_pictures
 
 
 def detect_objects(
@@ -32,88 +39,170 @@ def detect_objects(
 ) -> DataFrame:
     """Detect objects in every picture, suppress overlaps, and return the table `<output>/detections`.
 
-    Each picture with detections also gets a prediction file under `<output>/labels`, at its own relative
-    path. Files that are cut short or don't decode are listed in `<output>/unreadable`.
+    Each picture with detections also gets a prediction file, at its own relative path, in a new version of
+    `<output>/labels`. Files that are cut short or don't decode are listed in `<output>/unreadable`.
     """
+    visited = _visit(pictures, detector, class_names, min_confidence, max_iou, decoder)
+    tables = {
+        "detections": _detections(visited, class_names), "unreadable": visited.where("kept IS NULL").select("file_path")
+    }
+    detections = store_report(pictures.sparkSession, output, tables)["detections"]
+    text_file = text_file_in(parent_folder("file_path"), "file_path")
+    with VersionedFolder(pictures.sparkSession, f"{output}/labels").new_version() as folder:
+        write_prediction_files(detections.withColumn("file_path", text_file), folder, Frame.of_row())
+    return detections
+
+
+def draw_detections(
+    pictures: DataFrame,
+    detector: Detector,
+    class_names: DataFrame,
+    image_folder: str,
+    output: str,
+    min_confidence: float = DEFAULT_CONFIDENCE,
+    max_iou: float = DEFAULT_SUPPRESSION_IOU,
+    decoder: Decoder | None = None,
+) -> DataFrame:
+    """Save each picture directly in `image_folder` with its detections outlined and captioned, even if it has none.
 
-    def detect(file: dict, pixels: Pixels | None) -> Iterator[tuple]:
-        if pixels is None:
-            yield file["file_path"], None, None, None
-            return
-        candidates = np.reshape(detector(pixels), (-1, 6))
-        height, width, _ = pixels.shape
-        yield file["file_path"], width, height, candidates[candidates[:, 5] >= min_confidence].tolist()
-
-    schema = "file_path STRING, img_width INT, img_height INT, candidates ARRAY<ARRAY<DOUBLE>>"
-    visited = map_pictures(pictures.select("file_path", "content"), detect, schema, decoder)
-    candidates = visited.selectExpr("file_path", "posexplode(candidates) AS (pred_id, values)").selectExpr(
-        "pred_id",
-        "'' AS run_name",
-        "file_path AS image_id",
-        "bigint(values[0]) AS category_id",
-        *(f"values[{n}] AS {name}" for n, name in enumerate([*CORNERS, "pred_conf"], start=1)),
+    The copies are a new version of `<output>/pictures`. Returns `<output>/report`: per file its `status` ('ok' or
+    'unreadable'), the classes and confidences of its detections from the strongest on, and the copy with its size.
+    """
+    names, colors = _listed_classes(detector, class_names), list(drawing.COLORS)
+    schema = """image_id STRING, status STRING, n_detections BIGINT, categories ARRAY<STRING>,
+        confidences ARRAY<DOUBLE>, saved_file STRING, width INT, height INT"""
+    with VersionedFolder(pictures.sparkSession, f"{output}/pictures").new_version() as address:
+
+        def draw(file: dict, pixels: Pixels | None) -> Iterator[tuple]:
+            image_id = file["file_path"].rpartition("/")[2]
+            if pixels is None:
+                yield image_id, "unreadable", *[None] * 6
+                return
+            kept, canvas = _strongest(detector(pixels), min_confidence, max_iou), drawing.color_copy(pixels)
+            categories = [names.get(int(class_id), UNKNOWN_CLASS) for class_id in kept[:, 0]]
+            for category, (class_id, *corners, confidence, _) in zip(categories[::-1], kept[::-1].tolist()):
+                color = colors[int(class_id) % len(colors)]
+                drawing.outline(canvas, corners, color)
+                drawing.caption(canvas, *corners[:2], f"{category} {confidence:.2f}", color)
+            yield image_id, "ok", len(kept), categories, kept[:, 5].tolist(), *save_picture(address, image_id, canvas)
+
+        report = map_pictures(in_folder(pictures, image_folder).select("file_path", "content"), draw, schema, decoder)
+    return store(report, f"{output}/report")
+
+
+def validate_on_folder(
+    pictures: DataFrame,
+    label_files: DataFrame,
+    detector: Detector,
+    class_names: DataFrame,
+    image_folder: str,
+    output: str,
+    max_iou: float = DEFAULT_SUPPRESSION_IOU,
+    decoder: Decoder | None = None,
+) -> DataFrame:
+    """Average precision of a detector on the pictures directly in `image_folder`, against their label files.
+
+    Returns `<output>/metrics`: a row of the `kind` 'class' per class with truth, and their summary 'all'. Detections
+    of any confidence count, and are saved as JSON result records in `<output>/detections`. `<output>/problems` lists
+    undecodable pictures, pictures without a label file (which show nothing), and ignored lines.
+    """
+    spark, labels = pictures.sparkSession, label_folder(image_folder)
+    visited = _visit(in_folder(pictures, image_folder), detector, class_names, -np.inf, max_iou, decoder)
+    decoded = visited.where("kept IS NOT NULL").select(
+        "file_path", "img_width", "img_height", text_file_in(F.lit(labels), "file_path").alias("label_path")
     )
-    kept = suppress_overlaps(candidates, max_iou).withColumnRenamed("image_id", "file_path")
-    detections = decode_classes(kept.join(visited.drop("candidates"), "file_path"), class_names).select(
-        "file_path",
+    labelled = decoded.join(
+        in_folder(label_files, labels).selectExpr("file_path label_path", "body"), "label_path", "left"
+    )
+    lines = parse_lines(labelled.withColumn("has_file", F.isnotnull("body")), LABEL_LINE, keep_empty_files=True)
+    fault = """CASE WHEN NOT has_file THEN 'label_missing' WHEN reason IS NOT NULL THEN reason
+        WHEN line IS NOT NULL AND category IS NULL THEN 'unknown_class' END"""
+    lines = materialize(decode_classes(lines, class_names, unlisted=None).withColumn("reason", F.expr(fault)))
+    problems = union_all(
+        visited.where("kept IS NULL").selectExpr("file_path", "'undecodable' AS reason"),
+        lines.where("reason IS NOT NULL").select("file_path", "reason", "label_path", "line_no", "line"),
+    )
+    truth = lines.where("reason IS NULL AND line IS NOT NULL").select(
         file_name("file_path").alias("image_id"),
-        "img_width",
-        "img_height",
-        "pred_id",
-        "category_id",
+        F.col("line_no").alias("annotation_id"),
         "category",
-        *CORNERS,
-        "pred_conf",
+        *CenterBox.of().in_pixels(Frame.of_row()).named(),
     )
-    unreadable = visited.where("candidates IS NULL").select("file_path")
-    stored = store_report(pictures.sparkSession, output, {"detections": detections, "unreadable": unreadable})
 
-    text_file = F.concat(parent_folder("file_path"), F.lit("/"), stem("image_id"), F.lit(".txt"))
-    write_prediction_files(stored["detections"].withColumn("file_path", text_file), f"{output}/labels", Frame.of_row())
-    return stored["detections"]
+    detections = _detections(visited, class_names)
+    records = detections.select("image_id", "category_id", Box.of().xywh().alias("bbox"), F.expr("pred_conf AS score"))
+    predictions = detections.withColumns({"run_name": F.lit(""), "pred_id": F.struct("image_id", "pred_id")})
+    per_threshold, *_ = side_by_side(
+        spark,
+        lambda: store(average_precision(Evaluation(predictions, truth, only_run="")), f"{output}/average_precision"),
+        lambda: StoredTable(spark, f"{output}/detections", "json").replace(records),
+        lambda: store(problems, f"{output}/problems"),
+    )
+    return store(_summary(per_threshold, detections), f"{output}/metrics")
 
 
-def with_mirror_image(detector: Detector) -> Detector:
-    """Test-time augmentation: also look at the mirrored picture. Suppression merges the two views."""
+def _summary(per_threshold: DataFrame, detections: DataFrame) -> DataFrame:
+    counts, scores = ["n_truth", "n_pred"], ["ap50", "ap75", "ap50_95"]
+    found = detections.groupBy("category").agg(F.count("*").alias("n_pred"))
+    classes = summarise_average_precision(per_threshold).where("kind = 'class'").join(found, "category", "left")
+    overall = classes.agg(
+        F.lit("all").alias("kind"), *(F.sum(n).alias(n) for n in counts), *(F.avg(s).alias(s) for s in scores)
+    )
+    return union_all(classes, overall).fillna(0, counts).select("kind", "category", *counts, *scores)
 
-    def detect(pixels: Pixels) -> np.ndarray:
-        mirrored = np.array(detector(pixels[:, ::-1]), float).reshape(-1, 6)
-        mirrored[:, [1, 3]] = pixels.shape[1] - mirrored[:, [3, 1]]
-        return np.vstack([np.reshape(detector(pixels), (-1, 6)), mirrored])
 
-    return detect
+def _listed_classes(detector: Detector, class_names: DataFrame) -> dict[int, str]:
+    """The names by class id. A detector that declares its `class_ids` must not have any other."""
+    names = dict(class_names.select("category_id", "category").collect())
+    if unlisted := sorted(set(getattr(detector, "class_ids", ())) - set(names)):
+        raise ValueError(f"The detector has classes that the class list lacks: {unlisted}")
+    return names
 
 
-class OnnxDetector:
-    """A one-stage network exported to ONNX. Needs `onnxruntime` on the executors.
+def _visit(
+    pictures: DataFrame,
+    detector: Detector,
+    class_names: DataFrame,
+    min_confidence: float,
+    max_iou: float,
+    decoder: Decoder | None,
+) -> DataFrame:
+    """One row per file with its size and its `kept` candidates, all null if it doesn't decode."""
+    _listed_classes(detector, class_names)
 
-    The network takes RGB values from 0 to 1 shaped (1, 3, size, size). It returns (1, 4 + classes, n): for
-    each candidate its centre and size in input pixels, then a score per class.
-    """
+    def detect(file: dict, pixels: Pixels | None) -> Iterator[tuple]:
+        if pixels is None:
+            yield file["file_path"], None, None, None
+        else:
+            kept = _strongest(detector(pixels), min_confidence, max_iou)
+            yield file["file_path"], pixels.shape[1], pixels.shape[0], kept.tolist()
 
-    # The grey that fills the part of the square input which the picture leaves empty.
-    _PADDING = 114
+    schema = "file_path STRING, img_width INT, img_height INT, kept ARRAY<ARRAY<DOUBLE>>"
+    return map_pictures(pictures.select("file_path", "content"), detect, schema, decoder)
 
-    def __init__(self, model: bytes, image_size: int = DEFAULT_IMAGE_SIZE):
-        self._model, self._size = model, image_size
 
-    def __reduce__(self) -> tuple:
-        return OnnxDetector, (self._model, self._size)
+def _detections(visited: DataFrame, class_names: DataFrame) -> DataFrame:
+    fields = [f"values[{n}] AS {name}" for n, name in enumerate([*CORNERS, "pred_conf"], start=1)]
+    rows = visited.selectExpr("*", "explode(kept) AS values").withColumn("image_id", file_name("file_path"))
+    rows = rows.selectExpr("*", "int(values[6]) AS pred_id", "bigint(values[0]) AS category_id", *fields)
+    located = ["file_path", "image_id", "img_width", "img_height", "pred_id", "category_id", "category"]
+    return decode_classes(rows, class_names).select(*located, *CORNERS, "pred_conf")
 
-    @cached_property
-    def _session(self):
-        import onnxruntime
 
-        options = onnxruntime.SessionOptions()
-        options.intra_op_num_threads = 1
-        return onnxruntime.InferenceSession(self._model, options)
+def _strongest(candidates: np.ndarray, min_confidence: float, max_iou: float) -> np.ndarray:
+    """The confident candidates that no stronger kept one of their class overlaps above `max_iou`, strongest first.
 
-    def __call__(self, pixels: Pixels) -> np.ndarray:
-        step = max(pixels.shape[:2]) / self._size
-        ys, xs = (np.arange(0, n, step).astype(int)[: self._size].clip(max=n - 1) for n in pixels.shape[:2])
-        square = np.full((self._size, self._size, 3), self._PADDING, np.float32)
-        square[: len(ys), : len(xs)] = pixels[ys][:, xs]
-        feed = {self._session.get_inputs()[0].name: square.transpose(2, 0, 1)[None] / 255}
-        centre, size, scores = np.split(self._session.run(None, feed)[0][0].T, [2, 4], axis=1)
-        corners = step * np.hstack([centre - size / 2, centre + size / 2])
-        return np.column_stack([scores.argmax(axis=1), corners, scores.max(axis=1)])
+    A seventh column holds each one's position among the candidates, which also settles ties.
+    """
+    candidates = np.array(candidates, float).reshape(-1, 6)
+    order = np.argsort(-candidates[:, 5], kind="stable")
+    rows = np.column_stack([candidates[order], order])
+    waiting, kept = rows[rows[:, 5] >= min_confidence], []
+    while len(waiting):
+        best, waiting = waiting[0], waiting[1:]
+        kept.append(best)
+        shared = (np.minimum(waiting[:, 3:5], best[3:5]) - np.maximum(waiting[:, 1:3], best[1:3])).clip(0).prod(axis=1)
+        union = (waiting[:, 3:5] - waiting[:, 1:3]).prod(axis=1) + (best[3:5] - best[1:3]).prod() - shared
+        overlap = np.divide(shared, union, out=np.zeros(len(waiting)), where=shared > 0)
+        waiting = waiting[(waiting[:, 0] != best[0]) | (overlap <= max_iou)]
+    return np.reshape(kept, (-1, 7))

@@ -8,15 +8,15 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
-from importlib import resources
 
 import numpy as np
 
 DEFAULT_IMAGE_SIZE = 416
+# Regions of fewer pixels, after scaling, are taken for noise. A model keeps the value that it was trained with.
+DEFAULT_MIN_PIXELS = 4
 
 # Neighbouring pixels belong together if their tones differ by no more than this.
 _TONE_TOLERANCE = 2
-_MIN_PIXELS = 4
 
 # A region is described by its corners as fractions of the picture, its tone less that of the ground at the
 # bottom of the picture, and the share of its bounding box that it fills.
@@ -26,7 +26,7 @@ _CONTRAST_STEP = 4
 _CONTRAST_KNOTS = np.arange(-128, 129, _CONTRAST_STEP)
 
 
-def find_regions(pixels: np.ndarray, image_size: int = DEFAULT_IMAGE_SIZE) -> np.ndarray:
+def find_regions(pixels: np.ndarray, image_size: int, min_pixels: int = DEFAULT_MIN_PIXELS) -> np.ndarray:
     """The descriptors of the connected, evenly toned regions of the picture, scaled to `image_size`."""
     step = max(pixels.shape[:2]) / image_size
     ys, xs = (np.linspace(0, n - 1, max(round(n / step), 1)).round().astype(int) for n in pixels.shape[:2])
@@ -48,7 +48,7 @@ def find_regions(pixels: np.ndarray, image_size: int = DEFAULT_IMAGE_SIZE) -> np
     n_pixels = np.add.reduceat(length, firsts)
     contrast = np.add.reduceat(length * tones[y, x], firsts) / n_pixels - np.median(tones[-height // 10 :])
     fill = n_pixels / ((x2 - x1) * (y2 - y1))
-    return np.column_stack([x1 / width, y1 / height, x2 / width, y2 / height, contrast, fill])[n_pixels >= _MIN_PIXELS]
+    return np.column_stack([x1 / width, y1 / height, x2 / width, y2 / height, contrast, fill])[n_pixels >= min_pixels]
 
 
 def _components(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -83,28 +83,24 @@ class RegionDetector:
     class_ids: list[int]
     weights: np.ndarray
     image_size: int = DEFAULT_IMAGE_SIZE
+    min_pixels: int = DEFAULT_MIN_PIXELS
 
     @classmethod
-    def untrained(cls, class_ids: list[int], image_size: int = DEFAULT_IMAGE_SIZE) -> RegionDetector:
+    def untrained(cls, class_ids: list[int], image_size: int, min_pixels: int) -> RegionDetector:
         n_features = region_features(np.empty((0, N_DESCRIPTORS))).shape[1]
-        return cls(class_ids, np.zeros((n_features, len(class_ids) + 1), np.float32), image_size)
+        return cls(class_ids, np.zeros((n_features, len(class_ids) + 1), np.float32), image_size, min_pixels)
 
     @classmethod
     def from_json(cls, text: str | bytes) -> RegionDetector:
         saved = json.loads(text)
-        return cls(saved["class_ids"], np.array(saved["weights"], np.float32), saved["image_size"])
-
-    @classmethod
-    def for_road_scenes(cls) -> RegionDetector:
-        """The packaged model, which `train` produced for the thirteen classes of the road dataset."""
-        return cls.from_json(resources.files("boxframe.detector").joinpath("road_scenes.json").read_bytes())
+        return cls(**saved | {"weights": np.array(saved["weights"], np.float32)})
 
     def to_json(self) -> str:
         return json.dumps({**vars(self), "weights": self.weights.tolist()})
 
     def __call__(self, pixels: np.ndarray) -> np.ndarray:
         """One row per region: its likeliest class, its corners in pixels and the probability of that class."""
-        regions = find_regions(pixels, self.image_size)
+        regions = find_regions(pixels, self.image_size, self.min_pixels)
         chances = class_probabilities(region_features(regions), self.weights)[:, :-1]
         corners = regions[:, :4] * np.tile(pixels.shape[1::-1], 2)
         return np.column_stack([np.array(self.class_ids)[chances.argmax(axis=1)], corners, chances.max(axis=1)])

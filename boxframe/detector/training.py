@@ -1,21 +1,22 @@
-"""Training and tuning the built-in detector. Both leave the best model in `<output>/best.json`."""
+"""Training and tuning the built-in detector. Both leave the best model in `<output>/best.json`.
+
+The pictures are decoded once into `<output>/examples`, whose quarantine lists every picture and label line that is
+left out, with the reason. The table is reused for as long as the data and the settings stay the same.
+"""
 
 import json
-from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from boxframe.detector.epochs import Recipe, Scores, deal_examples, run_epoch
-from boxframe.detector.examples import build_examples
-from boxframe.detector.regions import DEFAULT_IMAGE_SIZE, RegionDetector
+from boxframe.detector.examples import TrainingData, build_examples
+from boxframe.detector.regions import DEFAULT_IMAGE_SIZE, DEFAULT_MIN_PIXELS, RegionDetector
 from boxframe.frames import small_table
 from boxframe.operators.batching import DEFAULT_BATCH_SIZE
 from boxframe.operators.sampling import DEFAULT_SEED
-from boxframe.sinks.tables import StoredTable, store
-from boxframe.sources.pictures import Decoder
+from boxframe.sinks.tables import ScreenedTable, store
 from boxframe.storage import Folder, qualify
 
 BEST_MODEL = "best.json"
@@ -27,15 +28,6 @@ LEARNING_RATES = (1e-5, 1e-1)
 _SCORES_SCHEMA = ", ".join(f"{name} DOUBLE" for name in Scores._fields)
 
 
-class TrainingData(NamedTuple):
-    pictures: DataFrame
-    label_files: DataFrame
-    class_names: DataFrame
-    image_folders: Mapping[str, str]
-    """The folder of each split, as the file tables spell it."""
-    decoder: Decoder | None = None
-
-
 @dataclass(frozen=True)
 class TrainingSettings:
     epochs: int = 50
@@ -45,24 +37,35 @@ class TrainingSettings:
     """Training ends after this many epochs without a better F1 on val."""
     save_period: int = 5
     seed: int = DEFAULT_SEED
+    shards: int = 8
+    """The learners that are averaged after each epoch, and so the most tasks that run at once."""
+    min_pixels: int = DEFAULT_MIN_PIXELS
+    unlabelled_is_background: bool = False
+    """Whether a picture without a label file shows nothing. If not, it is left out, as suits an unfinished export."""
 
 
 TRIAL_SETTINGS = TrainingSettings(epochs=5)
 
 
 def train(
-    data: TrainingData, output: str, settings: TrainingSettings = TrainingSettings(), recipe: Recipe = Recipe()
+    data: TrainingData,
+    output: str,
+    settings: TrainingSettings = TrainingSettings(),
+    recipe: Recipe = Recipe(),
+    force: bool = False,
 ) -> DataFrame:
     """Train a detector and return the table `<output>/history`, in which epoch 0 is the untrained model.
 
-    A run that was stopped goes on from its last checkpoint, and ends as an unbroken run would have.
+    A run that was stopped goes on from its last checkpoint, and ends as an unbroken run would have. With other
+    data, settings or recipe, or if forced, training starts over.
     """
     spark = data.pictures.sparkSession
     folder = Folder(qualify(spark, output))
-    dealt, model = _prepare(data, output, settings)
+    dealt, model, origin = _prepare(data, output, settings, force)
+    origin |= vars(settings) | recipe._asdict()
     history: list[Scores] = []
-    if folder.exists(CHECKPOINT):
-        saved = json.loads(folder.read(CHECKPOINT))
+    saved = json.loads(folder.read(CHECKPOINT)) if folder.exists(CHECKPOINT) else {}
+    if saved.get("origin") == origin and not force:
         model, history = RegionDetector.from_json(saved["next_model"]), [Scores(*row) for row in saved["history"]]
 
     while not _is_finished(history, settings):
@@ -74,7 +77,8 @@ def train(
         next_model = replace(model, weights=weights)
         if epoch % settings.save_period == 0 or _is_finished(history, settings):
             folder.write(f"epochs/{epoch}.json", model.to_json().encode())
-            folder.write(CHECKPOINT, json.dumps({"history": history, "next_model": next_model.to_json()}).encode())
+            progress = {"origin": origin, "history": history, "next_model": next_model.to_json()}
+            folder.write(CHECKPOINT, json.dumps(progress).encode())
         model = next_model
 
     rows = [(epoch, *scores, epoch == _best_epoch(history)) for epoch, scores in enumerate(history)]
@@ -82,14 +86,18 @@ def train(
 
 
 def tune(
-    data: TrainingData, output: str, n_trials: int = 300, settings: TrainingSettings = TRIAL_SETTINGS
+    data: TrainingData,
+    output: str,
+    n_trials: int = 300,
+    settings: TrainingSettings = TRIAL_SETTINGS,
+    force: bool = False,
 ) -> DataFrame:
     """Try random recipes and return the table `<output>/trials`. All trials share each pass over the data.
 
     The best trial has the highest F1 on val, and among those the lowest loss.
     """
     spark = data.pictures.sparkSession
-    dealt, model = _prepare(data, output, settings)
+    dealt, model, _ = _prepare(data, output, settings, force)
     low, high = LEARNING_RATES
     draws = np.random.default_rng(settings.seed).random((n_trials, 3)).tolist()
     recipes = [Recipe(low * (high / low) ** rate, mosaic, mixup) for rate, mosaic, mixup in draws]
@@ -111,17 +119,18 @@ def load_best(spark: SparkSession, output: str) -> RegionDetector:
     return RegionDetector.from_json(Folder(qualify(spark, output)).read(BEST_MODEL))
 
 
-def _prepare(data: TrainingData, output: str, settings: TrainingSettings) -> tuple[DataFrame, RegionDetector]:
-    """The examples, which are stored so that the pictures are decoded only once, and a blank model."""
-    table = StoredTable(data.pictures.sparkSession, f"{output}/examples-{settings.image_size}")
-    if not table.exists():
-        table.replace(
-            build_examples(
-                data.pictures, data.label_files, data.class_names, data.image_folders, settings.image_size, data.decoder
-            )
-        )
+def _prepare(
+    data: TrainingData, output: str, settings: TrainingSettings, force: bool
+) -> tuple[DataFrame, RegionDetector, dict]:
+    """The dealt examples, a blank model, and what the examples were made from."""
+    options = {name: getattr(settings, name) for name in ("image_size", "min_pixels", "unlabelled_is_background")}
+    origin = {"checksum": data.checksum(), "image_folders": dict(data.image_folders), **options}
+    table = ScreenedTable(data.pictures.sparkSession, f"{output}/examples")
+    if force or not table.was_made_from(origin):
+        table.replace(build_examples(data, **options), origin=origin)
     class_ids = sorted(row.category_id for row in data.class_names.select("category_id").collect())
-    return deal_examples(table.read(), settings.seed), RegionDetector.untrained(class_ids, settings.image_size)
+    blank = RegionDetector.untrained(class_ids, settings.image_size, settings.min_pixels)
+    return deal_examples(table.read().accepted, settings.shards, settings.seed), blank, origin
 
 
 def _epoch(
@@ -132,10 +141,13 @@ def _epoch(
     epochs_done: int,
     settings: TrainingSettings,
 ) -> tuple[list[Scores], np.ndarray]:
-    """The learning rates fall in a straight line over the epochs."""
-    remaining = 1 - epochs_done / (settings.epochs + 1)
-    slowed = [recipe._replace(learning_rate=recipe.learning_rate * remaining) for recipe in recipes]
-    return run_epoch(dealt, model.class_ids, weights, slowed, settings.batch_size, [settings.seed, epochs_done])
+    """The learning rates fall in a straight line over the epochs.
+
+    Averaging n shards acts like a batch n times as large, for which Adam's rate grows by the square root of n.
+    """
+    scale = (1 - epochs_done / (settings.epochs + 1)) * settings.shards**0.5
+    scaled = [recipe._replace(learning_rate=recipe.learning_rate * scale) for recipe in recipes]
+    return run_epoch(dealt, model.class_ids, weights, scaled, settings.batch_size, [settings.seed, epochs_done])
 
 
 def _best_epoch(history: list[Scores]) -> int:

@@ -40,6 +40,11 @@ def label_file(image_path: Text = "image_path", image_id: Text = "image_id") ->
     return image_file(_replace(image_path, "images", "labels"), _replace(image_id, ".jpg", ".txt"))
 
 
+def text_file_in(folder: Text, picture_path: Text) -> Column:
+    """The text file in a folder that has a picture's name without its last extension."""
+    return F.concat(folder, F.lit("/"), stem(file_name(picture_path)), F.lit(".txt"))
+
+
 def is_box_file(path: Text) -> Column:
     """Whether a path names a label or prediction file; case matters."""
     return F.endswith(path, F.lit(".txt"))

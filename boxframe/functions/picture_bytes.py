@@ -11,11 +11,11 @@ _PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _JPEG_SIGNATURE = b"\xff\xd8\xff"
 
 # JPEG markers: those that start a frame and state its size, the start of a scan, and the end of the picture.
-_FRAME_MARKERS = frozenset(range(0xC0, 0xD0)) - {0xC4, 0xC8, 0xCC}
-_SCAN_MARKER, _END_MARKER = 0xDA, 0xD9
+FRAME_MARKERS = frozenset(range(0xC0, 0xD0)) - {0xC4, 0xC8, 0xCC}
+SCAN_MARKER, END_MARKER = 0xDA, 0xD9
 
 # The next marker that starts a segment or ends the picture; stuffed bytes and restart marks are passed over.
-_NEXT_MARKER = re.compile(rb"\xff([^\x00\x01\xd0-\xd8\xff])")
+NEXT_MARKER = re.compile(rb"\xff([^\x00\x01\xd0-\xd8\xff])")
 
 
 def read_header(content: bytes) -> tuple[str, int, int] | None:
@@ -24,11 +24,11 @@ def read_header(content: bytes) -> tuple[str, int, int] | None:
     if content.startswith(_PNG_SIGNATURE) and content[12:16] == b"IHDR" and len(content) >= 24:
         header = ("png", *struct.unpack_from(">ii", content, 16))
     elif content.startswith(_JPEG_SIGNATURE):
-        for marker, start in _jpeg_segments(content):
-            if marker in _FRAME_MARKERS and len(content) >= start + 7:
+        for marker, start in jpeg_segments(content):
+            if marker in FRAME_MARKERS and len(content) >= start + 7:
                 height, width = struct.unpack_from(">HH", content, start + 3)
                 header = ("jpeg", width, height)
-            if marker in _FRAME_MARKERS or marker in (_SCAN_MARKER, _END_MARKER):
+            if marker in FRAME_MARKERS or marker in (SCAN_MARKER, END_MARKER):
                 break
     return header if header and min(header[1:]) > 0 else None
 
@@ -38,20 +38,23 @@ def is_complete(content: bytes) -> bool:
     if read_header(content) is None:
         return False
     if content.startswith(_JPEG_SIGNATURE):
-        return any(marker == _END_MARKER for marker, _ in _jpeg_segments(content))
+        return any(marker == END_MARKER for marker, _ in jpeg_segments(content))
+    return any(kind == b"IEND" for kind, _ in png_chunks(content))
+
+
+def png_chunks(content: bytes) -> Iterator[tuple[bytes, bytes]]:
+    """The kind and the data of each whole chunk."""
     start = len(_PNG_SIGNATURE)
     while start + 12 <= len(content):
         length, kind = struct.unpack_from(">I4s", content, start)
-        if kind == b"IEND":
-            return True
+        yield kind, content[start + 8 : start + 8 + length]
         start += 12 + length
-    return False
 
 
-def _jpeg_segments(content: bytes) -> Iterator[tuple[int, int]]:
+def jpeg_segments(content: bytes) -> Iterator[tuple[int, int]]:
     """Each marker and the position after it. Segments are skipped whole, and with them embedded previews."""
     position = 2
-    while found := _NEXT_MARKER.search(content, position):
+    while found := NEXT_MARKER.search(content, position):
         start = found.end()
         yield found[1][0], start
         position = start + int.from_bytes(content[start : start + 2], "big")

@@ -8,7 +8,7 @@ from boxframe.jobs.coco import profile_coco
 from boxframe.operators import distributions, documents, profiles, sampling
 from boxframe.operators.annotations import in_split
 from boxframe.operators.shapes import cluster_shapes
-from boxframe.plans.road_dataset import dataset_settings, read_bodies
+from boxframe.plans.road_dataset import OCCLUDED_CARS_AT_NIGHT, dataset_settings, read_bodies
 from boxframe.schemas import CONDITIONS, CORNERS, OBJECT_ATTRIBUTES
 from boxframe.session import new_work_folder
 from boxframe.sources.tables import read_table
@@ -135,11 +135,16 @@ def sample_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_matching_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight random occluded cars at night."""
-    conditions = {"category": "car", "timeofday": "night", "occluded": True}
-    drawn = sampling.draw_matching_rows(_annotations(spark, data_dir), conditions, 8)
-    return drawn.select("sample_no", "n_matching", "annotation_id", "image_id", *conditions, *CORNERS)
+    drawn = sampling.draw_matching_rows(_annotations(spark, data_dir), OCCLUDED_CARS_AT_NIGHT, 8)
+    return drawn.select("sample_no", "n_matching", "annotation_id", "image_id", *OCCLUDED_CARS_AT_NIGHT, *CORNERS)
 
 
 def sample_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty random images, each with the list of all its rows."""
     return sampling.nest_drawn_images(sampling.draw_images(_annotations(spark, data_dir), 20))
+
+
+def sample_image_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same twenty images with one row per annotation, which holds up however many rows an image has."""
+    drawn = sampling.draw_images(_annotations(spark, data_dir), 20)
+    return drawn.select("sample_no", "image_id", "annotation_id", "category", *CORNERS)

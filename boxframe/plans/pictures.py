@@ -3,17 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxframe.detector.inference import detect_objects
-from boxframe.detector.regions import RegionDetector
-from boxframe.detector.training import TrainingData, train, tune
-from boxframe.jobs.pictures import draw_sampled_labels, draw_truth_and_predictions, measure_pictures, profile_brightness
+from boxframe.detector.examples import TrainingData
+from boxframe.detector.inference import detect_objects, draw_detections, validate_on_folder
+from boxframe.detector.training import train, tune
+from boxframe.jobs import rendering
+from boxframe.jobs.pictures import measure_pictures, profile_brightness
 from boxframe.operators.annotations import in_split
 from boxframe.operators.file_checks import find_pictures
 from boxframe.operators.overlays import overlay_rectangles
-from boxframe.plans.road_dataset import IMAGE_FOLDERS, PICTURE_ROOT, read_bodies, read_tables
+from boxframe.plans.road_dataset import (
+    IMAGE_FOLDERS,
+    OCCLUDED_CARS_AT_NIGHT,
+    PICTURE_ROOT,
+    read_bodies,
+    read_tables,
+    supplied_detector,
+)
 from boxframe.session import new_work_folder
 from boxframe.sources.tables import read_table, spread_over_cores
 
+_VAL_FOLDER = IMAGE_FOLDERS["val"]
+
 
 def _pictures(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_over_cores(read_table(spark, data_dir, "image_files"))
@@ -52,14 +62,26 @@ def render_box_overlays(spark: SparkSession, data_dir: str) -> DataFrame:
     pictures, annotations, predictions = read_tables(spark, data_dir, "image_files", "annotations", "predictions")
     (run_name,) = predictions.agg(F.min("run_name")).first()
     output = new_work_folder(spark, "overlays")
-    report = draw_truth_and_predictions(pictures, annotations, predictions, run_name, output)
+    report = rendering.draw_truth_and_predictions(pictures, annotations, predictions, run_name, _VAL_FOLDER, output)
     return report.withColumn("run_name", F.lit(run_name).cast("string"))
 
 
 def render_label_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten random pictures saved with the boxes of their label files, to check an export by eye."""
+    """Ten random pictures saved with the named boxes of their label files, to check an export by eye."""
     tables = read_tables(spark, data_dir, "image_files", "annotations", "label_files", "class_names")
-    return draw_sampled_labels(*tables, new_work_folder(spark, "label-samples"))
+    return rendering.draw_sampled_labels(*tables, new_work_folder(spark, "label-samples"))
+
+
+def render_review_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty random images, twenty random rows and eight occluded cars at night, saved with their boxes."""
+    tables = read_tables(spark, data_dir, "image_files", "annotations")
+    return rendering.draw_review_samples(*tables, OCCLUDED_CARS_AT_NIGHT, new_work_folder(spark, "review-samples"))
+
+
+def render_contact_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten unlabelled images and the first eight val samples, saved as two grids; a row per entry."""
+    tables = read_tables(spark, data_dir, "image_files", "annotations")
+    return rendering.draw_contact_sheets(*tables, PICTURE_ROOT, new_work_folder(spark, "contact-sheets"))
 
 
 def train_detector(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +95,20 @@ def tune_detector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the packaged road-scene detector finds in every picture."""
-    pictures, class_names = _pictures(spark, data_dir), read_table(spark, data_dir, "class_names")
-    return detect_objects(pictures, RegionDetector.for_road_scenes(), class_names, new_work_folder(spark, "detections"))
+    """What the supplied detector finds in every picture."""
+    detector, class_names = supplied_detector(spark, data_dir), read_table(spark, data_dir, "class_names")
+    return detect_objects(_pictures(spark, data_dir), detector, class_names, new_work_folder(spark, "detections"))
+
+
+def render_detections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every val picture saved with what the supplied detector finds in it; a row per file."""
+    detector, class_names = supplied_detector(spark, data_dir), read_table(spark, data_dir, "class_names")
+    output = new_work_folder(spark, "drawn-detections")
+    return draw_detections(_pictures(spark, data_dir), detector, class_names, _VAL_FOLDER, output)
+
+
+def validate_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The supplied detector's average precision per class and overall, from the val pictures and label files."""
+    label_files, class_names = read_tables(spark, data_dir, "label_files", "class_names")
+    detector, output = supplied_detector(spark, data_dir), new_work_folder(spark, "validation")
+    return validate_on_folder(_pictures(spark, data_dir), label_files, detector, class_names, _VAL_FOLDER, output)

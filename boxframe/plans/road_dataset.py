@@ -1,15 +1,23 @@
 """The layout of the road dataset that the ready-made queries run on."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from boxframe.detector.networks import Detector, load_detector
 from boxframe.evaluation.base import Evaluation
 from boxframe.schemas import SPLITS
 from boxframe.settings import DatasetSettings
 from boxframe.sources.folders import read_text_files
 from boxframe.sources.tables import read_table, table_path
+from boxframe.storage import Folder, qualify
 
 PICTURE_ROOT = "data/roadset/images"
 IMAGE_FOLDERS = {split: f"{PICTURE_ROOT}/key_images/{split}" for split in SPLITS}
+OCCLUDED_CARS_AT_NIGHT = {"category": "car", "timeofday": "night", "occluded": True}
+
+# The session setting that names the detector: a model of the table `detectors`, or the path of a model file.
+DETECTOR_SETTING = "spark.boxframe.detector"
+DEFAULT_DETECTOR = "road_small"
 
 
 def dataset_settings(data_dir: str) -> DatasetSettings:
@@ -30,3 +38,14 @@ def read_bodies(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def evaluation_of(spark: SparkSession, data_dir: str) -> Evaluation:
     """All runs in `predictions` against the val rows of `annotations`, at an IoU of 0.5."""
     return Evaluation.on_val(*read_tables(spark, data_dir, "predictions", "annotations"))
+
+
+def supplied_detector(spark: SparkSession, data_dir: str) -> Detector:
+    """The detector that `DETECTOR_SETTING` names."""
+    name = spark.conf.get(DETECTOR_SETTING, DEFAULT_DETECTOR)
+    if "/" in name:
+        return load_detector(Folder(qualify(spark, name)).read())
+    model = read_table(spark, data_dir, "detectors").where(F.col("model_name") == name).first()
+    if model is None:
+        raise ValueError(f"The table of detectors has no model {name!r}")
+    return load_detector(model.content)

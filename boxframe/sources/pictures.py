@@ -1,22 +1,22 @@
 """Picture files: their headers, and their pixels inside tasks."""
 
-import hashlib
-import json
+import struct
+import zlib
 from collections.abc import Callable, Iterable, Iterator
+from importlib.util import find_spec
+from io import BytesIO
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxframe.frames import materialize, small_table
-from boxframe.functions.paths import file_name
+from boxframe.frames import materialize
+from boxframe.functions.jpeg import decode_jpeg
+from boxframe.functions.paths import file_name, parent_folder
 from boxframe.functions.picture_bytes import is_complete, read_header
-from boxframe.limits import PICTURES_PER_WAVE
-from boxframe.operators.joins import union_all
+from boxframe.functions.png import decode_png
 from boxframe.operators.rowwise import map_rows
 from boxframe.schemas import require_columns
-from boxframe.session import defaults_for_now, shared_folder
-from boxframe.storage import Folder
 
 Pixels = np.ndarray
 """8-bit values shaped (height, width, channels), with one channel or red, green and blue."""
@@ -24,11 +24,16 @@ Pixels = np.ndarray
 Decoder = Callable[[bytes], Pixels]
 PictureFunction = Callable[[dict, Pixels | None], Iterable[tuple]]
 
-# Decoded pictures are large, so they go to Python a few at a time.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+# A header that claims more pixels than this is taken to be damaged, rather than allowed to exhaust an executor.
+MAX_PIXELS = 1 << 27
 
-# Evaluating this on an executor stops Java's decoder from copying every picture to a local temporary file.
-_DECODE_IN_MEMORY = "reflect('javax.imageio.ImageIO', 'setUseCache', false) AS in_memory"
+# What decoders raise on damaged data.
+_DAMAGE = (OSError, ValueError, LookupError, ArithmeticError, struct.error, zlib.error)
+
+
+def in_folder(files: DataFrame, folder: str) -> DataFrame:
+    """The files that lie directly in a folder. The prefix lets a scan of packed files skip row groups."""
+    return files.where(F.col("file_path").startswith(folder) & (parent_folder("file_path") == folder))
 
 
 def catalog_pictures(files: DataFrame) -> DataFrame:
@@ -45,64 +50,44 @@ def catalog_pictures(files: DataFrame) -> DataFrame:
 
 
 def map_pictures(files: DataFrame, function: PictureFunction, schema: str, decoder: Decoder | None = None) -> DataFrame:
-    """The rows that `function` yields for each file, computed once and held. Pixels are never shuffled.
+    """The rows that `function` yields for each file, computed once and held.
 
-    `function` gets the file's other columns as a dict, and its pixels, or None if it is cut short or doesn't
-    decode. `decoder` turns bytes into pixels, for instance with Pillow. Without one, Spark's own image source
-    does the decoding, at the price of passing the pictures through the shared folder.
+    `function` gets the file's other columns as a dict, and its pixels, or None if it is cut short or doesn't decode.
+    A picture is decoded in the task that scans it, one at a time. Without a `decoder`, Pillow does that where an
+    executor has it, and else the built-in decoders, which are slow on photographs.
     """
     require_columns(files, ["file_path", "content"], "picture files")
-    others = F.struct(*(name for name in files.columns if name != "content"))
-    described = files.select(F.to_json(others, {"ignoreNullFields": "false"}).alias("row"), "content")
-    if decoder is None:
-        return _map_through_image_source(described, function, schema)
-
-    def decode(content: bytes) -> Pixels | None:
-        try:
-            return np.atleast_3d(decoder(content)) if is_complete(content) else None
-        except (OSError, ValueError):
-            return None
+    names = files.columns
 
     def visit(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return (result for row, content in rows for result in function(json.loads(row), decode(content)))
-
-    return materialize(map_rows(described, visit, schema))
-
-
-def _map_through_image_source(described: DataFrame, function: PictureFunction, schema: str) -> DataFrame:
-    """Unpack the pictures, then read them back decoded, a bounded wave at a time."""
-    spark = described.sparkSession
-    results = [small_table(spark, [], schema)]
-    with Folder(shared_folder(spark)).temporary_subfolder() as name, defaults_for_now(spark, _SMALL_BATCHES):
-        address = f"{shared_folder(spark)}/{name}"
-
-        def visit(images: Iterator[tuple]) -> Iterator[tuple]:
-            folder = Folder(address)
-            for origin, height, width, data, _ in images:
-                wave, _, key = origin.split("/")[-3:]
-                # The source gives grey, or blue, green, red and perhaps alpha.
-                pixels = np.frombuffer(data, np.uint8).reshape(height, width, -1)[..., 2::-1] if data else None
-                yield from function(json.loads(folder.read(f"{wave}/rows/{key}")), pixels)
-
-        for wave in _unpack(described, address):
-            images = spark.read.format("image").load(f"{address}/{wave}/pictures")
-            decoded = images.selectExpr("image.origin", "image.height", "image.width", "image.data", _DECODE_IN_MEMORY)
-            results.append(materialize(map_rows(decoded, visit, schema)))
-    return union_all(*results)
-
-
-def _unpack(described: DataFrame, address: str) -> list[int]:
-    """Write each picture and its row under a neutral name, and return the waves that they were divided into."""
-    n_waves = described.count() // PICTURES_PER_WAVE.of(described) + 1
-
-    def write(rows: Iterator[tuple]) -> Iterator[tuple]:
-        folder, waves = Folder(address), set()
-        for row, content in rows:
-            key = hashlib.sha256(row.encode()).hexdigest()
-            wave = int(key, 16) % n_waves
-            folder.write(f"{wave}/rows/{key}", row.encode())
-            folder.write(f"{wave}/pictures/{key}", content if is_complete(content) else b"unreadable")
-            waves.add(wave)
-        return ((wave,) for wave in waves)
-
-    return [wave for (wave,) in map_rows(described, write, "wave INT").distinct().collect()]
+        chosen = decoder or (_decode_with_pillow if find_spec("PIL") else decode_plainly)
+        for row in rows:
+            file = dict(zip(names, row))
+            pixels = _pixels_or_none(file.pop("content"), chosen)
+            yield from function(file, pixels)
+
+    return materialize(map_rows(files, visit, schema))
+
+
+def decode_plainly(content: bytes) -> Pixels:
+    """Decode a JPEG or PNG file with NumPy alone."""
+    return decode_png(content) if content.startswith(b"\x89") else decode_jpeg(content)
+
+
+def _decode_with_pillow(content: bytes) -> Pixels:
+    from PIL import Image
+
+    picture = Image.open(BytesIO(content))
+    if picture.mode.startswith("I"):
+        return decode_png(content)  # Pillow would clip 16-bit grey instead of scaling it.
+    return np.asarray(picture if picture.mode == "L" else picture.convert("RGB"))
+
+
+def _pixels_or_none(content: bytes, decoder: Decoder) -> Pixels | None:
+    if not is_complete(content):
+        return None
+    _, width, height = read_header(content)
+    try:
+        return np.atleast_3d(decoder(content)) if width * height <= MAX_PIXELS else None
+    except _DAMAGE:
+        return None

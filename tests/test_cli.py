@@ -7,7 +7,7 @@ import pytest
 from boxframe.cli import main
 from boxframe.functions.picture_bytes import encode_png
 from boxframe.sinks.tables import StoredTable
-from tests.support import rows_of, write_files
+from tests.support import published_files, rows_of, write_files
 from tests.tiny_dataset import CLASSES, exported_document, exported_object, scene
 
 
@@ -35,8 +35,11 @@ def test_from_raw_labels_to_scores(spark, tmp_path):
 
     main(["analyse", *common])
     main(["prepare", *common])
-    main(["train", *common, "--epochs", "6", "--image-size", "96", "--batch-size", "4"])
-    main(["predict", *common, "--pictures", f"{tmp_path}/images/val", "--model", f"{output}/training/best.json"])
+    main(["train", *common, "--epochs", "6", "--image-size", "96", "--batch-size", "4", "--shards", "2"])
+    model = ["--model", f"{output}/training/best.json"]
+    main(["validate", *common, *model])
+    for command in ("predict", "render"):
+        main([command, *common, *model, "--pictures", f"{tmp_path}/images/val"])
     main(["evaluate", *common, "--predictions", f"{output}/predictions/labels"])
 
     summary = StoredTable(spark, f"{output}/report/category_summary").read()
@@ -44,6 +47,8 @@ def test_from_raw_labels_to_scores(spark, tmp_path):
     assert len(list((tmp_path / "labels" / "train").iterdir())) == 30
     metrics = StoredTable(spark, f"{output}/evaluation/metrics").read()
     assert rows_of(metrics.where("f1 > 0.9"), "category") == [(c,) for c in CLASSES]
+    assert StoredTable(spark, f"{output}/validation/metrics").read().where("kind = 'all'").first().ap50 > 0.9
+    assert len(published_files(spark, output / "rendered/pictures")) == 6
 
 
 def test_a_query_can_be_stored(spark, data_root, tmp_path, capsys):

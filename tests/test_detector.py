@@ -1,25 +1,32 @@
 """Training, tuning and inference on made-up scenes in which each class has a tone of its own."""
 
+import re
 import struct
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 
 from boxframe.detector import training
-from boxframe.detector.inference import OnnxDetector, detect_objects, with_mirror_image
-from boxframe.detector.regions import find_regions
-from boxframe.detector.training import TrainingData, TrainingSettings, load_best, train
-from boxframe.evaluation.base import Evaluation
+from boxframe.detector.examples import TrainingData
+from boxframe.detector.inference import detect_objects, validate_on_folder
+from boxframe.detector.networks import OnnxDetector, with_mirror_image
+from boxframe.detector.regions import RegionDetector, find_regions
+from boxframe.detector.training import TrainingSettings, load_best, train
+from boxframe.evaluation.curves import COCO_THRESHOLDS
 from boxframe.functions.paths import label_folder
-from boxframe.functions.picture_bytes import encode_png
-from boxframe.plans.pictures import predict_images, train_detector, tune_detector
-from boxframe.plans.road_dataset import IMAGE_FOLDERS, read_tables
-from boxframe.sinks.tables import StoredTable
-from boxframe.sources.tables import read_table
-from tests.support import files_under, rows_of
+from boxframe.functions.picture_bytes import encode_png, is_complete
+from boxframe.plans.pictures import predict_images, render_detections, train_detector, tune_detector, validate_detector
+from boxframe.plans.road_dataset import DETECTOR_SETTING, IMAGE_FOLDERS, read_tables
+from boxframe.schemas import CORNERS
+from boxframe.sinks.tables import ScreenedTable, StoredTable
+from boxframe.sources.pictures import decode_plainly, in_folder
+from tests import brute_force
+from tests.support import assert_same_rows, files_under, published_files, rows_of, settings
 from tests.tiny_dataset import NOON, class_names, flat_png, scene, table, write_tables
 
-QUICK = TrainingSettings(epochs=6, image_size=96, batch_size=4, patience=10, save_period=2)
+QUICK = TrainingSettings(epochs=6, image_size=96, batch_size=4, patience=10, save_period=2, shards=2)
 
 
 @pytest.fixture(scope="module")
@@ -79,6 +86,35 @@ def test_training_learns_and_a_stopped_run_ends_like_an_unbroken_one(spark, data
     assert epochs_run == [0, 1, 2, 3, 4, 3, 4, 5, 6]
 
 
+def test_weights_do_not_depend_on_partitions(spark, data, tmp_path):
+    models = []
+    for n in (1, 7):
+        with settings(spark, {"spark.sql.shuffle.partitions": n}):
+            train(
+                data._replace(pictures=data.pictures.repartition(n)),
+                f"{tmp_path}/{n}",
+                replace(QUICK, epochs=2, shards=3),
+            )
+        models.append(files_under(tmp_path / str(n) / "epochs")["2.json"])
+    assert models[0] == models[1] and RegionDetector.from_json(models[0]).weights.any()
+
+
+def test_what_is_left_out_is_listed_and_changes_start_training_over(spark, data, tmp_path):
+    def outcome(inputs: TrainingData, **changes) -> tuple:
+        history = train(inputs, str(tmp_path), replace(QUICK, epochs=1, **changes))
+        used, left_out = ScreenedTable(spark, f"{tmp_path}/examples").read()
+        assert used.count() + left_out.where("line_no IS NULL").count() == inputs.pictures.count()
+        return dict(left_out.groupBy("reason").count().collect()), rows_of(history)
+
+    reasons, history = outcome(data)
+    assert reasons == {"no_label_file": 1, "undecodable": 1, "bad_line": 50, "unknown_class": 50}
+    fewer_labels = data._replace(label_files=data.label_files.where("file_path NOT LIKE '%/1.txt'"))
+    reasons, new_history = outcome(fewer_labels)
+    assert reasons["no_label_file"] == 2 and new_history != history
+    reasons, _ = outcome(fewer_labels, unlabelled_is_background=True, min_pixels=1)
+    assert "no_label_file" not in reasons and load_best(spark, str(tmp_path)).min_pixels == 1
+
+
 def test_training_ends_when_patience_runs_out(spark, data_dir):
     history = train_detector(spark, data_dir).sort("epoch").collect()
     (best,) = (row for row in history if row.is_best)
@@ -103,16 +139,87 @@ def test_inference_drops_weak_and_overlapping_boxes_and_sets_bad_files_aside(spa
     pictures = table(spark, "image_files", [(path, NOON, content) for path, content in contents.items()])
     detections = detect_objects(pictures, detector, class_names(spark), str(tmp_path))
     assert rows_of(detections, "image_id", "category") == [("a.png", "Unknown"), ("a.png", "car")]
-    assert files_under(tmp_path / "labels") == {"x/a.txt": b"1 0.25 0.5 0.5 1.0 0.5\n9 0.75 0.25 0.5 0.5 0.25\n"}
+    lines = b"1 0.25 0.5 0.5 1.0 0.5\n9 0.75 0.25 0.5 0.5 0.25\n"
+    assert published_files(spark, tmp_path / "labels") == {"x/a.txt": lines}
     assert rows_of(StoredTable(spark, f"{tmp_path}/unreadable").read()) == [("empty.jpg",)]
+    detect_objects(pictures, detector, class_names(spark), str(tmp_path), min_confidence=0.9)
+    assert published_files(spark, tmp_path / "labels") == {}
 
 
-def test_the_packaged_detector_finds_annotated_objects_of_val(spark, data_root):
-    folder = str(data_root / "sf0.01")
-    found = predict_images(spark, folder).where("file_path LIKE '%/val/%'").selectExpr("*", "'packaged' AS run_name")
-    evaluation = Evaluation.on_val(found, read_table(spark, folder, "annotations"))
-    n_hits = evaluation.matches().where("tp").count()
-    assert n_hits > 0.7 * found.count() and n_hits > 0.3 * evaluation.truth.count()
+def test_validation_equals_the_average_precision_worked_by_hand(spark, tmp_path):
+    def detector(pixels):
+        if len(pixels) == 10:
+            return [[1, 0, 0, 10, 7, 0.8], [1, 0, 0, 10, 6, 0.7], [1, 12, 0, 18, 5, 0.9], [2, 0, 0, 5, 5, 0.9]]
+        return [[0, 0, 0, 20, 20, 0.01]] if pixels.any() else []
+
+    val, labels = IMAGE_FOLDERS["val"], label_folder(IMAGE_FOLDERS["val"])
+    # The last picture and the last two lines are made up to be unusable.
+    contents = {"a.png": flat_png(20, 10), "b.x.png": flat_png(40, 20), "bare.png": flat_png(4, 4, 0), "bad.png": b""}
+    bodies = {"a": "1 .25 .5 .5 1", "bad": "1 .5 .5 1 1", "b.x": "0 .25 .5 .5 1\n1 .75 .5 .5 1\n7 .5 .5 1 1\ncar"}
+    pictures = table(spark, "image_files", [(f"{val}/{name}", NOON, content) for name, content in contents.items()])
+    label_files = table(spark, "label_files", [(f"{labels}/{name}.txt", NOON, body) for name, body in bodies.items()])
+    metrics = validate_on_folder(pictures, label_files, detector, class_names(spark), val, str(tmp_path))
+    # One of two cars is hit in second place: a precision of 1/2 at 51 recall levels, for five of ten thresholds.
+    ap = 0.5 * 51 / 101
+    overall = ("all", None, 3, 3, (1 + ap) / 2, 0.5, (1 + ap / 2) / 2)
+    assert_same_rows(metrics, [("class", "bus", 1, 1, 1.0, 1.0, 1.0), ("class", "car", 2, 2, ap, 0.0, ap / 2), overall])
+    assert rows_of(StoredTable(spark, f"{tmp_path}/problems").read(), "file_path", "reason", "line_no") == [
+        (f"{val}/b.x.png", "bad_line", 3),
+        (f"{val}/b.x.png", "unknown_class", 2),
+        (f"{val}/bad.png", "undecodable", None),
+        (f"{val}/bare.png", "label_missing", None),
+    ]
+    records = rows_of(StoredTable(spark, f"{tmp_path}/detections", "json").read())
+    assert len(records) == 4 and ("a.png", 1, (12, 0, 6, 5), 0.9) in records
+
+
+@pytest.fixture(scope="module")
+def looped(spark, data_root) -> tuple[list[Row], list[Row]]:
+    """The supplied network's kept candidates and the labelled boxes of the sample's val pictures, by plain loops."""
+    tables = read_tables(spark, str(data_root / "sf0.01"), "image_files", "label_files", "class_names", "detectors")
+    pictures, bodies, names, models = ({row[0]: row[-1] for row in each.collect()} for each in tables)
+    network, kept, truth = pytest.importorskip("onnxruntime").InferenceSession(models["road_small"]), [], []
+    for path, content in sorted(pictures.items()):
+        folder, _, name = path.rpartition("/")
+        if folder != IMAGE_FOLDERS["val"] or not is_complete(content):
+            continue
+        pixels, found = decode_plainly(content), []
+        for n, (*box, conf, kind) in enumerate(network.run(None, {"picture": pixels.repeat(3, axis=2)})[0].tolist()):
+            own = {"pred_id": (name, n), "run_name": "", "category_id": kind, "pred_conf": conf}
+            found.append(Row(image_id=name, category=names.get(kind, "Unknown"), **dict(zip(CORNERS, box)), **own))
+        survivors = brute_force.suppress(found, 0.7)
+        kept += [row for row in found if row.pred_id in survivors]
+        for n, line in enumerate(bodies.get(f"{label_folder(folder)}/{name.rpartition('.')[0]}.txt", "").splitlines()):
+            if re.fullmatch(r"\s*[+-]?\d+(\s+[-+.\deE]+){4}\s*", line) and int(line.split()[0]) in names:
+                centre, size = np.array(line.split()[1:], float).reshape(2, 2) * pixels.shape[1::-1]
+                box = dict(zip(CORNERS, [*centre - size / 2, *centre + size / 2]))
+                truth.append(Row(image_id=name, annotation_id=(name, n), category=names[int(line.split()[0])], **box))
+    return brute_force.by_confidence(kept), truth
+
+
+def test_the_supplied_networks_detections_equal_the_loop(spark, data_root, looped):
+    expected = [(row.image_id, row.category, row.pred_conf) for row in looped[0] if row.pred_conf >= 0.25]
+    found = in_folder(predict_images(spark, str(data_root / "sf0.01")), IMAGE_FOLDERS["val"])
+    drawn = render_detections(spark, str(data_root / "sf0.01"))
+    assert len(expected) > 1000
+    assert_same_rows(found.select("image_id", "category", "pred_conf"), expected)
+    assert_same_rows(drawn.selectExpr("image_id", "inline(arrays_zip(categories, confidences))"), expected)
+
+
+def test_the_supplied_networks_average_precision_equals_the_loop(spark, data_root, looped):
+    expected = []
+    for category in {row.category for row in looped[1]}:
+        kept, truth = ([row for row in side if row.category == category] for side in looped)
+        hits = [[box is not None for box in brute_force.match(kept, truth, t).values()] for t in COCO_THRESHOLDS]
+        aps = [brute_force.average_precision(flags, len(truth)) for flags in hits]
+        expected.append(("class", category, len(truth), len(kept), aps[0], aps[5], sum(aps) / 10))
+    assert_same_rows(validate_detector(spark, str(data_root / "sf0.01")).where("kind = 'class'"), expected)
+
+
+def test_a_model_file_can_be_supplied_and_its_classes_are_checked(spark, data_dir, tmp_path):
+    (tmp_path / "model.json").write_text(RegionDetector.untrained([0, 1, 50], 96, 4).to_json())
+    with settings(spark, {DETECTOR_SETTING: tmp_path / "model.json"}), pytest.raises(ValueError, match=r"\[50\]"):
+        predict_images(spark, data_dir)
 
 
 def test_the_mirror_image_is_mapped_back():

@@ -1,55 +1,44 @@
-"""Decoding pictures and drawing on them, against the pixels that the tests put in."""
+"""Decoding pictures inside tasks, against the pixels that the tests put in."""
 
-import random
-import struct
-import zlib
 from pathlib import Path
 
 import numpy as np
 import pytest
 
-from boxframe.functions.picture_bytes import encode_png
-from boxframe.jobs.pictures import draw_truth_and_predictions, profile_brightness
-from boxframe.limits import PICTURES_PER_WAVE
-from boxframe.plans.pictures import render_label_samples
-from boxframe.plans.road_dataset import IMAGE_FOLDERS
-from boxframe.plans.training_data_sql import AUDIT_LABEL_FILES
+from boxframe.functions.picture_bytes import encode_png, is_complete
+from boxframe.functions.png import decode_png
+from boxframe.jobs.pictures import profile_brightness
+from boxframe.plans.pictures import profile_image_brightness
 from boxframe.session import shared_folder
 from boxframe.sinks.tables import StoredTable
-from boxframe.sources.pictures import map_pictures
-from tests.support import rows_of, run_sql, settings
-from tests.tiny_dataset import NOON, annotation, flat_png, grey_jpeg, prediction, table
+from boxframe.sources.pictures import decode_plainly, map_pictures
+from boxframe.sources.tables import read_table
+from tests.support import rows_of, write_files
+from tests.tiny_dataset import NOON, flat_png, grey_jpeg, png_file, table
 
 COLOURFUL = np.random.default_rng(0).integers(256, size=(5, 7, 3), dtype=np.uint8)
 
 
-def decode_png(content: bytes) -> np.ndarray:
-    """Reads the unfiltered PNG files that the library writes."""
-    if not content.startswith(b"\x89PNG"):
-        raise ValueError("not a PNG")
-    width, height = struct.unpack_from(">II", content, 16)
-    scanlines = np.frombuffer(zlib.decompress(content[41:-16]), np.uint8).reshape(height, -1)
-    return scanlines[:, 1:].reshape(height, width, -1)
-
-
 def picture_files(spark, contents: dict[str, bytes]):
     return table(spark, "image_files", [(path, NOON, content) for path, content in contents.items()])
 
 
-@pytest.mark.parametrize("decoder", [None, decode_png], ids=["image source", "own decoder"])
+@pytest.mark.parametrize("decoder", [None, decode_png], ids=["default decoder", "own decoder"])
 def test_every_file_arrives_once_with_its_pixels(spark, decoder):
     pixels = {"_colour: é.jpg": COLOURFUL, **{f"grey/{n}": COLOURFUL[..., n : n + 1] for n in range(3)}}
     # The last two files are made up to be unreadable.
     contents = {**{path: encode_png(p) for path, p in pixels.items()}, "cut": flat_png(9, 9)[:-1], "empty": b""}
 
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    known = set(shared.iterdir())
+
     def describe(file, found):
+        assert all(path.name.startswith("rdd-") for path in set(shared.iterdir()) - known), "pictures were written out"
         yield file["file_path"], None if found is None else found.tolist()
 
-    with settings(spark, {PICTURES_PER_WAVE.setting: 3}):
-        seen = map_pictures(picture_files(spark, contents), describe, "p STRING, v ARRAY<ARRAY<ARRAY<INT>>>", decoder)
+    seen = map_pictures(picture_files(spark, contents), describe, "p STRING, v ARRAY<ARRAY<ARRAY<INT>>>", decoder)
     assert seen.count() == len(contents)
     assert dict(seen.collect()) == {**{path: p.tolist() for path, p in pixels.items()}, "cut": None, "empty": None}
-    assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("temporary-*"))
 
 
 def test_brightness_counts_only_complete_pictures(spark, tmp_path):
@@ -62,38 +51,16 @@ def test_brightness_counts_only_complete_pictures(spark, tmp_path):
     assert rows_of(StoredTable(spark, f"{tmp_path}/left_out").read()) == [(path,) for path in damaged]
 
 
-def test_overlays_equal_drawing_each_rectangle_in_turn(spark, tmp_path):
-    rng = random.Random(2)
-    boxes = [tuple(rng.uniform(-30, 180) for _ in range(4)) for _ in range(30)] + [(0, 0, 149, 99), (-1e12, 5, 1e12, 5)]
-    truth = [annotation(n, box) for n, box in enumerate(boxes[10:] * 2)]
-    truth += [annotation(100, boxes[0], "lost.jpg"), annotation(101, boxes[0], "cut.jpg")]
-    truth += [annotation(102, [None] * 4, "bare.jpg")]
-    predicted = [prediction(n, box) for n, box in enumerate(boxes[:10])] + [prediction(99, (1, 1, 9, 9), run="other")]
-    contents = {"a.jpg": grey_jpeg(150, 100), "bare.jpg": flat_png(4, 4), "cut.jpg": grey_jpeg(9, 9)[:-2]}
-    pictures = picture_files(spark, {f"{IMAGE_FOLDERS['val']}/{name}": content for name, content in contents.items()})
-
-    report = draw_truth_and_predictions(
-        pictures, table(spark, "annotations", truth), table(spark, "predictions", predicted), "first", str(tmp_path)
-    )
-
-    assert rows_of(report, "image_id", "status", "n_green", "n_red") == [
-        ("a.jpg", "drawn", 44, 10),
-        ("bare.jpg", "drawn", 0, 0),
-        ("cut.jpg", "unreadable", 1, 0),
-        ("lost.jpg", "missing", 1, 0),
-    ]
-    expected = np.full((100, 150, 3), 128)
-    y, x = np.indices((100, 150))
-    for color, chosen in (((0, 255, 0), boxes[10:]), ((255, 0, 0), boxes[:10])):
-        for x1, y1, x2, y2 in np.array(chosen).astype(int):
-            for across, along, lines, ends in ((y, x, (y1, y2), (x1, x2)), (x, y, (x1, x2), (y1, y2))):
-                on_line = np.isin(across, [line + offset for line in lines if line >= 0 for offset in (0, 1)])
-                expected[on_line & (along >= min(ends)) & (along <= max(ends))] = color
-    assert (decode_png((tmp_path / "pictures" / "a.jpg.png").read_bytes()) == expected).all()
-
-
-def test_sampled_pictures_show_the_good_lines_of_their_label_files(spark, odd_rows):
-    n_lines = dict(run_sql(f"SELECT image_id, count(x1) FROM ({AUDIT_LABEL_FILES}) GROUP BY ALL", odd_rows)[1])
-    report = render_label_samples(spark, str(odd_rows)).collect()
-    assert len(report) == 10 and any(image.n_green for image in report)
-    assert all(image.n_green == n_lines[image.image_id] for image in report)
+def test_sixteen_bit_grey_is_scaled_to_eight_bits(spark, tmp_path):
+    deep = png_file(2, 1, 16, 0, b"\0" + b"\xc8\0" * 2)
+    assert profile_brightness(picture_files(spark, {"deep.png": deep}), str(tmp_path)).first().mean_brightness == 199
+
+
+def test_brightness_of_the_sample_agrees_with_java(spark, data_root, tmp_path):
+    data_dir = str(data_root / "sf0.01")
+    files = [file for file in read_table(spark, data_dir, "image_files").collect() if is_complete(file.content)]
+    chosen = {str(n): file.content for n, file in enumerate(files) if n % 20 == 0 or b"\xff\xc0" not in file.content}
+    images = spark.read.format("image").load(str(write_files(tmp_path, chosen)))
+    for image in images.select("image.*").toLocalIterator():
+        assert decode_plainly(chosen[image.origin.rpartition("/")[2]]).tobytes() == image.data
+    assert sum(row.n_files for row in profile_image_brightness(spark, data_dir).collect()) == len(files)

@@ -2,6 +2,7 @@
 
 import random
 import struct
+import zlib
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -66,6 +67,16 @@ def flat_png(width: int, height: int, tone: int = 100) -> bytes:
     return encode_png(np.full((height, width, 1), tone, np.uint8))
 
 
+def png_file(width, height, depth, colour_type, lines: bytes, interlaced=False, palette=b"") -> bytes:
+    """A PNG file with the given scan lines, divided between two chunks."""
+    header, packed = struct.pack(">IIBBBBB", width, height, depth, colour_type, 0, 0, interlaced), zlib.compress(lines)
+    chunks = [
+        b"IHDR" + header, *[b"PLTE" + palette] * bool(palette), b"IDAT" + packed[:5], b"IDAT" + packed[5:], b"IEND"
+    ]
+    framed = (struct.pack(f">I{len(chunk)}sI", len(chunk) - 4, chunk, zlib.crc32(chunk)) for chunk in chunks)
+    return b"\x89PNG\r\n\x1a\n" + b"".join(framed)
+
+
 def grey_jpeg(width: int, height: int, preview: bytes = b"") -> bytes:
     """A baseline JPEG in which every block is coded as 'no change, nothing more', so all pixels are 128."""
 
