@@ -72,5 +72,6 @@ def repeat_for_each(rows: DataFrame, source: DataFrame, column: str) -> DataFram
 def _lanes(rows: DataFrame) -> tuple[Column, Column]:
     """A lane that depends only on the row's content, so that retries agree, and the array of all lanes."""
     n_lanes = shuffle_partitions(rows.sparkSession)
-    own_lane = F.pmod(F.xxhash64(*rows.columns), F.lit(n_lanes)).cast("int")
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    own_lane = F.pmod(F.xxhash64(*hashable), F.lit(n_lanes)).cast("int")
     return own_lane, F.sequence(F.lit(0), F.lit(n_lanes - 1))
