@@ -1,8 +1,8 @@
 """A quality classifier: ordinal regression with a cumulative logit link on hashed features of the text.
 
 One weight vector gives a text its score, and ordered thresholds cut the score into grades:
-P(grade >= k) = sigmoid(score - threshold k). The features are the text's words, the shapes of its characters and how
-much it repeats itself.
+P(grade >= k) = sigmoid(score - threshold k). The features are the text's words and their stems, the shapes of its
+characters and how much it repeats itself.
 """
 
 import string
@@ -24,12 +24,17 @@ from boxframe.llm.arrays import (
     run_bounds,
     text_function,
 )
-from boxframe.llm.words import Words, run_hashes, spelling, split_words
+from boxframe.llm.words import Words, run_hashes, scramble, spelling, split_words
 
 _WORD_BITS = 22
 _WORD_SPELLING = spelling(string.whitespace + string.punctuation, lower_case=True)
 # Added to a text's length, so that a handful of words cannot make a feature as strong as a page of them.
 _PRIOR_WORDS = 100
+# A longer word also counts under its first bytes, so that rare forms of one stem share their evidence.
+_STEM_BYTES = 5
+# Up to about this share of a text a word counts in proportion, and beyond it by the square root.
+_SATURATION = 0.03
+_WORD_SCALE = 3
 
 # Kinds of bytes, whose triples are the shapes. Kind 0 is everything else: small letters and all beyond ASCII.
 _KINDS = [string.punctuation, ".,;:'\"()-", "!?", string.ascii_uppercase, string.digits, " \t", "\r\n"]
@@ -44,7 +49,7 @@ N_FEATURES = _N_STYLES + (1 << _WORD_BITS)
 _STEPS = 3000
 _AVERAGED_STEPS = 300
 _BATCH = 64
-_LEARNING_RATE = 10.0
+_LEARNING_RATE = 4.0
 _L1_PENALTY = 0.005
 _NOISE_FLOOR = 2.0
 _STYLE_RELEVANCE = 0.05
@@ -130,12 +135,14 @@ class _SparseRows(NamedTuple):
 
 
 def _featurize(texts: pa.Array) -> _SparseRows:
-    """Words and shapes count by the square root of their share of the text."""
     words = split_words(texts, _WORD_SPELLING)
-    cells = np.sort(owners_of(words.bounds) << _WORD_BITS | (words.hashes >> 64 - _WORD_BITS).view(np.int64))
+    owners, is_long = owners_of(words.bounds), words.end_bytes - words.first_bytes > _STEM_BYTES
+    hashes = np.append(words.hashes, _stems(texts, words.first_bytes[is_long]))
+    cells = np.sort(np.append(owners, owners[is_long]) << _WORD_BITS | (hashes >> 64 - _WORD_BITS).view(np.int64))
     runs = run_bounds(cells)
     word_owner, bucket = np.divmod(cells[runs[:-1]], 1 << _WORD_BITS)
-    word_values = np.sqrt(np.diff(runs) / (words.counts[word_owner] + _PRIOR_WORDS))
+    shares = np.diff(runs) / (words.counts[word_owner] + _PRIOR_WORDS)
+    word_values = _WORD_SCALE * shares / np.sqrt(shares + _SATURATION)
 
     styles = np.column_stack([np.sqrt(_shape_shares(texts)), *(_repeated_share(words, n) for n in _REPEATED_RUNS)])
     style_owner, style = np.nonzero(styles)
@@ -148,6 +155,12 @@ def _featurize(texts: pa.Array) -> _SparseRows:
     )
 
 
+def _stems(texts: pa.Array, first_bytes: np.ndarray) -> np.ndarray:
+    data = np.pad(_WORD_SPELLING.take(flat_bytes(texts)[0]), (0, 8))
+    eight_bytes = np.ndarray(len(data) - 8, "<u8", data, strides=(1,))
+    return scramble(eight_bytes[first_bytes] << 64 - 8 * _STEM_BYTES)
+
+
 def _shape_shares(texts: pa.Array) -> np.ndarray:
     data, bounds = flat_bytes(texts)
     kinds = _KIND_OF_BYTE.take(data)
