@@ -5,6 +5,7 @@ P(grade >= k) = sigmoid(score - threshold k). The features are the text's words
 characters and how much it repeats itself.
 """
 
+import math
 import string
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -14,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boxframe.frames import materialize
 from boxframe.llm.arrays import (
     bounds_of,
     flat_bytes,
@@ -24,6 +26,7 @@ from boxframe.llm.arrays import (
     run_bounds,
     text_function,
 )
+from boxframe.llm.samples import bounded_sample
 from boxframe.llm.words import Words, run_hashes, scramble, spelling, split_words
 
 _WORD_BITS = 22
@@ -45,6 +48,7 @@ _N_SHAPES = 8**3
 _REPEATED_RUNS = (1, 2, 5)
 _N_STYLES = _N_SHAPES + len(_REPEATED_RUNS)
 N_FEATURES = _N_STYLES + (1 << _WORD_BITS)
+_ROW = "features array<int>, values array<float>"
 
 _STEPS = 3000
 _AVERAGED_STEPS = 300
@@ -74,23 +78,27 @@ class OrdinalModel:
 def fit_quality_model(docs: DataFrame, ratings: DataFrame, n_grades: int, max_examples: int = 20_000) -> OrdinalModel:
     """Fit the model to the `text` of documents whose `doc_id` has a `grade` from 0 to `n_grades` - 1 in `ratings`.
 
-    At most `max_examples` rated documents, chosen by a hash of the id, are used; their features are gathered by the
-    application. Null ids and other grades are ignored. Of repeated ratings the lowest counts. Without any example
-    there is no evidence against a text, and the model gives all the top grade.
+    At most `max_examples` rated documents, chosen by hash, are used, and the application gathers their
+    relevant features. Null ids and other grades are ignored. Of repeated ratings the lowest counts. Without any
+    example there is no evidence against a text, and the model gives all the top grade.
     """
     grades = ratings.where(F.col("grade").between(0, n_grades - 1)).groupBy("doc_id").agg(F.min("grade").alias("grade"))
     texts = docs.select("doc_id", "text")
-    chosen = (
-        grades.join(texts.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    )
-    row = text_function(_feature_lists, "features array<int>, values array<float>")("text")
+    chosen = bounded_sample(grades.join(texts.select("doc_id"), "doc_id", "left_semi"), max_examples)
+    row = text_function(lambda portion: _featurize(portion).as_lists(), _ROW)("text")
     featured = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "grade", row.alias("row"))
-    examples = featured.groupBy("doc_id", "grade").agg(F.max("row").alias("row")).select("doc_id", "grade", "row.*")
-    table = examples.toArrow().sort_by("doc_id")
-    if not len(table):
+    examples = materialize(featured.groupBy("doc_id", "grade").agg(F.max("row").alias("row")))
+    grade_counts = dict(examples.groupBy("grade").count().collect())
+    if not grade_counts:
         return OrdinalModel(np.zeros(0, np.int32), np.zeros(0), np.full(n_grades - 1, -np.inf))
-    (features, bounds), (values, _) = (flat_lists(table[name].combine_chunks()) for name in ("features", "values"))
-    return _fit(_SparseRows(features, values, bounds), table["grade"].to_numpy().astype(np.int64), n_grades)
+    used, relevance = _relevant_features(examples, grade_counts)
+
+    def only_used(rows: pa.Array) -> pa.Array:
+        return _SparseRows.of(rows).select(used).as_lists()
+
+    table = examples.withColumn("row", F.arrow_udf(only_used, _ROW)("row")).toArrow().sort_by("doc_id")
+    rows, targets = _SparseRows.of(table["row"].combine_chunks()), table["grade"].to_numpy().astype(np.int64)
+    return OrdinalModel(used, *_fit(rows, targets, n_grades, relevance))
 
 
 def with_quality(docs: DataFrame, model: OrdinalModel, min_grade: int, min_probability: float = 0.5) -> DataFrame:
@@ -125,6 +133,21 @@ class _SparseRows(NamedTuple):
     values: np.ndarray
     bounds: np.ndarray
 
+    @classmethod
+    def of(cls, lists: pa.StructArray) -> "_SparseRows":
+        (features, bounds), (values, _) = map(flat_lists, lists.flatten())
+        return cls(features, values, bounds)
+
+    def as_lists(self) -> pa.StructArray:
+        lists = [list_array(self.features, self.bounds), list_array(self.values, self.bounds)]
+        return pa.StructArray.from_arrays(lists, ["features", "values"])
+
+    def select(self, features: np.ndarray) -> "_SparseRows":
+        """Only these sorted features, numbered from 0."""
+        cells = np.flatnonzero(np.isin(self.features, features))
+        slots = np.searchsorted(features, self.features.take(cells)).astype(np.int32)
+        return _SparseRows(slots, self.values.take(cells), np.searchsorted(cells, self.bounds))
+
     def dot(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(owners_of(self.bounds), weights.take(self.features) * self.values, len(self.bounds) - 1)
 
@@ -179,47 +202,34 @@ def _repeated_share(words: Words, n_words: int) -> np.ndarray:
     return np.bincount(cells[1:][cells[1:] == cells[:-1]] >> 40, minlength=len(n_runs)) / (n_runs + _PRIOR_WORDS)
 
 
-def _feature_lists(texts: pa.Array) -> pa.Array:
-    rows = _featurize(texts)
-    lists = [list_array(rows.features, rows.bounds), list_array(rows.values, rows.bounds)]
-    return pa.StructArray.from_arrays(lists, ["features", "values"])
-
-
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(x / 2)
 
 
-def _relevance(rows: _SparseRows, grades: np.ndarray) -> np.ndarray:
-    """How far the grades of the texts with a feature are from those of all texts, beyond what chance explains.
+def _relevant_features(examples: DataFrame, grade_counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The styles, and the words whose texts have other grades than chance explains; and the relevance of each.
 
-    This is the G statistic less a noise floor, per text. A few rare words can decide a grade, and without it they
+    That is the G statistic less a noise floor, per text. A few rare words can decide a grade, and without it they
     would drown among the many that merely happen to stand in a poor text.
     """
-    cell_grades = np.repeat(grades.astype(np.int16), np.diff(rows.bounds))
-    n_texts = np.bincount(rows.features, minlength=N_FEATURES)
-    seen = np.flatnonzero(n_texts)
-    statistic = np.zeros(len(seen))
-    for grade in np.unique(grades):
-        observed = np.bincount(rows.features[cell_grades == grade], minlength=N_FEATURES)[seen]
-        statistic += 2 * observed * np.log(np.maximum(observed, 1) / (n_texts[seen] * np.mean(grades == grade)))
-    relevance = np.zeros(N_FEATURES)
-    relevance[seen] = np.maximum(statistic - _NOISE_FLOOR * np.log(len(grades)), 0) / n_texts[seen]
-    relevance[:_N_STYLES] = _STYLE_RELEVANCE
-    return relevance
-
-
-def _fit(rows: _SparseRows, grades: np.ndarray, n_grades: int) -> OrdinalModel:
-    """Maximise the likelihood under an L1 penalty by proximal AdaGrad, keeping the thresholds in order."""
-    relevance = _relevance(rows, grades)
-    used, is_used = np.flatnonzero(relevance), relevance > 0
-    cells = np.flatnonzero(is_used.take(rows.features))
-    slots = (np.cumsum(is_used, dtype=np.int32) - 1).take(rows.features.take(cells))
-    rows = _SparseRows(slots, rows.values.take(cells), np.searchsorted(cells, rows.bounds))
-    base_rate = _LEARNING_RATE * np.sqrt(relevance[used])
+    n_examples = sum(grade_counts.values())
+    terms = (
+        f"count_if(grade = {grade}) * ln(greatest(count_if(grade = {grade}), 1) / count(*) * {n_examples / n}D)"
+        for grade, n in sorted(grade_counts.items())
+    )
+    relevance = (2 * F.expr(" + ".join(terms)) - _NOISE_FLOOR * math.log(n_examples)) / F.count("*")
+    cells = examples.select("grade", F.explode("row.features").alias("feature")).where(F.col("feature") >= _N_STYLES)
+    words = cells.groupBy("feature").agg(relevance.alias("relevance")).where("relevance > 0")
+    features, values = words.toArrow().sort_by("feature").columns
+    return np.append(np.arange(_N_STYLES), features), np.append(np.full(_N_STYLES, _STYLE_RELEVANCE), values)
+
 
+def _fit(rows: _SparseRows, grades: np.ndarray, n_grades: int, relevance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and ordered thresholds that maximise the likelihood under an L1 penalty, by proximal AdaGrad."""
+    base_rate = _LEARNING_RATE * np.sqrt(relevance)
     below = np.cumsum(np.bincount(grades, minlength=n_grades) + 0.5)
     thresholds, threshold_squares = np.log(below[:-1] / (below[-1] - below[:-1])), np.ones(n_grades - 1)
-    weights, squares = np.zeros(len(used)), np.ones(len(used))
+    weights, squares = np.zeros(len(relevance)), np.ones(len(relevance))
     penalty = _L1_PENALTY * _BATCH / len(grades)
     gaps = _MIN_GAP * np.arange(n_grades - 1)
     mean_weights, mean_thresholds = weights.copy(), thresholds.copy()
@@ -245,4 +255,4 @@ def _fit(rows: _SparseRows, grades: np.ndarray, n_grades: int) -> OrdinalModel:
 
         mean_weights += (weights - mean_weights) / _AVERAGED_STEPS
         mean_thresholds += (thresholds - mean_thresholds) / _AVERAGED_STEPS
-    return OrdinalModel(used, mean_weights, mean_thresholds)
+    return mean_weights, mean_thresholds
