@@ -4,8 +4,9 @@ A word is a set of rows, one per token position. A recursive query joins them to
 word's leftmost pair of lowest rank, until no pair is left to merge. Decoding is an ordered aggregation.
 """
 
+from bisect import bisect_left
 from collections import defaultdict
-from itertools import chain, count
+from itertools import accumulate, chain, count, islice
 
 import duckdb
 import numpy as np
@@ -29,6 +30,7 @@ from boxframe.llm.vocabularies import BYTE_LEVEL_PATTERN, read_ranks
 
 _MAX_KNOWN_WORDS = 600_000
 _TOKENS_PER_QUERY = 1 << 18
+_WINDOW_BYTES, _WINDOW_STRIDE = 128, 96
 
 MERGE_TABLE = """
 CREATE TABLE merges AS
@@ -77,7 +79,7 @@ def encode(
     """Add the token ids of each whole text, as `tiktoken` gives them without special tokens. Nothing is shuffled.
 
     Each match of `pattern` is encoded on its own. Null and empty texts have no ids; repeated rows are each encoded.
-    A single match takes one step of the query per merge, so its cost grows with the square of its length.
+    The `regex` package matches the pattern, so letters of a Unicode version that only one of the two knows may differ.
     """
     codec = docs.sparkSession.sparkContext.broadcast(Codec(ranks_file, pattern))
     return docs.withColumn(output, text_function(lambda texts: codec.value.encode(texts), "array<int>")(text))
@@ -114,6 +116,7 @@ class Codec:
             {"id": pa.array(ranks.values(), pa.int32()), "hex": [token.hex() for token in ranks]}
         )
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        self._token_bytes = {rank: len(token) for token, rank in ranks.items()}
         self._pattern = regex.compile(pattern)
         self._database = self._word_numbers = None
 
@@ -132,9 +135,7 @@ class Codec:
 
     def decode(self, lists: pa.Array) -> pa.Array:
         ids, bounds = lists.flatten(), flat_lists(lists)[1]
-        contents, sizes, n_known = [
-            np.zeros(0, np.uint8)
-        ], np.zeros(len(lists), np.int64), np.zeros(len(lists), np.int64)
+        contents, (sizes, n_known) = [np.zeros(0, np.uint8)], np.zeros((2, len(lists)), np.int64)
         for start in range(0, len(ids), _TOKENS_PER_QUERY):
             part = ids[start : start + _TOKENS_PER_QUERY]
             owners = owners_of(bounds.clip(start, start + len(part))).astype(np.int32)
@@ -149,21 +150,55 @@ class Codec:
 
     def _encode_new_words(self) -> None:
         n_new = len(self._word_numbers) - (len(self._word_bounds) - 1)
-        if not n_new:
-            return
-        newest_first = [word for word, _ in zip(reversed(self._word_numbers), range(n_new))]
-        data, bounds = flat_bytes(pa.array(newest_first[::-1], pa.large_string()))
+        words = [word.encode() for word in islice(reversed(self._word_numbers), n_new)][::-1]
+        tokens, bounds = self._merge([word if len(word) <= _WINDOW_BYTES else b"" for word in words])
+        lengths = np.diff(bounds)
+        if len(long := np.flatnonzero(lengths == 0)):
+            spliced = [self._merge_in_windows(words[n]) for n in long]
+            lengths[long] = list(map(len, spliced))
+            tokens = np.insert(tokens, np.repeat(bounds[long], lengths[long]), np.concatenate(spliced))
+        self._word_bounds = np.append(self._word_bounds, len(self._word_tokens) + np.cumsum(lengths))
+        self._word_tokens = np.append(self._word_tokens, tokens)
+
+    def _merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of the words end to end, and their bounds."""
+        data, bounds = flat_bytes(pa.array(words, pa.large_binary()))
         word, token = owners_of(bounds), self._byte_ids.take(data)
         rows = {
             "word": word.astype(np.int32),
             "position": (np.arange(len(data)) - bounds[word]).astype(np.int32),
             "token": token,
-            "next_token": np.where(np.diff(word, append=n_new) == 0, np.roll(token, -1), -1),
+            "next_token": np.where(np.diff(word, append=len(words)) == 0, np.roll(token, -1), -1),
         }
         merged = self._query(MERGE_TO_FIXPOINT, "word_bytes", pa.table(rows))
-        ends = len(self._word_tokens) + np.cumsum(np.bincount(merged["word"].to_numpy(), minlength=n_new))
-        self._word_tokens = np.append(self._word_tokens, merged["token"].to_numpy())
-        self._word_bounds = np.append(self._word_bounds, ends)
+        return merged["token"].to_numpy(), bounds_of(np.bincount(merged["word"].to_numpy(), minlength=len(words)))
+
+    def _merge_in_windows(self, word: bytes) -> list[int]:
+        """The query takes a step per merge, so a long word is encoded in overlapping windows, which is still exact.
+
+        Tokens are a word's encoding if each two neighbours encode as themselves. Two encodings can therefore be
+        spliced at a token that both have in the same place. A window without one is widened to earlier tokens.
+        """
+        starts = range(0, len(word), _WINDOW_STRIDE)
+        windows = list({word[start : start + _WINDOW_BYTES] for start in starts})
+        ids, bounds = self._merge(windows)
+        known = dict(zip(windows, np.split(ids, bounds[1:-1])))
+
+        def placed_tokens(start: int, end: int) -> list[tuple[int, int]]:
+            if (window := word[start:end]) not in known:
+                known[window], _ = self._merge([window])
+            own = known[window].tolist()
+            return list(zip(accumulate(map(self._token_bytes.get, own), initial=start), own))
+
+        tokens = placed_tokens(0, _WINDOW_BYTES)
+        for start in starts[1:]:
+            end, first, n_back = start + _WINDOW_BYTES, bisect_left(tokens, (start,)), 1
+            while not (common := set(following := placed_tokens(start, end)) & set(tokens[first:])) and start:
+                first, n_back = max(first - n_back, 0), 2 * n_back
+                start = tokens[first][0]
+            joint = min(common) if start else (0,)
+            tokens[bisect_left(tokens, joint) :] = following[bisect_left(following, joint) :]
+        return [token for _, token in tokens]
 
     def _query(self, sql: str, name: str, rows: pa.Table) -> pa.Table:
         if self._database is None:

@@ -23,7 +23,7 @@ def test_odd_texts_encode_as_in_the_library_and_decode_to_themselves(spark):
     assert sorted(result.select("doc_id", "ids", "decoded").collect()) == expected
 
 
-@settings(max_examples=40, deadline=None, database=None)
+@settings(max_examples=40, deadline=None, derandomize=True)
 @given(st.lists(st.text(max_size=80) | st.text("'strel1 \t\n!", max_size=80), min_size=1, max_size=30))
 def test_any_texts_encode_as_in_the_library(texts):
     assert CODEC.encode(pa.array(texts)).to_pylist() == [LIBRARY.encode_ordinary(text) for text in texts]
@@ -37,6 +37,12 @@ def test_a_very_long_text_makes_the_round_trip(monkeypatch):
     assert CODEC.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_very_long_words_encode_as_in_the_library():
+    unbroken = made_up_text(1, 20_000).replace(" ", "")
+    texts = ["x" + "a" * 500_001, " " + "-" * 9_999, "y" + "ÃÂ" * 999, "日本語" * 3000, " " * 5000 + "end", f"a {unbroken} z"]
+    assert CODEC.encode(pa.array(texts)).to_pylist() == [LIBRARY.encode_ordinary(text) for text in texts]
+
+
 def test_unknown_ids_decode_to_null_and_missing_lists_to_nothing(spark):
     lists = small_table(
         spark, list(enumerate([None, [], [64, 99_999], [64, None], [64, 65]])), "doc_id long, ids array<int>"

@@ -43,7 +43,7 @@ def assert_best_fit(rows: list, capacity: int) -> None:
     assert sorted(fills.values()) == fills_one_piece_at_a_time([row.length for row in rows], capacity)
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=300, deadline=None, derandomize=True)
 @given(st.lists(st.integers(1, 32), max_size=80))
 def test_planning_by_runs_equals_placing_one_piece_at_a_time(lengths):
     fills = Counter()

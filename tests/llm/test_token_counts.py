@@ -44,7 +44,7 @@ def test_odd_texts_count_as_in_the_library(spark):
     assert by_id(result, "n_tokens") == dict(enumerate(library_counts(ODD_TEXTS)))
 
 
-@settings(max_examples=150, deadline=None, database=None)
+@settings(max_examples=150, deadline=None, derandomize=True)
 @given(st.lists(st.text(max_size=200) | st.text("'strevlmdA1 !\n", max_size=200), max_size=12))
 def test_any_texts_count_as_in_the_library(texts):
     assert COUNTER.count(pa.array(texts, pa.string())).to_pylist() == library_counts(texts)
