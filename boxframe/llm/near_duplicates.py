@@ -7,7 +7,8 @@
    merges its lists, counts collisions and confirms matches on the full sets (see `minhash.TileJoin`).
 4. A list that still holds different components in different cells makes those parts meet, so no link is lost.
 
-Only as many links leave a task as it takes to connect its documents: a group of n copies costs about n, not n².
+Only as many links leave a task as it takes to connect its documents, so a group of n near copies costs about n.
+Documents that nearly belong to a group but link with none of it must each be compared with all of it.
 """
 
 from collections.abc import Iterator
@@ -105,14 +106,13 @@ def _shared_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
     rarest_first = F.sort_array(F.collect_list(F.struct("size", "key", "first")))
     n_unshared = N_COORDINATES - F.count("*").cast("int")
-    ordered = (
-        shared.groupBy(*document).agg(F.slice(rarest_first, 1, similarity.prefix_length - n_unshared).alias("lists"))
-    )
+    prefix = F.slice(rarest_first, 1, similarity.prefix_length - n_unshared)
+    ordered = shared.groupBy(*document).agg(prefix.alias("lists"))
     return materialize(ordered.selectExpr(*document, "lists.key AS prefix", "array_min(lists.first) AS label"))
 
 
 def _with_cells(prefixes: DataFrame) -> DataFrame:
-    """Each contender's `prefix` and `cells`: its own cell, and for some a second one to visit.
+    """Each contender's `prefix`, `weight`, `neighbourhood` and `cells`: its own, and for some a second to visit.
 
     A *neighbourhood* is named by the smallest label in a document's prefix lists; a large one is divided by hash.
     """
@@ -123,49 +123,60 @@ def _with_cells(prefixes: DataFrame) -> DataFrame:
     weight = f"greatest(1, n_shingles / {_SHINGLES_PER_DOCUMENT}) AS weight"
     placed = materialize(labelled.selectExpr("doc_id", "prefix", "least(label, lowest) AS neighbourhood", weight))
 
-    sizes = placed.groupBy("neighbourhood").agg(F.ceil(F.sum("weight") / CELL_DOCUMENTS.of(placed)).alias("n_cells"))
-    sized = join_lookup(placed, materialize(sizes.where("n_cells > 1")), ["neighbourhood"]).fillna(1, "n_cells")
-    own, other = (F.xxhash64("neighbourhood", F.pmod(F.xxhash64("doc_id", F.lit(draw)), "n_cells")) for draw in (1, 2))
+    own, other = _block(draw=1), _block(draw=2)
     visits = F.pmod(F.xxhash64("doc_id"), F.lit(_VISITOR_RATIO)) == 0
-    return sized.select(
-        "doc_id", "prefix", F.array_distinct(F.array(own, F.when(visits, other).otherwise(own))).alias("cells")
-    )
+    cells = F.array_distinct(F.array(own, F.when(visits, other).otherwise(own)))
+    return _with_block_counts(placed).select(*placed.columns, cells.alias("cells"))
 
 
-def _meetings(contenders: DataFrame, components: DataFrame) -> DataFrame:
-    """Tiles for the candidate pairs that neither a common cell nor a common component has settled.
+def _with_block_counts(documents: DataFrame) -> DataFrame:
+    """Add into how many blocks of a cell's size these documents of each neighbourhood must be divided."""
+    n_blocks = F.ceil(F.sum("weight") / CELL_DOCUMENTS.of(documents)).alias("n_blocks")
+    divided = materialize(documents.groupBy("neighbourhood").agg(n_blocks).where("n_blocks > 1"))
+    return join_lookup(documents, divided, ["neighbourhood"]).fillna(1, "n_blocks")
+
+
+def _block(draw: int) -> Column:
+    return F.xxhash64("neighbourhood", F.pmod(F.xxhash64("doc_id", F.lit(draw)), "n_blocks"))
+
+
+def _units(contenders: DataFrame, components: DataFrame) -> DataFrame:
+    """Each contender's `unit`, the documents with which it goes to meet others.
 
-    A cell takes part as two *units*: its `core`, which is its largest component, and the rest, whose `core` is null.
-    Units meet if they share a list, unless both are cores of one component.
+    The largest component of a cell is one unit and is its `core`. The rest of a neighbourhood, whose `core` is null,
+    is packed into as few units as possible, since each of them may have to meet every cell.
     """
-    known = (
-        contenders.selectExpr("doc_id", "cells[0] AS cell", "prefix")
-        .join(components.toDF("doc_id", "component"), "doc_id", "left")
-    )
-    known = known.withColumn("component", F.coalesce("component", "doc_id"))
+    known = contenders.drop("text").join(components.toDF("doc_id", "component"), "doc_id", "left")
+    known = known.withColumns({"cell": F.col("cells")[0], "component": F.coalesce("component", "doc_id")})
     largest = F.mode("component", deterministic=True).over(Window.partitionBy("cell"))
-    known = known.withColumn("core", F.when(F.col("component") == largest, F.col("component")))
-    members = materialize(known.withColumn("unit", F.xxhash64("cell", F.isnull("core"))))
+    known = materialize(known.withColumn("core", F.when(F.col("component") == largest, F.col("component"))))
+    cores = known.where("core IS NOT NULL").withColumn("unit", F.xxhash64("cell"))
+    return cores.union(_with_block_counts(known.where("core IS NULL")).select(*known.columns, _block(draw=3)))
+
 
+def _meetings(contenders: DataFrame, components: DataFrame) -> DataFrame:
+    """Tiles for the candidate pairs that neither a common cell nor a common component has settled.
+
+    A list is *open* if it holds such a pair. Units meet if they share one, unless both are cores of one component.
+    """
+    members = _units(contenders, components)
     entries = members.select(F.explode("prefix").alias("key"), "cell", "core", "unit")
-    by_core = (
-        entries.groupBy("key", "core")
-        .agg(F.count("core").alias("n"), F.min("cell").alias("low"), F.max("cell").alias("high"))
+    by_core = entries.groupBy("key", "core").agg(
+        F.count("core").alias("n"), F.min("cell").alias("low"), F.max("cell").alias("high")
     )
     lists = by_core.groupBy("key").agg(
-        F.expr("max(struct(n, core)).core AS leading"), F.expr(
-            "min(low) < max(high) AND (count(*) > 1 OR max(n) = 0) AS is_open"
-        )
+        F.expr("max(struct(n, core)).core AS leading"),
+        F.expr("min(low) < max(high) AND (count(*) > 1 OR max(n) = 0) AS is_open"),
     )
     open_lists = materialize(lists.where("is_open").drop("is_open"))
-    in_open_lists = materialize(join_lookup(entries, open_lists, ["key"], "inner").distinct())
+    in_open_lists = materialize(join_lookup(entries.drop("cell"), open_lists, ["key"], "inner").distinct())
 
     strays = in_open_lists.where("core IS NULL OR core != leading").alias("a")
-    pairs = strays.join(in_open_lists.alias("b"), "key").where("a.cell != b.cell AND (a.core = b.core) IS NOT TRUE")
-    tiles = pairs.selectExpr("least(a.unit, b.unit) AS one", "greatest(a.unit, b.unit) AS other").distinct()
-    invitations = tiles.selectExpr("xxhash64(one, other) AS tile", "explode(array(one, other)) AS unit")
-    invited = members.select("doc_id", "unit", "component").join(invitations, "unit")
-    return invited.join(contenders, "doc_id").selectExpr("tile", "unit AS side", "component", "prefix", "text")
+    pairs = strays.join(in_open_lists.alias("b"), "key").where("(a.core = b.core) IS NOT TRUE")
+    tiles = pairs.selectExpr("array_sort(array_distinct(array(a.unit, b.unit))) AS units").distinct()
+    invitations = tiles.selectExpr("xxhash64(units) AS tile", "explode(units) AS unit")
+    guests = members.join(contenders.select("doc_id", "text"), "doc_id")
+    return guests.join(invitations, "unit").selectExpr("tile", "cell AS side", "component", "prefix", "text")
 
 
 def _links(rows: DataFrame, similarity: Similarity) -> DataFrame:
@@ -177,6 +188,5 @@ def _links(rows: DataFrame, similarity: Similarity) -> DataFrame:
             links = pa.record_batch([batch["component"], merged], ["component", "merged"])
             yield links.filter(batch["component"].to_numpy() != merged)
 
-    return (
-        spread_by(rows, "tile").sortWithinPartitions("tile").mapInArrow(join_tiles, "component bigint, merged bigint")
-    )
+    ordered = spread_by(rows, "tile").sortWithinPartitions("tile")
+    return ordered.mapInArrow(join_tiles, "component bigint, merged bigint")
