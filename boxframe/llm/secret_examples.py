@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boxframe.llm.samples import bounded_sample
 from boxframe.llm.secret_features import find_candidates
 from boxframe.operators.rowwise import map_rows
 
@@ -56,7 +57,7 @@ def starter_findings(
     location = F.coalesce(F.col(path).cast("string"), F.lit("")) if path else F.lit("")
     openings = docs.select(F.substring("text", 1, _EXCERPT_CHARS).alias("excerpt"), location.alias("path")).dropna()
     blank = docs.sparkSession.range(1, numPartitions=1).selectExpr("'' AS excerpt", "'' AS path")
-    excerpts = openings.orderBy(F.xxhash64("excerpt", "path")).limit(n_excerpts - 1).union(blank).coalesce(1)
+    excerpts = bounded_sample(openings, n_excerpts - 1).union(blank).coalesce(1)
 
     def plant(rows: Iterator[tuple]) -> Iterator[tuple]:
         settings, rng = sorted(set(rows)), random.Random(0)
