@@ -29,4 +29,11 @@ def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple
         if pending:
             yield from arrow_table(pending, arrow_schema).to_batches()
 
-    return df.mapInArrow(run, schema)
+    mapped = df.mapInArrow(run, schema)
+    return mapped if df.isStreaming else _of_unknown_size(mapped)
+
+
+def _of_unknown_size(df: DataFrame) -> DataFrame:
+    """Spark would take the contents of files to be as small as their names, and broadcast them unmeasured."""
+    spark = df.sparkSession
+    return df.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), df.schema))

@@ -10,8 +10,9 @@ from boxframe.operators.annotations import in_split
 from boxframe.operators.joins import where_listed
 from boxframe.plans.catalog import all_queries
 from boxframe.sinks.tables import store
+from boxframe.sources.folders import read_text_files
 from boxframe.sources.tables import read_table
-from tests.support import physical_plan, settings
+from tests.support import physical_plan, settings, write_files
 
 
 @pytest.fixture
@@ -70,6 +71,12 @@ def test_a_few_wanted_pictures_are_pushed_into_the_scan(spark, data_root):
     assert "In(file_path, [a.jpg,b.jpg])" in physical_plan(pictures)
 
 
+def test_the_contents_of_a_folder_are_not_broadcast_on_a_guess(spark, tmp_path):
+    files = read_text_files(spark, str(write_files(tmp_path, {"a.txt": "text"})))
+    names = spark.range(10**9).selectExpr("string(id) AS file_path")
+    assert "Broadcast" not in physical_plan(names.join(files, "file_path"))
+
+
 def test_distributions_read_two_columns_and_count_before_the_shuffle(plan_of):
     plan = plan_of("category_distribution")
     assert "ReadSchema: struct<category:string,split:string>" in plan and "partial_count" in plan
