@@ -95,7 +95,8 @@ def read_archives(spark: SparkSession, location: str) -> DataFrame:
     entries = (
         reached.groupBy("file_path", F.expr(f"offset - offset % {size} AS start")).agg(F.min("offset").alias("entry"))
     )
-    entered = spread_by(candidates.drop("exits").join(entries, ["file_path", "start"]), "file_path", "start")
+    # Spreading by the join's own keys would be skipped as redundant, and the few rows merged into one task.
+    entered = spread_by(candidates.drop("exits").join(entries, ["file_path", "start"]), "file_path", "entry")
     return map_rows(entered, partial(_read_ranges, root=root), _RECORD).selectExpr(
         "file_path",
         "offset",

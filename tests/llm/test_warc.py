@@ -37,7 +37,9 @@ def test_payloads_come_back_through_many_small_ranges(spark, tmp_path, compresse
     files = write_archives(pages, str(tmp_path), compressed=compressed)
     assert sum(row.n_records for row in files.collect()) == len(rows)
     with settings(spark, {RANGE_BYTES.setting: 701}):
-        records = resolve_revisits(materialize(read_archives(spark, str(tmp_path))))
+        records = materialize(read_archives(spark, str(tmp_path)))
+    assert records.rdd.getNumPartitions() >= 8
+    records = resolve_revisits(records)
     originals = {1: 7, 3: 7, None: 7, 2: 4}
     expected = small_table(
         spark, [(i, (html or "").encode(), originals.get(i)) for i, _, html in rows], "a long, b binary, c long"
