@@ -24,8 +24,8 @@ from boxframe.llm.vocabularies import BYTE_LEVEL_PATTERN, byte_of_letter, sectio
 from boxframe.session import shuffle_partitions
 
 _SECTION_CHARS = 50_000
-# Blocks in which Unicode versions may disagree about what is a letter or a number: all but the long-settled ones.
-_UNSETTLED_CHARACTER = re.compile("[^\x00-ԯḀ-ỿ -⁤€™　-〿一-龥]")
+# Outside these long-settled blocks, two libraries may disagree about what is a letter or a number.
+_UNSETTLED_CHARACTER = re.compile("[^\x00-\u052f\u1e00-\u1eff\u2000-\u2064\u20ac\u2122\u3000-\u303f\u4e00-\u9fa5]")
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -67,9 +67,8 @@ def pack_best_fit(pieces: DataFrame, capacity: int, keys: Sequence[str] = ("doc_
     stored = materialize(pieces.select(size.alias("size"), lane.alias("lane"), F.struct("*").alias("row")))
     lanes = materialize(stored.groupBy("size", "lane").count())
     histogram = lanes.where(F.col("size").between(1, capacity)).groupBy("size").sum("count").collect()
-    plan = small_table(
-        spark, best_fit_decreasing(dict(histogram), capacity), " bigint, ".join(Placement._fields) + " bigint"
-    )
+    placements = best_fit_decreasing(dict(histogram), capacity)
+    plan = small_table(spark, placements, ", ".join(f"{name} bigint" for name in Placement._fields))
 
     in_earlier_lanes = F.sum("count").over(Window.partitionBy("size").orderBy("lane")) - F.col("count")
     in_lane = F.row_number().over(Window.partitionBy("size", "lane").orderBy(*(F.col("row")[key] for key in keys)))

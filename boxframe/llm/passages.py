@@ -61,9 +61,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
 def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """The rows with their own columns and their texts cut likewise, except those that lose all their words."""
-    cut = remove_repeated_passages(
-        docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("rest")), min_words
-    )
+    other_columns = F.struct("*").withField("text", F.lit("")).alias("rest")
+    cut = remove_repeated_passages(docs.select("doc_id", "text", other_columns), min_words)
     remaining = cut.where((F.col("removed_words") == 0) | F.col("text").rlike(r"\S"))
     return remaining.select(F.col("rest").withField("text", F.col("text")).alias("row")).select("row.*")
 
@@ -112,7 +111,5 @@ def _repeated_windows(listed: DataFrame, suffixes: SparseSuffixes) -> DataFrame:
 def _first_extensions(listed: DataFrame, suffixes: SparseSuffixes) -> DataFrame:
     """Per document, the extensions of crowded suffixes that no earlier document has."""
     extensions = _map(listed, suffixes.extensions, "extension bigint")
-    firsts = (
-        extensions.groupBy("extension").agg(F.min(F.struct(*DOCUMENT)).alias("first")).select("first.*", "extension")
-    )
-    return firsts.groupBy(*DOCUMENT).agg(F.collect_list("extension").alias("originals"))
+    firsts = extensions.groupBy("extension").agg(F.min(F.struct(*DOCUMENT)).alias("first"))
+    return firsts.select("first.*", "extension").groupBy(*DOCUMENT).agg(F.collect_list("extension").alias("originals"))

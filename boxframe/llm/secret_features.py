@@ -42,9 +42,8 @@ def find_candidates(text: str, path: str) -> Iterator[tuple[int, Candidate]]:
     """The candidates of a whole text, which do not overlap, each with its start."""
     for match in _CANDIDATE.finditer(text):
         start, end = match.span(match.lastindex)
-        yield start, Candidate(
-            text[start:end], text[max(start - CONTEXT_CHARS, 0) : start], text[end : end + CONTEXT_CHARS], path
-        )
+        before, after = text[max(start - CONTEXT_CHARS, 0) : start], text[end : end + CONTEXT_CHARS]
+        yield start, Candidate(text[start:end], before, after, path)
 
 
 def _words(text: str) -> list[str]:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from boxframe.frames import small_table
+from boxframe.frames import materialize, small_table
 from boxframe.llm.arrays import text_function
+from boxframe.llm.samples import bounded_sample
 from boxframe.llm.secret_features import CANDIDATE_PATTERN, Candidate, Lexicon, find_candidates
 from boxframe.session import new_work_folder
 
@@ -60,10 +61,8 @@ def fit_secret_filter(
     At most `max_findings` distinct ones, chosen by hash, are used. Rows without a value or label are ignored, and other
     nulls are empty. ValueError is raised unless both labels occur.
     """
-    labelled = (
-        findings.select(*Candidate._fields, "is_secret").where("value != '' AND is_secret IS NOT NULL").fillna("")
-    )
-    sample = labelled.distinct().orderBy(F.xxhash64(*labelled.columns)).limit(max_findings).collect()
+    labelled = findings.select(*Candidate._fields, "is_secret").where("value != '' AND is_secret IS NOT NULL")
+    sample = bounded_sample(materialize(labelled.fillna("")), max_findings).collect()
     candidates, labels = [Candidate(*row[:-1]) for row in sample], [bool(row[-1]) for row in sample]
     if len(set(labels)) < 2:
         raise ValueError("The findings must include both secrets and false alarms")

@@ -168,7 +168,7 @@ class _Alphabet:
         """The text in NFC, with the only capital whose lower case has two characters spelled out."""
         if not unicodedata.is_normalized("NFC", text):
             text = normalizers.NFC().normalize_str(text)
-        return text.replace("İ", "i̇")
+        return text.replace("İ", "i\u0307")
 
     def read(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The lower-case code point and the class of each character of a composed text."""

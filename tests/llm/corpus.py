@@ -17,9 +17,9 @@ ODD_TEXTS = [
     "a",
     "\t\n \r\n",
     "It's they're we'll I'd 're 'ra ''ve 'l 'lL x'S' '",
-    "ΟΔΥΣΣΕΥΣ İstanbul ẞ ǅ Å é 각",
+    "ΟΔΥΣΣΕΥΣ İstanbul ẞ ǅ Å e\u0301 \u1100\u1161\u11a8",
     "日本語のテキスト 🙂🙂 ½ ٣٤ 12345 3.14",
-    "one two three\u0085four\x1cfive\x00six﻿",
+    "one\u00a0two\u2003three\u0085four\x1cfive\x00six\ufeff",
     "before<|endoftext|>after <|startoftext|><|endoftext|> <|ENDOFTEXT|> </w>",
     "spaces   between\n\n\n  lines  \n ",
     "a" * 700,

@@ -39,7 +39,9 @@ def test_a_very_long_text_makes_the_round_trip(monkeypatch):
 
 def test_very_long_words_encode_as_in_the_library():
     unbroken = made_up_text(1, 20_000).replace(" ", "")
-    texts = ["x" + "a" * 500_001, " " + "-" * 9_999, "y" + "ÃÂ" * 999, "日本語" * 3000, " " * 5000 + "end", f"a {unbroken} z"]
+    texts = [
+        "x" + "a" * 500_001, " " + "-" * 9_999, "y" + "ÃÂ" * 999, "日本語" * 3000, " " * 5000 + "end", f"a {unbroken} z"
+    ]
     assert CODEC.encode(pa.array(texts)).to_pylist() == [LIBRARY.encode_ordinary(text) for text in texts]
 
 
