@@ -61,6 +61,8 @@ def test_sampled_images_come_with_all_their_rows(spark, data_dir, annotations):
     for image in drawn:
         assert image.boxes == [row[1:] for row in rows if row.image_id == image.image_id]
         assert image.n_rows == len(image.boxes)
+    flat = exploration.sample_image_rows(spark, data_dir).sort("sample_no", "annotation_id").collect()
+    assert flat == [(*image[:2], *box) for image in sorted(drawn) for box in image.boxes]
 
 
 def test_crowded_images_are_no_likelier_than_others(spark):
