@@ -18,30 +18,32 @@ from boxframe.llm.secret_scans import redact_secrets
 from boxframe.session import new_work_folder
 from boxframe.sources.tables import read_table, spread_over_cores
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keep_clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the model, fitted on the labelled documents of `sf_dir`, takes for junk or toxic. Null is empty."""
-    return select_by_quality(spread_over_cores(docs), queries.fit_grade_model(spark, sf_dir), queries.CLEAN_GRADE)
+    return select_by_quality(_in_small_batches(docs), queries.fit_grade_model(spark, sf_dir), queries.CLEAN_GRADE)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by a similarity of 0.8, keep the smallest id, once. Those without words or id all stay."""
-    return drop_near_duplicates(spread_over_cores(docs), Similarity(percent=80, shingle_words=5))
+    return drop_near_duplicates(_in_small_batches(docs), Similarity(percent=80, shingle_words=5))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each passage of 50 or more words to the first document that has it. One that loses all its words goes."""
-    return _recounted(drop_repeated_passages(spread_over_cores(docs), min_words=50))
+    return _recounted(drop_repeated_passages(_in_small_batches(docs), min_words=50))
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each secret by a marker. Every row stays, and a null text stays null."""
-    return _recounted(redact_secrets(spread_over_cores(docs), queries.fit_secret_model(docs), path="source"))
+    return _recounted(redact_secrets(_in_small_batches(docs), queries.fit_secret_model(docs), path="source"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token ids in pieces, each with its sequence and offset. A null or empty text is one end token."""
-    return pack_best_fit(queries.training_pieces(spread_over_cores(docs)), queries.SEQUENCE_TOKENS)
+    return pack_best_fit(queries.training_pieces(_in_small_batches(docs)), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -62,5 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _in_small_batches(docs: DataFrame) -> DataFrame:
+    """Spread the rows over the cores and, unless the session has chosen otherwise, send them to Python 2 MB at a time.
+
+    The stages use several Python workers per core. Idle ones, like the JVM, keep buffers as large as their batches.
+    """
+    if docs.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_SETTING, "2m")
+    return spread_over_cores(docs)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
