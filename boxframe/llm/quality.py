@@ -91,6 +91,12 @@ def fit_quality_model(docs: DataFrame, ratings: DataFrame, n_grades: int, max_ex
     grade_counts = dict(examples.groupBy("grade").count().collect())
     if not grade_counts:
         return OrdinalModel(np.zeros(0, np.int32), np.zeros(0), np.full(n_grades - 1, -np.inf))
+    model = _fit_examples(examples, grade_counts, n_grades)
+    pa.default_memory_pool().release_unused()
+    return model
+
+
+def _fit_examples(examples: DataFrame, grade_counts: dict[int, int], n_grades: int) -> OrdinalModel:
     used, relevance = _relevant_features(examples, grade_counts)
 
     def only_used(rows: pa.Array) -> pa.Array:
