@@ -51,12 +51,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     result = F.col("row").withField("text", F.coalesce("cut.text", old_text))
     for name in ("removed_words", "removed_spans"):
         result = result.withField(name, F.col("cut")[name])
-    return (
-        rows.join(findings, DOCUMENT, "left")
-        .select("row", cut.alias("cut"))
-        .select(result.alias("row"))
-        .select("row.*")
-    )
+    # Passing through a generator keeps a later filter on the result from running the cut a second time.
+    with_cuts = rows.join(findings, DOCUMENT, "left").select("row", F.explode_outer(F.array(cut)).alias("cut"))
+    return with_cuts.select(result.alias("row")).select("row.*")
 
 
 def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from boxframe.llm import queries
 from boxframe.llm.passages import SUFFIXES_PER_SEED, drop_repeated_passages, remove_repeated_passages
 from tests.llm.corpus import ODD_TEXTS, documents, made_up_text, made_up_words, with_extra_columns
-from tests.support import rows_of, settings
+from tests.support import physical_plan, rows_of, settings
 
 
 def cut_window_by_window(texts: dict[int, str | None], min_words: int) -> dict[int, tuple]:
@@ -76,7 +76,7 @@ def test_repeated_rows_null_ids_and_emptied_documents(spark):
     ]
     docs = with_extra_columns(documents(spark, rows), "doc", "cut", "rest", "removed_words")
     result = drop_repeated_passages(docs)
-    assert result.columns == docs.columns
+    assert result.columns == docs.columns and physical_plan(result).count("ArrowEvalPython") == 1
     expected = [(None, "last"), (1, passage), (1, passage), (3, "own "), (4, None), (5, " ")]
     assert rows_of(result, "doc_id", "text", "removed_words") == [(*row, "removed_words") for row in expected]
 
