@@ -2,8 +2,7 @@
 
 Suffixes are retained only at minimisers, about one word in twenty (see `suffixes`). They are sorted by their leading
 words, and only those that agree with a neighbour fetch their surroundings, are sorted further, and have their matches
-extended left and right. A seed that is too common for one task is sorted across tasks, once by each side,
-and the windows that neighbours match on both sides are settled by aggregation.
+extended left and right. Where a seed is too common for one task, its extensions are matched by aggregation instead.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -17,13 +16,11 @@ from boxframe.frames import materialize
 from boxframe.limits import Limit
 from boxframe.llm.arrays import text_batches, text_function, whole_groups
 from boxframe.llm.suffixes import CUT, DOCUMENT, SparseSuffixes, matching_neighbours
-from boxframe.operators.joins import join_lookup
 
 # The most suffixes with one seed that a task compares. It never changes a result.
 SUFFIXES_PER_SEED = Limit("spark.boxframe.suffixesPerSeed", 500)
 
 _LAST_ID = (1 << 63) - 1
-_SURROUNDED = "position int, seed bigint, before binary, after binary"
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -41,15 +38,16 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     rows = docs.select(*identity, F.struct("*")).toDF(*DOCUMENT, "row")
     texts = docs.select(*identity, "text").toDF(*DOCUMENT, "text")
     matched = _matched_suffixes(texts, suffixes)
-    suspects = _suspect_windows(texts, matched, suffixes)
     findings = (
-        _repeated_windows(_surroundings(texts, matched, "ordinary", suffixes), suffixes)
-        .join(suspects, DOCUMENT, "full")
-        .join(_first_extensions(texts.join(suspects, DOCUMENT), suffixes), DOCUMENT, "left")
+        matched.select(*DOCUMENT, "crowded")
+        .join(_repeated_windows(_with_positions(texts, matched, "ordinary"), suffixes), DOCUMENT, "left")
+        .join(_first_extensions(_with_positions(texts, matched, "crowded"), suffixes), DOCUMENT, "left")
     )
     old_text = F.col("row")["text"]
-    affected_text = F.when(F.coalesce("repeats", "suspects").isNotNull(), old_text)
-    cut = text_function(suffixes.cut, CUT)(affected_text, "repeats", "suspects", "originals")
+    affected_text = F.when(F.expr("repeats IS NOT NULL OR size(crowded) > 0"), old_text)
+    cut = text_function(suffixes.cut, CUT)(
+        affected_text, "repeats.first_window", "repeats.n_windows", "crowded", "originals"
+    )
     result = F.col("row").withField("text", F.coalesce("cut.text", old_text))
     for name in ("removed_words", "removed_spans"):
         result = result.withField(name, F.col("cut")[name])
@@ -80,52 +78,35 @@ def _map(
 
 def _matched_suffixes(texts: DataFrame, suffixes: SparseSuffixes) -> DataFrame:
     """Per document, the positions of its `ordinary` and its `crowded` suffixes whose seed stands elsewhere too."""
-    array = _sorted_by(_map(texts, suffixes.retain, "position int, seed bigint"), "seed", *DOCUMENT, "position")
+    order = ["seed", *DOCUMENT, "position"]
+    array = (
+        _map(texts, suffixes.retain, "position int, seed bigint")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+    )
     compare = partial(matching_neighbours, max_run=SUFFIXES_PER_SEED.of(texts))
-    matched = _map(array, compare, "position int, crowded boolean", recut=iter).groupBy(*DOCUMENT)
+    matched = _map(array, compare, "positions array<int>, crowded boolean", recut=iter).groupBy(*DOCUMENT)
     return materialize(
         matched.agg(
-            F.expr("collect_set(position) FILTER (WHERE NOT crowded) AS ordinary"),
-            F.expr("collect_set(position) FILTER (WHERE crowded) AS crowded"),
+            F.expr("array_distinct(flatten(collect_set(positions) FILTER (WHERE NOT crowded))) AS ordinary"),
+            F.expr("array_distinct(flatten(collect_set(positions) FILTER (WHERE crowded))) AS crowded"),
         )
     )
 
 
-def _surroundings(texts: DataFrame, matched: DataFrame, kind: str, suffixes: SparseSuffixes) -> DataFrame:
-    listed = matched.select(*DOCUMENT, F.col(kind).alias("positions")).where("size(positions) > 0")
-    return _map(texts.join(listed, DOCUMENT), suffixes.surroundings, _SURROUNDED)
-
-
-def _suspect_windows(texts: DataFrame, matched: DataFrame, suffixes: SparseSuffixes) -> DataFrame:
-    """Per document, the windows of its crowded suffixes that some neighbour matches on each side of the seed."""
-    affected = matched.where("size(crowded) > 0").select(*DOCUMENT)
-    array = _surroundings(join_lookup(texts, affected, DOCUMENT, "left_semi"), matched, "crowded", suffixes)
-    for side in ("after", "before"):
-        ordered = _sorted_by(array, "seed", side, *DOCUMENT, "position")
-        array = _map(ordered, partial(suffixes.trim, side=side), _SURROUNDED, recut=iter)
-    n_before, n_after = (F.expr(f"int(length({side}) div 4)") for side in ("before", "after"))
-    runs = array.withColumns(
-        {"first_window": F.col("position") - n_before, "n_windows": n_before + n_after - suffixes.reach + 1}
-    )
-    return materialize(_runs_per_document(runs.where("n_windows > 0"), "suspects"))
-
-
-def _sorted_by(rows: DataFrame, *order: str) -> DataFrame:
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-
-
-def _runs_per_document(runs: DataFrame, name: str) -> DataFrame:
-    return runs.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("first_window", "n_windows")).alias(name))
+def _with_positions(texts: DataFrame, matched: DataFrame, kind: str) -> DataFrame:
+    return texts.join(matched.select(*DOCUMENT, F.col(kind).alias("positions")).where("size(positions) > 0"), DOCUMENT)
 
 
-def _repeated_windows(surrounded: DataFrame, suffixes: SparseSuffixes) -> DataFrame:
+def _repeated_windows(listed: DataFrame, suffixes: SparseSuffixes) -> DataFrame:
+    surrounded = _map(listed, suffixes.surroundings, "position int, seed bigint, before binary, after binary")
     array = surrounded.repartition("seed").sortWithinPartitions("seed", "after")
     runs = _map(array, suffixes.extend, "first_window int, n_windows int", recut=partial(whole_groups, key="seed"))
-    return _runs_per_document(runs, "repeats")
+    return runs.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("first_window", "n_windows")).alias("repeats"))
 
 
 def _first_extensions(listed: DataFrame, suffixes: SparseSuffixes) -> DataFrame:
-    """Per document, the suspect windows that no earlier document has."""
-    extensions = _map(listed, suffixes.first_extensions, "extension bigint")
+    """Per document, the extensions of crowded suffixes that no earlier document has."""
+    extensions = _map(listed, suffixes.extensions, "extension bigint")
     firsts = extensions.groupBy("extension").agg(F.min(F.struct(*DOCUMENT)).alias("first"))
     return firsts.select("first.*", "extension").groupBy(*DOCUMENT).agg(F.collect_list("extension").alias("originals"))

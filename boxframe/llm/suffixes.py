@@ -39,6 +39,9 @@ class _Minimisers(NamedTuple):
     first_window: np.ndarray
     n_windows: np.ndarray
 
+    def windows(self) -> np.ndarray:
+        return index_ranges(self.first_window, self.n_windows)
+
 
 def _positions(words: Words, lists: pa.Array) -> np.ndarray:
     """Lists of word positions within each text, as positions among all the words."""
@@ -46,33 +49,22 @@ def _positions(words: Words, lists: pa.Array) -> np.ndarray:
     return values + words.bounds[owners_of(bounds)]
 
 
-def _windows(words: Words, runs: pa.Array) -> np.ndarray:
-    """Lists of runs of windows within each text, as sorted positions among all the words."""
-    first_windows, n_windows = (field.to_numpy() for field in runs.flatten().flatten())
-    text_starts = np.repeat(words.bounds[:-1], runs.value_lengths().fill_null(0))
-    return np.sort(index_ranges(text_starts + first_windows, n_windows))
-
-
-def _common_prefixes(seeds: pa.Array, words: np.ndarray) -> np.ndarray:
-    """How many leading words each two neighbours share, or -1 if their seeds differ."""
-    in_common = np.logical_and.accumulate((words[1:] == words[:-1]) & (words[1:] != 0), axis=1).sum(axis=1)
-    return np.where(np.diff(seeds) == 0, in_common, -1)
-
-
 def _rows(batch: pa.RecordBatch, owners: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     return pa.record_batch({name: batch[name].take(owners) for name in DOCUMENT} | columns)
 
 
 def matching_neighbours(batch: pa.RecordBatch, max_run: int) -> pa.RecordBatch:
-    """Of suffixes sorted by seed, those whose seed a neighbour has too.
+    """Of sorted suffixes, the `positions` of those whose seed a neighbour has too, in a row per seed and document.
 
     A run of equal seeds is `crowded` if it is longer than `max_run` or may go on in another batch.
     """
     sizes = np.diff(run_bounds(batch["seed"].to_numpy()))
     crowded = sizes > max_run
     crowded[:1] = crowded[-1:] = True
-    kept = np.flatnonzero(np.repeat(crowded | (sizes > 1), sizes))
-    return _rows(batch, kept, position=batch["position"].take(kept), crowded=np.repeat(crowded, sizes)[kept])
+    bounds = np.unique(np.concatenate([run_bounds(batch[name].to_numpy()) for name in ("seed", *DOCUMENT)]))
+    kept = np.flatnonzero(np.repeat(crowded | (sizes > 1), sizes)[bounds[:-1]])
+    positions = list_array(batch["position"], bounds).take(kept)
+    return _rows(batch, bounds[kept], positions=positions, crowded=np.repeat(crowded, sizes)[bounds[kept]])
 
 
 @dataclass(frozen=True)
@@ -116,7 +108,9 @@ class SparseSuffixes:
         to the left a word at a time, each of which lets them be one word shorter on the right.
         """
         before, after = (self._word_matrix(batch[side]) for side in ("before", "after"))
-        common_prefix = np.append(-1, _common_prefixes(batch["seed"], after))
+        seed = batch["seed"].to_numpy()
+        in_common = np.logical_and.accumulate((after[1:] == after[:-1]) & (after[1:] != 0), axis=1).sum(axis=1)
+        common_prefix = np.append(-1, np.where(seed[1:] == seed[:-1], in_common, -1))
 
         identity = np.column_stack([batch[name].to_numpy() for name in DOCUMENT])
         earliest_first = np.lexsort(identity.T[::-1])
@@ -136,26 +130,21 @@ class SparseSuffixes:
         first_window = batch["position"].to_numpy()[row] - self.reach + start
         return _rows(batch, row, first_window=first_window.astype(np.int32), n_windows=(end - start).astype(np.int32))
 
-    def trim(self, batch: pa.RecordBatch, side: str) -> pa.RecordBatch:
-        """Shorten the `side` by which suffixes are sorted to what a neighbour shares; no other suffix shares more."""
-        words = self._word_matrix(batch[side])
-        shared = np.concatenate([[self.reach], _common_prefixes(batch["seed"], words), [self.reach]])
-        kept = (np.arange(self.reach) < np.maximum(shared[:-1], shared[1:])[:, None]) & (words != 0)
-        trimmed = binary_array(words[kept], bounds_of(kept.sum(axis=1)))
-        return batch.set_column(batch.schema.get_field_index(side), side, trimmed)
-
-    def first_extensions(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """The hash of each distinct window among the `suspects`, with the batch's earliest document that has it."""
+    def extensions(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """A hash of each distinct way to extend the seeds at `positions` to a window, with its earliest document."""
         batch = batch.sort_by([(name, "ascending") for name in DOCUMENT])
         words = split_words(batch["text"])
-        windows = _windows(words, batch["suspects"])
-        hashes, first = np.unique(run_hashes(words.hashes, self.min_words).take(windows), return_index=True)
-        return _rows(batch, np.searchsorted(words.bounds, windows[first], "right") - 1, extension=hashes.view(np.int64))
+        found = self._listed(words, batch["positions"])
+        hashes, first = np.unique(run_hashes(words.hashes, self.min_words).take(found.windows()), return_index=True)
+        return _rows(batch, np.repeat(found.owner, found.n_windows)[first], extension=hashes.view(np.int64))
 
-    def cut(self, texts: pa.Array, known_repeats: pa.Array, suspects: pa.Array, originals: pa.Array) -> pa.Array:
-        """Remove the windows that are known repeats, and the `suspects` that are not among the `originals`."""
+    def cut(
+        self, texts: pa.Array, first_windows: pa.Array, n_windows: pa.Array, crowded: pa.Array, originals: pa.Array
+    ) -> pa.Array:
+        """Remove the given runs of windows, and those of `crowded` suffixes unless they are among the `originals`."""
         words = split_words(texts)
-        repeats, windows = [_windows(words, known_repeats)], _windows(words, suspects)
+        repeats = [index_ranges(_positions(words, first_windows), flat_lists(n_windows)[0])]
+        windows = self._listed(words, crowded).windows()
         hashes = run_hashes(words.hashes, self.min_words).take(windows).view(np.int64)
         bounds, (own_hashes, own_bounds) = np.searchsorted(windows, words.bounds), flat_lists(originals)
         for text in np.flatnonzero(np.diff(bounds)):
