@@ -7,17 +7,24 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-# The first group that takes part in a match is the candidate: the body of a private key, the password of a URL, an
-# assigned value, or any long run of the characters that tokens are made of.
-CANDIDATE_PATTERN = (
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*([A-Za-z0-9+/=][A-Za-z0-9+/=\s]{14,}[A-Za-z0-9+/=])"
-    r"|://[^\s:/@]{1,100}:([^\s/@]{4,200})@"
-    r"""|[=:][ \t]{0,8}["']?([^\s"'=:/,;][^\s"',;]{7,})"""
-    r"|([A-Za-z0-9][A-Za-z0-9_+/.-]{14,}[A-Za-z0-9_+/-]={0,2})"
+# The shapes of candidates. In each, the group is the candidate itself.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s|\\[rn])*([A-Za-z0-9+/=][A-Za-z0-9+/=\s\\]{14,}[A-Za-z0-9+/=])"
 )
+_URL_PASSWORD = r"://[^\s:/@]{0,100}:([^\s/@]{4,200})@"
+_URL_PARAMETER = r"""[?&][\w-]{1,40}=([^\s"'&#,;]{8,})"""
+_ASSIGNMENT, _VALUE = r"""[=:][ \t]{0,8}["']?""", r"""([^\s"'=:/,;][^\s"',;]{7,})"""
+_TOKEN = r"([A-Za-z0-9][A-Za-z0-9_+/.-]{14,}[A-Za-z0-9_+/-]={0,2})"
+# An assigned key or URL is not one value: the secret inside it is left to the other shapes.
+_NO_KEY_OR_URL = r"(?!-----BEGIN |[A-Za-z][A-Za-z0-9+:]{0,30}://)"
+
+# Matches in every text that has a candidate. It does without looking ahead, which Arrow's matcher cannot.
+SCREENING_PATTERN = "|".join([_PRIVATE_KEY, _URL_PASSWORD, _URL_PARAMETER, _ASSIGNMENT + _VALUE, _TOKEN])
 CONTEXT_CHARS = 60
 
-_CANDIDATE = re.compile(CANDIDATE_PATTERN, re.ASCII)
+_CANDIDATE = re.compile(
+    "|".join([_PRIVATE_KEY, _URL_PASSWORD, _URL_PARAMETER, _ASSIGNMENT + _NO_KEY_OR_URL + _VALUE, _TOKEN]), re.ASCII
+)
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _KINDS = "aA0-"
 _KIND_OF_BYTE = bytes(

@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType
 from boxframe.frames import materialize, small_table
 from boxframe.llm.arrays import text_function
 from boxframe.llm.samples import bounded_sample
-from boxframe.llm.secret_features import CANDIDATE_PATTERN, Candidate, Lexicon, find_candidates
+from boxframe.llm.secret_features import SCREENING_PATTERN, Candidate, Lexicon, find_candidates
 from boxframe.session import new_work_folder
 
 REDACTION = "[REDACTED]"
@@ -101,7 +101,7 @@ def _scan(docs: DataFrame, model: SecretFilter, path: str | None, min_probabilit
 
     def scan(texts: pa.Array, paths: pa.Array) -> pa.Array:
         # Arrow's automaton passes over texts without a candidate far faster than Python's matcher.
-        rows = pc.indices_nonzero(pc.match_substring_regex(texts, CANDIDATE_PATTERN)).to_pylist()
+        rows = pc.indices_nonzero(pc.match_substring_regex(texts, SCREENING_PATTERN)).to_pylist()
         found = {row: list(find_candidates(texts[row].as_py(), paths[row].as_py() or "")) for row in rows}
         beliefs = iter(shared.value.probabilities([candidate for own in found.values() for _, candidate in own]))
         results = [(0, [], None)] * len(texts)
