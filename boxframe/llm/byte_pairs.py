@@ -6,12 +6,16 @@ word's leftmost pair of lowest rank, until no pair is left to merge. Decoding is
 
 from bisect import bisect_left
 from collections import defaultdict
+from collections.abc import Iterator
+from functools import cache
 from itertools import accumulate, chain, count, islice
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +35,7 @@ from boxframe.llm.vocabularies import BYTE_LEVEL_PATTERN, read_ranks
 _MAX_KNOWN_WORDS = 600_000
 _TOKENS_PER_QUERY = 1 << 18
 _WINDOW_BYTES, _WINDOW_STRIDE = 128, 96
+_NEVER_ASSIGNED = "\U0010ffff"
 
 MERGE_TABLE = """
 CREATE TABLE merges AS
@@ -79,7 +84,6 @@ def encode(
     """Add the token ids of each whole text, as `tiktoken` gives them without special tokens. Nothing is shuffled.
 
     Each match of `pattern` is encoded on its own. Null and empty texts have no ids; repeated rows are each encoded.
-    The `regex` package matches the pattern, so letters of a Unicode version that only one of the two knows may differ.
     """
     codec = docs.sparkSession.sparkContext.broadcast(Codec(ranks_file, pattern))
     return docs.withColumn(output, text_function(lambda texts: codec.value.encode(texts), "array<int>")(text))
@@ -107,6 +111,33 @@ def round_trip(docs: DataFrame, ranks_file: str, text: str = "text", pattern: st
     return docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]})
 
 
+@cache
+def _too_new_characters() -> str:
+    """The letters and numbers of `regex` that the Unicode tables of `tiktoken` do not have yet."""
+    everything = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    pattern, single_bytes = r"[\p{L}\p{N}]", {bytes([byte]): byte for byte in range(256)}
+    known = "".join(regex.findall(pattern + "+", everything))
+    sieve = tiktoken.Encoding("sieve", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    return "".join(sorted(set(known) - set(sieve.decode(sieve.encode_ordinary(known)))))
+
+
+class _Splitter:
+    """Splits texts into the matches of a pattern, taking characters for unassigned where `tiktoken` does."""
+
+    def __init__(self, pattern: str):
+        self._pattern = regex.compile(pattern)
+        self._unassigned = f"[{_too_new_characters()}{_NEVER_ASSIGNED}]"
+
+    def split(self, texts: pa.Array) -> Iterator[list[str]]:
+        texts = texts.fill_null("")
+        masked_texts = pc.replace_substring_regex(texts, self._unassigned, _NEVER_ASSIGNED)
+        for text, masked in zip(texts.to_pylist(), masked_texts.to_pylist()):
+            if text == masked:
+                yield self._pattern.findall(text)
+            else:
+                yield [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
+
 class Codec:
     """One vocabulary. A worker opens its own in-memory database, and remembers a bounded number of encoded words."""
 
@@ -117,7 +148,7 @@ class Codec:
         )
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._token_bytes = {rank: len(token) for token, rank in ranks.items()}
-        self._pattern = regex.compile(pattern)
+        self._splitter = _Splitter(pattern)
         self._database = self._word_numbers = None
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -125,7 +156,7 @@ class Codec:
             self._word_numbers = defaultdict(count().__next__)
             self._word_tokens, self._word_bounds = np.zeros(0, np.int32), np.zeros(1, np.int64)
         number_of = self._word_numbers.__getitem__
-        by_text = [list(map(number_of, self._pattern.findall(text or ""))) for text in texts.to_pylist()]
+        by_text = [list(map(number_of, words)) for words in self._splitter.split(texts)]
         self._encode_new_words()
         words = np.fromiter(chain.from_iterable(by_text), np.int64)
         starts = self._word_bounds.take(words)

@@ -29,6 +29,12 @@ def test_any_texts_encode_as_in_the_library(texts):
     assert CODEC.encode(pa.array(texts)).to_pylist() == [LIBRARY.encode_ordinary(text) for text in texts]
 
 
+def test_characters_of_any_unicode_version_are_split_as_in_the_library():
+    points = [0x88F, 0xC5C, 0x11DE0, 0x323B0, *range(0, 0xD800, 23), *range(0xE000, 0x40000, 97)]
+    texts = [f"a{c}'s 1{c}'ll {c}... {c}" for c in map(chr, points)]
+    assert CODEC.encode(pa.array(texts)).to_pylist() == [LIBRARY.encode_ordinary(text) for text in texts]
+
+
 def test_a_very_long_text_makes_the_round_trip(monkeypatch):
     monkeypatch.setattr(byte_pairs, "_MAX_KNOWN_WORDS", 10)
     texts = ["short", made_up_text(1, 200_000), "", "end"]
