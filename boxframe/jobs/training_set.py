@@ -1,6 +1,7 @@
 """The folder that a detector trains from: a manifest, and a label file for each picture."""
 
 from contextlib import nullcontext
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from boxframe.operators.batching import as_samples
 from boxframe.operators.classes import encode_classes, train_class_ids
 from boxframe.operators.joins import join_lookup, union_all
 from boxframe.schemas import SPLITS, require_columns
+from boxframe.session import side_by_side
 from boxframe.settings import DatasetSettings
 from boxframe.sinks.files import joined_lines, piece_of, read_written_lines, spaced, write_pieces
 from boxframe.sinks.manifest import Manifest
@@ -43,17 +45,18 @@ def prepare_training_folder(
     """
     flat = ingest_labels(spark, settings, output, force).accepted
     class_ids = train_class_ids(flat)
-    boxes = store(encode_classes(with_geometry(flat), class_ids), f"{output}/boxes", ["split"])
     manifest = Manifest.describe(settings.train_images, settings.val_images, class_ids)
     if force or not Manifest.exists(spark, output):
         manifest.write(spark, output)
     elif Manifest.read(spark, output).names != manifest.names:
         raise ValueError(f"The manifest in {output} numbers other classes than the labels have; force a new one")
 
+    boxes = encode_classes(with_geometry(flat), class_ids)
     ordered = boxes.withColumns({"turn": F.coalesce("object_no", F.lit(0)), "piece": F.struct("file_path", "doc_no")})
     place = nullcontext(settings.root) if settings.root else VersionedFolder(spark, f"{output}/files").new_version()
     with place as root:
-        extents = _export_labels(ordered, root, present=None).extents
+        store_boxes = partial(store, boxes, f"{output}/boxes", ["split"])
+        _, extents = side_by_side(spark, store_boxes, lambda: _export_labels(ordered, root, present=None).extents)
     if settings.root:
         _refuse_leftovers(extents, settings, f"{output}/leftovers")
     return read_written_lines(extents, root, LABEL_LINE)
@@ -98,7 +101,9 @@ def _export_labels(boxes: DataFrame, root: str, present: DataFrame | None) -> La
         )
     )
     images = pieces.groupBy("image_id").agg(
-        label_file(F.min_by("image_path", "piece")).alias("file_path"), F.sum("n_lines").alias("n_lines")
+        label_file(F.min_by("image_path", "piece")).alias("file_path"),
+        F.sum("n_lines").alias("n_lines"),
+        F.sum(F.octet_length("text")).alias("n_bytes"),
     )
     if present is None:
         images = images.withColumn("is_present", F.lit(False))
@@ -107,9 +112,9 @@ def _export_labels(boxes: DataFrame, root: str, present: DataFrame | None) -> La
     action = F.expr("CASE WHEN is_present THEN 'kept' WHEN n_lines > 0 THEN 'written' ELSE 'no_lines' END")
     images = materialize(images.withColumn("action", action))
 
-    targets = images.where("action = 'written'").select("image_id", "file_path")
-    to_write = join_lookup(pieces.where("n_lines > 0"), targets, ["image_id"], "inner")
-    extents = write_pieces(to_write.withColumn("separator", F.lit("\n")), root, ["piece"])
+    targets = images.where("action = 'written'")
+    to_write = join_lookup(pieces.where("n_lines > 0"), targets.select("image_id", "file_path"), ["image_id"], "inner")
+    extents = write_pieces(to_write.withColumn("separator", F.lit("\n")), root, ["piece"], sizes=targets)
     report = images.selectExpr(
         "image_id", "file_path AS label_path", "action", "if(action = 'written', n_lines, 0) AS n_lines"
     )

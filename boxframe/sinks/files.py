@@ -41,12 +41,12 @@ def spaced(*values: Column | str) -> Column:
     return F.concat(*parts[1:])
 
 
-def write_pieces(pieces: DataFrame, root: str, order_by: Sequence[str]) -> DataFrame:
+def write_pieces(pieces: DataFrame, root: str, order_by: Sequence[str], sizes: DataFrame | None = None) -> DataFrame:
     """Write each `file_path` under `root` from the `text` of its pieces, replacing a file of that name.
 
     A piece's `separator` is put between it and the next piece if that has the same one. Pieces must meet
     at line ends. A file appears only when it is complete, so tasks can be retried. `pieces` is read
-    more than once.
+    more than once; `sizes`, whose `n_bytes` add up to the text of each `file_path`, saves one of those passes.
 
     Returns the *extents* of the files for `read_back`: runs of whole lines, with the number of the first.
     """
@@ -55,21 +55,22 @@ def write_pieces(pieces: DataFrame, root: str, order_by: Sequence[str]) -> DataF
     encoded = pieces.select(
         "file_path", order, *(F.col(name).cast("binary").alias(name) for name in ("text", "separator"))
     )
+    if sizes is None:
+        sizes = encoded.select("file_path", F.length("text").alias("n_bytes"))
     with Folder(shared_folder(spark)).temporary_subfolder() as name:
         options = {"parts": f"{shared_folder(spark)}/{name}", "extent_bytes": EXTENT_BYTES.of(pieces)}
-        ordered = (
-            spread_by(_with_stored_parts(encoded, options), "file_path").sortWithinPartitions("file_path", "place")
-        )
+        shortened = _with_stored_parts(encoded, sizes, options)
+        ordered = spread_by(shortened, "file_path").sortWithinPartitions("file_path", "place")
         write = partial(_write_files, root=qualify(spark, root), **options)
         return materialize(
             map_rows(ordered, write, "file_path STRING, offset BIGINT, n_bytes BIGINT, first_line BIGINT")
         )
 
 
-def _with_stored_parts(pieces: DataFrame, options: dict) -> DataFrame:
+def _with_stored_parts(pieces: DataFrame, sizes: DataFrame, options: dict) -> DataFrame:
     """The same text, but runs of a long file's pieces are stored, and stand as one piece that names its `part`."""
-    sizes = pieces.groupBy("file_path").agg(F.sum(F.length("text")).alias("n_bytes"))
-    long_files = hold(sizes.where(F.col("n_bytes") > LONG_FILE_BYTES.of(pieces)).select("file_path"))
+    totals = sizes.groupBy("file_path").agg(F.sum("n_bytes").alias("n_bytes"))
+    long_files = hold(totals.where(F.col("n_bytes") > LONG_FILE_BYTES.of(pieces)).select("file_path"))
     pieces = pieces.withColumn("part", F.lit(None).cast("string"))
     if long_files.isEmpty():
         return pieces
