@@ -133,7 +133,7 @@ class _Splitter:
         masked_texts = pc.replace_substring_regex(texts, self._unassigned, _NEVER_ASSIGNED)
         for text, masked in zip(texts.to_pylist(), masked_texts.to_pylist()):
             if text == masked:
-                yield self._pattern.findall(text)
+                yield self._pattern.findall(text, concurrent=False)
             else:
                 yield [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
 
