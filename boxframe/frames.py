@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from boxframe.limits import LISTED_KEYS
-from boxframe.session import shared_folder, shuffle_partitions
+from boxframe.session import new_work_folder, shared_folder, shuffle_partitions
 
 # A shuffle gets a partition for every so many bytes of the files that it is computed from.
 _INPUT_BYTES_PER_PARTITION = 64 << 20
@@ -39,6 +39,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def write_aside(df: DataFrame) -> DataFrame:
+    """Like `materialize`, as Parquet: smaller, and a later scan reads only the columns and row groups that it needs."""
+    folder = new_work_folder(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def list_if_few(df: DataFrame) -> list[Row] | None:
     """The rows in sorted order if they are few enough to be written into a plan, else None."""
     limit = LISTED_KEYS.of(df)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from boxframe.frames import list_if_few
 from boxframe.limits import BROADCAST_ROWS
+from boxframe.schemas import quoted, unused_name
 from boxframe.session import shuffle_partitions
 
 # A key is salted from this share of the rows on, so there are at most 200 such keys.
@@ -52,10 +53,10 @@ def join_salted(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     key = F.xxhash64(*on)
     (hot_keys,) = rows.select(key.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()
     is_hot = key.isin(hot_keys)
-    own_lane, all_lanes = _lanes(rows)
-    dealt = rows.withColumn("lane", F.when(is_hot, own_lane).otherwise(0))
-    copied = table.withColumn("lane", F.explode(F.when(is_hot, all_lanes).otherwise(F.array(F.lit(0)))))
-    return dealt.join(copied, [*on, "lane"], how).drop("lane")
+    lane, (own_lane, all_lanes) = unused_name(rows, "lane"), _lanes(rows)
+    dealt = rows.withColumn(lane, F.when(is_hot, own_lane).otherwise(0))
+    copied = table.withColumn(lane, F.explode(F.when(is_hot, all_lanes).otherwise(F.array(F.lit(0)))))
+    return dealt.join(copied, [*on, lane], how).drop(lane)
 
 
 def repeat_for_each(rows: DataFrame, source: DataFrame, column: str) -> DataFrame:
@@ -72,6 +73,6 @@ def repeat_for_each(rows: DataFrame, source: DataFrame, column: str) -> DataFram
 def _lanes(rows: DataFrame) -> tuple[Column, Column]:
     """A lane that depends only on the row's content, so that retries agree, and the array of all lanes."""
     n_lanes = shuffle_partitions(rows.sparkSession)
-    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind]
     own_lane = F.pmod(F.xxhash64(*hashable), F.lit(n_lanes)).cast("int")
     return own_lane, F.sequence(F.lit(0), F.lit(n_lanes - 1))

@@ -34,6 +34,19 @@ def require_columns(df: DataFrame, columns: Iterable[str], table: str = "input")
         raise ValueError(f"Missing required columns in {table}: {', '.join(missing)}")
 
 
+def quoted(name: str) -> str:
+    """A reference to the column of exactly this name, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """A name like `name` for a working column, which no column of `df` has."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def require_split(split: str) -> str:
     """Return `split` if it is the name of a split."""
     if split not in SPLITS:

@@ -30,9 +30,9 @@ def read_parquet(spark: SparkSession, location: str) -> DataFrame:
 
 
 def spread_over_cores(scan: DataFrame) -> DataFrame:
-    """Repartition a table scan that has fewer partitions than there are cores.
+    """Deal out evenly a table scan that has fewer partitions than there are cores.
 
     File bodies compress so well that a scan of a few megabytes can hold minutes of parsing.
     """
     n_cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(n_cores, scan.columns[0]) if scan.rdd.getNumPartitions() < n_cores else scan
+    return scan.repartition(n_cores) if scan.rdd.getNumPartitions() < n_cores else scan
