@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxframe.frames import materialize
-from boxframe.llm import byte_pairs, packing, quality, search, secret_scans, warc
+from boxframe.frames import materialize, write_aside
+from boxframe.llm import byte_pairs, packing, quality, quality_rules, search, secret_scans, vector_codes, warc
 from boxframe.llm.minhash import Similarity
 from boxframe.llm.near_duplicates import near_duplicate_groups
 from boxframe.llm.passages import remove_repeated_passages
+from boxframe.llm.prefix_trie import prefix_trie, with_end_digests
 from boxframe.llm.secret_examples import starter_findings
 from boxframe.llm.token_counts import with_token_count
 from boxframe.llm.vocabularies import vocabulary_path
@@ -101,3 +102,26 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates at a similarity of 0.85, and whether it is the one to keep."""
     return near_duplicate_groups(read_texts(spark, data_dir), Similarity(percent=85))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as a code of eight bytes, with the error that this leaves in it and in all of its label."""
+    embeddings = spread_over_cores(read_table(spark, data_dir, "embeddings"))
+    vectors = write_aside(embeddings.select("vec_id", "label", search.quantized("embedding", 4096).alias("vector")))
+    codebooks = vector_codes.fit_codebooks(vectors, n_parts=8, n_entries=16, n_rounds=6)
+    coded = write_aside(vector_codes.encode_vectors(vectors, codebooks).drop("vector"))
+    code, digest = F.lower(F.hex("code")).alias("code"), F.lit(codebooks.sha256).alias("codebooks_sha256")
+    labelled = vector_codes.with_group_error(coded, "label", "label_error")
+    return labelled.select("vec_id", code, "error", "label_error", digest)
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's measures, the lines that it shares with too many of its source, and whether to keep it."""
+    docs = spread_over_cores(read_table(spark, data_dir, "documents").select("doc_id", "text", "source"))
+    verdict = ["base_failed", "kept", "removed_lines", "n_removed_words", "is_depleted"]
+    return quality_rules.apply_quality_rules(docs, host="source").select("doc_id", *quality_rules.MEASURES, *verdict)
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct beginning of a conversation, with its members and the words that sharing it saves."""
+    return with_end_digests(prefix_trie(read_table(spark, data_dir, "conversations")))
