@@ -1,21 +1,22 @@
 """Running a detector over pictures: to list what it finds, to draw it, or to measure it against label files.
 
-A picture's candidates are thinned in the task that decodes it, so only kept detections are ever shuffled.
+Each Python worker loads the model once and gives it `batch_size` pictures at a time. A picture's candidates are
+thinned in the task that decodes it, so only kept detections are ever shuffled.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxframe.detector.networks import Detector
+from boxframe.detector.networks import DEFAULT_BATCH_SIZE, Detector, with_candidates
 from boxframe.evaluation.base import Evaluation
 from boxframe.evaluation.curves import average_precision, summarise_average_precision
 from boxframe.frames import materialize
 from boxframe.functions import drawing
 from boxframe.functions.geometry import Box, CenterBox, Frame
-from boxframe.functions.paths import file_name, label_folder, parent_folder, text_file_in
+from boxframe.functions.paths import file_name, label_folder, parent_folder, stem, text_file_in
 from boxframe.jobs.box_files import write_prediction_files
 from boxframe.jobs.rendering import save_picture
 from boxframe.operators.classes import decode_classes
@@ -25,7 +26,8 @@ from boxframe.schemas import CORNERS, UNKNOWN_CLASS
 from boxframe.session import side_by_side
 from boxframe.sinks.tables import StoredTable, VersionedFolder, store, store_report
 from boxframe.sources.box_files import LABEL_LINE, parse_lines
-from boxframe.sources.pictures import Decoder, Pixels, in_folder, map_pictures
+from boxframe.sources.pictures import Decoder, Picture, in_folder, map_picture_stream
+from boxframe.workers import PerWorker
 
 
 def detect_objects(
@@ -36,23 +38,37 @@ def detect_objects(
     min_confidence: float = DEFAULT_CONFIDENCE,
     max_iou: float = DEFAULT_SUPPRESSION_IOU,
     decoder: Decoder | None = None,
+    batch_size: int = DEFAULT_BATCH_SIZE,
 ) -> DataFrame:
     """Detect objects in every picture, suppress overlaps, and return the table `<output>/detections`.
 
     Each picture with detections also gets a prediction file, at its own relative path, in a new version of
-    `<output>/labels`. Files that are cut short or don't decode are listed in `<output>/unreadable`.
+    `<output>/labels`. `<output>/files` gives every file's `status` ('ok', 'no_detections' or 'unreadable') and its
+    `saved_file`; those that are cut short or don't decode are also listed in `<output>/unreadable`.
     """
-    visited = _visit(pictures, detector, class_names, min_confidence, max_iou, decoder)
+    spark = pictures.sparkSession
+    visited = _visit(pictures, detector, class_names, min_confidence, max_iou, decoder, batch_size)
+    status = "CASE WHEN kept IS NULL THEN 'unreadable' WHEN size(kept) = 0 THEN 'no_detections' ELSE 'ok' END AS status"
     tables = {
-        "detections": _detections(visited, class_names), "unreadable": visited.where("kept IS NULL").select("file_path")
+        "detections": _detections(visited, class_names),
+        "files": _with_saved_file(visited.selectExpr("file_path", status)),
+        "unreadable": visited.where("kept IS NULL").select("file_path"),
     }
-    detections = store_report(pictures.sparkSession, output, tables)["detections"]
-    text_file = text_file_in(parent_folder("file_path"), "file_path")
-    with VersionedFolder(pictures.sparkSession, f"{output}/labels").new_version() as folder:
-        write_prediction_files(detections.withColumn("file_path", text_file), folder, Frame.of_row())
+    detections, files, _ = store_report(spark, output, tables).values()
+    as_lines = {"file_path": F.col("saved_file"), "pred_id": F.col("detection_no")}
+    with VersionedFolder(spark, f"{output}/labels").new_version() as folder:
+        write_prediction_files(detections.join(files, "file_path").withColumns(as_lines), folder, Frame.of_row())
     return detections
 
 
+def _with_saved_file(files: DataFrame) -> DataFrame:
+    """Of pictures that differ only in their extension, the first gets the plain name and the others add a hash."""
+    plain = F.ltrim(text_file_in(parent_folder("file_path"), "file_path"), F.lit("/"))
+    is_first = F.row_number().over(Window.partitionBy("status", plain).orderBy("file_path")) == 1
+    distinct = F.concat_ws(".", stem(plain), F.substring(F.sha2("file_path", 256), 1, 16), F.lit("txt"))
+    return files.withColumn("saved_file", F.when(F.col("status") == "ok", F.when(is_first, plain).otherwise(distinct)))
+
+
 def draw_detections(
     pictures: DataFrame,
     detector: Detector,
@@ -62,31 +78,34 @@ def draw_detections(
     min_confidence: float = DEFAULT_CONFIDENCE,
     max_iou: float = DEFAULT_SUPPRESSION_IOU,
     decoder: Decoder | None = None,
+    batch_size: int = DEFAULT_BATCH_SIZE,
 ) -> DataFrame:
     """Save each picture directly in `image_folder` with its detections outlined and captioned, even if it has none.
 
     The copies are a new version of `<output>/pictures`. Returns `<output>/report`: per file its `status` ('ok' or
     'unreadable'), the classes and confidences of its detections from the strongest on, and the copy with its size.
     """
-    names, colors = _listed_classes(detector, class_names), list(drawing.COLORS)
+    names, colors = listed_classes(detector, class_names), list(drawing.COLORS)
     schema = """image_id STRING, status STRING, n_detections BIGINT, categories ARRAY<STRING>,
         confidences ARRAY<DOUBLE>, saved_file STRING, width INT, height INT"""
+    shipped, files = PerWorker(pictures.sparkSession, detector), in_folder(pictures, image_folder)
     with VersionedFolder(pictures.sparkSession, f"{output}/pictures").new_version() as address:
 
-        def draw(file: dict, pixels: Pixels | None) -> Iterator[tuple]:
-            image_id = file["file_path"].rpartition("/")[2]
-            if pixels is None:
-                yield image_id, "unreadable", *[None] * 6
-                return
-            kept, canvas = _strongest(detector(pixels), min_confidence, max_iou), drawing.color_copy(pixels)
-            categories = [names.get(int(class_id), UNKNOWN_CLASS) for class_id in kept[:, 0]]
-            for category, (class_id, *corners, confidence, _) in zip(categories[::-1], kept[::-1].tolist()):
-                color = colors[int(class_id) % len(colors)]
-                drawing.outline(canvas, corners, color)
-                drawing.caption(canvas, *corners[:2], f"{category} {confidence:.2f}", color)
-            yield image_id, "ok", len(kept), categories, kept[:, 5].tolist(), *save_picture(address, image_id, canvas)
-
-        report = map_pictures(in_folder(pictures, image_folder).select("file_path", "content"), draw, schema, decoder)
+        def draw(decoded: Iterator[Picture]) -> Iterator[tuple]:
+            for file, pixels, candidates in with_candidates(decoded, shipped.value, batch_size):
+                name = file["file_path"].rpartition("/")[2]
+                if pixels is None:
+                    yield name, "unreadable", *[None] * 6
+                    continue
+                kept, canvas = _strongest(candidates, min_confidence, max_iou), drawing.color_copy(pixels)
+                categories = [names.get(int(class_id), UNKNOWN_CLASS) for class_id in kept[:, 0]]
+                for category, (class_id, *corners, confidence, _) in zip(categories[::-1], kept[::-1].tolist()):
+                    color = colors[int(class_id) % len(colors)]
+                    drawing.outline(canvas, corners, color)
+                    drawing.caption(canvas, *corners[:2], f"{category} {confidence:.2f}", color)
+                yield name, "ok", len(kept), categories, kept[:, 5].tolist(), *save_picture(address, name, canvas)
+
+        report = map_picture_stream(files.select("file_path", "content"), draw, schema, decoder)
     return store(report, f"{output}/report")
 
 
@@ -99,6 +118,7 @@ def validate_on_folder(
     output: str,
     max_iou: float = DEFAULT_SUPPRESSION_IOU,
     decoder: Decoder | None = None,
+    batch_size: int = DEFAULT_BATCH_SIZE,
 ) -> DataFrame:
     """Average precision of a detector on the pictures directly in `image_folder`, against their label files.
 
@@ -107,7 +127,7 @@ def validate_on_folder(
     undecodable pictures, pictures without a label file (which show nothing), and ignored lines.
     """
     spark, labels = pictures.sparkSession, label_folder(image_folder)
-    visited = _visit(in_folder(pictures, image_folder), detector, class_names, -np.inf, max_iou, decoder)
+    visited = _visit(in_folder(pictures, image_folder), detector, class_names, -np.inf, max_iou, decoder, batch_size)
     decoded = visited.where("kept IS NOT NULL").select(
         "file_path", "img_width", "img_height", text_file_in(F.lit(labels), "file_path").alias("label_path")
     )
@@ -151,7 +171,7 @@ def _summary(per_threshold: DataFrame, detections: DataFrame) -> DataFrame:
     return union_all(classes, overall).fillna(0, counts).select("kind", "category", *counts, *scores)
 
 
-def _listed_classes(detector: Detector, class_names: DataFrame) -> dict[int, str]:
+def listed_classes(detector: Detector, class_names: DataFrame) -> dict[int, str]:
     """The names by class id. A detector that declares its `class_ids` must not have any other."""
     names = dict(class_names.select("category_id", "category").collect())
     if unlisted := sorted(set(getattr(detector, "class_ids", ())) - set(names)):
@@ -166,26 +186,30 @@ def _visit(
     min_confidence: float,
     max_iou: float,
     decoder: Decoder | None,
+    batch_size: int,
 ) -> DataFrame:
     """One row per file with its size and its `kept` candidates, all null if it doesn't decode."""
-    _listed_classes(detector, class_names)
+    listed_classes(detector, class_names)
+    shipped = PerWorker(pictures.sparkSession, detector)
 
-    def detect(file: dict, pixels: Pixels | None) -> Iterator[tuple]:
-        if pixels is None:
-            yield file["file_path"], None, None, None
-        else:
-            kept = _strongest(detector(pixels), min_confidence, max_iou)
-            yield file["file_path"], pixels.shape[1], pixels.shape[0], kept.tolist()
+    def detect(decoded: Iterator[Picture]) -> Iterator[tuple]:
+        for file, pixels, candidates in with_candidates(decoded, shipped.value, batch_size):
+            if pixels is None:
+                yield file["file_path"], None, None, None
+            else:
+                kept = _strongest(candidates, min_confidence, max_iou)
+                yield file["file_path"], pixels.shape[1], pixels.shape[0], kept.tolist()
 
     schema = "file_path STRING, img_width INT, img_height INT, kept ARRAY<ARRAY<DOUBLE>>"
-    return map_pictures(pictures.select("file_path", "content"), detect, schema, decoder)
+    return map_picture_stream(pictures.select("file_path", "content"), detect, schema, decoder)
 
 
 def _detections(visited: DataFrame, class_names: DataFrame) -> DataFrame:
     fields = [f"values[{n}] AS {name}" for n, name in enumerate([*CORNERS, "pred_conf"], start=1)]
-    rows = visited.selectExpr("*", "explode(kept) AS values").withColumn("image_id", file_name("file_path"))
+    rows = visited.selectExpr("*", "posexplode(kept) AS (detection_no, values)")
+    rows = rows.withColumn("image_id", file_name("file_path"))
     rows = rows.selectExpr("*", "int(values[6]) AS pred_id", "bigint(values[0]) AS category_id", *fields)
-    located = ["file_path", "image_id", "img_width", "img_height", "pred_id", "category_id", "category"]
+    located = ["file_path", "image_id", "img_width", "img_height", "detection_no", "pred_id", "category_id", "category"]
     return decode_classes(rows, class_names).select(*located, *CORNERS, "pred_conf")
 
 
@@ -194,7 +218,6 @@ def _strongest(candidates: np.ndarray, min_confidence: float, max_iou: float) ->
 
     A seventh column holds each one's position among the candidates, which also settles ties.
     """
-    candidates = np.array(candidates, float).reshape(-1, 6)
     order = np.argsort(-candidates[:, 5], kind="stable")
     rows = np.column_stack([candidates[order], order])
     waiting, kept = rows[rows[:, 5] >= min_confidence], []

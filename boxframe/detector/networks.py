@@ -1,16 +1,24 @@
-"""Supplied detectors, from the bytes of their model files."""
+"""Supplied detectors, from the bytes of their model files, and how pictures reach them in batches."""
 
-from collections.abc import Callable
-from functools import cached_property
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 
 from boxframe.detector.regions import DEFAULT_IMAGE_SIZE, RegionDetector
 from boxframe.functions.drawing import color_copy
-from boxframe.sources.pictures import Pixels
+from boxframe.sources.pictures import Picture, Pixels
 
 Detector = Callable[[Pixels], np.ndarray]
-"""Gives one row per candidate: class id, x1, y1, x2 and y2 in pixels, and confidence. Must pickle."""
+"""Gives one row per candidate: class id, x1, y1, x2 and y2 in pixels, and confidence. Must pickle.
+
+If it has a method `detect_batch`, that gets several pictures at once and gives such rows for each.
+"""
+
+DEFAULT_BATCH_SIZE = 16
+
+# A batch ends early once its pictures have so many pixels, so that large ones don't exhaust a worker.
+_BATCH_PIXELS = 1 << 25
 
 
 def load_detector(model: bytes, image_size: int = DEFAULT_IMAGE_SIZE) -> Detector:
@@ -18,51 +26,120 @@ def load_detector(model: bytes, image_size: int = DEFAULT_IMAGE_SIZE) -> Detecto
     return RegionDetector.from_json(model) if model.startswith(b"{") else OnnxDetector(model, image_size)
 
 
+def with_candidates(
+    pictures: Iterable[Picture], detector: Detector, batch_size: int = DEFAULT_BATCH_SIZE
+) -> Iterator[tuple[dict, Pixels | None, np.ndarray | None]]:
+    """Each file with its pixels and its candidates, or with None for both. The order is not kept."""
+    if batch_size < 1:
+        raise ValueError(f"The batch size must be at least 1, not {batch_size}")
+    files, batch = [], []
+    for file, pixels in pictures:
+        if pixels is None:
+            yield file, None, None
+            continue
+        files.append(file)
+        batch.append(pixels)
+        if len(batch) == batch_size or sum(each[..., 0].size for each in batch) >= _BATCH_PIXELS:
+            yield from zip(files, batch, detect_batch(detector, batch))
+            files, batch = [], []
+    yield from zip(files, batch, detect_batch(detector, batch))
+
+
+def detect_batch(detector: Detector, pictures: Sequence[Pixels]) -> list[np.ndarray]:
+    """The candidates of each picture, from one call if the detector takes batches."""
+    at_once = pictures and hasattr(detector, "detect_batch")
+    found = detector.detect_batch(pictures) if at_once else map(detector, pictures)
+    return [np.array(candidates, float).reshape(-1, 6) for candidates in found]
+
+
 def with_mirror_image(detector: Detector) -> Detector:
     """Test-time augmentation: also look at the mirrored picture. Suppression merges the two views."""
+    return _Mirroring(detector)
+
 
-    def detect(pixels: Pixels) -> np.ndarray:
-        mirrored = np.array(detector(pixels[:, ::-1]), float).reshape(-1, 6)
-        mirrored[:, [1, 3]] = pixels.shape[1] - mirrored[:, [3, 1]]
-        return np.vstack([np.reshape(detector(pixels), (-1, 6)), mirrored])
+class _Mirroring:
+    def __init__(self, detector: Detector):
+        self._detector, self.class_ids = detector, getattr(detector, "class_ids", ())
+
+    def __call__(self, pixels: Pixels) -> np.ndarray:
+        return self.detect_batch([pixels])[0]
 
-    return detect
+    def detect_batch(self, pictures: Sequence[Pixels]) -> list[np.ndarray]:
+        mirrored = detect_batch(self._detector, [pixels[:, ::-1] for pixels in pictures])
+        for pixels, candidates in zip(pictures, mirrored):
+            candidates[:, [1, 3]] = pixels.shape[1] - candidates[:, [3, 1]]
+        return [np.vstack(views) for views in zip(detect_batch(self._detector, pictures), mirrored)]
 
 
 class OnnxDetector:
-    """A network exported to ONNX, in one of two forms that its input type tells apart. Needs `onnxruntime`.
+    """A network exported to ONNX, in one of three forms that its input tells apart. Needs `onnxruntime`.
 
-    One takes the picture as it is, 8-bit RGB shaped (height, width, 3), and returns (n, 6): corners in pixels,
-    confidence and class. The other takes RGB from 0 to 1 shaped (1, 3, image_size, image_size), and returns
-    (1, 4 + classes, n): each candidate's centre and size in input pixels, then a score per class.
+    - 8-bit RGB shaped (height, width, 3), at the picture's size. It returns (n, 6): corners, confidence and class.
+    - The same with a batch axis first. It returns (batch, n, 6), or (n, 7) with the place in the batch last.
+    - RGB from 0 to 1 shaped (batch, 3, image_size, image_size). It returns (batch, 4 + classes, n): each candidate's
+      centre and size in input pixels, then a score per class.
+
+    A batch axis of fixed length is filled up with blank pictures. The network is loaded at its first use.
     """
 
     # The grey that fills the part of the square input which the picture leaves empty.
     _PADDING = 114
 
     def __init__(self, model: bytes, image_size: int = DEFAULT_IMAGE_SIZE):
-        self._model, self._size = bytes(model), image_size
+        self._model, self._size, self._session = bytes(model), image_size, None
+
+    def __getstate__(self) -> dict:
+        return vars(self) | {"_session": None}
 
-    def __reduce__(self) -> tuple:
-        return OnnxDetector, (self._model, self._size)
+    def __call__(self, pixels: Pixels) -> np.ndarray:
+        return self.detect_batch([pixels])[0]
 
-    @cached_property
-    def _session(self):
+    def detect_batch(self, pictures: Sequence[Pixels]) -> list[np.ndarray]:
+        self._session = self._session or self.load()
+        port = self._session.get_inputs()[0]
+        if port.type != "tensor(uint8)":
+            outputs = self._run_stacked([self._as_square(pixels) for pixels in pictures])
+            return [self._from_square(output, pixels) for output, pixels in zip(outputs, pictures)]
+        if len(port.shape) == 4:
+            outputs = self._run_stacked([color_copy(pixels) for pixels in pictures])
+        else:
+            outputs = [self.run(color_copy(pixels)) for pixels in pictures]
+        return [np.roll(output, 1, axis=1) for output in outputs]
+
+    def load(self) -> object:
+        """A runtime session. It takes one thread, since Spark gives a task one core."""
         import onnxruntime
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
         return onnxruntime.InferenceSession(self._model, options)
 
-    def __call__(self, pixels: Pixels) -> np.ndarray:
-        port = self._session.get_inputs()[0]
-        if port.type == "tensor(uint8)":
-            return np.roll(self._session.run(None, {port.name: color_copy(pixels)})[0], 1, axis=1)
+    def run(self, tensor: np.ndarray) -> np.ndarray:
+        return self._session.run(None, {self._session.get_inputs()[0].name: tensor})[0]
+
+    def _run_stacked(self, inputs: list[np.ndarray]) -> list[np.ndarray]:
+        """The output for each input, from as few calls as their shapes and the network's batch axis allow."""
+        axis = (self._session.get_inputs()[0].shape or [1])[0]
+        by_shape, outputs = defaultdict(list), [None] * len(inputs)
+        for n, tensor in enumerate(inputs):
+            by_shape[tensor.shape].append(n)
+        for alike in by_shape.values():
+            length = axis if isinstance(axis, int) else len(alike)
+            for own in (alike[start : start + length] for start in range(0, len(alike), length)):
+                blanks = [np.zeros_like(inputs[own[0]]) for _ in range(length - len(own))]
+                output = self.run(np.stack([inputs[n] for n in own] + blanks))
+                for place, n in enumerate(own):
+                    outputs[n] = output[place] if output.ndim == 3 else output[output[:, 6] == place, :6]
+        return outputs
+
+    def _as_square(self, pixels: Pixels) -> np.ndarray:
         step = max(pixels.shape[:2]) / self._size
         ys, xs = (np.arange(0, n, step).astype(int)[: self._size].clip(max=n - 1) for n in pixels.shape[:2])
         square = np.full((self._size, self._size, 3), self._PADDING, np.float32)
         square[: len(ys), : len(xs)] = pixels[ys][:, xs]
-        feed = {port.name: square.transpose(2, 0, 1)[None] / 255}
-        centre, size, scores = np.split(self._session.run(None, feed)[0][0].T, [2, 4], axis=1)
-        corners = step * np.hstack([centre - size / 2, centre + size / 2])
+        return square.transpose(2, 0, 1) / 255
+
+    def _from_square(self, output: np.ndarray, pixels: Pixels) -> np.ndarray:
+        centre, size, scores = np.split(output.T, [2, 4], axis=1)
+        corners = max(pixels.shape[:2]) / self._size * np.hstack([centre - size / 2, centre + size / 2])
         return np.column_stack([scores.argmax(axis=1), corners, scores.max(axis=1)])

@@ -16,14 +16,14 @@ DEFAULT_IMAGE_SIZE = 416
 DEFAULT_MIN_PIXELS = 4
 
 # Neighbouring pixels belong together if their tones differ by no more than this.
-_TONE_TOLERANCE = 2
+TONE_TOLERANCE = 2
 
 # A region is described by its corners as fractions of the picture, its tone less that of the ground at the
 # bottom of the picture, and the share of its bounding box that it fills.
 N_DESCRIPTORS = 6
 
-_CONTRAST_STEP = 4
-_CONTRAST_KNOTS = np.arange(-128, 129, _CONTRAST_STEP)
+CONTRAST_STEP = 4
+CONTRAST_KNOTS = np.arange(-128, 129, CONTRAST_STEP)
 
 
 def find_regions(pixels: np.ndarray, image_size: int, min_pixels: int = DEFAULT_MIN_PIXELS) -> np.ndarray:
@@ -34,9 +34,9 @@ def find_regions(pixels: np.ndarray, image_size: int, min_pixels: int = DEFAULT_
     height, width = tones.shape
 
     # Cut the rows into runs of one tone, and link the runs that continue each other downwards.
-    starts = np.abs(np.diff(tones, axis=1, prepend=np.inf)) > _TONE_TOLERANCE
+    starts = np.abs(np.diff(tones, axis=1, prepend=np.inf)) > TONE_TOLERANCE
     run_at = np.cumsum(starts).reshape(tones.shape) - 1
-    continues = (np.abs(np.diff(tones, axis=0)) <= _TONE_TOLERANCE) & (starts[1:] | starts[:-1])
+    continues = (np.abs(np.diff(tones, axis=0)) <= TONE_TOLERANCE) & (starts[1:] | starts[:-1])
     region = _components(run_at[-1, -1] + 1, run_at[:-1][continues], run_at[1:][continues])
 
     order = np.argsort(region, kind="stable")
@@ -67,7 +67,7 @@ def region_features(regions: np.ndarray) -> np.ndarray:
     log_width, log_height = np.log(x2 - x1) + 3, np.log(y2 - y1) + 3
     size = [log_width, log_height, log_width**2 / 2, log_height**2 / 2]
     shape = [np.ones_like(fill), *size, y1 + y2 - 1, 4 * (1 - fill)]
-    bins = np.maximum(1 - np.abs(contrast.clip(-128, 128)[:, None] - _CONTRAST_KNOTS) / _CONTRAST_STEP, 0)
+    bins = np.maximum(1 - np.abs(contrast.clip(-128, 128)[:, None] - CONTRAST_KNOTS) / CONTRAST_STEP, 0)
     return np.column_stack([*shape, 4 * bins]).astype(np.float32)
 
 

@@ -33,6 +33,8 @@ class Evaluation:
     iou_threshold: float = DEFAULT_IOU
     only_run: str | None = None
     """The run's name if there is just one, so that it is reported even when it predicted nothing."""
+    known_census: Census | None = None
+    """The census, if the way in which the tables are stored already tells it."""
 
     def __post_init__(self) -> None:
         require_columns(self.predictions, PREDICTION_COLUMNS, "predictions")
@@ -49,7 +51,7 @@ class Evaluation:
 
     @cached_property
     def census(self) -> Census:
-        return Census.of(self.predictions, self.truth)
+        return self.known_census or Census.of(self.predictions, self.truth)
 
     def matches(self, keep: Sequence[str] = (), keep_truth: Sequence[str] = (), by_class: bool = True) -> DataFrame:
         """Every prediction with its outcome when the most confident go first."""

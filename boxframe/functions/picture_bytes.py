@@ -8,11 +8,13 @@ from collections.abc import Iterator
 import numpy as np
 
 _PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
-_JPEG_SIGNATURE = b"\xff\xd8\xff"
+_PNG_DEPTH_BYTE = 24
+JPEG_SIGNATURE = b"\xff\xd8\xff"
 
 # JPEG markers: those that start a frame and state its size, the start of a scan, and the end of the picture.
 FRAME_MARKERS = frozenset(range(0xC0, 0xD0)) - {0xC4, 0xC8, 0xCC}
 SCAN_MARKER, END_MARKER = 0xDA, 0xD9
+_FIRST_ARITHMETIC_FRAME = 0xC9
 
 # The next marker that starts a segment or ends the picture; stuffed bytes and restart marks are passed over.
 NEXT_MARKER = re.compile(rb"\xff([^\x00\x01\xd0-\xd8\xff])")
@@ -23,7 +25,7 @@ def read_header(content: bytes) -> tuple[str, int, int] | None:
     header = None
     if content.startswith(_PNG_SIGNATURE) and content[12:16] == b"IHDR" and len(content) >= 24:
         header = ("png", *struct.unpack_from(">ii", content, 16))
-    elif content.startswith(_JPEG_SIGNATURE):
+    elif content.startswith(JPEG_SIGNATURE):
         for marker, start in jpeg_segments(content):
             if marker in FRAME_MARKERS and len(content) >= start + 7:
                 height, width = struct.unpack_from(">HH", content, start + 3)
@@ -37,11 +39,24 @@ def is_complete(content: bytes) -> bool:
     """Whether the bytes are a picture that runs to its end mark. Decoders pad one that is cut short."""
     if read_header(content) is None:
         return False
-    if content.startswith(_JPEG_SIGNATURE):
+    if content.startswith(JPEG_SIGNATURE):
         return any(marker == END_MARKER for marker, _ in jpeg_segments(content))
     return any(kind == b"IEND" for kind, _ in png_chunks(content))
 
 
+def can_fill_its_size(content: bytes) -> bool:
+    """Whether a complete file has enough bytes for the pixels that its header claims, at the best compression there is.
+
+    Deflate shrinks data 1032 times at most. Huffman codes take a bit for each 8 by 8 block, and a JPEG file has a block
+    for every 128 pixels at least. Arithmetic codes have no such bound.
+    """
+    image_format, width, height = read_header(content)
+    if image_format == "png":
+        return width * height * max(content[_PNG_DEPTH_BYTE], 1) <= 8 * 1032 * len(content)
+    frame = next(marker for marker, _ in jpeg_segments(content) if marker in FRAME_MARKERS)
+    return frame >= _FIRST_ARITHMETIC_FRAME or width * height <= 8 * 128 * len(content)
+
+
 def png_chunks(content: bytes) -> Iterator[tuple[bytes, bytes]]:
     """The kind and the data of each whole chunk."""
     start = len(_PNG_SIGNATURE)

@@ -100,14 +100,17 @@ def export_coco(
     entries = join_lookup(rows.where("reason IS NULL"), images, ["split", "image_id"], "inner")
 
     store(rows.where("reason IS NOT NULL").select(*needed, "reason"), f"{output}/left_out")
-    pieces = materialize(_document_pieces(images, entries, class_names))
+    entries = entries.withColumns({name: Box.of().xywh()[n] for n, name in enumerate("xywh")})
+    pieces = materialize(document_pieces(images, entries, class_names))
     with VersionedFolder(annotations.sparkSession, f"{output}/documents").new_version() as folder:
         extents = write_pieces(pieces, folder, ["section", "piece"])
     return _read_entries(read_back(extents, folder))
 
 
-def _document_pieces(images: DataFrame, entries: DataFrame, class_names: DataFrame) -> DataFrame:
-    """The text of the documents, with one image or entry per line, so that they can be read in parts."""
+def document_pieces(
+    images: DataFrame, entries: DataFrame, class_names: DataFrame, even_if_empty: DataFrame | None = None
+) -> DataFrame:
+    """The text of each `file_path` that has images or is in `even_if_empty`, with one image or entry per line."""
 
     def listed(rows: DataFrame, section: int, unique_id: str, *fields: Column | str) -> DataFrame:
         return (
@@ -120,17 +123,16 @@ def _document_pieces(images: DataFrame, entries: DataFrame, class_names: DataFra
     categories = F.to_json(F.sort_array(F.collect_list(F.expr("struct(category_id AS id, category AS name)"))))
     opening = F.concat(F.lit('{"categories":'), class_names.agg(categories).scalar(), F.lit(',\n"images":[\n'))
     between, closing = F.lit('\n],\n"annotations":[\n'), F.lit("\n]}\n")
+    paths = images.select("file_path") if even_if_empty is None else even_if_empty.union(images.select("file_path"))
     frames = (
-        images.select("file_path")
-        .distinct()
+        paths.distinct()
         .withColumn("texts", F.array(opening, between, closing))
         .selectExpr("file_path", "posexplode(texts) AS (n, text)")
         .selectExpr("file_path", "2 * n AS section", "text", "'' AS separator")
     )
     image_fields = F.col("image_id").alias("file_name"), F.col("coco_image_id").alias("id"), "width", "height"
     entry_ids = F.col("annotation_id").alias("id"), F.col("coco_image_id").alias("image_id"), "category_id"
-    box = Box.of()
-    entry_box = box.xywh().alias("bbox"), box.area.alias("area"), F.lit(0).alias("iscrowd")
+    entry_box = F.array(*"xywh").alias("bbox"), F.expr("w * h AS area"), F.lit(0).alias("iscrowd")
     return union_all(
         frames,
         listed(images, 1, "coco_image_id", *image_fields),

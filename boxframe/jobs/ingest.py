@@ -1,32 +1,48 @@
 """Getting labels into the stored flat annotation table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxframe.operators.annotations import in_split
+from boxframe.limits import TABLE_PART_ROWS
 from boxframe.operators.documents import merge_documents
 from boxframe.operators.joins import union_all
 from boxframe.operators.ranking import with_position
 from boxframe.settings import DatasetSettings
-from boxframe.sinks.tables import Screened, ScreenedTable, StoredTable
+from boxframe.sinks.tables import MAX_PARTS, Screened, ScreenedTable, StoredTable
+from boxframe.sources.folders import as_split
 from boxframe.sources.json_arrays import read_json_arrays
-from boxframe.sources.label_json import parse_label_exports
+from boxframe.sources.json_lines import is_json_lines, read_json_lines
+from boxframe.sources.label_json import DOCUMENT_TYPE, parse_label_exports, parse_label_lines
 from boxframe.storage import Folder, qualify
 
+# The most shards that a merged table is given by default. Its `_current.json` lists them.
+_MAX_SHARDS = 1 << 14
 
-def read_label_exports(spark: SparkSession, settings: DatasetSettings) -> DataFrame:
-    """The label files of both splits as one file table. Fails if a location doesn't exist."""
-    locations = {"train": settings.train_label, "val": settings.val_label}
-    tables = {location: read_json_arrays(spark, location) for location in set(locations.values())}
-    if len(tables) == 1 and "split" in tables[settings.train_label].columns:
-        return tables[settings.train_label]
 
-    def of_split(files: DataFrame, split: str) -> DataFrame:
-        if "split" in files.columns:
-            return in_split(files, split)
-        return files.withColumns({"split": F.lit(split), "file_path": F.concat(F.lit(f"{split}/"), "file_path")})
+def read_labels(spark: SparkSession, settings: DatasetSettings) -> DataFrame:
+    """The flat rows of both splits' label files, with the `reason` of rejected ones. Fails if a location doesn't exist.
+
+    A location whose name ends in '.jsonl' or '.ndjson' holds a document per line, any other one arrays of documents.
+    """
+    tables, of_arrays = [], {}
+    for split, location in {"train": settings.train_label, "val": settings.val_label}.items():
+        if is_json_lines(location):
+            tables.append(parse_label_lines(as_split(read_json_lines(spark, location, DOCUMENT_TYPE), split)))
+        else:
+            of_arrays[split] = location
+    if of_arrays:
+        tables.append(parse_label_exports(_read_arrays(spark, of_arrays)))
+    return union_all(*tables)
+
 
-    return union_all(*(of_split(tables[location], split) for split, location in locations.items()))
+def _read_arrays(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame:
+    tables = {location: read_json_arrays(spark, location) for location in set(locations.values())}
+    if len(tables) < len(locations) and "split" in tables[locations["train"]].columns:
+        return tables[locations["train"]]
+    return union_all(*(as_split(tables[location], split) for split, location in locations.items()))
 
 
 def ingest_labels(spark: SparkSession, settings: DatasetSettings, output: str, force: bool = False) -> Screened:
@@ -47,8 +63,7 @@ def ingest_labels(spark: SparkSession, settings: DatasetSettings, output: str, f
         "img_width": F.lit(settings.frame.width),
         "img_height": F.lit(settings.frame.height),
     }
-    rows = parse_label_exports(read_label_exports(spark, settings))
-    return table.replace(rows.withColumns(picture), ["split"], origin)
+    return table.replace(read_labels(spark, settings).withColumns(picture), ["split"], origin)
 
 
 def number_annotations(flat: DataFrame) -> DataFrame:
@@ -56,11 +71,35 @@ def number_annotations(flat: DataFrame) -> DataFrame:
     return with_position(flat, [], ["file_path", "doc_no", "object_no"], "annotation_id")
 
 
-def merge_deliveries(annotations: DataFrame, documents: DataFrame, output: str) -> DataFrame:
+def merge_deliveries(
+    annotations: DataFrame, documents: DataFrame, output: str, n_shards: int | None = None
+) -> DataFrame:
     """Upsert delivered documents into the table in `output`, which starts out as a copy of `annotations`.
 
+    The table is divided into shards by a hash of the image, and a merge reads and rewrites only the shards of the
+    delivered names. Their number follows from the first table's size; naming a larger one rewrites all rows once.
     The whole merge becomes visible at once, and merging the same documents again changes nothing.
     """
     table = StoredTable(annotations.sparkSession, output)
-    current = table.read() if table.exists() else annotations
-    return table.replace(merge_documents(current, documents), ["split"])
+    current, n_stored = table.read() if table.exists() else annotations, table.note("n_shards") or 0
+    n_shards = max(n_shards or 0, n_stored) or min(1 + current.count() // TABLE_PART_ROWS.of(current), _MAX_SHARDS)
+    shards = [str(number) for number in range(n_shards)]
+    if n_shards == n_stored:
+        touched = {shard for (shard,) in documents.select(_shard_of("name", n_shards)).distinct().collect()}
+        shards = sorted(touched | _scattered_shards(table))
+        current = current.where(F.col("shard").isin(shards))
+    if shards:
+        merged = merge_documents(current, documents).withColumn("shard", _shard_of("image_id", n_shards))
+        table.replace_runs(merged.hint("rebalance", "shard", "split"), shards, ["shard", "split"], n_shards=n_shards)
+    return table.read().drop("shard")
+
+
+def _shard_of(image: str, n_shards: int) -> Column:
+    return F.pmod(F.xxhash64(image), F.lit(n_shards)).cast("string")
+
+
+def _scattered_shards(table: StoredTable) -> set[str]:
+    """The shards of the smallest version once there are many. They move along, so that a reader opens few versions."""
+    version_of = table.note("runs")
+    surplus = {version for version, _ in Counter(version_of.values()).most_common()[MAX_PARTS - 1 :]}
+    return {shard for shard, version in version_of.items() if version in surplus}

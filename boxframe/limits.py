@@ -43,3 +43,6 @@ TANGLE_LINKS = Limit("spark.boxframe.tangleLinks", 1_000_000)
 
 # A stream keeps the truth that it scores against in partitions of about this many rows.
 TRUTH_PART_ROWS = Limit("spark.boxframe.truthPartRows", 500_000)
+
+# Tables that are stored in buckets or shards of images get one for about this many rows.
+TABLE_PART_ROWS = Limit("spark.boxframe.tablePartRows", 2_000_000)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from boxframe.frames import materialize
 from boxframe.limits import CROWD_ROWS
 from boxframe.operators.crowd_matching import match_by_proposals
-from boxframe.operators.overlap import OTHER_CORNERS, Census, as_others, join_by_picture, join_on_grid
+from boxframe.operators.overlap import OTHER_CORNERS, Census, as_others, join_on_grid
 from boxframe.operators.ranking import top_rows_per_group
 from boxframe.schemas import CORNERS, PREDICTION_KEY, TRUTH_KEY, require_columns
 
@@ -58,7 +58,7 @@ def match_in_input_order(
     own_columns = [*_ALWAYS_KEPT, *keep]
 
     def ordinary(few: DataFrame, boxes: DataFrame) -> DataFrame:
-        picks = _picks(join_by_picture(few, boxes, on, iou_threshold, "left"))
+        picks = _picks(census.join_ordinary(few, boxes, on, iou_threshold, "left"))
         return picks.select(*own_columns, _won_by_first("annotation_id").alias("annotation_id"))
 
     def crowded(many: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def match_both_ways(
     columns = [*_ALWAYS_KEPT, "input_order_box", "held_0 AS confidence_box"]
 
     def ordinary(few: DataFrame, boxes: DataFrame) -> DataFrame:
-        folded = _fold(join_by_picture(few, boxes, on, iou_threshold, "left"), on, thresholds, _ALWAYS_KEPT)
+        folded = _fold(census.join_ordinary(few, boxes, on, iou_threshold, "left"), on, thresholds, _ALWAYS_KEPT)
         return folded.withColumn("input_order_box", _won_by_first("first_choice")).selectExpr(*columns)
 
     def crowded(many: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -148,7 +148,7 @@ def _take_turns(
     own_columns = [*_ALWAYS_KEPT, *keep]
 
     def ordinary(few: DataFrame, boxes: DataFrame) -> DataFrame:
-        pairs = join_by_picture(few, boxes, on, min(thresholds), "left")
+        pairs = census.join_ordinary(few, boxes, on, min(thresholds), "left")
         return _fold(pairs, on, thresholds, own_columns, keep_truth).drop("first_choice")
 
     def crowded(many: DataFrame, boxes: DataFrame) -> DataFrame:

@@ -60,6 +60,8 @@ class Census:
     """The number of `others`, if the scan has told."""
     runs: list[str] | None = None
     """The names of the runs, if the scan has told."""
+    is_bucketed: bool = False
+    """Whether both sides are stored in the same buckets of `key`."""
 
     @classmethod
     def of(cls, boxes: DataFrame, others: DataFrame) -> Census:
@@ -123,6 +125,14 @@ class Census:
             many_boxes = spread_by(many_boxes)
         return ordinary(few_boxes, self._hashed_if_small(few_others)).unionByName(crowded(many_boxes, many_others))
 
+    def join_ordinary(
+        self, boxes: DataFrame, others: DataFrame, on: Sequence[str], min_iou: float = 0.0, how: str = "inner"
+    ) -> DataFrame:
+        """`join_by_picture`, but bucketed sides are joined where they lie."""
+        if not self.is_bucketed:
+            return join_by_picture(boxes, others, on, min_iou, how)
+        return _join(boxes, others.hint("merge"), on, min_iou, how, keys=[self.key])
+
     def _hashed_if_small(self, others: DataFrame) -> DataFrame:
         """Without crowds the partitions are even. If each fits in memory, a hash join saves two sorts."""
         fits = self.n_others is not None and self.n_others <= _HASHED_ROWS * shuffle_partitions(others.sparkSession)
@@ -144,11 +154,17 @@ def join_by_picture(
     return _join(spread_by(boxes, *on), others, on, min_iou, how)
 
 
-def _join(boxes: DataFrame, others: DataFrame, on: Sequence[str], min_iou: float, how: str) -> DataFrame:
+def _join(
+    boxes: DataFrame, others: DataFrame, on: Sequence[str], min_iou: float, how: str, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Spark partitions by every equality, so columns of `on` that aren't among given `keys` are compared as ranges."""
     box, other = Box.of(), Box.of("other_")
     overlap = iou(box, other)
     renamed = {name: f"other_{name}" for name in on}
-    conditions = [F.expr(f"{name} = {other_name}") for name, other_name in renamed.items()]
+    conditions = [
+        F.col(name) == F.col(twin) if name in (keys or on) else F.col(name).between(F.col(twin), F.col(twin))
+        for name, twin in renamed.items()
+    ]
     conditions += [may_intersect(box, other), overlap >= min_iou if min_iou > 0 else overlap > 0]
     pairs = boxes.join(others.withColumnsRenamed(renamed), conditions, how)
     return pairs.drop(*renamed.values()).withColumn("iou", overlap)
@@ -200,7 +216,7 @@ def overlapping_pairs(boxes: DataFrame, others: DataFrame, on: Sequence[str], ce
     return census.route(
         boxes,
         others,
-        ordinary=lambda few, partners: join_by_picture(few, partners, on),
+        ordinary=lambda few, partners: census.join_ordinary(few, partners, on),
         crowded=lambda many, partners: join_on_grid(many, partners, on),
     )
 
@@ -219,7 +235,7 @@ def best_overlaps(
     ]
 
     def ordinary(few: DataFrame, few_others: DataFrame) -> DataFrame:
-        return join_by_picture(few, few_others, on, how="left").groupBy(*identity).agg(*highest)
+        return census.join_ordinary(few, few_others, on, how="left").groupBy(*identity).agg(*highest)
 
     def crowded(many: DataFrame, many_others: DataFrame) -> DataFrame:
         pairs = join_on_grid(many, many_others.distinct(), on)

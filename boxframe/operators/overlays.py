@@ -4,13 +4,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxframe.functions.drawing import COLORS, caption, color_copy
+from boxframe.functions.drawing import COLORS, captions, color_copy, outline
 from boxframe.functions.geometry import Box
 from boxframe.operators.joins import union_all
 
-# Of captions that start in the same square of this many pixels, and so would hide each other, one is drawn.
-_CAPTION_CELL = 8
-
 _EDGES = """stack(4,
     0, y1, least(x1, x2), greatest(x1, x2),
     0, y2, least(x1, x2), greatest(x1, x2),
@@ -37,42 +34,51 @@ def class_color(category_id: str) -> Column:
     return F.get(F.lit(list(COLORS)), F.pmod(F.coalesce(category_id, F.lit(-1)), F.lit(len(COLORS))).cast("int"))
 
 
+def list_outlines(rectangles: DataFrame, key: str = "image_id") -> DataFrame:
+    """The distinct rectangles of each `key` as its `outlines`, in the order of drawing. For keys with few of them."""
+    outlines = F.sort_array(F.collect_set(F.array(_layer(), *Box.of("")).cast("array<double>")))
+    return rectangles.where(Box.of("").is_complete).groupBy(key).agg(outlines.alias("outlines"))
+
+
+def list_captions(rectangles: DataFrame, key: str = "image_id") -> DataFrame:
+    """Every distinct `caption` of each `key` with its place and colour. For the rectangles of single label files."""
+    tags = F.sort_array(F.collect_set(F.struct("x1", "y1", "caption", "color")))
+    return rectangles.where(Box.of("").is_complete).groupBy(key).agg(tags.alias("captions"))
+
+
 def build_stencils(rectangles: DataFrame, key: str = "image_id") -> DataFrame:
     """Merge the rectangles of each `key`, whose picture has `width` and `height`, into a `stencil`.
 
     The outlines are rasterised into 64-pixel words that are OR-ed together before and after the shuffle. So
-    a stencil is bounded by the size of the picture, however many rectangles there are. If they have a `caption`,
-    the `captions` are gathered too.
+    a stencil is bounded by the size of the picture, however many rectangles there are.
     """
-    layer = F.array_position(F.lit(list(COLORS)), F.col("color")).alias("layer")
     sides = {"x1": "width", "y1": "height", "x2": "width", "y2": "height"}
     near = rectangles.dropna(subset=list(sides)).withColumns(
         {corner: F.expr(f"bigint(least(greatest({corner}, -1), {side}))") for corner, side in sides.items()}
     )
-    stencils = (
+    return (
         near.selectExpr(key, "color", "width", "height", _EDGES)
         .withColumn("first", F.expr("greatest(first, 0)"))
         .withColumn("last", F.expr("least(last, if(upright = 1, height, width) - 1)"))
         .where("first <= last AND line >= 0 AND line < if(upright = 1, width, height)")
         .withColumn("word", F.expr("explode(sequence(first div 64, last div 64))"))
-        .groupBy(key, layer, "upright", "line", "word")
+        .groupBy(key, _layer(), "upright", "line", "word")
         .agg(F.bit_or(F.expr(_BITS_OF_EDGE)).alias("bits"))
         .groupBy(key)
         .agg(F.expr("sort_array(collect_list(array(layer, upright, line, word, bits))) AS stencil"))
     )
-    if "caption" not in rectangles.columns:
-        return stencils
-    cells = near.groupBy(key, F.expr(f"x1 div {_CAPTION_CELL}"), F.expr(f"y1 div {_CAPTION_CELL}"))
-    tags = cells.agg(F.min(F.struct("x1", "y1", "caption", "color")).alias("tag"))
-    return stencils.join(tags.groupBy(key).agg(F.sort_array(F.collect_list("tag")).alias("captions")), key, "left")
 
 
-def paint(
-    pixels: np.ndarray, stencil: list[list[int]] | None, captions: list[dict] | None, thickness: int
-) -> np.ndarray:
-    """A colour copy of the pixels with the stencil and the captions drawn on it."""
+def _layer() -> Column:
+    return F.array_position(F.lit(list(COLORS)), F.col("color")).alias("layer")
+
+
+def paint(pixels: np.ndarray, marks: dict, thickness: int) -> np.ndarray:
+    """A colour copy of the pixels with whichever of `outlines`, `stencil` and `captions` the marks hold."""
     canvas = color_copy(pixels)
-    layer, upright, line, word, bits = np.array(stencil or [], np.int64).reshape(-1, 5).T
+    for number, *corners in marks.get("outlines") or []:
+        outline(canvas, corners, list(COLORS)[int(number) - 1], thickness)
+    layer, upright, line, word, bits = np.array(marks.get("stencil") or [], np.int64).reshape(-1, 5).T
     entry, bit = np.nonzero(bits[:, None] >> np.arange(64) & 1)
     for number in np.unique(layer):
         for is_upright, view in enumerate((canvas, canvas.swapaxes(0, 1))):
@@ -80,6 +86,5 @@ def paint(
             across, along = line[entry[chosen]], 64 * word[entry[chosen]] + bit[chosen]
             for offset in range(thickness):
                 view[np.minimum(across + offset, len(view) - 1), along] = list(COLORS.values())[number - 1]
-    for tag in captions or []:
-        caption(canvas, *tag.values())
+    captions(canvas, [tuple(tag.values()) for tag in marks.get("captions") or []])
     return canvas

@@ -97,9 +97,12 @@ class StoredTable(VersionedFolder):
         self._write(rows, partition_by, **notes)
         return self.read()
 
-    def replace_runs(self, rows: DataFrame, runs: Sequence[str]) -> DataFrame:
-        """Make `rows` the content of these runs, and return them as stored. Other runs stay."""
-        return self._load_runs(self._write(rows, ["run_name"], runs=runs), rows.schema, runs)
+    def replace_runs(
+        self, rows: DataFrame, runs: Sequence[str], partition_by: Sequence[str] = ("run_name",), **notes: object
+    ) -> DataFrame:
+        """Make `rows` the content of these values of the first partition column, and return them. Others stay."""
+        folder = self._write(rows, partition_by, runs=runs, run_column=partition_by[0], **notes)
+        return self._load_runs(folder, rows.schema, runs)
 
     def append(self, rows: DataFrame, max_parts: int = MAX_PARTS, **notes: object) -> None:
         """Add `rows` to a table that is not partitioned, and rewrite it as one part when it has too many."""
@@ -125,7 +128,8 @@ class StoredTable(VersionedFolder):
 
     def _load_runs(self, location: str, schema: StructType, runs: Sequence[str]) -> DataFrame:
         # Spark reads an empty partition value as null.
-        return self._load(location, schema).fillna("", "run_name").where(F.col("run_name").isin(runs))
+        column = self.note("run_column") or "run_name"
+        return self._load(location, schema).fillna("", column).where(F.col(column).isin(runs))
 
 
 class Screened(NamedTuple):
@@ -164,7 +168,7 @@ class ScreenedTable:
     @staticmethod
     def _divide(rows: DataFrame) -> Screened:
         accepted, quarantined = (rows.where(F.col("status") == status).drop("status") for status in Screened._fields)
-        return Screened(accepted.drop("reason"), quarantined)
+        return Screened(accepted.drop("reason", "corrupt_record"), quarantined)
 
 
 def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:

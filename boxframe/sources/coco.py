@@ -1,16 +1,22 @@
 """COCO-format documents: lists of images, annotation entries and categories that refer to each other by id."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from boxframe.frames import hold, write_aside
 from boxframe.functions.geometry import Box
 from boxframe.functions.strict_json import parse_each, parse_strictly
+from boxframe.operators.joins import join_lookup, union_all
 from boxframe.schemas import UNKNOWN_CLASS, require_columns
+from boxframe.sources.folders import as_split
+from boxframe.sources.json_objects import read_json_objects
 
 # The lists of a document, each with the type of its items.
 ITEM_TYPES = {
     "images": "STRUCT<id: BIGINT, file_name: STRING, width: INT, height: INT>",
-    "annotations": "STRUCT<image_id: BIGINT, category_id: BIGINT, bbox: ARRAY<DOUBLE>>",
+    "annotations": "STRUCT<id: STRING, image_id: BIGINT, category_id: BIGINT, bbox: ARRAY<DOUBLE>>",
     "categories": "STRUCT<id: BIGINT, name: STRING>",
 }
 
@@ -18,11 +24,11 @@ ITEM_TYPES = {
 _RECORDS = """concat(
     transform(coalesce(document.images, array()), (image, i) -> named_struct(
         'kind', 'image', 'entry_no', i, 'coco_image_id', image.id, 'listing', image,
-        'listed_name', NULL, 'bbox', NULL)),
+        'listed_name', NULL, 'entry', NULL)),
     transform(coalesce(document.annotations, array()), (entry, i) -> named_struct(
         'kind', 'entry', 'entry_no', i, 'coco_image_id', entry.image_id, 'listing', NULL,
         'listed_name', get(document.categories, int(array_position(category_ids, entry.category_id)) - 1).name,
-        'bbox', entry.bbox)))"""
+        'entry', entry)))"""
 
 _FAULT = """CASE
     WHEN kind IS NULL THEN 'file_not_a_json_object'
@@ -31,28 +37,31 @@ _FAULT = """CASE
         WHEN entry_no != first_listing.entry_no THEN 'image_id_listed_before'
     END
     WHEN coco_image_id IS NULL OR first_listing IS NULL THEN 'entry_of_unlisted_image'
-    WHEN bbox IS NULL OR size(bbox) != 4 OR x + y + w + h IS NULL THEN 'entry_without_four_numbers'
+    WHEN entry.bbox IS NULL OR size(entry.bbox) != 4 OR x + y + w + h IS NULL THEN 'entry_without_four_numbers'
 END"""
 
+_IMAGE = ["file_path", "coco_image_id"]
+
+
+def read_coco_files(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame:
+    """The file table of each split's document or folder of documents. A document may have any size."""
+    return union_all(*(as_split(read_json_objects(spark, location), split) for split, location in locations.items()))
+
 
 def parse_coco_documents(files: DataFrame) -> DataFrame:
     """One row per image listing, annotation entry and unreadable file, told apart by `kind`.
 
     Entries carry their image's name and size, their category's `listed_name`, and `x`, `y`, `w` and `h`.
     Ids hold within a file only, and the first listing of an id counts. Rejected rows have a `reason`.
-    Entries meet their image in a shuffle, so a file with very many images costs no search through its list.
+    A document that `read_json_objects` has cut into parts gives the same rows as if it had come whole.
     """
     require_columns(files, ["file_path", "split", "body"], "COCO files")
-    records = (
-        files.select("file_path", "split", _document(F.col("body")).alias("document"))
-        .selectExpr("*", "document IS NULL AS is_unreadable", "document.categories.id AS category_ids")
-        .selectExpr("file_path", "split", "is_unreadable", f"inline_outer({_RECORDS})")
-        .where("is_unreadable OR kind IS NOT NULL")
-        .withColumns({name: F.get("bbox", n) for n, name in enumerate("xywh")})
-    )
-    listing = F.expr("if(kind = 'image', struct(entry_no, listing), NULL)")
-    same_image = Window.partitionBy("file_path", "coco_image_id")
-    return records.withColumn("first_listing", F.min(listing).over(same_image)).selectExpr(
+    if "is_part" in files.columns:
+        is_part = F.col("is_part").eqNullSafe(True)
+        records = union_all(_records_of_whole(files.where(~is_part)), _records_of_parts(files.where(is_part)))
+    else:
+        records = _records_of_whole(files)
+    return records.withColumns({name: F.get("entry.bbox", n) for n, name in enumerate("xywh")}).selectExpr(
         "file_path",
         "split",
         "coalesce(kind, 'file') AS kind",
@@ -61,12 +70,61 @@ def parse_coco_documents(files: DataFrame) -> DataFrame:
         "first_listing.listing.file_name AS image_id",
         "first_listing.listing.width AS img_width",
         "first_listing.listing.height AS img_height",
+        "try_cast(entry.id AS BIGINT) AS coco_entry_id",
+        "entry.category_id AS coco_category_id",
         "listed_name",
         *"xywh",
         f"{_FAULT} AS reason",
     )
 
 
+def _records_of_whole(files: DataFrame) -> DataFrame:
+    """Entries meet their image in a shuffle, so a file with very many images costs no search through its list."""
+    listing = F.expr("if(kind = 'image', struct(entry_no, listing), NULL)")
+    return (
+        files.select("file_path", "split", _document(F.col("body")).alias("document"))
+        .selectExpr("*", "document IS NULL AS is_unreadable", "document.categories.id AS category_ids")
+        .selectExpr("file_path", "split", "is_unreadable", f"inline_outer({_RECORDS})")
+        .where("is_unreadable OR kind IS NOT NULL")
+        .withColumn("first_listing", F.min(listing).over(Window.partitionBy(*_IMAGE)))
+    )
+
+
+def _records_of_parts(parts: DataFrame) -> DataFrame:
+    """Entries are joined with the images and categories of other parts. One image may have any share of them."""
+    items, broken = _items_of_parts(parts)
+    images, entries, categories = (items.where(F.col("member") == name) for name in ITEM_TYPES)
+    located, references = ["file_path", "split", "entry_no"], ["entry.image_id AS coco_image_id", "entry.category_id"]
+    images = images.selectExpr(*located, "'image' AS kind", "images.id AS coco_image_id", "images AS listing")
+    entries = entries.selectExpr(*located, "'entry' AS kind", "annotations AS entry").selectExpr("*", *references)
+    names = categories.groupBy("file_path", F.col("categories.id").alias("category_id")).agg(
+        F.min_by("categories.name", "entry_no").alias("listed_name")
+    )
+    first_listings = images.groupBy(*_IMAGE).agg(F.min(F.struct("entry_no", "listing")).alias("first_listing"))
+    named = join_lookup(entries, hold(names), ["file_path", "category_id"])
+    return union_all(join_lookup(union_all(images, named), write_aside(first_listings), _IMAGE), broken)
+
+
+def _items_of_parts(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The items of the files whose parts all parse, and the other files. Of two lists of one name the last counts."""
+    lists = F.arrays_zip(*(F.coalesce(f"document.{name}", F.array()).alias(name) for name in ITEM_TYPES))
+    of_part = ["file_path", "split", "member", "member_start", "is_unreadable"]
+    items = write_aside(
+        parts.withColumn("document", _document(F.col("body")))
+        .withColumn("is_unreadable", F.isnull("document"))
+        .select(*of_part, "first_item", F.posexplode_outer(lists).alias("n", "item"))
+        .selectExpr(*of_part, "first_item + n AS entry_no", "item.*")
+    )
+    members = hold(
+        items.groupBy("file_path", "split", "member")
+        .agg(F.max("member_start").alias("member_start"), F.max("is_unreadable").alias("is_unreadable"))
+        .withColumn("is_unreadable", F.max("is_unreadable").over(Window.partitionBy("file_path")))
+    )
+    current = members.where("NOT is_unreadable").select("file_path", "member_start")
+    sound = join_lookup(items.where("entry_no IS NOT NULL"), current, current.columns, "left_semi")
+    return sound, members.where("is_unreadable").select("file_path", "split").distinct()
+
+
 def _document(body: Column) -> Column:
     """The parsed body. If an item has a value of the wrong type, that item alone becomes null."""
 

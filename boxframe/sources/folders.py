@@ -10,10 +10,13 @@ from collections.abc import Iterator
 
 from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boxframe.frames import materialize, small_table, spread_by
+from boxframe.operators.annotations import in_split
 from boxframe.operators.joins import union_all
 from boxframe.operators.rowwise import map_rows
+from boxframe.sinks.packed_files import PackedFiles
 from boxframe.sinks.tables import VersionedFolder
 from boxframe.sources.tables import read_parquet, spread_over_cores
 from boxframe.storage import PARTIAL_SUFFIX, Folder, qualify
@@ -82,9 +85,12 @@ def locate_files(spark: SparkSession, location: str, subfolder: str = "") -> tup
 
 
 def read_binary_files(spark: SparkSession, location: str, subfolder: str = "") -> DataFrame:
-    """The file table, with `content`, of a folder, of a single file, or packed in a `.parquet` location."""
+    """The file table, with `content`, of a folder, a single file, a `.parquet` location or `PackedFiles`."""
     if is_packed(location):
         return spread_over_cores(read_parquet(spark, location))
+    if (packed := PackedFiles(spark, location)).holds_files():
+        inside = packed.read(F.col("file_path").startswith(posixpath.join(subfolder, "")))
+        return spread_over_cores(inside.select("file_path", "content"))
     root, files = locate_files(spark, location, subfolder)
     return read_extents(files.selectExpr("*", "0L AS offset"), root).select("file_path", "content")
 
@@ -93,3 +99,10 @@ def read_text_files(spark: SparkSession, location: str, subfolder: str = "") ->
     """Like `read_binary_files`, with the UTF-8 text as `body`. A packed flat folder may say `file_name`."""
     files = read_binary_files(spark, location, subfolder).withColumnRenamed("file_name", "file_path")
     return files if "body" in files.columns else files.selectExpr("* EXCEPT (content)", "string(content) AS body")
+
+
+def as_split(files: DataFrame, split: str) -> DataFrame:
+    """The files of a split: those that say so if there is a `split`, else all, with the split before their path."""
+    if "split" in files.columns:
+        return in_split(files, split)
+    return files.withColumns({"split": F.lit(split), "file_path": F.concat(F.lit(f"{split}/"), "file_path")})

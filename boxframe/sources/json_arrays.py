@@ -1,26 +1,20 @@
 """Reading a file that is one huge JSON array, as a labelling tool exports a split, with many tasks.
 
-An array can be cut at the commas between its items, but a byte range does not tell whether it starts inside
-a string or how deeply it is nested. So each range is first summarised for both cases, a running sum over the
-summaries gives every range its true start, and a second look finds its commas.
+The array is cut at the last comma between its items in every byte range.
 """
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from boxframe.frames import hold, materialize, spread_by
+from boxframe.frames import hold, materialize
 from boxframe.functions.strict_json import parse_strictly
 from boxframe.limits import JSON_PART_BYTES
 from boxframe.operators.joins import join_lookup, union_all
-from boxframe.operators.rowwise import map_rows
 from boxframe.sources.folders import is_packed, locate_files, read_extents, read_text_files
-from boxframe.storage import Folder
-
-_ESCAPE = re.compile(rb"\\.", re.DOTALL)
+from boxframe.sources.json_ranges import locate_ranges, map_ranges
 
 
 def read_json_arrays(spark: SparkSession, location: str) -> DataFrame:
@@ -49,30 +43,13 @@ def read_json_arrays(spark: SparkSession, location: str) -> DataFrame:
 
 def _cut_between_items(files: DataFrame, root: str) -> DataFrame:
     """The extents between the last top-level commas of consecutive byte ranges, with their `n_items`."""
-    size = JSON_PART_BYTES.of(files)
-
-    def summarise(ranges: Iterator[tuple]) -> Iterator[tuple]:
-        for path, start in ranges:
-            _, quoted, steps = _structure(Folder(root), path, start, size)
-            yield path, start, int(quoted[-1]), int(steps[~quoted].sum()), int(steps[quoted].sum())
 
-    def find_commas(ranges: Iterator[tuple]) -> Iterator[tuple]:
-        for path, start, in_string, depth in ranges:
-            data, quoted, steps = _structure(Folder(root), path, start, size)
-            outside = quoted == in_string
-            commas = np.flatnonzero(outside & (data == ord(",")) & (depth + np.cumsum(steps * outside) == 1))
-            if len(commas):
-                yield path, start + int(commas[-1]), len(commas), False
+    def find_commas(path: str, start: int, syntax: np.ndarray, depth: np.ndarray) -> Iterator[tuple]:
+        if len(commas := np.flatnonzero((syntax == ord(",")) & (depth == 1))):
+            yield path, start + int(commas[-1]), len(commas), False
 
-    earlier = "OVER (PARTITION BY file_path ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    ranges = spread_by(files.selectExpr("file_path", f"explode(sequence(0, n_bytes - 1, {size}L)) AS start"))
-    located = (
-        map_rows(ranges, summarise, "file_path STRING, start BIGINT, n_quotes INT, if_outside INT, if_inside INT")
-        .withColumn("in_string", F.expr(f"coalesce(sum(n_quotes) {earlier}, 0) % 2 = 1"))
-        .withColumn("depth", F.expr(f"coalesce(sum(if(in_string, if_inside, if_outside)) {earlier}, 0)"))
-        .select("file_path", "start", "in_string", "depth")
-    )
-    ends = map_rows(spread_by(located), find_commas, "file_path STRING, end BIGINT, n_items INT, is_last BOOLEAN")
+    schema = "file_path STRING, end BIGINT, n_items INT, is_last BOOLEAN"
+    ends = map_ranges(locate_ranges(files, root), root, find_commas, schema)
     in_file = Window.partitionBy("file_path").orderBy("end")
     return (
         ends.union(files.selectExpr("file_path", "n_bytes", "1", "true"))
@@ -80,14 +57,3 @@ def _cut_between_items(files: DataFrame, root: str) -> DataFrame:
         .withColumn("first_item", F.sum("n_items").over(in_file) - F.col("n_items"))
         .withColumn("n_bytes", F.col("end") - F.col("offset"))
     )
-
-
-def _structure(folder: Folder, path: str, start: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each byte of a range: its value, whether it follows an odd number of quotes, and its step in depth."""
-    n_backslashes = 0
-    while n_backslashes < start and folder.read(path, start - n_backslashes - 1, 1) == b"\\":
-        n_backslashes += 1
-    unescaped = _ESCAPE.sub(b"__", folder.read(path, start - n_backslashes, size + n_backslashes))
-    data = np.frombuffer(unescaped, np.uint8)[n_backslashes:]
-    steps = np.isin(data, list(b"[{")).astype(np.int8) - np.isin(data, list(b"]}"))
-    return data, np.logical_xor.accumulate(data == ord('"')), steps

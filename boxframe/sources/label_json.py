@@ -1,4 +1,4 @@
-"""Raw label exports: JSON files that each hold an array of picture documents."""
+"""Raw label exports: JSON files that hold picture documents, as one array or one per line."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,23 +45,37 @@ def parse_label_exports(files: DataFrame) -> DataFrame:
     at_once = parse_strictly(body, f"ARRAY<{DOCUMENT_TYPE}>")
     # If one document has a value of the wrong type, the others are still worth keeping.
     one_by_one = parse_each(parse_strictly(body, "ARRAY<STRING>"), DOCUMENT_TYPE)
-    documents = (
+    return _flat_rows(
         files.select("file_path", "first_item", "split", F.coalesce(at_once, one_by_one).alias("documents"))
         .selectExpr("*", "documents IS NULL AS is_unreadable")
         .selectExpr("* EXCEPT (documents)", "posexplode_outer(documents) AS (doc_no, document)")
         .where("is_unreadable OR doc_no IS NOT NULL")
-        .selectExpr(
-            "file_path",
-            "int(first_item + doc_no) AS doc_no",
-            "split",
-            "document.name",
-            "document.timestamp AS timestamp_ms",
-            "document.attributes",
-            f"CAST(document.labels AS {_LABELS_TYPE.format(color='traffic_light_color')}) AS labels",
-            f"{_DOCUMENT_FAULT} AS reason",
-        )
-        .withColumn("labels", F.expr("if(reason IS NULL, labels, NULL)"))
+        .withColumn("doc_no", F.expr("int(first_item + doc_no)"))
     )
-    return explode_labels(documents).selectExpr(
-        "file_path", "doc_no", "object_no", *FLAT_FIELDS, f"coalesce(reason, {_OBJECT_FAULT}) AS reason"
+
+
+def parse_label_lines(lines: DataFrame) -> DataFrame:
+    """The same rows from `read_json_lines` of `DOCUMENT_TYPE` with a `split`. A document's number is that of its line.
+
+    A bad line spoils no other. It gives a row with the `reason` 'document_malformed' and its `corrupt_record`.
+    """
+    require_columns(lines, ["file_path", "line_no", "split", "value", "corrupt_record"], "label lines")
+    documents = lines.selectExpr("*", "line_no AS doc_no", "value AS document", "false AS is_unreadable")
+    return _flat_rows(documents, "corrupt_record")
+
+
+def _flat_rows(documents: DataFrame, *kept: str) -> DataFrame:
+    checked = documents.selectExpr(
+        "file_path",
+        "doc_no",
+        "split",
+        *kept,
+        "document.name",
+        "document.timestamp AS timestamp_ms",
+        "document.attributes",
+        f"CAST(document.labels AS {_LABELS_TYPE.format(color='traffic_light_color')}) AS labels",
+        f"{_DOCUMENT_FAULT} AS reason",
+    )
+    return explode_labels(checked.withColumn("labels", F.expr("if(reason IS NULL, labels, NULL)"))).selectExpr(
+        "file_path", "doc_no", "object_no", *FLAT_FIELDS, f"coalesce(reason, {_OBJECT_FAULT}) AS reason", *kept
     )

@@ -3,7 +3,6 @@
 import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from importlib.util import find_spec
 from io import BytesIO
 
 import numpy as np
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from boxframe.frames import materialize
 from boxframe.functions.jpeg import decode_jpeg
 from boxframe.functions.paths import file_name, parent_folder
-from boxframe.functions.picture_bytes import is_complete, read_header
+from boxframe.functions.picture_bytes import can_fill_its_size, is_complete, read_header
 from boxframe.functions.png import decode_png
 from boxframe.operators.rowwise import map_rows
 from boxframe.schemas import require_columns
@@ -21,11 +20,14 @@ from boxframe.schemas import require_columns
 Pixels = np.ndarray
 """8-bit values shaped (height, width, channels), with one channel or red, green and blue."""
 
+Picture = tuple[dict, Pixels | None]
+"""A file's columns without its content, and its pixels, or None if it is cut short or doesn't decode."""
+
 Decoder = Callable[[bytes], Pixels]
 PictureFunction = Callable[[dict, Pixels | None], Iterable[tuple]]
 
-# A header that claims more pixels than this is taken to be damaged, rather than allowed to exhaust an executor.
-MAX_PIXELS = 1 << 27
+# The session setting that chooses the decoder for all executors: 'builtin', or 'pillow', which is fast on photographs.
+DECODER_SETTING = "spark.boxframe.decoder"
 
 # What decoders raise on damaged data.
 _DAMAGE = (OSError, ValueError, LookupError, ArithmeticError, struct.error, zlib.error)
@@ -50,23 +52,41 @@ def catalog_pictures(files: DataFrame) -> DataFrame:
 
 
 def map_pictures(files: DataFrame, function: PictureFunction, schema: str, decoder: Decoder | None = None) -> DataFrame:
-    """The rows that `function` yields for each file, computed once and held.
+    """The rows that `function` yields for each `Picture`, computed once and held."""
+
+    def one_by_one(pictures: Iterator[Picture]) -> Iterator[tuple]:
+        return (row for picture in pictures for row in function(*picture))
+
+    return map_picture_stream(files, one_by_one, schema, decoder)
+
 
-    `function` gets the file's other columns as a dict, and its pixels, or None if it is cut short or doesn't decode.
-    A picture is decoded in the task that scans it, one at a time. Without a `decoder`, Pillow does that where an
-    executor has it, and else the built-in decoders, which are slow on photographs.
+def map_picture_stream(
+    files: DataFrame,
+    function: Callable[[Iterator[Picture]], Iterable[tuple]],
+    schema: str,
+    decoder: Decoder | None = None,
+) -> DataFrame:
+    """The rows that `function` yields for the pictures of each task, computed once and held.
+
+    A picture is decoded in the task that scans it, when `function` asks for it. Without a `decoder`, the session's
+    `DECODER_SETTING` chooses one, so the pixels never depend on which executor does the work.
     """
     require_columns(files, ["file_path", "content"], "picture files")
-    names = files.columns
+    names, chosen = files.columns, decoder or named_decoder(files.sparkSession.conf.get(DECODER_SETTING, "builtin"))
 
-    def visit(rows: Iterator[tuple]) -> Iterator[tuple]:
-        chosen = decoder or (_decode_with_pillow if find_spec("PIL") else decode_plainly)
+    def decode(rows: Iterator[tuple]) -> Iterator[Picture]:
         for row in rows:
             file = dict(zip(names, row))
-            pixels = _pixels_or_none(file.pop("content"), chosen)
-            yield from function(file, pixels)
+            yield file, _pixels_or_none(file.pop("content"), chosen)
+
+    return materialize(map_rows(files, lambda rows: function(decode(rows)), schema))
+
 
-    return materialize(map_rows(files, visit, schema))
+def named_decoder(name: str) -> Decoder:
+    decoders = {"builtin": decode_plainly, "pillow": decode_with_pillow}
+    if name not in decoders:
+        raise ValueError(f"{DECODER_SETTING} must be one of {', '.join(decoders)}, not {name!r}")
+    return decoders[name]
 
 
 def decode_plainly(content: bytes) -> Pixels:
@@ -74,9 +94,10 @@ def decode_plainly(content: bytes) -> Pixels:
     return decode_png(content) if content.startswith(b"\x89") else decode_jpeg(content)
 
 
-def _decode_with_pillow(content: bytes) -> Pixels:
+def decode_with_pillow(content: bytes) -> Pixels:
     from PIL import Image
 
+    Image.MAX_IMAGE_PIXELS = None
     picture = Image.open(BytesIO(content))
     if picture.mode.startswith("I"):
         return decode_png(content)  # Pillow would clip 16-bit grey instead of scaling it.
@@ -84,10 +105,9 @@ def _decode_with_pillow(content: bytes) -> Pixels:
 
 
 def _pixels_or_none(content: bytes, decoder: Decoder) -> Pixels | None:
-    if not is_complete(content):
+    if not is_complete(content) or not can_fill_its_size(content):
         return None
-    _, width, height = read_header(content)
     try:
-        return np.atleast_3d(decoder(content)) if width * height <= MAX_PIXELS else None
+        return np.atleast_3d(decoder(content))
     except _DAMAGE:
         return None

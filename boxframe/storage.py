@@ -16,6 +16,13 @@ _SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:/")
 # Ending of a file that is still being written.
 PARTIAL_SUFFIX = ".boxframe-partial"
 
+# Long files are streamed in chunks of this many bytes.
+CHUNK_BYTES = 1 << 20
+
+
+class DamagedFile(Exception):
+    """A file that reading again will not mend. The message is the short reason under which it is reported."""
+
 
 def qualify(spark: SparkSession, path: str) -> str:
     """The full address that Spark means by `path`, so that tasks resolve it to the same place."""
@@ -51,6 +58,9 @@ class Folder:
     def is_file(self, path: str = "") -> bool:
         return self._fs.get_file_info(self._locate(path)).is_file
 
+    def size(self, path: str = "") -> int:
+        return self._fs.get_file_info(self._locate(path)).size
+
     def entries(self, path: str = "") -> list[fs.FileInfo]:
         """The files and folders directly inside a subfolder; none if it doesn't exist."""
         return self._fs.get_file_info(fs.FileSelector(self._locate(path), allow_not_found=True))
@@ -63,6 +73,11 @@ class Folder:
             file.seek(offset)
             return file.read(n_bytes)
 
+    def chunks(self, path: str = "") -> Iterator[bytes]:
+        with self.open(path) as file:
+            while chunk := file.read(CHUNK_BYTES):
+                yield chunk
+
     @contextmanager
     def create(self, path: str) -> Iterator[pa.NativeFile]:
         """Open a file that gets its name only once it is complete. Missing parents are made."""

@@ -10,14 +10,17 @@ from boxframe.functions.geometry import DEFAULT_FRAME, Frame
 from boxframe.functions.paths import image_of_box_file, is_box_file
 from boxframe.limits import TRUTH_PART_ROWS
 from boxframe.operators.annotations import truth_boxes
-from boxframe.operators.joins import add_up, join_lookup
+from boxframe.operators.joins import add_up, where_listed
 from boxframe.operators.matching import DEFAULT_IOU, PREDICTION_COLUMNS, TRUTH_COLUMNS, match_by_confidence
 from boxframe.session import side_by_side
+from boxframe.sinks.packed_files import lookup_options
 from boxframe.sinks.tables import MAX_PARTS, StoredTable
 from boxframe.sources.box_files import PREDICTION_LINE, parse_box_files
 from boxframe.sources.pictures import catalog_pictures
 from boxframe.streaming.feeds import start
 
+_ROW_GROUP_BYTES = 128 << 10
+
 
 def keep_picture_catalog(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Append name, length, format and true size of every uploaded file, exactly once, to a catalogue."""
@@ -42,12 +45,9 @@ def keep_prediction_scores(
     """Score each arriving prediction file against val truth, and keep running totals per class.
 
     Both tables remember the last batch they hold, so a batch that is replayed after a stop counts once.
-    The truth is stored at every start, partitioned by a hash of the image, and a batch reads only its partitions.
+    The truth is stored at every start, partitioned by a hash of the image and sorted into small row groups.
     """
-    boxes = truth_boxes(annotations).select(*TRUTH_COLUMNS)
-    n_parts = 1 + boxes.count() // TRUTH_PART_ROWS.of(boxes)
-    by_part = boxes.withColumn("part", _part_of_image(n_parts)).hint("rebalance", "part")
-    StoredTable(feed.sparkSession, f"{output}/truth").replace(by_part, ["part"], n_parts=n_parts)
+    store_truth(annotations, f"{output}/truth")
 
     def score(batch: DataFrame, batch_id: int) -> None:
         tables = (StoredTable(batch.sparkSession, f"{output}/{name}") for name in ("files", "classes", "truth"))
@@ -80,11 +80,21 @@ def read_class_totals(spark: SparkSession, output: str) -> DataFrame:
     return StoredTable(spark, f"{output}/classes").read()
 
 
+def store_truth(annotations: DataFrame, folder: str) -> StoredTable:
+    """Store the val boxes for `truth_of_images`."""
+    boxes = truth_boxes(annotations).select(*TRUTH_COLUMNS)
+    n_parts = 1 + boxes.count() // TRUTH_PART_ROWS.of(boxes)
+    by_part = boxes.withColumn("part", _part_of_image(n_parts)).hint("rebalance", "part")
+    truth = StoredTable(annotations.sparkSession, folder, options=lookup_options("image_id", _ROW_GROUP_BYTES))
+    truth.replace(by_part.sortWithinPartitions("part", "image_id"), ["part"], n_parts=n_parts)
+    return truth
+
+
 def truth_of_images(truth: StoredTable, images: DataFrame) -> DataFrame:
-    """The stored truth boxes of some images, read from their partitions alone."""
+    """The stored truth boxes of some images, read from their partitions, and if few only from their row groups."""
     parts = images.select(_part_of_image(truth.note("n_parts"))).distinct().collect()
     nearby = truth.read().where(F.col("part").isin([part for (part,) in parts])).drop("part")
-    return join_lookup(nearby, images.select("image_id"), ["image_id"], "left_semi")
+    return where_listed(nearby, "image_id", images.select("image_id"))
 
 
 def _part_of_image(n_parts: int) -> Column:
