@@ -7,7 +7,6 @@ word's leftmost pair of lowest rank, until no pair is left to merge. Decoding is
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import cache
 from itertools import accumulate, chain, count, islice
 
 import duckdb
@@ -31,6 +30,7 @@ from boxframe.llm.arrays import (
     text_function,
 )
 from boxframe.llm.vocabularies import BYTE_LEVEL_PATTERN, read_ranks
+from boxframe.workers import PerWorker
 
 _MAX_KNOWN_WORDS = 600_000
 _TOKENS_PER_QUERY = 1 << 18
@@ -85,13 +85,13 @@ def encode(
 
     Each match of `pattern` is encoded on its own. Null and empty texts have no ids; repeated rows are each encoded.
     """
-    codec = docs.sparkSession.sparkContext.broadcast(Codec(ranks_file, pattern))
+    codec = PerWorker(docs.sparkSession, Codec(ranks_file, pattern))
     return docs.withColumn(output, text_function(lambda texts: codec.value.encode(texts), "array<int>")(text))
 
 
 def decode(docs: DataFrame, ranks_file: str, ids: str = "ids", output: str = "decoded") -> DataFrame:
     """Add the bytes that each list of ids stands for: none for a null or empty list, null if an id is unknown."""
-    codec = docs.sparkSession.sparkContext.broadcast(Codec(ranks_file))
+    codec = PerWorker(docs.sparkSession, Codec(ranks_file))
 
     def decoded(lists: pa.Array) -> pa.Array:
         return codec.value.decode(lists)
@@ -101,7 +101,7 @@ def decode(docs: DataFrame, ranks_file: str, ids: str = "ids", output: str = "de
 
 def round_trip(docs: DataFrame, ranks_file: str, text: str = "text", pattern: str = BYTE_LEVEL_PATTERN) -> DataFrame:
     """Add `ids` as `encode` does and `decoded` as `decode` does from them, in one visit to a Python worker."""
-    codec = docs.sparkSession.sparkContext.broadcast(Codec(ranks_file, pattern))
+    codec = PerWorker(docs.sparkSession, Codec(ranks_file, pattern))
 
     def there_and_back(texts: pa.Array) -> pa.Array:
         ids = codec.value.encode(texts)
@@ -111,7 +111,6 @@ def round_trip(docs: DataFrame, ranks_file: str, text: str = "text", pattern: st
     return docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]})
 
 
-@cache
 def _too_new_characters() -> str:
     """The letters and numbers of `regex` that the Unicode tables of `tiktoken` do not have yet."""
     everything = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "ignore")

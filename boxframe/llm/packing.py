@@ -22,6 +22,7 @@ from boxframe.frames import materialize, small_table
 from boxframe.llm.arrays import binary_array, bounds_of, owners_of, text_batches
 from boxframe.llm.vocabularies import BYTE_LEVEL_PATTERN, byte_of_letter, sections
 from boxframe.session import shuffle_partitions
+from boxframe.workers import PerWorker
 
 _SECTION_CHARS = 50_000
 # Outside these long-settled blocks, two libraries may disagree about what is a letter or a number.
@@ -35,7 +36,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     document's first is full. A null or empty text gives one piece that holds `end_id`. Rows with a null or repeated
     doc_id are cut like any other, and further columns are ignored.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(_Encoder(tokenizer_file))
+    encoder = PerWorker(docs.sparkSession, _Encoder(tokenizer_file))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):

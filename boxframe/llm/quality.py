@@ -28,6 +28,7 @@ from boxframe.llm.arrays import (
 )
 from boxframe.llm.samples import bounded_sample
 from boxframe.llm.words import Words, run_hashes, scramble, spelling, split_words
+from boxframe.workers import PerWorker
 
 _WORD_BITS = 22
 _WORD_SPELLING = spelling(string.whitespace + string.punctuation, lower_case=True)
@@ -112,7 +113,7 @@ def with_quality(docs: DataFrame, model: OrdinalModel, min_grade: int, min_proba
 
     Whole texts are scored, null as empty, and equal texts alike. A text exactly at `min_probability` is kept.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = PerWorker(docs.sparkSession, model)
 
     def rate(texts: pa.Array) -> pa.Array:
         tails = shared.value.tail_probabilities(texts)

@@ -17,6 +17,7 @@ from boxframe.llm.arrays import text_function
 from boxframe.llm.samples import bounded_sample
 from boxframe.llm.secret_features import SCREENING_PATTERN, Candidate, Lexicon, find_candidates
 from boxframe.session import new_work_folder
+from boxframe.workers import PerWorker
 
 REDACTION = "[REDACTED]"
 
@@ -97,7 +98,7 @@ def redact_secrets(
 
 
 def _scan(docs: DataFrame, model: SecretFilter, path: str | None, min_probability: float) -> Column:
-    shared, result_type = docs.sparkSession.sparkContext.broadcast(model), to_arrow_type(DataType.fromDDL(_SCAN))
+    shared, result_type = PerWorker(docs.sparkSession, model), to_arrow_type(DataType.fromDDL(_SCAN))
 
     def scan(texts: pa.Array, paths: pa.Array) -> pa.Array:
         # Arrow's automaton passes over texts without a candidate far faster than Python's matcher.

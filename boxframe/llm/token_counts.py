@@ -18,6 +18,7 @@ from tokenizers import Regex, normalizers, pre_tokenizers
 from boxframe.llm.arrays import PORTION_BYTES, bounds_of, portions, text_function
 from boxframe.llm.transducers import START, transduce
 from boxframe.llm.vocabularies import byte_of_letter, sections
+from boxframe.workers import PerWorker
 
 # The steps before BPE that the word splitter stands for, as a tokenizer file states them.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -46,7 +47,7 @@ def with_token_count(docs: DataFrame, tokenizer_file: str, text: str = "text", o
     tokens, and long ones are counted in sections. Repeated rows are each counted. A tokenizer file of another kind
     than lower-casing BPE with word ends raises ValueError.
     """
-    counter = docs.sparkSession.sparkContext.broadcast(TokenCounter(tokenizer_file))
+    counter = PerWorker(docs.sparkSession, TokenCounter(tokenizer_file))
     return docs.withColumn(output, text_function(lambda texts: counter.value.count(texts), "bigint")(text))
 
 
