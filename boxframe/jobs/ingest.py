@@ -71,18 +71,16 @@ def number_annotations(flat: DataFrame) -> DataFrame:
     return with_position(flat, [], ["file_path", "doc_no", "object_no"], "annotation_id")
 
 
-def merge_deliveries(
-    annotations: DataFrame, documents: DataFrame, output: str, n_shards: int | None = None
-) -> DataFrame:
+def merge_deliveries(annotations: DataFrame, documents: DataFrame, output: str, min_shards: int = 1) -> DataFrame:
     """Upsert delivered documents into the table in `output`, which starts out as a copy of `annotations`.
 
     The table is divided into shards by a hash of the image, and a merge reads and rewrites only the shards of the
-    delivered names. Their number follows from the first table's size; naming a larger one rewrites all rows once.
+    delivered names. Their number follows from the first table's size; a larger `min_shards` rewrites all rows once.
     The whole merge becomes visible at once, and merging the same documents again changes nothing.
     """
     table = StoredTable(annotations.sparkSession, output)
     current, n_stored = table.read() if table.exists() else annotations, table.note("n_shards") or 0
-    n_shards = max(n_shards or 0, n_stored) or min(1 + current.count() // TABLE_PART_ROWS.of(current), _MAX_SHARDS)
+    n_shards = max(min_shards, n_stored or min(1 + current.count() // TABLE_PART_ROWS.of(current), _MAX_SHARDS))
     shards = [str(number) for number in range(n_shards)]
     if n_shards == n_stored:
         touched = {shard for (shard,) in documents.select(_shard_of("name", n_shards)).distinct().collect()}

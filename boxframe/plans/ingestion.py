@@ -1,6 +1,7 @@
 """Queries that bring labels and predictions in from other formats, and write them out again."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boxframe.jobs.box_files import (
     export_prediction_records,
@@ -9,6 +10,7 @@ from boxframe.jobs.box_files import (
     ingest_prediction_folder,
 )
 from boxframe.jobs.coco import export_coco, ingest_coco
+from boxframe.jobs.coco_merge import merge_coco
 from boxframe.jobs.ingest import ingest_labels, merge_deliveries
 from boxframe.operators.documents import first_documents, flatten_documents
 from boxframe.plans.road_dataset import dataset_settings, read_bodies, read_tables
@@ -33,6 +35,15 @@ def merge_label_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_deliveries(annotations, documents, new_work_folder(spark, "merged"))
 
 
+def merge_newest_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same table in two steps, of which the second merges the newest delivery and rewrites only its shards."""
+    annotations, documents = read_tables(spark, data_dir, "annotations", "label_docs")
+    saved_at, output = F.unix_micros("labelled_at"), new_work_folder(spark, "merged")
+    is_newest = saved_at == documents.agg(F.max(saved_at)).first()[0]
+    merge_deliveries(annotations, documents.where(~is_newest), output, min_shards=16)
+    return merge_deliveries(annotations, documents.where(is_newest), output)
+
+
 def reload_annotation_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """The annotation table after a trip through CSV, in which 'NA', 'None' and empty text become null."""
     cache = CsvCache(spark, new_work_folder(spark, "csv-cache"))
@@ -44,6 +55,12 @@ def ingest_coco_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_coco(read_bodies(spark, data_dir, "coco_files"), new_work_folder(spark, "coco-boxes")).accepted
 
 
+def merge_coco_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All COCO documents merged into one per split with fresh ids; its entries and bare images as read back."""
+    files, class_names = read_bodies(spark, data_dir, "coco_files"), read_table(spark, data_dir, "class_names")
+    return merge_coco(files, class_names, new_work_folder(spark, "coco-merged"))
+
+
 def export_coco_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The annotations written as COCO documents, one row per entry as read back."""
     annotations, class_names = read_tables(spark, data_dir, "annotations", "class_names")

@@ -30,6 +30,8 @@ SELECT * EXCLUDE (image_path, img_width, img_height) FROM annotations
 WHERE image_id NOT IN (SELECT name FROM label_docs)
 """
 
+MERGE_NEWEST_DELIVERY = MERGE_LABEL_DELIVERIES
+
 _AS_RELOADED = ", ".join(
     f"CASE WHEN {name} NOT IN ('NA', 'None', '') THEN {name} END AS {name}"
     for name in ("weather", "timeofday", "scene", "category", "traffic_light_color")
@@ -47,7 +49,7 @@ def _coco_list(name: str) -> str:
 COCO_RECORDS = f"""
 coco_images AS (
     SELECT file_path, split, (item ->> 'id')::BIGINT AS id, item ->> 'file_name' AS image_id,
-        (item ->> 'width')::INT AS img_width, (item ->> 'height')::INT AS img_height
+        (item ->> 'width')::INT AS img_width, (item ->> 'height')::INT AS img_height, entry_no AS listing_no
     FROM {_coco_list("images")} WHERE id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY file_path, id ORDER BY entry_no) = 1),
 coco_categories AS (
@@ -69,6 +71,19 @@ SELECT file_path, entry_no, split, image_id, img_width, img_height, coalesce(nam
 FROM coco_boxes
 """
 
+MERGE_COCO_FILES = f"""
+WITH {COCO_RECORDS},
+images AS (
+    SELECT *, row_number() OVER (PARTITION BY split ORDER BY file_path, listing_no) AS coco_image_id FROM coco_images),
+entries AS (
+    SELECT file_path, id, row_number() OVER (PARTITION BY split ORDER BY file_path, entry_no) AS entry_id,
+        class_names.*, bbox
+    FROM coco_boxes JOIN class_names ON name = category)
+SELECT split, coco_image_id, entry_id, image_id AS file_name, img_width AS width, img_height AS height,
+    category_id, category, bbox[1] AS x, bbox[2] AS y, bbox[3] AS w, bbox[4] AS h
+FROM images LEFT JOIN entries USING (file_path, id)
+"""
+
 EXPORT_COCO_ANNOTATIONS = f"""
 SELECT annotation_id, split, image_id AS file_name, coco_image_id, category_id,
     bbox_x1 AS x, bbox_y1 AS y, bbox_x2 - bbox_x1 AS w, bbox_y2 - bbox_y1 AS h

@@ -18,6 +18,7 @@ LOW_LIMITS = {
     limits.EXTENT_BYTES.setting: 50,
     limits.LONG_FILE_BYTES.setting: 200,
     limits.TRUTH_PART_ROWS.setting: 5,
+    limits.TABLE_PART_ROWS.setting: 40,
 }
 
 

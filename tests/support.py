@@ -53,6 +53,16 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(df: DataFrame) -> int:
+    """How many rows the file scans hand on while `df` is computed. Skipped row groups and pages don't count."""
+    with settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = df.select("*")
+        fresh.collect()
+        leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def files_under(folder: Path) -> dict[str, bytes]:
     return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
 
