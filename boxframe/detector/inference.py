@@ -7,7 +7,7 @@ thinned in the task that decodes it, so only kept detections are ever shuffled.
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boxframe.detector.networks import DEFAULT_BATCH_SIZE, Detector, with_candidates
@@ -61,6 +61,14 @@ def detect_objects(
     return detections
 
 
+def read_detections_by_file(spark: SparkSession, output: str) -> DataFrame:
+    """What `detect_objects` stored: a row per detection, and one with only its `status` per file that has none."""
+    files, detections = (StoredTable(spark, f"{output}/{name}").read() for name in ("files", "detections"))
+    named = files.select("file_path", file_name("file_path").alias("image_id"), "status")
+    found = detections.select("file_path", "detection_no", "category_id", "category", *CORNERS, "pred_conf")
+    return named.join(found, "file_path", "left")
+
+
 def _with_saved_file(files: DataFrame) -> DataFrame:
     """Of pictures that differ only in their extension, the first gets the plain name and the others add a hash."""
     plain = F.ltrim(text_file_in(parent_folder("file_path"), "file_path"), F.lit("/"))

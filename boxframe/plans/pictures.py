@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxframe.detector.examples import TrainingData
-from boxframe.detector.inference import detect_objects, draw_detections, validate_on_folder
-from boxframe.detector.training import train, tune
+from boxframe.detector.export import export_onnx
+from boxframe.detector.inference import detect_objects, draw_detections, read_detections_by_file, validate_on_folder
+from boxframe.detector.training import load_best, train, tune
 from boxframe.jobs import rendering
+from boxframe.jobs.label_review import draw_label_files
+from boxframe.jobs.packing import pack_table
 from boxframe.jobs.pictures import measure_pictures, profile_brightness
 from boxframe.operators.annotations import in_split
 from boxframe.operators.file_checks import find_pictures
 from boxframe.operators.overlays import overlay_rectangles
+from boxframe.operators.profiles import first_unlabelled_images
 from boxframe.plans.road_dataset import (
     IMAGE_FOLDERS,
     OCCLUDED_CARS_AT_NIGHT,
@@ -46,6 +50,14 @@ def locate_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_pictures(*read_tables(spark, data_dir, "annotations", "image_files"), PICTURE_ROOT)
 
 
+def fetch_unlabelled_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all pictures for lookups, and fetch by name every copy of the first ten unlabelled images."""
+    annotations, pictures = read_tables(spark, data_dir, "annotations", "image_files")
+    names = [image.image_id for image in first_unlabelled_images(annotations, 10).collect()]
+    found = pack_table(pictures, new_work_folder(spark, "packed")).find(names)
+    return found.selectExpr("file_name AS image_id", "file_path", "n_bytes", "sha2(content, 256) AS sha256")
+
+
 def profile_image_brightness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and brightness of the decoded pictures per folder and resolution."""
     return profile_brightness(_pictures(spark, data_dir), new_work_folder(spark, "brightness"))
@@ -72,6 +84,12 @@ def render_label_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return rendering.draw_sampled_labels(*tables, new_work_folder(spark, "label-samples"))
 
 
+def render_label_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every annotated picture saved with the named boxes of its label file; a row per image."""
+    tables = read_tables(spark, data_dir, "image_files", "annotations", "label_files", "class_names")
+    return draw_label_files(*tables, new_work_folder(spark, "label-review"))
+
+
 def render_review_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty random images, twenty random rows and eight occluded cars at night, saved with their boxes."""
     tables = read_tables(spark, data_dir, "image_files", "annotations")
@@ -94,10 +112,19 @@ def tune_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     return tune(_training_data(spark, data_dir), new_work_folder(spark, "tuning"))
 
 
+def export_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the built-in detector and export it as ONNX; per picture, how the exported model agrees with it."""
+    data, output = _training_data(spark, data_dir), new_work_folder(spark, "export")
+    train(data, f"{output}/training")
+    return export_onnx(load_best(spark, f"{output}/training"), data.class_names, data.pictures, output)
+
+
 def predict_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the supplied detector finds in every picture."""
+    """What the supplied detector finds in every file, with a row for each that is unreadable or shows nothing."""
     detector, class_names = supplied_detector(spark, data_dir), read_table(spark, data_dir, "class_names")
-    return detect_objects(_pictures(spark, data_dir), detector, class_names, new_work_folder(spark, "detections"))
+    output = new_work_folder(spark, "detections")
+    detect_objects(_pictures(spark, data_dir), detector, class_names, output)
+    return read_detections_by_file(spark, output)
 
 
 def render_detections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,12 @@ LEFT JOIN (SELECT file_path FROM image_files WHERE starts_with(file_path, 'data/
 GROUP BY image_id
 """
 
+FETCH_UNLABELLED_PICTURES = """
+SELECT image_id, file_path, octet_length(content) AS n_bytes, sha256(content) AS sha256
+FROM (SELECT image_id FROM annotations WHERE category IS NULL GROUP BY image_id ORDER BY min(annotation_id) LIMIT 10)
+JOIN image_files ON image_id = string_split(file_path, '/')[-1]
+"""
+
 _WHOLE_PIXELS = ", ".join(f"trunc(bbox_{corner})::BIGINT AS {corner}" for corner in ("x1", "y1", "x2", "y2"))
 OVERLAY_BOXES = f"""
 SELECT 'truth' AS source, annotation_id AS row_id, NULL AS run_name, image_id, category, 'green' AS color,

@@ -10,7 +10,7 @@ from pyspark.sql import Row
 
 from boxframe.detector import training
 from boxframe.detector.examples import TrainingData
-from boxframe.detector.inference import detect_objects, validate_on_folder
+from boxframe.detector.inference import detect_objects, read_detections_by_file, validate_on_folder
 from boxframe.detector.networks import OnnxDetector, with_mirror_image
 from boxframe.detector.regions import RegionDetector, find_regions
 from boxframe.detector.training import TrainingSettings, load_best, train
@@ -142,6 +142,12 @@ def test_inference_drops_weak_and_overlapping_boxes_and_sets_bad_files_aside(spa
     lines = b"1 0.25 0.5 0.5 1.0 0.5\n9 0.75 0.25 0.5 0.5 0.25\n"
     assert published_files(spark, tmp_path / "labels") == {"x/a.txt": lines}
     assert rows_of(StoredTable(spark, f"{tmp_path}/unreadable").read()) == [("empty.jpg",)]
+    assert rows_of(read_detections_by_file(spark, str(tmp_path)), "image_id", "status", "detection_no", "bbox_x2") == [
+        ("a.png", "ok", 0, 10),
+        ("a.png", "ok", 1, 20),
+        ("dark.png", "no_detections", None, None),
+        ("empty.jpg", "unreadable", None, None),
+    ]
     detect_objects(pictures, detector, class_names(spark), str(tmp_path), min_confidence=0.9)
     assert published_files(spark, tmp_path / "labels") == {}
 
@@ -199,7 +205,7 @@ def looped(spark, data_root) -> tuple[list[Row], list[Row]]:
 
 def test_the_supplied_networks_detections_equal_the_loop(spark, data_root, looped):
     expected = [(row.image_id, row.category, row.pred_conf) for row in looped[0] if row.pred_conf >= 0.25]
-    found = in_folder(predict_images(spark, str(data_root / "sf0.01")), IMAGE_FOLDERS["val"])
+    found = in_folder(predict_images(spark, str(data_root / "sf0.01")), IMAGE_FOLDERS["val"]).where("status = 'ok'")
     drawn = render_detections(spark, str(data_root / "sf0.01"))
     assert len(expected) > 1000
     assert_same_rows(found.select("image_id", "category", "pred_conf"), expected)
