@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boxframe.evaluation import curves, errors, scores
 from boxframe.evaluation.bootstrap import f1_intervals
+from boxframe.evaluation.bucketed import EvaluationTables
 from boxframe.evaluation.miss_factors import fit_miss_factors
 from boxframe.jobs.evaluation import calibrate, score_against_label_folder, score_prediction_folder, validate
 from boxframe.operators.matching import TRUTH_COLUMNS
@@ -37,6 +38,13 @@ def match_by_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation_of(spark, data_dir).matches().drop("pred_conf")
 
 
+def match_in_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same matches from tables that are first stored in buckets of images, so that matching takes no shuffle."""
+    annotations, predictions = read_tables(spark, data_dir, "annotations", "predictions")
+    tables = EvaluationTables(spark, new_work_folder(spark, "buckets"))
+    return tables.replace_truth(annotations).replace_runs(predictions).evaluation().matches().drop("pred_conf")
+
+
 def suppress_overlapping_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confident predictions that survive non-maximum suppression."""
     return suppress_overlaps(confident(read_table(spark, data_dir, "predictions"))).drop(*CORNERS)

@@ -90,6 +90,8 @@ SELECT pred_id, run_name, p.image_id, p.category, hit AS tp, annotation_id, CASE
 FROM matched p LEFT JOIN truth t USING (annotation_id)
 """
 
+MATCH_IN_BUCKETS = MATCH_BY_CONFIDENCE
+
 SUPPRESS_OVERLAPPING_PREDICTIONS = f"""
 WITH RECURSIVE ranked AS (
     SELECT *, row_number() OVER (PARTITION BY run_name, image_id, category_id ORDER BY pred_conf DESC, pred_id) AS turn

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from boxframe.jobs.pictures import audit_training_folder
+from boxframe.jobs.tensors import TrainingTensors, describe_samples
 from boxframe.jobs.training_set import export_labels, prepare_training_folder, store_training_samples, write_manifest
 from boxframe.operators import batching
 from boxframe.operators.annotations import find_faults, with_geometry
 from boxframe.operators.classes import build_class_map, encode_classes, train_class_ids
 from boxframe.operators.file_checks import count_files_by_image, find_stale_labels
+from boxframe.operators.joins import union_all
 from boxframe.plans.road_dataset import dataset_settings, read_bodies, read_tables
+from boxframe.schemas import SPLITS
 from boxframe.session import new_work_folder
-from boxframe.sources.tables import read_table
+from boxframe.sources.tables import read_table, spread_over_cores
 
 
 def class_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +70,14 @@ def collate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return batching.collate(batching.assign_batches(samples, shuffle=False))
 
 
+def load_pixel_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The annotated pictures stored as tensors; each sample as the loader gives it, with its mean pixel values."""
+    annotations, pictures = read_tables(spark, data_dir, "annotations", "image_files")
+    tensors = TrainingTensors(spark, new_work_folder(spark, "tensors"))
+    tensors.replace(annotations, spread_over_cores(pictures))
+    return union_all(*(describe_samples(tensors.loader(split)) for split in SPLITS))
+
+
 def annotation_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every annotation that would spoil a label file or an evaluation, once per fault."""
     faults = find_faults(*read_tables(spark, data_dir, "annotations", "class_names"))

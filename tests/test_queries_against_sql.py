@@ -45,6 +45,8 @@ def test_query_equals_its_sql(comparisons, name):
         "collate_batches",
         "export_coco_annotations",
         "export_prediction_files",
+        "match_in_buckets",
+        "merge_coco_files",
         "merge_label_deliveries",
         "profile_box_overlap",
         "stale_label_files",
