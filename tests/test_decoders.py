@@ -5,9 +5,12 @@ import random
 import numpy as np
 import pytest
 
+from boxframe.functions.jpeg_writer import encode_jpeg
 from boxframe.functions.png import decode_png
-from boxframe.sources.pictures import _pixels_or_none, decode_plainly
-from tests.tiny_dataset import grey_jpeg, png_file
+from boxframe.jobs.pictures import profile_brightness
+from boxframe.sources.pictures import DECODER_SETTING, _pixels_or_none, decode_plainly, decode_with_pillow
+from tests.support import rows_of, settings
+from tests.tiny_dataset import NOON, flat_png, grey_jpeg, png_file, table
 
 _Y, _X = np.indices((45, 70))
 # Smooth colours under grey noise, with an even corner.
@@ -106,3 +109,29 @@ def test_damage_never_raises(spark):
         pixels = _pixels_or_none(bytes(damaged), decode_plainly)
         assert pixels is None or pixels.dtype == np.uint8 and pixels.shape[2] in (1, 3)
     assert _pixels_or_none(grey_jpeg(64, 64)[:-9] + b"\xff\xd9", decode_plainly) is None
+
+
+def test_a_huge_picture_is_decoded_and_a_header_that_only_claims_to_be_one_is_not(spark, tmp_path):
+    # The last two headers are made up to claim far more pixels than their files hold.
+    boastful = grey_jpeg(8, 8).replace(b"\x08\0\x08\0\x08", b"\x08\xf0\0\xf0\0")
+    contents = [flat_png(11_600, 11_600, 77), png_file(2**30, 2**30, 8, 0, b"\0a"), boastful]
+    files = table(spark, "image_files", [(f"x/{n}", NOON, content) for n, content in enumerate(contents)])
+    assert rows_of(profile_brightness(files, str(tmp_path)), "width", "n_files", "mean_brightness") == [(11_600, 1, 77)]
+
+
+def test_the_session_chooses_the_decoder_before_any_task_runs(spark, tmp_path):
+    with settings(spark, {DECODER_SETTING: "fastest"}), pytest.raises(ValueError, match="builtin, pillow"):
+        profile_brightness(table(spark, "image_files", []), str(tmp_path))
+
+
+def test_pillow_agrees_with_the_built_in_decoders(spark):
+    pytest.importorskip("PIL")
+    for content in (flat_png(5, 3), java_jpeg(spark, TEXTURED, progressive=False, quality=0.9)):
+        assert np.abs(np.atleast_3d(decode_with_pillow(content)).astype(int) - decode_plainly(content)).mean() < 2
+
+
+@pytest.mark.parametrize("shape", [(1, 1), (45, 70), (16, 16)])
+def test_written_jpeg_files_are_read_by_java(spark, shape):
+    noise = np.random.default_rng(1).choice(np.uint8([0, 255]), (*shape, 3))
+    for pixels in (noise, TEXTURED[: shape[0], : shape[1]].astype(np.uint8)):
+        assert np.abs(java_pixels(spark, encode_jpeg(pixels)).astype(int) - pixels).mean() < 4

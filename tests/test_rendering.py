@@ -1,6 +1,7 @@
 """Pictures saved for review, pixel by pixel."""
 
 import random
+import re
 from pathlib import Path
 
 import numpy as np
@@ -10,11 +11,12 @@ from boxframe.detector.inference import draw_detections
 from boxframe.functions.drawing import COLORS, lettering
 from boxframe.functions.paths import label_folder
 from boxframe.functions.png import decode_png
+from boxframe.jobs import rendering
 from boxframe.jobs.rendering import draw_contact_sheets, draw_review_samples, draw_sampled_labels
 from boxframe.plans import pictures as queries
 from boxframe.plans.road_dataset import IMAGE_FOLDERS, PICTURE_ROOT
 from boxframe.plans.training_data_sql import AUDIT_LABEL_FILES
-from tests.support import published_files, rows_of, run_sql
+from tests.support import physical_plan, published_files, rows_of, run_sql
 from tests.tiny_dataset import NOON, annotation, class_names, flat_png, grey_jpeg, prediction, table, write_tables
 
 VAL = IMAGE_FOLDERS["val"]
@@ -47,7 +49,7 @@ def assert_shows(file: Path, expected: np.ndarray) -> None:
     assert np.array_equal(decode_png(file.read_bytes()), expected)
 
 
-def test_every_val_file_is_drawn_or_reported_even_without_annotations(spark, tmp_path, monkeypatch):
+def test_every_val_file_is_drawn_or_reported_even_without_annotations(spark, tmp_path, monkeypatch, either_plan):
     rng = random.Random(2)
     boxes = [tuple(rng.uniform(-30, 180) for _ in range(4)) for _ in range(30)] + [(0, 0, 149, 99), (-1e12, 5, 1e12, 5)]
     truth = [annotation(n, box) for n, box in enumerate(boxes[10:] * 2)]
@@ -75,6 +77,15 @@ def test_every_val_file_is_drawn_or_reported_even_without_annotations(spark, tmp
     assert_shows(tmp_path / saved["new.jpg"], outlined(20, 20, 100, red=[(1, 1, 9, 9)]))
 
 
+def test_overlays_scan_the_bytes_of_the_pictures_once(spark, odd_rows, monkeypatch):
+    plans = []
+    for name in ("map_pictures", "catalog_pictures"):
+        work = getattr(rendering, name)
+        monkeypatch.setattr(rendering, name, lambda *own, work=work: plans.append(physical_plan(own[0])) or work(*own))
+    queries.render_box_overlays(spark, str(odd_rows))
+    assert len(re.findall(r"FileScan parquet \[[^]]*content", "".join(plans))) == 1
+
+
 def test_sampled_pictures_show_the_good_lines_of_their_label_files(spark, odd_rows):
     n_lines = dict(run_sql(f"SELECT image_id, count(x1) FROM ({AUDIT_LABEL_FILES}) GROUP BY ALL", odd_rows)[1])
     report = queries.render_label_samples(spark, str(odd_rows)).collect()

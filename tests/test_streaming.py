@@ -7,10 +7,11 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
+from boxframe.limits import TRUTH_PART_ROWS
 from boxframe.sinks.tables import StoredTable
 from boxframe.streaming import files, labels
 from boxframe.streaming.feeds import replay_table, watch_files, watch_folder
-from tests.support import physical_plan, rows_of, settings, write_files
+from tests.support import physical_plan, rows_of, rows_scanned, settings, write_files
 from tests.tiny_dataset import NOON, SCHEMAS, annotation, class_names, document, flat_png, table
 
 FIRST = [document(1, "a", ["car", "car"], hours=20), document(2, "b", None)]
@@ -85,6 +86,17 @@ def test_a_batch_reads_only_its_part_of_the_truth(spark, tmp_path, low_limits):
     assert re.search(r"PartitionFilters: \[[^]]*part#\d+L = \d+", physical_plan(boxes))
 
 
+def test_a_batch_that_touches_every_part_reads_only_its_row_groups(spark, tmp_path):
+    boxes = table(spark, "annotations", [annotation(0, (0, 0, 9, 9))]).drop("annotation_id", "image_id", "bbox_x2")
+    numbered = boxes.selectExpr("*", "explode(sequence(0L, 599999L)) AS annotation_id")
+    truth = numbered.selectExpr("*", "md5(string(annotation_id div 10)) AS image_id", "sqrt(annotation_id) AS bbox_x2")
+    with settings(spark, {TRUTH_PART_ROWS.setting: 400_000}):
+        stored = files.store_truth(truth, str(tmp_path))
+    found = files.truth_of_images(stored, truth.where("annotation_id % 75000 = 0"))
+    assert stored.read().join(found, "annotation_id", "left_semi").select("part").distinct().count() == 2
+    assert found.count() == 80 and rows_scanned(found) < 60_000
+
+
 def test_every_upload_is_catalogued_once_even_if_unreadable(spark, run_with_stops):
     deliveries = [[("x/a.jpg", NOON, flat_png(3, 2))], [("b.jpg", NOON, b"")]]
     output = run_with_stops("image_files", deliveries, files.keep_picture_catalog)
