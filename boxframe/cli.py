@@ -8,15 +8,20 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 
 from boxframe.detector.examples import TrainingData
+from boxframe.detector.export import export_onnx
 from boxframe.detector.inference import detect_objects, draw_detections, validate_on_folder
-from boxframe.detector.networks import Detector, load_detector, with_mirror_image
+from boxframe.detector.networks import DEFAULT_BATCH_SIZE, Detector, load_detector, with_mirror_image
 from boxframe.detector.regions import DEFAULT_IMAGE_SIZE
-from boxframe.detector.training import TRIAL_SETTINGS, TrainingSettings, train, tune
+from boxframe.detector.training import TRIAL_SETTINGS, TrainingSettings, load_best, train, tune
 from boxframe.frames import materialize
 from boxframe.functions.paths import label_folder
 from boxframe.jobs.analysis import analyse_dataset
+from boxframe.jobs.coco_merge import merge_coco
 from boxframe.jobs.evaluation import score_prediction_folder
 from boxframe.jobs.ingest import ingest_labels, number_annotations
+from boxframe.jobs.label_review import draw_label_files
+from boxframe.jobs.packing import pack_folder, unpack_archives
+from boxframe.jobs.tensors import TrainingTensors
 from boxframe.jobs.training_set import prepare_training_folder
 from boxframe.operators.joins import union_all
 from boxframe.operators.matching import DEFAULT_IOU
@@ -27,7 +32,9 @@ from boxframe.session import build_session
 from boxframe.settings import DatasetSettings
 from boxframe.sinks.manifest import Manifest
 from boxframe.sinks.tables import store
+from boxframe.sources.coco import read_coco_files
 from boxframe.sources.folders import read_binary_files, read_text_files
+from boxframe.sources.picture_headers import scan_picture_headers
 from boxframe.storage import Folder, qualify
 
 
@@ -37,6 +44,21 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     return store(result, args.output) if args.output else result
 
 
+def _unpack(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Unpack ZIP archives into a packed file table, and show what is damaged."""
+    return unpack_archives(spark, dict(args.bundle), args.output).problems()
+
+
+def _pack(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Pack the files of a folder into a table from which they can be fetched by name."""
+    return pack_folder(spark, args.folder, args.output).listing()
+
+
+def _catalog(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store the format and size of every picture in a folder, reading only the headers."""
+    return store(scan_picture_headers(spark, args.folder), args.output)
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Flatten the raw label files into the annotation table."""
     return ingest_labels(spark, args.config, args.output, args.force).accepted
@@ -53,6 +75,26 @@ def _prepare(spark: SparkSession, args: Namespace) -> DataFrame:
     return lines.selectExpr("count(DISTINCT file_path) AS n_files", "count(line_no) AS n_lines")
 
 
+def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge COCO documents into one per split, with the classes of a prepared dataset."""
+    files = read_coco_files(spark, {split: getattr(args, split) for split in SPLITS})
+    return merge_coco(files, _class_names(spark, args), f"{args.output}/coco")
+
+
+def _review(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Save every annotated picture of a prepared dataset with the boxes of its label file."""
+    pictures, labels, class_names, *_ = _training_data(spark, args)
+    output = f"{args.output}/review"
+    return draw_label_files(pictures, _annotations(spark, args), labels, class_names, output, args.config.frame)
+
+
+def _tensors(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Decode the annotated pictures into the tensors that a loader reads."""
+    tensors = TrainingTensors(spark, f"{args.output}/tensors")
+    tensors.replace(_annotations(spark, args), _pictures(spark, args), args.config.frame)
+    return tensors.samples().accepted.groupBy("split").count()
+
+
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train the built-in detector on a prepared dataset, or resume its training."""
     return train(_training_data(spark, args), f"{args.output}/training", _training_settings(args), force=args.force)
@@ -64,23 +106,30 @@ def _tune(spark: SparkSession, args: Namespace) -> DataFrame:
     return tune(data, f"{args.output}/tuning", args.trials, settings, args.force).sort("f1", ascending=False)
 
 
+def _export(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Export the trained detector as an ONNX file, once it agrees with the library on all val pictures."""
+    detector, pictures = load_best(spark, f"{args.output}/training"), _pictures(spark, args, ["val"])
+    return export_onnx(detector, _class_names(spark, args), pictures, f"{args.output}/export")
+
+
 def _predict(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a trained model (.json) or a network (.onnx) over a folder of pictures."""
     inputs = read_binary_files(spark, args.pictures), _detector(spark, args), _class_names(spark, args)
-    return detect_objects(*inputs, f"{args.output}/predictions", args.confidence)
+    return detect_objects(*inputs, f"{args.output}/predictions", args.confidence, batch_size=args.batch_size)
 
 
 def _render(spark: SparkSession, args: Namespace) -> DataFrame:
     """Save the pictures of a folder with a model's detections drawn on them."""
     inputs = read_binary_files(spark, args.pictures), _detector(spark, args), _class_names(spark, args)
-    return draw_detections(*inputs, args.subfolder, f"{args.output}/rendered", args.confidence)
+    output = f"{args.output}/rendered"
+    return draw_detections(*inputs, args.subfolder, output, args.confidence, batch_size=args.batch_size)
 
 
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Measure a model's average precision on the val split of a prepared dataset."""
     pictures, labels, class_names, folders, _ = _training_data(spark, args, ["val"])
-    output = f"{args.output}/validation"
-    return validate_on_folder(pictures, labels, _detector(spark, args), class_names, folders["val"], output)
+    inputs = pictures, labels, _detector(spark, args), class_names
+    return validate_on_folder(*inputs, folders["val"], f"{args.output}/validation", batch_size=args.batch_size)
 
 
 def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -105,11 +154,20 @@ def _detector(spark: SparkSession, args: Namespace) -> Detector:
     return with_mirror_image(detector) if args.mirror else detector
 
 
-def _training_data(spark: SparkSession, args: Namespace, splits: Sequence[str] = SPLITS) -> TrainingData:
-    root, folders = args.config.root, {split: args.config.image_folders[split] for split in splits}
+def _annotations(spark: SparkSession, args: Namespace) -> DataFrame:
+    return materialize(number_annotations(ingest_labels(spark, args.config, args.output).accepted))
+
+
+def _pictures(spark: SparkSession, args: Namespace, splits: Sequence[str] = SPLITS) -> DataFrame:
+    root, folders = args.config.root, args.config.image_folders
     if not root:
         raise ValueError("Missing required settings: root")
-    pictures = union_all(*(read_binary_files(spark, root, folder) for folder in folders.values()))
+    return union_all(*(read_binary_files(spark, root, folders[split]) for split in splits))
+
+
+def _training_data(spark: SparkSession, args: Namespace, splits: Sequence[str] = SPLITS) -> TrainingData:
+    root, folders = args.config.root, {split: args.config.image_folders[split] for split in splits}
+    pictures = _pictures(spark, args, splits)
     labels = union_all(*(read_text_files(spark, root, label_folder(folder)) for folder in folders.values()))
     return TrainingData(pictures, materialize(labels), _class_names(spark, args), folders)
 
@@ -139,6 +197,18 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("--data", required=True, help="the folder with the tables")
     query.add_argument("--output", help="a folder to store the result in")
 
+    unpack, *on_folders = add(_unpack), add(_pack), add(_catalog)
+    bundle = {"metavar": ("NAME", "ARCHIVES"), "help": "a name, and an archive or a folder of them; may be repeated"}
+    unpack.add_argument("--bundle", required=True, nargs=2, action="append", **bundle)
+    for command in on_folders:
+        command.add_argument("--folder", required=True)
+    for command in (unpack, *on_folders):
+        command.add_argument("--output", required=True, help="the folder to store the table in")
+
+    merge, *_ = [add_job(run) for run in (_merge, _review, _tensors, _export)]
+    for split in SPLITS:
+        merge.add_argument(f"--{split}", required=True, help=f"the {split} document, or a folder of them")
+
     *_, training, tuning = resumable = [add_job(run) for run in (_ingest, _analyse, _prepare, _train, _tune)]
     for command in resumable:
         command.add_argument("--force", action="store_true", help="don't reuse what earlier runs stored")
@@ -153,6 +223,7 @@ def build_parser() -> argparse.ArgumentParser:
     for command in (predict, render, validate):
         command.add_argument("--model", required=True)
         command.add_argument("--image-size", type=int, default=DEFAULT_IMAGE_SIZE, help="a network's input size")
+        command.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE, help="pictures per model call")
         command.add_argument("--mirror", action="store_true", help="look at the mirrored pictures too")
     for command in (predict, render):
         command.add_argument("--pictures", required=True, help="a folder of pictures, or a packed file table")

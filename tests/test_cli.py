@@ -1,14 +1,18 @@
 """The command line, from raw labels and made-up pictures in real folders down to scores."""
 
 import json
+import shutil
 
 import pytest
 
 from boxframe.cli import main
 from boxframe.functions.picture_bytes import encode_png
+from boxframe.jobs.coco_merge import load_merged_coco
+from boxframe.jobs.tensors import TrainingTensors
+from boxframe.sinks.packed_files import PackedFiles
 from boxframe.sinks.tables import StoredTable
 from tests.support import published_files, rows_of, write_files
-from tests.tiny_dataset import CLASSES, exported_document, exported_object, scene
+from tests.tiny_dataset import CLASSES, exported_document, exported_object, flat_png, scene
 
 
 def test_from_raw_labels_to_scores(spark, tmp_path):
@@ -37,7 +41,11 @@ def test_from_raw_labels_to_scores(spark, tmp_path):
     main(["prepare", *common])
     main(["train", *common, "--epochs", "6", "--image-size", "96", "--batch-size", "4", "--shards", "2"])
     model = ["--model", f"{output}/training/best.json"]
-    main(["validate", *common, *model])
+    for command in ("review", "tensors", "export"):
+        main([command, *common])
+    main(["validate", *common, "--model", f"{output}/export/detector.onnx", "--batch-size", "4"])
+    coco = write_files(tmp_path / "coco", {"a.json": '{"images": [{"id": 7, "file_name": "a.jpg"}]}'})
+    main(["merge", *common, "--train", str(coco), "--val", f"{coco}/a.json"])
     for command in ("predict", "render"):
         main([command, *common, *model, "--pictures", f"{tmp_path}/images/val"])
     main(["evaluate", *common, "--predictions", f"{output}/predictions/labels"])
@@ -49,6 +57,21 @@ def test_from_raw_labels_to_scores(spark, tmp_path):
     assert rows_of(metrics.where("f1 > 0.9"), "category") == [(c,) for c in CLASSES]
     assert StoredTable(spark, f"{output}/validation/metrics").read().where("kind = 'all'").first().ap50 > 0.9
     assert len(published_files(spark, output / "rendered/pictures")) == 6
+    assert len(published_files(spark, output / "review/pictures")) == 36
+    shapes = [batch.pixels.shape for batch in TrainingTensors(spark, f"{output}/tensors").loader("val")]
+    assert shapes == [(16, 3, 54, 96), (2, 3, 54, 96)]
+    assert rows_of(load_merged_coco(spark, f"{output}/coco"), "split", "coco_image_id") == [("train", 1), ("val", 1)]
+
+
+def test_folders_and_archives_are_packed_and_catalogued(spark, tmp_path):
+    folder = str(write_files(tmp_path / "tree", {"x/a.png": flat_png(3, 2)}))
+    archive = shutil.make_archive(folder, "zip", folder)
+    main(["unpack", "--bundle", "pictures", archive, "--output", f"{tmp_path}/unpack"])
+    for command in ("pack", "catalog"):
+        main([command, "--folder", folder, "--output", f"{tmp_path}/{command}"])
+    for name in ("unpack", "pack"):
+        assert PackedFiles(spark, f"{tmp_path}/{name}").find(["a.png"]).first().content == flat_png(3, 2)
+    assert rows_of(StoredTable(spark, f"{tmp_path}/catalog").read(), "file_path", "width") == [("x/a.png", 3)]
 
 
 def test_a_query_can_be_stored(spark, data_root, tmp_path, capsys):
