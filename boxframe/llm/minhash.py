@@ -90,6 +90,12 @@ def summarize(texts: pa.Array, similarity: Similarity) -> pa.Array:
     return pa.StructArray.from_arrays(columns, ["n_shingles", "digest", "signature"])
 
 
+def list_shingles(texts: pa.Array, similarity: Similarity) -> pa.Array:
+    """The distinct shingle hashes of each text."""
+    sets = ShingleSets.of(texts, similarity.shingle_words)
+    return list_array(sets.shingles.view(np.int64), sets.bounds)
+
+
 class TileJoin:
     """The inverted join within each tile of a batch whose rows are sorted by `tile`.
 

@@ -8,7 +8,9 @@
 4. A list that still holds different components in different cells makes those parts meet, so no link is lost.
 
 Only as many links leave a task as it takes to connect its documents, so a group of n near copies costs about n.
-Documents that nearly belong to a group but link with none of it must each be compared with all of it.
+Before step 4, the shingles that only one of its documents has are counted. They bound every similarity from above, so
+pages that share a template but have too much text of their own never meet. Only documents that this bound cannot tell
+from a group, and that still link with none of it, must each be compared with all of it.
 """
 
 from collections.abc import Iterator
@@ -21,9 +23,9 @@ from pyspark.sql import functions as F
 from boxframe.frames import materialize, spread_by
 from boxframe.limits import Limit
 from boxframe.llm.arrays import text_batches, text_function, whole_groups
-from boxframe.llm.minhash import N_COORDINATES, SUMMARY, Similarity, TileJoin, summarize
+from boxframe.llm.minhash import N_COORDINATES, SUMMARY, Similarity, TileJoin, list_shingles, summarize
 from boxframe.operators.components import connected_components
-from boxframe.operators.joins import join_lookup
+from boxframe.operators.joins import join_lookup, union_all
 
 # The documents in a cell, of which a long one counts as several. It never changes a result.
 CELL_DOCUMENTS = Limit("spark.boxframe.cellDocuments", 400)
@@ -38,6 +40,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     Words are split at ASCII white space, with A-Z in lower case, and shingles are compared by 64-bit hashes. A text
     shorter than a shingle is one shingle; a null text or one without words is linked with nothing. Rows that share
     an id are one document, with the text of the largest hash. Rows without an id and further columns are ignored.
+    An empty table gives no rows.
     """
     return _groups(docs, similarity).drop("variant")
 
@@ -74,7 +77,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     at_home = contenders.selectExpr("explode(cells) AS tile", "doc_id AS side", "doc_id AS component", "prefix", "text")
     within_cells = connected_components(_links(at_home, similarity))
-    across_cells = _links(_meetings(contenders, within_cells), similarity)
+    across_cells = _links(_meetings(contenders, within_cells, similarity), similarity)
     components = connected_components(copies.union(within_cells).union(across_cells))
     return sets.join(components.toDF("doc_id", "smallest"), "doc_id", "left").selectExpr(
         "doc_id", "variant", "n_shingles", "coalesce(smallest, doc_id) AS component_id", "smallest IS NULL AS kept"
@@ -121,7 +124,8 @@ def _with_cells(prefixes: DataFrame) -> DataFrame:
     offers = join_lookup(postings, materialize(lists.where("lowest < highest").drop("highest")), ["key"], "inner")
     labelled = prefixes.join(offers.groupBy("doc_id").agg(F.min("lowest").alias("lowest")), "doc_id", "left")
     weight = f"greatest(1, n_shingles / {_SHINGLES_PER_DOCUMENT}) AS weight"
-    placed = materialize(labelled.selectExpr("doc_id", "prefix", "least(label, lowest) AS neighbourhood", weight))
+    neighbourhood = "least(label, lowest) AS neighbourhood"
+    placed = materialize(labelled.selectExpr("doc_id", "n_shingles", "prefix", neighbourhood, weight))
 
     own, other = _block(draw=1), _block(draw=2)
     visits = F.pmod(F.xxhash64("doc_id"), F.lit(_VISITOR_RATIO)) == 0
@@ -140,43 +144,80 @@ def _block(draw: int) -> Column:
     return F.xxhash64("neighbourhood", F.pmod(F.xxhash64("doc_id", F.lit(draw)), "n_blocks"))
 
 
-def _units(contenders: DataFrame, components: DataFrame) -> DataFrame:
-    """Each contender's `unit`, the documents with which it goes to meet others.
+def _meetings(contenders: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles for the candidate pairs that neither a common cell, a common component nor their own shingles settle."""
+    placed, texts = _with_cores(contenders, components), contenders.select("doc_id", "text")
+    unsettled = materialize(placed.join(_open_postings(placed).select("doc_id").distinct(), "doc_id"))
+    own = _count_own_shingles(join_lookup(texts, unsettled.select("doc_id"), ["doc_id"], "left_semi"), similarity)
+    # A link leaves room for `n_spare` shingles of the partner's own, if all others of the document are shared.
+    n_spare = F.expr(f"{100 - similarity.percent} * (n_shingles - n_own) div {similarity.percent} - n_own")
+    measured = unsettled.join(own, "doc_id", "left").fillna(0, "n_own").withColumn("n_spare", n_spare)
+    members = _with_units(materialize(measured.where("n_spare >= 0")))
+    invitations = _pairs_of_units(members).selectExpr("xxhash64(units) AS tile", "explode(units) AS unit")
+    guests = members.join(texts, "doc_id")
+    return guests.join(invitations, "unit").selectExpr("tile", "cell AS side", "component", "prefix", "text")
 
-    The largest component of a cell is one unit and is its `core`. The rest of a neighbourhood, whose `core` is null,
-    is packed into as few units as possible, since each of them may have to meet every cell.
-    """
+
+def _with_cores(contenders: DataFrame, components: DataFrame) -> DataFrame:
+    """Each contender's own `cell` and its `component`. That is also its `core` if it is the cell's largest."""
     known = contenders.drop("text").join(components.toDF("doc_id", "component"), "doc_id", "left")
     known = known.withColumns({"cell": F.col("cells")[0], "component": F.coalesce("component", "doc_id")})
     largest = F.mode("component", deterministic=True).over(Window.partitionBy("cell"))
-    known = materialize(known.withColumn("core", F.when(F.col("component") == largest, F.col("component"))))
-    cores = known.where("core IS NOT NULL").withColumn("unit", F.xxhash64("cell"))
-    return cores.union(_with_block_counts(known.where("core IS NULL")).select(*known.columns, _block(draw=3)))
+    return materialize(known.withColumn("core", F.when(F.col("component") == largest, F.col("component"))))
 
 
-def _meetings(contenders: DataFrame, components: DataFrame) -> DataFrame:
-    """Tiles for the candidate pairs that neither a common cell nor a common component has settled.
-
-    A list is *open* if it holds such a pair. Units meet if they share one, unless both are cores of one component.
-    """
-    members = _units(contenders, components)
-    entries = members.select(F.explode("prefix").alias("key"), "cell", "core", "unit")
-    by_core = entries.groupBy("key", "core").agg(
+def _open_postings(members: DataFrame) -> DataFrame:
+    """The postings in *open* lists, which hold different components in different cells, with the `leading` core."""
+    postings = members.withColumn("key", F.explode("prefix")).drop("prefix", "cells")
+    by_core = postings.groupBy("key", "core").agg(
         F.count("core").alias("n"), F.min("cell").alias("low"), F.max("cell").alias("high")
     )
     lists = by_core.groupBy("key").agg(
         F.expr("max(struct(n, core)).core AS leading"),
         F.expr("min(low) < max(high) AND (count(*) > 1 OR max(n) = 0) AS is_open"),
     )
-    open_lists = materialize(lists.where("is_open").drop("is_open"))
-    in_open_lists = materialize(join_lookup(entries.drop("cell"), open_lists, ["key"], "inner").distinct())
-
-    strays = in_open_lists.where("core IS NULL OR core != leading").alias("a")
-    pairs = strays.join(in_open_lists.alias("b"), "key").where("(a.core = b.core) IS NOT TRUE")
-    tiles = pairs.selectExpr("array_sort(array_distinct(array(a.unit, b.unit))) AS units").distinct()
-    invitations = tiles.selectExpr("xxhash64(units) AS tile", "explode(units) AS unit")
-    guests = members.join(contenders.select("doc_id", "text"), "doc_id")
-    return guests.join(invitations, "unit").selectExpr("tile", "cell AS side", "component", "prefix", "text")
+    return join_lookup(postings, materialize(lists.where("is_open").drop("is_open")), ["key"], "inner")
+
+
+def _count_own_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """`n_own` of each document that has shingles which no other of these has."""
+    listed = text_function(partial(list_shingles, similarity=similarity), "array<bigint>")("text")
+    shingles = texts.select("doc_id", F.explode(listed).alias("shingle"))
+    holders = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    return holders.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("n_own"))
+
+
+def _with_units(members: DataFrame) -> DataFrame:
+    """Add each document's `unit`, those with which it goes to meet others.
+
+    The core of a cell is one unit. The rest of a neighbourhood is packed into as few units as possible, since each
+    of them may have to meet every cell.
+    """
+    cores = members.where("core IS NOT NULL").withColumn("unit", F.xxhash64("cell"))
+    return cores.union(_with_block_counts(members.where("core IS NULL")).select(*members.columns, _block(draw=3)))
+
+
+def _pairs_of_units(members: DataFrame) -> DataFrame:
+    """The `units` that share an open list and have room for each other, unless both are cores of one component.
+
+    One of the two is a *stray*, outside the list's leading core. And the one with fewer shingles of its own is *close*,
+    having room for as many again. Only those are joined, so a list costs no more than the pairs that it may give.
+    """
+    entries = materialize(
+        _open_postings(members)
+        .groupBy("key", "core", "unit", F.expr("(core = leading) IS NOT TRUE AS is_stray"))
+        .agg(F.min("n_own").alias("n_own"), F.max("n_spare").alias("n_spare"))
+    )
+
+    def sharing_a_list(first: str, second: str) -> DataFrame:
+        described = "struct(core, unit, n_own, n_spare)"
+        left = entries.where(first).selectExpr("key", f"{described} AS a")
+        return join_lookup(left, entries.where(second).selectExpr("key", f"{described} AS b"), ["key"], "inner")
+
+    is_close = "n_own <= n_spare"
+    pairs = union_all(sharing_a_list("true", f"is_stray AND {is_close}"), sharing_a_list(is_close, "is_stray"))
+    possible = pairs.where("(a.core = b.core) IS NOT TRUE AND a.n_own <= b.n_spare AND b.n_own <= a.n_spare")
+    return possible.selectExpr("array_sort(array_distinct(array(a.unit, b.unit))) AS units").distinct()
 
 
 def _links(rows: DataFrame, similarity: Similarity) -> DataFrame:

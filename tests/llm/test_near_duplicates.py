@@ -4,7 +4,7 @@ from itertools import combinations
 import pytest
 
 from boxframe.limits import BROADCAST_ROWS
-from boxframe.llm import queries
+from boxframe.llm import near_duplicates, queries
 from boxframe.llm.minhash import N_COORDINATES, Similarity
 from boxframe.llm.near_duplicates import CELL_DOCUMENTS, drop_near_duplicates, near_duplicate_groups
 from tests.brute_force import smallest_reachable
@@ -54,6 +54,27 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, limits):
     assert sorted(found) == groups_from_all_pairs(texts, 85)
 
 
+def test_pages_of_one_template_cost_in_proportion_to_their_number(spark, monkeypatch):
+    rng, links, n_compared = random.Random(3), near_duplicates._links, []
+    template = made_up_words(rng, 200)
+    # Pages with 85 own words link with nothing; those with 25 link only with the bare template, the last page.
+    pages = [template + [f"page{n}word{k}" for k in range((85, 25)[n % 2])] for n in range(800)] + [template]
+    texts = dict(enumerate(map(" ".join, pages)))
+    monkeypatch.setattr(near_duplicates, "_links", lambda rows, by: n_compared.append(rows.count()) or links(rows, by))
+    with settings(spark, {CELL_DOCUMENTS.setting: 20}):
+        found = near_duplicate_groups(documents(spark, texts.items()), Similarity(85)).collect()
+    assert sorted(found) == groups_from_all_pairs(texts, 85) and sum(row.kept for row in found) == 401
+    # If all 40 cells met each other, every page would be sent 40 times.
+    assert sum(n_compared) < 5 * len(pages)
+
+
+def test_of_texts_that_share_an_id_the_one_with_the_largest_hash_counts(spark):
+    first, second = made_up_text(1, 80), made_up_text(2, 90)
+    docs = documents(spark, [(1, first), (2, second), (3, first), (3, second)])
+    winner = docs.where("doc_id < 3").selectExpr("max_by(doc_id, xxhash64(text))").first()[0]
+    assert rows_of(near_duplicate_groups(docs), "doc_id", "component_id") == [(1, 1), (2, 2), (3, winner)]
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = made_up_text(1, 200)
     rows = [(4, text), (4, text), (9, text + " more"), (None, text), (5, None), (6, None), (7, ""), (8, "other")]
