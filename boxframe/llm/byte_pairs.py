@@ -84,6 +84,7 @@ def encode(
     """Add the token ids of each whole text, as `tiktoken` gives them without special tokens. Nothing is shuffled.
 
     Each match of `pattern` is encoded on its own. Null and empty texts have no ids; repeated rows are each encoded.
+    An empty table stays empty, and a column named like `output` is replaced.
     """
     codec = PerWorker(docs.sparkSession, Codec(ranks_file, pattern))
     return docs.withColumn(output, text_function(lambda texts: codec.value.encode(texts), "array<int>")(text))
@@ -184,7 +185,7 @@ class Codec:
         tokens, bounds = self._merge([word if len(word) <= _WINDOW_BYTES else b"" for word in words])
         lengths = np.diff(bounds)
         if len(long := np.flatnonzero(lengths == 0)):
-            spliced = [self._merge_in_windows(words[n]) for n in long]
+            spliced = self._merge_in_windows([words[n] for n in long])
             lengths[long] = list(map(len, spliced))
             tokens = np.insert(tokens, np.repeat(bounds[long], lengths[long]), np.concatenate(spliced))
         self._word_bounds = np.append(self._word_bounds, len(self._word_tokens) + np.cumsum(lengths))
@@ -203,32 +204,37 @@ class Codec:
         merged = self._query(MERGE_TO_FIXPOINT, "word_bytes", pa.table(rows))
         return merged["token"].to_numpy(), bounds_of(np.bincount(merged["word"].to_numpy(), minlength=len(words)))
 
-    def _merge_in_windows(self, word: bytes) -> list[int]:
-        """The query takes a step per merge, so a long word is encoded in overlapping windows, which is still exact.
+    def _merge_in_windows(self, words: list[bytes]) -> list[list[int]]:
+        """The query takes a step per merge, so long words are encoded in overlapping windows, all in one query."""
+        known, placed = {}, [[] for _ in words]
+        wanted = {word[at : at + _WINDOW_BYTES] for word in words for at in range(0, len(word), _WINDOW_STRIDE)}
+        splicers = [self._splice(word, known, tokens) for word, tokens in zip(words, placed)]
+        while windows := list(wanted):
+            ids, bounds = self._merge(windows)
+            known.update(zip(windows, np.split(ids, bounds[1:-1])))
+            waiting = {splicer: window for splicer in splicers if (window := next(splicer, None))}
+            splicers, wanted = list(waiting), set(waiting.values())
+        return [[token for _, token in tokens] for tokens in placed]
+
+    def _splice(self, word: bytes, known: dict[bytes, np.ndarray], tokens: list[tuple[int, int]]) -> Iterator[bytes]:
+        """Fill `tokens` with the place and id of each of the word's, yielding any window that must be `known` first.
 
         Tokens are a word's encoding if each two neighbours encode as themselves. Two encodings can therefore be
         spliced at a token that both have in the same place. A window without one is widened to earlier tokens.
         """
-        starts = range(0, len(word), _WINDOW_STRIDE)
-        windows = list({word[start : start + _WINDOW_BYTES] for start in starts})
-        ids, bounds = self._merge(windows)
-        known = dict(zip(windows, np.split(ids, bounds[1:-1])))
-
-        def placed_tokens(start: int, end: int) -> list[tuple[int, int]]:
-            if (window := word[start:end]) not in known:
-                known[window], _ = self._merge([window])
-            own = known[window].tolist()
-            return list(zip(accumulate(map(self._token_bytes.get, own), initial=start), own))
-
-        tokens = placed_tokens(0, _WINDOW_BYTES)
-        for start in starts[1:]:
+        for start in range(0, len(word), _WINDOW_STRIDE):
             end, first, n_back = start + _WINDOW_BYTES, bisect_left(tokens, (start,)), 1
-            while not (common := set(following := placed_tokens(start, end)) & set(tokens[first:])) and start:
+            while True:
+                if (window := word[start:end]) not in known:
+                    yield window
+                ids = known[window].tolist()
+                following = list(zip(accumulate(map(self._token_bytes.get, ids), initial=start), ids))
+                if (common := set(following) & set(tokens[first:])) or not start:
+                    break
                 first, n_back = max(first - n_back, 0), 2 * n_back
                 start = tokens[first][0]
             joint = min(common) if start else (0,)
             tokens[bisect_left(tokens, joint) :] = following[bisect_left(following, joint) :]
-        return [token for _, token in tokens]
 
     def _query(self, sql: str, name: str, rows: pa.Table) -> pa.Table:
         if self._database is None:

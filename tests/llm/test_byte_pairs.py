@@ -1,3 +1,4 @@
+import random
 from hashlib import sha256
 
 import pyarrow as pa
@@ -51,6 +52,14 @@ def test_very_long_words_encode_as_in_the_library():
     assert CODEC.encode(pa.array(texts)).to_pylist() == [LIBRARY.encode_ordinary(text) for text in texts]
 
 
+def test_many_long_words_share_their_queries(monkeypatch):
+    rng, query, asked = random.Random(1), CODEC._query, []
+    texts = ["".join(map(chr, rng.sample(range(0x4E00, 0x9000), 45))) for _ in range(1000)]
+    monkeypatch.setattr(CODEC, "_query", lambda *arguments: asked.append(1) or query(*arguments))
+    assert CODEC.encode(pa.array(texts)).to_pylist() == [LIBRARY.encode_ordinary(text) for text in texts]
+    assert len(asked) <= 4
+
+
 def test_unknown_ids_decode_to_null_and_missing_lists_to_nothing(spark):
     lists = small_table(
         spark, list(enumerate([None, [], [64, 99_999], [64, None], [64, 65]])), "doc_id long, ids array<int>"
