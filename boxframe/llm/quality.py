@@ -70,10 +70,13 @@ class OrdinalModel:
     thresholds: np.ndarray
 
     def tail_probabilities(self, texts: pa.Array) -> np.ndarray:
-        """P(grade >= k) for each text and each grade k from 0 on."""
-        weights = np.zeros(N_FEATURES, np.float32)
+        """P(grade >= k) for each text and each grade k from 0 on. A text without words has the lowest grade."""
+        rows, weights = _featurize(texts), np.zeros(N_FEATURES, np.float32)
         weights[self.features] = self.weights
-        return _sigmoid(_featurize(texts).dot(weights)[:, None] - np.append(-np.inf, self.thresholds))
+        tails = _sigmoid(rows.dot(weights)[:, None] - np.append(-np.inf, self.thresholds))
+        n_word_features = np.bincount(owners_of(rows.bounds)[rows.features >= _N_STYLES], minlength=len(texts))
+        tails[n_word_features == 0, 1:] = 0
+        return tails
 
 
 def fit_quality_model(docs: DataFrame, ratings: DataFrame, n_grades: int, max_examples: int = 20_000) -> OrdinalModel:
@@ -81,7 +84,7 @@ def fit_quality_model(docs: DataFrame, ratings: DataFrame, n_grades: int, max_ex
 
     At most `max_examples` rated documents, chosen by hash, are used, and the application gathers their
     relevant features. Null ids and other grades are ignored. Of repeated ratings the lowest counts. Without any
-    example there is no evidence against a text, and the model gives all the top grade.
+    example there is no evidence against a text, and the model gives all that have words the top grade.
     """
     grades = ratings.where(F.col("grade").between(0, n_grades - 1)).groupBy("doc_id").agg(F.min("grade").alias("grade"))
     texts = docs.select("doc_id", "text")
@@ -111,7 +114,8 @@ def _fit_examples(examples: DataFrame, grade_counts: dict[int, int], n_grades: i
 def with_quality(docs: DataFrame, model: OrdinalModel, min_grade: int, min_probability: float = 0.5) -> DataFrame:
     """Add `expected_grade`, `tail_probability` (of `min_grade` or better) and `keep`. Nothing is shuffled.
 
-    Whole texts are scored, null as empty, and equal texts alike. A text exactly at `min_probability` is kept.
+    Whole texts are scored, and equal texts alike. One that is null, empty or only white space and punctuation has the
+    grade 0. A text exactly at `min_probability` is kept, and an empty table stays empty.
     """
     shared = PerWorker(docs.sparkSession, model)
 
@@ -241,21 +245,12 @@ def _fit(rows: _SparseRows, grades: np.ndarray, n_grades: int, relevance: np.nda
     gaps = _MIN_GAP * np.arange(n_grades - 1)
     mean_weights, mean_thresholds = weights.copy(), thresholds.copy()
     for chosen in np.random.default_rng(0).integers(len(grades), size=(_STEPS, _BATCH)):
-        batch, grade = rows.take(chosen), grades[chosen]
-        score, cuts = batch.dot(weights), np.concatenate([[-np.inf], thresholds, [np.inf]])
-        reaches, exceeds = _sigmoid(score - cuts[grade]), _sigmoid(score - cuts[grade + 1])
-
-        by_cell = np.repeat(reaches + exceeds - 1, np.diff(batch.bounds)) * batch.values
-        gradient = np.bincount(batch.features, by_cell, len(weights))
+        gradient, threshold_gradient = _loss_gradients(rows.take(chosen), grades[chosen], weights, thresholds)
         squares += gradient**2
         rate = base_rate / np.sqrt(squares)
         weights -= rate * gradient
         weights -= np.clip(weights, -rate * penalty, rate * penalty)
 
-        likelihood = np.maximum(reaches - exceeds, 1e-12)
-        lower_cut = np.bincount(grade, reaches * (1 - reaches) / likelihood, n_grades)
-        upper_cut = np.bincount(grade, exceeds * (1 - exceeds) / likelihood, n_grades)
-        threshold_gradient = lower_cut[1:] - upper_cut[:-1]
         threshold_squares += threshold_gradient**2
         thresholds -= threshold_gradient / np.sqrt(threshold_squares)
         thresholds = np.maximum.accumulate(thresholds - gaps) + gaps
@@ -263,3 +258,16 @@ def _fit(rows: _SparseRows, grades: np.ndarray, n_grades: int, relevance: np.nda
         mean_weights += (weights - mean_weights) / _AVERAGED_STEPS
         mean_thresholds += (thresholds - mean_thresholds) / _AVERAGED_STEPS
     return mean_weights, mean_thresholds
+
+
+def _loss_gradients(
+    rows: _SparseRows, grades: np.ndarray, weights: np.ndarray, thresholds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The slopes of the rows' negative log-likelihood along the weights and along the thresholds."""
+    score, cuts = rows.dot(weights), np.concatenate([[-np.inf], thresholds, [np.inf]])
+    reaches, exceeds = _sigmoid(score - cuts[grades]), _sigmoid(score - cuts[grades + 1])
+    by_cell = np.repeat(reaches + exceeds - 1, np.diff(rows.bounds)) * rows.values
+    likelihood = np.maximum(reaches - exceeds, 1e-12)
+    lower_cut = np.bincount(grades, reaches * (1 - reaches) / likelihood, len(thresholds) + 1)
+    upper_cut = np.bincount(grades, exceeds * (1 - exceeds) / likelihood, len(thresholds) + 1)
+    return np.bincount(rows.features, by_cell, len(weights)), lower_cut[1:] - upper_cut[:-1]

@@ -1,12 +1,17 @@
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from boxframe.frames import small_table
-from boxframe.llm import queries
+from boxframe.llm import quality, queries
 from boxframe.llm.quality import fit_quality_model, select_by_quality, with_quality
+from boxframe.llm.words import scramble
 from boxframe.sources.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, made_up_text, made_up_words, with_extra_columns
 from tests.support import rows_of
@@ -31,6 +36,48 @@ def model(examples):
     return fit_quality_model(*examples, n_grades=3)
 
 
+def features_by_definition(text: str | None) -> dict[int, float]:
+    data = (text or "").encode()
+    words = re.findall(rb"[^\s!-/:-@\[-`{-~]+", data.lower())
+    kinds = [max([0] + [k for k, kind in enumerate(quality._KINDS, 1) if chr(byte) in kind]) for byte in data]
+    shapes = Counter(64 * a + 8 * b + c for a, b, c in zip(kinds, kinds[1:], kinds[2:]))
+    features = {shape: math.sqrt(n / (len(data) + 100)) for shape, n in shapes.items()}
+    for feature, length in enumerate((1, 2, 5), start=512):
+        runs = list(zip(*(words[step:] for step in range(length))))
+        features[feature] = (len(runs) - len(set(runs))) / (len(runs) + 100)
+    stems = np.array([int.from_bytes(word[:5], "little") << 24 for word in words if len(word) > 5], np.uint64)
+    hashes = [*map(xxhash.xxh3_64_intdigest, words), *scramble(stems).tolist()]
+    for bucket, n in Counter(value >> 42 for value in hashes).items():
+        share = n / (len(words) + 100)
+        features[515 + bucket] = 3 * share / math.sqrt(share + 0.03)
+    return {feature: value for feature, value in features.items() if value}
+
+
+def test_features_follow_their_definition():
+    texts = [*ODD_TEXTS, graded_text(1, 0), made_up_text(2, 400) * 2]
+    for text, row in zip(texts, quality._featurize(pa.array(texts)).as_lists().to_pylist(), strict=True):
+        assert dict(zip(*row.values())) == pytest.approx(features_by_definition(text), rel=1e-5)
+
+
+def test_the_fit_follows_the_slopes_of_the_plain_likelihood():
+    rng = np.random.default_rng(1)
+    values, grades, parameters = rng.normal(size=(20, 3)), np.arange(20) % 4, np.array([0.3, -0.8, 0.5, -1, 0.2, 0.9])
+
+    def loss(point: np.ndarray) -> float:
+        tails = [[1, *(1 / (1 + math.exp(cut - row @ point[:3])) for cut in point[3:]), 0] for row in values]
+        return -sum(math.log(own[grade] - own[grade + 1]) for own, grade in zip(tails, grades))
+
+    rows = quality._SparseRows(np.tile(np.arange(3), 20), values.ravel(), 3 * np.arange(21))
+    slopes = [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in 1e-6 * np.eye(6)]
+    assert np.append(*quality._loss_gradients(rows, grades, *np.split(parameters, 2))) == pytest.approx(slopes, 1e-5)
+
+
+def test_texts_without_words_are_rejected_and_a_tie_is_kept(spark):
+    undecided = quality.OrdinalModel(np.zeros(0, int), np.zeros(0), thresholds=np.zeros(1))
+    rated = with_quality(documents(spark, enumerate([None, "", " \n", "...", "word"])), undecided, 1, 0.5)
+    assert rows_of(rated.drop("text")) == [(n, 0, 0, False) for n in range(4)] + [(4, 0.5, 0.5, True)]
+
+
 def test_unseen_texts_get_their_grades(model):
     tails = model.tail_probabilities(pa.array([graded_text(1000 + n, n % 3) for n in range(60)]))
     assert np.all(np.diff(model.thresholds) > 0) and np.all(np.diff(tails) <= 0) and np.all(tails[:, 0] == 1)
