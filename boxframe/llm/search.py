@@ -3,9 +3,15 @@
 Vectors are kept in blocks of consecutive ids. A term is a dimension with a sign, and a block knows the largest value
 of each term in it. A query sums those maxima into a bound for every block, visits the blocks from the highest bound
 down, and stops where the bounds fall below its k-th score (Mallia, Suel and Tonellotto, "Faster Learned Sparse
-Retrieval with Block-Max Pruning", 2024). The more alike neighbouring ids are, the fewer blocks are read.
+Retrieval with Block-Max Pruning", 2024).
+
+The same is done one level up, before anything is copied. Consecutive blocks form a *shard*, which a task searches. A
+query first visits the shard with its highest bound, and then only those whose bounds reach the k-th score found there.
+The more alike neighbouring ids are, the fewer shards are visited and the fewer blocks are read.
 """
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -14,13 +20,15 @@ from pyspark.sql import functions as F
 from boxframe.frames import materialize, spread_by
 from boxframe.limits import Limit
 from boxframe.llm.arrays import flat_lists, padded_rows
+from boxframe.operators.joins import join_lookup
+from boxframe.operators.ranking import with_position
 
-# A task searches a shard of about this many vectors for a group of about this many queries.
+# A task searches a shard of this many vectors for a group of about this many queries.
 SHARD_VECTORS = Limit("spark.boxframe.shardVectors", 8192)
 GROUP_QUERIES = Limit("spark.boxframe.groupQueries", 1024)
 
-_BLOCK_BITS = 5
-_BLOCK = 1 << _BLOCK_BITS
+_NO_FLOOR = -(2**63)
+_BLOCK = 32
 
 
 def quantized(embedding: str, scale: int) -> Column:
@@ -34,29 +42,79 @@ def top_k_search(vectors: DataFrame, queries: DataFrame, k: int, skip_own_id: bo
 
     Both tables have a `vec_id` and an integer `vector`. Ties go to the smaller vec_id. Rows with a null id, vector or
     component take no part; of rows that share an id the greatest vector counts; a shorter vector is filled with zeros.
-    Further columns are ignored. Vectors so large that a score might not fit in 64 bits raise OverflowError.
+    Further columns are ignored. Vectors so large that a score might not fit in 64 bits raise OverflowError. If either
+    table is empty, so is the result.
     """
-    vectors, queries = _usable(vectors), _usable(queries)
-    n_shards = 1 + vectors.count() // SHARD_VECTORS.of(vectors)
-    n_groups = 1 + queries.count() // GROUP_QUERIES.of(queries)
-    shard = f"int(pmod(xxhash64(shiftright(vec_id, {_BLOCK_BITS})), {n_shards})) AS shard"
-    group = f"int(pmod(xxhash64(vec_id), {n_groups})) AS group"
-    sharded = vectors.selectExpr("*", shard, f"explode(sequence(0, {n_groups - 1})) AS group")
-    grouped = queries.selectExpr("*", f"explode(sequence(0, {n_shards - 1})) AS shard", group)
+    numbered, size = with_position(_usable(vectors), [], ["vec_id"]), SHARD_VECTORS.of(vectors)
+    shards = materialize(numbered.selectExpr("vec_id", "vector", f"(position - 1) div {size} AS shard"))
+    extremes = "shard bigint, highest array<bigint>, lowest array<bigint>"
+    maxima = materialize(spread_by(shards, "shard").groupBy("shard").applyInArrow(_term_maxima, extremes))
+
+    queries = _usable(queries).withColumn("floor", F.lit(_NO_FLOOR))
+    best_shard = F.max_by("shard", F.struct("bound", "shard")).alias("shard")
+    first_visits = materialize(_visits(queries, maxima, only_best=True).groupBy("vec_id").agg(best_shard))
+    first_found = materialize(_search_shards(shards, queries, first_visits, k, skip_own_id))
+
+    kth_score = F.when(F.count("*") == k, F.min("score")).alias("kth_score")
+    kth_scores = first_found.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score)
+    floor = F.coalesce("kth_score", "floor")
+    raised = materialize(queries.join(kth_scores, "vec_id", "left").withColumn("floor", floor))
+    reached = _visits(raised, maxima, only_best=False).drop("bound")
+    other_visits = materialize(join_lookup(reached, first_visits, first_visits.columns, "left_anti"))
+    found = first_found.union(_search_shards(shards, raised, other_visits, k, skip_own_id))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _term_maxima(shard: pa.Table) -> pa.Table:
+    matrix, vector_type = _matrix(shard), pa.list_(pa.int64())
+    extremes = (pa.array([values], vector_type) for values in (matrix.max(axis=0), matrix.min(axis=0)))
+    return pa.table([shard["shard"][:1], *extremes], ["shard", "highest", "lowest"])
+
+
+def _visits(queries: DataFrame, maxima: DataFrame, only_best: bool) -> DataFrame:
+    """Each query's `vec_id` with the shards whose `bound` reaches its `floor`, or with the best of each page."""
+    n_pages, n_groups = 1 + maxima.count() // SHARD_VECTORS.of(maxima), 1 + queries.count() // GROUP_QUERIES.of(queries)
+    paged = maxima.selectExpr("*", f"shard % {n_pages} AS page", f"explode(sequence(0L, {n_groups - 1})) AS group")
+    group = f"pmod(xxhash64(vec_id), {n_groups}) AS group"
+    grouped = queries.selectExpr("vec_id", "vector", "floor", f"explode(sequence(0L, {n_pages - 1})) AS page", group)
+
+    def route(page: pa.Table, query_rows: pa.Table) -> pa.Table:
+        highest, lowest, visits = _matrix(page, "highest"), _matrix(page, "lowest"), [np.zeros((3, 0), np.int64)]
+        shards, largest = page["shard"].to_numpy(), _magnitudes(np.vstack([highest, lowest]))
+        for query_id, query, floor in _listed(query_rows):
+            query, _ = _fitted(query, largest)
+            bounds = highest @ query.clip(min=0) + lowest @ query.clip(max=0)
+            chosen = np.argsort(bounds, kind="stable")[-1:] if only_best else np.flatnonzero(bounds >= floor)
+            visits.append(np.stack([np.full(len(chosen), query_id), shards[chosen], bounds[chosen]]))
+        return pa.table(list(np.hstack(visits)), ["vec_id", "shard", "bound"])
+
+    return _cogroup(paged, grouped, "page")(route, "vec_id bigint, shard bigint, bound bigint")
+
+
+def _search_shards(shards: DataFrame, queries: DataFrame, visits: DataFrame, k: int, skip_own_id: bool) -> DataFrame:
+    """The best of each visited shard. One that many queries visit is copied for each group of them."""
+    n_groups = F.ceil(F.count("*") / GROUP_QUERIES.of(visits)).alias("n_groups")
+    demand = materialize(visits.groupBy("shard").agg(n_groups))
+    copies = join_lookup(shards, demand, ["shard"], "inner").selectExpr("*", "explode(sequence(0, n_groups - 1)) group")
+    dealt = join_lookup(visits, demand, ["shard"], "inner").selectExpr("*", "pmod(xxhash64(vec_id), n_groups) AS group")
 
     def search_shard(shard_rows: pa.Table, query_rows: pa.Table) -> pa.Table:
         index, found = BlockIndex(shard_rows), [np.zeros((3, 0), np.int64)]
-        for query_id, query in zip(query_rows["vec_id"].to_pylist(), _matrix(query_rows)):
-            ids, scores = index.search(query, k, query_id if skip_own_id else None)
+        for query_id, query, floor in _listed(query_rows):
+            ids, scores = index.search(query, k, query_id if skip_own_id else None, floor)
             found.append(np.stack([np.full(len(ids), query_id), ids, scores]))
         return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
-    cells = [spread_by(side, "shard", "group").groupBy("shard", "group") for side in (sharded, grouped)]
-    best_of_shards = (
-        cells[0].cogroup(cells[1]).applyInArrow(search_shard, "query_id bigint, vec_id bigint, score bigint")
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best_of_shards.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    visitors = dealt.join(queries.select("vec_id", "vector", "floor").hint("merge"), "vec_id")
+    return _cogroup(copies, visitors, "shard")(search_shard, "query_id bigint, vec_id bigint, score bigint")
+
+
+def _cogroup(stored: DataFrame, queries: DataFrame, key: str) -> Callable[..., DataFrame]:
+    """`applyInArrow` on the rows of both that agree in `key` and `group`. They may stem from one table."""
+    keys = key, "group"
+    left, right = (spread_by(side.toDF(*side.columns), *keys).groupBy(*keys) for side in (stored, queries))
+    return left.cogroup(right).applyInArrow
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -65,11 +123,27 @@ def _usable(rows: DataFrame) -> DataFrame:
     return materialize(whole.groupBy("vec_id").agg(F.max("vector").alias("vector")))
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    values, bounds = flat_lists(rows["vector"].combine_chunks())
+def _matrix(rows: pa.Table, column: str = "vector") -> np.ndarray:
+    values, bounds = flat_lists(rows[column].combine_chunks())
     return padded_rows(values, bounds, np.diff(bounds).max(initial=0))
 
 
+def _listed(queries: pa.Table) -> Iterator[tuple[int, np.ndarray, int]]:
+    return zip(queries["vec_id"].to_pylist(), _matrix(queries), queries["floor"].to_pylist())
+
+
+def _magnitudes(matrix: np.ndarray) -> np.ndarray:
+    return np.abs(matrix.astype(float)).max(axis=0, initial=0)
+
+
+def _fitted(query: np.ndarray, magnitudes: np.ndarray) -> tuple[np.ndarray, float]:
+    """The query in the length of vectors with these largest components, and the most that a sum for it can reach."""
+    query = np.append(query, np.zeros(len(magnitudes), np.int64))[: len(magnitudes)]
+    if (largest_sum := magnitudes @ np.abs(query.astype(float))) >= 2**63:
+        raise OverflowError("The inner products do not fit in 64 bits; use a smaller scale")
+    return query, largest_sum
+
+
 class BlockIndex:
     """The forward index and the term maxima of each block of one shard."""
 
@@ -77,28 +151,29 @@ class BlockIndex:
         rows = rows.sort_by("vec_id")
         matrix, n_blocks = _matrix(rows), -(-len(rows) // _BLOCK)
         self.n_blocks_read = 0
-        self._largest = np.abs(matrix.astype(float)).max(axis=0, initial=0)
+        self._largest = _magnitudes(matrix)
         places = np.arange(n_blocks * _BLOCK).reshape(n_blocks, _BLOCK)
         self._is_real = places < len(rows)
         self._ids = rows["vec_id"].to_numpy().take(places, mode="clip")
         forward = matrix.take(places, axis=0, mode="clip")
         self._by_type = {np.int64: (forward, np.hstack([forward.max(axis=1), -forward.min(axis=1)]))}
 
-    def search(self, query: np.ndarray, k: int, skipped_id: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best `k`. Blocks are read a few at first, then more at a time."""
-        query = np.append(query, np.zeros(len(self._largest), np.int64))[: len(self._largest)]
-        forward, maxima = self._exact_for(query)
+    def search(
+        self, query: np.ndarray, k: int, skipped_id: int | None, floor: int = _NO_FLOOR
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the best `k` that reach `floor`. Blocks are read a few at first, then more."""
+        query, largest_sum = _fitted(query, self._largest)
+        forward, maxima = self._exact_for(largest_sum)
         query = query.astype(forward.dtype)
         bounds = maxima @ np.maximum(np.append(query, -query), 0)
-        waiting, n_at_once = np.argsort(-bounds), 2
+        waiting, n_at_once = np.argsort(-bounds)[: np.count_nonzero(bounds >= floor)], 2
         ids, scores = np.zeros(0, np.int64), np.zeros(0, forward.dtype)
         while len(waiting):
             blocks, waiting = waiting[:n_at_once], waiting[n_at_once:]
             self.n_blocks_read += len(blocks)
             new_ids, new_scores = self._ids[blocks], forward.take(blocks, axis=0) @ query
             is_wanted = self._is_real[blocks] & (skipped_id is None or new_ids != skipped_id)
-            if len(ids) == k:
-                is_wanted &= new_scores >= scores[-1]
+            is_wanted &= new_scores >= (scores[-1] if len(ids) == k else floor)
             ids, scores = np.append(ids, new_ids[is_wanted]), np.append(scores, new_scores[is_wanted])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
@@ -107,11 +182,8 @@ class BlockIndex:
             n_at_once *= 4
         return ids, scores.astype(np.int64)
 
-    def _exact_for(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The index in the fastest number type in which no sum for this query is rounded."""
-        largest_sum = self._largest @ np.abs(query.astype(float))
-        if largest_sum >= 2**63:
-            raise OverflowError("The inner products do not fit in 64 bits; use a smaller scale")
+    def _exact_for(self, largest_sum: float) -> tuple[np.ndarray, np.ndarray]:
+        """The index in the fastest number type in which no such sum is rounded."""
         exact = np.float32 if largest_sum < 2**24 else np.float64 if largest_sum < 2**52 else np.int64
         if exact not in self._by_type:
             self._by_type[exact] = tuple(part.astype(exact) for part in self._by_type[np.int64])

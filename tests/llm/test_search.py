@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from boxframe.frames import small_table
-from boxframe.llm import queries
+from boxframe.llm import queries, search
 from boxframe.llm.search import GROUP_QUERIES, SHARD_VECTORS, BlockIndex, quantized, top_k_search
 from tests.llm.corpus import with_extra_columns
 from tests.support import rows_of, settings
@@ -52,6 +52,18 @@ def test_blocks_below_the_kth_score_are_not_read():
     assert index.n_blocks_read <= 10
 
 
+def test_queries_visit_only_the_shards_that_can_hold_their_best(spark, monkeypatch):
+    rng, search_shards, n_visits = np.random.default_rng(1), search._search_shards, []
+    clustered = np.repeat(rng.integers(-50, 50, (40, 16)), 64, axis=0) + rng.integers(-2, 3, (2560, 16))
+    vectors = dict(enumerate(clustered.tolist()))
+    table = small_table(spark, list(vectors.items()), VECTORS)
+    monkeypatch.setattr(search, "_search_shards", lambda *own: n_visits.append(own[2].count()) or search_shards(*own))
+    with settings(spark, {SHARD_VECTORS.setting: 64}):
+        found = rows_of(top_k_search(table, table.where("vec_id % 40 = 0"), 10))
+    assert found == best_by_scoring_all(vectors, list(range(0, 2560, 40)), 10)
+    assert n_visits[0] == 64 and sum(n_visits) < 2 * 64
+
+
 def test_scores_beyond_64_bits_are_refused():
     with pytest.raises(OverflowError):
         BlockIndex(pa.table({"vec_id": [1], "vector": [[2**40]]})).search(np.array([2**40]), 1, None)
