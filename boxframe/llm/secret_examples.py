@@ -16,9 +16,9 @@ from boxframe.llm.samples import bounded_sample
 from boxframe.llm.secret_features import find_candidates
 from boxframe.operators.rowwise import map_rows
 
-_EXCERPT_CHARS = 600
 _HEX, _ALPHANUMERIC = "0123456789abcdef", string.ascii_letters + string.digits
 _BASE_64, _URL_SAFE = _ALPHANUMERIC + "+/", _ALPHANUMERIC + "-_"
+_SIGNS = "!#$%&*+,-./;?@^_~"
 
 # Publicly documented shapes of access tokens: prefix, alphabet and length of the random part.
 _TOKEN_FORMATS = [
@@ -38,7 +38,12 @@ _SECRET_NAMES = """
 _PUBLIC_NAMES = """
     build checksum commit digest etag hash id integrity md5 request_id revision sha256 uuid version
 """.split()
-_LAYOUTS = ['{} = "{}"', "{}={}", "{}: {}", '"{}": "{}",', "{} = '{}'", "{} {}"]
+_LAYOUTS = ['{} = "{}"', "{}={}", "{}: {}", '"{}": "{}",', "{} = '{}'", '{} =      "{}"', "{} {}"]
+_PUBLIC_PARAMETERS = "id list page q ref v".split()
+_PLAIN_VALUES = """
+    0 8080 3.14 12:30 1.4.2 100% 2024-03-01 true false null None required string utf-8 /usr/bin get()
+""".split()
+_MEDIA_TYPES = "image/png image/jpeg image/gif font/woff2 application/pdf".split()
 _PLACEHOLDERS = """
     YOUR_API_KEY_HERE <insert-token-here> changeme ${SECRET_TOKEN} os.environ[NAME] example-password [REDACTED]
 """.split()
@@ -47,17 +52,19 @@ _PUBLIC_PATHS = ["CHANGELOG.md", "docs/example.md", "package-lock.json", "src/cl
 
 
 def starter_findings(
-    docs: DataFrame, path: str | None = None, n_excerpts: int = 2000, n_planted: int = 8000
+    docs: DataFrame, path: str | None = None, n_excerpts: int = 2000, n_planted: int = 8000, excerpt_chars: int = 600
 ) -> DataFrame:
     """About `n_planted` findings with value, before, after, path and is_secret, in at most `n_excerpts` excerpts.
 
-    The excerpts are chosen by a hash of the text, so the result does not depend on how `docs` is partitioned. Their
-    own long words count as harmless. An empty excerpt is always among them, which serves a corpus without texts.
+    An excerpt has `excerpt_chars` characters from anywhere in a text. Texts and places are chosen by hash, so the
+    result does not depend on how `docs` is partitioned. Their own plain words count as harmless. An empty excerpt is
+    always among them, which serves a corpus without texts.
     """
     location = F.coalesce(F.col(path).cast("string"), F.lit("")) if path else F.lit("")
-    openings = docs.select(F.substring("text", 1, _EXCERPT_CHARS).alias("excerpt"), location.alias("path")).dropna()
+    start = 1 + F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))).cast("int")
+    cut = docs.select(F.substring("text", start, excerpt_chars).alias("excerpt"), location.alias("path")).dropna()
     blank = docs.sparkSession.range(1, numPartitions=1).selectExpr("'' AS excerpt", "'' AS path")
-    excerpts = bounded_sample(openings, n_excerpts - 1).union(blank).coalesce(1)
+    excerpts = bounded_sample(cut, n_excerpts - 1).union(blank).coalesce(1)
 
     def plant(rows: Iterator[tuple]) -> Iterator[tuple]:
         settings, rng = sorted(set(rows)), random.Random(0)
@@ -70,7 +77,8 @@ def starter_findings(
 
 
 def _is_word(value: str) -> bool:
-    return value.isalpha() and (value.isupper() or value[1:].islower())
+    word = value.rstrip(".!?")
+    return word.isalpha() and (word.isupper() or word.islower() or word.istitle())
 
 
 def _planted_findings(excerpt: str, path: str, rng: random.Random) -> Iterator[tuple]:
@@ -98,31 +106,47 @@ def _named(rng: random.Random, names: list[str], value: str) -> tuple[str, str]:
 
 def _credential(rng: random.Random) -> tuple[str, str]:
     """A made-up secret, and a phrase that holds it."""
-    kind = rng.choices(["token", "hexadecimal", "random", "password", "url", "private key"], [6, 5, 3, 3, 2, 1])[0]
+    kind = rng.choices(["token", "hexadecimal", "random", "password", "url", "private key"], [6, 5, 3, 6, 2, 1])[0]
     if kind == "token":
         prefix, alphabet, length = rng.choice(_TOKEN_FORMATS)
         token = prefix + _drawn(rng, alphabet, length)
         return rng.choice([(token, token), _named(rng, _SECRET_NAMES, token)])
     if kind == "url":
-        password = _drawn(rng, _ALPHANUMERIC, 8, 12, 16, 24)
-        scheme, user = rng.choice(["https", "postgres", "redis"]), rng.choice(["admin", "app", "root"])
+        password = _drawn(rng, _ALPHANUMERIC, 6, 8, 12, 16, 24, 64, 256)
+        scheme, user = rng.choice(["https", "postgres", "redis"]), rng.choice(["", "admin", "app", "root"])
         return password, f"{scheme}://{user}:{password}@host"
     if kind == "private key":
         body = "\n".join(_drawn(rng, _BASE_64, 64) for _ in range(rng.randint(1, 25)))
-        label = rng.choice(["", "RSA ", "EC "])
+        headers = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{_drawn(rng, _HEX, 32).upper()}\n\n"
+        body, label = rng.choice([body, headers + body]), rng.choice(["", "RSA ", "EC "])
         return body, f"-----BEGIN {label}PRIVATE KEY-----\n{body}\n-----END {label}PRIVATE KEY-----"
-    shapes = {
-        "hexadecimal": (_HEX, 24, 32, 40, 64),
-        "random": (_BASE_64, 20, 32, 40),
-        "password": (_ALPHANUMERIC + "!#$%&*", 10, 14, 18),
-    }
+    if kind == "password":
+        return _named(rng, _SECRET_NAMES, _password(rng))
+    shapes = {"hexadecimal": (_HEX, 24, 32, 40, 64), "random": (_BASE_64, 20, 32, 40)}
     return _named(rng, _SECRET_NAMES, _drawn(rng, *shapes[kind]))
 
 
+def _password(rng: random.Random) -> str:
+    """One character of each kind that password rules ask for, and some more."""
+    kinds = [string.ascii_lowercase, string.ascii_uppercase, string.digits, _SIGNS]
+    characters = [*map(rng.choice, kinds), *_drawn(rng, "".join(kinds), 2, 3, 4, 6, 10, 14, 20)]
+    return "".join(rng.sample(characters, len(characters)))
+
+
 def _look_alike(rng: random.Random, corpus_words: list[str]) -> tuple[str, str]:
     """A harmless string that the candidate pattern may take, and a phrase that holds it."""
     parts = rng.choices(corpus_words + _PUBLIC_NAMES, k=rng.randint(3, 6))
-    kind = rng.choices(["digest", "uuid", "number", "name", "address", "placeholder"], [4, 1, 2, 4, 2, 3])[0]
+    kinds = {"digest": 4, "uuid": 1, "number": 2, "name": 4, "address": 2, "placeholder": 3, "plain": 4, "link": 3}
+    kind = rng.choices(list(kinds), kinds.values())[0]
+    if kind == "plain":
+        sentence = " ".join(parts).capitalize() + rng.choice(["", ".", "!"])
+        value = rng.choice([rng.choice(_PLAIN_VALUES), parts[0], parts[0].title(), f"{parts[0]}.", sentence])
+        return _named(rng, rng.choice([_SECRET_NAMES, parts]), value)
+    if kind == "link":
+        public_id, payload = _drawn(rng, _URL_SAFE, 8, 11, 22, 34), _drawn(rng, _BASE_64, 40, 92, 400, 2000)
+        page = f"https://example.org/{parts[0]}?{rng.choice(_PUBLIC_PARAMETERS)}={public_id}"
+        embedded = f"data:{rng.choice(_MEDIA_TYPES)};base64,{payload}" + rng.choice(["", "=", "=="])
+        return rng.choice([(public_id, page), (payload, rng.choice(["{}", 'src="{}"', "url({})"]).format(embedded))])
     if kind == "placeholder":
         filler = rng.choice("xX*0") * rng.randint(8, 40)
         return _named(

@@ -7,24 +7,35 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-# The shapes of candidates. In each, the group is the candidate itself.
-_PRIVATE_KEY = (
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s|\\[rn])*([A-Za-z0-9+/=][A-Za-z0-9+/=\s\\]{14,}[A-Za-z0-9+/=])"
-)
-_URL_PASSWORD = r"://[^\s:/@]{0,100}:([^\s/@]{4,200})@"
-_URL_PARAMETER = r"""[?&][\w-]{1,40}=([^\s"'&#,;]{8,})"""
-_ASSIGNMENT, _VALUE = r"""[=:][ \t]{0,8}["']?""", r"""([^\s"'=:/,;][^\s"',;]{7,})"""
-_TOKEN = r"([A-Za-z0-9][A-Za-z0-9_+/.-]{14,}[A-Za-z0-9_+/-]={0,2})"
+# The shapes of candidates. In each, the group is the candidate itself. Only a token, which nothing introduces, needs a
+# certain length; that of the others is left to the classifier.
+_KEY_OPENING = r"-----BEGIN [A-Z ]*PRIVATE KEY[A-Z ]*-----(?:\s|\\[rn])*"
+_WHOLE_KEY = r"([^\s-](?:[^-]*-(?!----))*[^-]*[^\s-])\s*-----END "
+_CUT_KEY = r"([A-Za-z0-9+/=][A-Za-z0-9+/=\s\\]*[A-Za-z0-9+/=])"
+_URL_PASSWORD = r"://[^\s:/@]*:([^\s/@]+)@"
+_URL_PARAMETER = r"""[?&][\w-]+=([^\s"'&#,;]+)"""
+_ASSIGNMENT = r"(?:=>?|:)[ \t]*"
 # An assigned key or URL is not one value: the secret inside it is left to the other shapes.
-_NO_KEY_OR_URL = r"(?!-----BEGIN |[A-Za-z][A-Za-z0-9+:]{0,30}://)"
+_NO_KEY_OR_URL = r"""(?!["']?(?:-----BEGIN |(?:[A-Za-z][A-Za-z0-9+]*:){1,3}//)|//)"""
+_QUOTED = r""""((?:[^\s"\\]|\\\S)+)"|'((?:[^\s'\\]|\\\S)+)'"""
+# Quoted words are only looked at, so that further candidates are found among them.
+_QUOTED_WORDS = r"""(?="((?:[^\n"\\]|\\.)+)"|'((?:[^\n'\\]|\\.)+)')"""
+# A comma or semicolon ends a bare value only before a blank, a quote or the next assignment.
+_BARE = r"""["']?([^\s"'=:>,;](?:[^\s"',;]|[,;](?=[^\s"'])(?!\w+(?: \w+)?=))*)"""
+_TOKEN = r"([A-Za-z0-9][A-Za-z0-9_+/.-]{14,}[A-Za-z0-9_+/-]={0,2})"
+_SHAPES = [
+    f"{_KEY_OPENING}(?:{_WHOLE_KEY}|{_CUT_KEY})",
+    _URL_PASSWORD,
+    _URL_PARAMETER,
+    f"{_ASSIGNMENT}{_NO_KEY_OR_URL}(?:{_QUOTED}|{_QUOTED_WORDS}|{_BARE})",
+    _TOKEN,
+]
 
 # Matches in every text that has a candidate. It does without looking ahead, which Arrow's matcher cannot.
-SCREENING_PATTERN = "|".join([_PRIVATE_KEY, _URL_PASSWORD, _URL_PARAMETER, _ASSIGNMENT + _VALUE, _TOKEN])
+SCREENING_PATTERN = f"[=:]|PRIVATE KEY|{_TOKEN}"
 CONTEXT_CHARS = 60
 
-_CANDIDATE = re.compile(
-    "|".join([_PRIVATE_KEY, _URL_PASSWORD, _URL_PARAMETER, _ASSIGNMENT + _NO_KEY_OR_URL + _VALUE, _TOKEN]), re.ASCII
-)
+_CANDIDATE = re.compile("|".join(_SHAPES), re.ASCII)
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _KINDS = "aA0-"
 _KIND_OF_BYTE = bytes(
@@ -32,7 +43,6 @@ _KIND_OF_BYTE = bytes(
 )
 _NEIGHBOURS = 3
 _SHORTEST_WORD, _LONGEST_WORD = 3, 12
-_DICTIONARY_WORDS = 20_000
 _MIN_SIGHTINGS = 12
 
 
@@ -46,7 +56,7 @@ class Candidate(NamedTuple):
 
 
 def find_candidates(text: str, path: str) -> Iterator[tuple[int, Candidate]]:
-    """The candidates of a whole text, which do not overlap, each with its start."""
+    """The candidates of a whole text in order, each with its start. Only those among quoted words overlap."""
     for match in _CANDIDATE.finditer(text):
         start, end = match.span(match.lastindex)
         before, after = text[max(start - CONTEXT_CHARS, 0) : start], text[end : end + CONTEXT_CHARS]
@@ -58,9 +68,9 @@ def _words(text: str) -> list[str]:
 
 
 def _surrounding_words(candidate: Candidate) -> list[list[str]]:
-    """The word right before a candidate, the words before it, those after it, and those of its path."""
-    before = _words(candidate.before)
-    return [before[-1:], before[-_NEIGHBOURS:], _words(candidate.after)[:_NEIGHBOURS], _words(candidate.path)]
+    """The word right before a candidate, the words before it, its own first, those after it, and those of its path."""
+    value, before, after, path = map(_words, candidate)
+    return [before[-1:], before[-_NEIGHBOURS:], value[:1], after[:_NEIGHBOURS], path]
 
 
 @dataclass(frozen=True)
@@ -71,11 +81,11 @@ class Lexicon:
     evidence: Sequence[dict[str, float]]
 
     @classmethod
-    def learn(cls, candidates: Sequence[Candidate], labels: Sequence[bool]) -> "Lexicon":
+    def learn(cls, candidates: Sequence[Candidate], labels: Sequence[bool], dictionary_words: int) -> "Lexicon":
         seen = Counter()
         for candidate, is_secret in zip(candidates, labels):
             seen.update(_words(f"{candidate.before} {'' if is_secret else candidate.value} {candidate.after}"))
-        dictionary = frozenset(word for word, count in seen.most_common(_DICTIONARY_WORDS) if count > 1)
+        dictionary = frozenset(word for word, count in seen.most_common(dictionary_words) if count > 1)
         return cls(dictionary, [_log_odds(place, labels) for place in zip(*map(_surrounding_words, candidates))])
 
     def describe(self, candidate: Candidate) -> list[float]:
@@ -90,7 +100,8 @@ class Lexicon:
             sum(count for (first, second), count in transitions.items() if first != second) / n,
             *(transitions[first, second] / n for first in _KINDS for second in _KINDS),
             sum(map(self._covered_letters, _words(value))) / n,
-            candidate.before.rstrip(" \t\"'").endswith(("=", ":")),
+            value.count(" ") / n,
+            candidate.before.rstrip(" \t\"'").endswith(("=", ":", "=>")),
             candidate.after.startswith(("'", '"')),
             candidate.after.startswith("@"),
         ]

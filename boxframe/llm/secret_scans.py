@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,23 +55,29 @@ class SecretFilter:
 
 
 def fit_secret_filter(
-    findings: DataFrame, max_findings: int = 20_000, n_trees: int = 30, max_depth: int = 12
+    findings: DataFrame,
+    max_findings: int = 20_000,
+    n_trees: int = 30,
+    max_depth: int = 12,
+    dictionary_words: int = 20_000,
 ) -> SecretFilter:
     """Learn from findings with `value`, `before`, `after`, `path` and the label `is_secret`.
 
     At most `max_findings` distinct ones, chosen by hash, are used. Rows without a value or label are ignored, and other
-    nulls are empty. ValueError is raised unless both labels occur.
+    nulls are empty. ValueError is raised unless both labels occur. The `dictionary_words` most frequent words
+    of the findings count as ordinary ones.
     """
     labelled = findings.select(*Candidate._fields, "is_secret").where("value != '' AND is_secret IS NOT NULL")
     sample = bounded_sample(materialize(labelled.fillna("")), max_findings).collect()
     candidates, labels = [Candidate(*row[:-1]) for row in sample], [bool(row[-1]) for row in sample]
     if len(set(labels)) < 2:
         raise ValueError("The findings must include both secrets and false alarms")
-    lexicon = Lexicon.learn(candidates, labels)
+    lexicon = Lexicon.learn(candidates, labels, dictionary_words)
     rows = [
         (list(map(float, lexicon.describe(candidate))), float(label)) for candidate, label in zip(candidates, labels)
     ]
-    return SecretFilter(lexicon, _fit_forest(findings.sparkSession, rows, n_trees, max_depth))
+    spark = findings.sparkSession
+    return SecretFilter(lexicon, _trees_of(spark, _fit_forest(spark, rows, n_trees, max_depth)))
 
 
 def scan_secrets(
@@ -81,7 +87,7 @@ def scan_secrets(
 
     Whole texts are scanned, and nothing is shuffled. `path` names a column with each document's file or source; null
     there is empty. Null and empty texts have no findings and stay as they are. A candidate exactly at `min_probability`
-    is a secret, and repeated rows are each scanned.
+    is a secret, and secrets that overlap are one. Repeated rows are each scanned, and an empty table stays empty.
     """
     scan = _scan(docs, model, path, min_probability)
     redacted = F.coalesce(scan["redacted"], "text")
@@ -108,28 +114,42 @@ def _scan(docs: DataFrame, model: SecretFilter, path: str | None, min_probabilit
         results = [(0, [], None)] * len(texts)
         for row, own in found.items():
             spans = [(start, len(candidate.value), next(beliefs)) for start, candidate in own]
-            secrets = [span for span in spans if span[2] >= min_probability]
+            secrets = _joined([span for span in spans if span[2] >= min_probability])
             results[row] = (len(own), secrets, _redacted(texts[row].as_py(), secrets) if secrets else None)
         return pa.array(results, result_type)
 
     return text_function(scan, _SCAN)("text", F.col(path).cast("string") if path else F.lit(""))
 
 
+def _joined(spans: list[tuple[int, int, float]]) -> list[tuple[int, int, float]]:
+    joined = []
+    for start, length, probability in spans:
+        if joined and start < sum(joined[-1][:2]):
+            first, so_far, highest = joined.pop()
+            start, length, probability = first, max(so_far, start + length - first), max(highest, probability)
+        joined.append((start, length, probability))
+    return joined
+
+
 def _redacted(text: str, secrets: list[tuple[int, int, float]]) -> str:
     resumes = [0, *(start + length for start, length, _ in secrets)]
     stops = [*(start for start, _, _ in secrets), len(text)]
     return REDACTION.join(text[resume:stop] for resume, stop in zip(resumes, stops))
 
 
-def _fit_forest(spark: SparkSession, rows: list[tuple], n_trees: int, max_depth: int) -> Forest:
-    """Fit with MLlib and take the trees out, so that candidates are judged in the task that finds them."""
+def _fit_forest(spark: SparkSession, rows: list[tuple], n_trees: int, max_depth: int) -> RandomForestClassificationModel:
     # Bootstrap samples are drawn per partition; one partition makes them the same on every cluster.
     examples = small_table(spark, rows, "features array<double>, label double").coalesce(1)
     learner = RandomForestClassifier(
         numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="onethird", maxMemoryInMB=64, seed=0
     )
+    return learner.fit(examples.withColumn("features", array_to_vector("features")))
+
+
+def _trees_of(spark: SparkSession, fitted: RandomForestClassificationModel) -> Forest:
+    """Take the trees out of MLlib's model, so that candidates are judged in the task that finds them."""
     folder = new_work_folder(spark, "secret-forest")
-    learner.fit(examples.withColumn("features", array_to_vector("features"))).save(folder)
+    fitted.save(folder)
     saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
     nodes = saved.selectExpr(
         "treeID",
