@@ -6,7 +6,7 @@ import corpus_pipeline
 from boxframe.frames import small_table
 from boxframe.llm.vocabularies import vocabulary_path
 from boxframe.sources.tables import read_table
-from tests.llm.corpus import with_extra_columns
+from tests.llm.corpus import made_up_text, with_extra_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # A credential made up for the test.
@@ -49,7 +49,7 @@ def test_each_stage_acts_on_its_own_cases_and_lets_odd_rows_through(spark, sampl
     *cleaned, packed = apply_stages(spark, docs, sample_dir, tmp_path)
     assert all(row[5:] == tuple(docs.columns[5:]) for result in cleaned for row in result)
 
-    graded, unique, cut, redacted = ({row.doc_id: row.text for row in result if row.text} for result in cleaned)
+    graded, unique, cut, redacted = ({row.doc_id: row.text for row in result} for result in cleaned)
     assert graded.keys() == {1, 2, 3, 4, None} and unique.keys() == {1, 3, 4, None}
     assert cut == unique | {3: second + " "}
     assert redacted == cut | {4: f'{third} token = "[REDACTED]"'}
@@ -60,6 +60,19 @@ def test_each_stage_acts_on_its_own_cases_and_lets_odd_rows_through(spark, sampl
     assert len(packed) == len(cleaned[-1]) and decoded == {row.doc_id: row.text or "" for row in cleaned[-1]}
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_stage_takes_any_first_column_very_long_texts_nulls_and_ties(spark, sample_dir, clean_texts, name):
+    texts = {1: clean_texts[0], 2: clean_texts[0], 3: made_up_text(1, 120_000), 4: None, 5: ""}
+    rows = [(doc_id, text, None, None, None) for doc_id, text in texts.items()]
+    docs = small_table(spark, rows, DOCUMENTS).selectExpr("0 AS `a.b`", "*").coalesce(1)
+    kept = {row.doc_id for row in dict(corpus_pipeline.STAGES)[name](spark, docs, sample_dir).collect()}
+    if name == "quality_classifier":
+        assert kept - {3} == {1, 2}
+    else:
+        assert kept == set(texts) - ({2} if name.endswith("dedup") else set())
+    assert not any(spark.conf.get(setting, None) for setting in corpus_pipeline.SMALL_BATCHES)
+
+
 def test_an_empty_table_passes_every_stage(spark, sample_dir, tmp_path):
     assert apply_stages(spark, small_table(spark, [], DOCUMENTS), sample_dir, tmp_path) == [[]] * 5
 
@@ -69,3 +82,4 @@ def test_the_run_packs_most_of_the_sample_tightly(spark, sample_dir, sample_text
     kept_texts = [sample_texts[doc_id] for doc_id in {row.doc_id for row in pieces}]
     assert 0.6 * len(sample_texts) < len(kept_texts) == len(set(kept_texts)) < 0.85 * len(sample_texts)
     assert sum(row.length for row in pieces) > 0.99 * 2048 * len({row.sequence_id for row in pieces})
+    assert not any(spark.conf.get(setting, None) for setting in corpus_pipeline.SMALL_BATCHES)
