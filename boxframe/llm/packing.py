@@ -34,7 +34,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
 
     Returns doc_id, piece (from 0), start, length and ids (little-endian unsigned 32-bit numbers). Every piece but a
     document's first is full. A null or empty text gives one piece that holds `end_id`. Rows with a null or repeated
-    doc_id are cut like any other, and further columns are ignored.
+    doc_id are cut like any other, and further columns are ignored. An empty table gives no pieces.
     """
     encoder = PerWorker(docs.sparkSession, _Encoder(tokenizer_file))
 
@@ -60,7 +60,8 @@ def pack_best_fit(pieces: DataFrame, capacity: int, keys: Sequence[str] = ("doc_
 
     The sequences are those of one best-fit decreasing pass over all pieces. Ties in `length` are settled by the `keys`;
     repeated rows each get a place. A piece whose length is null or not from 1 to `capacity` fits nowhere and gets
-    nulls. The pieces are stored once and shuffled once, with every length spread over all partitions.
+    nulls. The pieces are stored once and shuffled once, with every length spread over all partitions. An empty table
+    stays empty.
     """
     spark = pieces.sparkSession
     lane = F.pmod(F.xxhash64(*keys), F.lit(shuffle_partitions(spark)))

@@ -29,7 +29,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     Adds `removed_words` and `removed_spans` (start and length in code points of the old text, from 0). Words are split
     at ASCII white space and compared exactly, by hash; a passage goes with the white space after it. Null, empty and
     short texts stay as they are, as do repeats within one document. Rows equal in id and text are one document and are
-    cut alike. Null ids come last, and equal ids are ordered by a hash of the text.
+    cut alike. Null ids come last, and equal ids are ordered by a hash of the text. An empty table stays empty.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")

@@ -45,7 +45,7 @@ def with_token_count(docs: DataFrame, tokenizer_file: str, text: str = "text", o
 
     No begin or end token is counted; a special token written in a text counts as one. Null and empty texts have 0
     tokens, and long ones are counted in sections. Repeated rows are each counted. A tokenizer file of another kind
-    than lower-casing BPE with word ends raises ValueError.
+    than lower-casing BPE with word ends raises ValueError. An empty table stays empty.
     """
     counter = PerWorker(docs.sparkSession, TokenCounter(tokenizer_file))
     return docs.withColumn(output, text_function(lambda texts: counter.value.count(texts), "bigint")(text))

@@ -81,7 +81,8 @@ def read_archives(spark: SparkSession, location: str) -> DataFrame:
     """The records of one archive, or of all `.warc` and `.warc.gz` files under a folder.
 
     Returns file_path, offset, record_type, record_id, refers_to_id, url, page_id, headers and payload. Where a chain of
-    records breaks, there is a row of the type 'damaged'; what the chain does not reach is not returned.
+    records breaks, there is a row of the type 'damaged'; what the chain does not reach is not returned. The folder that
+    `write_archives` makes of an empty table gives no records.
     """
     root, files = locate_files(spark, location)
     size = RANGE_BYTES.of(files)

@@ -45,5 +45,20 @@ def test_likeness_falls_with_the_share_that_is_edited(spark):
     assert forwards[0] == 1 and forwards[-1] >= 0 and all(a > b for a, b in zip(forwards, forwards[1:]))
 
 
+def likeness_by_definition(first: str, second: str) -> float:
+    (length, *body), (other_length, *other_body) = bytes.fromhex(first), bytes.fromhex(second)
+    apart = [abs((a >> shift) % 4 - (b >> shift) % 4) for a, b in zip(body, other_body) for shift in (0, 2, 4, 6)]
+    by_chance = sum(6 if abs(a - b) == 3 else abs(a - b) for a in range(4) for b in range(4)) / 16
+    cost = sum(6 if steps == 3 else steps for steps in apart) / N_BUCKETS
+    return 1 - 0.9 * min(cost / by_chance, 1) - 0.1 * min(abs(length - other_length) / 12, 1)
+
+
+def test_likeness_follows_its_definition(spark):
+    digests = [digest_by_definition(text) for text in [*ODD_TEXTS, made_up_text(1, 300), made_up_text(1, 330)]]
+    pairs = small_table(spark, [(a, b) for a in digests for b in digests], "a string, b string")
+    for a, b, score in pairs.withColumn("score", likeness("a", "b")).collect():
+        assert math.isclose(score, likeness_by_definition(a, b), abs_tol=1e-12)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert with_fingerprint(documents(spark, [])).collect() == []
