@@ -5,6 +5,7 @@ hashed, the distinct documents of each host and hash are counted, the lines abov
 document that this depletes is rejected. Only hashes are shuffled for the counts, and everything runs inside the JVM.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -82,24 +83,36 @@ def with_text_measures(docs: DataFrame, rules: QualityRules = QualityRules()) ->
 
 
 def _count_repeated_words(words: Column) -> Column:
-    """Sorting puts equal windows next to each other, so a text of any length costs one sort."""
-    n_windows = F.greatest(F.size(words) - (_WINDOW_WORDS - 1), F.lit(0))
-    shifted = (F.slice(words, step + 1, n_windows).alias(f"word_{step}") for step in range(_WINDOW_WORDS))
-    starts = F.slice(F.sequence(F.lit(0), n_windows), 1, n_windows)
-    placed = F.arrays_zip(F.arrays_zip(*shifted).alias("words"), starts.alias("start"))
+    """One number per window, a hash above its start, finds those that may repeat. Only these are compared by words."""
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(window: Column, n: Column) -> Column:
-            before, after = F.get(windows, n - 1), F.get(windows, n + 1)
-            return (window["words"] == before["words"]) | (window["words"] == after["words"])
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, start + step) for step in range(_WINDOW_WORDS)]
 
-        return F.filter(windows, has_twin)["start"]
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
-    repeated = let(F.sort_array(placed), repeated_starts)
+    n_windows = F.greatest(F.size(words) - (_WINDOW_WORDS - 1), F.lit(0))
+    starts = F.slice(F.sequence(F.lit(0), n_windows), 1, n_windows)
+    numbers = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start))
+    suspects = _having_twins(numbers, lambda number: F.shiftright(number, 32))
+    repeated = _having_twins(F.transform(suspects, spelled), lambda suspect: suspect["words"])["start"]
     covered = F.flatten(F.transform(repeated, lambda start: F.sequence(start, start + (_WINDOW_WORDS - 1))))
     return F.size(F.array_distinct(covered))
 
 
+def _having_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose `key`, their leading part, another has too. Sorting makes them neighbours."""
+
+    def of_sorted(ordered: Column) -> Column:
+        def has_twin(value: Column, n: Column) -> Column:
+            return (key(value) == key(F.get(ordered, n - 1))) | (key(value) == key(F.get(ordered, n + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), of_sorted)
+
+
 def remove_frequent_lines(docs: DataFrame, host: Column | str, rules: QualityRules = QualityRules()) -> DataFrame:
     """Add `removed_lines` (numbered from 0), `n_removed_words`, `is_depleted` and the `clean_text` without those lines.
 
