@@ -46,8 +46,9 @@ def deal_examples(examples: DataFrame, n_shards: int, seed: int) -> DataFrame:
     n_train, n_val = examples.agg(F.expr("count_if(split = 'train')"), F.expr("count_if(split = 'val')")).first()
     if not n_train or not n_val:
         raise ValueError(f"Training needs labelled pictures in both splits; found {n_train} in train, {n_val} in val")
-    sharded = examples.withColumn("shard", F.pmod(random_order("file_path", seed), F.lit(n_shards)).cast("int"))
-    dealt = sharded.repartitionById(n_shards, "shard").sortWithinPartitions("shard", random_order("file_path", seed))
+    lot = random_order("file_path", seed)
+    sharded = examples.withColumn("shard", F.pmod(lot, F.lit(n_shards)).cast("int"))
+    dealt = sharded.repartitionById(n_shards, "shard").sortWithinPartitions("shard", lot, "size")
     return materialize(dealt.select("shard", "split", "regions", "class_ids", "n_truth"))
 
 

@@ -1,5 +1,6 @@
 """Training examples: each picture's regions, labelled by matching them to the boxes of its label file."""
 
+import math
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -18,6 +19,9 @@ from boxframe.sources.pictures import Decoder, Pixels, map_pictures
 
 BACKGROUND_ID = -1
 
+# The multiples of the image size at which multi-scale training looks at each train picture.
+SCALES = (0.5, 1, 1.5)
+
 
 class TrainingData(NamedTuple):
     pictures: DataFrame
@@ -37,12 +41,14 @@ class TrainingData(NamedTuple):
         return str(hashes.selectExpr("sum(CAST(hash AS DECIMAL(38)))").first()[0])
 
 
-def build_examples(data: TrainingData, image_size: int, min_pixels: int, unlabelled_is_background: bool) -> DataFrame:
+def build_examples(
+    data: TrainingData, image_size: int, min_pixels: int, unlabelled_is_background: bool, multi_scale: bool = False
+) -> DataFrame:
     """One row per file in a split's image folder, and one with a `line_no` per ignored line of a label file in use.
 
     What is left out has a `reason`. For the others, `regions` holds the descriptors one after another, `class_ids`
     each region's class or `BACKGROUND_ID`, and `n_truth` counts the labelled boxes. A picture has no more regions than
-    pixels at `image_size`.
+    pixels at its `size`. With `multi_scale`, a train picture is decoded once and has a row for each of the `SCALES`.
     """
     layout = [(split, folder, label_folder(folder)) for split, folder in data.image_folders.items()]
     folders = small_table(data.pictures.sparkSession, layout, "split STRING, images STRING, labels STRING")
@@ -52,15 +58,17 @@ def build_examples(data: TrainingData, image_size: int, min_pixels: int, unlabel
         .join(data.label_files.selectExpr("file_path AS image_id", "true AS is_wanted"), "image_id", "left")
         .fillna(unlabelled_is_background, "is_wanted")
     )
-    wanted = listed.where("is_wanted").select("file_path", "image_id")
+    wanted = listed.where("is_wanted").select("file_path", "image_id", "split")
 
     def propose(file: dict, pixels: Pixels | None) -> Iterator[tuple]:
         if pixels is not None:
-            yield file["file_path"], file["image_id"], find_regions(pixels, image_size, min_pixels).tolist()
+            scales = SCALES if multi_scale and file["split"] == "train" else [1]
+            for size in {math.ceil(scale * image_size) for scale in scales}:
+                yield file["file_path"], file["image_id"], size, find_regions(pixels, size, min_pixels).tolist()
 
     files = join_lookup(data.pictures.select("file_path", "content"), wanted, ["file_path"], "inner")
     decoded = map_pictures(
-        files, propose, "file_path STRING, image_id STRING, found ARRAY<ARRAY<DOUBLE>>", data.decoder
+        files, propose, "file_path STRING, image_id STRING, size INT, found ARRAY<ARRAY<DOUBLE>>", data.decoder
     )
     lines = materialize(
         parse_box_files(data.label_files, LABEL_LINE, data.class_names, Frame(image_size, image_size), unlisted=None)
@@ -69,25 +77,28 @@ def build_examples(data: TrainingData, image_size: int, min_pixels: int, unlabel
     )
     truth = lines.where("reason IS NULL")
 
-    # Each picture is matched as a run of its own against its label file, the most box-like regions first.
+    # Each picture and size is matched as a run of its own against its label file, the most box-like regions first.
     corners = [f"region[{n}] * {image_size} AS {corner}" for n, corner in enumerate(CORNERS)]
-    regions = decoded.selectExpr("file_path AS run_name", "image_id", "posexplode(found) AS (pred_id, region)")
+    run_name = "concat(size, '/', file_path) AS run_name"
+    regions = decoded.selectExpr(run_name, "* EXCEPT (found)", "posexplode(found) AS (pred_id, region)")
     regions = regions.selectExpr("*", *corners, "region[5] AS pred_conf", "string(NULL) AS category")
+    view = ["file_path", "size"]
     labelled = (
-        match_by_confidence(regions, truth, by_class=False, keep=["region"], keep_truth=["category_id"])
+        match_by_confidence(regions, truth, by_class=False, keep=[*view, "region"], keep_truth=["category_id"])
         .fillna(BACKGROUND_ID, "category_id")
-        .groupBy(F.col("run_name").alias("file_path"))
+        .groupBy(*view)
         .agg(F.sort_array(F.collect_list(F.struct("pred_id", "region", "category_id"))).alias("found"))
     )
     reason = """CASE WHEN NOT is_wanted THEN 'no_label_file' WHEN is_decoded IS NULL THEN 'undecodable'
         WHEN found IS NULL THEN 'no_regions' END AS reason"""
     pictures = (
         listed.join(truth.groupBy("image_id").count(), "image_id", "left")
-        .join(decoded.selectExpr("file_path", "true AS is_decoded"), "file_path", "left")
+        .join(decoded.selectExpr("file_path", "true AS is_decoded").distinct(), "file_path", "left")
         .join(labelled, "file_path", "left")
         .selectExpr(
             "file_path",
             "split",
+            "size",
             "flatten(found.region) AS regions",
             "found.category_id AS class_ids",
             "coalesce(count, 0) AS n_truth",

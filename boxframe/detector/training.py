@@ -42,6 +42,8 @@ class TrainingSettings:
     min_pixels: int = DEFAULT_MIN_PIXELS
     unlabelled_is_background: bool = False
     """Whether a picture without a label file shows nothing. If not, it is left out, as suits an unfinished export."""
+    multi_scale: bool = False
+    """Whether to learn from each train picture at half and at one and a half times `image_size` too."""
 
 
 TRIAL_SETTINGS = TrainingSettings(epochs=5)
@@ -123,7 +125,8 @@ def _prepare(
     data: TrainingData, output: str, settings: TrainingSettings, force: bool
 ) -> tuple[DataFrame, RegionDetector, dict]:
     """The dealt examples, a blank model, and what the examples were made from."""
-    options = {name: getattr(settings, name) for name in ("image_size", "min_pixels", "unlabelled_is_background")}
+    of_examples = "image_size", "min_pixels", "unlabelled_is_background", "multi_scale"
+    options = {name: getattr(settings, name) for name in of_examples}
     origin = {"checksum": data.checksum(), "image_folders": dict(data.image_folders), **options}
     table = ScreenedTable(data.pictures.sparkSession, f"{output}/examples")
     if force or not table.was_made_from(origin):

@@ -115,6 +115,16 @@ def test_what_is_left_out_is_listed_and_changes_start_training_over(spark, data,
     assert "no_label_file" not in reasons and load_best(spark, str(tmp_path)).min_pixels == 1
 
 
+def test_multi_scale_training_sees_three_sizes_and_validates_at_one(spark, data, tmp_path):
+    history = train(data, str(tmp_path), replace(QUICK, multi_scale=True))
+    examples = ScreenedTable(spark, f"{tmp_path}/examples").read().accepted
+    sizes = [("train", 48, 40), ("train", 96, 40), ("train", 144, 40), ("val", 96, 10)]
+    assert rows_of(examples.groupBy("split", "size").count()) == sizes and history.where("is_best").first().f1 > 0.9
+    pixels, objects = scene(1000)
+    found = replace(load_best(spark, str(tmp_path)), image_size=48)(pixels)
+    assert sorted(found[found[:, 5] >= 0.25, 0]) == sorted(class_id for class_id, *_ in objects)
+
+
 def test_training_ends_when_patience_runs_out(spark, data_dir):
     history = train_detector(spark, data_dir).sort("epoch").collect()
     (best,) = (row for row in history if row.is_best)
