@@ -1,6 +1,7 @@
 """Jobs that look at the pictures themselves. A bad file is reported and never stops them."""
 
 from collections.abc import Iterator
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +11,23 @@ from boxframe.functions.geometry import DEFAULT_FRAME, Frame
 from boxframe.functions.paths import parent_folder
 from boxframe.operators.file_checks import audit_labels, with_true_size
 from boxframe.sinks.tables import store
+from boxframe.sources.picture_headers import scan_picture_headers
 from boxframe.sources.pictures import Decoder, Pixels, catalog_pictures, map_pictures
 
 
 def measure_pictures(annotations: DataFrame, pictures: DataFrame, output: str) -> DataFrame:
     """Give each annotation its picture's true size, and list the unreadable files in `<output>/unreadable`."""
-    catalog = materialize(catalog_pictures(pictures))
+    return _measured(annotations, materialize(catalog_pictures(pictures)), output)
+
+
+def measure_picture_folder(annotations: DataFrame, root: str, output: str) -> DataFrame:
+    """The same from the headers of real files under `root`. Only the annotated image folders' common stem is listed."""
+    ends = annotations.agg(F.min("image_path"), F.max("image_path")).fillna("").first()
+    is_near = F.col("file_path").startswith(commonprefix(list(ends)))
+    return _measured(annotations, scan_picture_headers(annotations.sparkSession, root, is_near), output)
+
+
+def _measured(annotations: DataFrame, catalog: DataFrame, output: str) -> DataFrame:
     store(catalog.where("width IS NULL").select("file_path", "n_bytes"), f"{output}/unreadable")
     return with_true_size(annotations, catalog)
 

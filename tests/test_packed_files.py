@@ -8,14 +8,14 @@ from hashlib import sha256
 import pyarrow.parquet as pq
 import pytest
 
-from boxframe.jobs import packing
+from boxframe.jobs import packing, rendering
 from boxframe.jobs.packing import pack_folder, pack_table, unpack_archives
 from boxframe.limits import LONG_FILE_BYTES
 from boxframe.sinks.packed_files import PackedFiles
 from boxframe.sources.archives import list_members
 from boxframe.sources.folders import read_binary_files
 from tests.support import rows_of, rows_scanned, settings, write_files
-from tests.tiny_dataset import NOON, table
+from tests.tiny_dataset import NOON, annotation, table
 
 FILES = {
     "a/same.jpg": b"twin",
@@ -84,16 +84,30 @@ def test_a_stopped_run_leaves_the_last_table_and_a_rerun_completes(spark, tmp_pa
     assert rows_of(read_binary_files(spark, output, "b")) == [("b/same.jpg", b"twin")]
 
 
-def test_ten_lookups_read_about_ten_row_groups(spark, tmp_path):
-    rng = random.Random(1)
-    files = {f"folder {n % 500}/{rng.getrandbits(64):x}.jpg": rng.randbytes(1000) for n in range(4000)}
+@pytest.fixture(scope="module")
+def many_files(spark, tmp_path_factory) -> tuple[dict[str, bytes], PackedFiles, int]:
+    """Four thousand files of random bytes, their packed table, and the rows of its largest row group."""
+    rng, folder = random.Random(1), tmp_path_factory.mktemp("packed")
+    files = {f"all/{n % 500}/{rng.getrandbits(64):x}.jpg": rng.randbytes(1000) for n in range(4000)}
     rows = [(path, NOON, content) for path, content in files.items()]
-    pack_table(table(spark, "image_files", rows), str(tmp_path), row_group_bytes=20_000)
-    footers = [pq.read_metadata(file) for file in tmp_path.rglob("part-*.parquet")]
-    sizes = [footer.row_group(n).num_rows for footer in footers for n in range(footer.num_row_groups)]
-    assert len(sizes) > 150
+    packed = pack_table(table(spark, "image_files", rows), str(folder), row_group_bytes=20_000)
+    footers = [pq.read_metadata(file) for file in folder.rglob("part-*.parquet")]
+    return files, packed, max(footer.row_group(n).num_rows for footer in footers for n in range(footer.num_row_groups))
 
-    packed, paths = PackedFiles(spark, str(tmp_path)), rng.sample(list(files), 10)
+
+def test_ten_lookups_read_about_ten_row_groups(many_files):
+    files, packed, group_rows = many_files
+    paths = random.Random(2).sample(list(files), 10)
     for found in (packed.fetch(paths), packed.find([path.split("/")[-1] for path in paths])):
         assert dict(rows_of(found, "file_path", "content")) == {path: files[path] for path in paths}
-        assert 10 <= rows_scanned(found) <= 11 * max(sizes) < len(files) / 10
+        assert 10 <= rows_scanned(found) <= 11 * group_rows < len(files) / 10
+
+
+def test_a_contact_sheet_finds_its_pictures_in_few_row_groups(spark, many_files, tmp_path, monkeypatch):
+    (files, packed, group_rows), where_listed, lookups = many_files, rendering.where_listed, []
+    paths = random.Random(3).sample(list(files), 10)
+    rows = [annotation(n, [None] * 4, path.split("/")[-1], None, "train") for n, path in enumerate(paths)]
+    monkeypatch.setattr(rendering, "where_listed", lambda *own: lookups.append(where_listed(*own)) or lookups[-1])
+    report = rendering.draw_contact_sheets(packed.read(), table(spark, "annotations", rows), "all", str(tmp_path))
+    assert rows_of(report, "position", "file_path") == list(enumerate(paths, start=1))
+    assert len(lookups) == 2 and max(map(rows_scanned, lookups)) <= 11 * group_rows

@@ -3,10 +3,13 @@
 import pytest
 from pyspark.sql import datasource
 
+from boxframe.jobs.pictures import measure_picture_folder
+from boxframe.plans.pictures_sql import ADD_IMAGE_DIMENSIONS
+from boxframe.plans.road_dataset import read_tables
 from boxframe.sources.picture_headers import READ_BYTES, HeaderReader, scan_picture_headers
 from boxframe.sources.pictures import catalog_pictures
 from boxframe.storage import Folder
-from tests.support import rows_of, write_files
+from tests.support import assert_same_rows, rows_of, run_sql, write_files
 from tests.tiny_dataset import NOON, flat_png, grey_jpeg, table
 
 _COMMENT = b"\xff\xfe\xff\xff" + bytes(0xFFFD)
@@ -66,6 +69,13 @@ def test_files_and_folders_that_a_filter_rules_out_are_not_touched(folder, monke
     assert touched == {"", "val", "val/deep", "val/deep/er", *paths}
 
 
+def test_annotations_get_the_same_sizes_from_a_real_folder_as_from_the_packed_sample(spark, data_root, tmp_path):
+    annotations, pictures = read_tables(spark, str(data_root / "sf0.01"), "annotations", "image_files")
+    root = write_files(tmp_path / "root", dict(pictures.select("file_path", "content").collect()))
+    columns, expected = run_sql(ADD_IMAGE_DIMENSIONS, data_root / "sf0.01")
+    assert_same_rows(measure_picture_folder(annotations, str(root), f"{tmp_path}/out").select(*columns), expected)
+
+
 def test_a_missing_folder_is_an_error_and_an_empty_one_is_not(spark, tmp_path):
     assert scan_picture_headers(spark, str(tmp_path)).isEmpty()
     with pytest.raises(FileNotFoundError):
