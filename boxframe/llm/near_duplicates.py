@@ -8,7 +8,7 @@
 4. A list that still holds different components in different cells makes those parts meet, so no link is lost.
 
 Only as many links leave a task as it takes to connect its documents, so a group of n near copies costs about n.
-Before step 4, the shingles that only one of its documents has are counted. They bound every similarity from above, so
+Before step 4, a document's *own* shingles are counted: those that no other cell has. They bound its similarities, so
 pages that share a template but have too much text of their own never meet. Only documents that this bound cannot tell
 from a group, and that still link with none of it, must each be compared with all of it.
 """
@@ -32,6 +32,8 @@ CELL_DOCUMENTS = Limit("spark.boxframe.cellDocuments", 400)
 _SHINGLES_PER_DOCUMENT = 1000
 # One in this many documents of a divided neighbourhood also visits a second cell, which ties the cells together.
 _VISITOR_RATIO = 8
+# Documents that share a list of at most this length are probably near copies, and stay together when they are dealt.
+_FAMILY_DOCUMENTS = 16
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -93,7 +95,10 @@ def _copies(sets: DataFrame) -> DataFrame:
 
 
 def _shared_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The contenders, each with the shared postings of its `prefix` and, as `label`, the smallest id in their lists."""
+    """The contenders, each with the shared postings of its `prefix` and, as `label`, the smallest id in their lists.
+
+    The smallest id in the short ones among these lists names its `family`.
+    """
     postings = sets.select("doc_id", F.explode("signature").alias("key"))
     lists = postings.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
     # Lists of one are only counted, per document, under a null key.
@@ -111,13 +116,14 @@ def _shared_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     n_unshared = N_COORDINATES - F.count("*").cast("int")
     prefix = F.slice(rarest_first, 1, similarity.prefix_length - n_unshared)
     ordered = shared.groupBy(*document).agg(prefix.alias("lists"))
-    return materialize(ordered.selectExpr(*document, "lists.key AS prefix", "array_min(lists.first) AS label"))
+    family = f"least(doc_id, array_min(filter(lists, list -> list.size <= {_FAMILY_DOCUMENTS}).first)) AS family"
+    return materialize(ordered.selectExpr(*document, "lists.key AS prefix", "array_min(lists.first) AS label", family))
 
 
 def _with_cells(prefixes: DataFrame) -> DataFrame:
     """Each contender's `prefix`, `weight`, `neighbourhood` and `cells`: its own, and for some a second to visit.
 
-    A *neighbourhood* is named by the smallest label in a document's prefix lists; a large one is divided by hash.
+    A *neighbourhood* is named by the smallest label in a document's prefix lists; a large one is divided by family.
     """
     postings = prefixes.select("doc_id", "label", F.explode("prefix").alias("key"))
     lists = postings.groupBy("key").agg(F.min("label").alias("lowest"), F.max("label").alias("highest"))
@@ -125,7 +131,7 @@ def _with_cells(prefixes: DataFrame) -> DataFrame:
     labelled = prefixes.join(offers.groupBy("doc_id").agg(F.min("lowest").alias("lowest")), "doc_id", "left")
     weight = f"greatest(1, n_shingles / {_SHINGLES_PER_DOCUMENT}) AS weight"
     neighbourhood = "least(label, lowest) AS neighbourhood"
-    placed = materialize(labelled.selectExpr("doc_id", "n_shingles", "prefix", neighbourhood, weight))
+    placed = materialize(labelled.selectExpr("doc_id", "n_shingles", "prefix", "family", neighbourhood, weight))
 
     own, other = _block(draw=1), _block(draw=2)
     visits = F.pmod(F.xxhash64("doc_id"), F.lit(_VISITOR_RATIO)) == 0
@@ -141,14 +147,14 @@ def _with_block_counts(documents: DataFrame) -> DataFrame:
 
 
 def _block(draw: int) -> Column:
-    return F.xxhash64("neighbourhood", F.pmod(F.xxhash64("doc_id", F.lit(draw)), "n_blocks"))
+    return F.xxhash64("neighbourhood", F.pmod(F.xxhash64("family", F.lit(draw)), "n_blocks"))
 
 
 def _meetings(contenders: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles for the candidate pairs that neither a common cell, a common component nor their own shingles settle."""
     placed, texts = _with_cores(contenders, components), contenders.select("doc_id", "text")
     unsettled = materialize(placed.join(_open_postings(placed).select("doc_id").distinct(), "doc_id"))
-    own = _count_own_shingles(join_lookup(texts, unsettled.select("doc_id"), ["doc_id"], "left_semi"), similarity)
+    own = _count_own_shingles(join_lookup(texts, unsettled.select("doc_id", "cell"), ["doc_id"], "inner"), similarity)
     # A link leaves room for `n_spare` shingles of the partner's own, if all others of the document are shared.
     n_spare = F.expr(f"{100 - similarity.percent} * (n_shingles - n_own) div {similarity.percent} - n_own")
     measured = unsettled.join(own, "doc_id", "left").fillna(0, "n_own").withColumn("n_spare", n_spare)
@@ -180,11 +186,16 @@ def _open_postings(members: DataFrame) -> DataFrame:
 
 
 def _count_own_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """`n_own` of each document that has shingles which no other of these has."""
+    """`n_own` of each document that has shingles which those of other cells lack.
+
+    A shingle's holders are listed per cell, which is bounded; beyond that only the cells are counted.
+    """
     listed = text_function(partial(list_shingles, similarity=similarity), "array<bigint>")("text")
-    shingles = texts.select("doc_id", F.explode(listed).alias("shingle"))
-    holders = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
-    return holders.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("n_own"))
+    shingles = spread_by(texts, "cell").select("doc_id", "cell", F.explode(listed).alias("shingle"))
+    in_cells = shingles.groupBy("cell", "shingle").agg(F.collect_list("doc_id").alias("holders"))
+    overall = in_cells.groupBy("shingle").agg(F.any_value("holders").alias("holders"), F.count("*").alias("n_cells"))
+    holders = overall.where("n_cells = 1").select(F.explode("holders").alias("doc_id"))
+    return holders.groupBy("doc_id").agg(F.count("*").alias("n_own"))
 
 
 def _with_units(members: DataFrame) -> DataFrame:

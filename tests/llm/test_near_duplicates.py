@@ -57,14 +57,15 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, limits):
 def test_pages_of_one_template_cost_in_proportion_to_their_number(spark, monkeypatch):
     rng, links, n_compared = random.Random(3), near_duplicates._links, []
     template = made_up_words(rng, 200)
-    # Pages with 85 own words link with nothing; those with 25 link only with the bare template, the last page.
+    # Pages with 85 own words link only with a twin, if they have one; those with 25 only with the bare template.
     pages = [template + [f"page{n}word{k}" for k in range((85, 25)[n % 2])] for n in range(800)] + [template]
+    pages += [[*page, "twin"] for page in pages[:800:4]]
     texts = dict(enumerate(map(" ".join, pages)))
     monkeypatch.setattr(near_duplicates, "_links", lambda rows, by: n_compared.append(rows.count()) or links(rows, by))
     with settings(spark, {CELL_DOCUMENTS.setting: 20}):
         found = near_duplicate_groups(documents(spark, texts.items()), Similarity(85)).collect()
     assert sorted(found) == groups_from_all_pairs(texts, 85) and sum(row.kept for row in found) == 401
-    # If all 40 cells met each other, every page would be sent 40 times.
+    # If all 50 cells met each other, every page would be sent 50 times.
     assert sum(n_compared) < 5 * len(pages)
 
 
