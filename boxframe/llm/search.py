@@ -60,7 +60,7 @@ def top_k_search(vectors: DataFrame, queries: DataFrame, k: int, skip_own_id: bo
     floor = F.coalesce("kth_score", "floor")
     raised = materialize(queries.join(kth_scores, "vec_id", "left").withColumn("floor", floor))
     reached = _visits(raised, maxima, only_best=False).drop("bound")
-    other_visits = materialize(join_lookup(reached, first_visits, first_visits.columns, "left_anti"))
+    other_visits = materialize(reached.join(first_visits.hint("merge"), first_visits.columns, "left_anti"))
     found = first_found.union(_search_shards(shards, raised, other_visits, k, skip_own_id))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
