@@ -86,6 +86,8 @@ def _planted_findings(excerpt: str, path: str, rng: random.Random) -> Iterator[t
     value, phrase = _credential(rng) if is_secret else _look_alike(rng, [word for word in words if word.isalpha()])
     if rng.random() < 0.1:
         value, phrase = value.upper(), phrase.upper()
+    if rng.random() < 0.1:
+        phrase = '{}: "{} {} {phrase} {}"'.format(*rng.choices(words, k=4), phrase=phrase)
     if rng.random() < 0.2:
         path = rng.choice(_SETTINGS_PATHS if is_secret == (rng.random() < 0.8) else _PUBLIC_PATHS)
     place = rng.randint(0, len(words))
@@ -93,7 +95,8 @@ def _planted_findings(excerpt: str, path: str, rng: random.Random) -> Iterator[t
     planted_at = len(before) + phrase.rindex(value)
     for start, found in find_candidates(" ".join([before + phrase, *words[place:]]), path):
         if start < planted_at + len(value) and planted_at < start + len(found.value):
-            yield *found, is_secret
+            is_sentence_around_it = found.value.count(" ") > value.count(" ")
+            yield *found, is_secret and not is_sentence_around_it
 
 
 def _drawn(rng: random.Random, alphabet: str, *lengths: int) -> str:
@@ -119,10 +122,12 @@ def _credential(rng: random.Random) -> tuple[str, str]:
         body = "\n".join(_drawn(rng, _BASE_64, 64) for _ in range(rng.randint(1, 25)))
         headers = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{_drawn(rng, _HEX, 32).upper()}\n\n"
         body, label = rng.choice([body, headers + body]), rng.choice(["", "RSA ", "EC "])
-        return body, f"-----BEGIN {label}PRIVATE KEY-----\n{body}\n-----END {label}PRIVATE KEY-----"
+        block = f"-----BEGIN {label}PRIVATE KEY-----\n{body}\n-----END {label}PRIVATE KEY-----"
+        line_end = rng.choice(["\n", "\n", "\\n"])
+        return body.replace("\n", line_end), block.replace("\n", line_end)
     if kind == "password":
         return _named(rng, _SECRET_NAMES, _password(rng))
-    shapes = {"hexadecimal": (_HEX, 24, 32, 40, 64), "random": (_BASE_64, 20, 32, 40)}
+    shapes = {"hexadecimal": (_HEX, 16, 20, 24, 32, 40, 64), "random": (_BASE_64, 20, 32, 40)}
     return _named(rng, _SECRET_NAMES, _drawn(rng, *shapes[kind]))
 
 

@@ -41,7 +41,7 @@ _KINDS = "aA0-"
 _KIND_OF_BYTE = bytes(
     ord("a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "-") for c in map(chr, range(256))
 )
-_NEIGHBOURS = 3
+_NEIGHBOURS, _PREFIX_CHARS = 3, 4
 _SHORTEST_WORD, _LONGEST_WORD = 3, 12
 _MIN_SIGHTINGS = 12
 
@@ -68,9 +68,9 @@ def _words(text: str) -> list[str]:
 
 
 def _surrounding_words(candidate: Candidate) -> list[list[str]]:
-    """The word right before a candidate, the words before it, its own first, those after it, and those of its path."""
-    value, before, after, path = map(_words, candidate)
-    return [before[-1:], before[-_NEIGHBOURS:], value[:1], after[:_NEIGHBOURS], path]
+    """The word right before a candidate, the words before it, its own prefix, the words after it and its path."""
+    before, after, path = map(_words, candidate[1:])
+    return [before[-1:], before[-_NEIGHBOURS:], [candidate.value[:_PREFIX_CHARS]], after[:_NEIGHBOURS], path]
 
 
 @dataclass(frozen=True)
