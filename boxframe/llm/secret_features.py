@@ -2,6 +2,7 @@
 
 import math
 import re
+import string
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -101,6 +102,7 @@ class Lexicon:
             *(transitions[first, second] / n for first in _KINDS for second in _KINDS),
             sum(map(self._covered_letters, _words(value))) / n,
             value.count(" ") / n,
+            not value.strip(string.hexdigits),
             candidate.before.rstrip(" \t\"'").endswith(("=", ":", "=>")),
             candidate.after.startswith(("'", '"')),
             candidate.after.startswith("@"),
