@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -45,6 +45,22 @@ def defaults_for_now(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(setting)
 
 
+def with_defaults(df: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
+    """The same rows in a copy of their session that has, besides, those of the settings that were left open.
+
+    Unlike `defaults_for_now`, this lasts for every lazy result that is derived from them.
+    """
+    spark, view = df.sparkSession, f"boxframe_{uuid.uuid4().hex}"
+    copy = spark.newSession()
+    for setting, value in {**defaults, **spark.conf.getAll}.items() - copy.conf.getAll.items():
+        copy.conf.set(setting, value)
+    df.createGlobalTempView(view)
+    moved = copy.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    if not df.is_cached:  # Dropping the view would also drop the caller's cache.
+        spark.catalog.dropGlobalTempView(view)
+    return moved
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session has chosen for a shuffle, or else one per core."""
     for setting in ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.shuffle.partitions"):
