@@ -5,17 +5,12 @@ with `n_chars` following the text. Null and empty texts, null and repeated ids a
 the operators state.
 
 The stages use several Python workers per core, and idle ones keep buffers as large as their batches. So they run with
-`SMALL_BATCHES`, unless the session has chosen a batch size, and leave the session as it was. A stage that is called on
-its own must store its result for that; in a session with the setting, as within `run`, it returns a lazy one.
+`SMALL_BATCHES` unless the caller has chosen a batch size, in a copy of the session, which itself stays as it was.
 """
 
-from collections.abc import Callable
-from functools import wraps
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxframe.frames import write_aside
 from boxframe.llm import queries
 from boxframe.llm.minhash import Similarity
 from boxframe.llm.near_duplicates import drop_near_duplicates
@@ -23,53 +18,36 @@ from boxframe.llm.packing import pack_best_fit
 from boxframe.llm.passages import drop_repeated_passages
 from boxframe.llm.quality import select_by_quality
 from boxframe.llm.secret_scans import redact_secrets
-from boxframe.session import defaults_for_now, new_work_folder
+from boxframe.session import new_work_folder, with_defaults
 from boxframe.sources.tables import read_table, spread_over_cores
 
-Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
-
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 
-def _stage(work: Stage) -> Stage:
-    @wraps(work)
-    def in_small_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        if all(spark.conf.get(setting, None) for setting in SMALL_BATCHES):
-            return work(spark, spread_over_cores(docs), sf_dir)
-        with defaults_for_now(spark, SMALL_BATCHES):
-            return write_aside(in_small_batches(spark, docs, sf_dir))
-
-    return in_small_batches
-
-
-@_stage
 def keep_clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the model, fitted on the labelled documents of `sf_dir`, finds junk, toxic or without words."""
-    return select_by_quality(docs, queries.fit_grade_model(spark, sf_dir), queries.CLEAN_GRADE)
+    docs = _in_small_batches(docs)
+    return select_by_quality(docs, queries.fit_grade_model(docs.sparkSession, sf_dir), queries.CLEAN_GRADE)
 
 
-@_stage
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by a similarity of 0.8, keep the smallest id, once. Those without words or id all stay."""
-    return drop_near_duplicates(docs, Similarity(percent=80, shingle_words=5))
+    return drop_near_duplicates(_in_small_batches(docs), Similarity(percent=80, shingle_words=5))
 
 
-@_stage
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each passage of 50 or more words to the first document that has it. One that loses all its words goes."""
-    return _recounted(drop_repeated_passages(docs, min_words=50))
+    return _recounted(drop_repeated_passages(_in_small_batches(docs), min_words=50))
 
 
-@_stage
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each secret by a marker. Every row stays, and a null text stays null."""
-    return _recounted(redact_secrets(docs, queries.fit_secret_model(docs), path="source"))
+    return _recounted(redact_secrets(_in_small_batches(docs), queries.fit_secret_model(docs), path="source"))
 
 
-@_stage
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token ids in pieces, each with its sequence and offset. A null or empty text is one end token."""
-    return pack_best_fit(queries.training_pieces(docs), queries.SEQUENCE_TOKENS)
+    return pack_best_fit(queries.training_pieces(_in_small_batches(docs)), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -84,12 +62,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read by the next."""
     folder, docs = new_work_folder(spark, "corpus"), read_table(spark, sf_dir, "documents")
-    with defaults_for_now(spark, SMALL_BATCHES):
-        for name, stage in STAGES:
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-            docs = spark.read.parquet(f"{folder}/{name}")
+    for name, stage in STAGES:
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 
+def _in_small_batches(docs: DataFrame) -> DataFrame:
+    return spread_over_cores(with_defaults(docs, SMALL_BATCHES))
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
