@@ -90,10 +90,13 @@ def summarize(texts: pa.Array, similarity: Similarity) -> pa.Array:
     return pa.StructArray.from_arrays(columns, ["n_shingles", "digest", "signature"])
 
 
-def list_shingles(texts: pa.Array, similarity: Similarity) -> pa.Array:
-    """The distinct shingle hashes of each text."""
-    sets = ShingleSets.of(texts, similarity.shingle_words)
-    return list_array(sets.shingles.view(np.int64), sets.bounds)
+def list_holders(docs: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
+    """Each distinct `shingle` of the texts, with the `doc_id` of those that have it as its `holders`."""
+    sets = ShingleSets.of(docs["text"], similarity.shingle_words)
+    order = np.argsort(sets.shingles, kind="stable")
+    shingles, holders = sets.shingles[order].view(np.int64), docs["doc_id"].take(owners_of(sets.bounds)[order])
+    runs = run_bounds(shingles)
+    return pa.record_batch([shingles[runs[:-1]], list_array(holders, runs)], ["shingle", "holders"])
 
 
 class TileJoin:

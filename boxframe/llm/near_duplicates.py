@@ -15,6 +15,7 @@ from a group, and that still link with none of it, must each be compared with al
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 
 from boxframe.frames import materialize, spread_by
 from boxframe.limits import Limit
-from boxframe.llm.arrays import text_batches, text_function, whole_groups
-from boxframe.llm.minhash import N_COORDINATES, SUMMARY, Similarity, TileJoin, list_shingles, summarize
+from boxframe.llm.arrays import run_bounds, text_batches, text_function, whole_groups
+from boxframe.llm.minhash import N_COORDINATES, SUMMARY, Similarity, TileJoin, list_holders, summarize
 from boxframe.operators.components import connected_components
 from boxframe.operators.joins import join_lookup, union_all
 
@@ -190,9 +191,14 @@ def _count_own_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     A shingle's holders are listed per cell, which is bounded; beyond that only the cells are counted.
     """
-    listed = text_function(partial(list_shingles, similarity=similarity), "array<bigint>")("text")
-    shingles = spread_by(texts, "cell").select("doc_id", "cell", F.explode(listed).alias("shingle"))
-    in_cells = shingles.groupBy("cell", "shingle").agg(F.collect_list("doc_id").alias("holders"))
+
+    def list_by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(text_batches(batches), "cell"):
+            for start, end in pairwise(run_bounds(batch["cell"].to_numpy())):
+                yield list_holders(batch[start:end], similarity)
+
+    ordered = spread_by(texts, "cell").sortWithinPartitions("cell")
+    in_cells = ordered.mapInArrow(list_by_cell, "shingle bigint, holders array<bigint>")
     overall = in_cells.groupBy("shingle").agg(F.any_value("holders").alias("holders"), F.count("*").alias("n_cells"))
     holders = overall.where("n_cells = 1").select(F.explode("holders").alias("doc_id"))
     return holders.groupBy("doc_id").agg(F.count("*").alias("n_own"))
