@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import lru_cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -51,9 +52,7 @@ def with_defaults(df: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
     Unlike `defaults_for_now`, this lasts for every lazy result that is derived from them.
     """
     spark, view = df.sparkSession, f"boxframe_{uuid.uuid4().hex}"
-    copy = spark.newSession()
-    for setting, value in {**defaults, **spark.conf.getAll}.items() - copy.conf.getAll.items():
-        copy.conf.set(setting, value)
+    copy = _copy_of(spark, frozenset({**defaults, **spark.conf.getAll}.items()))
     df.createGlobalTempView(view)
     moved = copy.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     if not df.is_cached:  # Dropping the view would also drop the caller's cache.
@@ -61,6 +60,15 @@ def with_defaults(df: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
     return moved
 
 
+@lru_cache(maxsize=4)
+def _copy_of(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+    """Equal copies are shared, because executors keep separate Python workers for every session."""
+    copy = spark.newSession()
+    for setting, value in settings - copy.conf.getAll.items():
+        copy.conf.set(setting, value)
+    return copy
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session has chosen for a shuffle, or else one per core."""
     for setting in ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.shuffle.partitions"):
