@@ -12,6 +12,8 @@ from boxframe.session import new_work_folder, shared_folder, shuffle_partitions
 
 # A shuffle gets a partition for every so many bytes of the files that it is computed from.
 _INPUT_BYTES_PER_PARTITION = 64 << 20
+# The size that Spark gives a partitioned table of the catalog that has no statistics.
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def spread_by(df: DataFrame, *columns: str) -> DataFrame:
@@ -29,7 +31,10 @@ def _input_partitions(df: DataFrame) -> int:
         if (kind := source.nodeName()) == "LogicalRDD":
             most = max(most, source.rdd().getNumPartitions())
         elif kind == "LogicalRelation" and source.relation().getClass().getSimpleName() == "HadoopFsRelation":
-            most = max(most, source.relation().sizeInBytes() // _INPUT_BYTES_PER_PARTITION)
+            if (n_bytes := source.relation().sizeInBytes()) < _UNKNOWN_BYTES:
+                most = max(most, n_bytes // _INPUT_BYTES_PER_PARTITION)
+            elif (buckets := source.relation().bucketSpec()).isDefined():
+                most = max(most, buckets.get().numBuckets())
     return most
 
 
