@@ -21,14 +21,15 @@ from boxframe.frames import materialize, spread_by
 from boxframe.limits import Limit
 from boxframe.llm.arrays import flat_lists, padded_rows
 from boxframe.operators.joins import join_lookup
-from boxframe.operators.ranking import with_position
+from boxframe.operators.ranking import OrderedScan
 
-# A task searches a shard of this many vectors for a group of about this many queries.
+# A task searches a shard of about this many vectors for a group of about this many queries.
 SHARD_VECTORS = Limit("spark.boxframe.shardVectors", 8192)
 GROUP_QUERIES = Limit("spark.boxframe.groupQueries", 1024)
 
 _NO_FLOOR = -(2**63)
 _BLOCK = 32
+_RUNS_PER_SHARD = 8
 
 
 def quantized(embedding: str, scale: int) -> Column:
@@ -45,10 +46,8 @@ def top_k_search(vectors: DataFrame, queries: DataFrame, k: int, skip_own_id: bo
     Further columns are ignored. Vectors so large that a score might not fit in 64 bits raise OverflowError. If either
     table is empty, so is the result.
     """
-    numbered, size = with_position(_usable(vectors), [], ["vec_id"]), SHARD_VECTORS.of(vectors)
-    shards = materialize(numbered.selectExpr("vec_id", "vector", f"(position - 1) div {size} AS shard"))
-    extremes = "shard bigint, highest array<bigint>, lowest array<bigint>"
-    maxima = materialize(spread_by(shards, "shard").groupBy("shard").applyInArrow(_term_maxima, extremes))
+    shards = materialize(_with_shard(_usable(vectors)))
+    maxima = materialize(_term_maxima(shards))
 
     queries = _usable(queries).withColumn("floor", F.lit(_NO_FLOOR))
     best_shard = F.max_by("shard", F.struct("bound", "shard")).alias("shard")
@@ -66,10 +65,26 @@ def top_k_search(vectors: DataFrame, queries: DataFrame, k: int, skip_own_id: bo
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _term_maxima(shard: pa.Table) -> pa.Table:
-    matrix, vector_type = _matrix(shard), pa.list_(pa.int64())
-    extremes = (pa.array([values], vector_type) for values in (matrix.max(axis=0), matrix.min(axis=0)))
-    return pa.table([shard["shard"][:1], *extremes], ["shard", "highest", "lowest"])
+def _with_shard(vectors: DataFrame) -> DataFrame:
+    """Cut the order of ids into shards. Only the counts of short runs of ids are ordered for that, not the vectors."""
+    size = SHARD_VECTORS.of(vectors)
+    in_runs = vectors.withColumn("run", F.expr(f"vec_id div {max(size // _RUNS_PER_SHARD, 1)}"))
+    runs = OrderedScan.of(materialize(in_runs.groupBy("run").count()), [], ["run"]).sum_so_far(end=F.col("count")).rows
+    return join_lookup(in_runs, materialize(runs.selectExpr("run", f"(end - 1) div {size} shard")), ["run"]).drop("run")
+
+
+def _term_maxima(shards: DataFrame) -> DataFrame:
+    """The `highest` and `lowest` value of each dimension in a shard. Zero counts too where some vector is too short."""
+    values = shards.selectExpr("shard", "posexplode(concat(array(0L), vector)) AS (place, x)")
+    of_places = values.groupBy("shard", "place").agg(F.expr("struct(place, count(*) n, max(x) high, min(x) low) own"))
+    places = of_places.groupBy("shard").agg(F.sort_array(F.collect_list("own")).alias("places"))
+    # The first place was put before every vector, so it counts them.
+    dimensions, padding = "slice(places, 2, size(places))", "if(each.n < places[0].n, 0, NULL)"
+    return places.selectExpr(
+        "shard",
+        f"transform({dimensions}, each -> greatest(each.high, {padding})) AS highest",
+        f"transform({dimensions}, each -> least(each.low, {padding})) AS lowest",
+    )
 
 
 def _visits(queries: DataFrame, maxima: DataFrame, only_best: bool) -> DataFrame:

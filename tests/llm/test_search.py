@@ -43,6 +43,12 @@ def test_fewer_vectors_than_k_and_none_at_all(spark):
     assert rows_of(top_k_search(table.limit(0), table, 5)) == rows_of(top_k_search(table, table.limit(0), 5)) == []
 
 
+def test_a_short_vector_raises_the_bound_of_its_shard_to_zero(spark):
+    table = small_table(spark, [(1, [-1]), (2, [-1]), (3, [-9]), (4, []), (5, []), (6, [])], VECTORS)
+    with settings(spark, {SHARD_VECTORS.setting: 2}):
+        assert rows_of(top_k_search(table, small_table(spark, [(0, [1])], VECTORS), 1)) == [(0, 1, 4, 0)]
+
+
 def test_blocks_below_the_kth_score_are_not_read():
     rng = np.random.default_rng(1)
     clustered = np.repeat(rng.integers(-50, 50, (100, 16)), 64, axis=0) + rng.integers(-2, 3, (6400, 16))
