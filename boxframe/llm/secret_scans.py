@@ -137,7 +137,9 @@ def _redacted(text: str, secrets: list[tuple[int, int, float]]) -> str:
     return REDACTION.join(text[resume:stop] for resume, stop in zip(resumes, stops))
 
 
-def _fit_forest(spark: SparkSession, rows: list[tuple], n_trees: int, max_depth: int) -> RandomForestClassificationModel:
+def _fit_forest(
+    spark: SparkSession, rows: list[tuple], n_trees: int, max_depth: int
+) -> RandomForestClassificationModel:
     # Bootstrap samples are drawn per partition; one partition makes them the same on every cluster.
     examples = small_table(spark, rows, "features array<double>, label double").coalesce(1)
     learner = RandomForestClassifier(

@@ -128,5 +128,6 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_query_equals_a_plain_loop_without_any_python(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "text", "source"])
     verdicts = queries.rule_verdicts(spark, sample_dir)
-    assert rows_of(verdicts) == sorted(row[:-1] for row in judge_by_loop([tuple(r.values()) for r in table.to_pylist()]))
+    expected = judge_by_loop([tuple(row.values()) for row in table.to_pylist()])
+    assert rows_of(verdicts) == sorted(row[:-1] for row in expected)
     assert not re.search("Python|Arrow|Pandas|RDD", physical_plan(verdicts))
