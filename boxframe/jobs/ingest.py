@@ -12,11 +12,10 @@ from boxframe.operators.joins import union_all
 from boxframe.operators.ranking import with_position
 from boxframe.settings import DatasetSettings
 from boxframe.sinks.tables import MAX_PARTS, Screened, ScreenedTable, StoredTable
-from boxframe.sources.folders import as_split
+from boxframe.sources.folders import as_split, has_subfolder
 from boxframe.sources.json_arrays import read_json_arrays
 from boxframe.sources.json_lines import is_json_lines, read_json_lines
 from boxframe.sources.label_json import DOCUMENT_TYPE, parse_label_exports, parse_label_lines
-from boxframe.storage import Folder, qualify
 
 # The most shards that a merged table is given by default. Its `_current.json` lists them.
 _MAX_SHARDS = 1 << 14
@@ -51,8 +50,8 @@ def ingest_labels(spark: SparkSession, settings: DatasetSettings, output: str, f
     A complete table from a run with the same settings is reused unless forced. A half-written one is never seen.
     """
     if settings.root:
-        root = Folder(qualify(spark, settings.root))
-        if missing := [folder for folder in settings.image_folders.values() if not root.exists(folder)]:
+        folders = settings.image_folders.values()
+        if missing := [folder for folder in folders if not has_subfolder(spark, settings.root, folder)]:
             raise FileNotFoundError(f"No such image folder under {settings.root}: {', '.join(missing)}")
     table = ScreenedTable(spark, f"{output}/annotations")
     origin = vars(settings) | {"frame": list(settings.frame)}

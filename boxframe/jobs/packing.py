@@ -37,7 +37,9 @@ def pack_folder(
 
 
 def pack_table(files: DataFrame, output: str, row_group_bytes: int = DEFAULT_ROW_GROUP_BYTES) -> PackedFiles:
-    """Store a file table that has no order yet. Its bytes are shuffled once."""
+    """Store a file table that has no order yet. Its `content`, or else its `body` in UTF-8, is shuffled once."""
+    if "content" not in files.columns and "body" in files.columns:
+        files = files.withColumn("content", F.col("body").cast("binary"))
     require_columns(files, ["file_path", "content"], "files")
     packed, measured = PackedFiles(files.sparkSession, output), files.withColumn("n_bytes", F.length("content"))
     listing = _as_listing(measured.select("file_path", "n_bytes", "content"), None)

@@ -20,6 +20,7 @@ from boxframe.session import side_by_side
 from boxframe.settings import DatasetSettings
 from boxframe.sinks.files import joined_lines, piece_of, read_written_lines, spaced, write_pieces
 from boxframe.sinks.manifest import Manifest
+from boxframe.sinks.packed_files import PackedFolder
 from boxframe.sinks.tables import Screened, ScreenedTable, VersionedFolder, store
 from boxframe.sources.box_files import LABEL_LINE
 from boxframe.sources.folders import list_files
@@ -40,8 +41,8 @@ def prepare_training_folder(
     Under `output` go the tables `annotations` and `boxes` (with geometry and class ids) and the manifest.
     The label files are always rewritten; `force` renews the rest too, as a manifest with other classes requires.
 
-    Without a root, the label files are a new version of `<output>/files`. With one they go beside the pictures, where
-    nothing is ever deleted: if older label files remain, the job lists them in `<output>/leftovers` and fails.
+    If the pictures lie in a real folder, the label files go beside them, where nothing is ever deleted: if older ones
+    remain, the job lists them in `<output>/leftovers` and fails. Otherwise they are a new version of `<output>/files`.
     """
     flat = ingest_labels(spark, settings, output, force).accepted
     class_ids = train_class_ids(flat)
@@ -53,15 +54,21 @@ def prepare_training_folder(
 
     boxes = encode_classes(with_geometry(flat), class_ids)
     ordered = boxes.withColumns({"turn": F.coalesce("object_no", F.lit(0)), "piece": F.struct("file_path", "doc_no")})
-    place = nullcontext(settings.root) if settings.root else VersionedFolder(spark, f"{output}/files").new_version()
-    with place as root:
+    location = label_location(spark, settings, output)
+    is_in_place = location == settings.root
+    with nullcontext(location) if is_in_place else VersionedFolder(spark, location).new_version() as root:
         store_boxes = partial(store, boxes, f"{output}/boxes", ["split"])
         _, extents = side_by_side(spark, store_boxes, lambda: _export_labels(ordered, root, present=None).extents)
-    if settings.root:
+    if is_in_place:
         _refuse_leftovers(extents, settings, f"{output}/leftovers")
     return read_written_lines(extents, root, LABEL_LINE)
 
 
+def label_location(spark: SparkSession, settings: DatasetSettings, output: str) -> str:
+    """The location in which `prepare_training_folder` makes the label folders."""
+    return settings.root if settings.root and not PackedFolder.at(spark, settings.root) else f"{output}/files"
+
+
 def _refuse_leftovers(written: DataFrame, settings: DatasetSettings, output: str) -> None:
     """A label file that this export did not write would give a trainer false labels."""
     folders = {label_folder(folder).rstrip("/") for folder in settings.image_folders.values()}

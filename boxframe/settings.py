@@ -22,7 +22,8 @@ class DatasetSettings:
     """A label location is a JSON file, a folder of them, or a `.parquet` file table with a `split` column.
 
     A file or folder whose name ends in '.jsonl' or '.ndjson' holds one document per line.
-    The image folders are relative to `root`. A dataset whose pictures are packed in a table has no root.
+    The image folders are relative to `root`. A dataset whose pictures are in a `.parquet` file table has no root.
+    The root and the locations of JSON arrays may lead into an unpacked archive's table as if that were a folder.
     """
 
     train_label: str

@@ -4,11 +4,16 @@ Rows are sorted by path, so the statistics of a row group tell whether it can ho
 lie anywhere in that order, so each row group also has a Bloom filter of its names.
 """
 
+from __future__ import annotations
+
 import hashlib
+import posixpath
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxframe.frames import spread_by
@@ -18,7 +23,7 @@ from boxframe.operators.joins import union_all
 from boxframe.operators.rowwise import map_rows
 from boxframe.session import shuffle_partitions
 from boxframe.sinks.tables import VersionedFolder
-from boxframe.storage import DamagedFile, Folder
+from boxframe.storage import DamagedFile, Folder, qualify
 
 Reader = Callable[[dict], Iterable[bytes]]
 """Gives the bytes of a listed file in chunks, or raises `DamagedFile`. Must pickle."""
@@ -26,6 +31,7 @@ Reader = Callable[[dict], Iterable[bytes]]
 DEFAULT_ROW_GROUP_BYTES = 8 << 20
 
 _TASK_BYTES = 256 << 20
+_LONG_FOLDER = "long"
 _DESCRIBED = ["bundle", "file_path", "file_name", "n_bytes"]
 _ROWS = "bundle STRING, origin STRING, file_path STRING, n_bytes BIGINT, content BINARY, kept_at STRING, reason STRING"
 
@@ -68,7 +74,7 @@ class PackedFiles(VersionedFolder):
                     raise DamagedFile(file["reason"])
                 if file["n_bytes"] <= longest:
                     return b"".join(reader(file)), None
-                with Folder(address).create(kept_at := f"long/{uuid.uuid4().hex}") as stream:
+                with Folder(address).create(kept_at := f"{_LONG_FOLDER}/{uuid.uuid4().hex}") as stream:
                     for chunk in reader(file):
                         stream.write(chunk)
                 return None, kept_at
@@ -114,7 +120,7 @@ class PackedFiles(VersionedFolder):
         """A value for each file: an expression on the short ones, a function of the streamed long ones."""
         files = self._sound().where(condition)
         short = files.where("kept_at IS NULL").select(*_DESCRIBED, of_row.alias(field.split()[0]))
-        if not Folder(self.locations()[0]).exists("long"):
+        if not Folder(self.locations()[0]).exists(_LONG_FOLDER):
             return short
 
         def measure(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -131,6 +137,46 @@ class PackedFiles(VersionedFolder):
         return self._spark.read.schema(f"{_ROWS}, file_name STRING").parquet(f"{self.locations()[0]}/files.parquet")
 
 
+class PackedFolder(NamedTuple):
+    """A folder or single file within `PackedFiles`. As in a real folder, its files' paths are relative to it."""
+
+    table: PackedFiles
+    path: str
+
+    @classmethod
+    def at(cls, spark: SparkSession, location: str) -> PackedFolder | None:
+        """What a location such as `<table>` or `<table>/labels/val.json` names, or None if it lies in no such table."""
+        address = qualify(spark, location).rstrip("/")
+        _, *ends = (component.end() for component in re.finditer("[^/]+", address))
+        for end in reversed(ends):
+            if Folder(address[:end]).exists():
+                table = PackedFiles(spark, address[:end])
+                return cls(table, address[end:].lstrip("/")) if table.holds_files() else None
+        return None
+
+    def exists(self, subfolder: str = "") -> bool:
+        """Whether any file lies there. The top of a table exists even without files."""
+        return not (self.path or subfolder) or not self.table.listing().where(self._holds(subfolder)).isEmpty()
+
+    def read(self, subfolder: str = "", condition: str = "true") -> DataFrame:
+        """The `file_path` and `content` of the files at any depth of a subfolder that meet the condition."""
+        return self.table.read(self._holds(subfolder) & F.expr(condition)).select(self._relative_path(), "content")
+
+    def long_files(self) -> tuple[str, DataFrame]:
+        """The real folder with the files that are too long for a row, and their `file_path`, `kept_as`, `n_bytes`."""
+        long = self.table.listing().where(self._holds("") & F.isnotnull("kept_at"))
+        described = long.select(self._relative_path(), file_name("kept_at").alias("kept_as"), "n_bytes")
+        return f"{self.table.locations()[0]}/{_LONG_FOLDER}", described
+
+    def _holds(self, subfolder: str) -> Column:
+        inside = posixpath.join(self.path, subfolder).rstrip("/")
+        return (F.col("file_path") == inside) | F.col("file_path").startswith(posixpath.join(inside, ""))
+
+    def _relative_path(self) -> Column:
+        below = F.substr("file_path", F.lit(len(posixpath.join(self.path, "")) + 1))
+        return F.when(F.col("file_path") == self.path, F.col("file_name")).otherwise(below).alias("file_path")
+
+
 def _total_bytes() -> Column:
     """The bytes to store. No file counts for more than a task, so a false length cannot ask for endless tasks."""
     return F.coalesce(F.sum(F.least(F.greatest("n_bytes", F.lit(0)), F.lit(_TASK_BYTES))), F.lit(0))

@@ -3,44 +3,57 @@
 Every parser works on a file table, so it serves real folders and files packed into Parquet alike. Folders
 are listed inside tasks. Spark's own file sources would gather the whole listing in the application, and
 silently skip names such as `_DSC0001.txt`.
+
+A *location* is a folder, a single file, a `.parquet` file table, or a path that leads into a table of `PackedFiles`.
 """
 
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxframe.frames import materialize, small_table, spread_by
+from boxframe.frames import hold, materialize, small_table, spread_by
+from boxframe.limits import JSON_PART_BYTES
 from boxframe.operators.annotations import in_split
-from boxframe.operators.joins import union_all
+from boxframe.operators.joins import join_lookup, union_all
 from boxframe.operators.rowwise import map_rows
-from boxframe.sinks.packed_files import PackedFiles
+from boxframe.sinks.packed_files import PackedFolder
 from boxframe.sinks.tables import VersionedFolder
 from boxframe.sources.tables import read_parquet, spread_over_cores
 from boxframe.storage import PARTIAL_SUFFIX, Folder, qualify
 
 _LISTING = "file_path STRING, n_bytes BIGINT"
+_DATED_LISTING = f"{_LISTING}, modified_ns BIGINT"
+
+Cutter = Callable[[DataFrame, str], DataFrame]
+"""Gets the listing of long files and the folder that they lie in, and gives their parts, each with its `file_path`."""
 
 
 def list_files(spark: SparkSession, root: str, subfolder: str = "") -> DataFrame:
     """The `file_path`, relative to `root`, and `n_bytes` of every file at any depth of a subfolder."""
+    return list_dated_files(spark, root, subfolder).drop("modified_ns")
+
+
+def list_dated_files(spark: SparkSession, root: str, subfolder: str = "") -> DataFrame:
+    """Like `list_files`, with each file's last change as `modified_ns`, or null if the file system doesn't tell."""
     address = qualify(spark, root)
     if not Folder(address).exists(subfolder):
-        return small_table(spark, [], _LISTING)
+        return small_table(spark, [], _DATED_LISTING)
 
     def list_folders(paths: Iterator[tuple]) -> Iterator[tuple]:
         folder = Folder(address)
         for (path,) in paths:
             for entry in folder.entries(path):
                 if not entry.base_name.endswith(PARTIAL_SUFFIX):
-                    yield posixpath.join(path, entry.base_name), entry.size, entry.type == FileType.Directory
+                    is_folder = entry.type == FileType.Directory
+                    yield posixpath.join(path, entry.base_name), entry.size, entry.mtime_ns, is_folder
 
     levels = []
     folders = small_table(spark, [(subfolder,)], "file_path STRING")
     while not folders.isEmpty():
-        levels.append(materialize(map_rows(folders, list_folders, f"{_LISTING}, is_folder BOOLEAN")))
+        levels.append(materialize(map_rows(folders, list_folders, f"{_DATED_LISTING}, is_folder BOOLEAN")))
         folders = spread_by(levels[-1].where("is_folder").select("file_path"), "file_path")
     return union_all(*levels).where("NOT is_folder").drop("is_folder")
 
@@ -63,6 +76,11 @@ def is_packed(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
+def has_subfolder(spark: SparkSession, root: str, subfolder: str) -> bool:
+    """Whether a real or packed folder has that subfolder."""
+    return (PackedFolder.at(spark, root) or Folder(qualify(spark, root))).exists(subfolder)
+
+
 def locate_files(spark: SparkSession, location: str, subfolder: str = "") -> tuple[str, DataFrame]:
     """The root and the listing of a folder or of a single file, which must exist.
 
@@ -75,8 +93,7 @@ def locate_files(spark: SparkSession, location: str, subfolder: str = "") -> tup
         return current, list_files(spark, current, subfolder)
     address = qualify(spark, location)
     folder = Folder(address)
-    if not folder.exists(subfolder):
-        raise FileNotFoundError(f"No such file or folder: {posixpath.join(location, subfolder)}")
+    _require(folder, location, subfolder)
     if not folder.is_file():
         return address, list_files(spark, address, subfolder)
     root, name = posixpath.split(address)
@@ -84,13 +101,18 @@ def locate_files(spark: SparkSession, location: str, subfolder: str = "") -> tup
         return root, small_table(spark, [(name, file.size())], _LISTING)
 
 
+def _require(folder: Folder | PackedFolder, location: str, subfolder: str = "") -> None:
+    if not folder.exists(subfolder):
+        raise FileNotFoundError(f"No such file or folder: {posixpath.join(location, subfolder)}")
+
+
 def read_binary_files(spark: SparkSession, location: str, subfolder: str = "") -> DataFrame:
-    """The file table, with `content`, of a folder, a single file, a `.parquet` location or `PackedFiles`."""
+    """The file table of a location, with `content`."""
     if is_packed(location):
         return spread_over_cores(read_parquet(spark, location))
-    if (packed := PackedFiles(spark, location)).holds_files():
-        inside = packed.read(F.col("file_path").startswith(posixpath.join(subfolder, "")))
-        return spread_over_cores(inside.select("file_path", "content"))
+    if packed := PackedFolder.at(spark, location):
+        _require(packed, location, subfolder)
+        return spread_over_cores(packed.read(subfolder))
     root, files = locate_files(spark, location, subfolder)
     return read_extents(files.selectExpr("*", "0L AS offset"), root).select("file_path", "content")
 
@@ -98,7 +120,35 @@ def read_binary_files(spark: SparkSession, location: str, subfolder: str = "") -
 def read_text_files(spark: SparkSession, location: str, subfolder: str = "") -> DataFrame:
     """Like `read_binary_files`, with the UTF-8 text as `body`. A packed flat folder may say `file_name`."""
     files = read_binary_files(spark, location, subfolder).withColumnRenamed("file_name", "file_path")
-    return files if "body" in files.columns else files.selectExpr("* EXCEPT (content)", "string(content) AS body")
+    return files if "body" in files.columns else _as_text(files)
+
+
+def read_in_parts(spark: SparkSession, location: str, cut: Cutter) -> tuple[DataFrame, DataFrame | None]:
+    """The text files of a location that one task can parse, and the parts of the others, or None if there are none.
+
+    A file that is packed into a row comes whole. One that `PackedFiles` keeps beside its table is cut where it lies.
+    """
+    if is_packed(location):
+        return read_text_files(spark, location), None
+    if packed := PackedFolder.at(spark, location):
+        _require(packed, location)
+        return _as_text(spread_over_cores(packed.read(condition="kept_at IS NULL"))), _cut_packed(packed, cut)
+    root, files = locate_files(spark, location)
+    is_long = F.col("n_bytes") > JSON_PART_BYTES.of(files)
+    whole = read_extents(files.where(~is_long).withColumn("offset", F.lit(0)), root).select("file_path", "content")
+    return _as_text(whole), None if files.where(is_long).isEmpty() else cut(files.where(is_long), root)
+
+
+def _cut_packed(packed: PackedFolder, cut: Cutter) -> DataFrame | None:
+    root, long = packed.long_files()
+    if (long := hold(long)).isEmpty():
+        return None
+    parts = cut(long.selectExpr("kept_as AS file_path", "n_bytes"), root).withColumnRenamed("file_path", "kept_as")
+    return join_lookup(parts, long.drop("n_bytes"), ["kept_as"], "inner").drop("kept_as")
+
+
+def _as_text(files: DataFrame) -> DataFrame:
+    return files.selectExpr("* EXCEPT (content)", "string(content) AS body")
 
 
 def as_split(files: DataFrame, split: str) -> DataFrame:

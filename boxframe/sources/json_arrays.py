@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from boxframe.frames import hold, materialize
 from boxframe.functions.strict_json import parse_strictly
-from boxframe.limits import JSON_PART_BYTES
 from boxframe.operators.joins import join_lookup, union_all
-from boxframe.sources.folders import is_packed, locate_files, read_extents, read_text_files
+from boxframe.sources.folders import read_extents, read_in_parts
 from boxframe.sources.json_ranges import locate_ranges, map_ranges
 
 
@@ -22,23 +21,20 @@ def read_json_arrays(spark: SparkSession, location: str) -> DataFrame:
 
     A long file that is not a valid array comes as a single row with an empty body.
     """
-    if is_packed(location):
-        return read_text_files(spark, location).withColumn("first_item", F.lit(0))
-    root, files = locate_files(spark, location)
-    is_long = F.col("n_bytes") > JSON_PART_BYTES.of(files)
-    whole = read_extents(files.where(~is_long).withColumn("offset", F.lit(0)), root)
-    whole = whole.selectExpr("file_path", "0 AS first_item", "string(content) AS body")
-    if files.where(is_long).isEmpty():
-        return whole
-
-    parts = read_extents(materialize(_cut_between_items(files.where(is_long), root)), root).withColumn(
+    whole, parts = read_in_parts(spark, location, _shorter_arrays)
+    whole = whole.selectExpr("* EXCEPT (body)", "0 AS first_item", "body")
+    return whole if parts is None else union_all(whole, parts)
+
+
+def _shorter_arrays(files: DataFrame, root: str) -> DataFrame:
+    parts = read_extents(materialize(_cut_between_items(files, root)), root).withColumn(
         "body", F.expr("concat(if(offset = 0, '', '['), string(content), if(is_last, '', ']'))")
     )
     n_parsed = F.size(parse_strictly(F.col("body"), "ARRAY<STRING>"))
     is_sound = n_parsed.eqNullSafe(F.col("n_items")) | F.expr("offset = 0 AND is_last")
     broken = hold(parts.where(~is_sound).select("file_path").distinct())
-    sound_parts = join_lookup(parts, broken, ["file_path"], "left_anti").select(*whole.columns)
-    return union_all(whole, sound_parts, broken.withColumn("body", F.lit("")))
+    sound_parts = join_lookup(parts, broken, ["file_path"], "left_anti").select("file_path", "first_item", "body")
+    return union_all(sound_parts, broken.withColumn("body", F.lit("")))
 
 
 def _cut_between_items(files: DataFrame, root: str) -> DataFrame:

@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxframe.frames import materialize, spread_by
-from boxframe.limits import JSON_PART_BYTES
 from boxframe.operators.joins import union_all
 from boxframe.operators.rowwise import map_rows
-from boxframe.sources.folders import is_packed, locate_files, read_extents, read_text_files
+from boxframe.sources.folders import read_in_parts
 from boxframe.sources.json_ranges import locate_ranges, map_ranges
 from boxframe.storage import Folder
 
@@ -33,16 +32,14 @@ def read_json_objects(spark: SparkSession, location: str) -> DataFrame:
     A part holds a stretch of one `member`, from its `first_item` on; `member_start` tells members of one name apart.
     A long file that is not valid JSON has at least one part that isn't.
     """
-    if is_packed(location):
-        return read_text_files(spark, location)
-    root, files = locate_files(spark, location)
-    is_long = F.col("n_bytes") > JSON_PART_BYTES.of(files)
-    whole = read_extents(files.where(~is_long).withColumn("offset", F.lit(0)), root)
-    whole = whole.selectExpr("file_path", "string(content) AS body")
-    if files.where(is_long).isEmpty():
+    whole, parts = read_in_parts(spark, location, _shorter_objects)
+    if parts is None:
         return whole
+    return union_all(whole.withColumn("is_part", F.lit(False)), parts.withColumn("is_part", F.lit(True)))
+
 
-    ranges = materialize(locate_ranges(files.where(is_long), root))
+def _shorter_objects(files: DataFrame, root: str) -> DataFrame:
+    ranges = materialize(locate_ranges(files, root))
     ends = files.join(ranges.where("is_balanced AND start = 0"), "file_path", "left_semi")
     marks = map_ranges(ranges.where("is_balanced"), root, _find_marks, _MARKS)
     stretches = _between(marks.union(ends.selectExpr("file_path", "n_bytes", "'end'", "NULL", "0")))
@@ -53,11 +50,10 @@ def read_json_objects(spark: SparkSession, location: str) -> DataFrame:
             content = _as_object(folder, path, member_start, *place)
             yield path, _first_key(content), member_start, first_item, content
 
-    parts = union_all(
+    return union_all(
         map_rows(spread_by(stretches), read, _PARTS).selectExpr("* EXCEPT (content)", "string(content) AS body"),
         ranges.where("NOT is_balanced AND start = 0").selectExpr("file_path", "'' AS body"),
     )
-    return union_all(whole.withColumn("is_part", F.lit(False)), parts.withColumn("is_part", F.lit(True)))
 
 
 def _find_marks(path: str, start: int, syntax: np.ndarray, depth: np.ndarray) -> Iterator[tuple]:
