@@ -3,16 +3,21 @@
 from collections.abc import Iterator
 from os.path import commonprefix
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxframe.frames import materialize
 from boxframe.functions.geometry import DEFAULT_FRAME, Frame
 from boxframe.functions.paths import parent_folder
 from boxframe.operators.file_checks import audit_labels, with_true_size
-from boxframe.sinks.tables import store
+from boxframe.sinks.tables import StoredTable, store
+from boxframe.sources.folders import list_dated_files, list_files
 from boxframe.sources.picture_headers import scan_picture_headers
 from boxframe.sources.pictures import Decoder, Pixels, catalog_pictures, map_pictures
+from boxframe.storage import qualify
+
+# A file that agrees with its entry in a catalogue in all of these is taken to be unchanged.
+_STAMP = ["file_path", "n_bytes", "modified_ns"]
 
 
 def measure_pictures(annotations: DataFrame, pictures: DataFrame, output: str) -> DataFrame:
@@ -21,10 +26,11 @@ def measure_pictures(annotations: DataFrame, pictures: DataFrame, output: str) -
 
 
 def measure_picture_folder(annotations: DataFrame, root: str, output: str) -> DataFrame:
-    """The same from the headers of real files under `root`. Only the annotated image folders' common stem is listed."""
-    ends = annotations.agg(F.min("image_path"), F.max("image_path")).fillna("").first()
-    is_near = F.col("file_path").startswith(commonprefix(list(ends)))
-    return _measured(annotations, scan_picture_headers(annotations.sparkSession, root, is_near), output)
+    """The same from the headers of real files under `root`. Only the folder that holds all image folders is listed."""
+    spark, folder = annotations.sparkSession, F.concat("image_path", F.lit("/"))
+    ends = annotations.agg(F.min(folder).alias("first"), F.max(folder).alias("last")).fillna("").first()
+    listing = list_files(spark, root, commonprefix(list(ends)).rpartition("/")[0])
+    return _measured(annotations, scan_picture_headers(spark, root, listing=listing), output)
 
 
 def _measured(annotations: DataFrame, catalog: DataFrame, output: str) -> DataFrame:
@@ -32,6 +38,25 @@ def _measured(annotations: DataFrame, catalog: DataFrame, output: str) -> DataFr
     return with_true_size(annotations, catalog)
 
 
+def refresh_catalog(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Make the table in `output` the catalogue of a real folder as it is now, and return it.
+
+    Each subfolder is listed once, inside a task. Only files that are new, or whose length or `modified_ns` has changed
+    since the last refresh, are opened; the others have an `n_bytes_read` of 0. Files that are gone leave the table.
+    """
+    table, address = StoredTable(spark, output), qualify(spark, folder).rstrip("/")
+    listing = list_dated_files(spark, address)
+
+    def opened(files: DataFrame) -> DataFrame:
+        return scan_picture_headers(spark, address, listing=files).join(files.drop("n_bytes"), "file_path")
+
+    if table.note("folder") != address:
+        return table.replace(opened(listing), folder=address)
+    unchanged = table.read().join(listing, _STAMP, "left_semi").withColumn("n_bytes_read", F.lit(0))
+    changed = materialize(listing.join(table.read(), _STAMP, "left_anti"))
+    return table.replace(opened(changed).unionByName(unchanged), folder=address)
+
+
 def audit_training_folder(
     annotations: DataFrame,
     pictures: DataFrame,

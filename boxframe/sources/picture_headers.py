@@ -4,6 +4,10 @@ A JPEG file's size is found by hopping from segment to segment with ranged reads
 photograph of megabytes costs a few hundred bytes. Conditions on `file_path`, `image_id` and `n_bytes` are pushed into
 the scan: a file that fails them is not opened, a folder that a prefix rules out is not listed, and files that are
 asked for by path are found without any listing.
+
+Left to itself, the source lists the top folders while planning, and every task that shares a flat folder lists that
+again. For large folders, give it a *listing*: a table of the files, as `list_files` makes one inside tasks or as an
+object store's inventory holds one. It then lists nothing, and deals the files out evenly however they are nested.
 """
 
 import operator
@@ -11,15 +15,17 @@ import posixpath
 import zlib
 from collections import deque
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame, SparkSession, datasource
 from pyspark.sql.datasource import DataSource, DataSourceReader, Filter, InputPartition
 from pyspark.sql.types import StructType
 
-from boxframe.frames import materialize
+from boxframe.frames import materialize, spread_by
 from boxframe.functions.picture_bytes import (
     END_MARKER,
     FRAME_MARKERS,
@@ -28,7 +34,7 @@ from boxframe.functions.picture_bytes import (
     SCAN_MARKER,
     read_header,
 )
-from boxframe.session import defaults_for_now, shuffle_partitions
+from boxframe.session import defaults_for_now, new_work_folder, shuffle_partitions
 from boxframe.storage import PARTIAL_SUFFIX, Folder, qualify
 
 PUSHDOWN_SETTING = "spark.sql.python.filterPushdown.enabled"
@@ -36,6 +42,9 @@ PUSHDOWN_SETTING = "spark.sql.python.filterPushdown.enabled"
 # The bytes of one ranged read, and those of a JPEG frame segment from its marker to the end of the size.
 READ_BYTES, _FRAME_BYTES = 512, 9
 
+# The most files of a listing that one task opens.
+_FILES_PER_TASK = 20_000
+
 # The columns that a listing tells, and the conditions on them that the scan checks itself.
 _LISTED = ("file_path", "image_id", "n_bytes")
 _TESTS = {
@@ -51,22 +60,36 @@ _TESTS = {
 }
 
 
-def scan_picture_headers(spark: SparkSession, folder: str, condition: Column | str = "true") -> DataFrame:
+def scan_picture_headers(
+    spark: SparkSession, folder: str, condition: Column | str = "true", listing: DataFrame | None = None
+) -> DataFrame:
     """The catalogue of the files at any depth of a folder that meet the condition, read once and held.
 
-    It has the columns of `catalog_pictures`, and the `n_bytes_read` that each file has cost.
+    It has the columns of `catalog_pictures`, and the `n_bytes_read` that each file has cost. With a `listing`
+    (`file_path`, `n_bytes`), only those files are looked at. A file that is gone by then is left out.
     """
     address = qualify(spark, folder)
     if not Folder(address).exists():
         raise FileNotFoundError(f"No such folder: {folder}")
+    options = {"tasks": shuffle_partitions(spark)} if listing is None else {"listing": _stored_in_shares(listing)}
     spark.dataSource.register(PictureHeaders)
     with defaults_for_now(spark, {PUSHDOWN_SETTING: "true"}):
-        scan = spark.read.format(PictureHeaders.name()).option("tasks", shuffle_partitions(spark)).load(address)
-        return materialize(scan.where(condition))
+        return materialize(spark.read.load(address, PictureHeaders.name(), **options).where(condition))
+
+
+def _stored_in_shares(listing: DataFrame) -> str:
+    """Write a listing into the shared folder, as one Parquet file per task of the scan."""
+    address = qualify(listing.sparkSession, new_work_folder(listing.sparkSession, "listing"))
+    dealt = spread_by(listing.select("file_path", "n_bytes"), "file_path")
+    dealt.write.option("maxRecordsPerFile", _FILES_PER_TASK).parquet(address)
+    return address
 
 
 class PictureHeaders(DataSource):
-    """`spark.read.format("picture_headers").load(address)`, with the option `tasks`. Needs `PUSHDOWN_SETTING`."""
+    """`spark.read.format("picture_headers").load(address)`. Needs `PUSHDOWN_SETTING`.
+
+    The options are the number of `tasks`, or a `listing`: the address of a folder of Parquet files, one per task.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -77,7 +100,7 @@ class PictureHeaders(DataSource):
             n_bytes_read BIGINT"""
 
     def reader(self, schema: StructType) -> DataSourceReader:
-        return HeaderReader(self.options["path"], int(self.options.get("tasks", 64)))
+        return HeaderReader(self.options["path"], int(self.options.get("tasks", 64)), self.options.get("listing"))
 
 
 @dataclass
@@ -87,6 +110,13 @@ class Named(InputPartition):
     paths: list[str]
 
 
+@dataclass
+class Share(InputPartition):
+    """The files that one Parquet file of the listing names."""
+
+    name: str
+
+
 @dataclass
 class Trees(InputPartition):
     """Folders that one task walks to any depth."""
@@ -104,15 +134,18 @@ class Stripe(InputPartition):
 
 
 class HeaderReader(DataSourceReader):
-    def __init__(self, address: str, n_tasks: int):
-        self._address, self._n_tasks, self._filters = address, n_tasks, []
+    def __init__(self, address: str, n_tasks: int, listing: str | None = None):
+        self._address, self._n_tasks, self._listing, self._filters = address, n_tasks, listing, []
 
     def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
         self._filters = [each for each in filters if type(each) in _TESTS and each.attribute[0] in _LISTED]
         return [each for each in filters if each not in self._filters]
 
     def partitions(self) -> list[InputPartition]:
-        """Open folders from the top until there are enough to deal out. The names of files never enter the plan."""
+        """The shares of the listing, or enough folders from the top to deal out. Listed names never enter the plan."""
+        if self._listing:
+            names = (entry.base_name for entry in Folder(self._listing).entries())
+            return [Share(name) for name in sorted(names) if name.endswith(".parquet")] or [Named([])]
         for each in self._on_path(datasource.EqualTo, datasource.In):
             paths = sorted({each.value} if isinstance(each, datasource.EqualTo) else set(each.value) - {None})
             return [Named(paths[n :: self._n_tasks]) for n in range(min(len(paths), self._n_tasks))] or [Named([])]
@@ -132,10 +165,10 @@ class HeaderReader(DataSourceReader):
     def read(self, partition: InputPartition) -> Iterator[tuple]:
         root = Folder(self._address)
         for path, n_bytes in self._files(root, partition):
-            with root.open(path) as file:
+            with suppress(FileNotFoundError), root.open(path) as file:
                 ranges = _Ranges(file)
                 header = _find_header(ranges) or (None, None, None)
-            yield path, posixpath.basename(path), n_bytes, *header, ranges.n_bytes_read
+                yield path, posixpath.basename(path), n_bytes, *header, ranges.n_bytes_read
 
     def _files(self, root: Folder, partition: InputPartition) -> Iterator[tuple[str, int]]:
         match partition:
@@ -143,6 +176,11 @@ class HeaderReader(DataSourceReader):
                 plain = (path for path in paths if not {"", ".", ".."} & set(path.split("/")))
                 sizes = ((path, root.size(path)) for path in plain if root.is_file(path))
                 yield from (file for file in sizes if self._is_wanted(*file))
+            case Share(name):
+                with Folder(self._listing).open(name) as share:
+                    for batch in pq.ParquetFile(share).iter_batches(columns=["file_path", "n_bytes"]):
+                        sizes = zip(batch["file_path"].to_pylist(), batch["n_bytes"].to_pylist())
+                        yield from (file for file in sizes if self._is_wanted(*file))
             case Stripe(folder, number, n_stripes):
                 files, _ = self._list(root, folder)
                 yield from (file for file in files if zlib.crc32(file[0].encode()) % n_stripes == number)

@@ -1,11 +1,16 @@
 """The data source that reads sizes from the headers of real files."""
 
+import os
+from collections import Counter
+
 import pytest
 from pyspark.sql import datasource
 
-from boxframe.jobs.pictures import measure_picture_folder
+from boxframe.frames import small_table
+from boxframe.jobs.pictures import measure_picture_folder, refresh_catalog
 from boxframe.plans.pictures_sql import ADD_IMAGE_DIMENSIONS
 from boxframe.plans.road_dataset import read_tables
+from boxframe.sources import picture_headers
 from boxframe.sources.picture_headers import READ_BYTES, HeaderReader, scan_picture_headers
 from boxframe.sources.pictures import catalog_pictures
 from boxframe.storage import Folder
@@ -69,6 +74,42 @@ def test_files_and_folders_that_a_filter_rules_out_are_not_touched(folder, monke
     assert touched == {"", "val", "val/deep", "val/deep/er", *paths}
 
 
+def test_a_listing_is_dealt_out_in_bounded_shares_and_no_folder_is_listed_again(spark, folder, monkeypatch):
+    sizes = [*((path, len(content)) for path, content in FILES.items()), ("train/gone.jpg", 9)]
+    monkeypatch.setattr(picture_headers, "_FILES_PER_TASK", 3)
+    listing = picture_headers._stored_in_shares(small_table(spark, sizes, "file_path STRING, n_bytes BIGINT"))
+    listed, entries, reader = Counter(), Folder.entries, HeaderReader(f"file:{folder}", 1, listing)
+    monkeypatch.setattr(Folder, "entries", lambda self, path="": listed.update([self._root]) or entries(self, path))
+    reader.pushFilters([datasource.StringStartsWith(("file_path",), "train/")])
+    shares = [[row[0] for row in reader.read(partition)] for partition in reader.partitions()]
+    assert sorted(sum(shares, [])) == sorted(path for path in FILES if path.startswith("train/"))
+    assert max(map(len, shares)) <= 3 and listed == {listing.removeprefix("file:"): 1}
+
+
+def test_a_refresh_opens_only_new_and_changed_files_and_forgets_those_that_are_gone(spark, tmp_path):
+    before = dict.fromkeys(["same.png", "a/turned.png", "a/longer.png", "gone.png"], flat_png(7, 5)) | {"text": b"?"}
+    root, output = write_files(tmp_path / "root", before), f"{tmp_path}/catalog"
+    for path in before:
+        os.utime(root / path, (1, 1))
+    assert refresh_catalog(spark, str(root), output).where("n_bytes_read > 0").count() == len(before)
+
+    # Made up for the test: one file changes its size but not its length, another its length but not its time.
+    png = flat_png(7, 5)
+    turned = png[:16] + png[20:24] + png[16:20] + png[24:]
+    write_files(root, {"a/turned.png": turned, "a/longer.png": grey_jpeg(16, 8) + png, "new.png": flat_png(2, 3)})
+    os.utime(root / "a/longer.png", (1, 1))
+    (root / "gone.png").unlink()
+    assert rows_of(refresh_catalog(spark, f"{root}/", output).selectExpr("file_path", "width", "n_bytes_read > 0")) == [
+        ("a/longer.png", 16, True),
+        ("a/turned.png", 5, True),
+        ("new.png", 2, True),
+        ("same.png", 7, False),
+        ("text", None, False),
+    ]
+    with pytest.raises(FileNotFoundError):
+        refresh_catalog(spark, f"{tmp_path}/elsewhere", output)
+
+
 def test_annotations_get_the_same_sizes_from_a_real_folder_as_from_the_packed_sample(spark, data_root, tmp_path):
     annotations, pictures = read_tables(spark, str(data_root / "sf0.01"), "annotations", "image_files")
     root = write_files(tmp_path / "root", dict(pictures.select("file_path", "content").collect()))
