@@ -21,8 +21,9 @@ from boxframe.jobs.evaluation import score_prediction_folder
 from boxframe.jobs.ingest import ingest_labels, number_annotations
 from boxframe.jobs.label_review import draw_label_files
 from boxframe.jobs.packing import pack_folder, unpack_archives
+from boxframe.jobs.pictures import refresh_catalog
 from boxframe.jobs.tensors import TrainingTensors
-from boxframe.jobs.training_set import prepare_training_folder
+from boxframe.jobs.training_set import label_location, prepare_training_folder
 from boxframe.operators.joins import union_all
 from boxframe.operators.matching import DEFAULT_IOU
 from boxframe.operators.suppression import DEFAULT_CONFIDENCE
@@ -34,7 +35,6 @@ from boxframe.sinks.manifest import Manifest
 from boxframe.sinks.tables import store
 from boxframe.sources.coco import read_coco_files
 from boxframe.sources.folders import read_binary_files, read_text_files
-from boxframe.sources.picture_headers import scan_picture_headers
 from boxframe.storage import Folder, qualify
 
 
@@ -55,8 +55,8 @@ def _pack(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _catalog(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Store the format and size of every picture in a folder, reading only the headers."""
-    return store(scan_picture_headers(spark, args.folder), args.output)
+    """Store the format and size of every picture in a folder, reading only the headers of new and changed files."""
+    return refresh_catalog(spark, args.folder, args.output)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -166,8 +166,8 @@ def _pictures(spark: SparkSession, args: Namespace, splits: Sequence[str] = SPLI
 
 
 def _training_data(spark: SparkSession, args: Namespace, splits: Sequence[str] = SPLITS) -> TrainingData:
-    root, folders = args.config.root, {split: args.config.image_folders[split] for split in splits}
-    pictures = _pictures(spark, args, splits)
+    folders = {split: args.config.image_folders[split] for split in splits}
+    pictures, root = _pictures(spark, args, splits), label_location(spark, args.config, args.output)
     labels = union_all(*(read_text_files(spark, root, label_folder(folder)) for folder in folders.values()))
     return TrainingData(pictures, materialize(labels), _class_names(spark, args), folders)
 
