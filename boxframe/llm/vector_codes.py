@@ -8,17 +8,19 @@ A row takes part if its `vector` is not null and holds no null. A vector that is
 with zeros, as are all if the parts would not be equal otherwise. Rows that repeat an id count as often as they occur.
 """
 
+from __future__ import annotations
+
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from boxframe.frames import write_aside
+from boxframe.frames import small_table, write_aside
 from boxframe.llm.arrays import binary_array, flat_lists, padded_rows
 from boxframe.llm.walsh_search import nearest_entries
 from boxframe.operators.joins import join_lookup
@@ -40,6 +42,22 @@ class Codebooks:
         """The digest of all components in decimal, joined by commas."""
         return sha256(",".join(map(str, self.entries.ravel().tolist())).encode()).hexdigest()
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """One row per `part` and `entry` with its `components`, to be stored beside the codes that need them."""
+        rows = [(*place, self.entries[place].tolist()) for place in np.ndindex(self.entries.shape[:2])]
+        return small_table(spark, rows, "part INT, entry INT, components ARRAY<BIGINT>")
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Codebooks:
+        """The codebooks that `as_table` gave, in any row order. A gap or a repeated entry raises ValueError."""
+        rows = table.select("part", "entry", "components").sort("part", "entry").collect()
+        if not rows:
+            return cls(np.zeros((0, 0, 0), np.int64))
+        shape = rows[-1].part + 1, rows[-1].entry + 1
+        if [row[:2] for row in rows] != list(np.ndindex(shape)):
+            raise ValueError("The table must hold every entry of every part exactly once")
+        return cls(np.array([row.components for row in rows], np.int64).reshape(*shape, -1))
+
     def cut(self, vectors: pa.Array) -> Iterator[np.ndarray]:
         """Portions of the vectors, each shaped (parts, vectors, components of a part)."""
         n_parts, _, width = self.entries.shape

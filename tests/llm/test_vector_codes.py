@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from boxframe.frames import small_table
 from boxframe.llm import queries
-from boxframe.llm.vector_codes import decode_vectors, encode_vectors, fit_codebooks, with_group_error
+from boxframe.llm.vector_codes import Codebooks, decode_vectors, encode_vectors, fit_codebooks, with_group_error
 from boxframe.llm.walsh_search import nearest_entries, walsh_hadamard
 from tests.llm.corpus import with_extra_columns
 from tests.support import rows_of
@@ -121,3 +121,14 @@ def test_the_query_equals_a_plain_loop(spark, sample_dir, tmp_path):
         of_label[row["label"]] += error
     expected = [(r["vec_id"], code.hex(), error, of_label[r["label"]], digest) for r, (code, error) in zip(rows, codes)]
     assert rows_of(queries.compressed_vectors(spark, str(tmp_path))) == expected
+
+
+def test_codebooks_come_back_unchanged_from_a_stored_table(spark, tmp_path):
+    codebooks = Codebooks(np.random.default_rng(1).integers(-(2**62), 2**62, (3, 5, 2)))
+    codebooks.as_table(spark).repartition(2).write.parquet(f"{tmp_path}/codebooks")
+    stored = spark.read.parquet(f"{tmp_path}/codebooks")
+    assert np.array_equal(Codebooks.from_table(stored).entries, codebooks.entries)
+    assert Codebooks.from_table(stored.limit(0)).as_table(spark).isEmpty()
+    for damaged in (stored.where("part != 1"), stored.union(stored.limit(1))):
+        with pytest.raises(ValueError, match="exactly once"):
+            Codebooks.from_table(damaged)
