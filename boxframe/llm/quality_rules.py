@@ -149,6 +149,23 @@ def remove_frequent_lines(docs: DataFrame, host: Column | str, rules: QualityRul
     )
 
 
+def removed_line_report(judged: DataFrame, host: Column | str) -> DataFrame:
+    """What `remove_frequent_lines` took out, to check the limits by eye: one row per `host` and normalised `line`.
+
+    It has the first spelling in code point order as `example`, and `n_removed`, which counts repeats within a text and
+    repeated rows too. Null and empty texts have lost nothing, so they give no row.
+    """
+    require_columns(judged, ["text", "removed_lines"], "judged documents")
+    removed = let(lines_of("text"), lambda lines: F.transform("removed_lines", lambda line_no: lines[line_no]))
+    spelled = judged.where("size(removed_lines) > 0").select(_column(host), F.explode(removed)).toDF("host", "example")
+    line = F.array_join(words_of(_normalised("example")), " ").alias("line")
+    return spelled.groupBy("host", line).agg(F.min("example").alias("example"), F.count("*").alias("n_removed"))
+
+
+def _normalised(text: str) -> Column:
+    return F.regexp_replace(F.lower(text), "[0-9]+", "0")
+
+
 def _hashed_lines() -> Column:
     """The `line_no`, the hash `line` and `n_words` of each line of `text` that has a word."""
 
@@ -158,8 +175,7 @@ def _hashed_lines() -> Column:
 
         return let(words_of(line), of_words)
 
-    normalised = F.regexp_replace(F.lower("text"), "[0-9]+", "0")
-    return F.filter(F.transform(lines_of(normalised), describe), lambda line: line["n_words"] > 0)
+    return F.filter(F.transform(lines_of(_normalised("text")), describe), lambda line: line["n_words"] > 0)
 
 
 def _frequent_lines(hashed: DataFrame, rules: QualityRules) -> DataFrame:

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from boxframe.frames import small_table
 from boxframe.llm import queries
-from boxframe.llm.quality_rules import MEASURES, QualityRules, apply_quality_rules, select_by_rules, with_text_measures
+from boxframe.llm.quality_rules import (
+    MEASURES,
+    QualityRules,
+    apply_quality_rules,
+    removed_line_report,
+    select_by_rules,
+    with_text_measures,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, made_up_text, with_extra_columns
 from tests.support import physical_plan, rows_of
 
@@ -121,6 +128,14 @@ def test_selection_keeps_the_columns_and_takes_a_computed_host(spark):
     assert rows_of(selected, "doc_id", "text", "kept") == [(n, made_up_text(n, 60), "kept") for n in range(2, 12)]
 
 
+def test_the_report_gathers_the_spellings_of_each_removed_line_by_host(spark):
+    rows = [(n, f"{made_up_text(n, 9)}\nPage {n}  of 9", site) for n in range(3) for site in ("a", None)]
+    rows += [(3, "PAGE 12 OF 99\nown words\npage 1 of 2", "a")] * 2 + [(4, None, "a"), (5, "page 1 of 2", "b")]
+    judged = apply_quality_rules(with_extra_columns(hosted(spark, rows), "host", "line", "example"), "site")
+    expected = [(None, "page 0 of 0", "Page 0  of 9", 3), ("a", "page 0 of 0", "PAGE 12 OF 99", 7)]
+    assert rows_of(removed_line_report(judged, "site")) == expected
+
+
 def test_an_empty_table_stays_empty(spark):
     assert apply_quality_rules(hosted(spark, []), "site").count() == 0
 
