@@ -19,10 +19,12 @@ from boxframe.frames import write_aside
 from boxframe.llm.text_columns import count_words, or_empty
 from boxframe.llm.tree_contraction import subtree_totals
 from boxframe.operators.joins import join_lookup, union_all
-from boxframe.operators.ranking import OrderedScan
+from boxframe.operators.ranking import OrderedScan, with_position
 from boxframe.operators.rowwise import map_rows
 from boxframe.schemas import require_columns
 
+_TURN_ORDER = ["turn", "role", "digest"]
+
 # A hash is summed in four lanes of 32 bits, so that 64 bits hold the sums of two billion turns.
 _LANES = [f"lane_{n}" for n in range(4)]
 
@@ -68,16 +70,26 @@ def prefix_trie(turns: DataFrame, conv_ids: DataFrame | None = None) -> PrefixTr
     )
 
 
+def with_turn_texts(nodes: DataFrame, turns: DataFrame) -> DataFrame:
+    """Add to any of the nodes of the trie of `turns` the `text` of their last turn, which is null only at the root.
+
+    All nodes together then hold every conversation, with each shared beginning stored once. No row is dropped or added.
+    """
+    require_columns(turns, ["conv_id", "turn", "role", "text"], "conversations")
+    numbered = with_position(_digested(turns, or_empty("text").alias("text")), ["conv_id"], _TURN_ORDER, "depth")
+    texts = numbered.select("conv_id", "depth", "text").hint("merge")
+    return nodes.drop("text").join(texts, ["conv_id", "depth"], "left")
+
+
+def _digested(turns: DataFrame, of_text: Column) -> DataFrame:
+    role, digest = or_empty("role").alias("role"), F.unhex(F.md5(or_empty("text"))).alias("digest")
+    return turns.where("conv_id IS NOT NULL").select(F.col("conv_id").cast("bigint"), "turn", role, digest, of_text)
+
+
 def _prefixes(turns: DataFrame) -> DataFrame:
     """For each turn its `depth`, and the keys of the `prefix` that ends with it and of the `parent` before it."""
-    digested = turns.where("conv_id IS NOT NULL").select(
-        F.col("conv_id").cast("bigint"),
-        "turn",
-        or_empty("role").alias("role"),
-        F.unhex(F.md5(or_empty("text"))).alias("digest"),
-        count_words("text").alias("n_words"),
-    )
-    numbered = OrderedScan.of(write_aside(digested), ["conv_id"], ["turn", "role", "digest"]).sum_so_far(depth=F.lit(1))
+    digested = _digested(turns, count_words("text").alias("n_words"))
+    numbered = OrderedScan.of(write_aside(digested), ["conv_id"], _TURN_ORDER).sum_so_far(depth=F.lit(1))
     steps = {lane: F.shiftright(F.xxhash64(F.lit(lane), "depth", "role", "digest"), 32) for lane in _LANES}
     by_depth = OrderedScan(numbered.sliced, numbered.n_slices, ["conv_id"], ["depth"], numbered.is_dealt)
     prefix = _prefix_key([F.col(lane) for lane in _LANES]).alias("prefix")

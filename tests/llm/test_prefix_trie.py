@@ -7,7 +7,7 @@ import pytest
 
 from boxframe.frames import small_table
 from boxframe.llm import queries, tree_contraction
-from boxframe.llm.prefix_trie import prefix_trie, with_end_digests
+from boxframe.llm.prefix_trie import prefix_trie, with_end_digests, with_turn_texts
 from tests.llm.corpus import made_up_text, with_extra_columns
 from tests.llm.plain_trie import trie_by_loop
 from tests.support import rows_of
@@ -77,6 +77,23 @@ def test_the_trie_equals_dictionaries_on_odd_rows(spark, either_plan):
     assert rows_of(trie.ends, "member_id", "depth") == sorted((n, len(own)) for n, own in conversations.items())
 
 
+def test_the_nodes_with_their_texts_give_every_conversation_back(spark):
+    # Turns that are made up for the test, with nulls, ties and repeats.
+    rng, texts = random.Random(5), [None, "hello", "é 🙂"]
+    rows = [(n, rng.choice([None, 1]), rng.choice(["u", None]), rng.choice(texts)) for n in range(60) for _ in range(2)]
+    turns = with_extra_columns(turn_table(spark, rows), "depth", "digest")
+    trie = prefix_trie(turns)
+    stored = rows_of(with_turn_texts(trie.nodes, turns), "conv_id", "depth", "parent_conv_id", "role", "text")
+    nodes = {row[:2]: row[2:] for row in stored}
+
+    def turns_up_to(conv_id, depth):
+        parent, role, text = nodes[conv_id, depth]
+        return [*turns_up_to(parent, depth - 1), (role, text)] if depth else []
+
+    restored = {member: turns_up_to(*end) for member, *end in rows_of(trie.ends, "member_id", "conv_id", "depth")}
+    assert restored == in_order(rows) and len(stored) == len(nodes) < len(rows) / 2 and nodes[0, 0] == (None,) * 3
+
+
 @pytest.mark.parametrize("conv_ids", [[], [4, 2]])
 def test_without_turns_there_is_at_most_a_root(spark, conv_ids):
     trie = prefix_trie(turn_table(spark, []), small_table(spark, [(n,) for n in conv_ids], "conv_id bigint"))
