@@ -8,7 +8,7 @@ from boxframe.jobs.coco import profile_coco
 from boxframe.operators import distributions, documents, profiles, sampling
 from boxframe.operators.annotations import in_split
 from boxframe.operators.shapes import cluster_shapes
-from boxframe.plans.road_dataset import OCCLUDED_CARS_AT_NIGHT, dataset_settings, read_bodies
+from boxframe.plans.road_dataset import OCCLUDED_CARS_AT_NIGHT, coco_documents, dataset_settings
 from boxframe.schemas import CONDITIONS, CORNERS, OBJECT_ATTRIBUTES
 from boxframe.session import new_work_folder
 from boxframe.sources.tables import read_table
@@ -26,7 +26,7 @@ def dataset_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_coco_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Images, boxes, classes and box areas per split of the COCO documents."""
-    return profile_coco(read_bodies(spark, data_dir, "coco_files"), new_work_folder(spark, "coco-profile"))["summary"]
+    return profile_coco(coco_documents(spark, data_dir), new_work_folder(spark, "coco-profile"))["summary"]
 
 
 def image_attribute_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from boxframe.jobs.coco import export_coco, ingest_coco
 from boxframe.jobs.coco_merge import merge_coco
 from boxframe.jobs.ingest import ingest_labels, merge_deliveries
 from boxframe.operators.documents import first_documents, flatten_documents
-from boxframe.plans.road_dataset import dataset_settings, read_bodies, read_tables
+from boxframe.plans.road_dataset import coco_documents, dataset_settings, read_bodies, read_tables
 from boxframe.session import new_work_folder
 from boxframe.sinks.csv_cache import CsvCache
 from boxframe.sources.tables import read_table
@@ -52,12 +52,12 @@ def reload_annotation_cache(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_coco_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the COCO documents as named boxes with pixel corners."""
-    return ingest_coco(read_bodies(spark, data_dir, "coco_files"), new_work_folder(spark, "coco-boxes")).accepted
+    return ingest_coco(coco_documents(spark, data_dir), new_work_folder(spark, "coco-boxes")).accepted
 
 
 def merge_coco_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All COCO documents merged into one per split with fresh ids; its entries and bare images as read back."""
-    files, class_names = read_bodies(spark, data_dir, "coco_files"), read_table(spark, data_dir, "class_names")
+    files, class_names = coco_documents(spark, data_dir), read_table(spark, data_dir, "class_names")
     return merge_coco(files, class_names, new_work_folder(spark, "coco-merged"))
 
 

@@ -8,6 +8,7 @@ from boxframe.evaluation.base import Evaluation
 from boxframe.schemas import SPLITS
 from boxframe.settings import DatasetSettings
 from boxframe.sources.folders import read_text_files
+from boxframe.sources.json_objects import cut_long_objects
 from boxframe.sources.tables import read_table, table_path
 from boxframe.storage import Folder, qualify
 
@@ -35,6 +36,11 @@ def read_bodies(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_text_files(spark, table_path(data_dir, name))
 
 
+def coco_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table `coco_files`, with any long document in parts that many tasks parse."""
+    return cut_long_objects(read_table(spark, data_dir, "coco_files"))
+
+
 def evaluation_of(spark: SparkSession, data_dir: str) -> Evaluation:
     """All runs in `predictions` against the val rows of `annotations`, at an IoU of 0.5."""
     return Evaluation.on_val(*read_tables(spark, data_dir, "predictions", "annotations"))

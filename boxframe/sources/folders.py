@@ -8,6 +8,7 @@ A *location* is a folder, a single file, a `.parquet` file table, or a path that
 """
 
 import posixpath
+import uuid
 from collections.abc import Callable, Iterator
 
 from pyarrow.fs import FileType
@@ -15,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxframe.frames import hold, materialize, small_table, spread_by
-from boxframe.limits import JSON_PART_BYTES
+from boxframe.limits import JSON_PART_BYTES, LONG_FILE_BYTES
 from boxframe.operators.annotations import in_split
 from boxframe.operators.joins import join_lookup, union_all
 from boxframe.operators.rowwise import map_rows
+from boxframe.session import new_work_folder
 from boxframe.sinks.packed_files import PackedFolder
 from boxframe.sinks.tables import VersionedFolder
 from boxframe.sources.tables import read_parquet, spread_over_cores
@@ -139,10 +141,35 @@ def read_in_parts(spark: SparkSession, location: str, cut: Cutter) -> tuple[Data
     return _as_text(whole), None if files.where(is_long).isEmpty() else cut(files.where(is_long), root)
 
 
+def cut_long_rows(files: DataFrame, cut: Cutter) -> tuple[DataFrame, DataFrame | None]:
+    """Like `read_in_parts` for any table with a `body`. Parts keep the `file_path` and `split` of their row.
+
+    Finding the long bodies takes a scan of its own. The task that scans one only copies it into the shared folder,
+    where it is cut, so it is never parsed whole and never shuffled.
+    """
+    is_long = F.coalesce(F.octet_length("body"), F.lit(0)) > LONG_FILE_BYTES.of(files)
+    if files.where(is_long).isEmpty():
+        return files, None
+    root = new_work_folder(files.sparkSession, "long-bodies")
+    described = [name for name in ("file_path", "split") if name in files.columns]
+
+    def copy_out(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for *description, content in rows:
+            Folder(root).write(kept_as := uuid.uuid4().hex, content)
+            yield *description, kept_as, len(content)
+
+    bodies = files.where(is_long).select(*described, F.col("body").cast("binary"))
+    schema = f"{files.select(*described).schema.toDDL()}, kept_as STRING, n_bytes BIGINT"
+    return files.where(~is_long), _cut_kept(materialize(map_rows(bodies, copy_out, schema)), root, cut)
+
+
 def _cut_packed(packed: PackedFolder, cut: Cutter) -> DataFrame | None:
     root, long = packed.long_files()
-    if (long := hold(long)).isEmpty():
-        return None
+    return None if (long := hold(long)).isEmpty() else _cut_kept(long, root, cut)
+
+
+def _cut_kept(long: DataFrame, root: str, cut: Cutter) -> DataFrame:
+    """The parts of files that lie in `root` under the name `kept_as`, each with the other columns of its file."""
     parts = cut(long.selectExpr("kept_as AS file_path", "n_bytes"), root).withColumnRenamed("file_path", "kept_as")
     return join_lookup(parts, long.drop("n_bytes"), ["kept_as"], "inner").drop("kept_as")
 

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from boxframe.frames import materialize, spread_by
 from boxframe.operators.joins import union_all
 from boxframe.operators.rowwise import map_rows
-from boxframe.sources.folders import read_in_parts
+from boxframe.sources.folders import cut_long_rows, is_packed, read_in_parts
 from boxframe.sources.json_ranges import locate_ranges, map_ranges
+from boxframe.sources.tables import read_parquet, spread_over_cores
 from boxframe.storage import Folder
 
 _MARKS = "file_path STRING, position BIGINT, mark STRING, closer STRING, n_commas BIGINT"
@@ -32,7 +33,21 @@ def read_json_objects(spark: SparkSession, location: str) -> DataFrame:
     A part holds a stretch of one `member`, from its `first_item` on; `member_start` tells members of one name apart.
     A long file that is not valid JSON has at least one part that isn't.
     """
-    whole, parts = read_in_parts(spark, location, _shorter_objects)
+    if is_packed(location):
+        return cut_long_objects(read_parquet(spark, location))
+    return _as_one_table(*read_in_parts(spark, location, _shorter_objects))
+
+
+def cut_long_objects(scan: DataFrame) -> DataFrame:
+    """What `read_json_objects` gives, for the scan of a file table with a `body` or its `content` in UTF-8."""
+    files = scan if "file_path" in scan.columns else scan.withColumnRenamed("file_name", "file_path")
+    if "body" not in files.columns:
+        files = files.selectExpr("* EXCEPT (content)", "string(content) AS body")
+    whole, parts = cut_long_rows(files, _shorter_objects)
+    return _as_one_table(spread_over_cores(whole), parts)
+
+
+def _as_one_table(whole: DataFrame, parts: DataFrame | None) -> DataFrame:
     if parts is None:
         return whole
     return union_all(whole.withColumn("is_part", F.lit(False)), parts.withColumn("is_part", F.lit(True)))

@@ -12,6 +12,7 @@ from boxframe.plans.ingestion import merge_coco_files
 from boxframe.plans.ingestion_sql import MERGE_COCO_FILES
 from boxframe.sinks.tables import ScreenedTable
 from boxframe.sources.coco import parse_coco_documents, read_coco_files
+from boxframe.sources.json_objects import cut_long_objects
 from tests.support import assert_same_rows, published_files, rows_of, run_sql, settings, write_files
 from tests.tiny_dataset import CLASSES, class_names, table
 
@@ -64,6 +65,27 @@ def test_a_document_in_parts_gives_the_rows_of_the_whole(spark, tmp_path):
     assert {row[0] for row in whole if row[-1] == "file_not_a_json_object"} == {f"val/{name}" for name in broken}
 
 
+def test_a_long_row_of_a_plain_table_is_parsed_by_many_tasks(spark, tmp_path):
+    texts = [json.dumps(coco_document(seed, 20), ensure_ascii=False) for seed in (1, 2)]
+    # One document is deliberately cut short for the test.
+    bodies = {"a.json": texts[0], "../b.json": texts[1], "cut.json": texts[0][:-9], "short.json": "{}", "null": None}
+    files = table(spark, "coco_files", [(path, "val", body) for path, body in bodies.items()])
+    files.write.parquet(f"{tmp_path}/files.parquet")
+    with settings(spark, {JSON_PART_BYTES.setting: 257, LONG_FILE_BYTES.setting: 1000}):
+        parts = read_coco_files(spark, {"val": f"{tmp_path}/files.parquet"})
+        of_one = parts.where("file_path = 'a.json'").selectExpr("length(body)", "spark_partition_id()")
+        lengths, tasks = zip(*of_one.collect())
+        assert rows_of(parse_coco_documents(parts)) == rows_of(parse_coco_documents(files))
+    assert max(lengths) < 600 and len(set(tasks)) > 4
+
+
+def test_a_table_without_long_rows_stays_as_it_is(spark):
+    files = table(spark, "coco_files", [("a.json", "val", "{}"), ("b.json", "val", None)])
+    as_bytes = files.selectExpr("file_path AS file_name", "split", "binary(body) AS content")
+    assert cut_long_objects(as_bytes).columns == files.columns and rows_of(cut_long_objects(as_bytes)) == rows_of(files)
+    assert cut_long_objects(files.limit(0)).isEmpty()
+
+
 def test_the_sample_is_merged_and_read_back_in_parts(spark, data_root):
     with settings(spark, {JSON_PART_BYTES.setting: 4096, LONG_FILE_BYTES.setting: 8192}):
         merged = merge_coco_files(spark, str(data_root / "sf0.01"))
