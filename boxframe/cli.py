@@ -4,11 +4,13 @@ import argparse
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
 from boxframe.detector.examples import TrainingData
 from boxframe.detector.export import export_onnx
+from boxframe.detector.incremental import DetectionStore
 from boxframe.detector.inference import detect_objects, draw_detections, validate_on_folder
 from boxframe.detector.networks import DEFAULT_BATCH_SIZE, Detector, load_detector, with_mirror_image
 from boxframe.detector.regions import DEFAULT_IMAGE_SIZE
@@ -32,9 +34,11 @@ from boxframe.schemas import SPLITS
 from boxframe.session import build_session
 from boxframe.settings import DatasetSettings
 from boxframe.sinks.manifest import Manifest
-from boxframe.sinks.tables import store
+from boxframe.sinks.packed_files import PackedFolder
+from boxframe.sinks.tables import VersionedFolder, store
 from boxframe.sources.coco import read_coco_files
-from boxframe.sources.folders import read_binary_files, read_text_files
+from boxframe.sources.folders import is_packed, read_binary_files, read_text_files
+from boxframe.sources.tables import read_parquet
 from boxframe.storage import Folder, qualify
 
 
@@ -118,6 +122,20 @@ def _predict(spark: SparkSession, args: Namespace) -> DataFrame:
     return detect_objects(*inputs, f"{args.output}/predictions", args.confidence, batch_size=args.batch_size)
 
 
+def _update(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Like predict, but run the model only on the pictures that are new or have changed since the last update."""
+    if PackedFolder.at(spark, args.pictures) or VersionedFolder(spark, args.pictures).exists():
+        raise ValueError("Files that the library has stored keep no time of change; use predict for them")
+    model_id = f"{sha256(_model(spark, args)).hexdigest()} size={args.image_size} mirror={args.mirror}"
+    inputs = _detector(spark, args), model_id, _class_names(spark, args)
+    found = DetectionStore(f"{args.output}/found", *inputs, args.confidence, batch_size=args.batch_size)
+    if is_packed(args.pictures):
+        found.refresh_from_table(read_parquet(spark, args.pictures))
+    else:
+        found.refresh_from_folder(args.pictures)
+    return found.publish(f"{args.output}/predictions")
+
+
 def _render(spark: SparkSession, args: Namespace) -> DataFrame:
     """Save the pictures of a folder with a model's detections drawn on them."""
     inputs = read_binary_files(spark, args.pictures), _detector(spark, args), _class_names(spark, args)
@@ -149,8 +167,12 @@ def _class_names(spark: SparkSession, args: Namespace) -> DataFrame:
     return Manifest.read(spark, args.output).class_names(spark)
 
 
+def _model(spark: SparkSession, args: Namespace) -> bytes:
+    return Folder(qualify(spark, args.model)).read()
+
+
 def _detector(spark: SparkSession, args: Namespace) -> Detector:
-    detector = load_detector(Folder(qualify(spark, args.model)).read(), args.image_size)
+    detector = load_detector(_model(spark, args), args.image_size)
     return with_mirror_image(detector) if args.mirror else detector
 
 
@@ -219,13 +241,13 @@ def build_parser() -> argparse.ArgumentParser:
             kind = {"action": "store_true"} if default is False else {"type": int, "default": default}
             command.add_argument(f"--{name.replace('_', '-')}", **kind)
 
-    predict, render, validate = add_job(_predict), add_job(_render), add_job(_validate)
-    for command in (predict, render, validate):
+    predict, update, render, validate = map(add_job, (_predict, _update, _render, _validate))
+    for command in (predict, update, render, validate):
         command.add_argument("--model", required=True)
         command.add_argument("--image-size", type=int, default=DEFAULT_IMAGE_SIZE, help="a network's input size")
         command.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE, help="pictures per model call")
         command.add_argument("--mirror", action="store_true", help="look at the mirrored pictures too")
-    for command in (predict, render):
+    for command in (predict, update, render):
         command.add_argument("--pictures", required=True, help="a folder of pictures, or a packed file table")
         command.add_argument("--confidence", type=float, default=DEFAULT_CONFIDENCE)
     render.add_argument("--subfolder", default="", help="the folder within --pictures whose files are drawn")

@@ -29,6 +29,8 @@ from boxframe.sources.box_files import LABEL_LINE, parse_lines
 from boxframe.sources.pictures import Decoder, Picture, in_folder, map_picture_stream
 from boxframe.workers import PerWorker
 
+_STATUS = "CASE WHEN kept IS NULL THEN 'unreadable' WHEN size(kept) = 0 THEN 'no_detections' ELSE 'ok' END AS status"
+
 
 def detect_objects(
     pictures: DataFrame,
@@ -46,12 +48,16 @@ def detect_objects(
     `<output>/labels`. `<output>/files` gives every file's `status` ('ok', 'no_detections' or 'unreadable') and its
     `saved_file`; those that are cut short or don't decode are also listed in `<output>/unreadable`.
     """
-    spark = pictures.sparkSession
-    visited = _visit(pictures, detector, class_names, min_confidence, max_iou, decoder, batch_size)
-    status = "CASE WHEN kept IS NULL THEN 'unreadable' WHEN size(kept) = 0 THEN 'no_detections' ELSE 'ok' END AS status"
+    visited = visit(pictures, detector, class_names, min_confidence, max_iou, decoder, batch_size)
+    return publish_detections(visited, class_names, output)
+
+
+def publish_detections(visited: DataFrame, class_names: DataFrame, output: str) -> DataFrame:
+    """Write the tables and prediction files of `detect_objects` from the rows that `visit` gives."""
+    spark = visited.sparkSession
     tables = {
         "detections": _detections(visited, class_names),
-        "files": _with_saved_file(visited.selectExpr("file_path", status)),
+        "files": _with_saved_file(visited.selectExpr("file_path", _STATUS)),
         "unreadable": visited.where("kept IS NULL").select("file_path"),
     }
     detections, files, _ = store_report(spark, output, tables).values()
@@ -63,7 +69,15 @@ def detect_objects(
 
 def read_detections_by_file(spark: SparkSession, output: str) -> DataFrame:
     """What `detect_objects` stored: a row per detection, and one with only its `status` per file that has none."""
-    files, detections = (StoredTable(spark, f"{output}/{name}").read() for name in ("files", "detections"))
+    return _by_file(*(StoredTable(spark, f"{output}/{name}").read() for name in ("files", "detections")))
+
+
+def detections_by_file(visited: DataFrame, class_names: DataFrame) -> DataFrame:
+    """Like `read_detections_by_file`, from the rows that `visit` gives."""
+    return _by_file(visited.selectExpr("file_path", _STATUS), _detections(visited, class_names))
+
+
+def _by_file(files: DataFrame, detections: DataFrame) -> DataFrame:
     named = files.select("file_path", file_name("file_path").alias("image_id"), "status")
     found = detections.select("file_path", "detection_no", "category_id", "category", *CORNERS, "pred_conf")
     return named.join(found, "file_path", "left")
@@ -135,7 +149,7 @@ def validate_on_folder(
     undecodable pictures, pictures without a label file (which show nothing), and ignored lines.
     """
     spark, labels = pictures.sparkSession, label_folder(image_folder)
-    visited = _visit(in_folder(pictures, image_folder), detector, class_names, -np.inf, max_iou, decoder, batch_size)
+    visited = visit(in_folder(pictures, image_folder), detector, class_names, -np.inf, max_iou, decoder, batch_size)
     decoded = visited.where("kept IS NOT NULL").select(
         "file_path", "img_width", "img_height", text_file_in(F.lit(labels), "file_path").alias("label_path")
     )
@@ -187,7 +201,7 @@ def listed_classes(detector: Detector, class_names: DataFrame) -> dict[int, str]
     return names
 
 
-def _visit(
+def visit(
     pictures: DataFrame,
     detector: Detector,
     class_names: DataFrame,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from boxframe.detector.examples import TrainingData
 from boxframe.detector.export import export_onnx
+from boxframe.detector.incremental import DetectionStore
 from boxframe.detector.inference import detect_objects, draw_detections, read_detections_by_file, validate_on_folder
 from boxframe.detector.training import load_best, train, tune
 from boxframe.jobs import rendering
@@ -127,6 +128,16 @@ def predict_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_detections_by_file(spark, output)
 
 
+def predict_newest_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rows in two steps, of which the second runs the model only on the uploads of the newest day."""
+    pictures, class_names = read_tables(spark, data_dir, "image_files", "class_names")
+    day = F.unix_date(F.to_date("modified_at"))
+    found = DetectionStore(new_work_folder(spark, "found"), supplied_detector(spark, data_dir), "supplied", class_names)
+    found.refresh_from_table(pictures.where(day < pictures.agg(F.max(day)).first()[0]))
+    found.refresh_from_table(pictures)
+    return found.by_file()
+
+
 def render_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every val picture saved with what the supplied detector finds in it; a row per file."""
     detector, class_names = supplied_detector(spark, data_dir), read_table(spark, data_dir, "class_names")

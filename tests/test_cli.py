@@ -46,7 +46,7 @@ def test_from_raw_labels_to_scores(spark, tmp_path):
     main(["validate", *common, "--model", f"{output}/export/detector.onnx", "--batch-size", "4"])
     coco = write_files(tmp_path / "coco", {"a.json": '{"images": [{"id": 7, "file_name": "a.jpg"}]}'})
     main(["merge", *common, "--train", str(coco), "--val", f"{coco}/a.json"])
-    for command in ("predict", "render"):
+    for command in ("predict", "update", "render"):
         main([command, *common, *model, "--pictures", f"{tmp_path}/images/val"])
     main(["evaluate", *common, "--predictions", f"{output}/predictions/labels"])
 
