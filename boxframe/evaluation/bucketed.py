@@ -55,14 +55,26 @@ class EvaluationTables:
         self._predictions.write(predictions, "pred_id", self._truth.note("n_buckets"), run_names(predictions))
         return self
 
-    def evaluation(self, iou_threshold: float = DEFAULT_IOU) -> Evaluation:
-        """All stored runs against the truth, for any measure of the library. Only the busy images are counted."""
-        predictions, rows = self._predictions.read(), self._truth.read()
-        busy = hold(union_all(self._predictions.busy_images(), self._truth.busy_images()).distinct())
+    def evaluation(
+        self, iou_threshold: float = DEFAULT_IOU, runs: Sequence[str] | None = None, images: Sequence[str] | None = None
+    ) -> Evaluation:
+        """The stored runs against the truth, for any measure of the library. Only the busy images are counted.
+
+        With `runs`, only the files that were written with those are read; an unknown one raises ValueError. With
+        `images`, only their buckets are read, on both sides.
+        """
+        predictions, rows, stored = self._predictions.read(runs), self._truth.read(), self._predictions.note("runs")
+        if unknown := sorted(set(runs or ()) - set(stored)):
+            raise ValueError(f"These runs are not stored: {', '.join(unknown)}")
+        busy = union_all(self._predictions.busy_images(), self._truth.busy_images())
+        if images is not None:
+            is_chosen = F.col("image_id").isin(list(images))
+            predictions, rows, busy = (side.where(is_chosen) for side in (predictions, rows, busy))
+        busy, chosen = hold(busy.distinct()), sorted(stored if runs is None else set(runs))
         census = Census("image_id", crowded=[])
         if not busy.isEmpty():
             census = Census.of(*(where_listed(side, "image_id", busy) for side in (predictions, labelled_boxes(rows))))
-        known = replace(census, n_others=None, runs=sorted(self._predictions.note("runs")), is_bucketed=True)
+        known = replace(census, n_others=None, runs=chosen, is_bucketed=True)
         return Evaluation(predictions, rows, iou_threshold, known_census=known)
 
 
@@ -85,7 +97,7 @@ class _Buckets(VersionedFolder):
             writer.saveAsTable(name, "parquet", path=f"{folder}/rows")
             self._spark.sql(f"DROP TABLE {name}")  # The table is external, so its files stay.
 
-    def read(self) -> DataFrame:
+    def read(self, only_runs: Sequence[str] | None = None) -> DataFrame:
         """The current versions as partitions of one table, so that a task reads a bucket's files of all of them."""
         state, locations = self._state(), self.locations()
         name = f"boxframe_{hashlib.sha256(repr(locations).encode()).hexdigest()[:32]}"
@@ -97,7 +109,8 @@ class _Buckets(VersionedFolder):
         self._spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
         rows = self._spark.table(name)
         if "runs" in state:
-            own_runs = ([run for run, own in state["runs"].items() if own == part] for part in state["parts"])
+            wanted = {run: part for run, part in state["runs"].items() if only_runs is None or run in only_runs}
+            own_runs = ([run for run, own in wanted.items() if own == part] for part in state["parts"])
             is_current = ((F.col("version_no") == n) & F.col("run_name").isin(runs) for n, runs in enumerate(own_runs))
             rows = rows.where(reduce(or_, is_current))
         return rows.drop("version_no")

@@ -6,6 +6,7 @@ Unless a query says otherwise, predictions are matched by confidence, within the
 from pyspark.sql import DataFrame, SparkSession
 
 from boxframe.evaluation import curves, errors, scores
+from boxframe.evaluation.base import count_outcomes
 from boxframe.evaluation.bootstrap import f1_intervals
 from boxframe.evaluation.bucketed import EvaluationTables
 from boxframe.evaluation.miss_factors import fit_miss_factors
@@ -40,9 +41,20 @@ def match_by_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_in_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same matches from tables that are first stored in buckets of images, so that matching takes no shuffle."""
+    return _in_buckets(spark, data_dir).evaluation().matches().drop("pred_conf")
+
+
+def match_worst_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matches of the ten images with the most false alarms over all runs, read from their buckets alone."""
+    tables = _in_buckets(spark, data_dir)
+    ranked = count_outcomes(tables.evaluation().matches(), "image_id").sort(["fp", "image_id"], ascending=[False, True])
+    return tables.evaluation(images=[image.image_id for image in ranked.take(10)]).matches().drop("pred_conf")
+
+
+def _in_buckets(spark: SparkSession, data_dir: str) -> EvaluationTables:
     annotations, predictions = read_tables(spark, data_dir, "annotations", "predictions")
     tables = EvaluationTables(spark, new_work_folder(spark, "buckets"))
-    return tables.replace_truth(annotations).replace_runs(predictions).evaluation().matches().drop("pred_conf")
+    return tables.replace_truth(annotations).replace_runs(predictions)
 
 
 def suppress_overlapping_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,6 +92,12 @@ FROM matched p LEFT JOIN truth t USING (annotation_id)
 
 MATCH_IN_BUCKETS = MATCH_BY_CONFIDENCE
 
+MATCH_WORST_IMAGES = f"""
+WITH outcomes AS MATERIALIZED ({MATCH_BY_CONFIDENCE})
+SELECT * FROM outcomes
+WHERE image_id IN (SELECT image_id FROM outcomes GROUP BY image_id ORDER BY count_if(NOT tp) DESC, image_id LIMIT 10)
+"""
+
 SUPPRESS_OVERLAPPING_PREDICTIONS = f"""
 WITH RECURSIVE ranked AS (
     SELECT *, row_number() OVER (PARTITION BY run_name, image_id, category_id ORDER BY pred_conf DESC, pred_id) AS turn

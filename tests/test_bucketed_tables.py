@@ -7,7 +7,7 @@ from boxframe.evaluation.bucketed import EvaluationTables
 from boxframe.evaluation.scores import input_order_scores
 from boxframe.limits import CROWD_ROWS
 from boxframe.plans.road_dataset import read_tables
-from tests.support import files_under, physical_plan, rows_of, settings
+from tests.support import files_under, physical_plan, rows_of, rows_scanned, settings
 from tests.tiny_dataset import annotation, prediction, table
 
 BOX = (0, 0, 10, 10)
@@ -42,6 +42,26 @@ def test_a_run_is_replaced_without_touching_the_truth_or_other_runs(spark, tmp_p
         tables.replace_truth(truth, n_buckets=4)
 
 
+def test_chosen_runs_and_images_read_only_their_files(spark, tmp_path):
+    names = [f"{n}.jpg" for n in range(200)]
+    truth = table(spark, "annotations", [annotation(n, BOX, name) for n, name in enumerate(names)])
+    tables = EvaluationTables(spark, str(tmp_path)).replace_truth(truth, n_buckets=8)
+    for first_id, run in ((0, "old"), (1000, "tuned")):
+        rows = [prediction(n, BOX, image=name, run=run) for n, name in enumerate(names, first_id)]
+        tables.replace_runs(table(spark, "predictions", rows))
+
+    of_run = tables.evaluation(runs=["tuned"])
+    assert of_run.runs == ["tuned"] and rows_scanned(of_run.matches()) == 2 * len(names)
+    assert rows_of(input_order_scores(of_run), "run_name", "tp", "fn") == [("tuned", len(names), 0)]
+    of_image = tables.evaluation(images=["7.jpg"]).matches()
+    assert physical_plan(of_image).count("SelectedBucketsCount: 1 out of 8") == 2
+    assert "Exchange" not in physical_plan(of_image) and rows_scanned(of_image) < len(names)
+    assert rows_of(of_image, "pred_id", "annotation_id") == [(7, 7), (1007, 7)]
+    assert tables.evaluation(images=[]).matches().isEmpty() and tables.evaluation(runs=[]).matches().isEmpty()
+    with pytest.raises(ValueError, match="not stored: new"):
+        tables.evaluation(runs=["old", "new"])
+
+
 def test_the_rows_of_a_hot_image_are_written_by_many_tasks(spark, tmp_path):
     with settings(spark, {CROWD_ROWS.setting: 20}):
         truth = table(spark, "annotations", [annotation(n, BOX, "capture.jpg") for n in range(200)])
