@@ -109,11 +109,20 @@ def _expand(rounds: Sequence[Round], places: range) -> DataFrame:
     for nodes, _, n_spliced in reversed(rounds):
         known = _finished(nodes, places) if known is None else known.union(_finished(nodes, places))
         if n_spliced:
-            restored = nodes.where("is_spliced").join(known.withColumnRenamed("node", "child").hint("merge"), "child")
-            totals = [f"own_{n} + child_edge_{n} + total_{n}" for n in places]
-            known = write_aside(known.union(restored.selectExpr("node", *totals)))
+            known = _restore(known, nodes.where("is_spliced"), places)
     return known
 
 
+def _restore(known: DataFrame, spliced: DataFrame, places: range) -> DataFrame:
+    """Each known node, and the one spliced out above it. `known` is read once, so it need not be stored in between."""
+    surplus = [f"own_{n} + child_edge_{n} AS surplus_{n}" for n in places]
+    totals = [f"total_{n} + if(is_above, surplus_{n}, 0) AS total_{n}" for n in places]
+    return (
+        known.join(spliced.selectExpr("child AS node", "node AS above", *surplus).hint("merge"), "node", "left")
+        .selectExpr("*", "explode(if(above IS NULL, array(false), array(false, true))) AS is_above")
+        .selectExpr("if(is_above, above, node) AS node", *totals)
+    )
+
+
 def _finished(nodes: DataFrame, places: range) -> DataFrame:
     return nodes.where("n_children = 0").selectExpr("node", *(f"own_{n} AS total_{n}" for n in places))
