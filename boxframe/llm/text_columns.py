@@ -14,7 +14,11 @@ def or_empty(text: Column | str) -> Column:
 
 
 def words_of(text: Column | str) -> Column:
-    return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
+    """The matches of `WORD`. On whole texts, splitting at one plain character is faster than the pattern."""
+    spaced = or_empty(text)
+    for separator in "\t\n\v\f\r":
+        spaced = F.replace(spaced, F.lit(separator), F.lit(" "))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def count_words(text: Column | str) -> Column:
