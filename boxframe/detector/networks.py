@@ -1,5 +1,6 @@
 """Supplied detectors, from the bytes of their model files, and how pictures reach them in batches."""
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -86,10 +87,10 @@ class OnnxDetector:
     _PADDING = 114
 
     def __init__(self, model: bytes, image_size: int = DEFAULT_IMAGE_SIZE):
-        self._model, self._size, self._session = bytes(model), image_size, None
+        self._model, self._size, self._session, self._stack = bytes(model), image_size, None, None
 
     def __getstate__(self) -> dict:
-        return vars(self) | {"_session": None}
+        return vars(self) | {"_session": None, "_stack": None}
 
     def __call__(self, pixels: Pixels) -> np.ndarray:
         return self.detect_batch([pixels])[0]
@@ -98,10 +99,10 @@ class OnnxDetector:
         self._session = self._session or self.load()
         port = self._session.get_inputs()[0]
         if port.type != "tensor(uint8)":
-            outputs = self._run_stacked([self._as_square(pixels) for pixels in pictures])
+            outputs = self._run_stacked([self._as_square(pixels) for pixels in pictures], np.stack)
             return [self._from_square(output, pixels) for output, pixels in zip(outputs, pictures)]
         if len(port.shape) == 4:
-            outputs = self._run_stacked([color_copy(pixels) for pixels in pictures])
+            outputs = self._run_stacked(pictures, self._in_color)
         else:
             outputs = [self.run(color_copy(pixels)) for pixels in pictures]
         return [np.roll(output, 1, axis=1) for output in outputs]
@@ -117,7 +118,17 @@ class OnnxDetector:
     def run(self, tensor: np.ndarray) -> np.ndarray:
         return self._session.run(None, {self._session.get_inputs()[0].name: tensor})[0]
 
-    def _run_stacked(self, inputs: list[np.ndarray]) -> list[np.ndarray]:
+    def _in_color(self, pictures: Sequence[Pixels]) -> np.ndarray:
+        """Pictures of one size as a stack of RGB. Its memory serves the next batch too, since fresh pages are slow."""
+        shape = (len(pictures), *pictures[0].shape[:2], 3)
+        if self._stack is None or len(self._stack) < math.prod(shape):
+            self._stack = np.empty(math.prod(shape), np.uint8)
+        stack = self._stack[: math.prod(shape)].reshape(shape)
+        for pixels, place in zip(pictures, stack):
+            color_copy(pixels, place)
+        return stack
+
+    def _run_stacked(self, inputs: Sequence[np.ndarray], stack: Callable[[list], np.ndarray]) -> list[np.ndarray]:
         """The output for each input, from as few calls as their shapes and the network's batch axis allow."""
         axis = (self._session.get_inputs()[0].shape or [1])[0]
         by_shape, outputs = defaultdict(list), [None] * len(inputs)
@@ -127,7 +138,7 @@ class OnnxDetector:
             length = axis if isinstance(axis, int) else len(alike)
             for own in (alike[start : start + length] for start in range(0, len(alike), length)):
                 blanks = [np.zeros_like(inputs[own[0]]) for _ in range(length - len(own))]
-                output = self.run(np.stack([inputs[n] for n in own] + blanks))
+                output = self.run(stack([inputs[n] for n in own] + blanks))
                 for place, n in enumerate(own):
                     outputs[n] = output[place] if output.ndim == 3 else output[output[:, 6] == place, :6]
         return outputs

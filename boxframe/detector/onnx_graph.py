@@ -9,9 +9,9 @@ Port = tuple[str, type, Sequence[int | str]]
 """An input or output: its name, element type and shape, with names for the axes that may have any length."""
 
 _FORMAT_VERSION, _OPERATOR_SET = 8, 18
-_ELEMENT_TYPES = {"float32": 1, "uint8": 2, "int64": 7, "bool": 9, "float64": 11}
-# For an attribute that is a number, a text or a graph: the field of its value and the number of its type.
-_ATTRIBUTES = {int: (3, 2), str: (4, 3), bytes: (6, 5)}
+_ELEMENT_TYPES = {"float32": 1, "uint8": 2, "int32": 6, "int64": 7, "bool": 9, "float64": 11}
+# For an attribute that is a number, a text, a graph or several numbers: its value's field and its type's number.
+_ATTRIBUTES = {int: (3, 2), str: (4, 3), bytes: (6, 5), list: (8, 7)}
 
 
 class Graph:
@@ -23,12 +23,13 @@ class Graph:
     def __getattr__(self, operator: str) -> Callable[..., str]:
         return partial(self.node, operator)
 
-    def node(self, operator: str, *inputs: object, outputs: Sequence[str] = (), **attributes: int | str | bytes) -> str:
+    def node(self, operator: str, *inputs: object, outputs: Sequence[str] = (), **attributes: object) -> str:
         fields = [_field(1, value if isinstance(value, str) else self._constant(value)) for value in inputs]
         outputs = outputs or [self._fresh_name()]
         for name, value in attributes.items():
             number, kind = _ATTRIBUTES[type(value)]
-            fields.append(_field(5, _field(1, name), _field(number, value), _field(20, kind)))
+            values = (_field(number, each) for each in (value if isinstance(value, list) else [value]))
+            fields.append(_field(5, _field(1, name), *values, _field(20, kind)))
         self._fields.append(_field(1, *fields, *(_field(2, name) for name in outputs), _field(4, operator)))
         return outputs[0]
 

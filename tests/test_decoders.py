@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from boxframe.functions import jpeg
 from boxframe.functions.jpeg_writer import encode_jpeg
 from boxframe.functions.png import decode_png
 from boxframe.jobs.pictures import profile_brightness
@@ -135,3 +136,13 @@ def test_written_jpeg_files_are_read_by_java(spark, shape):
     noise = np.random.default_rng(1).choice(np.uint8([0, 255]), (*shape, 3))
     for pixels in (noise, TEXTURED[: shape[0], : shape[1]].astype(np.uint8)):
         assert np.abs(java_pixels(spark, encode_jpeg(pixels)).astype(int) - pixels).mean() < 4
+
+
+def test_blocks_without_details_are_not_read_symbol_by_symbol(monkeypatch):
+    squares = np.uint8([40, 200])[np.indices((30, 40)).sum(axis=0) % 2].repeat(8, axis=0).repeat(8, axis=1)
+    squares[100:103, 50:90] = 120
+    read_symbol, calls = jpeg._Bits.symbol, []
+    monkeypatch.setattr(jpeg._Bits, "symbol", lambda bits, table: calls.append(1) or read_symbol(bits, table))
+    difference = decode_plainly(encode_jpeg(np.dstack([squares] * 3))).astype(int) - squares[..., None]
+    assert not difference[:96].any() and not difference[104:].any() and np.abs(difference).max() < 10
+    assert len(calls) < 30 * 40

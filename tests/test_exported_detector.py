@@ -17,7 +17,7 @@ from boxframe.detector.onnx_graph import Graph, model_file
 from boxframe.detector.regions import RegionDetector
 from boxframe.functions.picture_bytes import encode_png
 from boxframe.plans.pictures import export_detector
-from tests.support import rows_of
+from tests.support import peak_bytes, rows_of
 from tests.tiny_dataset import CLASSES, NOON, class_names, scene, table
 
 onnxruntime = pytest.importorskip("onnxruntime")
@@ -96,3 +96,16 @@ def test_a_model_that_disagrees_is_not_published(spark, pictures, tmp_path, monk
 def test_the_detector_trained_on_the_sample_agrees_on_all_its_pictures(spark, data_root):
     decoded = export_detector(spark, str(data_root / "sf0.001")).dropna(subset="width").collect()
     assert len(decoded) > 20 and all(row.agrees and row.n_exported == row.n_candidates for row in decoded)
+
+
+@pytest.mark.parametrize("n_channels", [1, 3])
+def test_a_batch_of_noisy_pictures_agrees_with_the_library(n_channels):
+    noisy = list(np.random.default_rng(2).integers(8, size=(5, 36, 64, n_channels), dtype=np.uint8))
+    for pixels, found in zip(noisy, OnnxDetector(MODEL).detect_batch(noisy), strict=True):
+        assert found == pytest.approx(DETECTOR(pixels), rel=1e-4, abs=1e-6)
+
+
+def test_later_batches_need_no_fresh_memory_for_their_pictures():
+    network, batch = OnnxDetector(MODEL), [np.full((300, 400, 1), tone, np.uint8) for tone in range(16)]
+    network.detect_batch(batch)
+    assert peak_bytes(lambda: network.detect_batch(batch)) < 2 * 300 * 400 * 3
