@@ -10,7 +10,7 @@ from boxframe.functions.jpeg_writer import encode_jpeg
 from boxframe.functions.png import decode_png
 from boxframe.jobs.pictures import profile_brightness
 from boxframe.sources.pictures import DECODER_SETTING, _pixels_or_none, decode_plainly, decode_with_pillow
-from tests.support import rows_of, settings
+from tests.support import peak_bytes, rows_of, settings
 from tests.tiny_dataset import NOON, flat_png, grey_jpeg, png_file, table
 
 _Y, _X = np.indices((45, 70))
@@ -146,3 +146,12 @@ def test_blocks_without_details_are_not_read_symbol_by_symbol(monkeypatch):
     difference = decode_plainly(encode_jpeg(np.dstack([squares] * 3))).astype(int) - squares[..., None]
     assert not difference[:96].any() and not difference[104:].any() and np.abs(difference).max() < 10
     assert len(calls) < 30 * 40
+
+
+def test_writing_a_drawn_picture_takes_less_memory_than_its_pixels(spark):
+    drawn = np.full((720, 1280, 3), 90, np.uint8)
+    drawn[101:103, 50:700] = drawn[101:400, 699:701] = 0, 255, 0
+    drawn[8:16, 8:16] += np.uint8(4 * (np.indices((8, 8, 1)).sum(axis=0) % 2))
+    difference = np.abs(java_pixels(spark, encode_jpeg(drawn)).astype(int) - drawn)
+    assert difference.max() <= 12 and difference[8:16, 8:16].max() <= 2
+    assert peak_bytes(lambda: encode_jpeg(drawn)) < drawn.nbytes
