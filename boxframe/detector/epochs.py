@@ -20,9 +20,13 @@ from boxframe.detector.regions import N_DESCRIPTORS, class_probabilities, region
 from boxframe.frames import materialize
 from boxframe.operators.sampling import random_order
 from boxframe.operators.suppression import DEFAULT_CONFIDENCE
+from boxframe.schemas import SPLITS
 
 _SHUFFLE_BUFFER = 4096
 
+# Models take a step in groups that see about so many regions in all, which keeps their features in the CPU's cache.
+_GROUP_REGIONS = 4096
+
 
 class Recipe(NamedTuple):
     learning_rate: float = 0.05
@@ -59,8 +63,12 @@ def run_epoch(
     recipes: Sequence[Recipe],
     batch_size: int,
     seed: Sequence[int],
+    splits: Sequence[str] = SPLITS,
 ) -> tuple[list[Scores], np.ndarray]:
-    """The scores of a stack of `weights`, one model per recipe, and the stack after one more epoch."""
+    """The scores of a stack of `weights`, one model per recipe, and the stack after one more epoch.
+
+    Without 'val' among the `splits` there are no scores, and without 'train' the weights stay as they are.
+    """
     outputs = np.array([*class_ids, BACKGROUND_ID])
     by_id = np.argsort(outputs)
 
@@ -73,6 +81,8 @@ def run_epoch(
         learner, n_trained = _Learner(weights, recipes, random), 0
         tallies = np.zeros((len(recipes), 5))
         for split, batch in _batches(pictures, batch_size, random):
+            if split not in splits:
+                continue
             _, _, regions, ids, n_truth = zip(*batch)
             picture_of = np.repeat(np.arange(len(batch)), [len(of_picture) for of_picture in ids])
             regions = np.concatenate(regions).reshape(-1, N_DESCRIPTORS)
@@ -89,8 +99,8 @@ def run_epoch(
     summed = dealt.mapInArrow(work, "i BIGINT, value DOUBLE").groupBy("i").agg(total)
     totals = summed.toArrow().sort_by("i")["total"].to_numpy()
     (n_trained,), tallies, weighted = np.split(totals, [1, 1 + 5 * len(recipes)])
-    scores = [_scores(*tally) for tally in tallies.reshape(-1, 5).tolist()]
-    return scores, (weighted / n_trained).astype(np.float32).reshape(weights.shape)
+    scores = [_scores(*tally) for tally in tallies.reshape(-1, 5).tolist()] if "val" in splits else []
+    return scores, (weighted / n_trained).astype(np.float32).reshape(weights.shape) if "train" in splits else weights
 
 
 def _pictures(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -124,6 +134,29 @@ def _scores(loss: float, n_regions: float, hits: float, n_detected: float, n_tru
     return Scores(loss / n_regions, hits / max(n_detected, 1), hits / max(n_truth, 1), f1)
 
 
+def _gradient(weights: np.ndarray, features: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Per model, the gradient of the mean log loss. Regions are the last axis, as NumPy is slow along a short one."""
+    features = features.swapaxes(1, 2)
+    odds = weights.swapaxes(1, 2) @ features
+    odds -= odds.max(axis=1, keepdims=True)
+    np.exp(odds, out=odds)
+    odds /= _sum_of_classes(odds)
+    odds -= wanted.swapaxes(1, 2)
+    return features @ odds.swapaxes(1, 2) / odds.shape[2]
+
+
+def _sum_of_classes(odds: np.ndarray) -> np.ndarray:
+    """A pairwise sum over the middle axis in eight lanes, which rounds as the sum in `class_probabilities` does."""
+    n_models, n_classes, n_regions = odds.shape
+    n_paired = n_classes - n_classes % 8
+    total = odds[:, :n_paired].reshape(n_models, n_paired // 8, 8, n_regions).sum(axis=1)
+    while total.shape[1] > 1:
+        total = total[:, ::2] + total[:, 1::2]
+    for left_over in range(n_paired, n_classes):
+        total += odds[:, left_over, None]
+    return total
+
+
 class _Learner:
     """Adam (Kingma and Ba, 2015) on a stack of models that see the same batches, each augmented at its own rates."""
 
@@ -134,21 +167,29 @@ class _Learner:
         self._mean, self._square, self._n_steps = np.zeros_like(weights), np.zeros_like(weights), 0
 
     def step(self, regions: np.ndarray, targets: np.ndarray, picture_of: np.ndarray) -> None:
-        features, wanted = self._augment(regions, np.eye(self.weights.shape[2], dtype=np.float32)[targets], picture_of)
-        gradient = features.swapaxes(1, 2) @ (class_probabilities(features, self.weights) - wanted) / len(targets)
+        n_models, n_features, n_outputs = self.weights.shape
+        variants, picks = self._augment(regions, np.eye(n_outputs, dtype=np.float32)[targets], picture_of)
+        # A feature that is zero throughout the batch, as many contrast bins are, adds to no score and has no gradient.
+        used = np.flatnonzero(variants[:, :n_features].any(axis=0))
+        features, wanted = variants.take(used, axis=1), variants[:, n_features:].copy()
+        weights, gradient = self.weights.take(used, axis=1), np.zeros_like(self.weights)
+        size = max(_GROUP_REGIONS // len(targets), 1)
+        for group in (slice(start, start + size) for start in range(0, n_models, size)):
+            seen = features.take(picks[group], axis=0), wanted.take(picks[group], axis=0)
+            gradient[group, used] = _gradient(weights[group], *seen)
         self._n_steps += 1
         self._mean += 0.1 * (gradient - self._mean)
         self._square += 0.001 * (gradient**2 - self._square)
         spread = np.sqrt(self._square / (1 - 0.999**self._n_steps)) + 1e-4
         self.weights -= self._rate[..., None] * self._mean / (1 - 0.9**self._n_steps) / spread
 
-    def _augment(self, regions: np.ndarray, wanted: np.ndarray, picture_of: np.ndarray) -> list[np.ndarray]:
-        """Build each region in four variants (plain, tiled, blended, both) and pick one for every model."""
+    def _augment(self, regions: np.ndarray, wanted: np.ndarray, picture_of: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each region in four variants (plain, tiled, blended, both), and the rows of those that every model sees."""
         tile_draw, blend_draw, column, row = self._random.random((4, picture_of[-1] + 1))[:, picture_of]
         tiled = regions.copy()
         tiled[:, :4] = (regions[:, :4] + np.column_stack([column, row, column, row]).round()) / 2
         pure = np.stack([np.hstack([region_features(variant), wanted]) for variant in (regions, tiled)])
         share = self._random.beta(32, 32)
         variants = np.concatenate([pure, share * pure + (1 - share) * pure[:, self._random.permutation(len(regions))]])
-        picked = variants[(tile_draw < self._mosaic) + 2 * (blend_draw < self._mixup), np.arange(len(regions))]
-        return np.split(picked, [self.weights.shape[1]], axis=2)
+        chosen = (tile_draw < self._mosaic) + 2 * (blend_draw < self._mixup)
+        return variants.reshape(4 * len(regions), -1), chosen * len(regions) + np.arange(len(regions))

@@ -104,10 +104,10 @@ def tune(
     draws = np.random.default_rng(settings.seed).random((n_trials, 3)).tolist()
     recipes = [Recipe(low * (high / low) ** rate, mosaic, mixup) for rate, mosaic, mixup in draws]
 
-    next_weights = np.stack([model.weights] * n_trials)
-    for epoch in range(settings.epochs + 1):
-        weights = next_weights
-        scores, next_weights = _epoch(dealt, model, weights, recipes, epoch, settings)
+    weights = np.stack([model.weights] * n_trials)
+    for epoch in range(settings.epochs):
+        _, weights = _epoch(dealt, model, weights, recipes, epoch, settings, splits=["train"])
+    scores, _ = _epoch(dealt, model, weights, recipes, settings.epochs, settings, splits=["val"])
 
     best = max(range(n_trials), key=lambda trial: (scores[trial].f1, -scores[trial].val_loss))
     Folder(qualify(spark, output)).write(BEST_MODEL, replace(model, weights=weights[best]).to_json().encode())
@@ -143,6 +143,7 @@ def _epoch(
     recipes: list[Recipe],
     epochs_done: int,
     settings: TrainingSettings,
+    **options: object,
 ) -> tuple[list[Scores], np.ndarray]:
     """The learning rates fall in a straight line over the epochs.
 
@@ -150,7 +151,8 @@ def _epoch(
     """
     scale = (1 - epochs_done / (settings.epochs + 1)) * settings.shards**0.5
     scaled = [recipe._replace(learning_rate=recipe.learning_rate * scale) for recipe in recipes]
-    return run_epoch(dealt, model.class_ids, weights, scaled, settings.batch_size, [settings.seed, epochs_done])
+    seed = [settings.seed, epochs_done]
+    return run_epoch(dealt, model.class_ids, weights, scaled, settings.batch_size, seed, **options)
 
 
 def _best_epoch(history: list[Scores]) -> int:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Row
 
 from boxframe.detector import training
+from boxframe.detector.epochs import Recipe, _Learner
 from boxframe.detector.examples import TrainingData
 from boxframe.detector.inference import detect_objects, read_detections_by_file, validate_on_folder
 from boxframe.detector.networks import OnnxDetector, with_mirror_image
@@ -23,7 +24,7 @@ from boxframe.schemas import CORNERS
 from boxframe.sinks.tables import ScreenedTable, StoredTable
 from boxframe.sources.pictures import decode_plainly, in_folder
 from tests import brute_force
-from tests.support import assert_same_rows, files_under, published_files, rows_of, settings
+from tests.support import assert_same_rows, files_under, peak_bytes, published_files, rows_of, settings
 from tests.tiny_dataset import NOON, class_names, flat_png, scene, table, write_tables
 
 QUICK = TrainingSettings(epochs=6, image_size=96, batch_size=4, patience=10, save_period=2, shards=2)
@@ -274,3 +275,27 @@ def test_a_network_is_decoded_into_picture_pixels(spark, tmp_path):
     pictures = table(spark, "image_files", [("a.png", NOON, flat_png(64, 32))])
     detections = detect_objects(pictures, network, class_names(spark), str(tmp_path))
     assert rows_of(detections, "category", "bbox_x1", "bbox_y2") == [("car", 24, 20)]
+
+
+def test_many_trials_learn_as_each_would_alone_without_a_copy_of_the_batch_for_each():
+    random, blank = np.random.default_rng(1), RegionDetector.untrained([0, 1, 2], 96, 4).weights
+    regions = np.hstack([random.random((400, 4)) / 2 + [0, 0, 0.5, 0.5], random.random((400, 2)) * [99, 1]])
+    batch = regions, random.integers(4, size=400), np.arange(400) // 25
+    recipes = [Recipe(*rates) for rates in random.random((300, 3))]
+    together = _Learner(np.stack([blank] * 300), recipes, np.random.default_rng(2))
+    assert peak_bytes(lambda: [together.step(*batch) for _ in range(2)]) < 300 * 400 * len(blank)
+    for trial in (0, 151, 299):
+        alone = _Learner(blank[None], [recipes[trial]], np.random.default_rng(2))
+        for _ in range(2):
+            alone.step(*batch)
+        assert np.array_equal(alone.weights[0], together.weights[trial])
+
+
+def test_a_pass_over_one_split_gives_its_part_of_a_whole_epoch(data, tmp_path):
+    dealt, blank, _ = training._prepare(data, str(tmp_path), QUICK, force=False)
+    arguments = dealt, blank, blank.weights[None], [Recipe(mosaic=0.5, mixup=0.5)], 0, QUICK
+    scores, weights = training._epoch(*arguments)
+    no_scores, learnt = training._epoch(*arguments, splits=["train"])
+    scored, unchanged = training._epoch(*arguments, splits=["val"])
+    assert no_scores == [] and np.array_equal(learnt, weights) and weights.any()
+    assert scored == scores and not unchanged.any()
