@@ -1,12 +1,14 @@
 """Training tensors: pictures decoded once into shards of one shape, and a loader of pixels, boxes and labels.
 
-A shard is a run of Zstandard frames, each one picture as 8-bit RGB shaped (3, height, width). It is written by the
-task that decodes the pictures, and a sample holds only the place of its frame. So pixels never pass through a shuffle,
-however many samples share them and however the batches are dealt.
+A shard is a run of Zstandard frames, each one picture as 8-bit values shaped (channels, height, width): red, green and
+blue, or one channel of grey with which the loader fills all three. It is written by the task that decodes the pictures,
+and a sample holds only the place of its frame. So pixels never pass through a shuffle, however many samples share them
+and however the batches are dealt.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack
@@ -34,7 +36,7 @@ Transform = Callable[[Pixels], Pixels]
 """Changes a sample's RGB picture, shaped (height, width, 3). All results of a batch must have one shape."""
 
 _PICTURE = ["split", "file_path"]
-_PLACE = ["shard", "offset", "n_bytes"]
+_PLACE = ["shard", "offset", "n_bytes", "n_channels"]
 _CODEC = "zstd"
 
 # A reader keeps so many unpacked pictures for the following samples.
@@ -57,7 +59,8 @@ class TrainingTensors(VersionedFolder):
         files = join_lookup(pictures.select("file_path", "content"), wanted, ["file_path"], "inner")
         shape = (3, frame.height, frame.width)
         with self.new_version(shape=shape) as address:
-            schema = "split STRING, file_path STRING, is_decoded BOOLEAN, shard STRING, offset BIGINT, n_bytes BIGINT"
+            schema = """split STRING, file_path STRING, is_decoded BOOLEAN, shard STRING, offset BIGINT, n_bytes BIGINT,
+                n_channels INT"""
             places = map_picture_stream(files, partial(_write_shards, address=address, shape=shape), schema, decoder)
             fault = "CASE WHEN is_decoded IS NULL THEN 'picture_missing' WHEN NOT is_decoded THEN 'undecodable' END"
             placed = join_lookup(samples, places, _PICTURE).withColumn("reason", F.expr(f"coalesce(reason, {fault})"))
@@ -79,6 +82,8 @@ class TrainingTensors(VersionedFolder):
     ) -> Loader:
         """The batches of 'train' or 'val', by `annotation_id` or shuffled by the seed. The last may be shorter."""
         samples = in_split(self.samples().accepted, split).drop("file_path")
+        if "n_channels" not in samples.columns:  # Folders of earlier releases hold every picture as RGB.
+            samples = samples.withColumn("n_channels", F.lit(3))
         in_slots = F.sort_array(F.collect_list(F.struct("slot", "annotation_id", "bbox", "label", *_PLACE)))
         dealt = spread_by(assign_batches(samples, batch_size, shuffle, seed), "batch_no")
         plan = dealt.groupBy("split", "batch_no").agg(in_slots.alias("samples"))
@@ -92,13 +97,13 @@ def _write_shards(pictures: Iterator[Picture], address: str, shape: tuple[int, i
         for file, pixels in pictures:
             split, path = (file[name] for name in _PICTURE)
             if pixels is None:
-                yield split, path, False, None, None, None
+                yield split, path, False, None, None, None, None
                 continue
             if split not in shards:
                 name = f"pixels/{split}/{uuid.uuid4().hex}.zst"
                 shards[split] = name, open_shards.enter_context(folder.create(name))
             (name, stream), packed = shards[split], pa.compress(_as_tensor(pixels, shape).ravel(), _CODEC)
-            yield split, path, True, name, stream.tell(), len(packed)
+            yield split, path, True, name, stream.tell(), len(packed), pixels.shape[2]
             stream.write(packed)
 
 
@@ -106,7 +111,7 @@ def _as_tensor(pixels: Pixels, shape: tuple[int, int, int]) -> np.ndarray:
     for axis, size in enumerate(shape[1:]):
         if pixels.shape[axis] != size:
             pixels = pixels.take(np.arange(size) * pixels.shape[axis] // size, axis)
-    return np.broadcast_to(pixels.transpose(2, 0, 1), shape)
+    return np.broadcast_to(pixels.transpose(2, 0, 1), (1, *shape[1:]) if pixels.shape[2] == 1 else shape)
 
 
 @dataclass(frozen=True)
@@ -159,9 +164,10 @@ def _load_batches(
     folder = Folder(address)
 
     @lru_cache(_KEPT_PICTURES)
-    def read(*place: object) -> np.ndarray:
-        unpacked = pa.decompress(folder.read(*place), int(np.prod(shape)), _CODEC, asbytes=True)
-        return np.frombuffer(unpacked, np.uint8).reshape(shape)
+    def read(shard: str, offset: int, n_bytes: int, n_channels: int) -> np.ndarray:
+        stored = (n_channels, *shape[1:])
+        unpacked = pa.decompress(folder.read(shard, offset, n_bytes), math.prod(stored), _CODEC)
+        return np.broadcast_to(np.frombuffer(unpacked, np.uint8).reshape(stored), shape)
 
     for split, batch_no, samples in rows:
         tensors = [read(*(sample[name] for name in _PLACE)) for sample in samples]
@@ -175,13 +181,15 @@ def describe_samples(loader: Loader) -> DataFrame:
     """Each sample as the loader gives it, with the mean of its pixels and of those inside its box (null if none is)."""
 
     def describe(batches: Iterator[Batch]) -> Iterator[tuple]:
+        previous = mean = None
         for batch in batches:
-            means = {key: _mean(tensor) for key, tensor in {id(tensor): tensor for tensor in batch.tensors}.items()}
-            samples = zip(batch.annotation_ids.tolist(), batch.labels.tolist(), batch.boxes, batch.tensors)
-            for slot, (annotation_id, label, box, tensor) in enumerate(samples):
-                x1, y1, x2, y2 = np.ceil(box).clip(0, max(tensor.shape)).astype(int)
+            edges = np.ceil(batch.boxes).clip(0, max(max(tensor.shape) for tensor in batch.tensors)).astype(int)
+            columns = (column.tolist() for column in (batch.annotation_ids, batch.labels, batch.boxes, edges))
+            for slot, (tensor, annotation_id, label, box, (x1, y1, x2, y2)) in enumerate(zip(batch.tensors, *columns)):
+                if tensor is not previous:
+                    previous, mean = tensor, _mean(tensor)
                 in_box = _mean(tensor[:, y1:y2, x1:x2])
-                yield annotation_id, batch.split, batch.batch_no, slot, label, box.tolist(), means[id(tensor)], in_box
+                yield annotation_id, batch.split, batch.batch_no, slot, label, box, mean, in_box
 
     schema = """annotation_id BIGINT, split STRING, batch_no BIGINT, slot INT, label BIGINT, bbox ARRAY<FLOAT>,
         pixel_mean DOUBLE, box_mean DOUBLE"""
@@ -189,5 +197,10 @@ def describe_samples(loader: Loader) -> DataFrame:
 
 
 def _mean(values: np.ndarray) -> float | None:
-    """Rows are added in 32 bits first, which is faster than adding all in 64."""
-    return int(values.sum(axis=1, dtype=np.uint32).sum(dtype=np.uint64)) / values.size / 255 if values.size else None
+    """Channels that share their memory are added once, and 256 rows at a time in 16 bits, which is faster than 64."""
+    if not values.size:
+        return None
+    distinct = values if values.strides[0] else values[:1]
+    bands = (distinct[:, top : top + 256] for top in range(0, distinct.shape[1], 256))
+    row_type = np.uint16 if values.dtype == np.uint8 else np.uint32
+    return sum(int(band.sum(axis=1, dtype=row_type).sum(dtype=np.uint64)) for band in bands) / distinct.size / 255

@@ -1,6 +1,7 @@
 """Running a small Python function over the rows of each partition, for file access and picture bytes."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        rows = (row for batch in batches for row in zip(*map(_as_list, batch.columns)))
         pending, n_bytes = [], 0
         for result in function(rows):
             pending.append(result)
@@ -33,6 +34,20 @@ def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple
     return mapped if df.isStreaming else _of_unknown_size(mapped)
 
 
+def _as_list(column: pa.Array) -> list:
+    """What `to_pylist` gives, but without an Arrow scalar for each value of a column that has no nulls."""
+    kind = column.type
+    if column.null_count or not len(column):
+        return column.to_pylist()
+    if pa.types.is_list(kind):
+        values, offsets = _as_list(column.flatten()), column.offsets.to_numpy()
+        return [values[start:end] for start, end in pairwise((offsets - offsets[0]).tolist())]
+    if pa.types.is_struct(kind) and (names := [field.name for field in kind]):
+        return [dict(zip(names, values)) for values in zip(*map(_as_list, column.flatten()))]
+    is_plain = pa.types.is_integer(kind) or pa.types.is_floating(kind) or pa.types.is_string(kind)
+    return column.to_numpy(zero_copy_only=False).tolist() if is_plain else column.to_pylist()
+
+
 def _of_unknown_size(df: DataFrame) -> DataFrame:
     """Spark would take the contents of files to be as small as their names, and broadcast them unmeasured."""
     spark = df.sparkSession

@@ -1,11 +1,13 @@
 """Stored training tensors against a plain loader."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from boxframe.functions.geometry import Frame
 from boxframe.functions.picture_bytes import encode_png, is_complete
-from boxframe.jobs.tensors import TrainingTensors
+from boxframe.jobs.tensors import TrainingTensors, _mean
+from boxframe.operators.rowwise import _as_list
 from boxframe.plans.road_dataset import IMAGE_FOLDERS, read_tables
 from boxframe.plans.training_data import load_pixel_batches
 from boxframe.schemas import CORNERS, SPLITS
@@ -103,3 +105,22 @@ def test_the_query_equals_a_loop_over_the_sample(spark, data_root):
             expected[row.split].append((*place, classes.index(row.category), box, *measures))
     assert min(map(len, expected.values())) > 16
     assert_same_rows(load_pixel_batches(spark, str(data_root / "sf0.001")), sum(expected.values(), []))
+
+
+def test_a_grey_picture_is_stored_and_unpacked_once_for_all_three_channels(tensors):
+    stored = {path.rpartition("/")[2]: n for path, n in rows_of(tensors.samples().accepted, "file_path", "n_channels")}
+    assert stored == {name: shape[2] for name, shape in _SHAPES.items()}
+    grey = list(tensors.loader("train"))[0].tensors[2]
+    assert np.array_equal(grey, stretched(PIXELS["small.jpg"], *FRAME)) and np.shares_memory(grey[0], grey[2])
+
+
+def test_the_mean_of_a_tall_white_picture_does_not_overflow():
+    assert _mean(np.full((3, 1000, 300), 255, np.uint8)) == 1
+
+
+def test_nested_columns_reach_a_task_as_plain_values():
+    samples = [[{"shard": "a", "bbox": [0.5, 1]}], [], [{"shard": "b", "bbox": [2, None]}, {"shard": "c", "bbox": []}]]
+    column = pa.array([*samples, None, [None]])
+    for start in range(len(column)):
+        for end in range(start, len(column) + 1):
+            assert repr(_as_list(column[start:end])) == repr(column[start:end].to_pylist())
