@@ -31,6 +31,9 @@ from boxframe.workers import PerWorker
 
 _STATUS = "CASE WHEN kept IS NULL THEN 'unreadable' WHEN size(kept) = 0 THEN 'no_detections' ELSE 'ok' END AS status"
 
+# Suppression compares so many pairs of a picture's candidates in one go, which bounds its memory.
+_PAIRS_AT_ONCE = 1 << 14
+
 
 def detect_objects(
     pictures: DataFrame,
@@ -61,9 +64,11 @@ def publish_detections(visited: DataFrame, class_names: DataFrame, output: str)
         "unreadable": visited.where("kept IS NULL").select("file_path"),
     }
     detections, files, _ = store_report(spark, output, tables).values()
-    as_lines = {"file_path": F.col("saved_file"), "pred_id": F.col("detection_no")}
+    # Joining before the detections are unfolded moves and sorts one row per picture, not one per detection.
+    renamed = visited.join(files, "file_path").withColumn("file_path", F.col("saved_file"))
+    lines = _detections(renamed, class_names).withColumn("pred_id", F.col("detection_no"))
     with VersionedFolder(spark, f"{output}/labels").new_version() as folder:
-        write_prediction_files(detections.join(files, "file_path").withColumns(as_lines), folder, Frame.of_row())
+        write_prediction_files(lines, folder, Frame.of_row())
     return detections
 
 
@@ -242,12 +247,24 @@ def _strongest(candidates: np.ndarray, min_confidence: float, max_iou: float) ->
     """
     order = np.argsort(-candidates[:, 5], kind="stable")
     rows = np.column_stack([candidates[order], order])
-    waiting, kept = rows[rows[:, 5] >= min_confidence], []
+    waiting, kept = rows[rows[:, 5] >= min_confidence], [rows[:0]]
     while len(waiting):
-        best, waiting = waiting[0], waiting[1:]
-        kept.append(best)
-        shared = (np.minimum(waiting[:, 3:5], best[3:5]) - np.maximum(waiting[:, 1:3], best[1:3])).clip(0).prod(axis=1)
-        union = (waiting[:, 3:5] - waiting[:, 1:3]).prod(axis=1) + (best[3:5] - best[1:3]).prod() - shared
-        overlap = np.divide(shared, union, out=np.zeros(len(waiting)), where=shared > 0)
-        waiting = waiting[(waiting[:, 0] != best[0]) | (overlap <= max_iou)]
-    return np.reshape(kept, (-1, 7))
+        leaders = waiting[: max(_PAIRS_AT_ONCE // len(waiting), 1)]
+        spared, is_kept = _spares(leaders, waiting, max_iou), np.ones(len(waiting), bool)
+        spared |= np.tri(*spared.shape, dtype=bool)
+        for leader in np.flatnonzero(~spared.all(axis=1)).tolist():
+            if is_kept[leader]:
+                is_kept &= spared[leader]
+        kept.append(leaders[is_kept[: len(leaders)]])
+        waiting = waiting[len(leaders) :][is_kept[len(leaders) :]]
+    return np.concatenate(kept)
+
+
+def _spares(leaders: np.ndarray, others: np.ndarray, max_iou: float) -> np.ndarray:
+    """For each leader and each other candidate, whether they differ in class or overlap by at most `max_iou`."""
+    (own_class, left, top, right, bottom), (class_id, x1, y1, x2, y2) = leaders.T[:5, :, None], others.T[:5].copy()
+    across, down = np.minimum(x2, right) - np.maximum(x1, left), np.minimum(y2, bottom) - np.maximum(y1, top)
+    shared = np.maximum(across, 0) * np.maximum(down, 0)
+    union = (x2 - x1) * (y2 - y1) + (right - left) * (bottom - top) - shared
+    overlap = np.divide(shared, union, out=np.zeros(shared.shape), where=shared > 0)
+    return (class_id != own_class) | (overlap <= max_iou)

@@ -3,12 +3,13 @@
 import re
 import struct
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import Row
 
-from boxframe.detector import training
+from boxframe.detector import inference, training
 from boxframe.detector.epochs import Recipe, _Learner
 from boxframe.detector.examples import TrainingData
 from boxframe.detector.inference import detect_objects, read_detections_by_file, validate_on_folder
@@ -299,3 +300,20 @@ def test_a_pass_over_one_split_gives_its_part_of_a_whole_epoch(data, tmp_path):
     scored, unchanged = training._epoch(*arguments, splits=["val"])
     assert no_scores == [] and np.array_equal(learnt, weights) and weights.any()
     assert scored == scores and not unchanged.any()
+
+
+@pytest.mark.parametrize("n_candidates, most_passes", [(0, 0), (60, 1), (700, 20)])
+def test_suppression_equals_a_plain_loop_in_few_passes(monkeypatch, n_candidates, most_passes):
+    random = np.random.default_rng(n_candidates)
+    origins, sizes = random.integers(30, size=(n_candidates, 2)), random.integers(-1, 20, size=(n_candidates, 2))
+    class_ids, confidences = random.integers(3, size=n_candidates), random.integers(11, size=n_candidates) / 10
+    candidates, expected = np.column_stack([class_ids, origins, origins + sizes, confidences]), []
+    cells = [set(product(range(x1, x2), range(y1, y2))) for x1, y1, x2, y2 in candidates[:, 1:5].astype(int)]
+    for n in sorted(np.flatnonzero(confidences >= 0.25), key=lambda n: -confidences[n]):
+        rivals = (cells[kept] for kept in expected if class_ids[kept] == class_ids[n])
+        if all(2 * len(cells[n] & rival) <= len(cells[n] | rival) for rival in rivals):
+            expected.append(n)
+    spares, passes = inference._spares, []
+    monkeypatch.setattr(inference, "_spares", lambda *arguments: passes.append(1) or spares(*arguments))
+    assert inference._strongest(candidates, 0.25, 0.5).tolist() == [[*candidates[n], n] for n in expected]
+    assert len(passes) <= most_passes
