@@ -104,8 +104,9 @@ class OnnxDetector:
         if len(port.shape) == 4:
             outputs = self._run_stacked(pictures, self._in_color)
         else:
-            outputs = [self.run(color_copy(pixels)) for pixels in pictures]
-        return [np.roll(output, 1, axis=1) for output in outputs]
+            in_color = (np.ascontiguousarray(each) if each.shape[2] == 3 else color_copy(each) for each in pictures)
+            outputs = [self.run(pixels) for pixels in in_color]
+        return [np.concatenate([output[:, -1:], output[:, :-1]], axis=1) for output in outputs]
 
     def load(self) -> object:
         """A runtime session. It takes one thread, since Spark gives a task one core."""

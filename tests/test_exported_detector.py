@@ -109,3 +109,12 @@ def test_later_batches_need_no_fresh_memory_for_their_pictures():
     network, batch = OnnxDetector(MODEL), [np.full((300, 400, 1), tone, np.uint8) for tone in range(16)]
     network.detect_batch(batch)
     assert peak_bytes(lambda: network.detect_batch(batch)) < 2 * 300 * 400 * 3
+
+
+def test_a_network_without_a_batch_axis_gets_colour_pictures_without_a_copy():
+    g = Graph("brightest")
+    g.Expand(g.ReduceMax(g.cast("picture", np.float32), keepdims=0), [1, 6], outputs=["candidates"])
+    ports = [("picture", np.uint8, ["height", "width", 3])], [("candidates", np.float32, [1, 6])]
+    network, colour = OnnxDetector(model_file(g.encode(*ports), {})), np.full((300, 400, 3), 7, np.uint8)
+    assert [network(pixels).tolist() for pixels in (colour, colour[:, ::-1], colour[..., :1])] == [[[7] * 6]] * 3
+    assert peak_bytes(lambda: network(colour)) < colour.nbytes / 10
