@@ -13,15 +13,20 @@ from boxframe.frames import arrow_table
 _BATCH_ROWS = 4096
 _BATCH_BYTES = 16 << 20
 
+# The rows of an incoming batch become Python values so many at a time.
+_SLICE_ROWS = 256
+
+# Settings for passes over the bytes of files. By default Spark hands a Python worker up to 64 MB of them at once.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+
 
 def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Stream each partition's rows through `function` as tuples. Both directions move in Arrow batches."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*map(_as_list, batch.columns)))
         pending, n_bytes = [], 0
-        for result in function(rows):
+        for result in function(_rows(batches)):
             pending.append(result)
             n_bytes += sum(len(value) for value in result if isinstance(value, (bytes, str)))
             if len(pending) >= _BATCH_ROWS or n_bytes >= _BATCH_BYTES:
@@ -34,6 +39,12 @@ def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple
     return mapped if df.isStreaming else _of_unknown_size(mapped)
 
 
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for start in range(0, len(batch), _SLICE_ROWS):
+            yield from zip(*map(_as_list, batch.slice(start, _SLICE_ROWS).columns))
+
+
 def _as_list(column: pa.Array) -> list:
     """What `to_pylist` gives, but without an Arrow scalar for each value of a column that has no nulls."""
     kind = column.type

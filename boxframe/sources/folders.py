@@ -47,7 +47,7 @@ def list_dated_files(spark: SparkSession, root: str, subfolder: str = "") -> Dat
     def list_folders(paths: Iterator[tuple]) -> Iterator[tuple]:
         folder = Folder(address)
         for (path,) in paths:
-            for entry in folder.entries(path):
+            for entry in folder.stream_entries(path):
                 if not entry.base_name.endswith(PARTIAL_SUFFIX):
                     is_folder = entry.type == FileType.Directory
                     yield posixpath.join(path, entry.base_name), entry.size, entry.mtime_ns, is_folder

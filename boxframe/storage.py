@@ -5,7 +5,8 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,6 +20,9 @@ PARTIAL_SUFFIX = ".boxframe-partial"
 # Long files are streamed in chunks of this many bytes.
 CHUNK_BYTES = 1 << 20
 
+# Long listings are streamed in pages of this many entries.
+_PAGE_ENTRIES = 256
+
 
 class DamagedFile(Exception):
     """A file that reading again will not mend. The message is the short reason under which it is reported."""
@@ -65,6 +69,15 @@ class Folder:
         """The files and folders directly inside a subfolder; none if it doesn't exist."""
         return self._fs.get_file_info(fs.FileSelector(self._locate(path), allow_not_found=True))
 
+    def stream_entries(self, path: str = "") -> Iterator[fs.FileInfo]:
+        """Like `entries`, holding only a page of a local or mounted folder. Arrow lists other file systems whole."""
+        if not isinstance(self._fs, fs.LocalFileSystem):
+            yield from self.entries(path)
+            return
+        with suppress(FileNotFoundError), os.scandir(self._locate(path)) as found:
+            while page := [entry.path for entry in islice(found, _PAGE_ENTRIES)]:
+                yield from (entry for entry in self._fs.get_file_info(page) if entry.type != fs.FileType.NotFound)
+
     def open(self, path: str = "") -> pa.NativeFile:
         return self._fs.open_input_file(self._locate(path))
 
