@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from boxframe.frames import materialize, small_table
+from boxframe.frames import materialize, materialize_compact, small_table
 from boxframe.llm.arrays import binary_array, bounds_of, owners_of, text_batches
 from boxframe.llm.vocabularies import BYTE_LEVEL_PATTERN, byte_of_letter, sections
 from boxframe.session import shuffle_partitions
@@ -67,7 +67,7 @@ def pack_best_fit(pieces: DataFrame, capacity: int, keys: Sequence[str] = ("doc_
     lane = F.pmod(F.xxhash64(*keys), F.lit(shuffle_partitions(spark)))
     size = F.coalesce(F.col("length").cast("bigint"), F.lit(0))
     stored = materialize(pieces.select(size.alias("size"), lane.alias("lane"), F.struct("*").alias("row")))
-    lanes = materialize(stored.groupBy("size", "lane").count())
+    lanes = materialize_compact(stored.groupBy("size", "lane").count())
     histogram = lanes.where(F.col("size").between(1, capacity)).groupBy("size").sum("count").collect()
     placements = best_fit_decreasing(dict(histogram), capacity)
     plan = small_table(spark, placements, ", ".join(f"{name} bigint" for name in Placement._fields))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxframe.frames import materialize
+from boxframe.frames import materialize_compact
 from boxframe.llm.arrays import (
     bounds_of,
     flat_bytes,
@@ -91,7 +91,7 @@ def fit_quality_model(docs: DataFrame, ratings: DataFrame, n_grades: int, max_ex
     chosen = bounded_sample(grades.join(texts.select("doc_id"), "doc_id", "left_semi"), max_examples)
     row = text_function(lambda portion: _featurize(portion).as_lists(), _ROW)("text")
     featured = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "grade", row.alias("row"))
-    examples = materialize(featured.groupBy("doc_id", "grade").agg(F.max("row").alias("row")))
+    examples = materialize_compact(featured.groupBy("doc_id", "grade").agg(F.max("row").alias("row")))
     grade_counts = dict(examples.groupBy("grade").count().collect())
     if not grade_counts:
         return OrdinalModel(np.zeros(0, np.int32), np.zeros(0), np.full(n_grades - 1, -np.inf))

@@ -5,7 +5,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxframe.frames import materialize
+from boxframe.frames import materialize, materialize_compact
 from boxframe.operators.joins import join_lookup
 
 _EDGES_PER_TASK = 250_000
@@ -22,14 +22,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     in MapReduce and Beyond", 2014). Neighbours are only ever aggregated, never listed, so a node may have any degree.
     """
     ends = [F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")]
-    edges = materialize(links.select(*ends).where("high != low").distinct())
+    edges = materialize_compact(links.select(*ends).where("high != low").distinct())
     n_tasks = 1 + edges.count() // _EDGES_PER_TASK
     for centre, high, low in cycle([_LARGE_STAR, _SMALL_STAR]):
         edges = edges.coalesce(n_tasks)
-        unsettled = materialize(_unsettled_nodes(edges).coalesce(n_tasks))
-        if unsettled.isEmpty():
+        unsettled = materialize_compact(_unsettled_nodes(edges).coalesce(n_tasks)).toDF(centre, "lowest")
+        if not (n_unsettled := unsettled.count()):
             return edges.toDF("node", "component")
-        moved = join_lookup(edges, unsettled.toDF(centre, "lowest"), [centre]).selectExpr(high, low)
+        moved = join_lookup(edges, unsettled, [centre], table_rows=n_unsettled).selectExpr(high, low)
         edges = materialize(moved.toDF("high", "low").distinct().coalesce(n_tasks))
 
 

@@ -2,6 +2,7 @@
 
 import math
 import tracemalloc
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
@@ -64,6 +65,21 @@ def rows_scanned(df: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+def tasks_by_stage(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """How many tasks an action runs in each of its stages."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    known = filter(None, map(tracker.getStageInfo, sorted(stages)))
+    return [stage.numCompletedTasks for stage in known if stage.numCompletedTasks]
+
+
 def peak_bytes(action: Callable[[], object]) -> int:
     """The most memory that Python and NumPy take at once for an action."""
     tracemalloc.start()

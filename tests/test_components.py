@@ -5,7 +5,7 @@ import random
 from boxframe.frames import small_table
 from boxframe.operators.components import connected_components
 from tests.brute_force import smallest_reachable
-from tests.support import rows_of
+from tests.support import rows_of, tasks_by_stage
 
 
 def test_components_of_a_long_chain_and_a_hub(spark):
@@ -13,3 +13,11 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     links = [*zip(nodes[:40], nodes[1:41]), *((nodes[50], node) for node in nodes[51:]), (nodes[45], nodes[45])]
     expected = [(node, first) for node, first in smallest_reachable(nodes, links).items() if node != first]
     assert rows_of(connected_components(small_table(spark, links, "a long, b long"))) == sorted(expected)
+
+
+def test_a_step_counts_its_unsettled_nodes_once(spark):
+    def n_stages(links: list[tuple[int, int]]) -> int:
+        return len(tasks_by_stage(spark, lambda: connected_components(small_table(spark, links, "a long, b long"))))
+
+    star, one_step_from_a_star = [(1, 2), (1, 3)], [(1, 2), (2, 3)]
+    assert 0 < n_stages(one_step_from_a_star) - n_stages(star) <= 4
