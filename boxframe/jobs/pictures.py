Add up pixels as integers in profile_image_brightness

Symptom: profile_image_brightness took 4,117 CPU s per GB on 54,318 files, 3,995 of them in Python.
Evidence: In a profile of decoding and measuring, over a third of the time was NumPy's mean, which turns every 8-bit value into a double before adding it.
Fix: Add strips of 256 rows as 16-bit integers and divide once. The brightness is exactly the same, for grey and colour pictures alike.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 907 -> 808 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 77 -> 70 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5090 -> 3997 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 241 -> 188 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1056 -> 838 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 95 -> 72 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from os.path import commonprefix
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,9 @@ from boxframe.storage import qualify
 # A file that agrees with its entry in a catalogue in all of these is taken to be unchanged.
 _STAMP = ["file_path", "n_bytes", "modified_ns"]
 
+# The sum of so many rows of 8-bit values fits in 16 bits.
+_ROWS_PER_SUM = 256
+
 
 def measure_pictures(annotations: DataFrame, pictures: DataFrame, output: str) -> DataFrame:
     """Give each annotation its picture's true size, and list the unreadable files in `<output>/unreadable`."""
@@ -79,7 +83,7 @@ def profile_brightness(pictures: DataFrame, output: str, decoder: Decoder | None
         if pixels is None:
             yield file["file_path"], None, None, None
         else:
-            yield file["file_path"], pixels.shape[1], pixels.shape[0], float(pixels.mean())
+            yield file["file_path"], pixels.shape[1], pixels.shape[0], _brightness(pixels)
 
     schema = "file_path STRING, width INT, height INT, brightness DOUBLE"
     measured = map_pictures(pictures.select("file_path", "content"), measure, schema, decoder)
@@ -94,3 +98,11 @@ def profile_brightness(pictures: DataFrame, output: str, decoder: Decoder | None
             F.max("brightness").alias("max_brightness"),
         )
     )
+
+
+def _brightness(pixels: Pixels) -> float:
+    """Exactly `pixels.mean()`, but 8-bit values are added as integers instead of each becoming a double first."""
+    if pixels.dtype != np.uint8 or not pixels.size:
+        return float(pixels.mean())
+    strips = (pixels[top : top + _ROWS_PER_SUM] for top in range(0, len(pixels), _ROWS_PER_SUM))
+    return sum(int(strip.sum(axis=0, dtype=np.uint16).sum()) for strip in strips) / pixels.size

@@ -7,13 +7,13 @@ import pytest
 
 from boxframe.functions.picture_bytes import encode_png, is_complete
 from boxframe.functions.png import decode_png
-from boxframe.jobs.pictures import profile_brightness
+from boxframe.jobs.pictures import _brightness, profile_brightness
 from boxframe.plans.pictures import profile_image_brightness
 from boxframe.session import shared_folder
 from boxframe.sinks.tables import StoredTable
 from boxframe.sources.pictures import decode_plainly, map_pictures
 from boxframe.sources.tables import read_table
-from tests.support import rows_of, write_files
+from tests.support import peak_bytes, rows_of, write_files
 from tests.tiny_dataset import NOON, flat_png, grey_jpeg, png_file, table
 
 COLOURFUL = np.random.default_rng(0).integers(256, size=(5, 7, 3), dtype=np.uint8)
@@ -51,6 +51,27 @@ def test_brightness_counts_only_complete_pictures(spark, tmp_path):
     assert rows_of(StoredTable(spark, f"{tmp_path}/left_out").read()) == [(path,) for path in damaged]
 
 
+@pytest.mark.parametrize("shape", [(1, 1, 1), (256, 3, 3), (258, 5, 1), (1000, 333, 3)])
+def test_brightness_is_exactly_the_mean(shape):
+    noise = np.random.default_rng(1).integers(256, size=shape, dtype=np.uint8)
+    for pixels in (noise, noise[:, ::-2], np.full(shape, 255, np.uint8), noise / 7, noise.astype(np.uint16) * 257):
+        assert _brightness(pixels) == pixels.mean()
+
+
+def test_brightness_makes_no_doubles_of_the_pixels():
+    pixels = np.full((600, 100, 3), 200, np.uint8)
+    assert peak_bytes(lambda: _brightness(pixels)) < peak_bytes(pixels.mean) / 2
+
+
+def test_brightness_keeps_repeated_and_null_paths(spark, tmp_path):
+    rows = [("a/1", flat_png(4, 2, 10))] * 2 + [(None, flat_png(4, 2, 30)), ("a/empty", b""), (None, b"")]
+    files = spark.createDataFrame(rows, "file_path STRING, content BINARY")
+    profile = profile_brightness(files, str(tmp_path))
+    assert set(map(tuple, profile.collect())) == {("a", 4, 2, 2, 10, 10, 10), (None, 4, 2, 1, 30, 30, 30)}
+    assert {row.file_path for row in StoredTable(spark, f"{tmp_path}/left_out").read().collect()} == {"a/empty", None}
+    assert profile_brightness(files.limit(0), str(tmp_path)).isEmpty()
+
+
 def test_sixteen_bit_grey_is_scaled_to_eight_bits(spark, tmp_path):
     deep = png_file(2, 1, 16, 0, b"\0" + b"\xc8\0" * 2)
     assert profile_brightness(picture_files(spark, {"deep.png": deep}), str(tmp_path)).first().mean_brightness == 199
